@@ -1,0 +1,174 @@
+"""What each store knew about disasters on each day.
+
+Distance does not depend on the day or the product, so it is worked out once per store, and grids keep a store from
+meeting alerts that cannot matter to it.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaymill.functions import geo
+from quaymill.functions.dates import days_between
+
+# An alert is active for stores under 500 km away, on the day it is issued and for 7 days after.
+# Before the first alert, the distance to the nearest one reads 9999.
+ALERT_RADIUS_KM = 500.0
+ALERT_ACTIVE_DAYS = 7
+NO_ALERT_KM = 9999.0
+
+NEAREST_CELL_KM = 250.0
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event once, however often it was delivered."""
+    return events.dropDuplicates(["event_id"])
+
+
+def store_event_km() -> Column:
+    """Distance from a row's store to its event."""
+    return geo.haversine_km("store_lat", "store_lon", "event_lat", "event_lon")
+
+
+def with_trading_period(df: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``period``, holding the ``first`` and the ``last`` date of all sales."""
+    period = sales.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last")))
+    return df.withColumn("period", period.scalar())
+
+
+def stores_near_events(stores: DataFrame, events: DataFrame, radius_km: float) -> DataFrame:
+    """The rows of ``events``, which may be a stream, once per store under ``radius_km`` away, with ``distance_km``."""
+    event_cell = geo.grid_cell(geo.position_km("event_lat", "event_lon"), radius_km)
+    reach = (
+        events.dropna(subset=["event_lat", "event_lon"])
+        .withColumn("cell", event_cell)
+        .withColumn("cell", F.explode(geo.surrounding_cells(F.col("cell"))))
+    )
+    return (
+        reach.join(_stores_in_cells(stores, radius_km), "cell")
+        .select(*events.columns, "store_id", store_event_km().alias("distance_km"))
+        .where(F.col("distance_km") < radius_km)
+    )
+
+
+def _stores_in_cells(stores: DataFrame, side_km: float) -> DataFrame:
+    located = stores.select("store_id", "store_lat", "store_lon").dropna()
+    return located.withColumn("cell", geo.grid_cell(geo.position_km("store_lat", "store_lon"), side_km))
+
+
+def _possibly_nearest(stores: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each store's distance to those alerts that can have been its nearest on the day they were issued.
+
+    Alerts are measured against the centres of the grid cells that hold a store; the globe has about 12,000 such
+    cells. An alert that is more than the cell's diagonal behind one issued no later loses for every store inside.
+    """
+    located = _stores_in_cells(stores, NEAREST_CELL_KM)
+    centre = geo.cell_centre(F.col("cell"), NEAREST_CELL_KM)
+    contenders = (
+        alerts.select("alert_time", "event_lat", "event_lon")
+        .dropna()
+        .withColumn("cells", located.agg(F.collect_set("cell")).scalar())
+        .select("alert_time", "event_lat", "event_lon", F.explode("cells").alias("cell"))
+        .withColumn("to_centre", geo.straight_line_km(centre, geo.position_km("event_lat", "event_lon")))
+    )
+    same_day = Window.partitionBy("cell", "alert_time")
+    so_far = Window.partitionBy("cell").orderBy("alert_time")
+    for rivals in (same_day, so_far):
+        behind = F.col("to_centre") - F.min("to_centre").over(rivals)
+        contenders = contenders.withColumn("behind", behind).where(F.col("behind") <= NEAREST_CELL_KM * math.sqrt(3))
+    return located.join(contenders, "cell").select("store_id", "alert_time", store_event_km().alias("distance_km"))
+
+
+def with_alert_history(stores: DataFrame, events: DataFrame, radius_km: float = ALERT_RADIUS_KM) -> DataFrame:
+    """Add to each store what ``min_disaster_dist`` and ``active_severity`` read for any of its days.
+
+    ``closer_alerts`` lists the days on which an alert came closer than any before, and ``nearby_alerts`` the worst
+    severity issued within ``radius_km`` per day. Both have at most one entry per day. ``first_alert`` is the day of
+    the first alert anywhere.
+    """
+    alerts = events.select("alert_time", "event_lat", "event_lon", "severity").dropna(subset=["alert_time"]).distinct()
+    nearby = stores_near_events(stores, alerts, radius_km).select("store_id", "alert_time", "distance_km", "severity")
+    earlier = Window.partitionBy("store_id").orderBy("alert_time").rowsBetween(Window.unboundedPreceding, -1)
+    is_closer = F.col("distance_km") < F.coalesce(F.min("distance_km").over(earlier), F.lit(math.inf))
+    is_nearby = F.col("severity").isNotNull()
+    history = (
+        nearby.unionByName(_possibly_nearest(stores, alerts), allowMissingColumns=True)
+        .groupBy("store_id", "alert_time")
+        .agg(F.min("distance_km").alias("distance_km"), F.max("severity").alias("severity"))
+        .withColumn("is_closer", is_closer)
+        .groupBy("store_id")
+        .agg(
+            F.collect_list(F.when(F.col("is_closer"), F.struct("alert_time", "distance_km"))).alias("closer_alerts"),
+            F.collect_list(F.when(is_nearby, F.struct("alert_time", "severity"))).alias("nearby_alerts"),
+        )
+    )
+    return stores.withColumn("first_alert", events.agg(F.min("alert_time")).scalar()).join(history, "store_id", "left")
+
+
+def min_disaster_dist(date: Column, default: float = NO_ALERT_KM) -> Column:
+    """Distance to the nearest alert issued by ``date``: ``default`` if none is, null if no distance is known."""
+    nearest = F.aggregate(
+        "closer_alerts",
+        F.lit(None).cast("double"),
+        lambda best, alert: F.least(best, F.when(alert["alert_time"] <= date, alert["distance_km"])),
+    )
+    return F.when(date >= F.col("first_alert"), nearest).otherwise(default)
+
+
+def active_severity(date: Column, lookback: int = ALERT_ACTIVE_DAYS) -> Column:
+    """The worst severity among nearby alerts issued 0 to ``lookback`` days before ``date``; 0 if there is none."""
+    severities = F.transform(
+        "nearby_alerts",
+        lambda alert: F.when(F.datediff(date, alert["alert_time"]).between(0, lookback), alert["severity"]),
+    )
+    return F.coalesce(F.array_max(severities).cast("double"), F.lit(0.0))
+
+
+def alert_features_by_day(stores: DataFrame, events: DataFrame, sales: DataFrame) -> DataFrame:
+    """Both alert features for every store on every day from the first sale to the last."""
+    calendar = days_between(F.col("period.first"), F.col("period.last"))
+    return (
+        with_trading_period(with_alert_history(stores, events), sales)
+        .withColumn("date", F.explode(calendar))
+        .select(
+            "store_id",
+            "date",
+            min_disaster_dist(F.col("date")).alias("min_disaster_dist"),
+            active_severity(F.col("date")).alias("active_severity"),
+        )
+    )
+
+
+def issued_alerts(sales: DataFrame, stores: DataFrame, events: DataFrame) -> DataFrame:
+    """Each trading day of a listed store with every alert issued by then, or with nulls if there is none yet.
+
+    Alerts are listed under each day on which they are known, so every joined pair is a row of the result.
+    """
+    store_days = sales.select("store_id", "date").distinct().join(stores, "store_id")
+    known_on = days_between(F.greatest("alert_time", "period.first"), F.col("period.last"))
+    alert_days = with_trading_period(distinct_events(events).dropna(subset=["alert_time"]), sales).withColumn(
+        "date", F.explode(known_on)
+    )
+    return store_days.join(alert_days, "date", "left").select(
+        "store_id",
+        "date",
+        "event_id",
+        store_event_km().alias("distance_km"),
+        F.datediff("date", "alert_time").alias("age_days"),
+        "severity",
+    )
+
+
+def store_notifications(stores: DataFrame, events: DataFrame) -> DataFrame:
+    """One notification per issued event and store within the alert radius. ``events`` may be a stream."""
+    issued = distinct_events(events.dropna(subset=["alert_time"]))
+    return stores_near_events(stores, issued, ALERT_RADIUS_KM).select(
+        "event_id",
+        "store_id",
+        "distance_km",
+        "event_type",
+        "severity",
+        F.col("alert_time").alias("active_from"),
+        F.date_add("alert_time", ALERT_ACTIVE_DAYS).alias("active_until"),
+    )

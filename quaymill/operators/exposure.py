@@ -1,0 +1,103 @@
+"""Sales of relief goods made near a disaster while it lasted."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.dates import days_between
+from quaymill.functions.retail import scale_units
+from quaymill.operators.alerts import distinct_events, stores_near_events, with_trading_period
+from quaymill.operators.latest import latest_rows
+from quaymill.operators.sales import current_rows, daily_series, locate_sales
+from quaymill.operators.timeseries import SERIES, SERIES_DAY, rolling_baseline
+
+# Relief goods, and how far a disaster moves their demand.
+RELIEF_CATEGORIES = ("water", "battery", "medicine")
+EXPOSURE_RADIUS_KM = 400.0
+
+
+def relief_skus(skus: DataFrame, categories: Sequence[str] = RELIEF_CATEGORIES) -> DataFrame:
+    """The SKUs whose category is exactly one of ``categories``."""
+    return skus.where(F.col("category").isin(*categories))
+
+
+def exposed_store_days(
+    stores: DataFrame, events: DataFrame, sales: DataFrame, radius_km: float = EXPOSURE_RADIUS_KM
+) -> DataFrame:
+    """One row per event, store under ``radius_km`` from it and day of the event within the trading period."""
+    lasting = distinct_events(events).where(F.col("event_start_date") <= F.col("event_end_date"))
+    days = days_between(F.greatest("event_start_date", "period.first"), F.least("event_end_date", "period.last"))
+    near = with_trading_period(stores_near_events(stores, lasting, radius_km), sales)
+    return near.withColumn("date", F.explode(days)).drop("period")
+
+
+def event_exposure(
+    sales: DataFrame,
+    stores: DataFrame,
+    skus: DataFrame,
+    events: DataFrame,
+    radius_km: float = EXPOSURE_RADIUS_KM,
+    categories: Sequence[str] = RELIEF_CATEGORIES,
+) -> DataFrame:
+    """Each current sale of relief goods, once for every event it was exposed to."""
+    exposed = (
+        sales.join(relief_skus(skus, categories), "sku_id", "left_semi")
+        .join(exposed_store_days(stores, events, sales, radius_km), ["store_id", "date"])
+        .select(*SERIES_DAY, "event_id", "distance_km", "units_sold", "loaded_at")
+    )
+    # The latest load is picked last, when only the exposed rows are left to shuffle.
+    return latest_rows(exposed, [*SERIES_DAY, "event_id"], "loaded_at").drop("loaded_at")
+
+
+def event_uplift(
+    sales: DataFrame, stores: DataFrame, skus: DataFrame, events: DataFrame, factor_col: str = "factor"
+) -> DataFrame:
+    """What-if: current sales with exposed units multiplied by each event's ``factor_col``.
+
+    Units are cut to a whole number after each event, so the factors are applied in ``event_id`` order.
+    """
+    uplifts = (
+        exposed_store_days(stores, events, sales)
+        .groupBy("store_id", "date")
+        .agg(F.sort_array(F.collect_list(F.struct("event_id", factor_col)))[factor_col].alias("factors"))
+    )
+    factors = F.coalesce(F.when(F.col("category").isin(*RELIEF_CATEGORIES), F.col("factors")), F.array())
+    return (
+        locate_sales(current_rows(sales), stores, skus)
+        .join(uplifts, ["store_id", "date"], "left")
+        .select(
+            *SERIES_DAY,
+            "units_sold",
+            F.size(factors).alias("event_count"),
+            F.aggregate(factors, "units_sold", scale_units).alias("scenario_units"),
+        )
+    )
+
+
+def demand_lift(sales: DataFrame, stores: DataFrame, skus: DataFrame, events: DataFrame) -> DataFrame:
+    """Per event and relief category, exposed sales against their series' baseline on the event's first day."""
+    relief = relief_skus(skus).select("sku_id", "category")
+    days = rolling_baseline(daily_series(sales.join(relief, "sku_id", "left_semi")), "units_sold")
+    sold = F.when(~F.col("filled"), F.col("units_sold"))
+    per_series = (
+        days.join(exposed_store_days(stores, events, sales), ["store_id", "date"])
+        .groupBy(*SERIES, "event_id")
+        .agg(
+            F.max(F.when(F.col("date") == F.col("event_start_date"), F.col("baseline"))).alias("normal"),
+            F.count(sold).alias("row_count"),
+            F.sum(sold).alias("units"),
+        )
+        .dropna(subset=["normal", "units"])
+    )
+    return (
+        per_series.join(relief, "sku_id")
+        .groupBy("event_id", "category")
+        .agg(
+            F.count_distinct("store_id").alias("store_count"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("units").alias("units"),
+            F.sum(F.col("normal") * F.col("row_count")).alias("normal_units"),
+        )
+        .withColumn("lift", F.try_divide("units", "normal_units"))
+    )

@@ -1,0 +1,164 @@
+"""The surge label and the 22 model inputs, one row per store, SKU and day.
+
+Inputs read only sales before their day, and the default label only sales after it.
+"""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaymill.functions.dates import day_of_week
+from quaymill.functions.retail import LabelMode, sales_trend, stock_cover_days, surge_flag
+from quaymill.operators import alerts, timeseries
+from quaymill.operators.exposure import relief_skus
+from quaymill.operators.sales import daily_series, join_metadata
+from quaymill.operators.timeseries import SERIES, SERIES_DAY
+
+# The model's inputs, in the column order of the feature table.
+NUMERIC_INPUTS = (
+    "dow",
+    "units_lag1",
+    "units_lag7",
+    "roll7_mean",
+    "roll7_std",
+    "trend",
+    "promo_flag",
+    "price",
+    "on_hand_units",
+    "incoming_units",
+    "stockouts",
+    "stock_cover_days",
+    "store_size",
+    "lead_time_days",
+    "unit_size",
+    "min_disaster_dist",
+    "active_severity",
+)
+CATEGORICAL_INPUTS = ("store_type", "region", "urban_rural", "category", "brand")
+MODEL_INPUTS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
+LABEL = "surge_flag"
+
+
+@dataclass(frozen=True)
+class RetailFeeds:
+    """The five raw feeds, with all their repeats and corrections."""
+
+    sales: DataFrame
+    inventory: DataFrame
+    stores: DataFrame
+    skus: DataFrame
+    events: DataFrame
+
+    def without_stock(self) -> "RetailFeeds":
+        """The feeds with no stock counts, which halves the first shuffle for work that reads no stock column."""
+        return replace(self, inventory=self.inventory.limit(0))
+
+
+def with_sales_history(days: DataFrame) -> DataFrame:
+    """Add weekday, lags, rolling statistics, trend and both demand sums to gap-free daily series."""
+    windows = {
+        **timeseries.lag_features("units_sold", prefix="units"),
+        "roll7_mean": timeseries.rolling_mean("units_sold"),
+        "roll7_std": timeseries.rolling_std("units_sold"),
+        "demand_next_7": timeseries.demand_forward("units_sold"),
+        "demand_as_coded": timeseries.demand_as_coded("units_sold"),
+    }
+    return timeseries.rolling_baseline(days.withColumns(windows), "units_sold").withColumns(
+        {"dow": day_of_week("date"), "trend": sales_trend(F.col("roll7_mean"), F.col("baseline"))}
+    )
+
+
+def with_label(history: DataFrame, label_mode: LabelMode = "forward") -> DataFrame:
+    """Add ``surge_flag`` to the result of ``with_sales_history``."""
+    demand = F.col("demand_next_7" if label_mode == "forward" else "demand_as_coded")
+    return history.withColumn(LABEL, surge_flag(demand, F.col("baseline"), label_mode=label_mode))
+
+
+def surge_labels(sales: DataFrame) -> DataFrame:
+    """Every day of every series with its baseline, the next week's demand and whether that is a surge."""
+    return with_label(with_sales_history(daily_series(sales))).select(*SERIES_DAY, "baseline", "demand_next_7", LABEL)
+
+
+def compare_labels(sales: DataFrame) -> DataFrame:
+    """Every day of every series with its ``as_coded`` label and whether the ``forward`` label ``differs``."""
+    forward = with_label(with_sales_history(daily_series(sales))).withColumnRenamed(LABEL, "forward_flag")
+    return with_label(forward, "as_coded").select(
+        *SERIES_DAY, "baseline", "demand_as_coded", LABEL, (F.col(LABEL) != F.col("forward_flag")).alias("differs")
+    )
+
+
+def _series_attributes(feeds: RetailFeeds) -> DataFrame:
+    """Store attributes, alert history and SKU attributes for each listed series.
+
+    The windows leave the days partitioned by series, so joining at this grain does not shuffle them again, however
+    many stores there are. A series that matches twice would double its days, and fails the query instead.
+    """
+    stores = alerts.with_alert_history(feeds.stores, feeds.events)
+    complaint = F.format_string("store %s or SKU %s is listed more than once", *SERIES)
+    return (
+        join_metadata(feeds.sales.select(*SERIES).distinct(), stores, feeds.skus)
+        .withColumn("_matches", F.count("*").over(Window.partitionBy(*SERIES)))
+        .where(F.assert_true(F.col("_matches") == 1, complaint).isNull())
+        .drop("_matches")
+        .hint("merge")
+    )
+
+
+def feature_days(feeds: RetailFeeds, label_mode: LabelMode = "forward") -> DataFrame:
+    """All days of all listed series with inputs, label and the values behind them, complete or not."""
+    days = with_label(with_sales_history(daily_series(feeds.sales, feeds.inventory)), label_mode)
+    return days.join(_series_attributes(feeds), list(SERIES)).withColumns(
+        {
+            "stock_cover_days": stock_cover_days(F.col("on_hand_units"), F.col("roll7_mean")),
+            "min_disaster_dist": alerts.min_disaster_dist(F.col("date")),
+            "active_severity": alerts.active_severity(F.col("date")),
+        }
+    )
+
+
+def drop_incomplete(days: DataFrame, need_label: bool = True) -> DataFrame:
+    """Drop days with too little history, and days without a label unless they are to be forecast."""
+    return days.dropna(subset=["baseline", "roll7_mean", *([LABEL] if need_label else [])])
+
+
+def feature_matrix(days: DataFrame) -> DataFrame:
+    """Only the key, the model inputs and the label. Same-day sales and demand sums would give the label away."""
+    return days.select(*SERIES_DAY, *MODEL_INPUTS, LABEL)
+
+
+def surge_features(feeds: RetailFeeds, label_mode: LabelMode = "forward", need_label: bool = True) -> DataFrame:
+    """The feature table that the surge model learns from or, without ``need_label``, forecasts from."""
+    return feature_matrix(drop_incomplete(feature_days(feeds, label_mode), need_label))
+
+
+def stock_at_risk(feeds: RetailFeeds) -> DataFrame:
+    """Days under an active alert on which a relief good would run out before a new order could arrive."""
+    relief = relief_skus(feeds.skus)
+    relief_feeds = replace(
+        feeds,
+        sales=feeds.sales.join(relief, "sku_id", "left_semi"),
+        inventory=feeds.inventory.join(relief, "sku_id", "left_semi"),
+    )
+    return (
+        feature_days(relief_feeds)
+        .where((F.col("stock_cover_days") < F.col("lead_time_days")) & (F.col("active_severity") > 0))
+        .select(*SERIES_DAY, "active_severity", "on_hand_units", "incoming_units", "stock_cover_days", "lead_time_days")
+    )
+
+
+def surge_rates(features: DataFrame) -> DataFrame:
+    """How often surges occur per region, category and alert severity."""
+    segment = {
+        "region": F.coalesce("region", F.lit("unknown")),
+        "category": F.coalesce("category", F.lit("unknown")),
+        "active_severity": F.col("active_severity").cast("int"),
+    }
+    return (
+        features.withColumns(segment)
+        .groupBy(*SERIES, *segment)
+        .agg(F.count("*").alias("days"), F.sum(LABEL).alias("surges"))
+        .groupBy(*segment)
+        .agg(F.sum("days").alias("row_count"), F.count("*").alias("series_count"), F.sum("surges").alias("surges"))
+        .withColumn("surge_rate", F.col("surges") / F.col("row_count"))
+    )

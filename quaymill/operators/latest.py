@@ -1,0 +1,20 @@
+"""Reducing repeated and corrected deliveries to the row that counts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_values(columns: Sequence[str], order: str) -> list[Column]:
+    """Aggregates: each column's value, null or not, in the row with the greatest ``order``."""
+    return [F.max_by(name, order).alias(name) for name in columns]
+
+
+def latest_rows(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the row with the greatest ``order``. Rows that tie must be copies of each other.
+
+    This is an aggregation, so a key delivered any number of times is reduced before the shuffle.
+    """
+    values = [name for name in df.columns if name not in keys and name != order]
+    return df.groupBy(*keys).agg(F.max(order).alias(order), *latest_values(values, order)).select(*df.columns)

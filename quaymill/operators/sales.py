@@ -1,0 +1,115 @@
+"""Current sales and stock, joined to their stores and products, with reports and what-ifs on them."""
+
+import datetime as dt
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.dates import month_start
+from quaymill.functions.ratios import is_true
+from quaymill.functions.retail import revenue, scale_units, stockout_flag
+from quaymill.operators.latest import latest_rows, latest_values
+from quaymill.operators.timeseries import SERIES, SERIES_DAY, calendar_spine, trim_series
+
+SALE_VALUES = ("units_sold", "revenue", "promo_flag", "price")
+STOCK_VALUES = ("on_hand_units", "incoming_units", "stockouts")
+
+
+def current_rows(feed: DataFrame) -> DataFrame:
+    """The latest load of each store, SKU and day of a sales or inventory feed."""
+    return latest_rows(feed, SERIES_DAY, "loaded_at")
+
+
+def sales_and_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The latest sale and the latest stock count side by side, for each store, SKU and day that has either.
+
+    One aggregation over both feeds picks the latest loads and joins them, in a single shuffle.
+    """
+    loads = sales.withColumnRenamed("loaded_at", "sale_loaded_at").unionByName(
+        inventory.withColumnRenamed("loaded_at", "stock_loaded_at"), allowMissingColumns=True
+    )
+    return loads.groupBy(*SERIES_DAY).agg(
+        F.max("sale_loaded_at").isNotNull().alias("has_sale"),
+        *latest_values(SALE_VALUES, "sale_loaded_at"),
+        F.max("stock_loaded_at").isNotNull().alias("has_inventory"),
+        *latest_values(STOCK_VALUES, "stock_loaded_at"),
+    )
+
+
+def join_inventory(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each current sale with that day's stock, which is null where none was counted."""
+    return sales_and_stock(sales, inventory).where("has_sale").drop("has_sale")
+
+
+def join_metadata(rows: DataFrame, stores: DataFrame, skus: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the attributes of each row's store and SKU. An inner join drops rows whose store or SKU is not listed."""
+    joined = rows.join(stores, "store_id", how).join(skus, "sku_id", how)
+    return joined.select(*dict.fromkeys([*rows.columns, *stores.columns, *skus.columns]))
+
+
+def locate_sales(sales: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
+    """The sales of listed stores and SKUs, with the store's coordinates and the SKU's category."""
+    return join_metadata(sales, stores.select("store_id", "store_lat", "store_lon"), skus.select("sku_id", "category"))
+
+
+def daily_series(sales: DataFrame, inventory: DataFrame | None = None) -> DataFrame:
+    """Gap-free series from each store and SKU's first to its last sale, with the stock if ``inventory`` is given.
+
+    A day without a sales row sold nothing and is marked ``filled``; a row with null units stays unknown.
+    """
+    if inventory is None:
+        days = current_rows(sales).drop("loaded_at").withColumn("has_sale", F.lit(True))
+    else:
+        days = trim_series(sales_and_stock(sales, inventory), F.col("has_sale"))
+    filled = ~is_true("has_sale")
+    nothing_sold = {name: F.when(filled, 0).otherwise(F.col(name)) for name in ("units_sold", "revenue")}
+    return calendar_spine(days).withColumns({**nothing_sold, "filled": filled}).drop("has_sale")
+
+
+def reconcile_revenue(sales: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per SKU and month, units times price beside the reported revenue, over the rows that have all three."""
+    computed = revenue(F.col("units_sold"), F.col("price"))
+    difference = F.abs(computed - F.col("revenue"))
+    checked = difference.isNotNull()
+    return (
+        current_rows(sales)
+        .groupBy("sku_id", month_start("date").alias("month_start"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(checked).alias("checked_rows"),
+            F.sum(F.when(checked, computed).otherwise(0.0)).alias("computed_revenue"),
+            F.sum(F.when(checked, F.col("revenue")).otherwise(0.0)).alias("reported_revenue"),
+            F.count_if(difference > tolerance).alias("mismatches"),
+        )
+    )
+
+
+def count_stockouts(inventory: DataFrame) -> DataFrame:
+    """Per store and SKU, the counted days that were stockouts and those on which the store's own flag disagrees."""
+    stockout = stockout_flag(F.col("on_hand_units"))
+    return (
+        current_rows(inventory)
+        .groupBy(*SERIES)
+        .agg(
+            F.count(stockout).alias("counted_days"),
+            F.count_if(stockout == 1).alias("stockout_days"),
+            F.avg(stockout).alias("stockout_rate"),
+            F.count_if(stockout != F.col("stockouts")).alias("flag_mismatches"),
+        )
+    )
+
+
+def demand_scenario(
+    sales: DataFrame, start: dt.date, amplitude: float = 0.2, period: int = 7, promo: float = 1.4
+) -> DataFrame:
+    """What-if: current sales under a sine cycle of ``period`` days from ``start``, then a promotion uplift."""
+    phase = F.pmod(F.datediff("date", F.lit(start)), F.lit(period))
+    cycled = scale_units(F.col("units_sold"), 1 + amplitude * F.sin(2 * math.pi * phase / period))
+    seasonal = F.when(cycled < 0, 0).otherwise(cycled)
+    return current_rows(sales).select(
+        *SERIES_DAY,
+        "units_sold",
+        seasonal.alias("seasonal_units"),
+        F.when(F.col("promo_flag"), scale_units(seasonal, promo)).otherwise(seasonal).alias("scenario_units"),
+    )

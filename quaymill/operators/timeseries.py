@@ -1,0 +1,101 @@
+"""Daily series: filling gaps, and looking back or ahead along them.
+
+A series has one row per day, so the calendar bounds its length. All windows here share one partitioning and one
+order, so any number of them costs a single shuffle. Frames count rows, which are days only after ``calendar_spine``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from quaymill.functions.retail import HORIZON_DAYS
+
+SERIES = ("store_id", "sku_id")
+SERIES_DAY = (*SERIES, "date")
+
+# Normal demand is the median of the last 28 days, given at least 14 of them. Recent demand is the last 7 days.
+BASELINE_DAYS = 28
+BASELINE_MIN_DAYS = 14
+RECENT_DAYS = 7
+
+
+def along(keys: Sequence[str] = SERIES) -> WindowSpec:
+    """Each series in date order."""
+    return Window.partitionBy(*keys).orderBy("date")
+
+
+def calendar_spine(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add a row for every day missing inside a series, null in all columns but the keys and the date."""
+    days_to_next = F.coalesce(F.datediff(F.lead("date").over(along(keys)), "date"), F.lit(1))
+    repeated = days.withColumn("_gap", days_to_next).withColumn(
+        "_offset", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1))
+    )
+    values = {name: F.when(F.col("_offset") == 0, F.col(name)) for name in days.columns if name not in keys}
+    return repeated.withColumns({**values, "date": F.date_add("date", "_offset")}).select(*days.columns)
+
+
+def trim_series(days: DataFrame, observed: Column, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Keep the rows from each series' first to its last ``observed`` day."""
+    whole = along(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = F.when(observed, F.col("date"))
+    inside = F.col("date").between(F.min(seen).over(whole), F.max(seen).over(whole))
+    return days.withColumn("_inside", inside).where("_inside").drop("_inside")
+
+
+def order_series(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add ``day_number``, counting each series' rows from 0."""
+    return days.withColumn("day_number", F.row_number().over(along(keys)) - 1)
+
+
+def lag_features(
+    value: str, prefix: str, lags: Sequence[int] = (1, 7), keys: Sequence[str] = SERIES
+) -> dict[str, Column]:
+    """The value so many days earlier, as columns named ``<prefix>_lag<days>``."""
+    return {f"{prefix}_lag{days}": F.lag(value, days).over(along(keys)) for days in lags}
+
+
+def rolling_baseline(
+    days: DataFrame,
+    value: str,
+    size: int = BASELINE_DAYS,
+    min_periods: int = BASELINE_MIN_DAYS,
+    keys: Sequence[str] = SERIES,
+) -> DataFrame:
+    """Add ``baseline``: the exact median of the ``size`` days before, null with under ``min_periods`` values."""
+    # Sorting these few values takes less than half the time of a percentile aggregate over the frame.
+    past = F.sort_array(F.collect_list(value).over(along(keys).rowsBetween(-size, -1)))
+    count = F.size("_past")
+    low, high = (F.get("_past", F.shiftright(position, 1)).cast("double") for position in (count - 1, count))
+    median = F.when(count >= min_periods, (low + high) / 2)
+    return days.withColumn("_past", past).withColumn("baseline", median).drop("_past")
+
+
+def rolling_mean(value: str, size: int = RECENT_DAYS, keys: Sequence[str] = SERIES) -> Column:
+    """Mean of the ``size`` days before; null unless all have a value."""
+    return _over_full_frame(F.avg(value), value, -size, -1, keys)
+
+
+def rolling_std(value: str, size: int = RECENT_DAYS, keys: Sequence[str] = SERIES) -> Column:
+    """Sample standard deviation of the ``size`` days before; null unless all have a value."""
+    return _over_full_frame(F.stddev_samp(value), value, -size, -1, keys)
+
+
+def demand_forward(value: str, horizon: int = HORIZON_DAYS, keys: Sequence[str] = SERIES) -> Column:
+    """Sum of the ``horizon`` days after; null unless all have a value."""
+    return _over_full_frame(F.sum(value), value, 1, horizon, keys)
+
+
+def demand_as_coded(value: str, horizon: int = HORIZON_DAYS, keys: Sequence[str] = SERIES) -> Column:
+    """Sum of the ``horizon`` days that end tomorrow; null unless all have a value and none opens the series.
+
+    Most of these days are past and also feed the model's inputs, so a label built on this sum flatters a model.
+    It exists for comparison with figures that were produced that way.
+    """
+    total = _over_full_frame(F.sum(value), value, 2 - horizon, 1, keys)
+    return F.when(F.row_number().over(along(keys)) >= horizon, total)
+
+
+def _over_full_frame(aggregate: Column, value: str, first: int, last: int, keys: Sequence[str]) -> Column:
+    frame = along(keys).rowsBetween(first, last)
+    return F.when(F.count(value).over(frame) == last - first + 1, aggregate.over(frame))

@@ -1,0 +1,74 @@
+"""Sorting the rows of the retail feeds into superseded, rejected and kept.
+
+Each function gives one row per row that counts, with ``deliveries``, the number of raw rows it stands for, and the
+first ``reason`` to reject it, which is null for a good row.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.operators.latest import latest_values
+from quaymill.operators.timeseries import SERIES_DAY
+
+
+def check_stores(stores: DataFrame) -> DataFrame:
+    """A store needs a place on the globe."""
+    return _with_reason(_distinct_rows(stores), _coordinate_faults("store_lat", "store_lon"))
+
+
+def check_skus(skus: DataFrame) -> DataFrame:
+    """A SKU needs a category."""
+    return _with_reason(_distinct_rows(skus), {"missing category": F.col("category").isNull()})
+
+
+def check_events(events: DataFrame) -> DataFrame:
+    """An event needs a place, three dates that make sense and a severity from 1 to 5."""
+    start, end, severity = F.col("event_start_date"), F.col("event_end_date"), F.col("severity")
+    faults = {
+        **_coordinate_faults("event_lat", "event_lon"),
+        "missing date": start.isNull() | end.isNull() | F.col("alert_time").isNull(),
+        "end before start": end < start,
+        "invalid severity": severity.isNull() | ~severity.between(1, 5),
+    }
+    return _with_reason(_distinct_rows(events), faults)
+
+
+def check_sales(sales: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
+    """A sale needs its units, no negative price, and a listed store and SKU."""
+    faults = {"missing units": F.col("units_sold").isNull(), "negative price": F.col("price") < 0}
+    return _check_loads(sales, stores, skus, faults)
+
+
+def check_inventory(inventory: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
+    """A stock count needs a count of zero or more, and a listed store and SKU."""
+    on_hand = F.col("on_hand_units")
+    return _check_loads(inventory, stores, skus, {"missing stock": on_hand.isNull(), "negative stock": on_hand < 0})
+
+
+def _check_loads(feed: DataFrame, stores: DataFrame, skus: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    values = [name for name in feed.columns if name not in SERIES_DAY]
+    current = (
+        feed.groupBy(*SERIES_DAY)
+        .agg(*latest_values(values, "loaded_at"), F.count("*").alias("deliveries"))
+        .join(stores.select("store_id", F.lit(True).alias("store_listed")).distinct(), "store_id", "left")
+        .join(skus.select("sku_id", F.lit(True).alias("sku_listed")).distinct(), "sku_id", "left")
+    )
+    unlisted = {"unknown store": F.col("store_listed").isNull(), "unknown SKU": F.col("sku_listed").isNull()}
+    return _with_reason(current, {**faults, **unlisted}).select(*feed.columns, "deliveries", "reason")
+
+
+def _coordinate_faults(lat: str, lon: str) -> dict[str, Column]:
+    return {
+        "missing coordinate": F.col(lat).isNull() | F.col(lon).isNull(),
+        "coordinate out of range": (F.abs(lat) > 90) | (F.abs(lon) > 180),
+    }
+
+
+def _distinct_rows(table: DataFrame) -> DataFrame:
+    return table.groupBy(*table.columns).agg(F.count("*").alias("deliveries"))
+
+
+def _with_reason(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumn("reason", F.coalesce(*[F.when(fault, reason) for reason, fault in faults.items()]))
