@@ -1,0 +1,95 @@
+"""Ranks, running totals and medians that never sort a whole table or a whole group in one task."""
+
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaymill.sources.workspace import checkpointed
+
+
+def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``rank``. Spark trims each group before the shuffle."""
+    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(rank) <= k)
+
+
+class Sweep:
+    """A pass over all rows in one ``order``, which must have no ties.
+
+    The rows are cut into ranges of that order, of even size whatever the skew. Each range is swept by a window and
+    then adjusted by what the other ranges hold. Only that summary, one row per shuffle partition, is collected.
+    """
+
+    def __init__(self, df: DataFrame, *order: Column | str):
+        self._rows = checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+        self._window = Window.partitionBy("_range").orderBy(*order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
+        return self._rows.drop("_range")
+
+    def add_running_totals(self, **counts: Column) -> dict[str, int]:
+        """Add the running total of each of ``counts``, up to and including the row. Returns their grand totals."""
+        sums = self._by_range(*[F.sum(count).alias(name) for name, count in counts.items()])
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, 0)
+        offsets = {name: list(accumulate((row.get(name, 0) for row in sums), initial=0)) for name in counts}
+        self._rows = self._rows.withColumns(
+            {name: _for_range(offsets[name]) + F.sum(count).over(so_far) for name, count in counts.items()}
+        )
+        return {name: offsets[name][-1] for name in counts}
+
+    def add_next_value(self, name: str, value: Column) -> None:
+        """Add the first non-null integer ``value`` at or after each row."""
+        self._rows = self._rows.withColumn("_row", F.row_number().over(self._window))
+        firsts = [row.get(name) for row in self._by_range(F.min_by(value, F.when(value.isNotNull(), F.col("_row"))).alias(name))]
+        ahead = list(accumulate(firsts[:0:-1], lambda later, own: later if own is None else own))[::-1]
+        backwards = Window.partitionBy("_range").orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, 0)
+        found = F.coalesce(F.last(value, ignorenulls=True).over(backwards), _for_range([*ahead, None]))
+        self._rows = self._rows.withColumn(name, found).drop("_row")
+
+    def _by_range(self, *aggregates: Column) -> list[dict]:
+        found = {row["_range"]: row.asDict() for row in self._rows.groupBy("_range").agg(*aggregates).collect()}
+        return [found.get(number, {}) for number in range(max(found, default=0) + 1)]
+
+
+def _for_range(values: Sequence[int | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col("_range")]
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the ``count`` and the exact ``median`` of the non-null values.
+
+    Equal values are counted before the shuffle and gathered in bands about 1% wide. The band counts show which one
+    or two bands hold the middle, and only those are sorted.
+    """
+    number = F.col("_value")
+    histogram = (
+        df.groupBy(*keys, F.col(value).cast("double").alias("_value"))
+        .agg(F.count("*").alias("_rows"))
+        .where(number.isNotNull())
+        .withColumn("_band", F.floor(F.asinh(number) * 100))
+    )
+    group = Window.partitionBy(*keys)
+    low, high = F.floor((F.col("count") + 1) / 2), F.floor(F.col("count") / 2) + 1
+    middle_bands = (
+        histogram.groupBy(*keys, "_band")
+        .agg(F.sum("_rows").alias("_band_rows"))
+        .withColumns(
+            {
+                "count": F.sum("_band_rows").over(group),
+                "_before": F.sum("_band_rows").over(group.orderBy("_band")) - F.col("_band_rows"),
+            }
+        )
+        .where((F.col("_before") < high) & (F.col("_before") + F.col("_band_rows") >= low))
+    )
+    position = F.col("_before") + F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(number))
+    low_value, high_value = (F.min(F.when(F.col("_position") >= rank, number)) for rank in (low, high))
+    return (
+        histogram.join(middle_bands, [*keys, "_band"])
+        .withColumn("_position", position)
+        .groupBy(*keys, "count")
+        .agg(((low_value + high_value) / 2).alias("median"))
+    )
