@@ -1,0 +1,166 @@
+"""Posts whose text is nearly the same, by the Jaccard similarity of their five-word runs.
+
+Exact copies are folded into their lowest post first, so a text copied a million times is compared once. The
+remaining *originals* are put in buckets that similar ones are sure, or likely, to share, and only bucket mates are
+compared. Word runs are compared as 64-bit hashes.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions import text
+from quaymill.sources.workspace import materialized
+
+SHINGLE_WORDS = 5
+SIMILARITY = 0.8
+
+# With 16 bands of 8 hashes, a pair at similarity 0.8 shares a band 95% of the time and one at 0.88 over 99.9%.
+BANDS = 16
+HASHES_PER_BAND = 8
+
+BUCKET_SHARD_ROWS = 512
+SLACK = 1e-9
+
+
+class PostTexts:
+    """The word runs of a set of posts, computed once, and the searches for near-duplicates among them."""
+
+    def __init__(self, posts: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = SIMILARITY):
+        self.threshold = threshold
+        shingled = posts.select("post_id", text.tokens("body").alias("words")).select(
+            "post_id",
+            F.unhex(F.sha2(F.array_join("words", " "), 256)).alias("digest"),
+            text.shingles(F.col("words"), shingle_words).alias("shingles"),
+        )
+        self._texts = materialized(shingled.withColumn("size", F.size("shingles"))).where(F.col("size") > 0)
+        lowest = self._texts.groupBy("digest").agg(F.min("post_id").alias("original"), F.count("*").alias("copies"))
+        self._members = self._texts.join(lowest, "digest").select("post_id", "original", "copies")
+        self._originals = self._texts.join(lowest.select(F.col("original").alias("post_id")), "post_id", "left_semi")
+
+    def near_duplicates(self) -> DataFrame:
+        """Every pair ``post_a`` < ``post_b`` whose ``similarity`` reaches the threshold."""
+        return self._pairs(self._prefix_buckets())
+
+    def likely_near_duplicates(self, seed: int = 42) -> DataFrame:
+        """Nearly all of ``near_duplicates`` and nothing else, shuffling 16 rows per post instead of one per word."""
+        bands = self._originals.withColumn("bands", _minhash_bands(F.col("shingles"), seed))
+        entries = bands.select("post_id", "size", F.col("size").alias("rest"), F.explode("bands").alias("bucket"))
+        return self._pairs(_shared_buckets(entries))
+
+    def earliest_duplicates(self) -> DataFrame:
+        """For each post that has one, ``duplicate_of``: the lowest post below it that is a near-duplicate.
+
+        A post first meets only the lowest post of each of its buckets. A match there leaves just the still lower
+        posts to try, so a crowd of near-copies costs a few comparisons each rather than all its pairs.
+        """
+        buckets = self._prefix_buckets()
+        followers = buckets.where(F.col("leader") < F.col("post_id"))
+        first_tries = followers.select(F.col("leader").alias("post_a"), F.col("post_id").alias("post_b"))
+        found = materialized(_lowest_partner(self._verified(first_tries)))
+        unsettled = (
+            followers.join(found, "post_id", "left")
+            .withColumn("below", F.coalesce("duplicate_of", "post_id"))
+            .where(F.col("leader") < F.col("below"))
+        )
+        found_later = _lowest_partner(self._verified(self._bucket_mates(followers, unsettled)))
+        lowest = found.unionByName(found_later).groupBy(F.col("post_id").alias("original"))
+        return (
+            self._members.join(lowest.agg(F.min("duplicate_of").alias("duplicate_of")), "original", "left")
+            .select("post_id", F.coalesce("duplicate_of", "original").alias("duplicate_of"))
+            .where(F.col("duplicate_of") < F.col("post_id"))
+        )
+
+    def _prefix_buckets(self) -> DataFrame:
+        """Buckets by each post's rarest word runs (prefix filtering; Bayardo et al. 2007, Xiao et al. 2008).
+
+        With all runs ordered from rare to common, the first run that two similar posts share must leave enough
+        ``rest`` in both to reach the threshold. Boilerplate is common, comes last and so makes no bucket.
+        """
+        runs = self._originals.select("post_id", "size", F.explode("shingles").alias("bucket"))
+        shared = materialized(runs.groupBy("bucket").count().where(F.col("count") > 1))
+        entries = (
+            runs.join(shared, "bucket")
+            .groupBy("post_id", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared"))
+            .select("post_id", "size", F.size("shared").alias("total"), F.posexplode("shared").alias("at", "bucket"))
+            .select("post_id", "size", (F.col("total") - F.col("at")).alias("rest"), "bucket")
+            .where(F.col("rest") >= self.threshold * F.col("size") - SLACK)
+        )
+        return _shared_buckets(entries)
+
+    def _bucket_mates(self, lower: DataFrame, higher: DataFrame) -> DataFrame:
+        """Each entry of ``higher`` with those of ``lower`` in its bucket, under its ``below``, that could match."""
+        first = lower.select(
+            "bucket", "crowd", *[F.col(name).alias(f"{name}_a") for name in ("post_id", "size", "rest")]
+        )
+        needed = self.threshold / (1 + self.threshold) * (F.col("size_a") + F.col("size")) - SLACK
+        return (
+            _sharded_join(first, higher, "bucket", "crowd", "post_id_a")
+            .where((F.col("post_id_a") < F.col("below")) & (F.least("rest_a", "rest") >= needed))
+            .select(F.col("post_id_a").alias("post_a"), F.col("post_id").alias("post_b"))
+        )
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        pairs = candidates.distinct()
+        for side in "ab":
+            runs = self._texts.select(F.col("post_id").alias(f"post_{side}"), F.col("shingles").alias(side))
+            pairs = pairs.join(runs.hint("merge"), f"post_{side}")
+        # Exploding keeps the filter from being pushed into the join, where it would intersect the sets again.
+        measured = pairs.select("post_a", "post_b", F.explode(F.array(text.jaccard("a", "b"))).alias("similarity"))
+        return measured.where(F.col("similarity") >= self.threshold)
+
+    def _pairs(self, buckets: DataFrame) -> DataFrame:
+        similar = self._verified(self._bucket_mates(buckets, buckets.withColumn("below", F.col("post_id"))))
+        copied = self._members.where((F.col("copies") > 1) & (F.col("post_id") == F.col("original")))
+        same = copied.select(F.col("post_id").alias("post_a"), F.col("post_id").alias("post_b"), F.lit(1.0))
+        return self._with_copies(similar.union(same))
+
+    def _with_copies(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of originals as the pairs of all the posts that they stand for."""
+        sizes = self._members.where(F.col("post_id") == F.col("original")).drop("post_id")
+        halves = (
+            pairs.join(self._members.select(F.col("original").alias("post_a"), F.col("post_id").alias("one")), "post_a")
+            .withColumnRenamed("post_b", "original")
+            .join(sizes, "original")
+        )
+        return (
+            _sharded_join(self._members, halves, "original", "copies", "post_id")
+            .where((F.col("post_a") != F.col("original")) | (F.col("one") < F.col("post_id")))
+            .select(F.least("one", "post_id").alias("post_a"), F.greatest("one", "post_id").alias("post_b"), "similarity")
+        )
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of buckets that hold several posts, with the bucket's ``crowd`` and its lowest post as ``leader``."""
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("post_id").alias("leader"))
+    return materialized(entries.join(crowds.where(F.col("crowd") > 1), "bucket"))
+
+
+def _sharded_join(split: DataFrame, repeated: DataFrame, key: str, crowd: str, row_id: str) -> DataFrame:
+    """Join on ``key``, dividing a key with a large ``crowd``, which both sides carry, among many tasks."""
+    shards = F.ceil(F.col(crowd) / BUCKET_SHARD_ROWS)
+    left = split.withColumn("shard", F.pmod(F.xxhash64(row_id), shards)).drop(crowd)
+    right = repeated.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return left.hint("merge").join(right, [key, "shard"])
+
+
+def _lowest_partner(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(F.col("post_b").alias("post_id")).agg(F.min("post_a").alias("duplicate_of"))
+
+
+def _minhash_bands(shingles: Column, seed: int) -> Column:
+    """One key per band of a non-empty set's MinHash signature (Broder 1997)."""
+    shuffles, mixers = np.random.default_rng(seed).integers(2**64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
+
+    def band_keys(runs: np.ndarray) -> np.ndarray:
+        pieces = np.array_split(runs.view(np.uint64), len(runs) // 4096 + 1)
+        signature = np.min([np.multiply.outer(shuffles, piece).min(axis=1) for piece in pieces], axis=0)
+        return (signature * mixers).reshape(BANDS, HASHES_PER_BAND).sum(axis=1).view(np.int64)
+
+    @F.arrow_udf("array<bigint>")
+    def bands(sets: pa.Array) -> pa.Array:
+        return pa.array([band_keys(runs.values.to_numpy()) for runs in sets], pa.list_(pa.int64()))
+
+    return bands(shingles)

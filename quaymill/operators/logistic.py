@@ -1,0 +1,45 @@
+"""A logistic regression over named inputs, for the small learned models that sit on top of hand-made measures."""
+
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaymill.sources import files
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """Weights by input column. MLlib fits them, and scoring is a plain column expression."""
+
+    weights: dict[str, float]
+    intercept: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame, inputs: Sequence[str], label: str, penalty: float = 0.01) -> "LogisticModel":
+        """Learn a 0/1 ``label`` from non-null ``inputs``. Without both classes, only the base rate is learned."""
+        counts = dict(examples.groupBy(label).count().collect())
+        if len(counts) < 2:
+            return cls({}, math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
+        vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
+        fitted = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-4).fit(vectors.select("features", label))
+        return cls(dict(zip(inputs, fitted.coefficients.toArray().tolist())), fitted.intercept)
+
+    def probability(self) -> Column:
+        """The chance of label 1 for a row that has the input columns."""
+        margin = sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-margin))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        files.publish_text(spark, f"{path}/model.json", json.dumps(asdict(self), indent=1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
+        """Read a model written by ``save``."""
+        return cls(**json.loads(files.read_text(spark, f"{path}/model.json")))

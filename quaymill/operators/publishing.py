@@ -1,0 +1,125 @@
+"""From the editors' topic sheet to drafts, documents and links."""
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaymill.functions.backends import LanguageModel, call_backend
+from quaymill.functions.dates import SHEET_DATE_FORMAT, parse_sheet_date
+from quaymill.functions.text import fill_template, has_text
+
+Writer = Callable[[str | None, str, str], str]
+"""Writes a post given its category, topic and prompt."""
+
+# The writing prompt, and the placeholder post used when no model is plugged in.
+WRITING_PROMPT = (
+    "Write a ~700-word blog post. Category: {category}. Topic: {topic}. Include a title, intro, 3-4 sections, conclusion."
+)
+PLACEHOLDER_POST = "# {topic}\n\n[{category}] Full ~700 word blog body here..."
+
+MAX_TITLE_LENGTH = 200
+STATUSES = ("completed", "failed", "skipped")
+
+
+def placeholder_writer(category: str | None, topic: str, prompt: str) -> str:
+    """The default writer, which needs no model. It refuses a missing category and writes nothing on a blank topic."""
+    if category is None:
+        raise ValueError("the topic has no category")
+    return PLACEHOLDER_POST.format(category=category, topic=topic) if topic.strip(" ") else ""
+
+
+def model_writer(model: LanguageModel) -> Writer:
+    """A writer that hands the prompt to a language model."""
+    return lambda category, topic, prompt: model(prompt)
+
+
+def check_sheet_dates(sheet: DataFrame) -> DataFrame:
+    """Add ``updated_on``, the date that a row names, and ``bad_date`` where it has text that is no such date."""
+    return sheet.withColumn("updated_on", parse_sheet_date(F.col("updated_date"))).withColumn(
+        "bad_date", has_text("updated_date") & F.col("updated_on").isNull()
+    )
+
+
+def is_pending() -> Column:
+    """Whether a sheet row has a topic and no link."""
+    return has_text("topic") & ~has_text("blog_link")
+
+
+def pending_topics(sheet: DataFrame) -> DataFrame:
+    """The rows that still need a post."""
+    return sheet.where(is_pending()).select("row_index", "category", "topic")
+
+
+def next_batch(pending: DataFrame, budget: int) -> DataFrame:
+    """The first ``budget`` pending rows in sheet order, numbered in ``queue_position``."""
+    position = F.row_number().over(Window.orderBy("row_index")).alias("queue_position")
+    return pending.orderBy("row_index").limit(budget).select("row_index", position, "category", "topic")
+
+
+def render_prompts(pending: DataFrame, template: str = WRITING_PROMPT) -> DataFrame:
+    """Add each row's writing ``prompt``."""
+    return pending.withColumn("prompt", fill_template(template, category=F.col("category"), topic=F.col("topic")))
+
+
+def generate_drafts(prompts: DataFrame, writer: Writer = placeholder_writer) -> DataFrame:
+    """Each row's ``draft``, or the ``error`` with which the writer ``failed`` on it."""
+    return prompts.withColumn("reply", call_backend(writer, "category", "topic", "prompt")).select(
+        "row_index",
+        "topic",
+        F.col("reply.text").alias("draft"),
+        F.col("reply.error").isNotNull().alias("failed"),
+        F.concat(F.lit("write: "), "reply.error").alias("error"),
+    )
+
+
+def document_link() -> Column:
+    """The key of a sheet row's document in the store. It is the same in every run, which makes reruns harmless."""
+    return F.concat(F.lit("doc://"), F.sha2(F.concat_ws(":", "row_index", "topic"), 256))
+
+
+def draft_outcomes(drafts: DataFrame, max_title_length: int = MAX_TITLE_LENGTH) -> DataFrame:
+    """Each draft's ``status``, with the ``stage`` and ``error`` of a failure or the ``link`` of a success."""
+    refused = has_text("draft") & (F.length("topic") > max_title_length)
+    stage = F.when(F.col("failed"), "write").when(refused, "doc")
+    status = F.when(stage.isNotNull(), "failed").when(has_text("draft"), "completed").otherwise("skipped")
+    error = F.when(refused, f"doc: the title is over {max_title_length} characters long").otherwise(F.col("error"))
+    link = F.when(status == "completed", document_link())
+    return drafts.withColumns({"status": status, "stage": stage, "error": error, "link": link}).drop("failed")
+
+
+def as_documents(outcomes: DataFrame) -> DataFrame:
+    """The completed drafts as rows of the document store."""
+    completed = outcomes.where(F.col("status") == "completed")
+    return completed.select("row_index", F.col("topic").alias("title"), F.col("draft").alias("body"), "link")
+
+
+def error_ledger(outcomes: DataFrame) -> DataFrame:
+    """The row and message of every failure."""
+    return outcomes.where(F.col("status") == "failed").select("row_index", "error")
+
+
+def run_summary(outcomes: DataFrame) -> DataFrame:
+    """One row counting the completed, failed and skipped rows."""
+    return outcomes.agg(*[F.count_if(F.col("status") == status).alias(status) for status in STATUSES])
+
+
+def latest_post_links(posts: DataFrame) -> DataFrame:
+    """Per sheet row, the ``link`` of its newest post that has one."""
+    newest = F.max_by("doc_url", F.struct("created_at", "post_id"))
+    return posts.where(has_text("doc_url")).groupBy("row_index").agg(newest.alias("link"))
+
+
+def write_back_links(sheet: DataFrame, links: DataFrame, run_date: dt.date) -> DataFrame:
+    """The sheet with link and run date set on the pending rows in ``links``, which are marked ``changed``."""
+    changed = is_pending() & F.col("link").isNotNull()
+    stamp = F.date_format(F.lit(run_date), SHEET_DATE_FORMAT)
+    return sheet.join(links.select("row_index", "link"), "row_index", "left").select(
+        "row_index",
+        "category",
+        "topic",
+        F.when(changed, stamp).otherwise(F.col("updated_date")).alias("updated_date"),
+        F.when(changed, F.col("link")).otherwise(F.col("blog_link")).alias("blog_link"),
+        changed.alias("changed"),
+    )

@@ -1,0 +1,190 @@
+"""Automatic checks of posts, a rubric on top of them, and how well it agrees with human auditors.
+
+Every check adds columns computed from the row alone, so any number of them is one pass without a shuffle.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions import text
+from quaymill.functions.backends import LanguageModel, call_backend
+from quaymill.functions.ratios import share
+
+Judge = Callable[[Column], Column]
+"""Turns a struct of a post's columns and measures into a struct of its four rubric scores."""
+
+# Each rubric point with the measure behind it and the levels that earn a score of 2, 3, 4 and 5.
+RUBRIC = {
+    "relevance": ("coverage", (0.2, 0.4, 0.6, 0.8)),
+    "structure": ("heading_count", (1, 2, 3, 4)),
+    "grounding": ("groundedness", (0.2, 0.4, 0.6, 0.8)),
+    "readability": ("flesch", (10, 30, 50, 70)),
+}
+PASS_MARK = 3
+
+JUDGING_PROMPT = """\
+Score this blog post from 1 (poor) to 5 (excellent) on relevance to its topic, structure, factual grounding in its \
+source, and readability. Reply with only a JSON object with the keys relevance, structure, grounding and readability. \
+Without a source, grounding is null.
+Topic: {topic}
+Source: {source}
+Post: {body}"""
+
+
+def _word_count(passage: Column | str) -> Column:
+    return F.regexp_count(text.or_empty(passage), F.lit(text.TOKEN))
+
+
+def word_count_band(posts: DataFrame, low: int = 500, high: int = 900) -> DataFrame:
+    """Add ``word_count`` and whether it is ``in_band`` around the 700 words that writers are asked for."""
+    return posts.withColumn("word_count", _word_count("body")).withColumn(
+        "in_band", F.col("word_count").between(low, high)
+    )
+
+
+def heading_check(posts: DataFrame) -> DataFrame:
+    """Add ``heading_count``, the number of Markdown headings, and ``has_headings``."""
+    headings = F.regexp_count(text.or_empty("body"), F.lit("(?dm)^#{1,6} "))
+    return posts.withColumn("heading_count", headings).withColumn("has_headings", F.col("heading_count") > 0)
+
+
+def readability(posts: DataFrame) -> DataFrame:
+    """Add ``words``, ``sentences``, ``syllables`` and the ``flesch`` reading ease, which suits English only.
+
+    A syllable is a run of vowels, or a whole word that has none.
+    """
+    sentence = f"[{text.TOKEN_CHARACTERS}][^{text.SENTENCE_ENDS}]*"
+    syllable = "[aeiouy]+|(?<![^ ])[^aeiouy ]++(?![^ ])"
+    counts = {
+        "words": _word_count("body"),
+        "sentences": F.regexp_count(text.or_empty("body"), F.lit(sentence)),
+        "syllables": F.regexp_count(text.normalized("body"), F.lit(syllable)),
+    }
+    flesch = (
+        206.835 - F.try_divide(1.015 * F.col("words"), "sentences") - F.try_divide(84.6 * F.col("syllables"), "words")
+    )
+    return posts.withColumns(counts).withColumn("flesch", flesch)
+
+
+def keyword_coverage(posts: DataFrame, topic_col: str = "topic") -> DataFrame:
+    """Add how many ``keywords`` the topic has, how many the body ``covered``, that share, and those ``missing``."""
+    keywords = text.distinct_tokens(topic_col)
+    missing = F.sort_array(F.array_except(keywords, text.tokens("body")))
+    return (
+        posts.withColumns({"keywords": F.size(keywords), "missing": missing})
+        .withColumn("covered", F.col("keywords") - F.size("missing"))
+        .withColumn("coverage", F.try_divide("covered", "keywords"))
+    )
+
+
+def groundedness(posts: DataFrame, run_length: int = 3, threshold: float = 0.5) -> DataFrame:
+    """Add the number of ``statements``, how many of them the source ``supported``, and that share.
+
+    A statement is a sentence of at least ``run_length`` words. It is supported when at least the share ``threshold``
+    of its word runs of that length occur in ``source_text``. Without a source, nothing is known.
+    """
+    statements = F.filter(text.sentences("body"), lambda sentence: _word_count(sentence) >= run_length)
+
+    def runs(passage: Column) -> Column:
+        return text.shingles(text.tokens(passage), run_length)
+
+    def supported_in(block: Column) -> Column:
+        # Each block of statements meets the whole source once, and each statement only what its block found there.
+        return text.let(
+            F.array_intersect("_source_runs", F.flatten(block)),
+            lambda found: F.size(F.filter(block, lambda own: text.overlap(found, own) >= threshold * F.size(own))),
+        )
+
+    side = F.sqrt("statements").cast("int") + 1
+    blocks = F.transform(F.sequence(F.lit(0), side - 1), lambda n: F.transform(F.slice("_said", n * side + 1, side), runs))
+    supported = F.aggregate(blocks, F.lit(0), lambda total, block: total + supported_in(block))
+    return (
+        posts.withColumns({"_said": statements, "_source_runs": runs(F.col("source_text"))})
+        .withColumn("statements", F.size("_said"))
+        .withColumn(
+            "supported", F.when(F.size("_source_runs") > 0, supported).when(F.col("source_text").isNotNull(), 0)
+        )
+        .withColumn("groundedness", F.try_divide("supported", "statements"))
+        .drop("_said", "_source_runs")
+    )
+
+
+def measure_posts(posts: DataFrame) -> DataFrame:
+    """Add the columns of all five checks."""
+    return groundedness(keyword_coverage(readability(heading_check(word_count_band(posts)))))
+
+
+def measure_judge(post: Column) -> Column:
+    """The default judge, which needs no model: one point, plus one for each level that a measure reaches."""
+    return F.struct(
+        *[
+            sum(((post[measure] >= level).cast("int") for level in levels), F.lit(1)).alias(point)
+            for point, (measure, levels) in RUBRIC.items()
+        ]
+    )
+
+
+def model_judge(model: LanguageModel, template: str = JUDGING_PROMPT) -> Judge:
+    """A judge that asks a language model. A failed call or an unreadable reply leaves the post without scores."""
+
+    def judge(post: Column) -> Column:
+        prompt = text.fill_template(template, topic=post["topic"], source=post["source_text"], body=post["body"])
+        reply = F.regexp_substr(call_backend(model, prompt)["text"], F.lit(r"\{[^{}]*\}"))
+        return F.from_json(reply, ", ".join(f"{point} int" for point in RUBRIC))
+
+    return judge
+
+
+def rubric_review(measured: DataFrame, judge: Judge = measure_judge, pass_mark: int = PASS_MARK) -> DataFrame:
+    """Add the four scores from 1 to 5, the ``lowest_score``, and ``flagged`` if that fails or there is none."""
+    scores = {point: F.col("_scores")[point] for point in RUBRIC}
+    return (
+        measured.withColumn("_scores", judge(F.struct(*measured.columns)))
+        .withColumns({point: F.when(score.between(1, 5), score) for point, score in scores.items()})
+        .withColumn("lowest_score", F.least(*RUBRIC))
+        .withColumn("flagged", F.coalesce(F.col("lowest_score") < pass_mark, F.lit(True)))
+        .drop("_scores")
+    )
+
+
+def audit_sample(df: DataFrame, key: str, fraction: float = 0.075, seed: int = 42) -> DataFrame:
+    """Add ``sampled``, a draw that depends only on the seed and the row's key, so reruns pick the same rows."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53
+    return df.withColumn("sampled", draw < fraction)
+
+
+def is_audited() -> Column:
+    """Whether a person has accepted (1) or rejected (0) the post."""
+    return F.coalesce(F.col("human_verdict").isin(0, 1), F.lit(False))
+
+
+def review_reasons() -> Column:
+    """Why a judged post needs a person to read it; empty if it does not."""
+    reasons = {
+        "length": ~F.col("in_band"),
+        "no headings": ~F.col("has_headings"),
+        "low score": F.col("flagged"),
+        "duplicate": F.col("duplicate_of").isNotNull(),
+    }
+    return F.array_compact(F.array(*[F.when(applies, reason) for reason, applies in reasons.items()]))
+
+
+def judge_calibration(judged: DataFrame) -> DataFrame:
+    """One row comparing the judge with the auditors: confusion counts, agreement and Cohen's kappa."""
+    judge, human = F.col("judge"), F.col("human")
+    chance = share(judge) * share(human) + share(~judge) * share(~human)
+    return (
+        judged.where(is_audited())
+        .select((~F.col("flagged")).alias("judge"), (F.col("human_verdict") == 1).alias("human"))
+        .agg(
+            F.count("*").alias("audited"),
+            F.count_if(judge & human).alias("both_accept"),
+            F.count_if(~judge & ~human).alias("both_reject"),
+            F.count_if(judge & ~human).alias("judge_only"),
+            F.count_if(~judge & human).alias("human_only"),
+            share(judge == human).alias("agreement"),
+            F.try_divide(share(judge == human) - chance, 1 - chance).alias("kappa"),
+        )
+    )

@@ -1,0 +1,44 @@
+"""Predicting an auditor's verdict on a post from its automatic checks."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.concurrency import run_together
+from quaymill.operators.logistic import LogisticModel
+from quaymill.operators.quality import is_audited
+from quaymill.sources.workspace import materialized
+
+
+def verdict_inputs() -> dict[str, Column]:
+    """The checks of a measured post with its ``duplicate_of``, as numbers from 0 to 1 that are never null."""
+    inputs = {
+        "x_in_band": F.col("in_band"),
+        "x_has_headings": F.col("has_headings"),
+        "x_headings": F.least("heading_count", F.lit(4)) / 4,
+        "x_flesch": F.least(F.greatest("flesch", F.lit(0)), F.lit(100)) / 100,
+        "x_coverage": F.col("coverage"),
+        "x_ungrounded": 1 - F.col("groundedness"),
+        "x_duplicate": F.col("duplicate_of").isNotNull(),
+    }
+    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in inputs.items()}
+
+
+def learn_verdicts(measured: DataFrame, folds: int = 5) -> tuple[LogisticModel, DataFrame]:
+    """The model learned from all audited posts, and every post's ``accept_probability``.
+
+    An audited post is scored by a model learned without its fold, so its probability is an honest prediction.
+    """
+    inputs = verdict_inputs()
+    fold = F.when(is_audited(), F.pmod(F.xxhash64("post_id"), F.lit(folds)))
+    rows = measured.withColumns({**inputs, "fold": fold})
+    audited = materialized(rows.where(is_audited()).select(*inputs, "human_verdict", "fold").hint("rebalance"))
+    training_sets = [audited, *[audited.where(F.col("fold") != number) for number in range(folds)]]
+    final, *partial_models = run_together(
+        measured.sparkSession,
+        *[partial(LogisticModel.fit, examples, list(inputs), "human_verdict") for examples in training_sets],
+    )
+    unseen = [F.when(F.col("fold") == number, model.probability()) for number, model in enumerate(partial_models)]
+    probability = F.coalesce(*unseen, final.probability())
+    return final, rows.select("post_id", is_audited().alias("audited"), probability.alias("accept_probability"))
