@@ -1,0 +1,224 @@
+"""From ranked chunks to cited answers, and measuring those against the testers' labels."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaymill.concurrency import run_together
+from quaymill.functions import text
+from quaymill.functions.backends import LanguageModel, call_backend
+from quaymill.functions.ratios import is_true, ratio_or_zero
+from quaymill.functions.vectors import Embedder, hashed_token_counts
+from quaymill.operators import retrieval
+from quaymill.operators.chunking import CHUNK
+from quaymill.operators.retrieval import PairScorer, question_overlap
+from quaymill.operators.tiles import SCORE_DECIMALS
+from quaymill.sources.workspace import checkpointed
+
+AnswerWriter = Callable[[Column, Column], Column]
+"""Given a prompt and the best chunk's answer, a struct of the reply's ``text`` or an ``error``."""
+
+MIN_SIMILARITY = 0.4
+
+CONTEXT_LINE = "[{rank}] Q: {question} A: {answer}"
+ANSWERING_PROMPT = "Answer only from the context. If the answer is not there, say so.\n{context}\nQuestion: {text}"
+
+
+def quote_best_answer(prompt: Column, best_answer: Column) -> Column:
+    """The default answer writer, which needs no model: the best chunk's own answer."""
+    return F.struct(best_answer.alias("text"), F.lit(None).cast("string").alias("error"))
+
+
+def model_answer_writer(model: LanguageModel) -> AnswerWriter:
+    """An answer writer that hands the prompt to a language model."""
+    return lambda prompt, best_answer: call_backend(model, prompt)
+
+
+def _similar_enough(score: Column, threshold: Column | float) -> Column:
+    return F.round(score, SCORE_DECIMALS) >= threshold
+
+
+def _best_scores(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("question_id").agg(F.max("score").alias("best_score"))
+
+
+def similarity_guardrail(hits: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """All hits of the questions whose best cosine reaches ``threshold``. The rest are better declined than guessed."""
+    best = F.max("score").over(Window.partitionBy("question_id"))
+    return hits.withColumn("_best", best).where(_similar_enough(F.col("_best"), threshold)).drop("_best")
+
+
+def assemble_context(
+    questions: DataFrame, hits: DataFrame, chunks: DataFrame, template: str = ANSWERING_PROMPT
+) -> DataFrame:
+    """Per question with hits: ``chunk_count``, a ``prompt`` holding the chunks in rank order, and the ``best`` one."""
+
+    def line(hit: Column) -> Column:
+        return text.fill_template(CONTEXT_LINE, rank=hit["hit_rank"], question=hit["question"], answer=hit["answer"])
+
+    context = F.array_join(F.transform("found", line), "\n")
+    return (
+        hits.join(chunks.select(*CHUNK, "question", "answer"), list(CHUNK))
+        .groupBy("question_id")
+        .agg(F.sort_array(F.collect_list(F.struct("hit_rank", *CHUNK, "question", "answer"))).alias("found"))
+        .join(questions.select("question_id", "text"), "question_id")
+        .select(
+            "question_id",
+            F.size("found").alias("chunk_count"),
+            text.fill_template(template, context=context, text=F.col("text")).alias("prompt"),
+            F.col("found")[0].alias("best"),
+        )
+    )
+
+
+def _write_answers(questions: DataFrame, vector_hits: DataFrame, prompts: DataFrame, writer: AnswerWriter) -> DataFrame:
+    """Every question with its outcome. Only those with a prompt reach the writer, and a failed reply is no answer."""
+    replies = prompts.withColumn("reply", writer(F.col("prompt"), F.col("best.answer"))).select(
+        "question_id",
+        F.col("reply.text").alias("answer"),
+        *[F.when(F.col("reply.text").isNotNull(), F.col("best")[name]).alias(name) for name in CHUNK],
+        "reply.error",
+    )
+    return (
+        questions.join(_best_scores(vector_hits), "question_id", "left")
+        .join(replies, "question_id", "left")
+        .withColumn("answered", F.col("answer").isNotNull())
+        .select("question_id", "org_id", "asked_at", "answered", "best_score", "answer", *CHUNK, "error")
+    )
+
+
+def answer_from_hits(
+    questions: DataFrame,
+    hits: DataFrame,
+    index: DataFrame,
+    writer: AnswerWriter = quote_best_answer,
+    threshold: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """Answer each question from its cosine hits, citing the best, or decline it."""
+    prompts = assemble_context(questions, similarity_guardrail(hits, threshold), index)
+    return _write_answers(questions, hits, prompts, writer)
+
+
+def answer_questions(
+    questions: DataFrame,
+    index: DataFrame,
+    writer: AnswerWriter = quote_best_answer,
+    embedder: Embedder = hashed_token_counts,
+    threshold: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """Embed, retrieve, apply the guardrail and write a cited answer, for every question."""
+    hits = checkpointed(retrieval.cosine_topk(questions, index, embedder=embedder))
+    return answer_from_hits(questions, hits, index, writer, threshold)
+
+
+def answer_with_refinements(
+    questions: DataFrame,
+    index: DataFrame,
+    glossary: DataFrame,
+    writer: AnswerWriter = quote_best_answer,
+    embedder: Embedder = hashed_token_counts,
+    scorer: PairScorer = question_overlap,
+    threshold: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """``answer_questions`` with synonym expansion, the product filter, hybrid search and reranking."""
+    expanded = retrieval.expand_queries(questions.select("question_id", "org_id", "product", "asked_at", "text"), glossary)
+    asked = checkpointed(expanded)
+    searched = asked.withColumn("text", F.array_join("terms", " "))
+    vector_hits, keyword_hits = run_together(
+        questions.sparkSession,
+        lambda: checkpointed(retrieval.filtered_topk(searched, index, embedder=embedder)),
+        lambda: retrieval.keyword_search(searched, index, by_product=True),
+    )
+    passing = vector_hits.where(_similar_enough(F.col("score"), threshold)).select("question_id")
+    fused = retrieval.hybrid_search(keyword_hits, vector_hits).join(passing, "question_id", "left_semi")
+    prompts = assemble_context(asked, retrieval.rerank(fused, searched, index, scorer), index)
+    return _write_answers(asked, vector_hits, prompts, writer)
+
+
+def measure_answers(tests: DataFrame, hits: DataFrame, answers: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per test question: whether the tester's page was a ``hit``, and the answer's relevance and faithfulness.
+
+    Relevance is the word overlap (Dice) with the tester's reply. Faithfulness is the share of the answer's
+    three-word runs that stand on the tester's page.
+    """
+    found = hits.groupBy("question_id").agg(F.collect_set("page_id").alias("pages_found"))
+    pages = documents.join(tests.select(F.col("tester_page_id").alias("page_id")), "page_id", "left_semi").select(
+        F.col("page_id").alias("tester_page_id"), text.shingles(text.tokens("text"), 3).alias("page_runs")
+    )
+    words = {
+        "said": text.distinct_tokens("answer"),
+        "expected": text.distinct_tokens("tester_reply"),
+        "runs": text.shingles(text.tokens("answer"), 3),
+    }
+    relevance = ratio_or_zero(2 * text.overlap("said", "expected"), F.size("said") + F.size("expected"))
+    on_page = text.overlap(F.coalesce("page_runs", F.array()), "runs")
+    return (
+        tests.join(answers.select("question_id", "answered", "answer"), "question_id")
+        .join(found, "question_id", "left")
+        .join(pages, "tester_page_id", "left")
+        .withColumns(words)
+        .select(
+            "question_id",
+            "org_id",
+            "answered",
+            is_true(F.array_contains("pages_found", F.col("tester_page_id"))).alias("hit"),
+            F.when(F.col("tester_reply").isNotNull(), relevance).alias("relevance"),
+            F.try_divide(on_page, F.size("runs")).alias("faithfulness"),
+        )
+    )
+
+
+def evaluate_rag(measures: DataFrame) -> DataFrame:
+    """The measures of the test questions, averaged per organisation."""
+    return measures.groupBy("org_id").agg(
+        F.count("*").alias("questions"),
+        F.count_if("answered").alias("answered"),
+        F.avg(F.col("hit").cast("int")).alias("hit_rate"),
+        F.avg("relevance").alias("relevance"),
+        F.avg("faithfulness").alias("faithfulness"),
+    )
+
+
+def guardrail_sweep(questions: DataFrame, hits: DataFrame, step_pct: int = 5) -> DataFrame:
+    """For thresholds from 0 to 100%, the questions answered and declined, and how often the citation is right.
+
+    One pass counts for all thresholds at once.
+    """
+    tested, correct = F.col("tester_page_id").isNotNull(), F.col("tester_page_id") == F.col("page_id")
+    thresholds = F.sequence(F.lit(0), F.lit(100), F.lit(step_pct))
+    cleared = F.size(F.filter(thresholds, lambda percent: _similar_enough(F.col("score"), percent / 100)))
+    tallies = (
+        questions.join(hits.where(F.col("hit_rank") == 1), "question_id", "left")
+        .groupBy(cleared.alias("cleared"))
+        .agg(F.count("*").alias("questions"), F.count_if(tested).alias("tested"), F.count_if(correct).alias("correct"))
+    )
+    passes = F.col("position") < F.col("cleared")
+
+    def total(count: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
+    # A tally of nothing keeps every threshold in the result when there are no questions.
+    nothing = questions.sparkSession.range(1, numPartitions=1).select(*[F.lit(0)] * len(tallies.columns))
+    return (
+        tallies.union(nothing)
+        .select("*", F.posexplode(thresholds).alias("position", "threshold_pct"))
+        .groupBy("threshold_pct")
+        .agg(
+            total("questions", passes).alias("answered"),
+            total("questions", ~passes).alias("declined"),
+            total("tested", passes).alias("tested"),
+            total("correct", passes).alias("correct"),
+        )
+        .withColumn("accuracy", F.try_divide("correct", "tested"))
+    )
+
+
+def daily_answer_counts(answers: DataFrame) -> DataFrame:
+    """Answered and declined questions per organisation and ``asked_on`` date."""
+    return answers.groupBy("org_id", "asked_on").agg(
+        F.count("*").alias("questions"),
+        F.count_if("answered").alias("answered"),
+        F.count_if(~F.col("answered")).alias("declined"),
+        F.avg("best_score").alias("mean_best_score"),
+    )

@@ -1,0 +1,102 @@
+"""From revisions of FAQ pages to clean text, chunks and index rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.html import html_to_text
+from quaymill.functions.text import tokens
+from quaymill.functions.vectors import Embedder, hashed_token_counts, norm
+from quaymill.operators.latest import latest_rows
+
+CHUNK = ("page_id", "pair_no")
+CHUNK_CONTENT = ("org_id", "product", "question", "answer")
+
+
+def current_revisions(pages: DataFrame) -> DataFrame:
+    """The latest revision of each page, including those that remove it by having no ``html``."""
+    return latest_rows(pages, ["page_id"], "updated_at")
+
+
+def clean_documents(pages: DataFrame) -> DataFrame:
+    """The ``text`` of each page that still exists, with its markup stripped and its lines kept."""
+    current = current_revisions(pages).dropna(subset=["html"])
+    return current.select("page_id", "org_id", "product", html_to_text("html").alias("text"))
+
+
+def qa_pairs(text: Column) -> Column:
+    """The complete question-answer pairs of a clean text, each with its block's position as ``pair_no``.
+
+    A line starting with ``Q:`` opens a block, and the block's first line starting with ``A:`` begins its answer.
+    """
+
+    def pair(halves: Column, position: Column) -> Column:
+        question, answer = (F.trim(F.replace(F.get(halves, half), F.lit("\n"), F.lit(" "))) for half in (0, 1))
+        return F.struct((position - 1).alias("pair_no"), question.alias("question"), answer.alias("answer"))
+
+    blocks = F.split(F.concat(F.lit("\n"), text), "\n[Qq]:")
+    pairs = F.transform(F.transform(blocks, lambda block: F.split(block, "\n[Aa]:", 2)), pair)
+    return F.filter(pairs, lambda it: (it["pair_no"] >= 0) & (it["question"] != "") & (it["answer"] != ""))
+
+
+def chunk_qa_pairs(documents: DataFrame) -> DataFrame:
+    """One chunk per question-answer pair, which is the unit that makes sense on its own."""
+    pairs = documents.select("page_id", "org_id", "product", F.inline(qa_pairs(F.col("text"))))
+    return pairs.select(*CHUNK, *CHUNK_CONTENT)
+
+
+def chunk_windows(documents: DataFrame, size: int = 200, overlap: int = 40) -> DataFrame:
+    """Overlapping windows of up to ``size`` tokens that cover each text, for pages that are not in pairs."""
+    if not 0 <= overlap < size:
+        raise ValueError("overlap must be at least 0 and below size")
+    step, length = size - overlap, F.size("tokens")
+    last = F.ceil(F.greatest(length - size, F.lit(0)) / step).cast("int")
+    window = F.slice("tokens", F.col("window_no") * step + 1, size)
+    return (
+        documents.select("page_id", tokens("text").alias("tokens"))
+        .withColumn("window_no", F.explode(F.when(length > 0, F.sequence(F.lit(0), last))))
+        .select("page_id", "window_no", F.size(window).alias("token_count"), F.array_join(window, " ").alias("text"))
+    )
+
+
+def chunk_text() -> Column:
+    """A chunk's question and answer as one text."""
+    return F.concat_ws(" ", "question", "answer")
+
+
+def embed_text(df: DataFrame, text: Column, embedder: Embedder = hashed_token_counts) -> DataFrame:
+    """Add the ``embedding`` of ``text`` and its ``norm``."""
+    return df.withColumn("embedding", embedder(text)).withColumn("norm", norm("embedding"))
+
+
+def index_rows(revisions: DataFrame, embedder: Embedder = hashed_token_counts) -> DataFrame:
+    """The embedded chunks of one revision per page.
+
+    A page that is ``removed`` or has no complete pair leaves one row with a null ``pair_no``. That row remembers the
+    revision, so that an older one which arrives late cannot bring chunks back.
+    """
+    pairs = F.inline_outer(qa_pairs(html_to_text("html")))
+    rows = revisions.select("page_id", "org_id", "product", "updated_at", F.isnull("html").alias("removed"), pairs)
+    return embed_text(rows, chunk_text(), embedder)
+
+
+def newer_revisions(pages: DataFrame, index: DataFrame) -> DataFrame:
+    """The current revisions in ``pages`` that are newer than what the ``index`` rows were made from."""
+    indexed = index.groupBy("page_id").agg(F.max("updated_at").alias("indexed_at"))
+    is_newer = F.col("indexed_at").isNull() | (F.col("updated_at") > F.col("indexed_at"))
+    return current_revisions(pages.join(indexed, "page_id", "left").where(is_newer).drop("indexed_at"))
+
+
+def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For every chunk in either state of an index, whether it was added, removed, changed or unchanged."""
+
+    def state(chunks: DataFrame, name: str) -> DataFrame:
+        return chunks.select(*CHUNK, F.struct(*CHUNK_CONTENT).alias(name), F.col("norm").alias(f"{name}_norm"))
+
+    change = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("changed")
+    )
+    both = state(before, "old").join(state(after, "new"), list(CHUNK), "full")
+    return both.select(*CHUNK, change.alias("change"), "old_norm", "new_norm")

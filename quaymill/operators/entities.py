@@ -1,0 +1,44 @@
+"""Entities named in FAQ chunks and questions, and the graph that links those named together."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.operators.chunking import CHUNK
+from quaymill.operators.graph import PAIR
+from quaymill.operators.phrases import find_phrases, glossary_phrases
+
+
+def glossary_entities(glossary: DataFrame) -> DataFrame:
+    """Each organisation's entities by normalised ``name``, with the first of the types given for them."""
+    entries = glossary_phrases(glossary, "entity")
+    return entries.groupBy("org_id", F.col("phrase").alias("name")).agg(F.min("detail").alias("entity_type"))
+
+
+def mentions(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each row of ``texts`` once per ``entity`` of its organisation that its ``text`` names."""
+    names = entities.select("org_id", F.col("name").alias("phrase"))
+    return find_phrases(texts, names).withColumnRenamed("phrase", "entity")
+
+
+def mentioned_together(found: DataFrame, passage: Sequence[str]) -> DataFrame:
+    """Each two entities mentioned in one passage, in alphabetical order. The passage's length bounds their number."""
+    later = F.slice("names", F.col("position") + 2, F.size("names"))
+    return (
+        found.groupBy("org_id", *passage)
+        .agg(F.sort_array(F.collect_set("entity")).alias("names"))
+        .select("*", F.posexplode("names").alias("position", "entity_a"))
+        .select("org_id", *passage, "entity_a", F.explode(later).alias("entity_b"))
+    )
+
+
+def build_entity_graph(chunks: DataFrame, entities: DataFrame) -> DataFrame:
+    """An edge between entities that share a chunk, with their number of chunks and the first of them as evidence."""
+    texts = chunks.select("org_id", *CHUNK, F.explode(F.array("question", "answer")).alias("text"))
+    return (
+        mentioned_together(mentions(texts, entities), CHUNK)
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("weight"), F.min(F.struct(*CHUNK)).alias("first"))
+        .select(*PAIR, "weight", "first.*")
+    )

@@ -1,0 +1,159 @@
+"""Traversing the organisations' entity graphs, all at once and by joins, so that no graph has to fit in a task.
+
+``edges`` frames hold each undirected edge once, as ``org_id``, ``entity_a`` and ``entity_b``, with a ``weight`` and
+the ``page_id`` that supports it.
+"""
+
+import itertools
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.operators.ordered import top_k
+from quaymill.sources.workspace import checkpointed
+
+PAIR = ("org_id", "entity_a", "entity_b")
+
+
+def both_ways(edges: DataFrame, *carried: str) -> DataFrame:
+    """Each edge from either end, as ``entity`` and ``neighbour``."""
+    ends = [
+        F.struct(F.col(near).alias("entity"), F.col(far).alias("neighbour"))
+        for near, far in (("entity_a", "entity_b"), ("entity_b", "entity_a"))
+    ]
+    return edges.select("org_id", F.inline(F.array(*ends)), *carried)
+
+
+def _at_seeds(seeds: DataFrame) -> DataFrame:
+    return seeds.select(
+        "org_id",
+        "seed",
+        F.col("seed").alias("entity"),
+        F.lit(0).alias("hops"),
+        F.array("seed").alias("path"),
+        F.array().cast("array<bigint>").alias("evidence"),
+    )
+
+
+def _one_hop_further(reached: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+    """``reached`` plus the entities first reached in ``hops`` steps, each by its alphabetically first path."""
+    stepped = (
+        reached.where(F.col("hops") == hops - 1)
+        .join(links, ["org_id", "entity"])
+        .select(
+            "org_id",
+            "seed",
+            F.col("neighbour").alias("entity"),
+            F.lit(hops).alias("hops"),
+            F.array_append("path", F.col("neighbour")).alias("path"),
+            F.array_append("evidence", F.col("page_id")).alias("evidence"),
+        )
+    )
+    return (
+        reached.unionByName(stepped)
+        .groupBy("org_id", "seed", "entity")
+        .agg(F.min(F.struct("hops", "path", "evidence")).alias("route"))
+        .select("org_id", "seed", "entity", "route.*")
+    )
+
+
+def multi_hop_retrieve(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:
+    """Every other ``entity`` within ``max_hops`` of each distinct ``seed``, with ``hops`` and a shortest ``path``."""
+    links = both_ways(edges, "page_id")
+    reached = _at_seeds(seeds)
+    for hops in range(1, max_hops + 1):
+        reached = _one_hop_further(checkpointed(reached), links, hops)
+    return reached.where(F.col("hops") > 0)
+
+
+def shortest_connections(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For the connected ones among ``pairs``: ``hops``, a shortest ``path`` and the ``evidence`` page of each edge.
+
+    The search spreads from both ends until they meet, however far apart they are. It keeps only the two outermost
+    layers around each end, and gives up on a pair as soon as either end has nowhere left to go.
+    """
+    links = both_ways(edges, "page_id")
+    unsolved = pairs.select(*PAIR).distinct()
+    reached = _at_seeds(_ends(unsolved))
+    solved = []
+    for hops in itertools.count(1):
+        reached = checkpointed(_one_hop_further(reached, links, hops).where(F.col("hops") >= hops - 1))
+        attempts = checkpointed(_meet(unsolved, reached, hops))
+        solved.append(attempts.where(F.col("route").isNotNull()).select(*PAIR, "route.*"))
+        unsolved = attempts.where(F.col("route").isNull() & F.col("spreading")).select(*PAIR)
+        if unsolved.isEmpty():
+            return reduce(DataFrame.unionByName, solved)
+        reached = reached.join(_ends(unsolved), ["org_id", "seed"], "left_semi")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("org_id", F.explode(F.array("entity_a", "entity_b")).alias("seed")).distinct()
+
+
+def _meet(pairs: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
+    """Per pair, the best ``route`` through an entity reached from both ends, and whether both are ``spreading``."""
+    leg = F.struct("hops", "path", "evidence")
+    route = F.struct(
+        (F.col("a.hops") + F.col("b.hops")).alias("hops"),
+        F.concat("a.path", F.reverse(F.slice("b.path", 1, F.col("b.hops")))).alias("path"),
+        F.concat("a.evidence", F.reverse("b.evidence")).alias("evidence"),
+    )
+    return (
+        pairs.withColumn("seed", F.explode(F.array("entity_a", "entity_b")))
+        .join(reached, ["org_id", "seed"])
+        .groupBy(*PAIR, "entity")
+        .agg(*[F.min(F.when(F.col("seed") == F.col(f"entity_{end}"), leg)).alias(end) for end in "ab"])
+        .groupBy(*PAIR)
+        .agg(
+            F.min(F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), route)).alias("route"),
+            ((F.max("a.hops") == hops) & (F.max("b.hops") == hops)).alias("spreading"),
+        )
+    )
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Each ``entity`` that has an edge, with a ``group`` name shared by exactly the entities connected to it.
+
+    Every step merges each entity into the one with the lowest random priority among itself and its neighbours. That
+    shrinks a graph of any shape by a constant factor on average, so even long chains take few steps (randomised
+    contraction; Boegeholz et al. 2020).
+    """
+    links = both_ways(edges)
+    groups = None
+    for step in itertools.count():
+        lowest = F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in links.columns[1:]])
+        merges = checkpointed(links.groupBy("org_id", "entity").agg(F.min(lowest)["name"].alias("group")))
+        groups = merges if groups is None else _renamed(groups, "group", merges)
+        moved = _renamed(_renamed(links, "entity", merges), "neighbour", merges)
+        links = checkpointed(moved.where(F.col("entity") != F.col("neighbour")).distinct())
+        if links.isEmpty():
+            return groups
+
+
+def _renamed(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    renamed = df.join(merges.toDF("org_id", column, "merged"), ["org_id", column], "left")
+    return renamed.withColumn(column, F.coalesce("merged", column)).select(*df.columns)
+
+
+def graph_summary(edges: DataFrame, min_weight: int = 2, k: int = 5) -> DataFrame:
+    """The groups connected by edges of at least ``min_weight``, with their size and ``k`` best-connected entities."""
+    strong = edges.where(F.col("weight") >= min_weight)
+    members = checkpointed(
+        both_ways(strong, "weight")
+        .groupBy("org_id", "entity")
+        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        .join(connected_groups(strong), ["org_id", "entity"])
+    )
+    sizes = members.groupBy("org_id", "group").agg(
+        F.min("entity").alias("group_name"),
+        F.count("*").alias("entity_count"),
+        F.expr("sum(degree) DIV 2").alias("edge_count"),
+        F.expr("sum(strength) DIV 2").alias("total_weight"),
+    )
+    leaders = (
+        top_k(members, ["org_id", "group"], [F.desc("strength"), "entity"], k, "place")
+        .groupBy("org_id", "group")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "entity")))["entity"].alias("top_entities"))
+    )
+    return sizes.join(leaders, ["org_id", "group"]).drop("group")

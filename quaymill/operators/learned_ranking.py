@@ -1,0 +1,61 @@
+"""A reranker learned from the pages that testers expected."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaymill.functions.text import distinct_tokens, jaccard, overlap
+from quaymill.operators.chunking import CHUNK
+from quaymill.operators.logistic import LogisticModel
+
+INPUTS = (
+    "fused_rank",
+    "cosine",
+    "keyword_strength",
+    "keyword_lead",
+    "question_overlap",
+    "answer_overlap",
+    "same_product",
+    "other_product",
+)
+
+
+def describe_candidates(fused_hits: DataFrame, questions: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Hybrid-search hits with the reranker's inputs and, for labelled questions, whether they are ``relevant``."""
+    asked = questions.select("question_id", "asked_at", "product", "tester_page_id", "text")
+    offered = chunks.select(*CHUNK, F.col("product").alias("chunk_product"), "question", "answer")
+    words = distinct_tokens("text")
+    inputs = {
+        "fused_rank": 1 / F.col("hit_rank"),
+        "cosine": F.col("vector_score"),
+        "keyword_strength": F.log1p("keyword_score"),
+        "keyword_lead": F.try_divide("keyword_score", "best_keyword_score"),
+        "question_overlap": jaccard(words, distinct_tokens("question")),
+        "answer_overlap": F.try_divide(overlap(words, distinct_tokens("answer")), F.size(words)),
+        "same_product": F.col("product") == F.col("chunk_product"),
+        "other_product": F.col("product") != F.col("chunk_product"),
+    }
+    return (
+        fused_hits.withColumn("best_keyword_score", F.max("keyword_score").over(Window.partitionBy("question_id")))
+        .join(asked, "question_id")
+        .join(offered, list(CHUNK))
+        .select(
+            "question_id",
+            *CHUNK,
+            "asked_at",
+            F.col("hit_rank").alias("first_rank"),
+            (F.col("page_id") == F.col("tester_page_id")).cast("int").alias("relevant"),
+            *[F.coalesce(inputs[name].cast("double"), F.lit(0.0)).alias(name) for name in INPUTS],
+        )
+    )
+
+
+def learn_reranker(candidates: DataFrame) -> LogisticModel:
+    """Learn from the described candidates of labelled questions."""
+    return LogisticModel.fit(candidates.dropna(subset=["relevant"]), INPUTS, "relevant")
+
+
+def apply_reranker(model: LogisticModel, candidates: DataFrame) -> DataFrame:
+    """The described candidates with their ``relevance`` and a new ``hit_rank``; ties keep their earlier order."""
+    by_relevance = Window.partitionBy("question_id").orderBy(F.desc("relevance"), "first_rank")
+    scored = candidates.select("question_id", *CHUNK, "first_rank", model.probability().alias("relevance"))
+    return scored.withColumn("hit_rank", F.row_number().over(by_relevance))

@@ -1,0 +1,86 @@
+"""Close neighbours of every vector in a store too large to compare all pairs."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.vectors import from_matrix, norm, to_matrix
+from quaymill.operators.ordered import top_k
+from quaymill.operators.tiles import best_in_tiles, cosine_scores, tiled_top_k
+from quaymill.sources.workspace import checkpointed, materialized
+
+DIRECTIONS_PER_DIGIT = 64
+
+
+def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
+    """The vectors with exactly ``dimensions`` finite entries, not all zero, each with its ``norm``."""
+    measured = rows.where(F.size("embedding") == dimensions).select("vec_id", "embedding", norm("embedding").alias("norm"))
+    return measured.where((F.col("norm") > 0) & (F.col("norm") < math.inf))
+
+
+def approximate_neighbours(
+    vectors: DataFrame, k: int = 5, layouts: int = 12, cell_rows: int = 256, seed: int = 42
+) -> DataFrame:
+    """For each vector, ``k`` others with a high cosine, which is their exact ``score``.
+
+    Each of several random layouts divides the sphere into cells of about ``cell_rows`` vectors, and a vector is
+    compared only with its cell mates, so the work per vector does not grow with the store. A cell that draws a
+    crowd is split at random. The rare vector that is left with under ``k`` mates is searched for exactly.
+    """
+    cells = _cells(F.col("embedding"), math.ceil(vectors.count() / cell_rows), layouts, seed)
+    located = checkpointed(vectors.select("vec_id", "embedding", cells.alias("cells")))
+    placed = located.select("vec_id", "embedding", F.posexplode("cells").alias("layout", "cell"))
+    crowds = placed.groupBy("layout", "cell").agg(F.ceil(F.count("*") / (4 * cell_rows)).alias("parts"))
+    part = F.pmod(F.xxhash64("layout", "vec_id"), F.coalesce("parts", F.lit(1)))
+    tiled = placed.join(materialized(crowds.where(F.col("parts") > 1)), ["layout", "cell"], "left").select(
+        "vec_id", "embedding", F.struct("layout", "cell", part.alias("part")).alias("tile")
+    )
+    search = {"query_id": "vec_id", "item_ids": ["neighbour_id"], "scorer": cosine_scores, "k": k + 1, "above": -2.0}
+    found = checkpointed(_closest(best_in_tiles(tiled, _as_neighbours(tiled), **search), k))
+
+    lonely = vectors.join(found.where(F.col("hit_rank") == k), "vec_id", "left_anti")
+    if lonely.isEmpty():
+        return found
+    asking, offered = (side.select("vec_id", "embedding", F.lit(0).alias("scope")) for side in (lonely, vectors))
+    exact = _closest(tiled_top_k(asking, _as_neighbours(offered), **search), k)
+    return found.join(lonely, "vec_id", "left_anti").unionByName(exact)
+
+
+def _as_neighbours(vectors: DataFrame) -> DataFrame:
+    return vectors.toDF(*["neighbour_id" if name == "vec_id" else name for name in vectors.columns])
+
+
+def _closest(hits: DataFrame, k: int) -> DataFrame:
+    # A pair can meet in several tiles, whose matrix products differ in the last bits; rounding makes them one.
+    pairs = (
+        hits.where(F.col("vec_id") != F.col("neighbour_id"))
+        .repartition("vec_id")
+        .groupBy("vec_id", "neighbour_id")
+        .agg(F.round(F.max("score"), 12).alias("score"))
+    )
+    ranked = top_k(pairs, ["vec_id"], [F.desc("score"), "neighbour_id"], k, "hit_rank")
+    return ranked.select("vec_id", "hit_rank", "neighbour_id", "score")
+
+
+def _cells(embedding: Column, wanted: int, layouts: int, seed: int) -> Column:
+    """A vector's cell in each layout, out of at least ``wanted``. One cell needs only one layout.
+
+    A cell number has a few digits, each naming the closest of some random directions (Terasawa and Tanaka 2007).
+    """
+    if wanted <= 1:
+        return F.array(F.lit(0))
+    digits = math.ceil(math.log(wanted, DIRECTIONS_PER_DIGIT))
+    base = math.ceil(wanted ** (1 / digits))
+
+    @F.arrow_udf("array<bigint>")
+    def locate(batch: pa.Array) -> pa.Array:
+        matrix = to_matrix(batch)
+        directions = np.random.default_rng(seed).standard_normal((layouts, digits, matrix.shape[1], base))
+        directions /= np.linalg.norm(directions, axis=2, keepdims=True)
+        places = base ** np.arange(digits)
+        return from_matrix(np.column_stack([places @ (matrix @ layout).argmax(axis=2) for layout in directions]))
+
+    return locate(embedding)

@@ -1,0 +1,50 @@
+"""Finding an organisation's glossary phrases in its texts."""
+
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.text import let, normalized, tokens
+
+MASKS = 4
+
+
+def glossary_phrases(glossary: DataFrame, kind: str) -> DataFrame:
+    """The entries of one kind, with the tokens of each term as its ``phrase``. Wordless terms are left out."""
+    entries = glossary.where(F.col("kind") == kind)
+    return entries.select("org_id", normalized("term").alias("phrase"), "detail").where(F.col("phrase") != "")
+
+
+def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Join each ``text`` to the rows of ``phrases`` with its ``org_id`` whose ``phrase`` it holds as whole words.
+
+    The text is replaced by its word runs of the lengths that the organisation's phrases have, and those are
+    equi-joined. So the work follows the length of the texts and not the size of the glossary. A few bit masks of the
+    phrases' first words, a fixed-size Bloom filter, discard most runs before they are built.
+    """
+    words = F.split("phrase", " ")
+    shapes = phrases.groupBy("org_id").agg(
+        F.collect_set(F.size(words)).alias("lengths"),
+        F.array(*[F.bit_or(_word_bit(words[0], mask)) for mask in range(MASKS)]).alias("openings"),
+    )
+
+    def may_open(word: Column) -> Column:
+        hits = [F.col("openings")[mask].bitwiseAND(_word_bit(word, mask)) != 0 for mask in range(MASKS)]
+        return reduce(operator.and_, hits)
+
+    def runs(text_words: Column) -> Column:
+        def run(start: Column, length: Column) -> Column:
+            return F.array_join(F.transform(F.sequence(start, start + length - 1), lambda at: F.get(text_words, at)), " ")
+
+        starts = F.array_compact(F.transform(text_words, lambda word, at: F.when(may_open(word), at)))
+        return F.flatten(F.transform(starts, lambda start: F.transform("lengths", lambda length: run(start, length))))
+
+    kept = [name for name in texts.columns if name != "text"]
+    candidates = F.explode(F.array_distinct(let(tokens("text"), runs))).alias("phrase")
+    return texts.join(shapes, "org_id").select(*kept, candidates).join(phrases, ["org_id", "phrase"])
+
+
+def _word_bit(word: Column, mask: int) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(F.lit(mask), word), F.lit(64)))

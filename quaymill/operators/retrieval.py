@@ -1,0 +1,176 @@
+"""Ranking an organisation's FAQ chunks for each of its questions.
+
+``questions`` frames hold each question once. ``hits`` frames have ``question_id``, ``hit_rank`` from 1, the chunk's
+``page_id`` and ``pair_no``, and a ``score``.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.text import distinct_tokens, jaccard, tokens
+from quaymill.functions.vectors import Embedder, hashed_token_counts
+from quaymill.operators.chunking import CHUNK, chunk_text
+from quaymill.operators.ordered import top_k
+from quaymill.operators.phrases import find_phrases, glossary_phrases
+from quaymill.operators.tiles import SCORE_DECIMALS, TILE_SIDE, TileScorer, cosine_scores, tiled_top_k
+from quaymill.sources.workspace import checkpointed
+
+PairScorer = Callable[[Column, Column, Column], Column]
+"""Scores how well a chunk fits a question, given the asked text and the chunk's question and answer."""
+
+TOP_K = 5
+
+# The customary constants of BM25 (Robertson and Zaragoza 2009) and of reciprocal rank fusion (Cormack et al. 2009).
+BM25_K1 = 1.2
+BM25_B = 0.75
+FUSION_OFFSET = 60
+
+
+def distinct_questions(deliveries: DataFrame) -> DataFrame:
+    """Each question once, however often it was delivered."""
+    return deliveries.dropDuplicates(["question_id"])
+
+
+def _search(
+    questions: DataFrame, chunks: DataFrame, scorer: TileScorer, k: int, by_product: bool, tile_side: int
+) -> DataFrame:
+    """Search within the organisation and, if ``by_product`` and the question names one, within its product."""
+
+    def scope(product: Column) -> Column:
+        return F.struct("org_id", product.alias("product"))
+
+    whole, own = scope(F.lit(None).cast("string")), scope(F.col("product"))
+    asking = questions.withColumn("scope", own if by_product else whole)
+    offered = chunks.withColumn("scope", F.explode(F.array_distinct(F.array(whole, own))) if by_product else whole)
+    asking, offered = (side.drop("org_id", "product") for side in (asking, offered))
+    return tiled_top_k(asking, offered, "question_id", CHUNK, scorer, k, tile_side=tile_side)
+
+
+def cosine_topk(
+    questions: DataFrame,
+    index: DataFrame,
+    k: int = TOP_K,
+    embedder: Embedder = hashed_token_counts,
+    by_product: bool = False,
+    tile_side: int = TILE_SIDE,
+) -> DataFrame:
+    """The ``k`` chunks of an index, made with the same ``embedder``, with the highest positive cosine."""
+    asked = questions.select("question_id", "org_id", "product", embedder(F.col("text")).alias("embedding"))
+    vectors = index.select(*CHUNK, "org_id", "product", "embedding")
+    return _search(asked, vectors, cosine_scores, k, by_product, tile_side)
+
+
+def filtered_topk(
+    questions: DataFrame, index: DataFrame, k: int = TOP_K, embedder: Embedder = hashed_token_counts
+) -> DataFrame:
+    """``cosine_topk`` among the chunks about the product that the asker chose, if they chose one."""
+    return cosine_topk(questions, index, k, embedder, by_product=True)
+
+
+def keyword_search(
+    questions: DataFrame, chunks: DataFrame, k: int = TOP_K, by_product: bool = False, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """The ``k`` chunks with the highest BM25 score, by the word statistics of the whole organisation."""
+    texts = chunks.select(*CHUNK, "org_id", "product", tokens(chunk_text()).alias("words"))
+    corpora = texts.groupBy("org_id").agg(F.count("*").alias("chunks"), F.avg(F.size("words")).alias("mean_length"))
+    holders = texts.select("org_id", F.explode(F.array_distinct("words")).alias("term")).groupBy("org_id", "term").count()
+    weighted = (
+        questions.select("question_id", "org_id", "product", F.explode(distinct_tokens("text")).alias("term"))
+        .join(holders, ["org_id", "term"])
+        .groupBy("question_id", "org_id", "product")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("known"))
+        .join(corpora, "org_id")
+        .select(
+            "question_id",
+            "org_id",
+            "product",
+            "mean_length",
+            F.col("known.term").alias("terms"),
+            F.transform("known.count", lambda n: F.log(1 + (F.col("chunks") - n + 0.5) / (n + 0.5))).alias("rarities"),
+        )
+    )
+    return _search(checkpointed(weighted), texts, _bm25_scores, k, by_product, tile_side)
+
+
+def _bm25_scores(chunks: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores a tile through its postings: for each word, the chunks that hold it and how often."""
+    texts = chunks["words"].combine_chunks()
+    words, lengths = texts.flatten().dictionary_encode(), texts.value_lengths().to_numpy()
+    cells = words.indices.to_numpy().astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), lengths)
+    cells, counts = np.unique(cells, return_counts=True)
+    posting_word, posting_chunk = np.divmod(cells, len(texts))
+
+    def score(questions: pa.Table) -> np.ndarray:
+        terms = questions["terms"].combine_chunks()
+        wanted = pc.index_in(terms.flatten(), words.dictionary).fill_null(-1).to_numpy()
+        starts, ends = np.searchsorted(posting_word, wanted), np.searchsorted(posting_word, wanted, "right")
+        term = np.repeat(np.arange(len(wanted)), ends - starts)
+        posting = np.arange(len(term)) + (ends - np.cumsum(ends - starts))[term]
+        question = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())[term]
+        chunk, count = posting_chunk[posting], counts[posting]
+        damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths / questions["mean_length"][0].as_py())
+        rarity = questions["rarities"].combine_chunks().flatten().to_numpy()[term]
+        gains = rarity * (BM25_K1 + 1) * count / (count + damping[chunk])
+        totals = np.bincount(question * len(texts) + chunk, gains, len(terms) * len(texts))
+        return totals.astype(np.float64, copy=False).reshape(len(terms), len(texts))
+
+    return score
+
+
+def hybrid_search(keyword_hits: DataFrame, vector_hits: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Both rankings fused by reciprocal rank. Keeps each hit's ``keyword_score`` and ``vector_score``, if any."""
+    both = keyword_hits.withColumnRenamed("score", "keyword_score").unionByName(
+        vector_hits.withColumnRenamed("score", "vector_score"), allowMissingColumns=True
+    )
+    fused = both.groupBy("question_id", *CHUNK).agg(
+        F.sum(1 / (FUSION_OFFSET + F.col("hit_rank"))).alias("score"),
+        F.max("keyword_score").alias("keyword_score"),
+        F.max("vector_score").alias("vector_score"),
+    )
+    ranked = top_k(fused, ["question_id"], [F.round("score", SCORE_DECIMALS).desc(), *CHUNK], k, "hit_rank")
+    return ranked.select("question_id", "hit_rank", *CHUNK, "score", "keyword_score", "vector_score")
+
+
+def question_overlap(asked: Column, question: Column, answer: Column) -> Column:
+    """The default pair scorer, which needs no model: the share of words common to the two questions."""
+    return F.coalesce(jaccard(distinct_tokens(asked), distinct_tokens(question)), F.lit(0.0))
+
+
+def rerank(
+    hits: DataFrame, questions: DataFrame, chunks: DataFrame, scorer: PairScorer = question_overlap, k: int = 3
+) -> DataFrame:
+    """The ``k`` hits that ``scorer`` likes best, with their earlier rank as ``first_rank``, which breaks ties."""
+    rescored = (
+        hits.withColumnRenamed("hit_rank", "first_rank")
+        .join(questions.select("question_id", "text"), "question_id")
+        .join(chunks.select(*CHUNK, "question", "answer"), list(CHUNK))
+        .withColumn("score", scorer(F.col("text"), F.col("question"), F.col("answer")))
+    )
+    ranked = top_k(rescored, ["question_id"], [F.desc("score"), "first_rank"], k, "hit_rank")
+    return ranked.select("question_id", "hit_rank", *CHUNK, "score", "first_rank")
+
+
+def expand_queries(questions: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Add each question's sorted search ``terms``, and how many were ``added`` as the FAQ's words for its slang."""
+    synonyms = (
+        glossary_phrases(glossary, "synonym")
+        .select("org_id", "phrase", F.explode(tokens("detail")).alias("term"))
+        .distinct()
+    )
+    related = (
+        find_phrases(questions.select("question_id", "org_id", "text"), synonyms)
+        .groupBy("question_id")
+        .agg(F.collect_set("term").alias("related"))
+    )
+    return (
+        questions.join(related, "question_id", "left")
+        .withColumn("own", distinct_tokens("text"))
+        .withColumn("terms", F.sort_array(F.array_union("own", F.coalesce("related", F.array()))))
+        .withColumn("added", F.size("terms") - F.size("own"))
+        .drop("own", "related")
+    )

@@ -1,0 +1,137 @@
+"""Exact top-k search of queries against the items of the same scope, without ever making a row per pair.
+
+Common words put nearly every item of a scope in contention for every query, so a join on shared words would shuffle
+about all pairs. Instead Spark cuts each scope into tiles of bounded size: one for a small scope, a grid for a crowded
+one. A task scores its tile with array arithmetic and emits just ``k`` items per query, and a window merges the tiles.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from quaymill.functions.vectors import to_matrix
+from quaymill.operators.ordered import top_k
+from quaymill.sources.workspace import materialized
+
+TileScorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
+"""Given a tile's items, a function from some of its queries to their matrix of scores."""
+
+TILE_SIDE = 8192
+SCORES_AT_ONCE = 2**19
+
+# Scores that agree to this many decimals are tied, so that the order of floating-point additions decides no rank.
+SCORE_DECIMALS = 9
+
+
+def cosine_scores(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Scores rows by the cosine between their ``embedding`` columns. A vector of zeros scores 0."""
+
+    def vectors_and_norms(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        vectors = to_matrix(rows["embedding"].combine_chunks())
+        norms = np.linalg.norm(vectors, axis=1)
+        return vectors, np.where(norms > 0, norms, 1)
+
+    item_vectors, item_norms = vectors_and_norms(items)
+
+    def score(queries: pa.Table) -> np.ndarray:
+        vectors, norms = vectors_and_norms(queries)
+        dots = vectors @ item_vectors.T
+        return np.divide(dots, np.outer(norms, item_norms), out=dots)
+
+    return score
+
+
+def tiled_top_k(
+    queries: DataFrame,
+    items: DataFrame,
+    query_id: str,
+    item_ids: Sequence[str],
+    scorer: TileScorer,
+    k: int,
+    above: float = 0.0,
+    tile_side: int = TILE_SIDE,
+) -> DataFrame:
+    """Each query's ``k`` best items with equal ``scope`` and a ``score`` over ``above``, ranked in ``hit_rank``.
+
+    Ties go to the lowest ``item_ids``. The ``scope`` column of both inputs is read twice.
+    """
+    queries, items = _assign_tiles(queries, items, query_id, item_ids, tile_side)
+    hits = best_in_tiles(queries, items, query_id, item_ids, scorer, k, above)
+    ranked = top_k(hits, [query_id], [F.desc("rounded"), *item_ids], k, "hit_rank")
+    return ranked.select(query_id, "hit_rank", *item_ids, "score")
+
+
+def best_in_tiles(
+    queries: DataFrame,
+    items: DataFrame,
+    query_id: str,
+    item_ids: Sequence[str],
+    scorer: TileScorer,
+    k: int,
+    above: float,
+) -> DataFrame:
+    """The ``k`` best items for each query in each ``tile``, with their ``score`` and that score ``rounded``."""
+    fields = [queries.schema[query_id], *[items.schema[name] for name in item_ids]]
+    schema = StructType(fields).add("score", DoubleType()).add("rounded", DoubleType()).toNullable()
+
+    def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
+        if not len(tile_queries) or not len(tile_items):
+            return pa.table({})
+        tile_items = tile_items.sort_by([(name, "ascending") for name in item_ids])
+        score = scorer(tile_items)
+        step = max(SCORES_AT_ONCE // len(tile_items), 1)
+        found = []
+        for start in range(0, len(tile_queries), step):
+            block = tile_queries.slice(start, step)
+            rows, columns, scores = _best_columns(score(block), k, above)
+            ids = [block[query_id].take(rows), *[tile_items[name].take(columns) for name in item_ids]]
+            found.append(pa.table([*ids, scores, scores.round(SCORE_DECIMALS)], names=schema.names))
+        return pa.concat_tables(found)
+
+    return queries.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(search, schema)
+
+
+def _best_columns(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and values of the ``k`` best scores of each row that are over ``above``; the leftmost if tied."""
+    remaining, rows = scores.round(SCORE_DECIMALS), np.arange(len(scores))
+    picks = []
+    for _ in range(min(k, scores.shape[1])):
+        picks.append(remaining.argmax(axis=1))
+        remaining[rows, picks[-1]] = -np.inf
+    rows, columns = np.tile(rows, len(picks)), np.concatenate(picks)
+    kept = scores[rows, columns] > above
+    return rows[kept], columns[kept], scores[rows, columns][kept]
+
+
+def _assign_tiles(
+    queries: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str], side: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both inputs with ``scope`` replaced by ``tile``, so that each query meets each item of its scope just once."""
+    sides = queries.select("scope", F.lit(True).alias("asks")).union(items.select("scope", F.lit(False)))
+    crowded = (
+        sides.groupBy("scope")
+        .agg(
+            F.greatest(F.ceil(F.count_if("asks") / side), F.lit(1)).alias("rows"),
+            F.greatest(F.ceil(F.count_if(~F.col("asks")) / side), F.lit(1)).alias("columns"),
+        )
+        .where(F.col("rows") * F.col("columns") > 1)
+    )
+    if crowded.isEmpty():
+        return queries.withColumnRenamed("scope", "tile"), items.withColumnRenamed("scope", "tile")
+    grids = materialized(crowded)
+
+    def spread(df: DataFrame, ids: Sequence[str], split: str, repeat: str) -> DataFrame:
+        return (
+            df.join(grids, "scope", "left")
+            .fillna(1, ["rows", "columns"])
+            .withColumn(split, F.pmod(F.xxhash64(*ids), F.col(split)))
+            .withColumn(repeat, F.explode(F.sequence(F.lit(0), F.col(repeat) - 1)))
+            .withColumn("tile", F.struct("scope", "rows", "columns"))
+            .drop("scope", "rows", "columns")
+        )
+
+    return spread(queries, [query_id], "rows", "columns"), spread(items, item_ids, "columns", "rows")
