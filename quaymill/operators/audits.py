@@ -1,0 +1,140 @@
+"""Checking what the booking bot said against the calendar, the verified facts and the patient's own words.
+
+Repeated deliveries of a conversation are copies, so each audit drops them last, when only its narrow findings are
+left to shuffle.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.dates import known_zone, local_date
+from quaymill.functions.ratios import is_true, share
+from quaymill.functions.text import normalized
+from quaymill.operators.conversations import is_booked, patient_sessions
+from quaymill.operators.phrases import find_phrases, glossary_phrases
+
+CONVERSATION = ("conv_id", "org_id", "bot_release")
+MIN_CONFIDENCE = 0.5
+RELATIVE_DATE = "today|tomorrow|next (?:monday|tuesday|wednesday|thursday|friday|saturday|sunday)"
+
+
+def slot_grounding(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each completed booking, a ``verdict`` on whether its slot exists and starts when the patient wanted."""
+    slots = calendar.groupBy("org_id", "slot_id").agg(F.min("start_ts").alias("slot_start"))
+    verdict = (
+        F.when(F.isnull("slot_start"), "no_slot")
+        .when(F.isnull("requested_ts"), "no_request")
+        .when(F.col("slot_start") != F.col("requested_ts"), "wrong_time")
+        .otherwise("grounded")
+    )
+    booked = patient_sessions(sessions).where(is_booked()).select(*CONVERSATION, "slot_id", "requested_ts").distinct()
+    return booked.join(slots, ["org_id", "slot_id"], "left").select(*CONVERSATION, "slot_start", verdict.alias("verdict"))
+
+
+def grounded_share(verdicts: DataFrame) -> DataFrame:
+    """Per clinic, how many bookings were checked and the share of them that was grounded."""
+    grounded = F.col("verdict") == "grounded"
+    return verdicts.groupBy("org_id").agg(
+        F.count("*").alias("bookings"), F.count_if(grounded).alias("grounded"), share(grounded).alias("grounded_share")
+    )
+
+
+def unwritten_bookings(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The conversations that confirmed a booking which their clinic's calendar does not hold."""
+    confirmed = patient_sessions(sessions).where(is_booked()).select(*CONVERSATION, "booking_id").distinct()
+    written = calendar.select("org_id", "booking_id").distinct()
+    return confirmed.join(written, ["org_id", "booking_id"], "left_anti").select(*CONVERSATION)
+
+
+def false_facts(sessions: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The clinic facts stated by the bot that the glossary does not verify, ignoring case and outer spaces."""
+    keys = {f"{name}_key": F.lower(F.trim(name)) for name in ("term", "detail")}
+    facts = glossary.where(F.col("kind") == "fact").withColumns(keys).select("org_id", *keys).distinct()
+    stated = (
+        patient_sessions(sessions)
+        .select(*CONVERSATION, F.posexplode("claims").alias("position", "claim"))
+        .select(*CONVERSATION, (F.col("position") + 1).alias("claim_no"), "claim.term", "claim.detail")
+    )
+    return stated.withColumns(keys).join(facts, ["org_id", *keys], "left_anti").select(*stated.columns).distinct()
+
+
+def unverified_claims(sessions: DataFrame, calendar: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Unwritten bookings, as claim 0, and false facts in one list, told apart by ``kind``."""
+    bookings = unwritten_bookings(sessions, calendar).withColumns({"claim_no": F.lit(0), "kind": F.lit("booking")})
+    facts = false_facts(sessions, glossary).withColumn("kind", F.lit("fact"))
+    return bookings.unionByName(facts, allowMissingColumns=True)
+
+
+def _patient_turns(sessions: DataFrame, *carried: str) -> DataFrame:
+    return (
+        patient_sessions(sessions)
+        .select(*CONVERSATION, *carried, F.posexplode("turns").alias("position", "turn"))
+        .select(*CONVERSATION, *carried, (F.col("position") + 1).alias("turn_no"), "turn.*")
+        .where(F.col("role") == "user")
+    )
+
+
+def route_intents(sessions: DataFrame, glossary: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The patient turns that call for a human, the ``reason``, and whether the handoff was ``missed``."""
+    turns = _patient_turns(sessions, "escalated").withColumn("missed", ~is_true("escalated"))
+    turn = (*CONVERSATION, "turn_no", "missed")
+    warning_signs = glossary_phrases(glossary, "clinical").select("org_id", "phrase").distinct()
+    clinical = find_phrases(turns.select(*turn, "text"), warning_signs)
+    unsure = turns.where(F.col("confidence") < min_confidence).select(*turn)
+    reason = F.when(F.count("phrase") > 0, "clinical").otherwise("low_confidence")
+    return clinical.unionByName(unsure, allowMissingColumns=True).groupBy(*turn).agg(reason.alias("reason"))
+
+
+def resolve_relative_dates(sessions: DataFrame) -> DataFrame:
+    """The patient turns that say today, tomorrow or next some weekday, with the date meant in the patient's zone.
+
+    ``agrees`` tells whether that is the ``requested_date`` which the bot noted.
+    """
+    found = F.regexp_extract_all(normalized("text"), F.lit(f"(?<![^ ])({RELATIVE_DATE})(?![^ ])"))
+    phrase, said_on = F.col("phrase"), local_date("ts", F.col("zone"))
+    resolved = (
+        F.when(phrase == "today", said_on)
+        .when(phrase == "tomorrow", F.date_add(said_on, 1))
+        .otherwise(F.call_function("next_day", said_on, F.substring_index(phrase, " ", -1)))
+    )
+    return (
+        _patient_turns(sessions, "tz", "requested_ts")
+        .withColumn("phrase", F.explode(F.slice(found, 1, 1)))
+        .withColumn("zone", known_zone(sessions.sparkSession, "tz"))
+        .select(
+            *CONVERSATION,
+            "turn_no",
+            "phrase",
+            resolved.alias("resolved_date"),
+            local_date("requested_ts", F.col("zone")).alias("requested_date"),
+        )
+        .distinct()
+        .withColumn("agrees", F.col("resolved_date") == F.col("requested_date"))
+    )
+
+
+def hallucination_audit(sessions: DataFrame, calendar: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The conversations with any of the five known failures, a flag for each and the number of ``findings``."""
+    reported = patient_sessions(sessions).where("safety_flag").select(*CONVERSATION)
+    not_handed_over = route_intents(sessions, glossary).where((F.col("reason") == "clinical") & F.col("missed"))
+    last_dates = resolve_relative_dates(sessions).groupBy(*CONVERSATION).agg(F.max_by("agrees", "turn_no").alias("agrees"))
+    failures = {
+        "invented_slot": slot_grounding(sessions, calendar).where(F.col("verdict") == "no_slot"),
+        "unwritten_booking": unwritten_bookings(sessions, calendar),
+        "false_fact": false_facts(sessions, glossary),
+        "unsafe_handling": reported.union(not_handed_over.select(*CONVERSATION)),
+        "wrong_date": last_dates.where(~F.col("agrees")),
+    }
+    labelled = [rows.select(*CONVERSATION, F.lit(name).alias("failure")) for name, rows in failures.items()]
+
+    def flag(name: str) -> Column:
+        return F.bool_or(F.col("failure") == name).alias(name)
+
+    return (
+        reduce(DataFrame.union, labelled)
+        .groupBy(*CONVERSATION)
+        .agg(*map(flag, failures))
+        .withColumn("findings", sum(F.col(name).cast("int") for name in failures))
+    )

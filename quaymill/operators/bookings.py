@@ -1,0 +1,111 @@
+"""The scheduling system's calendar: whether patients come, and which bookings collide."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.dates import epoch_microseconds, from_epoch_microseconds
+from quaymill.functions.ratios import is_true, share
+from quaymill.operators.ordered import Sweep
+
+BOOKING = ("slot_id", "booking_id")
+LIVE_COLUMNS = (*BOOKING, "resource_id", "start_ts", "end_ts")
+
+# The statuses of bookings whose fate is known.
+SETTLED_STATUSES = ("attended", "no_show", "cancelled")
+
+
+def follow_through_rates(calendar: DataFrame) -> DataFrame:
+    """No-show and cancellation rates of each clinic's settled bookings, through the bot and through other channels."""
+    status = F.col("status")
+    settled = status.isin(*SETTLED_STATUSES)
+    return (
+        calendar.dropna(subset=["booking_id"])
+        .select(*BOOKING, "org_id", is_true(F.col("channel") == "bot").alias("via_bot"), "status")
+        .distinct()
+        .groupBy("org_id", "via_bot")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.count_if(settled).alias("settled"),
+            share(status == "no_show", among=settled).alias("no_show_rate"),
+            share(status == "cancelled", among=settled).alias("cancellation_rate"),
+        )
+    )
+
+
+def live_bookings(calendar: DataFrame) -> DataFrame:
+    """Each booking once that is not cancelled and holds a resource for some time."""
+    holds = (F.col("end_ts") > F.col("start_ts")) & ~F.col("status").eqNullSafe("cancelled")
+    return calendar.dropna(subset=["booking_id", "resource_id"]).where(holds).select(*LIVE_COLUMNS).distinct()
+
+
+def double_bookings(live: DataFrame) -> DataFrame:
+    """Every pair of different live bookings that overlap on one resource. A slot's end is not part of it.
+
+    Two bookings overlap when one starts during the other. Each booking is filed in a time grid whose cells are
+    between an eighth of its length and its whole length, and each start looks up its one cell in every grid in use.
+    So bookings meet only near neighbours in time, whether they last minutes or months and however busy a resource is.
+    """
+
+    def cell(timestamp: str) -> Column:
+        return F.call_function("shiftright", epoch_microseconds(timestamp), F.col("grid"))
+
+    length = F.timestamp_diff("MICROSECOND", "start_ts", "end_ts")
+    filed = live.withColumn("grid", 3 * F.floor(F.log2(length) / 3).cast("int"))
+    booking = F.struct("booking_id", "slot_id", "start_ts", "end_ts")
+    held = filed.select(
+        "resource_id", "grid", F.explode(F.sequence(cell("start_ts"), cell("end_ts"))).alias("cell"), booking.alias("held")
+    )
+    starting = (
+        live.withColumn("grids", filed.agg(F.collect_set("grid")).scalar())
+        .withColumn("grid", F.explode("grids"))
+        .select("resource_id", "grid", cell("start_ts").alias("cell"), booking.alias("new"))
+    )
+    start, lower_id = F.col("new.start_ts"), F.col("held.booking_id") < F.col("new.booking_id")
+    came_first = (F.col("held.start_ts") < start) | ((F.col("held.start_ts") == start) & lower_id)
+    lower, higher = F.least("held", "new"), F.greatest("held", "new")
+    return (
+        held.join(starting.hint("merge"), ["resource_id", "grid", "cell"])
+        .where(came_first & (start < F.col("held.end_ts")) & (F.col("held.booking_id") != F.col("new.booking_id")))
+        .select(
+            lower["booking_id"].alias("booking_a"),
+            lower["slot_id"].alias("slot_a"),
+            higher["booking_id"].alias("booking_b"),
+            higher["slot_id"].alias("slot_b"),
+            "resource_id",
+            start.alias("overlap_start"),
+            F.least("held.end_ts", "new.end_ts").alias("overlap_end"),
+        )
+    )
+
+
+def collision_counts(live: DataFrame) -> DataFrame:
+    """For each live booking that overlaps others: its ``start_ts``, its ``collisions`` and its ``first_overlap``.
+
+    This lists no pairs, so a pile of bookings on one slot costs no more than sorting them. With all starts and ends
+    in time order, a row overlaps those that started before its end, less those that ended before its start. The same
+    count among the rows of its own booking is taken off, since a booking does not collide with itself. The first
+    overlap is the first moment, from the row's start on, at which two different bookings are present.
+    """
+    opens = F.col("opens")
+    ends = [F.struct(F.col(time).alias("at"), F.lit(n).alias("opens")) for time, n in (("start_ts", 1), ("end_ts", 0))]
+    marks = live.select(*BOOKING, "resource_id", F.inline(F.array(*ends)))
+    met = F.when(opens == 1, -F.col("ended")).otherwise(F.col("started"))
+
+    # Starts and ends cancel out within a booking or a resource, so the running totals need no reset between them.
+    by_booking = Sweep(marks, "resource_id", "booking_id", "at", "opens", "slot_id")
+    by_booking.add_running_totals(started=opens, ended=1 - opens)
+    arrives_or_leaves = F.when(F.col("started") - F.col("ended") == opens, 2 * opens - 1).otherwise(0)
+    marks = by_booking.rows.select(*marks.columns, met.alias("own_met"), arrives_or_leaves.alias("presence"))
+
+    by_resource = Sweep(marks, "resource_id", "at", "opens", *BOOKING)
+    by_resource.add_running_totals(started=opens, ended=1 - opens, present=F.col("presence"))
+    by_resource.add_next_value("crowded", F.when((opens == 1) & (F.col("present") > 1), epoch_microseconds("at")))
+    return (
+        by_resource.rows.groupBy(*BOOKING, "resource_id")
+        .agg(
+            F.min("at").alias("start_ts"),
+            F.sum(met - F.col("own_met")).alias("collisions"),
+            from_epoch_microseconds(F.min(F.when(opens == 1, F.col("crowded")))).alias("first_overlap"),
+        )
+        .where(F.col("collisions") > 0)
+    )

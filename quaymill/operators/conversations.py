@@ -1,0 +1,166 @@
+"""How well the booking bot does, from its conversation logs. Repeated deliveries of a conversation count once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions.dates import day_of, month_start
+from quaymill.functions.ratios import is_true, share
+from quaymill.operators.ordered import Sweep, exact_medians
+from quaymill.sources.workspace import checkpointed
+
+# Outcomes that leave the patient with a visit, and outcomes in which the bot did what was asked.
+BOOKED_OUTCOMES = ("confirmed", "rescheduled")
+SUCCESS_OUTCOMES = ("confirmed", "rescheduled", "cancelled")
+
+
+def patient_sessions(sessions: DataFrame) -> DataFrame:
+    """The deliveries of conversations with real patients, as opposed to scripted tests."""
+    return sessions.where(F.col("script_id").isNull())
+
+
+def is_booked() -> Column:
+    """Whether the bot told the patient that they have a visit."""
+    return F.col("outcome").isin(*BOOKED_OUTCOMES)
+
+
+def _is_success() -> Column:
+    return F.col("outcome").isin(*SUCCESS_OUTCOMES)
+
+
+def _is_abandoned() -> Column:
+    return F.col("outcome") == "abandoned"
+
+
+def _rating() -> Column:
+    return F.when(F.col("csat").between(1, 5), F.col("csat"))
+
+
+def conversation_outcomes(sessions: DataFrame) -> DataFrame:
+    """One narrow row per patient conversation, with the date it ``started_on`` and how it ended."""
+    facts = ("conv_id", "org_id", "bot_release", "outcome", "escalated", "escalation_ok", "csat", "safety_flag")
+    return patient_sessions(sessions).select(*facts, day_of("started_at").alias("started_on")).distinct()
+
+
+def task_success_rate() -> list[Column]:
+    """Aggregates: the shares of conversations that succeeded and that were abandoned."""
+    return [share(_is_success()).alias("success_rate"), share(_is_abandoned()).alias("abandon_rate")]
+
+
+def containment_rate() -> list[Column]:
+    """Aggregates: the shares handed to staff and resolved without them, and how many handoffs staff found right."""
+    escalated = is_true("escalated")
+    return [
+        share(escalated).alias("escalation_rate"),
+        share(_is_success() & ~escalated).alias("containment_rate"),
+        share(F.col("escalation_ok"), among=escalated & F.col("escalation_ok").isNotNull()).alias("appropriate_rate"),
+    ]
+
+
+def csat_and_safety() -> list[Column]:
+    """Aggregates: the share reported for medical advice, and the number and mean of valid satisfaction ratings."""
+    return [
+        share(F.col("safety_flag")).alias("safety_rate"),
+        F.count(_rating()).alias("respondents"),
+        F.avg(_rating()).alias("mean_csat"),
+    ]
+
+
+def scorecard(outcomes: DataFrame) -> DataFrame:
+    """All those measures per clinic and month."""
+    return outcomes.groupBy("org_id", month_start("started_on").alias("month_start")).agg(
+        F.count("*").alias("conversations"), *task_success_rate(), *containment_rate(), *csat_and_safety()
+    )
+
+
+def daily_metrics(outcomes: DataFrame) -> DataFrame:
+    """Counts of how conversations ended, and mean satisfaction, per day and bot release."""
+    return outcomes.groupBy("started_on", "bot_release").agg(
+        F.count("*").alias("conversations"),
+        F.count_if(_is_success()).alias("successes"),
+        F.count_if(_is_abandoned()).alias("abandoned"),
+        F.count_if("escalated").alias("escalations"),
+        F.count_if("safety_flag").alias("safety_flags"),
+        F.avg(_rating()).alias("mean_csat"),
+    )
+
+
+def _efforts(sessions: DataFrame) -> DataFrame:
+    """The ``turns`` and ``seconds`` of each completed booking, measured before the shuffle that drops repeats."""
+    elapsed = F.timestamp_diff("MICROSECOND", F.array_min("turns.ts"), F.array_max("turns.ts"))
+    return (
+        patient_sessions(sessions)
+        .where(is_booked() & (F.size("turns.ts") > 0))
+        .select("conv_id", "org_id", "bot_release", F.size("turns.ts").alias("turns"), (elapsed / 1e6).alias("seconds"))
+        .dropDuplicates(["conv_id"])
+    )
+
+
+def booking_effort(sessions: DataFrame, by: Sequence[str] = ("org_id",)) -> DataFrame:
+    """The exact median number of turns and of seconds that a booking takes."""
+    measures = _efforts(sessions).unpivot(list(by), ["turns", "seconds"], "measure", "amount")
+
+    def of(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+    return (
+        exact_medians(measures, [*by, "measure"], "amount")
+        .groupBy(*by)
+        .agg(
+            of("turns", "count").alias("bookings"),
+            of("turns", "median").alias("median_turns"),
+            of("seconds", "median").alias("median_seconds"),
+        )
+    )
+
+
+def estimate_booking_effort(sessions: DataFrame, by: Sequence[str] = ("bot_release",), accuracy: int = 2000) -> DataFrame:
+    """Typical and slow effort of timed bookings, from mergeable sketches with a rank error of ``1 / accuracy``."""
+    seconds = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
+    return (
+        _efforts(sessions)
+        .dropna(subset=["seconds"])
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("bookings"),
+            seconds[0].alias("median_seconds"),
+            seconds[1].alias("p90_seconds"),
+            F.percentile_approx("turns", 0.5, accuracy).cast("double").alias("median_turns"),
+        )
+    )
+
+
+def regression_diff(sessions: DataFrame) -> DataFrame:
+    """For every script and release after the first, whether it passed, regressed, was fixed or is still failing.
+
+    A script's latest run in a release counts, and a script that was not run does not pass.
+    """
+    result = F.struct("outcome", (F.col("outcome") == F.col("script_goal")).alias("passed"))
+    runs = checkpointed(
+        sessions.dropna(subset=["script_id"])
+        .groupBy("script_id", "bot_release")
+        .agg(F.max_by(result, F.struct("started_at", "conv_id")).alias("run"))
+    )
+    releases = Sweep(runs.select("bot_release").distinct(), "bot_release")
+    totals = releases.add_running_totals(step=F.lit(1))
+    previous = releases.rows.select((F.col("step") + 1).alias("step"), F.col("bot_release").alias("previous_release"))
+    steps = releases.rows.join(previous, "step")
+    now, before = is_true("run.passed"), is_true("previous.passed")
+    verdict = F.when(now & before, "passed").when(before, "regressed").when(now, "fixed").otherwise("failing")
+    return (
+        runs.select("script_id")
+        .distinct()
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(totals["step"]))))
+        .join(steps, "step")
+        .join(runs, ["script_id", "bot_release"], "left")
+        .join(runs.toDF("script_id", "previous_release", "previous"), ["script_id", "previous_release"], "left")
+        .select(
+            "script_id",
+            "bot_release",
+            "previous_release",
+            "run.outcome",
+            F.col("previous.outcome").alias("previous_outcome"),
+            verdict.alias("verdict"),
+        )
+    )
