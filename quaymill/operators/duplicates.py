@@ -1,8 +1,8 @@
 """Posts whose text is nearly the same, by the Jaccard similarity of their five-word runs.
 
 Exact copies are folded into their lowest post first, so a text copied a million times is compared once. The
-remaining *originals* are put in buckets that similar ones are sure, or likely, to share, and only bucket mates are
-compared. Word runs are compared as 64-bit hashes.
+remaining *originals* are put in buckets that similar ones are sure, or likely, to share, and only posts connected by
+a bucket are compared. Word runs are compared as 64-bit hashes.
 """
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
-from quaymill.sources.workspace import materialized
+from quaymill.sources.workspace import checkpointed, materialized
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -20,34 +20,42 @@ SIMILARITY = 0.8
 BANDS = 16
 HASHES_PER_BAND = 8
 
-BUCKET_SHARD_ROWS = 512
-SLACK = 1e-9
+BLOCK_POSTS = 512
+RUNS_AT_ONCE = 4096
 
 
 class PostTexts:
     """The word runs of a set of posts, computed once, and the searches for near-duplicates among them."""
 
-    def __init__(self, posts: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = SIMILARITY):
-        self.threshold = threshold
+    def __init__(
+        self,
+        posts: DataFrame,
+        shingle_words: int = SHINGLE_WORDS,
+        threshold: float = SIMILARITY,
+        block_posts: int = BLOCK_POSTS,
+    ):
+        self.threshold, self.block_posts = threshold, block_posts
         shingled = posts.select("post_id", text.tokens("body").alias("words")).select(
             "post_id",
             F.unhex(F.sha2(F.array_join("words", " "), 256)).alias("digest"),
             text.shingles(F.col("words"), shingle_words).alias("shingles"),
         )
         self._texts = materialized(shingled.withColumn("size", F.size("shingles"))).where(F.col("size") > 0)
-        lowest = self._texts.groupBy("digest").agg(F.min("post_id").alias("original"), F.count("*").alias("copies"))
-        self._members = self._texts.join(lowest, "digest").select("post_id", "original", "copies")
-        self._originals = self._texts.join(lowest.select(F.col("original").alias("post_id")), "post_id", "left_semi")
+        self._groups = self._texts.groupBy("digest").agg(F.min("post_id").alias("original"), F.count("*").alias("copies"))
+        self._members = self._texts.join(self._groups, "digest").select("post_id", "original", "copies")
+        repeats = self._members.where(F.col("post_id") != F.col("original")).select("post_id")
+        self._originals = self._texts.join(materialized(repeats), "post_id", "left_anti")
 
     def near_duplicates(self) -> DataFrame:
         """Every pair ``post_a`` < ``post_b`` whose ``similarity`` reaches the threshold."""
-        return self._pairs(self._prefix_buckets())
+        entries = self._prefix_buckets()
+        return self._with_copies(self._compare(entries))
 
     def likely_near_duplicates(self, seed: int = 42) -> DataFrame:
         """Nearly all of ``near_duplicates`` and nothing else, shuffling 16 rows per post instead of one per word."""
-        bands = self._originals.withColumn("bands", _minhash_bands(F.col("shingles"), seed))
-        entries = bands.select("post_id", "size", F.col("size").alias("rest"), F.explode("bands").alias("bucket"))
-        return self._pairs(_shared_buckets(entries))
+        bands = self._originals.select("post_id", _minhash_bands(F.col("shingles"), seed).alias("bands"))
+        entries = _shared_buckets(checkpointed(bands).select("post_id", F.explode("bands").alias("bucket")))
+        return self._with_copies(self._compare(entries))
 
     def earliest_duplicates(self) -> DataFrame:
         """For each post that has one, ``duplicate_of``: the lowest post below it that is a near-duplicate.
@@ -55,16 +63,19 @@ class PostTexts:
         A post first meets only the lowest post of each of its buckets. A match there leaves just the still lower
         posts to try, so a crowd of near-copies costs a few comparisons each rather than all its pairs.
         """
-        buckets = self._prefix_buckets()
-        followers = buckets.where(F.col("leader") < F.col("post_id"))
-        first_tries = followers.select(F.col("leader").alias("post_a"), F.col("post_id").alias("post_b"))
-        found = materialized(_lowest_partner(self._verified(first_tries)))
+        followers = self._prefix_buckets().where(F.col("leader") < F.col("post_id"))
+        found = checkpointed(self._lowest_match(followers.select("post_id", F.col("leader").alias("other"))))
         unsettled = (
             followers.join(found, "post_id", "left")
             .withColumn("below", F.coalesce("duplicate_of", "post_id"))
             .where(F.col("leader") < F.col("below"))
         )
-        found_later = _lowest_partner(self._verified(self._bucket_mates(followers, unsettled)))
+        rivals = (
+            followers.select("bucket", F.col("post_id").alias("other"))
+            .join(unsettled.groupBy("bucket").agg(F.max("below").alias("limit")), "bucket")
+            .where(F.col("other") < F.col("limit"))
+        )
+        found_later = self._lowest_match(unsettled.join(rivals, "bucket").where(F.col("other") < F.col("below")))
         lowest = found.unionByName(found_later).groupBy(F.col("post_id").alias("original"))
         return (
             self._members.join(lowest.agg(F.min("duplicate_of").alias("duplicate_of")), "original", "left")
@@ -73,81 +84,109 @@ class PostTexts:
         )
 
     def _prefix_buckets(self) -> DataFrame:
-        """Buckets by each post's rarest word runs (prefix filtering; Bayardo et al. 2007, Xiao et al. 2008).
+        """Buckets by each post's rarest word runs (prefix filtering; Bayardo et al. 2007).
 
-        With all runs ordered from rare to common, the first run that two similar posts share must leave enough
-        ``rest`` in both to reach the threshold. Boilerplate is common, comes last and so makes no bucket.
+        With all runs ordered from rare to common, the first run that two similar posts share must have enough runs
+        after it to reach the threshold. Boilerplate is common, comes last and so makes no bucket.
         """
         runs = self._originals.select("post_id", "size", F.explode("shingles").alias("bucket"))
         shared = materialized(runs.groupBy("bucket").count().where(F.col("count") > 1))
-        entries = (
+        spare = F.size("shared") - F.ceil(self.threshold * F.col("size") - 1e-9).cast("int")
+        return _shared_buckets(
             runs.join(shared, "bucket")
             .groupBy("post_id", "size")
             .agg(F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared"))
-            .select("post_id", "size", F.size("shared").alias("total"), F.posexplode("shared").alias("at", "bucket"))
-            .select("post_id", "size", (F.col("total") - F.col("at")).alias("rest"), "bucket")
-            .where(F.col("rest") >= self.threshold * F.col("size") - SLACK)
+            .select("post_id", F.explode(F.slice("shared", 1, F.greatest(spare + 1, F.lit(0)))).alias("bucket"))
         )
-        return _shared_buckets(entries)
 
-    def _bucket_mates(self, lower: DataFrame, higher: DataFrame) -> DataFrame:
-        """Each entry of ``higher`` with those of ``lower`` in its bucket, under its ``below``, that could match."""
-        first = lower.select(
-            "bucket", "crowd", *[F.col(name).alias(f"{name}_a") for name in ("post_id", "size", "rest")]
+    def _lowest_match(self, candidates: DataFrame) -> DataFrame:
+        """Per ``post_id``, the lowest ``other`` among its candidates that is similar enough."""
+        own, others = (self._texts.select("post_id", "shingles").toDF(name, f"{name}_runs") for name in ("post_id", "other"))
+        matches = F.when(text.jaccard("post_id_runs", "other_runs") >= self.threshold, F.col("other"))
+        return (
+            candidates.select("post_id", "other")
+            .distinct()
+            .join(others, "other")
+            .join(own, "post_id")
+            .groupBy("post_id")
+            .agg(F.min(matches).alias("duplicate_of"))
+        )
+
+    def _compare(self, entries: DataFrame) -> DataFrame:
+        """The similar pairs among originals, given their bucket entries.
+
+        Posts with the same lowest bucket mate form a camp, cut into blocks of bounded size. Two blocks are compared
+        in one task if they share a bucket. In a crowd of near-copies, a post's runs thus travel once per block that
+        it meets and not once per pair.
+        """
+        threshold = self.threshold
+        camps = entries.groupBy("post_id").agg(F.min("leader").alias("camp"), F.collect_list("bucket").alias("buckets"))
+        block = F.struct("camp", self._shard("post_id", "count").alias("shard")).alias("block")
+        placed = checkpointed(camps.join(camps.groupBy("camp").count(), "camp").select("post_id", block, "buckets"))
+        touched = placed.select(F.explode("buckets").alias("bucket"), "block").distinct()
+        tiles = (
+            touched.toDF("bucket", "first")
+            .join(touched.toDF("bucket", "second"), "bucket")
+            .where(F.col("first") <= F.col("second"))
+            .select("first", "second")
+            .distinct()
+            .withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
         )
-        needed = self.threshold / (1 + self.threshold) * (F.col("size_a") + F.col("size")) - SLACK
         return (
-            _sharded_join(first, higher, "bucket", "crowd", "post_id_a")
-            .where((F.col("post_id_a") < F.col("below")) & (F.least("rest_a", "rest") >= needed))
-            .select(F.col("post_id_a").alias("post_a"), F.col("post_id").alias("post_b"))
+            tiles.join(placed.drop("buckets"), "block")
+            .join(self._texts, "post_id")
+            .select("first", "second", (F.col("block") == F.col("first")).alias("in_first"), "post_id", "shingles")
+            .groupBy("first", "second")
+            .applyInArrow(lambda tile: _similar_pairs(tile, threshold), "post_a long, post_b long, similarity double")
         )
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = candidates.distinct()
-        for side in "ab":
-            runs = self._texts.select(F.col("post_id").alias(f"post_{side}"), F.col("shingles").alias(side))
-            pairs = pairs.join(runs.hint("merge"), f"post_{side}")
-        # Exploding keeps the filter from being pushed into the join, where it would intersect the sets again.
-        measured = pairs.select("post_a", "post_b", F.explode(F.array(text.jaccard("a", "b"))).alias("similarity"))
-        return measured.where(F.col("similarity") >= self.threshold)
-
-    def _pairs(self, buckets: DataFrame) -> DataFrame:
-        similar = self._verified(self._bucket_mates(buckets, buckets.withColumn("below", F.col("post_id"))))
-        copied = self._members.where((F.col("copies") > 1) & (F.col("post_id") == F.col("original")))
-        same = copied.select(F.col("post_id").alias("post_a"), F.col("post_id").alias("post_b"), F.lit(1.0))
-        return self._with_copies(similar.union(same))
-
-    def _with_copies(self, pairs: DataFrame) -> DataFrame:
-        """Pairs of originals as the pairs of all the posts that they stand for."""
-        sizes = self._members.where(F.col("post_id") == F.col("original")).drop("post_id")
-        halves = (
-            pairs.join(self._members.select(F.col("original").alias("post_a"), F.col("post_id").alias("one")), "post_a")
-            .withColumnRenamed("post_b", "original")
-            .join(sizes, "original")
+    def _with_copies(self, similar: DataFrame) -> DataFrame:
+        """Similar originals, and each copied original with itself, as the pairs of all the posts they stand for."""
+        copied = self._groups.where(F.col("copies") > 1)
+        pairs = similar.union(copied.select("original", "original", F.lit(1.0)))
+        ones = self._members.select(F.col("original").alias("post_a"), F.col("post_id").alias("one"))
+        others = self._members.select(
+            F.col("original").alias("post_b"), self._shard("post_id", "copies").alias("shard"), F.col("post_id").alias("other")
         )
+        # A large group of copies is split into shards, so that many tasks share the listing of its pairs.
         return (
-            _sharded_join(self._members, halves, "original", "copies", "post_id")
-            .where((F.col("post_a") != F.col("original")) | (F.col("one") < F.col("post_id")))
-            .select(F.least("one", "post_id").alias("post_a"), F.greatest("one", "post_id").alias("post_b"), "similarity")
+            pairs.join(others.select("post_b", "shard").distinct(), "post_b")
+            .join(ones, "post_a")
+            .join(others.hint("merge"), ["post_b", "shard"])
+            .where((F.col("post_a") != F.col("post_b")) | (F.col("one") < F.col("other")))
+            .select(F.least("one", "other").alias("post_a"), F.greatest("one", "other").alias("post_b"), "similarity")
         )
 
+    def _shard(self, post_id: str, crowd: str) -> Column:
+        return F.pmod(F.xxhash64(post_id), F.ceil(F.col(crowd) / self.block_posts))
+
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of buckets that hold several posts, with the bucket's ``crowd`` and its lowest post as ``leader``."""
+    """The entries of buckets that hold several posts, each with the bucket's lowest post as ``leader``."""
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("post_id").alias("leader"))
-    return materialized(entries.join(crowds.where(F.col("crowd") > 1), "bucket"))
+    return materialized(entries.join(crowds.where(F.col("crowd") > 1), "bucket").drop("crowd"))
 
 
-def _sharded_join(split: DataFrame, repeated: DataFrame, key: str, crowd: str, row_id: str) -> DataFrame:
-    """Join on ``key``, dividing a key with a large ``crowd``, which both sides carry, among many tasks."""
-    shards = F.ceil(F.col(crowd) / BUCKET_SHARD_ROWS)
-    left = split.withColumn("shard", F.pmod(F.xxhash64(row_id), shards)).drop(crowd)
-    right = repeated.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return left.hint("merge").join(right, [key, "shard"])
+def _similar_pairs(tile: pa.Table, threshold: float) -> pa.Table:
+    """The similar pairs between the two blocks of a tile, or within its only one, by a product of 0/1 matrices."""
+    ids, sets = tile["post_id"].to_numpy(), tile["shingles"].combine_chunks()
+    sizes, in_first = sets.value_lengths().to_numpy(), tile["in_first"].to_numpy()
+    in_second = in_first if in_first.all() else ~in_first
 
+    _, run, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    is_shared = holders[run] > 1
+    post = np.repeat(np.arange(len(ids)), sizes)[is_shared]
+    piece, column = np.divmod((np.cumsum(holders > 1) - 1)[run[is_shared]], RUNS_AT_ONCE)
+    overlap = np.zeros((in_first.sum(), in_second.sum()))
+    for number in np.unique(piece):
+        holds = np.zeros((len(ids), column.max() + 1), np.float32)
+        holds[post[piece == number], column[piece == number]] = 1
+        overlap += holds[in_first] @ holds[in_second].T
 
-def _lowest_partner(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(F.col("post_b").alias("post_id")).agg(F.min("post_a").alias("duplicate_of"))
+    similarity = overlap / (np.add.outer(sizes[in_first], sizes[in_second]) - overlap)
+    close = similarity >= threshold
+    rows, columns = np.nonzero(np.triu(close, 1) if in_first.all() else close)
+    return pa.table({"post_a": ids[in_first][rows], "post_b": ids[in_second][columns], "similarity": similarity[rows, columns]})
 
 
 def _minhash_bands(shingles: Column, seed: int) -> Column:
@@ -155,7 +194,7 @@ def _minhash_bands(shingles: Column, seed: int) -> Column:
     shuffles, mixers = np.random.default_rng(seed).integers(2**64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
 
     def band_keys(runs: np.ndarray) -> np.ndarray:
-        pieces = np.array_split(runs.view(np.uint64), len(runs) // 4096 + 1)
+        pieces = np.array_split(runs.view(np.uint64), len(runs) // RUNS_AT_ONCE + 1)
         signature = np.min([np.multiply.outer(shuffles, piece).min(axis=1) for piece in pieces], axis=0)
         return (signature * mixers).reshape(BANDS, HASHES_PER_BAND).sum(axis=1).view(np.int64)
 

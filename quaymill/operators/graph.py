@@ -1,16 +1,19 @@
-"""Traversing the organisations' entity graphs, all at once and by joins, so that no graph has to fit in a task.
+"""Traversing all organisations' entity graphs at once. Joins do the work, so no graph has to fit in a task.
 
 ``edges`` frames hold each undirected edge once, as ``org_id``, ``entity_a`` and ``entity_b``, with a ``weight`` and
 the ``page_id`` that supports it.
 """
 
 import itertools
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaymill.operators import small_graphs
 from quaymill.operators.ordered import top_k
+from quaymill.operators.small_graphs import SMALL_GRAPH_ROWS
 from quaymill.sources.workspace import checkpointed
 
 PAIR = ("org_id", "entity_a", "entity_b")
@@ -67,14 +70,35 @@ def multi_hop_retrieve(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) ->
     return reached.where(F.col("hops") > 0)
 
 
-def shortest_connections(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For the connected ones among ``pairs``: ``hops``, a shortest ``path`` and the ``evidence`` page of each edge.
+def shortest_connections(edges: DataFrame, pairs: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
+    """For the connected ones among ``pairs``: ``hops``, a shortest ``path`` and the ``evidence`` page of each edge."""
+    pairs = pairs.select(*PAIR).distinct()
+    return _by_size(small_graphs.shortest_connections, _connections_by_joins, small_graph_rows, edges, pairs)
 
-    The search spreads from both ends until they meet, however far apart they are. It keeps only the two outermost
-    layers around each end, and gives up on a pair as soon as either end has nowhere left to go.
+
+def connected_groups(edges: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
+    """Each ``entity`` that has an edge, with a ``group`` name shared by exactly the entities connected to it."""
+    return _by_size(small_graphs.connected_groups, _groups_by_joins, small_graph_rows, edges)
+
+
+def _by_size(
+    in_one_pass: Callable[..., DataFrame], by_joins: Callable[..., DataFrame], limit: int, *inputs: DataFrame
+) -> DataFrame:
+    """Solve the organisations with up to ``limit`` input rows in one pass, and the others by joins."""
+    large = small_graphs.large_organisations(reduce(DataFrame.union, [df.select("org_id") for df in inputs]), limit)
+    if large.isEmpty():
+        return in_one_pass(*inputs)
+    small_parts, large_parts = ([df.join(large, "org_id", how) for df in inputs] for how in ("left_anti", "left_semi"))
+    return in_one_pass(*map(checkpointed, small_parts)).unionByName(by_joins(*map(checkpointed, large_parts)))
+
+
+def _connections_by_joins(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Spread from both ends of each pair until they meet, however far apart they are.
+
+    Only the two outermost layers around each end are kept, and a pair is given up when either has nowhere left to go.
     """
     links = both_ways(edges, "page_id")
-    unsolved = pairs.select(*PAIR).distinct()
+    unsolved = pairs
     reached = _at_seeds(_ends(unsolved))
     solved = []
     for hops in itertools.count(1):
@@ -112,11 +136,10 @@ def _meet(pairs: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
-    """Each ``entity`` that has an edge, with a ``group`` name shared by exactly the entities connected to it.
+def _groups_by_joins(edges: DataFrame) -> DataFrame:
+    """Merge each entity into the one with the lowest random priority among itself and its neighbours, repeatedly.
 
-    Every step merges each entity into the one with the lowest random priority among itself and its neighbours. That
-    shrinks a graph of any shape by a constant factor on average, so even long chains take few steps (randomised
+    That shrinks a graph of any shape by a constant factor on average, so even long chains take few steps (randomised
     contraction; Boegeholz et al. 2020).
     """
     links = both_ways(edges)
@@ -139,11 +162,16 @@ def _renamed(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 def graph_summary(edges: DataFrame, min_weight: int = 2, k: int = 5) -> DataFrame:
     """The groups connected by edges of at least ``min_weight``, with their size and ``k`` best-connected entities."""
     strong = edges.where(F.col("weight") >= min_weight)
+    return describe_groups(strong, connected_groups(strong), k).drop("group")
+
+
+def describe_groups(edges: DataFrame, groups: DataFrame, k: int = 5) -> DataFrame:
+    """Per ``group``: its alphabetically first name, its size and the ``k`` entities with the heaviest edges."""
     members = checkpointed(
-        both_ways(strong, "weight")
+        both_ways(edges, "weight")
         .groupBy("org_id", "entity")
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-        .join(connected_groups(strong), ["org_id", "entity"])
+        .join(groups, ["org_id", "entity"])
     )
     sizes = members.groupBy("org_id", "group").agg(
         F.min("entity").alias("group_name"),
@@ -156,4 +184,4 @@ def graph_summary(edges: DataFrame, min_weight: int = 2, k: int = 5) -> DataFram
         .groupBy("org_id", "group")
         .agg(F.sort_array(F.collect_list(F.struct("place", "entity")))["entity"].alias("top_entities"))
     )
-    return sizes.join(leaders, ["org_id", "group"]).drop("group")
+    return sizes.join(leaders, ["org_id", "group"])

@@ -131,7 +131,7 @@ def model_judge(model: LanguageModel, template: str = JUDGING_PROMPT) -> Judge:
 
     def judge(post: Column) -> Column:
         prompt = text.fill_template(template, topic=post["topic"], source=post["source_text"], body=post["body"])
-        reply = F.regexp_substr(call_backend(model, prompt)["text"], F.lit(r"\{[^{}]*\}"))
+        reply = F.regexp_extract(call_backend(model, prompt)["text"], r"\{[^{}]*\}", 0)
         return F.from_json(reply, ", ".join(f"{point} int" for point in RUBRIC))
 
     return judge

@@ -1,0 +1,111 @@
+"""A knowledge graph read from the pages themselves, for organisations that keep no list of their entities."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.functions import text
+from quaymill.functions.backends import LanguageModel, call_backend
+from quaymill.operators.graph import PAIR, connected_groups, describe_groups
+from quaymill.operators.ordered import top_k
+from quaymill.sources.workspace import checkpointed
+
+Extractor = Callable[[Column], Column]
+"""Turns a page's text into an array of structs of ``subject``, ``relation`` and ``object``."""
+
+Summariser = Callable[[Column], Column]
+"""Turns the digest of a group of entities into its summary."""
+
+FACT = ("subject", "relation", "object")
+
+# A name is several capitalised words, or one word with a capital inside. A statement is a whole sentence that
+# links a name to one or more others by up to four lower-case words.
+_CAPITALISED = r"\p{Lu}[\p{L}\p{N}]*+"
+_NAME = rf"(?:{_CAPITALISED}(?: {_CAPITALISED})++|\p{{Lu}}\p{{Ll}}++{_CAPITALISED})"
+_AND = "(?:,? and |, | & )"
+STATEMENT = rf"^ *({_NAME}) ((?:\p{{Ll}}++ ){{1,4}})({_NAME}(?:{_AND}{_NAME})*+) *$"
+
+EXTRACTION_PROMPT = """\
+List the relationships between named entities that this page states. Reply with only a JSON array of objects with the \
+keys subject, relation and object.
+Page: {page}"""
+DIGEST = "{entities} connected entities, led by {leaders}. The best-attested of their {count} relationships: {facts}."
+SUMMARY_PROMPT = "Summarise this part of a knowledge graph in a few sentences, keeping its page citations.\n{digest}"
+
+
+def pattern_extractor(page: Column) -> Column:
+    """The default extractor, which needs no model: it reads sentences such as "Blue Team reports to Ada King"."""
+
+    def facts(sentence: Column) -> Column:
+        subject, relation, objects = (F.regexp_extract(sentence, STATEMENT, group) for group in (1, 2, 3))
+        return F.transform(
+            F.split(objects, _AND),
+            lambda name: F.struct(subject.alias("subject"), relation.alias("relation"), name.alias("object")),
+        )
+
+    return F.flatten(F.transform(F.filter(text.sentences(page), lambda sentence: sentence.rlike(STATEMENT)), facts))
+
+
+def model_extractor(model: LanguageModel, template: str = EXTRACTION_PROMPT) -> Extractor:
+    """An extractor that asks a language model. A failed call or an unreadable reply gives no facts for that page."""
+
+    def extract(page: Column) -> Column:
+        reply = call_backend(model, text.fill_template(template, page=page))["text"]
+        listed = F.regexp_extract(reply, r"(?s)\[.*\]", 0)
+        return F.from_json(listed, "array<struct<subject: string, relation: string, object: string>>")
+
+    return extract
+
+
+def keep_digest(digest: Column) -> Column:
+    """The default summariser, which needs no model: the digest as it is."""
+    return digest
+
+
+def model_summariser(model: LanguageModel, template: str = SUMMARY_PROMPT) -> Summariser:
+    """A summariser that asks a language model. A failed call leaves the summary null."""
+    return lambda digest: call_backend(model, text.fill_template(template, digest=digest))["text"]
+
+
+def extract_relationships(documents: DataFrame, extractor: Extractor = pattern_extractor) -> DataFrame:
+    """Each distinct typed relationship, normalised, with its number of ``mentions`` and the first page to state it."""
+    return (
+        documents.select("org_id", "page_id", extractor(F.col("text")).alias("facts"))
+        .select("org_id", "page_id", F.inline_outer("facts"))
+        .withColumns({part: F.nullif(text.normalized(part), F.lit("")) for part in FACT})
+        .groupBy("org_id", *FACT)
+        .agg(F.count("*").alias("mentions"), F.min("page_id").alias("page_id"))
+        .where(F.col("relation").isNotNull() & (F.col("subject") != F.col("object")))
+    )
+
+
+def summarise_groups(relationships: DataFrame, summariser: Summariser = keep_digest, k: int = 10) -> DataFrame:
+    """A ``summary`` of each connected group of entities, from its leaders and its ``k`` best-attested facts."""
+    edges = checkpointed(
+        relationships.withColumns({"entity_a": F.least("subject", "object"), "entity_b": F.greatest("subject", "object")})
+        .groupBy(*PAIR)
+        .agg(F.sum("mentions").alias("weight"), F.min("page_id").alias("page_id"))
+    )
+    groups = checkpointed(connected_groups(edges))
+    facts = relationships.join(groups.withColumnRenamed("entity", "subject"), ["org_id", "subject"])
+    cited = F.format_string("%s %s %s (page %s)", *FACT, "page_id").alias("fact")
+    key_facts = (
+        top_k(facts, ["org_id", "group"], [F.desc("mentions"), *FACT], k, "place")
+        .groupBy("org_id", "group")
+        .agg(F.sort_array(F.collect_list(F.struct("place", cited)))["fact"].alias("key_facts"))
+    )
+    digest = text.fill_template(
+        DIGEST,
+        entities=F.col("entity_count"),
+        leaders=F.array_join("top_entities", ", "),
+        count=F.col("relationship_count"),
+        facts=F.array_join("key_facts", "; "),
+    )
+    return (
+        describe_groups(edges, groups)
+        .join(facts.groupBy("org_id", "group").agg(F.count("*").alias("relationship_count")), ["org_id", "group"])
+        .join(key_facts, ["org_id", "group"])
+        .select("org_id", "group_name", "entity_count", "relationship_count", "top_entities", "key_facts")
+        .withColumn("summary", summariser(digest))
+    )

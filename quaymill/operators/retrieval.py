@@ -4,7 +4,7 @@
 ``page_id`` and ``pair_no``, and a ``score``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +141,16 @@ def question_overlap(asked: Column, question: Column, answer: Column) -> Column:
     return F.coalesce(jaccard(distinct_tokens(asked), distinct_tokens(question)), F.lit(0.0))
 
 
+def model_pair_scorer(predict: Callable[[list[tuple[str, str]]], Sequence[float]]) -> PairScorer:
+    """A pair scorer that hands batches of (asked text, chunk text) to a cross-encoder's ``predict`` function."""
+
+    @F.arrow_udf("double")
+    def score(asked: pa.Array, chunk: pa.Array) -> pa.Array:
+        return pa.array(np.asarray(predict(list(zip(asked.to_pylist(), chunk.to_pylist()))), np.float64))
+
+    return lambda asked, question, answer: score(asked, F.concat_ws(" ", question, answer))
+
+
 def rerank(
     hits: DataFrame, questions: DataFrame, chunks: DataFrame, scorer: PairScorer = question_overlap, k: int = 3
 ) -> DataFrame:

@@ -1,0 +1,71 @@
+"""A shortcut for organisations whose graph is counted to be small: one task searches it in a single pass.
+
+Searching by joins costs several shuffles per hop. Most organisations have a few dozen edges and need none of them.
+"""
+
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaymill.sources.workspace import checkpointed
+
+SMALL_GRAPH_ROWS = 5000
+
+Links = dict[str, dict[str, int]]
+
+
+def large_organisations(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``org_id`` of each organisation with more than ``limit`` rows."""
+    return checkpointed(rows.groupBy("org_id").count().where(F.col("count") > limit).select("org_id"))
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """As ``graph.connected_groups``, for small graphs."""
+
+    def solve(key: tuple, own_edges: pa.Table) -> pa.Table:
+        links, groups = _links(own_edges), {}
+        for entity in sorted(links):
+            if entity not in groups:
+                groups.update(dict.fromkeys(_search(links, entity), entity))
+        return pa.table({"org_id": pa.repeat(key[0], len(groups)), "entity": [*groups], "group": [*groups.values()]})
+
+    return edges.groupBy("org_id").applyInArrow(solve, "org_id bigint, entity string, group string")
+
+
+def shortest_connections(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """As ``graph.shortest_connections``, for small graphs and distinct pairs."""
+
+    def solve(own_pairs: pa.Table, own_edges: pa.Table) -> pa.Table:
+        links, routes = _links(own_edges), []
+        for pair in own_pairs.to_pylist():
+            toward_b, path = _search(links, pair["entity_b"], until=pair["entity_a"]), [pair["entity_a"]]
+            while toward_b.get(path[-1]) is not None:
+                path.append(toward_b[path[-1]])
+            if len(path) > 1:
+                routes.append({**pair, "path": path, "evidence": [links[a][b] for a, b in zip(path, path[1:])]})
+        return pa.Table.from_pylist(routes)
+
+    schema = "org_id bigint, entity_a string, entity_b string, path array<string>, evidence array<bigint>"
+    routes = pairs.groupBy("org_id").cogroup(edges.groupBy("org_id")).applyInArrow(solve, schema)
+    return routes.withColumn("hops", F.size("evidence"))
+
+
+def _links(edges: pa.Table) -> Links:
+    links = defaultdict(dict)
+    for a, b, page_id in sorted(zip(*[edges[name].to_pylist() for name in ("entity_a", "entity_b", "page_id")])):
+        links[a][b] = links[b][a] = page_id
+    return dict(links)
+
+
+def _search(links: Links, start: str, until: str | None = None) -> dict[str, str | None]:
+    """The entities reached breadth first from ``start``, each with its next step back."""
+    back, queue = {start: None}, [start]
+    for entity in queue:
+        if until in back:
+            break
+        found = [neighbour for neighbour in links.get(entity, ()) if neighbour not in back]
+        back.update(dict.fromkeys(found, entity))
+        queue.extend(found)
+    return back

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from quaymill.concurrency import run_together
 from quaymill.functions.dates import day_of
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators import answering, chunking, entities, learned_ranking, neighbours, retrieval
+from quaymill.operators import answering, chunking, entities, learned_ranking, neighbours, relationships, retrieval
 from quaymill.operators.answering import MIN_SIMILARITY, AnswerWriter, quote_best_answer
+from quaymill.operators.relationships import Extractor, Summariser, keep_digest, pattern_extractor
 from quaymill.operators.retrieval import PairScorer, question_overlap
 from quaymill.sources.readers import read_table, read_texts
 from quaymill.sources.tables import Artifact, Table
@@ -162,3 +163,16 @@ def build_graph(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     names = Table(spark, f"{output_dir}/entities").replace(entities.glossary_entities(glossary)).read()
     chunks = chunking.chunk_qa_pairs(chunking.clean_documents(read_pages(spark, input_dir)))
     return Table(spark, f"{output_dir}/edges").replace(entities.build_entity_graph(chunks, names)).read()
+
+
+def extract_graph(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    extractor: Extractor = pattern_extractor,
+    summariser: Summariser = keep_digest,
+) -> DataFrame:
+    """Read typed ``relationships`` from the pages without a glossary, and write ``summaries`` of their groups."""
+    found = relationships.extract_relationships(chunking.clean_documents(read_pages(spark, input_dir)), extractor)
+    found = Table(spark, f"{output_dir}/relationships").replace(found).read()
+    return Table(spark, f"{output_dir}/summaries").replace(relationships.summarise_groups(found, summariser)).read()

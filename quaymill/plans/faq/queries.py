@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import hashed_token_counts
-from quaymill.operators import answering, chunking, entities, graph, retrieval
+from quaymill.operators import answering, chunking, entities, graph, relationships, retrieval
 from quaymill.operators.chunking import CHUNK
 from quaymill.plans.faq import jobs
 from quaymill.plans.faq.jobs import read_pages, read_questions
@@ -160,3 +160,13 @@ def entity_connection_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of entities, with their size and leading members."""
     return graph.graph_summary(entity_graph(spark, data_dir))
+
+
+def entity_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed relationships that the pages state between names, found without a glossary."""
+    return relationships.extract_relationships(faq_clean_pages(spark, data_dir))
+
+
+def model_built_knowledge_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cited summary of each group of related entities, by the default extractor and summariser."""
+    return jobs.extract_graph(spark, data_dir, scratch_folder(spark, "graph"))
