@@ -20,11 +20,11 @@ Summariser = Callable[[Column], Column]
 FACT = ("subject", "relation", "object")
 
 # A name is several capitalised words, or one word with a capital inside. A statement is a whole sentence that
-# links a name to one or more others by up to four lower-case words.
+# links a name to one or more others by up to four lower-case words; it may follow the marker of an answer.
 _CAPITALISED = r"\p{Lu}[\p{L}\p{N}]*+"
 _NAME = rf"(?:{_CAPITALISED}(?: {_CAPITALISED})++|\p{{Lu}}\p{{Ll}}++{_CAPITALISED})"
 _AND = "(?:,? and |, | & )"
-STATEMENT = rf"^ *({_NAME}) ((?:\p{{Ll}}++ ){{1,4}})({_NAME}(?:{_AND}{_NAME})*+) *$"
+STATEMENT = rf"^(?:[Aa]:)? *({_NAME}) ((?:\p{{Ll}}++ ){{1,4}})({_NAME}(?:{_AND}{_NAME})*+) *$"
 
 EXTRACTION_PROMPT = """\
 List the relationships between named entities that this page states. Reply with only a JSON array of objects with the \

@@ -34,3 +34,11 @@ def tables(tmp_path_factory) -> str:
         (folder / f"{name}.parquet").mkdir()
         shutil.copyfile(Path(data_dir("sf0.001")) / f"{name}.parquet", folder / f"{name}.parquet" / "part-0.parquet")
     return write_inputs(folder, **AWKWARD_ROWS)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles in several partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

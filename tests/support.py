@@ -1,17 +1,21 @@
 """Building small inputs, and comparing Spark results with DuckDB's."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quaymill.sources import files
 from quaymill.sources.schemas import COLUMNS, schema_of
 
 
@@ -85,3 +89,33 @@ def _sorted(table: pa.Table) -> pd.DataFrame:
             rows[field.name] = [repr(value) for value in table[field.name].to_pylist()]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return rows.sort_values([field.name for field in exact_first], ignore_index=True)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit_of(table_name: str) -> Iterator[None]:
+    """Let the job write that table's files, then stop it before they become the current version."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table_name}/_versions/" in path:
+            raise Stopped("stopped on purpose")
+        publish(spark, path, text)
+
+    with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def ranking_quality(scores: Iterable[float], labels: Iterable[int]) -> tuple[float, float]:
+    """ROC area from all positive-negative pairs, and average precision from each positive's own threshold."""
+    scores, labels = np.array(list(scores)), np.array(list(labels))
+    wins = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    return (wins.mean() + 1) / 2, np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
