@@ -12,6 +12,7 @@ from quaymill.functions.ratios import is_true, ratio_or_zero
 from quaymill.functions.vectors import Embedder, hashed_token_counts
 from quaymill.operators import retrieval
 from quaymill.operators.chunking import CHUNK
+from quaymill.operators.joins import skew_safe_join
 from quaymill.operators.retrieval import PairScorer, question_overlap
 from quaymill.operators.tiles import SCORE_DECIMALS
 from quaymill.sources.workspace import checkpointed
@@ -153,10 +154,9 @@ def measure_answers(tests: DataFrame, hits: DataFrame, answers: DataFrame, docum
     }
     relevance = ratio_or_zero(2 * text.overlap("said", "expected"), F.size("said") + F.size("expected"))
     on_page = text.overlap(F.coalesce("page_runs", F.array()), "runs")
+    replied = tests.join(answers.select("question_id", "answered", "answer"), "question_id")
     return (
-        tests.join(answers.select("question_id", "answered", "answer"), "question_id")
-        .join(found, "question_id", "left")
-        .join(pages, "tester_page_id", "left")
+        skew_safe_join(replied.join(found, "question_id", "left"), pages, ["tester_page_id"], "left")
         .withColumns(words)
         .select(
             "question_id",

@@ -13,6 +13,7 @@ from quaymill.functions.dates import known_zone, local_date
 from quaymill.functions.ratios import is_true, share
 from quaymill.functions.text import normalized
 from quaymill.operators.conversations import is_booked, patient_sessions
+from quaymill.operators.joins import skew_safe_join
 from quaymill.operators.phrases import find_phrases, glossary_phrases
 
 CONVERSATION = ("conv_id", "org_id", "bot_release")
@@ -30,7 +31,8 @@ def slot_grounding(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
         .otherwise("grounded")
     )
     booked = patient_sessions(sessions).where(is_booked()).select(*CONVERSATION, "slot_id", "requested_ts").distinct()
-    return booked.join(slots, ["org_id", "slot_id"], "left").select(*CONVERSATION, "slot_start", verdict.alias("verdict"))
+    matched = skew_safe_join(booked, slots, ["org_id", "slot_id"], "left")
+    return matched.select(*CONVERSATION, "slot_start", verdict.alias("verdict"))
 
 
 def grounded_share(verdicts: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def unwritten_bookings(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The conversations that confirmed a booking which their clinic's calendar does not hold."""
     confirmed = patient_sessions(sessions).where(is_booked()).select(*CONVERSATION, "booking_id").distinct()
     written = calendar.select("org_id", "booking_id").distinct()
-    return confirmed.join(written, ["org_id", "booking_id"], "left_anti").select(*CONVERSATION)
+    return skew_safe_join(confirmed, written, ["org_id", "booking_id"], "left_anti").select(*CONVERSATION)
 
 
 def false_facts(sessions: DataFrame, glossary: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def false_facts(sessions: DataFrame, glossary: DataFrame) -> DataFrame:
         .select(*CONVERSATION, F.posexplode("claims").alias("position", "claim"))
         .select(*CONVERSATION, (F.col("position") + 1).alias("claim_no"), "claim.term", "claim.detail")
     )
-    return stated.withColumns(keys).join(facts, ["org_id", *keys], "left_anti").select(*stated.columns).distinct()
+    unverified = skew_safe_join(stated.withColumns(keys), facts, ["org_id", *keys], "left_anti")
+    return unverified.select(*stated.columns).distinct()
 
 
 def unverified_claims(sessions: DataFrame, calendar: DataFrame, glossary: DataFrame) -> DataFrame:

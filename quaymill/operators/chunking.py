@@ -83,7 +83,7 @@ def newer_revisions(pages: DataFrame, index: DataFrame) -> DataFrame:
     """The current revisions in ``pages`` that are newer than what the ``index`` rows were made from."""
     indexed = index.groupBy("page_id").agg(F.max("updated_at").alias("indexed_at"))
     is_newer = F.col("indexed_at").isNull() | (F.col("updated_at") > F.col("indexed_at"))
-    return current_revisions(pages.join(indexed, "page_id", "left").where(is_newer).drop("indexed_at"))
+    return current_revisions(pages).join(indexed, "page_id", "left").where(is_newer).drop("indexed_at")
 
 
 def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
+from quaymill.operators.joins import skew_safe_join
 from quaymill.sources.workspace import checkpointed, materialized
 
 SHINGLE_WORDS = 5
@@ -42,7 +43,7 @@ class PostTexts:
         )
         self._texts = materialized(shingled.withColumn("size", F.size("shingles"))).where(F.col("size") > 0)
         self._groups = self._texts.groupBy("digest").agg(F.min("post_id").alias("original"), F.count("*").alias("copies"))
-        self._members = self._texts.join(self._groups, "digest").select("post_id", "original", "copies")
+        self._members = skew_safe_join(self._texts, self._groups, ["digest"]).select("post_id", "original", "copies")
         repeats = self._members.where(F.col("post_id") != F.col("original")).select("post_id")
         self._originals = self._texts.join(materialized(repeats), "post_id", "left_anti")
 
@@ -70,15 +71,20 @@ class PostTexts:
             .withColumn("below", F.coalesce("duplicate_of", "post_id"))
             .where(F.col("leader") < F.col("below"))
         )
+        limits = unsettled.groupBy("bucket").agg(F.max("below").alias("limit"))
         rivals = (
-            followers.select("bucket", F.col("post_id").alias("other"))
-            .join(unsettled.groupBy("bucket").agg(F.max("below").alias("limit")), "bucket")
-            .where(F.col("other") < F.col("limit"))
+            skew_safe_join(followers, limits, ["bucket"])
+            .where(F.col("post_id") < F.col("limit"))
+            .select("bucket", F.col("post_id").alias("other"))
         )
         found_later = self._lowest_match(unsettled.join(rivals, "bucket").where(F.col("other") < F.col("below")))
-        lowest = found.unionByName(found_later).groupBy(F.col("post_id").alias("original"))
+        lowest = (
+            found.unionByName(found_later)
+            .groupBy(F.col("post_id").alias("original"))
+            .agg(F.min("duplicate_of").alias("duplicate_of"))
+        )
         return (
-            self._members.join(lowest.agg(F.min("duplicate_of").alias("duplicate_of")), "original", "left")
+            skew_safe_join(self._members, lowest, ["original"], "left")
             .select("post_id", F.coalesce("duplicate_of", "original").alias("duplicate_of"))
             .where(F.col("duplicate_of") < F.col("post_id"))
         )
@@ -122,7 +128,8 @@ class PostTexts:
         threshold = self.threshold
         camps = entries.groupBy("post_id").agg(F.min("leader").alias("camp"), F.collect_list("bucket").alias("buckets"))
         block = F.struct("camp", self._shard("post_id", "count").alias("shard")).alias("block")
-        placed = checkpointed(camps.join(camps.groupBy("camp").count(), "camp").select("post_id", block, "buckets"))
+        sized = skew_safe_join(camps, camps.groupBy("camp").count(), ["camp"])
+        placed = checkpointed(sized.select("post_id", block, "buckets"))
         touched = placed.select(F.explode("buckets").alias("bucket"), "block").distinct()
         tiles = (
             touched.toDF("bucket", "first")
@@ -164,7 +171,7 @@ class PostTexts:
 def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries of buckets that hold several posts, each with the bucket's lowest post as ``leader``."""
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("post_id").alias("leader"))
-    return materialized(entries.join(crowds.where(F.col("crowd") > 1), "bucket").drop("crowd"))
+    return materialized(skew_safe_join(entries, crowds.where(F.col("crowd") > 1), ["bucket"]).drop("crowd"))
 
 
 def _similar_pairs(tile: pa.Table, threshold: float) -> pa.Table:

@@ -64,9 +64,9 @@ def with_sales_history(days: DataFrame) -> DataFrame:
         "demand_next_7": timeseries.demand_forward("units_sold"),
         "demand_as_coded": timeseries.demand_as_coded("units_sold"),
     }
-    return timeseries.rolling_baseline(days.withColumns(windows), "units_sold").withColumns(
-        {"dow": day_of_week("date"), "trend": sales_trend(F.col("roll7_mean"), F.col("baseline"))}
-    )
+    # The median comes first: a later filter stops at the other windows instead of computing it all over again.
+    history = timeseries.rolling_baseline(days, "units_sold").withColumns(windows)
+    return history.withColumns({"dow": day_of_week("date"), "trend": sales_trend(F.col("roll7_mean"), F.col("baseline"))})
 
 
 def with_label(history: DataFrame, label_mode: LabelMode = "forward") -> DataFrame:

@@ -1,0 +1,17 @@
+"""Joins on keys of which one may hold much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that was aggregated by the same keys, letting Spark split a hot key.
+
+    Adaptive execution divides a hot key among tasks only if both sides come straight from a shuffle, and such an
+    aggregate would run inside the join's own stage. One more join key, derived from the others, prevents that. A
+    lookup that is small enough is still broadcast.
+    """
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

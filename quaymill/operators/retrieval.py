@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quaymill.functions.text import distinct_tokens, jaccard, tokens
 from quaymill.functions.vectors import Embedder, hashed_token_counts
 from quaymill.operators.chunking import CHUNK, chunk_text
+from quaymill.operators.joins import skew_safe_join
 from quaymill.operators.ordered import top_k
 from quaymill.operators.phrases import find_phrases, glossary_phrases
 from quaymill.operators.tiles import SCORE_DECIMALS, TILE_SIDE, TileScorer, cosine_scores, tiled_top_k
@@ -79,20 +80,19 @@ def keyword_search(
     texts = chunks.select(*CHUNK, "org_id", "product", tokens(chunk_text()).alias("words"))
     corpora = texts.groupBy("org_id").agg(F.count("*").alias("chunks"), F.avg(F.size("words")).alias("mean_length"))
     holders = texts.select("org_id", F.explode(F.array_distinct("words")).alias("term")).groupBy("org_id", "term").count()
-    weighted = (
-        questions.select("question_id", "org_id", "product", F.explode(distinct_tokens("text")).alias("term"))
-        .join(holders, ["org_id", "term"])
+    terms = questions.select("question_id", "org_id", "product", F.explode(distinct_tokens("text")).alias("term"))
+    known = (
+        skew_safe_join(terms, holders, ["org_id", "term"])
         .groupBy("question_id", "org_id", "product")
         .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("known"))
-        .join(corpora, "org_id")
-        .select(
-            "question_id",
-            "org_id",
-            "product",
-            "mean_length",
-            F.col("known.term").alias("terms"),
-            F.transform("known.count", lambda n: F.log(1 + (F.col("chunks") - n + 0.5) / (n + 0.5))).alias("rarities"),
-        )
+    )
+    weighted = skew_safe_join(known, corpora, ["org_id"]).select(
+        "question_id",
+        "org_id",
+        "product",
+        "mean_length",
+        F.col("known.term").alias("terms"),
+        F.transform("known.count", lambda n: F.log(1 + (F.col("chunks") - n + 0.5) / (n + 0.5))).alias("rarities"),
     )
     return _search(checkpointed(weighted), texts, _bm25_scores, k, by_product, tile_side)
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymill.operators.joins import skew_safe_join
 from quaymill.operators.latest import latest_values
 from quaymill.operators.timeseries import SERIES_DAY
 
@@ -49,13 +50,12 @@ def check_inventory(inventory: DataFrame, stores: DataFrame, skus: DataFrame) ->
 
 def _check_loads(feed: DataFrame, stores: DataFrame, skus: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     values = [name for name in feed.columns if name not in SERIES_DAY]
-    current = (
-        feed.groupBy(*SERIES_DAY)
-        .agg(*latest_values(values, "loaded_at"), F.count("*").alias("deliveries"))
-        .join(stores.select("store_id", F.lit(True).alias("store_listed")).distinct(), "store_id", "left")
-        .join(skus.select("sku_id", F.lit(True).alias("sku_listed")).distinct(), "sku_id", "left")
-    )
-    unlisted = {"unknown store": F.col("store_listed").isNull(), "unknown SKU": F.col("sku_listed").isNull()}
+    current = feed.groupBy(*SERIES_DAY).agg(*latest_values(values, "loaded_at"), F.count("*").alias("deliveries"))
+    unlisted = {}
+    for reason, listing, key in (("unknown store", stores, "store_id"), ("unknown SKU", skus, "sku_id")):
+        listed = listing.select(key).distinct().withColumn(f"{key}_listed", F.lit(True))
+        current = skew_safe_join(current, listed, [key], "left")
+        unlisted[reason] = F.isnull(f"{key}_listed")
     return _with_reason(current, {**faults, **unlisted}).select(*feed.columns, "deliveries", "reason")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymill.functions.dates import day_of
 from quaymill.functions.vectors import Embedder, hashed_token_counts
 from quaymill.operators.answering import AnswerWriter, answer_questions, daily_answer_counts, quote_best_answer
+from quaymill.operators.joins import skew_safe_join
 from quaymill.operators.retrieval import distinct_questions
 from quaymill.plans.faq.jobs import FaqIndex, build_index
 from quaymill.sources.readers import stream_table
@@ -27,7 +28,8 @@ def answer_batch(
 
     def answer(questions: DataFrame) -> DataFrame:
         questions = checkpointed(questions)
-        index = FaqIndex(spark, index_dir).chunks().join(questions.select("org_id").distinct(), "org_id", "left_semi")
+        asking = questions.select("org_id").distinct()
+        index = skew_safe_join(FaqIndex(spark, index_dir).chunks(), asking, ["org_id"], "left_semi")
         return answer_questions(questions, index, writer, embedder).withColumn("asked_on", day_of("asked_at"))
 
     ledger = DailyLedger(spark, f"{output_dir}/answers", f"{output_dir}/daily_counts", "question_id", "asked_on")
