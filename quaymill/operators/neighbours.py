@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import from_matrix, norm, to_matrix
 from quaymill.operators.ordered import top_k
-from quaymill.operators.tiles import best_in_tiles, cosine_scores, tiled_top_k
+from quaymill.operators.tiles import TopKSearch, cosine_scores
 from quaymill.sources.workspace import checkpointed, materialized
 
 DIRECTIONS_PER_DIGIT = 64
@@ -22,15 +22,17 @@ def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
 
 
 def approximate_neighbours(
-    vectors: DataFrame, k: int = 5, layouts: int = 12, cell_rows: int = 256, seed: int = 42
+    vectors: DataFrame, k: int = 5, layouts: int | None = None, cell_rows: int = 256, seed: int = 42
 ) -> DataFrame:
     """For each vector, ``k`` others with a high cosine, which is their exact ``score``.
 
     Each of several random layouts divides the sphere into cells of about ``cell_rows`` vectors, and a vector is
-    compared only with its cell mates, so the work per vector does not grow with the store. A cell that draws a
-    crowd is split at random. The rare vector that is left with under ``k`` mates is searched for exactly.
+    compared only with its cell mates. By default there is one more layout for each doubling of the store, which
+    keeps the scores above 90% of the best possible even for structureless vectors. A cell that draws a crowd is
+    split at random. The rare vector that is left with under ``k`` mates is searched for exactly.
     """
-    cells = _cells(F.col("embedding"), math.ceil(vectors.count() / cell_rows), layouts, seed)
+    wanted = math.ceil(vectors.count() / cell_rows)
+    cells = _cells(F.col("embedding"), wanted, layouts or wanted.bit_length() + 2, seed)
     located = checkpointed(vectors.select("vec_id", "embedding", cells.alias("cells")))
     placed = located.select("vec_id", "embedding", F.posexplode("cells").alias("layout", "cell"))
     crowds = placed.groupBy("layout", "cell").agg(F.ceil(F.count("*") / (4 * cell_rows)).alias("parts"))
@@ -38,14 +40,14 @@ def approximate_neighbours(
     tiled = placed.join(materialized(crowds.where(F.col("parts") > 1)), ["layout", "cell"], "left").select(
         "vec_id", "embedding", F.struct("layout", "cell", part.alias("part")).alias("tile")
     )
-    search = {"query_id": "vec_id", "item_ids": ["neighbour_id"], "scorer": cosine_scores, "k": k + 1, "above": -2.0}
-    found = checkpointed(_closest(best_in_tiles(tiled, _as_neighbours(tiled), **search), k))
+    search = TopKSearch("vec_id", ["neighbour_id"], cosine_scores, k + 1, above=-math.inf)
+    found = checkpointed(_closest(search.within_tiles(tiled, _as_neighbours(tiled)), k))
 
     lonely = vectors.join(found.where(F.col("hit_rank") == k), "vec_id", "left_anti")
     if lonely.isEmpty():
         return found
     asking, offered = (side.select("vec_id", "embedding", F.lit(0).alias("scope")) for side in (lonely, vectors))
-    exact = _closest(tiled_top_k(asking, _as_neighbours(offered), **search), k)
+    exact = _closest(search.within_scopes(asking, _as_neighbours(offered)), k)
     return found.join(lonely, "vec_id", "left_anti").unionByName(exact)
 
 

@@ -5,10 +5,10 @@
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from quaymill.operators.chunking import CHUNK, chunk_text
 from quaymill.operators.joins import skew_safe_join
 from quaymill.operators.ordered import top_k
 from quaymill.operators.phrases import find_phrases, glossary_phrases
-from quaymill.operators.tiles import SCORE_DECIMALS, TILE_SIDE, TileScorer, cosine_scores, tiled_top_k
+from quaymill.operators.tiles import SCORE_DECIMALS, TILE_SIDE, TileScorer, TopKSearch, cosine_scores
 from quaymill.sources.workspace import checkpointed
 
 PairScorer = Callable[[Column, Column, Column], Column]
@@ -49,7 +49,7 @@ def _search(
     asking = questions.withColumn("scope", own if by_product else whole)
     offered = chunks.withColumn("scope", F.explode(F.array_distinct(F.array(whole, own))) if by_product else whole)
     asking, offered = (side.drop("org_id", "product") for side in (asking, offered))
-    return tiled_top_k(asking, offered, "question_id", CHUNK, scorer, k, tile_side=tile_side)
+    return TopKSearch("question_id", CHUNK, scorer, k, tile_side=tile_side).within_scopes(asking, offered)
 
 
 def cosine_topk(
@@ -101,23 +101,26 @@ def _bm25_scores(chunks: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """Scores a tile through its postings: for each word, the chunks that hold it and how often."""
     texts = chunks["words"].combine_chunks()
     words, lengths = texts.flatten().dictionary_encode(), texts.value_lengths().to_numpy()
+    numbers = {word: number for number, word in enumerate(words.dictionary.to_pylist())}
     cells = words.indices.to_numpy().astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), lengths)
     cells, counts = np.unique(cells, return_counts=True)
-    posting_word, posting_chunk = np.divmod(cells, len(texts))
+    starts = np.searchsorted(cells, np.arange(len(numbers) + 1) * len(texts))
+
+    @cache
+    def postings(term: str, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
+        span = slice(starts[numbers[term]], starts[numbers[term] + 1])
+        holders, count = cells[span] % len(texts), counts[span]
+        damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths[holders] / mean_length)
+        return holders, (BM25_K1 + 1) * count / (count + damping)
 
     def score(questions: pa.Table) -> np.ndarray:
-        terms = questions["terms"].combine_chunks()
-        wanted = pc.index_in(terms.flatten(), words.dictionary).fill_null(-1).to_numpy()
-        starts, ends = np.searchsorted(posting_word, wanted), np.searchsorted(posting_word, wanted, "right")
-        term = np.repeat(np.arange(len(wanted)), ends - starts)
-        posting = np.arange(len(term)) + (ends - np.cumsum(ends - starts))[term]
-        question = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())[term]
-        chunk, count = posting_chunk[posting], counts[posting]
-        damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths / questions["mean_length"][0].as_py())
-        rarity = questions["rarities"].combine_chunks().flatten().to_numpy()[term]
-        gains = rarity * (BM25_K1 + 1) * count / (count + damping[chunk])
-        totals = np.bincount(question * len(texts) + chunk, gains, len(terms) * len(texts))
-        return totals.astype(np.float64, copy=False).reshape(len(terms), len(texts))
+        scores = np.zeros((len(questions), len(texts)))
+        for row, question in zip(scores, questions.select(["terms", "rarities", "mean_length"]).to_pylist()):
+            for term, rarity in zip(question["terms"], question["rarities"]):
+                if term in numbers:
+                    holders, weights = postings(term, question["mean_length"])
+                    row[holders] += rarity * weights
+        return scores
 
     return score
 

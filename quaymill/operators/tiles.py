@@ -6,10 +6,11 @@ one. A task scores its tile with array arithmetic and emits just ``k`` items per
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -20,8 +21,9 @@ from quaymill.sources.workspace import materialized
 TileScorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 """Given a tile's items, a function from some of its queries to their matrix of scores."""
 
-TILE_SIDE = 8192
-SCORES_AT_ONCE = 2**19
+TILE_SIDE = 4096
+SCORES_AT_ONCE = 2**17
+FOLD_COPIES_FROM_TILES = 256
 
 # Scores that agree to this many decimals are tied, so that the order of floating-point additions decides no rank.
 SCORE_DECIMALS = 9
@@ -36,102 +38,123 @@ def cosine_scores(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
         return vectors, np.where(norms > 0, norms, 1)
 
     item_vectors, item_norms = vectors_and_norms(items)
+    by_dimension = np.ascontiguousarray(item_vectors.T)
 
     def score(queries: pa.Table) -> np.ndarray:
         vectors, norms = vectors_and_norms(queries)
-        dots = vectors @ item_vectors.T
+        if np.count_nonzero(vectors) < vectors.size / 10:
+            dots = np.array([vector[used] @ by_dimension[used] for vector, used in zip(vectors, vectors != 0)])
+        else:
+            dots = vectors @ by_dimension
         return np.divide(dots, np.outer(norms, item_norms), out=dots)
 
     return score
 
 
-def tiled_top_k(
-    queries: DataFrame,
-    items: DataFrame,
-    query_id: str,
-    item_ids: Sequence[str],
-    scorer: TileScorer,
-    k: int,
-    above: float = 0.0,
-    tile_side: int = TILE_SIDE,
-) -> DataFrame:
-    """Each query's ``k`` best items with equal ``scope`` and a ``score`` over ``above``, ranked in ``hit_rank``.
+@dataclass(frozen=True)
+class TopKSearch:
+    """Finds each query's ``k`` best items that score over ``above``. Ties go to the lowest ``item_ids``.
 
-    Ties go to the lowest ``item_ids``. The ``scope`` column of both inputs is read twice.
+    Besides ids and ``scope`` or ``tile``, queries and items have only the non-null columns that ``scorer`` reads.
     """
-    queries, items = _assign_tiles(queries, items, query_id, item_ids, tile_side)
-    hits = best_in_tiles(queries, items, query_id, item_ids, scorer, k, above)
-    ranked = top_k(hits, [query_id], [F.desc("rounded"), *item_ids], k, "hit_rank")
-    return ranked.select(query_id, "hit_rank", *item_ids, "score")
-
-
-def best_in_tiles(
-    queries: DataFrame,
-    items: DataFrame,
-    query_id: str,
-    item_ids: Sequence[str],
-    scorer: TileScorer,
-    k: int,
-    above: float,
-) -> DataFrame:
-    """The ``k`` best items for each query in each ``tile``, with their ``score`` and that score ``rounded``."""
-    fields = [queries.schema[query_id], *[items.schema[name] for name in item_ids]]
-    schema = StructType(fields).add("score", DoubleType()).add("rounded", DoubleType()).toNullable()
-
-    def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        if not len(tile_queries) or not len(tile_items):
-            return pa.table({})
-        tile_items = tile_items.sort_by([(name, "ascending") for name in item_ids])
-        score = scorer(tile_items)
-        step = max(SCORES_AT_ONCE // len(tile_items), 1)
-        found = []
-        for start in range(0, len(tile_queries), step):
-            block = tile_queries.slice(start, step)
-            rows, columns, scores = _best_columns(score(block), k, above)
-            ids = [block[query_id].take(rows), *[tile_items[name].take(columns) for name in item_ids]]
-            found.append(pa.table([*ids, scores, scores.round(SCORE_DECIMALS)], names=schema.names))
-        return pa.concat_tables(found)
-
-    return queries.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(search, schema)
-
-
-def _best_columns(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of the ``k`` best scores of each row that are over ``above``; the leftmost if tied."""
-    remaining, rows = scores.round(SCORE_DECIMALS), np.arange(len(scores))
-    picks = []
-    for _ in range(min(k, scores.shape[1])):
-        picks.append(remaining.argmax(axis=1))
-        remaining[rows, picks[-1]] = -np.inf
-    rows, columns = np.tile(rows, len(picks)), np.concatenate(picks)
-    kept = scores[rows, columns] > above
-    return rows[kept], columns[kept], scores[rows, columns][kept]
-
-
-def _assign_tiles(
-    queries: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str], side: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both inputs with ``scope`` replaced by ``tile``, so that each query meets each item of its scope just once."""
-    sides = queries.select("scope", F.lit(True).alias("asks")).union(items.select("scope", F.lit(False)))
-    crowded = (
-        sides.groupBy("scope")
-        .agg(
-            F.greatest(F.ceil(F.count_if("asks") / side), F.lit(1)).alias("rows"),
-            F.greatest(F.ceil(F.count_if(~F.col("asks")) / side), F.lit(1)).alias("columns"),
-        )
-        .where(F.col("rows") * F.col("columns") > 1)
-    )
-    if crowded.isEmpty():
-        return queries.withColumnRenamed("scope", "tile"), items.withColumnRenamed("scope", "tile")
-    grids = materialized(crowded)
-
-    def spread(df: DataFrame, ids: Sequence[str], split: str, repeat: str) -> DataFrame:
-        return (
-            df.join(grids, "scope", "left")
-            .fillna(1, ["rows", "columns"])
-            .withColumn(split, F.pmod(F.xxhash64(*ids), F.col(split)))
-            .withColumn(repeat, F.explode(F.sequence(F.lit(0), F.col(repeat) - 1)))
-            .withColumn("tile", F.struct("scope", "rows", "columns"))
-            .drop("scope", "rows", "columns")
+
+    query_id: str
+    item_ids: Sequence[str]
+    scorer: TileScorer
+    k: int
+    above: float = 0.0
+    tile_side: int = TILE_SIDE
+
+    def within_scopes(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """The best items with the query's ``scope``, with their ``hit_rank`` and ``score``."""
+        grids = self._grids(queries, items)
+        if grids.isEmpty():
+            return self._ranked(queries.withColumnRenamed("scope", "tile"), items.withColumnRenamed("scope", "tile"))
+        grids = materialized(grids)
+        vast = grids.where(F.col("rows") * F.col("columns") >= FOLD_COPIES_FROM_TILES)
+        if vast.isEmpty():
+            return self._in_grids(queries, items, grids)
+        others, crowds = ([df.join(vast, "scope", how) for df in (queries, items)] for how in ("anti", "semi"))
+        return self._in_grids(*others, grids).unionByName(self._without_copies(*crowds))
+
+    def within_tiles(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """The best items for each query in each ``tile``, with their ``score`` and that score ``rounded``."""
+        fields = [queries.schema[self.query_id], *[items.schema[name] for name in self.item_ids]]
+        schema = StructType(fields).add("score", DoubleType()).add("rounded", DoubleType()).toNullable()
+
+        def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
+            if not len(tile_queries) or not len(tile_items):
+                return pa.table({})
+            tile_items = tile_items.sort_by([(name, "ascending") for name in self.item_ids])
+            score = self.scorer(tile_items)
+            step = max(SCORES_AT_ONCE // len(tile_items), 1)
+            found = []
+            for start in range(0, len(tile_queries), step):
+                block = tile_queries.slice(start, step)
+                rows, columns, scores = self._best(score(block))
+                ids = [block[self.query_id].take(rows), *[tile_items[name].take(columns) for name in self.item_ids]]
+                found.append(pa.table([*ids, scores, scores.round(SCORE_DECIMALS)], names=schema.names))
+            return pa.concat_tables(found).combine_chunks()
+
+        return queries.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(search, schema)
+
+    def _best(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, columns and values of the best scores of each row; the leftmost where they tie."""
+        remaining, rows = scores * 10.0**SCORE_DECIMALS, np.arange(len(scores))
+        np.rint(remaining, out=remaining)
+        picks = []
+        for _ in range(min(self.k, scores.shape[1])):
+            picks.append(remaining.argmax(axis=1))
+            remaining[rows, picks[-1]] = -np.inf
+        rows, columns = np.tile(rows, len(picks)), np.concatenate(picks)
+        kept = scores[rows, columns] > self.above
+        return rows[kept], columns[kept], scores[rows, columns][kept]
+
+    def _ranked(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        order = [F.desc("rounded"), *self.item_ids]
+        hits = top_k(self.within_tiles(queries, items), [self.query_id], order, self.k, "hit_rank")
+        return hits.select(self.query_id, "hit_rank", *self.item_ids, "score")
+
+    def _in_grids(self, queries: DataFrame, items: DataFrame, grids: DataFrame) -> DataFrame:
+        return self._ranked(
+            _spread(queries, grids, [self.query_id], split="rows", repeat="columns"),
+            _spread(items, grids, self.item_ids, split="columns", repeat="rows"),
         )
 
-    return spread(queries, [query_id], "rows", "columns"), spread(items, item_ids, "columns", "rows")
+    def _without_copies(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """Search equal queries once, and of equal items only the first ``k``, since no later one can win."""
+        queries = materialized(_with_digest(queries, [self.query_id]))
+        twins = queries.select(self.query_id, "digest")
+        firsts = materialized(top_k(queries, ["digest"], [self.query_id], 1, "copy"))
+        items = materialized(top_k(_with_digest(items, self.item_ids), ["digest"], self.item_ids, self.k, "copy"))
+        sides = [side.drop("digest", "copy") for side in (firsts, items)]
+        hits = self._in_grids(*sides, materialized(self._grids(*sides)))
+        by_digest = hits.join(firsts.select(self.query_id, "digest"), self.query_id).drop(self.query_id)
+        return twins.join(by_digest, "digest").drop("digest")
+
+    def _grids(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """The scopes that need more than one tile, with the number of ``rows`` and ``columns`` of their grid."""
+
+        def tiles(side: str) -> Column:
+            return F.greatest(F.ceil(F.count_if(F.col("side") == side) / self.tile_side), F.lit(1)).alias(side)
+
+        sides = queries.select("scope", F.lit("rows").alias("side")).union(items.select("scope", F.lit("columns")))
+        return sides.groupBy("scope").agg(tiles("rows"), tiles("columns")).where(F.col("rows") * F.col("columns") > 1)
+
+
+def _with_digest(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Add a 128-bit ``digest`` of everything in a row but its ids."""
+    content = [name for name in df.columns if name not in ids]
+    return df.withColumn("digest", F.struct(*[F.xxhash64(F.lit(half), *content).alias(half) for half in "ab"]))
+
+
+def _spread(df: DataFrame, grids: DataFrame, ids: Sequence[str], split: str, repeat: str) -> DataFrame:
+    """Deal rows out along one axis of their scope's grid and repeat them along the other, giving each a ``tile``."""
+    return (
+        df.join(grids, "scope", "left")
+        .fillna(1, ["rows", "columns"])
+        .withColumn(split, F.pmod(F.xxhash64(*ids), F.col(split)))
+        .withColumn(repeat, F.explode(F.sequence(F.lit(0), F.col(repeat) - 1)))
+        .withColumn("tile", F.struct("scope", "rows", "columns"))
+        .drop("scope", "rows", "columns")
+    )

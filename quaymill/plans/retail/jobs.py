@@ -14,7 +14,7 @@ from quaymill.operators.features import RetailFeeds, surge_features
 from quaymill.operators.incremental import StaleDays, series_spans, stale_stretches
 from quaymill.operators.sales import current_rows
 from quaymill.sources.readers import read_table, read_tables
-from quaymill.sources.tables import Table
+from quaymill.sources.tables import Table, gathered_by
 
 FEEDS = ("daily_sales", "inventory", "stores", "skus", "disasters")
 
@@ -78,7 +78,8 @@ def store_features(
 ) -> DataFrame:
     """Replace the stored feature table. A ``refreshable`` one is partitioned by date, at the cost of one shuffle."""
     table = Table(feeds.sales.sparkSession, table_dir, partition_by="date" if refreshable else None)
-    return table.replace(surge_features(feeds, label_mode)).read()
+    features = surge_features(feeds, label_mode)
+    return table.replace(gathered_by(features, "date") if refreshable else features).read()
 
 
 def refresh_features(
@@ -97,7 +98,8 @@ def refresh_features(
     stale = StaleDays(stretches, series_spans(new_sales, old_spans))
     if stale.dates:
         fresh = stale.only(surge_features(stale.feeds_needed(feeds), label_mode))
-        table.replace_partitions(fresh.unionByName(stale.without(table.read(stale.dates))), stale.dates)
+        rows = fresh.unionByName(stale.without(table.read(stale.dates)))
+        table.replace_partitions(gathered_by(rows, "date"), stale.dates)
     return table.read()
 
 

@@ -2,13 +2,14 @@
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymill.concurrency import run_together
 from quaymill.sources import files
 from quaymill.sources.schemas import require_schema, schema_of
 
-# Text formats carry no types, so a wrong header or a cell of the wrong type fails the read instead.
+# Text formats carry no types, so a wrong header or a mistyped value fails the read instead. In JSON, absent is null.
 # CSV follows RFC 4180: quotes are doubled, backslashes are plain text and a quoted cell may span lines.
 TEXT_FORMAT_OPTIONS = {
     "csv": {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "multiLine": True},
@@ -56,6 +57,12 @@ def read_texts(spark: SparkSession, data_dir: str, name: str, key: str) -> DataF
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files of the table ``name`` as they arrive in an input folder."""
     path = table_path(data_dir, name)
+    try:
+        require_schema(name, spark.read.parquet(path).schema)
+    except AnalysisException as error:
+        # A folder in which nothing has arrived yet has no schema to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -131,8 +131,7 @@ class Table(Versions):
         folder = self._new_folder(version)
         target = f"{self.path}/{folder}"
         if self.partition_by:
-            # Rebalancing gathers each partition into well-sized files and splits a large one over many tasks.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+            rows.write.partitionBy(self.partition_by).parquet(target)
             written = {name for name in files.list_names(self.spark, target) if "=" in name}
             added = [f"{folder}/{name}" for name in sorted(written)]
         else:
@@ -145,5 +144,10 @@ class Table(Versions):
         return self
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Rows arranged for a write to many partitions: few files for each, and a large one split over many tasks."""
+    return rows.hint("rebalance", column)
+
+
 def _partition_column(folder: str) -> str | None:
     return folder.partition("/")[2].partition("=")[0] or None

@@ -50,6 +50,27 @@ def test_cutting_a_crowded_organisation_into_tiles_changes_nothing(spark, tables
     assert_same_rows(hits, run_sql(statement, tables))
 
 
+@pytest.mark.parametrize(
+    "search, by_product, statement",
+    [(retrieval.cosine_topk, True, sql.PRODUCT_COSINE_HITS), (retrieval.keyword_search, False, sql.KEYWORD_HITS)],
+    ids=["cosine", "keyword"],
+)
+def test_folding_pasted_entries_and_equal_questions_changes_nothing(spark, tmp_path, search, by_product, statement):
+    draw = random.Random(12)
+
+    def sentence():
+        return " ".join(draw.choices("abcdef", k=draw.randrange(1, 4)))
+
+    def tags():
+        return {"org_id": 1 + (draw.random() < 0.05), "product": draw.choice([None, None, None, "", "lamp"])}
+
+    pages = [page(n, faq_html((sentence(), sentence()), ("a b", "pasted")), **tags()) for n in range(80)]
+    folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=[question(n, sentence(), **tags()) for n in range(200)])
+    index = jobs.build_index(spark, folder, folder)
+    hits = search(jobs.read_questions(spark, folder), index, by_product=by_product, tile_side=7)
+    assert_same_rows(hits, run_sql(statement, folder))
+
+
 def test_refresh_embeds_only_newer_revisions_and_ignores_late_old_ones(spark, tmp_path):
     def stamping(stamp):
         return lambda text: F.array(F.lit(stamp).cast("float"))

@@ -48,6 +48,12 @@ def test_exact_and_binned_metrics_against_all_pairs(spark, many_partitions):
     assert tuples(binned, "roc_auc", "average_precision") == [pytest.approx(truth, abs=1e-4)] * 2
 
 
+def test_scores_too_close_for_the_bins_are_measured_again(spark):
+    rows = [(month, 0.5 + step * n, int(n >= 60)) for month, step in ((None, 1e-12), (2, 1e-3)) for n in range(100)]
+    binned = metrics.binned_ranking_metrics(spark.createDataFrame(rows, "month int, score double, label int"), ["month"])
+    assert tuples(binned) == [(month, 40, 60, 1.0, 1.0) for month in (None, 2)]
+
+
 def test_a_sweep_carries_across_ranges(spark, many_partitions):
     sweep = Sweep(spark.range(200), "id")
     assert sweep.add_running_totals(total=F.col("id")) == {"total": sum(range(200))}

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quaymill.operators.features import surge_features
+from quaymill.operators.joins import skew_safe_join
 from quaymill.plans.clinic import queries as clinic
 from quaymill.plans.content import queries as content
 from quaymill.plans.retail import queries as retail
@@ -52,3 +53,14 @@ def test_effort_reads_only_the_times_of_turns(spark, tables, capsys):
     clinic.booking_effort_approx(spark, tables).explain("formatted")
     plan = capsys.readouterr().out
     assert "turns:array<struct<ts:timestamp_ntz>>" in plan and "IsNull(script_id)" in plan
+
+
+def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, -1, id) AS key")
+    joined = skew_safe_join(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in physical_plan(joined)

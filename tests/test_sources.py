@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quaymill.operators.publishing import check_sheet_dates
 from quaymill.sources import workspace
-from quaymill.sources.readers import load_table
+from quaymill.sources.readers import load_table, read_table, stream_table
 from quaymill.sources.schemas import SchemaError
 from quaymill.sources.sheet import read_sheet_csv, write_sheet_csv
 from quaymill.sources.tables import Table
@@ -24,9 +24,16 @@ def test_every_format_round_trips(spark, tmp_path, format):
 
 def test_missing_and_mistyped_columns_fail(spark, tmp_path):
     skus = frame(spark, "skus", [sku(1)]).drop("brand").withColumn("unit_size", F.lit("six"))
-    skus.write.parquet(str(tmp_path / "skus"))
+    skus.write.parquet(str(tmp_path / "skus.parquet"))
     with pytest.raises(SchemaError, match="brand is missing; column unit_size is string, not bigint"):
-        load_table(spark, "skus", str(tmp_path / "skus"))
+        read_table(spark, str(tmp_path), "skus")
+    with pytest.raises(SchemaError):
+        stream_table(spark, str(tmp_path), "skus")
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "skus.parquet").mkdir()
+    assert stream_table(spark, str(tmp_path), "skus").isStreaming
 
 
 @pytest.mark.parametrize("files", [1, 30])
