@@ -27,8 +27,13 @@ def month_start(when: Column | str) -> Column:
     return F.trunc(day_of(when), "month")
 
 
+def months_of(dates: Iterable[dt.date]) -> set[dt.date]:
+    """The values of ``month_start`` for some known dates."""
+    return {date.replace(day=1) for date in dates}
+
+
 def days_between(first: Column, last: Column) -> Column:
-    """The dates from ``first`` to ``last`` inclusive; null if either is missing or they are the wrong way round."""
+    """The dates from ``first`` to ``last`` inclusive; null if either is missing or ``last`` comes first."""
     return F.when(first <= last, F.sequence(first, last))
 
 

@@ -22,7 +22,8 @@ def hashed_token_counts(text: Column) -> Column:
     @F.arrow_udf("array<float>")
     def count(texts: pa.Array) -> pa.Array:
         words = texts.flatten().dictionary_encode()
-        places = [hashlib.md5(word.encode(), usedforsecurity=False).digest()[0] for word in words.dictionary.to_pylist()]
+        vocabulary = words.dictionary.to_pylist()
+        places = [hashlib.md5(word.encode(), usedforsecurity=False).digest()[0] for word in vocabulary]
         rows = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
         counts = np.zeros((len(texts), HASHED_DIMENSIONS), np.float32)
         np.add.at(counts, (rows, np.array(places, np.intp)[words.indices.to_numpy()]), 1)

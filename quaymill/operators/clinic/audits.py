@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from quaymill.functions.dates import known_zone, local_date
 from quaymill.functions.ratios import is_true, share
 from quaymill.functions.text import normalized
-from quaymill.operators.conversations import is_booked, patient_sessions
-from quaymill.operators.joins import skew_safe_join
-from quaymill.operators.phrases import find_phrases, glossary_phrases
+from quaymill.operators.clinic.conversations import is_booked, patient_sessions
+from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.phrases import find_phrases, glossary_phrases
 
 CONVERSATION = ("conv_id", "org_id", "bot_release")
 MIN_CONFIDENCE = 0.5
@@ -122,7 +122,8 @@ def hallucination_audit(sessions: DataFrame, calendar: DataFrame, glossary: Data
     """The conversations with any of the five known failures, a flag for each and the number of ``findings``."""
     reported = patient_sessions(sessions).where("safety_flag").select(*CONVERSATION)
     not_handed_over = route_intents(sessions, glossary).where((F.col("reason") == "clinical") & F.col("missed"))
-    last_dates = resolve_relative_dates(sessions).groupBy(*CONVERSATION).agg(F.max_by("agrees", "turn_no").alias("agrees"))
+    dates = resolve_relative_dates(sessions)
+    last_dates = dates.groupBy(*CONVERSATION).agg(F.max_by("agrees", "turn_no").alias("agrees"))
     failures = {
         "invented_slot": slot_grounding(sessions, calendar).where(F.col("verdict") == "no_slot"),
         "unwritten_booking": unwritten_bookings(sessions, calendar),

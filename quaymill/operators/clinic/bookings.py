@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import epoch_microseconds, from_epoch_microseconds
 from quaymill.functions.ratios import is_true, share
-from quaymill.operators.ordered import Sweep
+from quaymill.operators.common.ordered import Sweep
 
 BOOKING = ("slot_id", "booking_id")
 LIVE_COLUMNS = (*BOOKING, "resource_id", "start_ts", "end_ts")
@@ -53,7 +53,10 @@ def double_bookings(live: DataFrame) -> DataFrame:
     filed = live.withColumn("grid", 3 * F.floor(F.log2(length) / 3).cast("int"))
     booking = F.struct("booking_id", "slot_id", "start_ts", "end_ts")
     held = filed.select(
-        "resource_id", "grid", F.explode(F.sequence(cell("start_ts"), cell("end_ts"))).alias("cell"), booking.alias("held")
+        "resource_id",
+        "grid",
+        F.explode(F.sequence(cell("start_ts"), cell("end_ts"))).alias("cell"),
+        booking.alias("held"),
     )
     starting = (
         live.withColumn("grids", filed.agg(F.collect_set("grid")).scalar())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import day_of, month_start
 from quaymill.functions.ratios import is_true, share
-from quaymill.operators.ordered import Sweep, exact_medians
+from quaymill.operators.common.ordered import Sweep, exact_medians
 from quaymill.sources.workspace import checkpointed
 
 # Outcomes that leave the patient with a visit, and outcomes in which the bot did what was asked.
@@ -115,7 +115,9 @@ def booking_effort(sessions: DataFrame, by: Sequence[str] = ("org_id",)) -> Data
     )
 
 
-def estimate_booking_effort(sessions: DataFrame, by: Sequence[str] = ("bot_release",), accuracy: int = 2000) -> DataFrame:
+def estimate_booking_effort(
+    sessions: DataFrame, by: Sequence[str] = ("bot_release",), accuracy: int = 2000
+) -> DataFrame:
     """Typical and slow effort of timed bookings, from mergeable sketches with a rank error of ``1 / accuracy``."""
     seconds = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
     return (

@@ -44,7 +44,8 @@ class Sweep:
     def add_next_value(self, name: str, value: Column) -> None:
         """Add the first non-null integer ``value`` at or after each row."""
         self._rows = self._rows.withColumn("_row", F.row_number().over(self._window))
-        firsts = [row.get(name) for row in self._by_range(F.min_by(value, F.when(value.isNotNull(), F.col("_row"))).alias(name))]
+        first = F.min_by(value, F.when(value.isNotNull(), F.col("_row"))).alias(name)
+        firsts = [row.get(name) for row in self._by_range(first)]
         ahead = list(accumulate(firsts[:0:-1], lambda later, own: later if own is None else own))[::-1]
         backwards = Window.partitionBy("_range").orderBy(F.desc("_row")).rowsBetween(Window.unboundedPreceding, 0)
         found = F.coalesce(F.last(value, ignorenulls=True).over(backwards), _for_range([*ahead, None]))

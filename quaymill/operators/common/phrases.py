@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let, normalized, tokens
-from quaymill.operators.joins import skew_safe_join
+from quaymill.operators.common.joins import skew_safe_join
 
 MASKS = 4
 
@@ -37,7 +37,8 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
     def runs(text_words: Column) -> Column:
         def run(start: Column, length: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, start + length - 1), lambda at: F.get(text_words, at)), " ")
+            positions = F.sequence(start, start + length - 1)
+            return F.array_join(F.transform(positions, lambda at: F.get(text_words, at)), " ")
 
         starts = F.array_compact(F.transform(text_words, lambda word, at: F.when(may_open(word), at)))
         return F.flatten(F.transform(starts, lambda start: F.transform("lengths", lambda length: run(start, length))))

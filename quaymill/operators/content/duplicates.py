@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
-from quaymill.operators.joins import skew_safe_join
+from quaymill.operators.common.joins import skew_safe_join
 from quaymill.sources.workspace import checkpointed, materialized
 
 SHINGLE_WORDS = 5
@@ -42,7 +42,9 @@ class PostTexts:
             text.shingles(F.col("words"), shingle_words).alias("shingles"),
         )
         self._texts = materialized(shingled.withColumn("size", F.size("shingles"))).where(F.col("size") > 0)
-        self._groups = self._texts.groupBy("digest").agg(F.min("post_id").alias("original"), F.count("*").alias("copies"))
+        self._groups = self._texts.groupBy("digest").agg(
+            F.min("post_id").alias("original"), F.count("*").alias("copies")
+        )
         self._members = skew_safe_join(self._texts, self._groups, ["digest"]).select("post_id", "original", "copies")
         repeats = self._members.where(F.col("post_id") != F.col("original")).select("post_id")
         self._originals = self._texts.join(materialized(repeats), "post_id", "left_anti")
@@ -107,7 +109,8 @@ class PostTexts:
 
     def _lowest_match(self, candidates: DataFrame) -> DataFrame:
         """Per ``post_id``, the lowest ``other`` among its candidates that is similar enough."""
-        own, others = (self._texts.select("post_id", "shingles").toDF(name, f"{name}_runs") for name in ("post_id", "other"))
+        runs = self._texts.select("post_id", "shingles")
+        own, others = (runs.toDF(name, f"{name}_runs") for name in ("post_id", "other"))
         matches = F.when(text.jaccard("post_id_runs", "other_runs") >= self.threshold, F.col("other"))
         return (
             candidates.select("post_id", "other")
@@ -153,7 +156,9 @@ class PostTexts:
         pairs = similar.union(copied.select("original", "original", F.lit(1.0)))
         ones = self._members.select(F.col("original").alias("post_a"), F.col("post_id").alias("one"))
         others = self._members.select(
-            F.col("original").alias("post_b"), self._shard("post_id", "copies").alias("shard"), F.col("post_id").alias("other")
+            F.col("original").alias("post_b"),
+            self._shard("post_id", "copies").alias("shard"),
+            F.col("post_id").alias("other"),
         )
         # A large group of copies is split into shards, so that many tasks share the listing of its pairs.
         return (
@@ -193,12 +198,14 @@ def _similar_pairs(tile: pa.Table, threshold: float) -> pa.Table:
     similarity = overlap / (np.add.outer(sizes[in_first], sizes[in_second]) - overlap)
     close = similarity >= threshold
     rows, columns = np.nonzero(np.triu(close, 1) if in_first.all() else close)
-    return pa.table({"post_a": ids[in_first][rows], "post_b": ids[in_second][columns], "similarity": similarity[rows, columns]})
+    pairs = [ids[in_first][rows], ids[in_second][columns], similarity[rows, columns]]
+    return pa.table(pairs, names=["post_a", "post_b", "similarity"])
 
 
 def _minhash_bands(shingles: Column, seed: int) -> Column:
     """One key per band of a non-empty set's MinHash signature (Broder 1997)."""
-    shuffles, mixers = np.random.default_rng(seed).integers(2**64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
+    random = np.random.default_rng(seed)
+    shuffles, mixers = random.integers(2**64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
 
     def band_keys(runs: np.ndarray) -> np.ndarray:
         pieces = np.array_split(runs.view(np.uint64), len(runs) // RUNS_AT_ONCE + 1)

@@ -13,9 +13,13 @@ from quaymill.functions.text import fill_template, has_text
 Writer = Callable[[str | None, str, str], str]
 """Writes a post given its category, topic and prompt."""
 
+Host = Callable[[Column, Column, Column], Column]
+"""Given a document's id, title and body, a struct with its link as ``text`` or the ``error`` of a refusal."""
+
 # The writing prompt, and the placeholder post used when no model is plugged in.
 WRITING_PROMPT = (
-    "Write a ~700-word blog post. Category: {category}. Topic: {topic}. Include a title, intro, 3-4 sections, conclusion."
+    "Write a ~700-word blog post. Category: {category}. Topic: {topic}. "
+    "Include a title, intro, 3-4 sections, conclusion."
 )
 PLACEHOLDER_POST = "# {topic}\n\n[{category}] Full ~700 word blog body here..."
 
@@ -35,6 +39,25 @@ def model_writer(model: LanguageModel) -> Writer:
     return lambda category, topic, prompt: model(prompt)
 
 
+def table_host(doc_id: Column, title: Column, body: Column) -> Column:
+    """The default host, which needs no service: the link names the row of the stored documents table."""
+    refusal = F.when(F.length(title) > MAX_TITLE_LENGTH, f"the title is over {MAX_TITLE_LENGTH} characters long")
+    return F.struct(F.concat(F.lit("doc://"), doc_id).alias("text"), refusal.alias("error"))
+
+
+def service_host(upload: Callable[[str, str, str], str]) -> Host:
+    """A host that gets each link from ``upload(doc_id, title, body)``. A retry repeats the call with the same id."""
+
+    def upload_draft(doc_id: str, title: str, body: str | None) -> str | None:
+        if not body:
+            return None
+        if not (link := upload(doc_id, title, body)):
+            raise ValueError("the service gave no link")
+        return link
+
+    return lambda doc_id, title, body: call_backend(upload_draft, doc_id, title, body)
+
+
 def check_sheet_dates(sheet: DataFrame) -> DataFrame:
     """Add ``updated_on``, the date that a row names, and ``bad_date`` where it has text that is no such date."""
     return sheet.withColumn("updated_on", parse_sheet_date(F.col("updated_date"))).withColumn(
@@ -74,25 +97,30 @@ def generate_drafts(prompts: DataFrame, writer: Writer = placeholder_writer) ->
     )
 
 
-def document_link() -> Column:
-    """The key of a sheet row's document in the store. It is the same in every run, which makes reruns harmless."""
-    return F.concat(F.lit("doc://"), F.sha2(F.concat_ws(":", "row_index", "topic"), 256))
+def document_id() -> Column:
+    """The key of a sheet row's document. It is the same in every run, which makes reruns harmless."""
+    return F.sha2(F.concat_ws(":", "row_index", "topic"), 256)
 
 
-def draft_outcomes(drafts: DataFrame, max_title_length: int = MAX_TITLE_LENGTH) -> DataFrame:
+def host_drafts(drafts: DataFrame, host: Host = table_host) -> DataFrame:
     """Each draft's ``status``, with the ``stage`` and ``error`` of a failure or the ``link`` of a success."""
-    refused = has_text("draft") & (F.length("topic") > max_title_length)
+    refused = has_text("draft") & F.col("hosted.error").isNotNull()
     stage = F.when(F.col("failed"), "write").when(refused, "doc")
     status = F.when(stage.isNotNull(), "failed").when(has_text("draft"), "completed").otherwise("skipped")
-    error = F.when(refused, f"doc: the title is over {max_title_length} characters long").otherwise(F.col("error"))
-    link = F.when(status == "completed", document_link())
-    return drafts.withColumns({"status": status, "stage": stage, "error": error, "link": link}).drop("failed")
+    error = F.when(refused, F.concat(F.lit("doc: "), "hosted.error")).otherwise(F.col("error"))
+    link = F.when(status == "completed", F.col("hosted.text"))
+    return (
+        drafts.withColumn("doc_id", document_id())
+        .withColumn("hosted", host(F.col("doc_id"), F.col("topic"), F.col("draft")))
+        .withColumns({"status": status, "stage": stage, "error": error, "link": link})
+        .drop("failed", "hosted")
+    )
 
 
 def as_documents(outcomes: DataFrame) -> DataFrame:
-    """The completed drafts as rows of the document store."""
+    """The completed drafts as rows of the documents table."""
     completed = outcomes.where(F.col("status") == "completed")
-    return completed.select("row_index", F.col("topic").alias("title"), F.col("draft").alias("body"), "link")
+    return completed.select("doc_id", "row_index", F.col("topic").alias("title"), F.col("draft").alias("body"), "link")
 
 
 def error_ledger(outcomes: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def groundedness(posts: DataFrame, run_length: int = 3, threshold: float = 0.5)
         )
 
     side = F.sqrt("statements").cast("int") + 1
-    blocks = F.transform(F.sequence(F.lit(0), side - 1), lambda n: F.transform(F.slice("_said", n * side + 1, side), runs))
+    starts = F.sequence(F.lit(1), side * side, side)
+    blocks = F.transform(starts, lambda start: F.transform(F.slice("_said", start, side), runs))
     supported = F.aggregate(blocks, F.lit(0), lambda total, block: total + supported_in(block))
     return (
         posts.withColumns({"_said": statements, "_source_runs": runs(F.col("source_text"))})

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
-from quaymill.operators.logistic import LogisticModel
-from quaymill.operators.quality import is_audited
+from quaymill.operators.common.logistic import LogisticModel
+from quaymill.operators.content.quality import is_audited
 from quaymill.sources.workspace import materialized
 
 

@@ -10,11 +10,11 @@ from quaymill.functions import text
 from quaymill.functions.backends import LanguageModel, call_backend
 from quaymill.functions.ratios import is_true, ratio_or_zero
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators import retrieval
-from quaymill.operators.chunking import CHUNK
-from quaymill.operators.joins import skew_safe_join
-from quaymill.operators.retrieval import PairScorer, question_overlap
-from quaymill.operators.tiles import SCORE_DECIMALS
+from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.faq import retrieval
+from quaymill.operators.faq.chunking import CHUNK
+from quaymill.operators.faq.retrieval import PairScorer, question_overlap
+from quaymill.operators.faq.tiles import SCORE_DECIMALS
 from quaymill.sources.workspace import checkpointed
 
 AnswerWriter = Callable[[Column, Column], Column]
@@ -123,7 +123,7 @@ def answer_with_refinements(
     threshold: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """``answer_questions`` with synonym expansion, the product filter, hybrid search and reranking."""
-    expanded = retrieval.expand_queries(questions.select("question_id", "org_id", "product", "asked_at", "text"), glossary)
+    expanded = retrieval.expand_queries(questions.drop("tester_page_id", "tester_reply"), glossary)
     asked = checkpointed(expanded)
     searched = asked.withColumn("text", F.array_join("terms", " "))
     vector_hits, keyword_hits = run_together(

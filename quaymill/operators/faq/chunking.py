@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quaymill.functions.html import html_to_text
 from quaymill.functions.text import tokens
 from quaymill.functions.vectors import Embedder, hashed_token_counts, norm
-from quaymill.operators.latest import latest_rows
+from quaymill.operators.common.latest import latest_rows
 
 CHUNK = ("page_id", "pair_no")
 CHUNK_CONTENT = ("org_id", "product", "question", "answer")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import distinct_tokens, jaccard, overlap
-from quaymill.operators.chunking import CHUNK
-from quaymill.operators.logistic import LogisticModel
+from quaymill.operators.common.logistic import LogisticModel
+from quaymill.operators.faq.chunking import CHUNK
 
 INPUTS = (
     "fused_rank",

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import from_matrix, norm, to_matrix
-from quaymill.operators.ordered import top_k
-from quaymill.operators.tiles import TopKSearch, cosine_scores
+from quaymill.operators.common.ordered import top_k
+from quaymill.operators.faq.tiles import TopKSearch, cosine_scores
 from quaymill.sources.workspace import checkpointed, materialized
 
 DIRECTIONS_PER_DIGIT = 64
@@ -17,7 +17,8 @@ DIRECTIONS_PER_DIGIT = 64
 
 def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
     """The vectors with exactly ``dimensions`` finite entries, not all zero, each with its ``norm``."""
-    measured = rows.where(F.size("embedding") == dimensions).select("vec_id", "embedding", norm("embedding").alias("norm"))
+    sized = rows.where(F.size("embedding") == dimensions)
+    measured = sized.select("vec_id", "embedding", norm("embedding").alias("norm"))
     return measured.where((F.col("norm") > 0) & (F.col("norm") < math.inf))
 
 

@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymill.concurrency import run_together
 from quaymill.functions.text import distinct_tokens, jaccard, tokens
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators.chunking import CHUNK, chunk_text
-from quaymill.operators.joins import skew_safe_join
-from quaymill.operators.ordered import top_k
-from quaymill.operators.phrases import find_phrases, glossary_phrases
-from quaymill.operators.tiles import SCORE_DECIMALS, TILE_SIDE, TileScorer, TopKSearch, cosine_scores
+from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.ordered import top_k
+from quaymill.operators.common.phrases import find_phrases, glossary_phrases
+from quaymill.operators.faq.chunking import CHUNK, chunk_text
+from quaymill.operators.faq.tiles import SCORE_DECIMALS, TILE_SIDE, TileScorer, TopKSearch, cosine_scores
 from quaymill.sources.workspace import checkpointed
 
 PairScorer = Callable[[Column, Column, Column], Column]
@@ -79,7 +80,8 @@ def keyword_search(
     """The ``k`` chunks with the highest BM25 score, by the word statistics of the whole organisation."""
     texts = chunks.select(*CHUNK, "org_id", "product", tokens(chunk_text()).alias("words"))
     corpora = texts.groupBy("org_id").agg(F.count("*").alias("chunks"), F.avg(F.size("words")).alias("mean_length"))
-    holders = texts.select("org_id", F.explode(F.array_distinct("words")).alias("term")).groupBy("org_id", "term").count()
+    postings = texts.select("org_id", F.explode(F.array_distinct("words")).alias("term"))
+    holders = postings.groupBy("org_id", "term").count()
     terms = questions.select("question_id", "org_id", "product", F.explode(distinct_tokens("text")).alias("term"))
     known = (
         skew_safe_join(terms, holders, ["org_id", "term"])
@@ -139,6 +141,12 @@ def hybrid_search(keyword_hits: DataFrame, vector_hits: DataFrame, k: int = TOP_
     return ranked.select("question_id", "hit_rank", *CHUNK, "score", "keyword_score", "vector_score")
 
 
+def fused_hits(questions: DataFrame, index: DataFrame, embedder: Embedder = hashed_token_counts) -> DataFrame:
+    """The keyword and the vector search of each question, run side by side and fused."""
+    searches = (lambda: keyword_search(questions, index), lambda: cosine_topk(questions, index, embedder=embedder))
+    return hybrid_search(*run_together(questions.sparkSession, *searches))
+
+
 def question_overlap(asked: Column, question: Column, answer: Column) -> Column:
     """The default pair scorer, which needs no model: the share of words common to the two questions."""
     return F.coalesce(jaccard(distinct_tokens(asked), distinct_tokens(question)), F.lit(0.0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from quaymill.functions.vectors import to_matrix
-from quaymill.operators.ordered import top_k
+from quaymill.operators.common.ordered import top_k
 from quaymill.sources.workspace import materialized
 
 TileScorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
@@ -85,6 +85,7 @@ class TopKSearch:
         def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
             if not len(tile_queries) or not len(tile_items):
                 return pa.table({})
+            tile_queries = tile_queries.sort_by(self.query_id)
             tile_items = tile_items.sort_by([(name, "ascending") for name in self.item_ids])
             score = self.scorer(tile_items)
             step = max(SCORES_AT_ONCE // len(tile_items), 1)

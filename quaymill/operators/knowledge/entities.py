@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymill.operators.chunking import CHUNK
-from quaymill.operators.graph import PAIR
-from quaymill.operators.phrases import find_phrases, glossary_phrases
+from quaymill.operators.common.phrases import find_phrases, glossary_phrases
+from quaymill.operators.faq.chunking import CHUNK
+from quaymill.operators.knowledge.graph import PAIR
 
 
 def glossary_entities(glossary: DataFrame) -> DataFrame:

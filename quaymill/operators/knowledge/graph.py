@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymill.operators import small_graphs
-from quaymill.operators.ordered import top_k
-from quaymill.operators.small_graphs import SMALL_GRAPH_ROWS
+from quaymill.operators.common.ordered import top_k
+from quaymill.operators.knowledge import small_graphs
+from quaymill.operators.knowledge.small_graphs import SMALL_GRAPH_ROWS
 from quaymill.sources.workspace import checkpointed
 
 PAIR = ("org_id", "entity_a", "entity_b")
@@ -145,7 +145,8 @@ def _groups_by_joins(edges: DataFrame) -> DataFrame:
     links = both_ways(edges)
     groups = None
     for step in itertools.count():
-        lowest = F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in links.columns[1:]])
+        ends = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in ("entity", "neighbour")]
+        lowest = F.least(*ends)
         merges = checkpointed(links.groupBy("org_id", "entity").agg(F.min(lowest)["name"].alias("group")))
         groups = merges if groups is None else _renamed(groups, "group", merges)
         moved = _renamed(_renamed(links, "entity", merges), "neighbour", merges)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quaymill.functions import text
 from quaymill.functions.backends import LanguageModel, call_backend
-from quaymill.operators.graph import PAIR, connected_groups, describe_groups
-from quaymill.operators.ordered import top_k
+from quaymill.operators.common.ordered import top_k
+from quaymill.operators.knowledge.graph import PAIR, connected_groups, describe_groups
 from quaymill.sources.workspace import checkpointed
 
 Extractor = Callable[[Column], Column]
@@ -83,7 +83,8 @@ def extract_relationships(documents: DataFrame, extractor: Extractor = pattern_e
 def summarise_groups(relationships: DataFrame, summariser: Summariser = keep_digest, k: int = 10) -> DataFrame:
     """A ``summary`` of each connected group of entities, from its leaders and its ``k`` best-attested facts."""
     edges = checkpointed(
-        relationships.withColumns({"entity_a": F.least("subject", "object"), "entity_b": F.greatest("subject", "object")})
+        relationships.withColumn("entity_a", F.least("subject", "object"))
+        .withColumn("entity_b", F.greatest("subject", "object"))
         .groupBy(*PAIR)
         .agg(F.sum("mentions").alias("weight"), F.min("page_id").alias("page_id"))
     )

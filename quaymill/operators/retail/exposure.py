@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import days_between
 from quaymill.functions.retail import scale_units
-from quaymill.operators.alerts import distinct_events, stores_near_events, with_trading_period
-from quaymill.operators.latest import latest_rows
-from quaymill.operators.sales import current_rows, daily_series, locate_sales
-from quaymill.operators.timeseries import SERIES, SERIES_DAY, rolling_baseline
+from quaymill.operators.common.latest import latest_rows
+from quaymill.operators.retail.alerts import distinct_events, stores_near_events, with_trading_period
+from quaymill.operators.retail.sales import current_rows, daily_series, locate_sales
+from quaymill.operators.retail.timeseries import SERIES, SERIES_DAY, rolling_baseline
 
 # Relief goods, and how far a disaster moves their demand.
 RELIEF_CATEGORIES = ("water", "battery", "medicine")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import day_of_week
 from quaymill.functions.retail import LabelMode, sales_trend, stock_cover_days, surge_flag
-from quaymill.operators import alerts, timeseries
-from quaymill.operators.exposure import relief_skus
-from quaymill.operators.sales import daily_series, join_metadata
-from quaymill.operators.timeseries import SERIES, SERIES_DAY
+from quaymill.operators.retail import alerts, timeseries
+from quaymill.operators.retail.exposure import relief_skus
+from quaymill.operators.retail.sales import daily_series, join_metadata
+from quaymill.operators.retail.timeseries import SERIES, SERIES_DAY
 
 # The model's inputs, in the column order of the feature table.
 NUMERIC_INPUTS = (
@@ -66,7 +66,8 @@ def with_sales_history(days: DataFrame) -> DataFrame:
     }
     # The median comes first: a later filter stops at the other windows instead of computing it all over again.
     history = timeseries.rolling_baseline(days, "units_sold").withColumns(windows)
-    return history.withColumns({"dow": day_of_week("date"), "trend": sales_trend(F.col("roll7_mean"), F.col("baseline"))})
+    trend = sales_trend(F.col("roll7_mean"), F.col("baseline"))
+    return history.withColumns({"dow": day_of_week("date"), "trend": trend})
 
 
 def with_label(history: DataFrame, label_mode: LabelMode = "forward") -> DataFrame:

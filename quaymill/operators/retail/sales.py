@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from quaymill.functions.dates import month_start
 from quaymill.functions.ratios import is_true
 from quaymill.functions.retail import revenue, scale_units, stockout_flag
-from quaymill.operators.latest import latest_rows, latest_values
-from quaymill.operators.timeseries import SERIES, SERIES_DAY, calendar_spine, trim_series
+from quaymill.operators.common.latest import latest_rows, latest_values
+from quaymill.operators.retail.timeseries import SERIES, SERIES_DAY, calendar_spine, trim_series
 
 SALE_VALUES = ("units_sold", "revenue", "promo_flag", "price")
 STOCK_VALUES = ("on_hand_units", "incoming_units", "stockouts")

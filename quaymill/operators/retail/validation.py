@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymill.operators.joins import skew_safe_join
-from quaymill.operators.latest import latest_values
-from quaymill.operators.timeseries import SERIES_DAY
+from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.latest import latest_values
+from quaymill.operators.retail.timeseries import SERIES_DAY
 
 
 def check_stores(stores: DataFrame) -> DataFrame:

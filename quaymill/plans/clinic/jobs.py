@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymill.operators import audits, conversations
+from quaymill.operators.clinic import audits, conversations
 from quaymill.sources.readers import read_table, read_tables
 from quaymill.sources.tables import Table
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymill.operators import audits, bookings, conversations
+from quaymill.operators.clinic import audits, bookings, conversations
 from quaymill.plans.clinic import jobs
 from quaymill.sources.readers import read_table, read_tables
 from quaymill.sources.workspace import scratch_folder
@@ -27,7 +27,8 @@ def slot_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_grounding_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each clinic's completed bookings whose slot was real and right."""
-    return audits.grounded_share(audits.slot_grounding(*read_tables(spark, data_dir, "chat_sessions", "clinic_calendar")))
+    sessions, calendar = read_tables(spark, data_dir, "chat_sessions", "clinic_calendar")
+    return audits.grounded_share(audits.slot_grounding(sessions, calendar))
 
 
 def booking_effort(spark: SparkSession, data_dir: str) -> DataFrame:

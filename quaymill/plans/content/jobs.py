@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
-from quaymill.operators import publishing, quality
-from quaymill.operators.duplicates import PostTexts
-from quaymill.operators.publishing import Writer, placeholder_writer
-from quaymill.operators.quality import Judge, measure_judge
-from quaymill.operators.verdicts import learn_verdicts
+from quaymill.operators.content import publishing, quality
+from quaymill.operators.content.duplicates import PostTexts
+from quaymill.operators.content.publishing import Host, Writer, placeholder_writer, table_host
+from quaymill.operators.content.quality import Judge, measure_judge
+from quaymill.operators.content.verdicts import learn_verdicts
 from quaymill.sources.readers import read_table, read_texts
 from quaymill.sources.sheet import read_sheet
 from quaymill.sources.tables import Artifact, Table
@@ -25,11 +25,19 @@ class Publisher:
 
     Documents are stored before any link is written, under keys that depend only on their sheet row. A run that stops
     halfway is therefore simply run again: it finds those documents and neither redrafts nor doubles them.
+
+    ``writer_tasks`` sets how many tasks call the writer and the host at once; by default, one per input split.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, writer: Writer = placeholder_writer):
-        self.spark = spark
-        self.writer = writer
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        writer: Writer = placeholder_writer,
+        host: Host = table_host,
+        writer_tasks: int | None = None,
+    ):
+        self.spark, self.writer, self.host, self.writer_tasks = spark, writer, host, writer_tasks
         self.drafts = Table(spark, f"{output_dir}/drafts")
         self.documents = Table(spark, f"{output_dir}/documents")
         self.sheet = Table(spark, f"{output_dir}/sheet")
@@ -38,15 +46,18 @@ class Publisher:
 
     def publish_documents(self, pending: DataFrame) -> DataFrame:
         """See that each pending row that can have a document has one, and return the outcome of every row."""
-        pending = pending.withColumn("link", publishing.document_link())
-        stored = self.documents.read_or_empty(pending).select("link")
-        prompts = publishing.render_prompts(pending.join(stored, "link", "left_anti"))
-        # The drafts are written once and read back, so that no later step calls the writer again.
-        drafted = self.drafts.replace(publishing.draft_outcomes(publishing.generate_drafts(prompts, self.writer))).read()
+        pending = pending.withColumn("doc_id", publishing.document_id())
+        stored = self.documents.read_or_empty(pending.withColumn("link", F.lit(""))).select("doc_id", "link")
+        prompts = publishing.render_prompts(pending.join(stored, "doc_id", "left_anti"))
+        if self.writer_tasks:
+            prompts = prompts.repartition(self.writer_tasks, "row_index")
+        # The drafts are written once and read back, so that no later step calls the writer or the host again.
+        hosted = publishing.host_drafts(publishing.generate_drafts(prompts, self.writer), self.host)
+        drafted = self.drafts.replace(hosted).read()
         documents = publishing.as_documents(drafted).withColumn("run", F.lit(self.drafts.version()))
         if not (self.documents.exists() and documents.isEmpty()):
             self.documents.append(documents)
-        reused = pending.join(stored, "link", "left_semi").withColumn("status", F.lit("completed"))
+        reused = pending.join(stored, "doc_id").withColumn("status", F.lit("completed"))
         return drafted.unionByName(reused, allowMissingColumns=True).select(*OUTCOME)
 
     def run(self, sheet: DataFrame, run_date: dt.date, budget: int | None = None) -> DataFrame:
@@ -68,11 +79,14 @@ def publish_posts(
     output_dir: str,
     run_date: dt.date,
     writer: Writer = placeholder_writer,
+    host: Host = table_host,
+    writer_tasks: int | None = None,
     budget: int | None = None,
     format: str = "parquet",
 ) -> DataFrame:
     """Publish a post for each pending topic. Writes ``documents``, ``sheet``, ``errors`` and ``summary``."""
-    return Publisher(spark, output_dir, writer).run(read_sheet(spark, input_dir, format), run_date, budget)
+    publisher = Publisher(spark, output_dir, writer, host, writer_tasks)
+    return publisher.run(read_sheet(spark, input_dir, format), run_date, budget)
 
 
 def draft_posts(

@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymill.operators import publishing, quality
-from quaymill.operators.duplicates import PostTexts
+from quaymill.operators.content import publishing, quality
+from quaymill.operators.content.duplicates import PostTexts
 from quaymill.plans.content import jobs
 from quaymill.plans.content.jobs import read_posts
 from quaymill.sources.sheet import read_sheet
@@ -61,7 +61,8 @@ def post_structure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_readability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's Flesch reading ease with the counts behind it."""
-    return quality.readability(read_posts(spark, data_dir)).select("post_id", "words", "sentences", "syllables", "flesch")
+    checked = quality.readability(read_posts(spark, data_dir))
+    return checked.select("post_id", "words", "sentences", "syllables", "flesch")
 
 
 def post_keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymill.concurrency import run_together
 from quaymill.functions.dates import day_of
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators import answering, chunking, entities, learned_ranking, neighbours, relationships, retrieval
-from quaymill.operators.answering import MIN_SIMILARITY, AnswerWriter, quote_best_answer
-from quaymill.operators.relationships import Extractor, Summariser, keep_digest, pattern_extractor
-from quaymill.operators.retrieval import PairScorer, question_overlap
+from quaymill.operators.faq import answering, chunking, learned_ranking, neighbours, retrieval
+from quaymill.operators.faq.answering import MIN_SIMILARITY, AnswerWriter, quote_best_answer
+from quaymill.operators.faq.retrieval import PairScorer, question_overlap
+from quaymill.operators.knowledge import entities, relationships
+from quaymill.operators.knowledge.relationships import Extractor, Summariser, keep_digest, pattern_extractor
 from quaymill.sources.readers import read_table, read_texts
 from quaymill.sources.tables import Artifact, Table
 from quaymill.sources.workspace import checkpointed, materialized
@@ -115,7 +115,8 @@ def evaluate_answers(
 ) -> DataFrame:
     """Answer the labelled questions and measure the result. Writes ``test_measures`` and ``evaluation``."""
     index = FaqIndex(spark, index_dir).chunks()
-    tests = retrieval.distinct_questions(read_table(spark, input_dir, "faq_questions").dropna(subset=["tester_page_id"]))
+    labelled = read_table(spark, input_dir, "faq_questions").dropna(subset=["tester_page_id"])
+    tests = retrieval.distinct_questions(labelled)
     hits = checkpointed(retrieval.cosine_topk(tests, index, embedder=embedder))
     answers = answering.answer_from_hits(tests, hits, index, writer, threshold)
     measures = answering.measure_answers(tests, hits, answers, chunking.clean_documents(read_pages(spark, input_dir)))
@@ -123,15 +124,6 @@ def evaluate_answers(
     return Table(spark, f"{output_dir}/evaluation").replace(answering.evaluate_rag(measures)).read()
 
 
-def fused_hits(questions: DataFrame, index: DataFrame, embedder: Embedder = hashed_token_counts) -> DataFrame:
-    """The keyword and the vector search of each question, run side by side and fused."""
-    searches = (
-        partial(retrieval.keyword_search, questions, index),
-        partial(retrieval.cosine_topk, questions, index, embedder=embedder),
-    )
-    return retrieval.hybrid_search(*run_together(questions.sparkSession, *searches))
-
-
 def learn_reranker(
     spark: SparkSession,
     input_dir: str,
@@ -141,16 +133,20 @@ def learn_reranker(
     embedder: Embedder = hashed_token_counts,
 ) -> DataFrame:
     """Learn a ``reranker`` from labelled questions before ``apply_from``, and write the later ones ``reranked``."""
-    questions, index = read_questions(spark, input_dir), FaqIndex(spark, index_dir).chunks()
-    described = learned_ranking.describe_candidates(fused_hits(questions, index, embedder), questions, index)
-    candidates, is_later = materialized(described), day_of("asked_at") >= apply_from
+    is_later = day_of("asked_at") >= apply_from
+    questions = checkpointed(read_questions(spark, input_dir).where(is_later | F.isnotnull("tester_page_id")))
+    index = FaqIndex(spark, index_dir).chunks()
+    hits = retrieval.fused_hits(questions, index, embedder)
+    candidates = materialized(learned_ranking.describe_candidates(hits, questions, index))
     model = learned_ranking.learn_reranker(candidates.where(~is_later))
     Artifact(spark, f"{output_dir}/reranker").save(partial(model.save, spark))
     reranked = learned_ranking.apply_reranker(model, candidates.where(is_later))
     return Table(spark, f"{output_dir}/reranked").replace(reranked).read()
 
 
-def find_neighbours(spark: SparkSession, input_dir: str, output_dir: str, dimensions: int = 64, k: int = 5) -> DataFrame:
+def find_neighbours(
+    spark: SparkSession, input_dir: str, output_dir: str, dimensions: int = 64, k: int = 5
+) -> DataFrame:
     """Store the usable ``vectors`` with their norms, and write ``k`` close ``neighbours`` of each."""
     usable = neighbours.usable_vectors(read_table(spark, input_dir, "embeddings"), dimensions)
     vectors = Table(spark, f"{output_dir}/vectors").replace(usable).read()

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import hashed_token_counts
-from quaymill.operators import answering, chunking, entities, graph, relationships, retrieval
-from quaymill.operators.chunking import CHUNK
+from quaymill.operators.faq import answering, chunking, retrieval
+from quaymill.operators.faq.chunking import CHUNK
+from quaymill.operators.knowledge import entities, graph, relationships
 from quaymill.plans.faq import jobs
 from quaymill.plans.faq.jobs import read_pages, read_questions
 from quaymill.sources.readers import read_table
@@ -88,14 +89,14 @@ def faq_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faq_hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword and the vector ranking of each question, fused into one list of five."""
-    hits = jobs.fused_hits(read_questions(spark, data_dir), _searchable_chunks(spark, data_dir))
+    hits = retrieval.fused_hits(read_questions(spark, data_dir), _searchable_chunks(spark, data_dir))
     return hits.drop("keyword_score", "vector_score")
 
 
 def faq_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fused hits whose own question is closest to the asked one."""
     questions, chunks = read_questions(spark, data_dir), _searchable_chunks(spark, data_dir)
-    return retrieval.rerank(jobs.fused_hits(questions, chunks), questions, chunks)
+    return retrieval.rerank(retrieval.fused_hits(questions, chunks), questions, chunks)
 
 
 def faq_context_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

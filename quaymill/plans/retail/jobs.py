@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
-from quaymill.functions.dates import month_start, utc_literal
+from quaymill.functions.dates import is_one_of, month_start, months_of, utc_literal
 from quaymill.functions.retail import LabelMode
-from quaymill.operators import validation
-from quaymill.operators.features import RetailFeeds, surge_features
-from quaymill.operators.incremental import StaleDays, series_spans, stale_stretches
-from quaymill.operators.sales import current_rows
+from quaymill.operators.retail import validation
+from quaymill.operators.retail.features import RetailFeeds, surge_features
+from quaymill.operators.retail.incremental import StaleDays, series_spans, stale_stretches
+from quaymill.operators.retail.sales import current_rows
 from quaymill.sources.readers import read_table, read_tables
-from quaymill.sources.tables import Table, gathered_by
+from quaymill.sources.tables import Table, distinct_dates, gathered_by
 
 FEEDS = ("daily_sales", "inventory", "stores", "skus", "disasters")
 
@@ -63,9 +63,10 @@ def merge_sales(delivery: DataFrame, table_dir: str) -> DataFrame:
     """
     table = Table(delivery.sparkSession, table_dir, partition_by="month_start")
     rows = delivery.withColumn("month_start", month_start("date"))
-    if table.exists():
-        rows = rows.unionByName(table.read(table.partitions_of(rows)))
-    return table.replace_partitions(current_rows(rows)).read().drop("month_start")
+    dates = distinct_dates(delivery, "date")
+    stored, contested = table.read_or_empty(rows, months_of(dates)), is_one_of("date", dates)
+    merged = current_rows(rows.unionByName(stored.where(contested))).unionByName(stored.where(~contested))
+    return table.replace_partitions(merged).read().drop("month_start")
 
 
 def upsert_sales(spark: SparkSession, input_dir: str, output_dir: str, format: str = "parquet") -> DataFrame:

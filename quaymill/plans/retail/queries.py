@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.retail import severity_factor
-from quaymill.operators import alerts, exposure, features, sales
-from quaymill.operators.timeseries import SERIES_DAY, order_series
+from quaymill.operators.retail import alerts, exposure, features, sales
+from quaymill.operators.retail.timeseries import SERIES_DAY, order_series
 from quaymill.plans.retail import jobs
 from quaymill.sources.readers import read_table, read_tables
 from quaymill.sources.workspace import scratch_folder
@@ -35,7 +35,8 @@ def sales_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, lags, rolling median, mean, deviation and trend of every day, from earlier days only."""
     history = features.with_sales_history(sales.daily_series(read_table(spark, data_dir, "daily_sales")))
-    return history.select(*SERIES_DAY, "dow", "units_lag1", "units_lag7", "baseline", "roll7_mean", "roll7_std", "trend")
+    columns = ("dow", "units_lag1", "units_lag7", "baseline", "roll7_mean", "roll7_std", "trend")
+    return history.select(*SERIES_DAY, *columns)
 
 
 def surge_labels(spark: SparkSession, data_dir: str) -> DataFrame:

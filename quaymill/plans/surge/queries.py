@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import month_start
 from quaymill.functions.retail import rule_of_thumb_score
-from quaymill.operators import metrics, training_data
-from quaymill.operators.features import CATEGORICAL_INPUTS, LABEL, surge_features
-from quaymill.operators.surge_model import feature_importances
-from quaymill.operators.timeseries import SERIES_DAY
+from quaymill.operators.retail.features import CATEGORICAL_INPUTS, LABEL, surge_features
+from quaymill.operators.retail.timeseries import SERIES_DAY
+from quaymill.operators.surge import metrics, training_data
+from quaymill.operators.surge.model import feature_importances
 from quaymill.plans.retail.jobs import read_feeds
 from quaymill.plans.surge import jobs
 from quaymill.sources.workspace import checkpointed, scratch_folder

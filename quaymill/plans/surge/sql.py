@@ -1,6 +1,6 @@
 """The surge queries that involve no trained model, in DuckDB SQL."""
 
-from quaymill.operators.features import CATEGORICAL_INPUTS
+from quaymill.operators.retail.features import CATEGORICAL_INPUTS
 from quaymill.plans.retail.sql import SURGE_FEATURES
 
 SPLIT_FEATURES = f"""

@@ -5,6 +5,7 @@ instead, and a small numbered file under ``_versions`` then names the folders th
 stops before that file appears has changed nothing. One job writes a table at a time, and nothing is ever deleted.
 """
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -110,16 +111,12 @@ class Table(Versions):
         """Insert ``rows``, replacing stored rows with equal ``keys``. Where all keys are new, nothing is rewritten."""
         if not self.exists():
             return self.append(rows)
-        stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+        stored = self.read(distinct_dates(rows, self.partition_by) if self.partition_by else None)
         if stored.join(rows, list(keys), "left_semi").isEmpty():
             return self.append(rows)
         merged = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
         return self.replace_partitions(merged) if self.partition_by else self.replace(merged)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall in; the calendar bounds how many there are."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
     def _partition_names(self, partitions: Iterable) -> set[str]:
         if not self.partition_by:
             raise ValueError(f"{self.path} was opened without a partition column")
@@ -144,6 +141,11 @@ class Table(Versions):
         return self
 
 
+def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
+    """The dates that occur in a column, in order. The calendar bounds how many there are."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:
     """Rows arranged for a write to many partitions: few files for each, and a large one split over many tasks."""
     return rows.hint("rebalance", column)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.dates import month_start, utc_literal
-from quaymill.operators.bookings import BOOKING, collision_counts, live_bookings
-from quaymill.operators.conversations import conversation_outcomes, daily_metrics
+from quaymill.operators.clinic.bookings import BOOKING, collision_counts, live_bookings
+from quaymill.operators.clinic.conversations import conversation_outcomes, daily_metrics
 from quaymill.sources.readers import stream_table
 from quaymill.sources.tables import Table
 from quaymill.sources.workspace import checkpointed, scratch_folder

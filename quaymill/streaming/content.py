@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymill.concurrency import run_together
-from quaymill.operators import publishing
-from quaymill.operators.publishing import Writer, placeholder_writer
+from quaymill.operators.content import publishing
+from quaymill.operators.content.publishing import Host, Writer, placeholder_writer, table_host
 from quaymill.plans.content.jobs import Publisher
 from quaymill.plans.content.queries import RUN_DATE
 from quaymill.sources.readers import stream_table
@@ -15,9 +15,8 @@ from quaymill.sources.workspace import scratch_folder
 from quaymill.streaming.runner import drain_batches
 
 
-def publish_batch(rows: DataFrame, output_dir: str, run_date: dt.date, writer: Writer = placeholder_writer) -> None:
+def publish_batch(rows: DataFrame, publisher: Publisher, run_date: dt.date) -> None:
     """Publish the pending rows of a batch, and merge it into the stored sheet and the error ledger."""
-    publisher = Publisher(rows.sparkSession, output_dir, writer)
     rows = rows.distinct()
     outcomes = publisher.publish_documents(publishing.pending_topics(rows))
     linked = publishing.write_back_links(rows, outcomes, run_date).drop("changed")
@@ -34,15 +33,18 @@ def publish_arriving_topics(
     output_dir: str,
     run_date: dt.date,
     writer: Writer = placeholder_writer,
+    host: Host = table_host,
+    writer_tasks: int | None = None,
     files_per_batch: int | None = None,
 ) -> None:
     """Publish a post for each pending topic as sheet files arrive. Keeps ``documents``, ``sheet`` and ``errors``."""
     stream = stream_table(spark, input_dir, "topics", files_per_batch)
-    drain_batches(stream, partial(publish_batch, output_dir=output_dir, run_date=run_date, writer=writer), output_dir)
+    publisher = Publisher(spark, output_dir, writer, host, writer_tasks)
+    drain_batches(stream, partial(publish_batch, publisher=publisher, run_date=run_date), output_dir)
 
 
 def content_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document store once all topics have streamed in."""
     output_dir = scratch_folder(spark, "topics")
     publish_arriving_topics(spark, data_dir, output_dir, RUN_DATE)
-    return Publisher(spark, output_dir).documents.read().drop("run")
+    return Publisher(spark, output_dir).documents.read().drop("doc_id", "run")

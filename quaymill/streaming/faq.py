@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymill.functions.dates import day_of
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators.answering import AnswerWriter, answer_questions, daily_answer_counts, quote_best_answer
-from quaymill.operators.joins import skew_safe_join
-from quaymill.operators.retrieval import distinct_questions
+from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.faq.answering import AnswerWriter, answer_questions, daily_answer_counts, quote_best_answer
+from quaymill.operators.faq.retrieval import distinct_questions
 from quaymill.plans.faq.jobs import FaqIndex, build_index
 from quaymill.sources.readers import stream_table
 from quaymill.sources.tables import Table

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
-from quaymill.functions.dates import month_start
-from quaymill.operators.alerts import store_notifications
-from quaymill.operators.features import LABEL, surge_labels
-from quaymill.operators.incremental import StaleDays, series_spans, stale_stretches
+from quaymill.functions.dates import month_start, months_of
+from quaymill.operators.retail.alerts import store_notifications
+from quaymill.operators.retail.features import LABEL, surge_labels
+from quaymill.operators.retail.incremental import StaleDays, series_spans, stale_stretches
 from quaymill.plans.retail.jobs import merge_sales
 from quaymill.sources.readers import read_table, stream_table
 from quaymill.sources.tables import Table
@@ -31,7 +31,7 @@ def update_surges(sales: DataFrame, output_dir: str) -> None:
     )
     labels = stale.only(surge_labels(stale.sales_needed(history)))
     found = labels.where(F.col(LABEL) == 1).drop(LABEL).withColumn("month_start", month_start("date"))
-    months = {date.replace(day=1) for date in stale.dates}
+    months = months_of(stale.dates)
     surges.replace_partitions(found.unionByName(stale.without(surges.read_or_empty(found, months))), months)
     # The spans go last: a repeat after a stop must still see the days that this batch added to a series as new.
     spans.replace(new_spans)

@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quaymill.functions.dates import is_one_of, month_start
-from quaymill.sources.tables import Table
+from quaymill.functions.dates import is_one_of, month_start, months_of
+from quaymill.sources.tables import Table, distinct_dates
 
 
 def drain(writer: DataStreamWriter, output_dir: str) -> None:
@@ -43,11 +43,11 @@ class DailyLedger:
         as_records: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Store ``as_records`` of the distinct ``rows`` not seen before, and ``summarise`` their days again."""
-        days = [row[0] for row in rows.select(self.day).distinct().collect()]
-        months = {day.replace(day=1) for day in days}
-        touched, month = is_one_of(self.day, days), month_start(self.day)
+        days = distinct_dates(rows, self.day)
+        months, touched, month = months_of(days), is_one_of(self.day, days), month_start(self.day)
         if self.records.exists():
             rows = rows.join(self.records.read(months).where(touched), self.key, "left_anti")
         self.records.append(as_records(rows).withColumn("month_start", month))
-        summary = summarise(self.records.read(months).where(touched)).withColumn("month_start", month)
-        self.summary.replace_partitions(summary.unionByName(self.summary.read_or_empty(summary, months).where(~touched)))
+        recounted = summarise(self.records.read(months).where(touched)).withColumn("month_start", month)
+        other_days = self.summary.read_or_empty(recounted, months).where(~touched)
+        self.summary.replace_partitions(recounted.unionByName(other_days))

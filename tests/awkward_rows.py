@@ -137,14 +137,15 @@ GLOSSARY = glossary(
 )
 
 CLOCKS_GO_FORWARD = dt.datetime(2025, 3, 30, 23, 30)
+MONDAY = dt.datetime(2025, 4, 7)
 CHAT_SESSIONS = [
     *[chat(9000, ORG, outcome="confirmed", turns=[None, turn("CHEST, pain today"), turn("chest painter")], csat=6)] * 2,
     chat(9001, ORG, outcome="rescheduled", turns=[], slot_id=9000, booking_id=9000, requested_ts=at(), csat=5),
     chat(9002, outcome="confirmed", turns=[turn(None, None, confidence=0.4)], slot_id=9000, booking_id=9000),
     chat(9003, outcome="confirmed", slot_id=9000, requested_ts=at(microseconds=1), escalated=True),
-    chat(9004, ORG, outcome="confirmed", turns=[turn("a", at(seconds=9.5), confidence=0.5), turn("b", confidence=None)]),
+    chat(9004, ORG, outcome="confirmed", turns=[turn("a", at(seconds=9.5), confidence=0.5), turn("", confidence=None)]),
     chat(9005, ORG, claims=[{"term": "HOURS ", "detail": "9 to 5"}, None, *[{"term": "doctor", "detail": None}] * 2]),
-    chat(9006, tz="Europe/London", turns=[turn("next... Monday, not today", CLOCKS_GO_FORWARD)], requested_ts=at(days=96)),
+    chat(9006, tz="Europe/London", turns=[turn("next... Monday, or today", CLOCKS_GO_FORWARD)], requested_ts=MONDAY),
     chat(9007, tz="+05:30", turns=[turn("tomorrow's"), turn("todays next mon")], requested_ts=at()),
     chat(9008, turns=[turn("tomorrow"), turn("next next friday", None), turn("today", role="bot")], requested_ts=at()),
     chat(9009, outcome="Confirmed", started_at=at(days=31, seconds=-1), safety_flag=True),

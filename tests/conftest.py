@@ -21,7 +21,7 @@ def spark():
         # A zone far from UTC shows up any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("quaymill tests", "local[*]", settings)
+    session = build_session("quaymill tests", "local[*,2]", settings)
     yield session
     session.stop()
 

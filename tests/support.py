@@ -72,7 +72,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[field.name].null_count == expected[field.name].null_count, field.name
         else:
             same = (found == wanted) | (found.isna() & wanted.isna())
-        assert same.all(), f"{field.name}:\n{left[~same].head(3).to_dict('records')}\n{right[~same].head(3).to_dict('records')}"
+        examples = [side[~same].head(3).to_dict("records") for side in (left, right)]
+        assert same.all(), f"{field.name}: found {examples[0]}, expected {examples[1]}"
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
@@ -110,7 +111,7 @@ def stopping_before_commit_of(table_name: str) -> Iterator[None]:
             raise Stopped("stopped on purpose")
         publish(spark, path, text)
 
-    with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="on purpose"):
         yield
 
 

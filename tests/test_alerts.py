@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymill.functions.geo import haversine_km
-from quaymill.operators.alerts import alert_features_by_day
-from quaymill.operators.exposure import event_uplift
+from quaymill.operators.retail.alerts import alert_features_by_day
+from quaymill.operators.retail.exposure import event_uplift
 from quaymill.plans.retail import queries, sql
 from tests.rows import event, sale, series, sku, store
 from tests.support import assert_same_rows, frame, run_sql, tuples, write_inputs
@@ -19,7 +19,7 @@ def features(spark, stores, events):
 
 
 def test_distance_to_the_antipode_and_to_nowhere(spark):
-    points = spark.createDataFrame([(12.3, 45.6, -12.3, -134.4), (1.0, None, 1.0, 1.0)], "a double, b double, c double, d double")
+    points = spark.createDataFrame([(12.3, 45.6, -12.3, -134.4), (1.0, None, 1.0, 1.0)], list("abcd"))
     assert tuples(points.select(haversine_km(*"abcd"))) == [(None,), (pytest.approx(math.pi * 6371),)]
 
 
@@ -51,7 +51,8 @@ def test_grids_lose_no_alert_anywhere_on_the_globe(spark, tmp_path):
 
 
 def test_uplifts_apply_one_after_another_to_relief_goods_only(spark):
-    events = [event(2, 0.0, 1.0, start=2, end=3), event(1, 0.0, 1.0, start=1, end=2), event(3, 0.0, 4.0, start=0, end=9)]
+    too_far = event(3, 0.0, 4.0, start=0, end=9)
+    events = [event(2, 0.0, 1.0, start=2, end=3), event(1, 0.0, 1.0, start=1, end=2), too_far]
     scenario = event_uplift(
         frame(spark, "daily_sales", series([5] * 5) + series([5] * 5, sku_id=2)),
         frame(spark, "stores", [store(1)]),

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from quaymill import cli
-from quaymill.operators.surge_model import TreeSettings
+from quaymill.operators.surge.model import TreeSettings
 from quaymill.sources.tables import Table
 from tests.support import tuples
 
@@ -28,7 +28,7 @@ def test_publishing_from_a_csv_sheet(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     (tmp_path / "topics.csv").write_text("Row,Category,Topic,Updated Date,Blog link\n2,Home,Tea,,\n3,Home,Jam,,\n")
     folders = ["--input-dir", str(tmp_path), "--output-dir", str(tmp_path)]
-    writer = ["--writer", "quaymill.operators.publishing:placeholder_writer"]
+    writer = ["--writer", "quaymill.operators.content.publishing:placeholder_writer"]
     cli.main(["--show", "5", "publish-posts", *folders, *writer, "--format=csv", "--run-date=2025-03-04", "--budget=1"])
     assert "04/03/2025" in capsys.readouterr().out
     assert tuples(Table(spark, f"{tmp_path}/documents").read(), "title") == [("Tea",)]

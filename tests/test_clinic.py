@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from quaymill.operators import audits, bookings, conversations
+from quaymill.operators.clinic import audits, bookings, conversations
 from quaymill.plans.clinic import jobs, sql
 from quaymill.sources.readers import read_table
 from quaymill.streaming.sql import COLLISION_COUNTS
@@ -39,8 +39,9 @@ def test_effort_estimates_are_within_one_percent_of_rank(spark):
 def test_a_scorecard_rerun_replaces_only_its_months(spark, tmp_path):
     january, february = chat(1, outcome="confirmed"), chat(2, started_at=at(days=40))
     jobs.write_scorecard(spark, write_inputs(tmp_path / "a", chat_sessions=[january, february]), str(tmp_path))
-    corrected = write_inputs(tmp_path / "b", chat_sessions=[february, chat(3, started_at=at(days=41), outcome="cancelled")])
-    assert tuples(jobs.write_scorecard(spark, corrected, str(tmp_path)), "conversations", "success_rate") == [(1, 1), (2, 0.5)]
+    late = chat(3, started_at=at(days=41), outcome="cancelled")
+    scorecard = jobs.write_scorecard(spark, write_inputs(tmp_path / "b", chat_sessions=[february, late]), str(tmp_path))
+    assert tuples(scorecard, "conversations", "success_rate") == [(1, 1), (2, 0.5)]
 
 
 def test_overlaps_on_a_crowded_calendar(spark, tmp_path, many_partitions):

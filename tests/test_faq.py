@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.html import html_to_text
 from quaymill.functions.vectors import model_embedder
-from quaymill.operators import answering, chunking, retrieval
-from quaymill.operators.neighbours import approximate_neighbours, usable_vectors
+from quaymill.operators.faq import answering, chunking, retrieval
+from quaymill.operators.faq.neighbours import approximate_neighbours, usable_vectors
 from quaymill.plans.faq import jobs, sql
 from tests.rows import faq_html, page, question
 from tests.support import assert_same_rows, frame, run_sql, stopping_before_commit_of, tuples, write_inputs
@@ -65,7 +65,8 @@ def test_folding_pasted_entries_and_equal_questions_changes_nothing(spark, tmp_p
         return {"org_id": 1 + (draw.random() < 0.05), "product": draw.choice([None, None, None, "", "lamp"])}
 
     pages = [page(n, faq_html((sentence(), sentence()), ("a b", "pasted")), **tags()) for n in range(80)]
-    folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=[question(n, sentence(), **tags()) for n in range(200)])
+    questions = [question(n, sentence(), **tags()) for n in range(200)]
+    folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=questions)
     index = jobs.build_index(spark, folder, folder)
     hits = search(jobs.read_questions(spark, folder), index, by_product=by_product, tile_side=7)
     assert_same_rows(hits, run_sql(statement, folder))
@@ -77,7 +78,8 @@ def test_refresh_embeds_only_newer_revisions_and_ignores_late_old_ones(spark, tm
 
     one, two = faq_html(("a", "b")), faq_html(("a", "b"), ("c", "d"))
     first = [page(1, one, revised=5), page(2, two), page(3, one), page(4, None, revised=5), page(5, "prose")]
-    later = [page(1, two), page(2, faq_html(("a", "B")), revised=9), page(3, None, revised=9), page(4, one), page(6, one)]
+    outdated = [page(1, two), page(4, one)]
+    later = [*outdated, page(2, faq_html(("a", "B")), revised=9), page(3, None, revised=9), page(6, one)]
     before = jobs.FaqIndex(spark, str(tmp_path), stamping(1)).build(frame(spark, "faq_pages", first))
     with stopping_before_commit_of("chunks"):
         jobs.FaqIndex(spark, str(tmp_path), stamping(9)).refresh(frame(spark, "faq_pages", later))
@@ -132,7 +134,7 @@ def test_a_cross_encoder_reorders_hits(spark):
 
 def test_the_reranker_learns_what_retrieval_ignores(spark, tmp_path):
     draw, products = random.Random(4), ["kettle", "lamp", "clock"]
-    pages = [page(number, faq_html(("how to reset", "hold the key")), product=name) for number, name in enumerate(products)]
+    pages = [page(n, faq_html(("how to reset", "hold the key")), product=name) for n, name in enumerate(products)]
     wanted = [draw.randrange(3) for _ in range(80)]
     questions = [
         question(number, "reset?", asked=number, product=products[own], tester_page_id=own if number < 50 else None)

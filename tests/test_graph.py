@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from quaymill.operators import graph, relationships
+from quaymill.operators.knowledge import graph, relationships
 from quaymill.plans.faq import jobs, queries
 from quaymill.sources.tables import Table
 from tests.rows import faq_html, glossary, page, question
@@ -28,7 +28,8 @@ def graphs(spark):
         for via in range(24):
             hops = np.minimum(hops, hops[:, [via]] + hops[[via], :])
         distances |= {(org, NAMES[a], NAMES[b]): hops[a, b] for a, b in np.argwhere(hops < np.inf) if a != b}
-    return spark.createDataFrame([(*edge, 1, number) for edge, number in pages.items()], EDGE_COLUMNS).cache(), pages, distances
+    edges = spark.createDataFrame([(*edge, 1, number) for edge, number in pages.items()], EDGE_COLUMNS)
+    return edges.cache(), pages, distances
 
 
 def pages_along(pages, org, path):
@@ -50,7 +51,8 @@ def test_shortest_connections_of_all_pairs(spark, graphs, limit):
     wanted = [(org, *pair) for org in (1, 2, 3) for pair in itertools.combinations(NAMES, 2)]
     pairs = spark.createDataFrame(wanted * 2, "org_id long, entity_a string, entity_b string")
     rows = graph.shortest_connections(edges, pairs, limit).collect()
-    assert sorted((*row[:3], row.hops) for row in rows) == [(*key, distances[key]) for key in wanted if key in distances]
+    connected = [(*key, distances[key]) for key in wanted if key in distances]
+    assert sorted((*row[:3], row.hops) for row in rows) == connected
     for row in rows:
         assert (row.path[0], row.path[-1], len(row.path)) == (row.entity_a, row.entity_b, row.hops + 1)
         assert row.evidence == pages_along(pages, row.org_id, row.path)
@@ -60,7 +62,8 @@ def test_shortest_connections_of_all_pairs(spark, graphs, limit):
 def test_long_chains_are_one_group(spark, limit):
     chains = [(1, f"{name}{n:03d}", f"{name}{n + 1:03d}", 1, 0) for name in "ab" for n in range(150)]
     groups = graph.connected_groups(spark.createDataFrame([*chains, (2, "a000", "b000", 1, 0)], EDGE_COLUMNS), limit)
-    sizes = groups.selectExpr("org_id", "group", "if(org_id = 1, left(entity, 1), '') AS chain").groupBy("org_id", "chain", "group")
+    named = groups.selectExpr("org_id", "group", "if(org_id = 1, left(entity, 1), '') AS chain")
+    sizes = named.groupBy("org_id", "chain", "group")
     assert tuples(sizes.count(), "org_id", "chain", "count") == [(1, "a", 151), (1, "b", 151), (2, "", 2)]
     assert groups.select("org_id", "group").distinct().count() == 3
 

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quaymill.operators import metrics
-from quaymill.operators.ordered import Sweep, exact_medians
+from quaymill.operators.common.ordered import Sweep, exact_medians
+from quaymill.operators.surge import metrics
 from tests.support import ranking_quality, tuples
 
 
@@ -50,7 +50,8 @@ def test_exact_and_binned_metrics_against_all_pairs(spark, many_partitions):
 
 def test_scores_too_close_for_the_bins_are_measured_again(spark):
     rows = [(month, 0.5 + step * n, int(n >= 60)) for month, step in ((None, 1e-12), (2, 1e-3)) for n in range(100)]
-    binned = metrics.binned_ranking_metrics(spark.createDataFrame(rows, "month int, score double, label int"), ["month"])
+    months = spark.createDataFrame(rows, "month int, score double, label int")
+    binned = metrics.binned_ranking_metrics(months, ["month"])
     assert tuples(binned) == [(month, 40, 60, 1.0, 1.0) for month in (None, 2)]
 
 

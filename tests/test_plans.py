@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from quaymill.operators.features import surge_features
-from quaymill.operators.joins import skew_safe_join
+from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.retail.features import surge_features
 from quaymill.plans.clinic import queries as clinic
 from quaymill.plans.content import queries as content
 from quaymill.plans.retail import queries as retail
@@ -37,7 +37,13 @@ def test_features_are_not_shuffled_again_however_many_stores_there_are(spark, ta
 
 @pytest.mark.parametrize(
     "query",
-    [retail.issued_alerts, retail.store_alert_features, retail.event_exposure, clinic.double_bookings, clinic.route_intents],
+    [
+        retail.issued_alerts,
+        retail.store_alert_features,
+        retail.event_exposure,
+        clinic.double_bookings,
+        clinic.route_intents,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_range_distance_and_phrase_joins_are_equi_joins(spark, tables, no_broadcasts, query):

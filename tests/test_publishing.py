@@ -1,6 +1,9 @@
 import datetime as dt
+import os
 
-from quaymill.operators import publishing
+from pyspark import TaskContext
+
+from quaymill.operators.content import publishing
 from quaymill.plans.content.jobs import Publisher
 from tests.rows import topic
 from tests.support import assert_same_rows, frame, stopping_before_commit_of, tuples
@@ -59,11 +62,37 @@ def test_a_misbehaving_model_fails_only_its_own_rows(spark):
         replies = {"good": prompt.upper(), "number": 7, "broken": "\ud800", "nothing": None}
         return replies[prompt]
 
-    sheet = frame(spark, "topics", [topic(n, text) for n, text in enumerate(["good", "number", "broken", "?", "nothing"])])
+    texts = ["good", "number", "broken", "?", "nothing"]
+    sheet = frame(spark, "topics", [topic(number, text) for number, text in enumerate(texts)])
     prompts = publishing.render_prompts(publishing.pending_topics(sheet), "{topic}")
     drafts = publishing.generate_drafts(prompts, publishing.model_writer(model))
-    assert tuples(publishing.draft_outcomes(drafts), "row_index", "draft", "status") == [
+    assert tuples(publishing.host_drafts(drafts), "row_index", "draft", "status") == [
         (0, "GOOD", "completed"),
         *[(number, None, "failed") for number in (1, 2, 3)],
         (4, None, "skipped"),
     ]
+
+
+def test_a_document_service_gives_the_links_and_sees_only_real_drafts(spark, tmp_path):
+    def upload(doc_id, title, body):
+        return {"Tea": f"https://docs.example/{doc_id}"}.get(title)
+
+    publisher = Publisher(spark, str(tmp_path), host=publishing.service_host(upload))
+    for _ in range(2):
+        publisher.run(frame(spark, "topics", SHEET), TODAY)
+    stored = tuples(publisher.documents.read(), "row_index", "doc_id")
+    links = [(row, f"https://docs.example/{doc_id}") for row, doc_id in stored]
+    unchanged = [(4, None), (5, None), (6, None), (7, "kept")]
+    assert tuples(publisher.sheet.read(), "row_index", "blog_link") == links + unchanged
+    assert tuples(publisher.errors.read())[1:] == [(6, "doc: the service gave no link")]
+
+
+def test_a_task_that_dies_midway_is_retried_without_doubling_a_post(spark, tmp_path):
+    def dying_writer(category, text, prompt):
+        if text == "topic 30" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return text
+
+    publisher = Publisher(spark, str(tmp_path), dying_writer, writer_tasks=3)
+    publisher.run(frame(spark, "topics", [topic(number, f"topic {number}") for number in range(40)]), TODAY)
+    assert tuples(publisher.documents.read(), "row_index") == [(number,) for number in range(40)]

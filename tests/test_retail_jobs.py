@@ -23,7 +23,8 @@ def test_ingest_quarantines_with_reasons_and_can_be_rerun(spark, tmp_path):
     report = jobs.ingest_feeds(spark, folder, str(tmp_path))
     assert tuples(report)[:2] == [("daily_sales", 7, 2, 4, 1), ("disasters", 0, 0, 0, 0)]
     assert_same_rows(Table(spark, f"{tmp_path}/clean/daily_sales").read(), frame(spark, "daily_sales", [good]))
-    reasons = [reason for _, reason in tuples(Table(spark, f"{tmp_path}/quarantine/daily_sales").read(), "date", "reason")]
+    quarantined = Table(spark, f"{tmp_path}/quarantine/daily_sales").read()
+    reasons = [row.reason for row in quarantined.orderBy("date").collect()]
     assert reasons == ["missing units", "negative price", "unknown store", "unknown SKU"]
 
 
@@ -39,7 +40,8 @@ def test_merging_keeps_the_latest_load_whatever_the_order(spark, tmp_path):
 
 def test_a_store_listed_twice_fails_the_feature_build(spark, tmp_path):
     stores = [store(1), store(1, region="North")]
-    folder = write_inputs(tmp_path, stores=stores, skus=[sku(1)], disasters=[], inventory=[], daily_sales=series([1] * 30))
+    sales = series([1] * 30)
+    folder = write_inputs(tmp_path, stores=stores, skus=[sku(1)], disasters=[], inventory=[], daily_sales=sales)
     with pytest.raises(Exception, match="listed more than once"):
         jobs.build_feature_table(spark, folder, f"{tmp_path}/out")
 

@@ -4,8 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaymill.operators.features import compare_labels, surge_labels, with_label, with_sales_history
-from quaymill.operators.sales import daily_series, demand_scenario, join_inventory, join_metadata
+from quaymill.operators.retail.features import compare_labels, surge_labels, with_label, with_sales_history
+from quaymill.operators.retail.sales import daily_series, demand_scenario, join_inventory, join_metadata
 from tests.rows import day, sale, series, sku, stock, store
 from tests.support import frame, tuples
 

@@ -4,7 +4,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from quaymill.operators.publishing import check_sheet_dates
+from quaymill.operators.content.publishing import check_sheet_dates
 from quaymill.sources import workspace
 from quaymill.sources.readers import load_table, read_table, stream_table
 from quaymill.sources.schemas import SchemaError
@@ -38,7 +38,7 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
 
 @pytest.mark.parametrize("files", [1, 30])
 def test_sheet_cells_survive_csv(spark, tmp_path, files):
-    cells = ["a\r\nb", "a\rb", "\n", '"', '""', "#hash", "null", "\\N", ",", "﻿mark", "a\x00b", "x" * 50_000]
+    cells = ["a\r\nb", "a\rb", "\n", '"', '""', "#hash", "null", "\\N", ",", "\ufeffmark", "a\x00b", "x" * 50_000]
     rows = TOPICS + [topic(number, cell, category=cell, link=cell) for number, cell in enumerate(cells)]
     write_sheet_csv(frame(spark, "topics", rows).repartition(files), str(tmp_path / "sheet"))
     expected = [{name: None if cell == "" else cell for name, cell in row.items()} for row in rows]
@@ -46,7 +46,7 @@ def test_sheet_cells_survive_csv(spark, tmp_path, files):
 
 
 def test_sheet_saved_by_a_spreadsheet_program_loads(spark, tmp_path):
-    export = '﻿Row,Category,Topic,Updated Date,Blog link\r\n2,Home,"two\nlines",,\r\n3,,Tea,,link\r\n'
+    export = '\ufeffRow,Category,Topic,Updated Date,Blog link\r\n2,Home,"two\nlines",,\r\n3,,Tea,,link\r\n'
     (tmp_path / "sheet.csv").write_bytes(export.encode())
     rows = tuples(read_sheet_csv(spark, str(tmp_path / "sheet.csv")))
     assert rows == [(2, "Home", "two\nlines", None, None), (3, None, "Tea", None, "link")]

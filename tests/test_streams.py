@@ -65,7 +65,8 @@ def test_store_notifications(spark, tables, tmp_path, replay):
 
 
 def test_topics(spark, replay, assert_stored):
-    replay(partial(content.publish_arriving_topics, spark, run_date=dt.date(2025, 7, 20)), "topics", stop_before="sheet")
+    job = partial(content.publish_arriving_topics, spark, run_date=dt.date(2025, 7, 20))
+    replay(job, "topics", stop_before="sheet")
     assert_stored("documents", sql.STORED_DOCUMENTS)
     assert_stored("sheet", f"SELECT row_index, updated_date, blog_link FROM ({PUBLISHED_SHEET})")
     assert_stored("errors", ERROR_LEDGER)
