@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,11 @@ def days_between(first: Column, last: Column) -> Column:
 
 
 def is_one_of(column: str, dates: Iterable[dt.date]) -> Column:
-    """Whether the column holds one of ``dates``. Unlike ``isin``, it hands Spark the whole list in one call."""
-    listed = ", ".join(f"DATE '{date}'" for date in dates)
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    """Whether the column holds one of ``dates``. They are tested as ranges, which stay few and reach the scan."""
+    numbered = enumerate(sorted(set(dates)))
+    runs = ([date for _, date in run] for _, run in groupby(numbered, lambda pair: pair[1].toordinal() - pair[0]))
+    ranges = [f"`{column}` >= DATE '{run[0]}' AND `{column}` <= DATE '{run[-1]}'" for run in runs]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def utc_literal(time: dt.datetime | None) -> Column:

@@ -1,4 +1,4 @@
-"""From ranked chunks to cited answers, and measuring those against the testers' labels."""
+"""From ranked chunks to cited answers."""
 
 from collections.abc import Callable
 
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from quaymill.concurrency import run_together
 from quaymill.functions import text
 from quaymill.functions.backends import LanguageModel, call_backend
-from quaymill.functions.ratios import is_true, ratio_or_zero
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators.common.joins import skew_safe_join
 from quaymill.operators.faq import retrieval
 from quaymill.operators.faq.chunking import CHUNK
 from quaymill.operators.faq.retrieval import PairScorer, question_overlap
@@ -36,7 +34,8 @@ def model_answer_writer(model: LanguageModel) -> AnswerWriter:
     return lambda prompt, best_answer: call_backend(model, prompt)
 
 
-def _similar_enough(score: Column, threshold: Column | float) -> Column:
+def similar_enough(score: Column, threshold: Column | float) -> Column:
+    """Whether a cosine reaches a threshold, whatever the last bits of its arithmetic."""
     return F.round(score, SCORE_DECIMALS) >= threshold
 
 
@@ -47,7 +46,7 @@ def _best_scores(hits: DataFrame) -> DataFrame:
 def similarity_guardrail(hits: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """All hits of the questions whose best cosine reaches ``threshold``. The rest are better declined than guessed."""
     best = F.max("score").over(Window.partitionBy("question_id"))
-    return hits.withColumn("_best", best).where(_similar_enough(F.col("_best"), threshold)).drop("_best")
+    return hits.withColumn("_best", best).where(similar_enough(F.col("_best"), threshold)).drop("_best")
 
 
 def assemble_context(
@@ -131,89 +130,12 @@ def answer_with_refinements(
         lambda: checkpointed(retrieval.filtered_topk(searched, index, embedder=embedder)),
         lambda: retrieval.keyword_search(searched, index, by_product=True),
     )
-    passing = vector_hits.where(_similar_enough(F.col("score"), threshold)).select("question_id")
+    passing = vector_hits.where(similar_enough(F.col("score"), threshold)).select("question_id")
     fused = retrieval.hybrid_search(keyword_hits, vector_hits).join(passing, "question_id", "left_semi")
     prompts = assemble_context(asked, retrieval.rerank(fused, searched, index, scorer), index)
     return _write_answers(asked, vector_hits, prompts, writer)
 
 
-def measure_answers(tests: DataFrame, hits: DataFrame, answers: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per test question: whether the tester's page was a ``hit``, and the answer's relevance and faithfulness.
-
-    Relevance is the word overlap (Dice) with the tester's reply. Faithfulness is the share of the answer's
-    three-word runs that stand on the tester's page.
-    """
-    found = hits.groupBy("question_id").agg(F.collect_set("page_id").alias("pages_found"))
-    pages = documents.join(tests.select(F.col("tester_page_id").alias("page_id")), "page_id", "left_semi").select(
-        F.col("page_id").alias("tester_page_id"), text.shingles(text.tokens("text"), 3).alias("page_runs")
-    )
-    words = {
-        "said": text.distinct_tokens("answer"),
-        "expected": text.distinct_tokens("tester_reply"),
-        "runs": text.shingles(text.tokens("answer"), 3),
-    }
-    relevance = ratio_or_zero(2 * text.overlap("said", "expected"), F.size("said") + F.size("expected"))
-    on_page = text.overlap(F.coalesce("page_runs", F.array()), "runs")
-    replied = tests.join(answers.select("question_id", "answered", "answer"), "question_id")
-    return (
-        skew_safe_join(replied.join(found, "question_id", "left"), pages, ["tester_page_id"], "left")
-        .withColumns(words)
-        .select(
-            "question_id",
-            "org_id",
-            "answered",
-            is_true(F.array_contains("pages_found", F.col("tester_page_id"))).alias("hit"),
-            F.when(F.col("tester_reply").isNotNull(), relevance).alias("relevance"),
-            F.try_divide(on_page, F.size("runs")).alias("faithfulness"),
-        )
-    )
-
-
-def evaluate_rag(measures: DataFrame) -> DataFrame:
-    """The measures of the test questions, averaged per organisation."""
-    return measures.groupBy("org_id").agg(
-        F.count("*").alias("questions"),
-        F.count_if("answered").alias("answered"),
-        F.avg(F.col("hit").cast("int")).alias("hit_rate"),
-        F.avg("relevance").alias("relevance"),
-        F.avg("faithfulness").alias("faithfulness"),
-    )
-
-
-def guardrail_sweep(questions: DataFrame, hits: DataFrame, step_pct: int = 5) -> DataFrame:
-    """For thresholds from 0 to 100%, the questions answered and declined, and how often the citation is right.
-
-    One pass counts for all thresholds at once.
-    """
-    tested, correct = F.col("tester_page_id").isNotNull(), F.col("tester_page_id") == F.col("page_id")
-    thresholds = F.sequence(F.lit(0), F.lit(100), F.lit(step_pct))
-    cleared = F.size(F.filter(thresholds, lambda percent: _similar_enough(F.col("score"), percent / 100)))
-    tallies = (
-        questions.join(hits.where(F.col("hit_rank") == 1), "question_id", "left")
-        .groupBy(cleared.alias("cleared"))
-        .agg(F.count("*").alias("questions"), F.count_if(tested).alias("tested"), F.count_if(correct).alias("correct"))
-    )
-    passes = F.col("position") < F.col("cleared")
-
-    def total(count: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(count)).otherwise(0))
-
-    # A tally of nothing keeps every threshold in the result when there are no questions.
-    nothing = questions.sparkSession.range(1, numPartitions=1).select(*[F.lit(0)] * len(tallies.columns))
-    return (
-        tallies.union(nothing)
-        .select("*", F.posexplode(thresholds).alias("position", "threshold_pct"))
-        .groupBy("threshold_pct")
-        .agg(
-            total("questions", passes).alias("answered"),
-            total("questions", ~passes).alias("declined"),
-            total("tested", passes).alias("tested"),
-            total("correct", passes).alias("correct"),
-        )
-        .withColumn("accuracy", F.try_divide("correct", "tested"))
-    )
-
-
 def daily_answer_counts(answers: DataFrame) -> DataFrame:
     """Answered and declined questions per organisation and ``asked_on`` date."""
     return answers.groupBy("org_id", "asked_on").agg(

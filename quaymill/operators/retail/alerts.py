@@ -143,12 +143,14 @@ def alert_features_by_day(stores: DataFrame, events: DataFrame, sales: DataFrame
 def issued_alerts(sales: DataFrame, stores: DataFrame, events: DataFrame) -> DataFrame:
     """Each trading day of a listed store with every alert issued by then, or with nulls if there is none yet.
 
-    Alerts are listed under each day on which they are known, so every joined pair is a row of the result.
+    Alerts are listed under each trading day on which they are known, so every joined pair is a row of the result.
     """
     store_days = sales.select("store_id", "date").distinct().join(stores, "store_id")
-    known_on = days_between(F.greatest("alert_time", "period.first"), F.col("period.last"))
-    alert_days = with_trading_period(distinct_events(events).dropna(subset=["alert_time"]), sales).withColumn(
-        "date", F.explode(known_on)
+    known_on = F.filter("trading_days", lambda day: day >= F.col("alert_time"))
+    alert_days = (
+        distinct_events(events)
+        .withColumn("trading_days", sales.agg(F.collect_set("date")).scalar())
+        .withColumn("date", F.explode(known_on))
     )
     return store_days.join(alert_days, "date", "left").select(
         "store_id",

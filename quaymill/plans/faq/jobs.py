@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import day_of
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators.faq import answering, chunking, learned_ranking, neighbours, retrieval
+from quaymill.operators.faq import answering, chunking, evaluation, learned_ranking, neighbours, retrieval
 from quaymill.operators.faq.answering import MIN_SIMILARITY, AnswerWriter, quote_best_answer
 from quaymill.operators.faq.retrieval import PairScorer, question_overlap
 from quaymill.operators.knowledge import entities, relationships
@@ -28,6 +28,11 @@ def read_questions(spark: SparkSession, input_dir: str) -> DataFrame:
     return retrieval.distinct_questions(read_table(spark, input_dir, "faq_questions"))
 
 
+def read_test_questions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The questions for which a tester named the right page, each once."""
+    return retrieval.distinct_questions(read_table(spark, input_dir, "faq_questions").dropna(subset=["tester_page_id"]))
+
+
 class FaqIndex:
     """The stored chunks of the current FAQ pages, with their text, metadata, embeddings and norms."""
 
@@ -115,13 +120,12 @@ def evaluate_answers(
 ) -> DataFrame:
     """Answer the labelled questions and measure the result. Writes ``test_measures`` and ``evaluation``."""
     index = FaqIndex(spark, index_dir).chunks()
-    labelled = read_table(spark, input_dir, "faq_questions").dropna(subset=["tester_page_id"])
-    tests = retrieval.distinct_questions(labelled)
+    tests = read_test_questions(spark, input_dir)
     hits = checkpointed(retrieval.cosine_topk(tests, index, embedder=embedder))
     answers = answering.answer_from_hits(tests, hits, index, writer, threshold)
-    measures = answering.measure_answers(tests, hits, answers, chunking.clean_documents(read_pages(spark, input_dir)))
+    measures = evaluation.measure_answers(tests, hits, answers, chunking.clean_documents(read_pages(spark, input_dir)))
     measures = Table(spark, f"{output_dir}/test_measures").replace(measures).read()
-    return Table(spark, f"{output_dir}/evaluation").replace(answering.evaluate_rag(measures)).read()
+    return Table(spark, f"{output_dir}/evaluation").replace(evaluation.evaluate_rag(measures)).read()
 
 
 def learn_reranker(

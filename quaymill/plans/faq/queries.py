@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import hashed_token_counts
-from quaymill.operators.faq import answering, chunking, retrieval
+from quaymill.operators.faq import answering, chunking, evaluation, retrieval
 from quaymill.operators.faq.chunking import CHUNK
 from quaymill.operators.knowledge import entities, graph, relationships
 from quaymill.plans.faq import jobs
@@ -110,7 +110,7 @@ def faq_guardrail_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the similarity threshold trades declined questions against wrong citations."""
     questions = read_questions(spark, data_dir)
     best = retrieval.cosine_topk(questions, _searchable_chunks(spark, data_dir), k=1)
-    return answering.guardrail_sweep(questions, best)
+    return evaluation.guardrail_sweep(questions, best)
 
 
 def faq_answer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +128,22 @@ def faq_answer_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_new_index(jobs.evaluate_answers, spark, data_dir)
 
 
+def faq_retrieval_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each refinement of plain vector search gains on the test questions."""
+    tests, chunks = jobs.read_test_questions(spark, data_dir), _searchable_chunks(spark, data_dir)
+    vector = checkpointed(retrieval.cosine_topk(tests, chunks))
+    keyword = checkpointed(retrieval.keyword_search(tests, chunks))
+    hybrid = retrieval.hybrid_search(keyword, vector)
+    rankings = {
+        "vector": vector,
+        "vector by product": retrieval.filtered_topk(tests, chunks),
+        "keyword": keyword,
+        "hybrid": hybrid,
+        "hybrid reranked": retrieval.rerank(hybrid, tests, chunks, k=retrieval.TOP_K),
+    }
+    return evaluation.compare_rankings(tests, rankings)
+
+
 def faq_learned_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fused hits of questions since June 2025, reordered by a model learned from the labels before."""
     return _run_on_new_index(jobs.learn_reranker, spark, data_dir, apply_from=RERANK_FROM)

@@ -147,6 +147,25 @@ KEYWORD_HITS = f"{_searches()} SELECT * FROM keyword"
 HYBRID_HITS = f"{_searches()} SELECT * FROM hybrid"
 RERANKED_HITS = f"{_searches()} SELECT * FROM reranked"
 
+RETRIEVAL_COMPARISON = f"""{_searches()}, rankings AS (
+    SELECT 'vector' AS method, * FROM cosine
+    UNION ALL SELECT 'vector by product', * FROM ({PRODUCT_COSINE_HITS})
+    UNION ALL SELECT 'keyword', * FROM keyword
+    UNION ALL SELECT 'hybrid', * FROM hybrid
+    UNION ALL SELECT 'hybrid reranked', question_id,
+                     row_number() OVER (PARTITION BY question_id ORDER BY score DESC, first_rank), page_id, pair_no, 0
+              FROM rescored
+), trials AS (
+    SELECT question_id, tester_page_id AS page_id,
+           unnest(['vector', 'vector by product', 'keyword', 'hybrid', 'hybrid reranked']) AS method
+    FROM asked WHERE tester_page_id IS NOT NULL
+)
+SELECT method, count(*) AS questions, count(*) FILTER (place = 1) / count(*) AS first_hit_rate,
+       count(place) / count(*) AS hit_rate, coalesce(sum(1 / place), 0) / count(*) AS mean_reciprocal_rank
+FROM (SELECT method, question_id, min(hit_rank) AS place
+      FROM trials LEFT JOIN rankings USING (method, question_id, page_id) GROUP BY ALL)
+GROUP BY method"""
+
 CONTEXT_PROMPTS = f"""{_searches()}
 SELECT question_id, count(*)::INT AS chunk_count,
        'Answer only from the context. If the answer is not there, say so.' || chr(10)

@@ -51,7 +51,8 @@ def _during(bookings: DataFrame, others: DataFrame) -> DataFrame:
 
 def monitor_chatbot(spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None) -> None:
     """Keep ``daily_metrics`` per bot release as conversation logs arrive."""
-    stream = stream_table(spark, input_dir, "chat_sessions", files_per_batch)
+    # Spark cannot see which columns a batch handler reads, so the bulky ones are dropped here to spare their scan.
+    stream = stream_table(spark, input_dir, "chat_sessions", files_per_batch).drop("turns", "claims")
     drain_batches(stream, partial(update_metrics, output_dir=output_dir), output_dir)
 
 
