@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,10 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run the actions at the same time and return their results in order. They share the caller's job group."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(_plain(action))) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(_in_callers_context(action))) for action in actions]
         return [future.result() for future in futures]
 
 
-def _plain(action: Callable[[], Any]) -> Callable[[], Any]:
-    # Spark stores the caller's properties as attributes of the target, which a bound method would refuse.
-    return lambda: action()
+def _in_callers_context(action: Callable[[], Any]) -> Callable[[], Any]:
+    context = copy_context()
+    return lambda: context.run(action)

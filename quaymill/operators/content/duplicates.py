@@ -5,24 +5,17 @@ remaining *originals* are put in buckets that similar ones are sure, or likely,
 a bucket are compared. Word runs are compared as 64-bit hashes.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
 from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.content.set_similarity import minhash_bands, similar_in_tiles
 from quaymill.sources.workspace import checkpointed, materialized
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-
-# With 16 bands of 8 hashes, a pair at similarity 0.8 shares a band 95% of the time and one at 0.88 over 99.9%.
-BANDS = 16
-HASHES_PER_BAND = 8
-
 BLOCK_POSTS = 512
-RUNS_AT_ONCE = 4096
 
 
 class PostTexts:
@@ -51,12 +44,11 @@ class PostTexts:
 
     def near_duplicates(self) -> DataFrame:
         """Every pair ``post_a`` < ``post_b`` whose ``similarity`` reaches the threshold."""
-        entries = self._prefix_buckets()
-        return self._with_copies(self._compare(entries))
+        return self._with_copies(self._compare(self._prefix_buckets()))
 
     def likely_near_duplicates(self, seed: int = 42) -> DataFrame:
         """Nearly all of ``near_duplicates`` and nothing else, shuffling 16 rows per post instead of one per word."""
-        bands = self._originals.select("post_id", _minhash_bands(F.col("shingles"), seed).alias("bands"))
+        bands = self._originals.select("post_id", minhash_bands(F.col("shingles"), seed).alias("bands"))
         entries = _shared_buckets(checkpointed(bands).select("post_id", F.explode("bands").alias("bucket")))
         return self._with_copies(self._compare(entries))
 
@@ -67,24 +59,12 @@ class PostTexts:
         posts to try, so a crowd of near-copies costs a few comparisons each rather than all its pairs.
         """
         followers = self._prefix_buckets().where(F.col("leader") < F.col("post_id"))
-        found = checkpointed(self._lowest_match(followers.select("post_id", F.col("leader").alias("other"))))
-        unsettled = (
-            followers.join(found, "post_id", "left")
-            .withColumn("below", F.coalesce("duplicate_of", "post_id"))
-            .where(F.col("leader") < F.col("below"))
-        )
-        limits = unsettled.groupBy("bucket").agg(F.max("below").alias("limit"))
-        rivals = (
-            skew_safe_join(followers, limits, ["bucket"])
-            .where(F.col("post_id") < F.col("limit"))
-            .select("bucket", F.col("post_id").alias("other"))
-        )
-        found_later = self._lowest_match(unsettled.join(rivals, "bucket").where(F.col("other") < F.col("below")))
-        lowest = (
-            found.unionByName(found_later)
-            .groupBy(F.col("post_id").alias("original"))
-            .agg(F.min("duplicate_of").alias("duplicate_of"))
-        )
+        found = checkpointed(self._lowest_similar_leader(followers))
+        open_cases = checkpointed(_still_to_compare(followers, found))
+        if not open_cases.isEmpty():
+            pairs = self._compare(open_cases, needed=F.col("is_rival"))
+            found = found.union(pairs.select(F.greatest("post_a", "post_b"), F.least("post_a", "post_b")))
+        lowest = found.groupBy(F.col("post_id").alias("original")).agg(F.min("duplicate_of").alias("duplicate_of"))
         return (
             skew_safe_join(self._members, lowest, ["original"], "left")
             .select("post_id", F.coalesce("duplicate_of", "original").alias("duplicate_of"))
@@ -92,63 +72,65 @@ class PostTexts:
         )
 
     def _prefix_buckets(self) -> DataFrame:
-        """Buckets by each post's rarest word runs (prefix filtering; Bayardo et al. 2007).
+        """Buckets by each post's rarest word runs (prefix and position filters; Bayardo et al. 2007, Xiao et al. 2008).
 
-        With all runs ordered from rare to common, the first run that two similar posts share must have enough runs
-        after it to reach the threshold. Boilerplate is common, comes last and so makes no bucket.
+        With all runs ordered from rare to common, the first run that two similar posts share must leave enough of
+        them to reach the threshold, even against the smallest post that holds it. Boilerplate is common, comes last
+        and so makes no bucket.
         """
         runs = self._originals.select("post_id", "size", F.explode("shingles").alias("bucket"))
-        shared = materialized(runs.groupBy("bucket").count().where(F.col("count") > 1))
-        spare = F.size("shared") - F.ceil(self.threshold * F.col("size") - 1e-9).cast("int")
+        holders = runs.groupBy("bucket").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+        size, left = F.col("size"), F.col("total") - F.col("position")
+        needed = self.threshold * F.greatest(size, (size + F.col("run.smallest")) / (1 + self.threshold))
         return _shared_buckets(
-            runs.join(shared, "bucket")
+            runs.join(materialized(holders.where(F.col("holders") > 1)), "bucket")
             .groupBy("post_id", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared"))
-            .select("post_id", F.explode(F.slice("shared", 1, F.greatest(spare + 1, F.lit(0)))).alias("bucket"))
+            .agg(
+                F.count("*").alias("total"),
+                F.sort_array(F.collect_list(F.struct("holders", "bucket", "smallest"))).alias("shared"),
+            )
+            .select("post_id", "size", "total", F.posexplode("shared").alias("position", "run"))
+            .where(left >= needed - 1e-9)
+            .select("post_id", "run.bucket")
         )
 
-    def _lowest_match(self, candidates: DataFrame) -> DataFrame:
-        """Per ``post_id``, the lowest ``other`` among its candidates that is similar enough."""
+    def _lowest_similar_leader(self, followers: DataFrame) -> DataFrame:
         runs = self._texts.select("post_id", "shingles")
-        own, others = (runs.toDF(name, f"{name}_runs") for name in ("post_id", "other"))
-        matches = F.when(text.jaccard("post_id_runs", "other_runs") >= self.threshold, F.col("other"))
+        matches = F.when(text.jaccard("shingles", "leader_shingles") >= self.threshold, F.col("leader"))
         return (
-            candidates.select("post_id", "other")
+            followers.select("post_id", "leader")
             .distinct()
-            .join(others, "other")
-            .join(own, "post_id")
+            .join(runs.toDF("leader", "leader_shingles"), "leader")
+            .join(runs, "post_id")
             .groupBy("post_id")
             .agg(F.min(matches).alias("duplicate_of"))
         )
 
-    def _compare(self, entries: DataFrame) -> DataFrame:
-        """The similar pairs among originals, given their bucket entries.
+    def _compare(self, entries: DataFrame, needed: Column | bool = True) -> DataFrame:
+        """The similar pairs among the posts of some bucket entries; at least those in which one post is ``needed``.
 
         Posts with the same lowest bucket mate form a camp, cut into blocks of bounded size. Two blocks are compared
         in one task if they share a bucket. In a crowd of near-copies, a post's runs thus travel once per block that
         it meets and not once per pair.
         """
-        threshold = self.threshold
-        camps = entries.groupBy("post_id").agg(F.min("leader").alias("camp"), F.collect_list("bucket").alias("buckets"))
-        block = F.struct("camp", self._shard("post_id", "count").alias("shard")).alias("block")
+        camp = F.struct(F.min("leader").alias("leader"), F.bool_or(F.lit(needed)).alias("needed")).alias("camp")
+        camps = entries.groupBy("post_id").agg(camp, F.collect_list("bucket").alias("buckets"))
         sized = skew_safe_join(camps, camps.groupBy("camp").count(), ["camp"])
+        block = F.struct("camp.*", self._shard("post_id", "count").alias("shard")).alias("block")
         placed = checkpointed(sized.select("post_id", block, "buckets"))
         touched = placed.select(F.explode("buckets").alias("bucket"), "block").distinct()
         tiles = (
             touched.toDF("bucket", "first")
             .join(touched.toDF("bucket", "second"), "bucket")
-            .where(F.col("first") <= F.col("second"))
+            .where((F.col("first") <= F.col("second")) & (F.col("first.needed") | F.col("second.needed")))
             .select("first", "second")
             .distinct()
             .withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
-        )
-        return (
-            tiles.join(placed.drop("buckets"), "block")
+            .join(placed.drop("buckets"), "block")
             .join(self._texts, "post_id")
             .select("first", "second", (F.col("block") == F.col("first")).alias("in_first"), "post_id", "shingles")
-            .groupBy("first", "second")
-            .applyInArrow(lambda tile: _similar_pairs(tile, threshold), "post_a long, post_b long, similarity double")
         )
+        return similar_in_tiles(tiles.groupBy("first", "second"), self.threshold)
 
     def _with_copies(self, similar: DataFrame) -> DataFrame:
         """Similar originals, and each copied original with itself, as the pairs of all the posts they stand for."""
@@ -179,41 +161,13 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
     return materialized(skew_safe_join(entries, crowds.where(F.col("crowd") > 1), ["bucket"]).drop("crowd"))
 
 
-def _similar_pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    """The similar pairs between the two blocks of a tile, or within its only one, by a product of 0/1 matrices."""
-    ids, sets = tile["post_id"].to_numpy(), tile["shingles"].combine_chunks()
-    sizes, in_first = sets.value_lengths().to_numpy(), tile["in_first"].to_numpy()
-    in_second = in_first if in_first.all() else ~in_first
-
-    _, run, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = holders[run] > 1
-    post = np.repeat(np.arange(len(ids)), sizes)[is_shared]
-    piece, column = np.divmod((np.cumsum(holders > 1) - 1)[run[is_shared]], RUNS_AT_ONCE)
-    overlap = np.zeros((in_first.sum(), in_second.sum()))
-    for number in np.unique(piece):
-        holds = np.zeros((len(ids), column.max() + 1), np.float32)
-        holds[post[piece == number], column[piece == number]] = 1
-        overlap += holds[in_first] @ holds[in_second].T
-
-    similarity = overlap / (np.add.outer(sizes[in_first], sizes[in_second]) - overlap)
-    close = similarity >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if in_first.all() else close)
-    pairs = [ids[in_first][rows], ids[in_second][columns], similarity[rows, columns]]
-    return pa.table(pairs, names=["post_a", "post_b", "similarity"])
-
-
-def _minhash_bands(shingles: Column, seed: int) -> Column:
-    """One key per band of a non-empty set's MinHash signature (Broder 1997)."""
-    random = np.random.default_rng(seed)
-    shuffles, mixers = random.integers(2**64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | 1
-
-    def band_keys(runs: np.ndarray) -> np.ndarray:
-        pieces = np.array_split(runs.view(np.uint64), len(runs) // RUNS_AT_ONCE + 1)
-        signature = np.min([np.multiply.outer(shuffles, piece).min(axis=1) for piece in pieces], axis=0)
-        return (signature * mixers).reshape(BANDS, HASHES_PER_BAND).sum(axis=1).view(np.int64)
-
-    @F.arrow_udf("array<bigint>")
-    def bands(sets: pa.Array) -> pa.Array:
-        return pa.array([band_keys(runs.values.to_numpy()) for runs in sets], pa.list_(pa.int64()))
-
-    return bands(shingles)
+def _still_to_compare(followers: DataFrame, found: DataFrame) -> DataFrame:
+    """The entries of posts with bucket mates below their best match so far, and of those mates as ``is_rival``."""
+    bounded = followers.join(found, "post_id", "left").withColumn("below", F.coalesce("duplicate_of", "post_id"))
+    extremes = bounded.groupBy("bucket").agg(F.min("post_id").alias("lowest"), F.max("below").alias("highest_bound"))
+    return (
+        skew_safe_join(bounded, extremes, ["bucket"])
+        .withColumn("is_rival", F.col("post_id") < F.col("highest_bound"))
+        .where(F.col("is_rival") | (F.col("lowest") < F.col("below")))
+        .select("post_id", "bucket", "leader", "is_rival")
+    )

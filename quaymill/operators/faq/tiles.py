@@ -7,6 +7,7 @@ one. A task scores its tile with array arithmetic and emits just ``k`` items per
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -81,35 +82,9 @@ class TopKSearch:
         """The best items for each query in each ``tile``, with their ``score`` and that score ``rounded``."""
         fields = [queries.schema[self.query_id], *[items.schema[name] for name in self.item_ids]]
         schema = StructType(fields).add("score", DoubleType()).add("rounded", DoubleType()).toNullable()
-
-        def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-            if not len(tile_queries) or not len(tile_items):
-                return pa.table({})
-            tile_queries = tile_queries.sort_by(self.query_id)
-            tile_items = tile_items.sort_by([(name, "ascending") for name in self.item_ids])
-            score = self.scorer(tile_items)
-            step = max(SCORES_AT_ONCE // len(tile_items), 1)
-            found = []
-            for start in range(0, len(tile_queries), step):
-                block = tile_queries.slice(start, step)
-                rows, columns, scores = self._best(score(block))
-                ids = [block[self.query_id].take(rows), *[tile_items[name].take(columns) for name in self.item_ids]]
-                found.append(pa.table([*ids, scores, scores.round(SCORE_DECIMALS)], names=schema.names))
-            return pa.concat_tables(found).combine_chunks()
-
-        return queries.groupBy("tile").cogroup(items.groupBy("tile")).applyInArrow(search, schema)
-
-    def _best(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, columns and values of the best scores of each row; the leftmost where they tie."""
-        remaining, rows = scores * 10.0**SCORE_DECIMALS, np.arange(len(scores))
-        np.rint(remaining, out=remaining)
-        picks = []
-        for _ in range(min(self.k, scores.shape[1])):
-            picks.append(remaining.argmax(axis=1))
-            remaining[rows, picks[-1]] = -np.inf
-        rows, columns = np.tile(rows, len(picks)), np.concatenate(picks)
-        kept = scores[rows, columns] > self.above
-        return rows[kept], columns[kept], scores[rows, columns][kept]
+        task = partial(_search_tile, scorer=self.scorer, columns=schema.names, k=self.k, above=self.above)
+        tiles = queries.groupBy("tile").cogroup(items.groupBy("tile"))
+        return tiles.applyInArrow(lambda tile_queries, tile_items: task(tile_queries, tile_items), schema)
 
     def _ranked(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         order = [F.desc("rounded"), *self.item_ids]
@@ -143,6 +118,38 @@ class TopKSearch:
         return sides.groupBy("scope").agg(tiles("rows"), tiles("columns")).where(F.col("rows") * F.col("columns") > 1)
 
 
+def _search_tile(
+    queries: pa.Table, items: pa.Table, scorer: TileScorer, columns: Sequence[str], k: int, above: float
+) -> pa.Table:
+    """One task's work. ``columns`` names the query's id, the item's ids, the score and the rounded score."""
+    if not len(queries) or not len(items):
+        return pa.table({})
+    query_id, *item_ids = columns[:-2]
+    queries, items = queries.sort_by(query_id), items.sort_by([(name, "ascending") for name in item_ids])
+    score = scorer(items)
+    step = max(SCORES_AT_ONCE // len(items), 1)
+    found = []
+    for start in range(0, len(queries), step):
+        block = queries.slice(start, step)
+        query, item, scores = _best_scores(score(block), k, above)
+        ids = [block[query_id].take(query), *[items[name].take(item) for name in item_ids]]
+        found.append(pa.table([*ids, scores, scores.round(SCORE_DECIMALS)], names=columns))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _best_scores(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and values of each row's ``k`` best scores over ``above``; the leftmost where they tie."""
+    remaining, rows = scores * 10.0**SCORE_DECIMALS, np.arange(len(scores))
+    np.rint(remaining, out=remaining)
+    picks = []
+    for _ in range(min(k, scores.shape[1])):
+        picks.append(remaining.argmax(axis=1))
+        remaining[rows, picks[-1]] = -np.inf
+    rows, columns = np.tile(rows, len(picks)), np.concatenate(picks)
+    kept = scores[rows, columns] > above
+    return rows[kept], columns[kept], scores[rows, columns][kept]
+
+
 def _with_digest(df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Add a 128-bit ``digest`` of everything in a row but its ids."""
     content = [name for name in df.columns if name not in ids]

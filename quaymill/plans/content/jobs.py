@@ -15,7 +15,7 @@ from quaymill.operators.content.verdicts import learn_verdicts
 from quaymill.sources.readers import read_table, read_texts
 from quaymill.sources.sheet import read_sheet
 from quaymill.sources.tables import Artifact, Table
-from quaymill.sources.workspace import materialized
+from quaymill.sources.workspace import materialized, releasing_stages
 
 OUTCOME = ("row_index", "status", "stage", "error", "link")
 
@@ -121,6 +121,7 @@ def _with_duplicates(posts: DataFrame, measured: DataFrame) -> DataFrame:
     return measures.join(duplicates, "post_id", "left")
 
 
+@releasing_stages()
 def review_posts(spark: SparkSession, input_dir: str, output_dir: str, judge: Judge = measure_judge) -> DataFrame:
     """Check and judge every post. Writes ``scores`` and a ``review_queue`` of doubtful and sampled posts."""
     posts = read_posts(spark, input_dir)
@@ -146,6 +147,7 @@ def draw_audit_sample(
     return posts
 
 
+@releasing_stages()
 def predict_verdicts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Learn the auditors' verdicts from the checks. Writes ``verdict_model`` and each post's ``verdicts``."""
     posts = read_posts(spark, input_dir)

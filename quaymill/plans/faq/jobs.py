@@ -15,7 +15,7 @@ from quaymill.operators.knowledge import entities, relationships
 from quaymill.operators.knowledge.relationships import Extractor, Summariser, keep_digest, pattern_extractor
 from quaymill.sources.readers import read_table, read_texts
 from quaymill.sources.tables import Artifact, Table
-from quaymill.sources.workspace import checkpointed, materialized
+from quaymill.sources.workspace import checkpointed, materialized, releasing_stages
 
 
 def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,6 +77,7 @@ def refresh_index(
     return chunking.index_changes(index.chunks(), index.refresh(read_pages(spark, input_dir)))
 
 
+@releasing_stages()
 def answer_questions(
     spark: SparkSession,
     input_dir: str,
@@ -92,6 +93,7 @@ def answer_questions(
     return Table(spark, f"{output_dir}/answers").replace(answers).read()
 
 
+@releasing_stages()
 def answer_with_refinements(
     spark: SparkSession,
     input_dir: str,
@@ -109,6 +111,7 @@ def answer_with_refinements(
     return Table(spark, f"{output_dir}/answers").replace(answers).read()
 
 
+@releasing_stages()
 def evaluate_answers(
     spark: SparkSession,
     input_dir: str,
@@ -128,6 +131,7 @@ def evaluate_answers(
     return Table(spark, f"{output_dir}/evaluation").replace(evaluation.evaluate_rag(measures)).read()
 
 
+@releasing_stages()
 def learn_reranker(
     spark: SparkSession,
     input_dir: str,
@@ -148,6 +152,7 @@ def learn_reranker(
     return Table(spark, f"{output_dir}/reranked").replace(reranked).read()
 
 
+@releasing_stages()
 def find_neighbours(
     spark: SparkSession, input_dir: str, output_dir: str, dimensions: int = 64, k: int = 5
 ) -> DataFrame:

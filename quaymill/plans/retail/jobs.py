@@ -15,6 +15,7 @@ from quaymill.operators.retail.incremental import StaleDays, series_spans, stale
 from quaymill.operators.retail.sales import current_rows
 from quaymill.sources.readers import read_table, read_tables
 from quaymill.sources.tables import Table, distinct_dates, gathered_by
+from quaymill.sources.workspace import materialized, releasing_stages
 
 FEEDS = ("daily_sales", "inventory", "stores", "skus", "disasters")
 
@@ -24,6 +25,7 @@ def read_feeds(spark: SparkSession, input_dir: str, format: str = "parquet") ->
     return RetailFeeds(*read_tables(spark, input_dir, *FEEDS, format=format))
 
 
+@releasing_stages()
 def ingest_feeds(spark: SparkSession, input_dir: str, output_dir: str, format: str = "parquet") -> DataFrame:
     """Check the five feeds, write ``clean/<feed>`` and ``quarantine/<feed>``, and report what became of every row."""
     feeds = read_feeds(spark, input_dir, format)
@@ -36,7 +38,7 @@ def ingest_feeds(spark: SparkSession, input_dir: str, output_dir: str, format: s
     }
 
     def store(feed: str) -> DataFrame:
-        rows, good = checked[feed].persist(), F.col("reason").isNull()
+        rows, good = materialized(checked[feed]), F.col("reason").isNull()
         Table(spark, f"{output_dir}/clean/{feed}").replace(rows.where(good).drop("deliveries", "reason"))
         Table(spark, f"{output_dir}/quarantine/{feed}").replace(rows.where(~good).drop("deliveries"))
         rows_read = F.coalesce(F.sum("deliveries"), F.lit(0))
@@ -48,12 +50,8 @@ def ingest_feeds(spark: SparkSession, input_dir: str, output_dir: str, format: s
             F.count_if(good).alias("kept"),
         )
 
-    try:
-        counts = run_together(spark, *[partial(store, feed) for feed in checked])
-        return Table(spark, f"{output_dir}/report").replace(reduce(DataFrame.unionByName, counts)).read()
-    finally:
-        for rows in checked.values():
-            rows.unpersist()
+    counts = run_together(spark, *[partial(store, feed) for feed in checked])
+    return Table(spark, f"{output_dir}/report").replace(reduce(DataFrame.unionByName, counts)).read()
 
 
 def merge_sales(delivery: DataFrame, table_dir: str) -> DataFrame:
@@ -83,6 +81,7 @@ def store_features(
     return table.replace(gathered_by(features, "date") if refreshable else features).read()
 
 
+@releasing_stages()
 def refresh_features(
     feeds: RetailFeeds, table_dir: str, loaded_since: dt.datetime, label_mode: LabelMode = "forward"
 ) -> DataFrame:

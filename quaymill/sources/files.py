@@ -51,10 +51,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder with a new, unique name under ``parent``. It is removed when this application exits."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    fs, location = _resolve(spark, path)
-    fs.mkdirs(location)
-    fs.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. It is removed when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._fs, self._location = _resolve(spark, self.path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)

@@ -1,13 +1,18 @@
 """Scratch space and lineage cuts in the cluster's shared folder, so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymill.sources.files import make_temporary_folder
+from quaymill.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stages: ContextVar[list[TemporaryFolder]] = ContextVar("stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), label)
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -36,6 +41,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def materialized(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into scratch Parquet. For wide results whose readers need few columns or its true size."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stage = TemporaryFolder(spark, shared_folder(spark), "stage")
+    _stages.get([]).append(stage)
+    df.write.parquet(f"{stage.path}/rows")
+    return spark.read.schema(df.schema).parquet(f"{stage.path}/rows")
+
+
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Free the space of everything ``materialized`` inside, on leaving. For jobs whose results are all stored."""
+    token = _stages.set(made := [])
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for stage in made:
+            stage.remove()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quaymill.functions.dates import is_one_of, month_start, months_of
 from quaymill.sources.tables import Table, distinct_dates
+from quaymill.sources.workspace import releasing_stages
 
 
 def drain(writer: DataStreamWriter, output_dir: str) -> None:
@@ -21,7 +22,12 @@ def drain(writer: DataStreamWriter, output_dir: str) -> None:
 
 def drain_batches(stream: DataFrame, handle: Callable[[DataFrame], None], output_dir: str) -> None:
     """``drain`` the stream through ``handle``, one micro-batch at a time."""
-    drain(stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch)), output_dir)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with releasing_stages():
+            handle(batch)
+
+    drain(stream.writeStream.foreachBatch(handle_batch), output_dir)
 
 
 class DailyLedger:

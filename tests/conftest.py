@@ -27,7 +27,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables(tmp_path_factory) -> str:
+def tables(spark, tmp_path_factory) -> str:
     """An input folder with the smallest generated tables and, in a second file each, the awkward rows."""
     folder = tmp_path_factory.mktemp("tables")
     for name in COLUMNS:

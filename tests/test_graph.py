@@ -69,7 +69,7 @@ def test_long_chains_are_one_group(spark, limit):
 
 
 @pytest.fixture(scope="module")
-def handbook(tmp_path_factory):
+def handbook(spark, tmp_path_factory):
     # The people and teams are made up.
     pages = [
         page(1, faq_html(("Who leads?", "Ada King leads Blue Team. Ask us. Blue Team owns PayDesk & Old Mill."))),

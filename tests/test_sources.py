@@ -4,6 +4,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from quaymill.concurrency import run_together
 from quaymill.operators.content.publishing import check_sheet_dates
 from quaymill.sources import workspace
 from quaymill.sources.readers import load_table, read_table, stream_table
@@ -106,6 +107,17 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert Path(workspace.scratch_folder(spark, "test")).parent == Path(workspace.shared_folder(spark))
 
 
+def test_a_job_frees_its_own_stages_and_no_others(spark):
+    def stage():
+        return Path(workspace.materialized(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = stage()
+    with workspace.releasing_stages():
+        own = [stage(), *run_together(spark, stage)]
+        assert all(path.exists() for path in own)
+    assert earlier.exists() and not any(path.exists() for path in own)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
