@@ -1,4 +1,4 @@
-"""Joins on keys of which one may hold much of the data."""
+"""Keeping tasks even when one key holds much of the data, or when few rows become many."""
 
 from collections.abc import Sequence
 
@@ -15,3 +15,8 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply over all shuffle partitions. By their size, Spark would use too few."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

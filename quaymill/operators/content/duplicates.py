@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import before_fan_out, skew_safe_join
 from quaymill.operators.content.set_similarity import minhash_bands, similar_in_tiles
 from quaymill.sources.workspace import checkpointed, materialized
 
@@ -109,26 +109,28 @@ class PostTexts:
     def _compare(self, entries: DataFrame, needed: Column | bool = True) -> DataFrame:
         """The similar pairs among the posts of some bucket entries; at least those in which one post is ``needed``.
 
-        Posts with the same lowest bucket mate form a camp, cut into blocks of bounded size. Two blocks are compared
-        in one task if they share a bucket. In a crowd of near-copies, a post's runs thus travel once per block that
-        it meets and not once per pair.
+        Posts with the same lowest bucket mate form a camp, cut into blocks of bounded size. One task compares those
+        posts of two blocks that share a bucket with the other block. In a crowd of near-copies, a post's runs thus
+        travel once per block that it meets and not once per pair.
         """
-        camp = F.struct(F.min("leader").alias("leader"), F.bool_or(F.lit(needed)).alias("needed")).alias("camp")
-        camps = entries.groupBy("post_id").agg(camp, F.collect_list("bucket").alias("buckets"))
-        sized = skew_safe_join(camps, camps.groupBy("camp").count(), ["camp"])
-        block = F.struct("camp.*", self._shard("post_id", "count").alias("shard")).alias("block")
-        placed = checkpointed(sized.select("post_id", block, "buckets"))
-        touched = placed.select(F.explode("buckets").alias("bucket"), "block").distinct()
+        camps = entries.groupBy("post_id").agg(
+            F.min("leader").alias("camp"),
+            F.bool_or(F.lit(needed)).alias("needed"),
+            F.collect_list("bucket").alias("buckets"),
+        )
+        sized = skew_safe_join(camps, camps.groupBy("camp", "needed").count(), ["camp", "needed"])
+        block = F.xxhash64("camp", "needed", self._shard("post_id", "count")).alias("block")
+        placed = checkpointed(sized.select("post_id", block, "needed", "buckets"))
+        filed = placed.select("post_id", "block", "needed", F.explode("buckets").alias("bucket"))
+        present = filed.select("bucket", "block", "needed").distinct().toDF("bucket", "other", "other_needed")
+        tile = [F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
         tiles = (
-            touched.toDF("bucket", "first")
-            .join(touched.toDF("bucket", "second"), "bucket")
-            .where((F.col("first") <= F.col("second")) & (F.col("first.needed") | F.col("second.needed")))
-            .select("first", "second")
+            filed.join(present, "bucket")
+            .where(F.col("needed") | F.col("other_needed"))
+            .select("post_id", "block", "other")
             .distinct()
-            .withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
-            .join(placed.drop("buckets"), "block")
-            .join(self._texts, "post_id")
-            .select("first", "second", (F.col("block") == F.col("first")).alias("in_first"), "post_id", "shingles")
+            .join(self._texts.join(placed, "post_id", "left_semi").hint("merge"), "post_id")
+            .select(*tile, (F.col("block") <= F.col("other")).alias("in_first"), "post_id", "shingles")
         )
         return similar_in_tiles(tiles.groupBy("first", "second"), self.threshold)
 
@@ -143,9 +145,9 @@ class PostTexts:
             F.col("post_id").alias("other"),
         )
         # A large group of copies is split into shards, so that many tasks share the listing of its pairs.
+        halves = pairs.join(others.select("post_b", "shard").distinct(), "post_b").join(ones, "post_a")
         return (
-            pairs.join(others.select("post_b", "shard").distinct(), "post_b")
-            .join(ones, "post_a")
+            before_fan_out(halves, "post_b", "shard")
             .join(others.hint("merge"), ["post_b", "shard"])
             .where((F.col("post_a") != F.col("post_b")) | (F.col("one") < F.col("other")))
             .select(F.least("one", "other").alias("post_a"), F.greatest("one", "other").alias("post_b"), "similarity")

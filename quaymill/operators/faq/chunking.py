@@ -74,8 +74,10 @@ def index_rows(revisions: DataFrame, embedder: Embedder = hashed_token_counts) -
     A page that is ``removed`` or has no complete pair leaves one row with a null ``pair_no``. That row remembers the
     revision, so that an older one which arrives late cannot bring chunks back.
     """
-    pairs = F.inline_outer(qa_pairs(html_to_text("html")))
-    rows = revisions.select("page_id", "org_id", "product", "updated_at", F.isnull("html").alias("removed"), pairs)
+    # The pairs are a column of their own first; otherwise every chunk would drag a copy of its page's markup along.
+    pairs = qa_pairs(html_to_text("html")).alias("pairs")
+    pages = revisions.select("page_id", "org_id", "product", "updated_at", F.isnull("html").alias("removed"), pairs)
+    rows = pages.select("*", F.inline_outer("pairs")).drop("pairs")
     return embed_text(rows, chunk_text(), embedder)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions import geo
 from quaymill.functions.dates import days_between
+from quaymill.operators.common.joins import before_fan_out
 
 # An alert is active for stores under 500 km away, on the day it is issued and for 7 days after.
 # Before the first alert, the distance to the nearest one reads 9999.
@@ -129,7 +130,7 @@ def alert_features_by_day(stores: DataFrame, events: DataFrame, sales: DataFrame
     """Both alert features for every store on every day from the first sale to the last."""
     calendar = days_between(F.col("period.first"), F.col("period.last"))
     return (
-        with_trading_period(with_alert_history(stores, events), sales)
+        with_trading_period(before_fan_out(with_alert_history(stores, events), "store_id"), sales)
         .withColumn("date", F.explode(calendar))
         .select(
             "store_id",

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.faq.chunking import index_rows
 from quaymill.operators.retail.features import surge_features
 from quaymill.plans.clinic import queries as clinic
 from quaymill.plans.content import queries as content
 from quaymill.plans.retail import queries as retail
 from quaymill.plans.retail.jobs import read_feeds
+from quaymill.sources.readers import read_table
 from tests.support import physical_plan
 
 
@@ -70,3 +72,9 @@ def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark):
     joined = skew_safe_join(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in physical_plan(joined)
+
+
+def test_chunks_do_not_carry_their_pages_markup(spark, tables):
+    plan = physical_plan(index_rows(read_table(spark, tables, "faq_pages")))
+    (generate,) = [line for line in plan.splitlines() if "Generate" in line]
+    assert "html" not in generate
