@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import epoch_microseconds, from_epoch_microseconds
 from quaymill.functions.ratios import is_true, share
+from quaymill.operators.common.joins import salted_join
 from quaymill.operators.common.ordered import Sweep
+from quaymill.sources.workspace import materialized
 
 BOOKING = ("slot_id", "booking_id")
 LIVE_COLUMNS = (*BOOKING, "resource_id", "start_ts", "end_ts")
@@ -50,7 +52,7 @@ def double_bookings(live: DataFrame) -> DataFrame:
         return F.call_function("shiftright", epoch_microseconds(timestamp), F.col("grid"))
 
     length = F.timestamp_diff("MICROSECOND", "start_ts", "end_ts")
-    filed = live.withColumn("grid", 3 * F.floor(F.log2(length) / 3).cast("int"))
+    filed = materialized(live.withColumn("grid", 3 * F.floor(F.log2(length) / 3).cast("int")))
     booking = F.struct("booking_id", "slot_id", "start_ts", "end_ts")
     held = filed.select(
         "resource_id",
@@ -59,7 +61,7 @@ def double_bookings(live: DataFrame) -> DataFrame:
         booking.alias("held"),
     )
     starting = (
-        live.withColumn("grids", filed.agg(F.collect_set("grid")).scalar())
+        filed.withColumn("grids", filed.agg(F.collect_set("grid")).scalar())
         .withColumn("grid", F.explode("grids"))
         .select("resource_id", "grid", cell("start_ts").alias("cell"), booking.alias("new"))
     )
@@ -67,7 +69,7 @@ def double_bookings(live: DataFrame) -> DataFrame:
     came_first = (F.col("held.start_ts") < start) | ((F.col("held.start_ts") == start) & lower_id)
     lower, higher = F.least("held", "new"), F.greatest("held", "new")
     return (
-        held.join(starting.hint("merge"), ["resource_id", "grid", "cell"])
+        salted_join(held, starting, ["resource_id", "grid", "cell"])
         .where(came_first & (start < F.col("held.end_ts")) & (F.col("held.booking_id") != F.col("new.booking_id")))
         .select(
             lower["booking_id"].alias("booking_a"),

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymill.sources.workspace import materialized
+
 
 def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that was aggregated by the same keys, letting Spark split a hot key.
@@ -17,6 +19,29 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], shard_rows: int = 256) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and so far more output than input.
+
+    A key with over ``shard_rows`` distinct left rows has them dealt out over shards, each of which gets all its right
+    rows. The left side is read twice.
+    """
+    crowded = left.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("_shards")).where(F.col("_shards") > 1)
+    crowded, shards = materialized(crowded), F.coalesce("_shards", F.lit(1))
+    dealt = left.join(crowded, list(keys), "left").withColumn("_shard", F.pmod(F.xxhash64(*left.columns), shards))
+    copied = right.join(crowded, list(keys), "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return fan_out_join(dealt.drop("_shards"), copied.drop("_shards"), [*keys, "_shard"]).drop("_shard")
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join with far more output than input, run in all shuffle partitions and without a broadcast."""
+    return before_fan_out(left, *keys).join(right.hint("merge"), list(keys), how)
+
+
 def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions. By their size, Spark would use too few."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
-from quaymill.operators.common.joins import before_fan_out, skew_safe_join
+from quaymill.operators.common.joins import fan_out_join, skew_safe_join
 from quaymill.operators.content.set_similarity import minhash_bands, similar_in_tiles
 from quaymill.sources.workspace import checkpointed, materialized
 
@@ -147,8 +147,7 @@ class PostTexts:
         # A large group of copies is split into shards, so that many tasks share the listing of its pairs.
         halves = pairs.join(others.select("post_b", "shard").distinct(), "post_b").join(ones, "post_a")
         return (
-            before_fan_out(halves, "post_b", "shard")
-            .join(others.hint("merge"), ["post_b", "shard"])
+            fan_out_join(halves, others, ["post_b", "shard"])
             .where((F.col("post_a") != F.col("post_b")) | (F.col("one") < F.col("other")))
             .select(F.least("one", "other").alias("post_a"), F.greatest("one", "other").alias("post_b"), "similarity")
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions import geo
 from quaymill.functions.dates import days_between
-from quaymill.operators.common.joins import before_fan_out
+from quaymill.operators.common.joins import before_fan_out, fan_out_join, shuffle_partitions
 
 # An alert is active for stores under 500 km away, on the day it is issued and for 7 days after.
 # Before the first alert, the distance to the nearest one reads 9999.
@@ -145,15 +145,22 @@ def issued_alerts(sales: DataFrame, stores: DataFrame, events: DataFrame) -> Dat
     """Each trading day of a listed store with every alert issued by then, or with nulls if there is none yet.
 
     Alerts are listed under each trading day on which they are known, so every joined pair is a row of the result.
+    There are too few days to keep a large cluster busy, so stores are also salted.
     """
-    store_days = sales.select("store_id", "date").distinct().join(stores, "store_id")
-    known_on = F.filter("trading_days", lambda day: day >= F.col("alert_time"))
+    salts = math.ceil(shuffle_partitions(sales.sparkSession) / 50)
+    store_days = (
+        sales.select("store_id", "date")
+        .distinct()
+        .join(stores, "store_id")
+        .withColumn("salt", F.pmod(F.hash("store_id"), F.lit(salts)))
+    )
     alert_days = (
         distinct_events(events)
         .withColumn("trading_days", sales.agg(F.collect_set("date")).scalar())
-        .withColumn("date", F.explode(known_on))
+        .withColumn("date", F.explode(F.filter("trading_days", lambda day: day >= F.col("alert_time"))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    return store_days.join(alert_days, "date", "left").select(
+    return fan_out_join(store_days, alert_days, ["date", "salt"], "left").select(
         "store_id",
         "date",
         "event_id",

@@ -50,6 +50,12 @@ def test_grids_lose_no_alert_anywhere_on_the_globe(spark, tmp_path):
     assert_same_rows(queries.store_alert_features(spark, folder), run_sql(sql.STORE_ALERT_FEATURES, folder))
 
 
+def test_salting_for_a_large_cluster_changes_no_issued_alert(spark, tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "120")
+    assert_same_rows(queries.issued_alerts(session, tables), run_sql(sql.ISSUED_ALERTS, tables))
+
+
 def test_uplifts_apply_one_after_another_to_relief_goods_only(spark):
     too_far = event(3, 0.0, 4.0, start=0, end=9)
     events = [event(2, 0.0, 1.0, start=2, end=3), event(1, 0.0, 1.0, start=1, end=2), too_far]
