@@ -124,6 +124,14 @@ FROM runs a JOIN runs b ON a.run = b.run AND a.post_id < b.post_id
 GROUP BY a.post_id, b.post_id, a.size, b.size
 HAVING similarity >= 0.8e0"""
 
+REVIEW_VERDICTS = f"""
+SELECT post_id, in_band, has_headings, flesch, coverage, groundedness,
+       least(relevance, structure, grounding, readability) AS lowest_score, duplicate_of,
+       NOT in_band OR NOT has_headings OR flagged OR duplicate_of IS NOT NULL AS needs_review
+FROM ({POST_MEASURES}) JOIN ({RUBRIC_SCORES}) USING (post_id)
+LEFT JOIN (SELECT post_b AS post_id, min(post_a) AS duplicate_of FROM ({NEAR_DUPLICATES}) GROUP BY ALL)
+USING (post_id)"""
+
 JUDGE_CALIBRATION = f"""
 WITH counted AS (
     SELECT count(*) AS audited, count(*) FILTER (judge AND human) AS both_accept,
