@@ -19,6 +19,7 @@ from quaymill.operators.common.phrases import find_phrases, glossary_phrases
 CONVERSATION = ("conv_id", "org_id", "bot_release")
 MIN_CONFIDENCE = 0.5
 RELATIVE_DATE = "today|tomorrow|next (?:monday|tuesday|wednesday|thursday|friday|saturday|sunday)"
+MAY_HOLD_RELATIVE_DATE = "(?i)today|tomorrow|next"
 
 
 def slot_grounding(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -104,6 +105,7 @@ def resolve_relative_dates(sessions: DataFrame) -> DataFrame:
     )
     return (
         _patient_turns(sessions, "tz", "requested_ts")
+        .where(F.col("text").rlike(MAY_HOLD_RELATIVE_DATE))
         .withColumn("phrase", F.explode(F.slice(found, 1, 1)))
         .withColumn("zone", known_zone(sessions.sparkSession, "tz"))
         .select(

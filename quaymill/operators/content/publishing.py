@@ -151,3 +151,12 @@ def write_back_links(sheet: DataFrame, links: DataFrame, run_date: dt.date) -> D
         F.when(changed, F.col("link")).otherwise(F.col("blog_link")).alias("blog_link"),
         changed.alias("changed"),
     )
+
+
+def carry_over_links(sheet: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The sheet with its pending rows given the link and date that the same row and topic have in ``earlier``."""
+    cells = ("updated_date", "blog_link")
+    known = earlier.select("row_index", "topic", F.struct(*cells).alias("known"))
+    applies = is_pending() & F.col("known").isNotNull()
+    carried = {cell: F.when(applies, F.col("known")[cell]).otherwise(F.col(cell)) for cell in cells}
+    return sheet.join(known, ["row_index", "topic"], "left").withColumns(carried).select(*sheet.columns)

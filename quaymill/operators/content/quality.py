@@ -85,31 +85,36 @@ def groundedness(posts: DataFrame, run_length: int = 3, threshold: float = 0.5)
     A statement is a sentence of at least ``run_length`` words. It is supported when at least the share ``threshold``
     of its word runs of that length occur in ``source_text``. Without a source, nothing is known.
     """
-    statements = F.filter(text.sentences("body"), lambda sentence: _word_count(sentence) >= run_length)
 
     def runs(passage: Column) -> Column:
         return text.shingles(text.tokens(passage), run_length)
 
-    def supported_in(block: Column) -> Column:
-        # Each block of statements meets the whole source once, and each statement only what its block found there.
+    said = F.filter(text.sentences("body"), lambda sentence: _word_count(sentence) >= run_length)
+    covered = text.let(F.transform("_said", runs), lambda sets: _count_covered(sets, F.col("_source"), threshold))
+    return (
+        posts.withColumns({"_said": said, "_source": runs(F.col("source_text"))})
+        .withColumns({"statements": F.size("_said"), "supported": F.when(F.isnotnull("source_text"), covered)})
+        .withColumn("groundedness", F.try_divide("supported", "statements"))
+        .drop("_said", "_source")
+    )
+
+
+def _count_covered(sets: Column, source: Column, threshold: float) -> Column:
+    """How many of the small ``sets`` have at least the share ``threshold`` of their elements in the large ``source``.
+
+    Scanning the source for each set would be quadratic in a long post. So the sets go in blocks: a block meets the
+    whole source once, and its sets meet only what it found there.
+    """
+
+    def covered_in(block: Column) -> Column:
         return text.let(
-            F.array_intersect("_source_runs", F.flatten(block)),
+            F.array_intersect(source, F.flatten(block)),
             lambda found: F.size(F.filter(block, lambda own: text.overlap(found, own) >= threshold * F.size(own))),
         )
 
-    side = F.sqrt("statements").cast("int") + 1
-    starts = F.sequence(F.lit(1), side * side, side)
-    blocks = F.transform(starts, lambda start: F.transform(F.slice("_said", start, side), runs))
-    supported = F.aggregate(blocks, F.lit(0), lambda total, block: total + supported_in(block))
-    return (
-        posts.withColumns({"_said": statements, "_source_runs": runs(F.col("source_text"))})
-        .withColumn("statements", F.size("_said"))
-        .withColumn(
-            "supported", F.when(F.size("_source_runs") > 0, supported).when(F.col("source_text").isNotNull(), 0)
-        )
-        .withColumn("groundedness", F.try_divide("supported", "statements"))
-        .drop("_said", "_source_runs")
-    )
+    side = F.sqrt(F.size(sets)).cast("int") + 1
+    blocks = F.transform(F.sequence(F.lit(1), side * side, side), lambda start: F.slice(sets, start, side))
+    return F.aggregate(blocks, F.lit(0), lambda total, block: total + covered_in(block))
 
 
 def measure_posts(posts: DataFrame) -> DataFrame:

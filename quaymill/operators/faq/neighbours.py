@@ -28,8 +28,8 @@ def approximate_neighbours(
     """For each vector, ``k`` others with a high cosine, which is their exact ``score``.
 
     Each of several random layouts divides the sphere into cells of about ``cell_rows`` vectors, and a vector is
-    compared only with its cell mates. By default there is one more layout for each doubling of the store, which
-    keeps the scores above 90% of the best possible even for structureless vectors. A cell that draws a crowd is
+    compared only with its cell mates. By default there is one more layout for each doubling of the store; on up to
+    two million random vectors, that kept the scores above 90% of the best possible. A cell that draws a crowd is
     split at random. The rare vector that is left with under ``k`` mates is searched for exactly.
     """
     wanted = math.ceil(vectors.count() / cell_rows)

@@ -44,6 +44,13 @@ class Publisher:
         self.errors = Table(spark, f"{output_dir}/errors")
         self.summary = Table(spark, f"{output_dir}/summary")
 
+    def with_earlier_links(self, sheet: DataFrame) -> DataFrame:
+        """The sheet with the links and dates of earlier runs, in case this copy of it never received them."""
+        if not self.sheet.exists():
+            return sheet
+        own_links = self.documents.read().select("row_index", F.col("link").alias("blog_link"))
+        return publishing.carry_over_links(sheet, self.sheet.read().join(own_links, own_links.columns, "left_semi"))
+
     def publish_documents(self, pending: DataFrame) -> DataFrame:
         """See that each pending row that can have a document has one, and return the outcome of every row."""
         pending = pending.withColumn("doc_id", publishing.document_id())
@@ -62,6 +69,7 @@ class Publisher:
 
     def run(self, sheet: DataFrame, run_date: dt.date, budget: int | None = None) -> DataFrame:
         """Publish the pending rows, or the first ``budget`` of them, and return the new sheet with their outcomes."""
+        sheet = self.with_earlier_links(sheet)
         pending = publishing.pending_topics(sheet)
         outcomes = self.publish_documents(pending if budget is None else publishing.next_batch(pending, budget))
         run_together(

@@ -17,7 +17,7 @@ from quaymill.streaming.runner import drain_batches
 
 def publish_batch(rows: DataFrame, publisher: Publisher, run_date: dt.date) -> None:
     """Publish the pending rows of a batch, and merge it into the stored sheet and the error ledger."""
-    rows = rows.distinct()
+    rows = publisher.with_earlier_links(rows.distinct())
     outcomes = publisher.publish_documents(publishing.pending_topics(rows))
     linked = publishing.write_back_links(rows, outcomes, run_date).drop("changed")
     run_together(

@@ -57,6 +57,13 @@ def test_a_stopped_run_resumes_without_writing_anything_twice(spark, tmp_path):
     assert_same_rows(publisher.sheet.read(), finished)
 
 
+def test_runs_on_an_unchanged_export_move_on_and_keep_earlier_dates(spark, tmp_path):
+    publisher = Publisher(spark, str(tmp_path))
+    for days in (0, 1):
+        publisher.run(frame(spark, "topics", SHEET[:2]), TODAY + dt.timedelta(days), budget=1)
+    assert tuples(publisher.sheet.read(), "row_index", "updated_date") == [(2, "04/03/2025"), (3, "05/03/2025")]
+
+
 def test_a_misbehaving_model_fails_only_its_own_rows(spark):
     def model(prompt):
         replies = {"good": prompt.upper(), "number": 7, "broken": "\ud800", "nothing": None}
