@@ -116,7 +116,7 @@ def restore_links(
 
 def read_posts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stored posts, ready for work on their text."""
-    return read_texts(spark, input_dir, "blog_posts", "post_id")
+    return read_texts(spark, input_dir, "blog_posts", "post_id", spread_below_mb=512)
 
 
 def _with_duplicates(posts: DataFrame, measured: DataFrame) -> DataFrame:

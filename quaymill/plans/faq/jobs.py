@@ -20,7 +20,8 @@ from quaymill.sources.workspace import checkpointed, materialized, releasing_sta
 
 def read_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     """All revisions of the FAQ pages, ready for work on their text."""
-    return read_texts(spark, input_dir, "faq_pages", "page_id")
+    # Beyond a few megabytes, the aggregation that picks the latest revisions spreads the pages well enough.
+    return read_texts(spark, input_dir, "faq_pages", "page_id", spread_below_mb=4)
 
 
 def read_questions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,8 +16,6 @@ TEXT_FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 
-SMALL_FILE_BYTES = 256 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str, format: str = "parquet") -> str:
     """Where an input folder keeps the table ``name``, as one file or as a folder of files."""
@@ -41,15 +39,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str, format: str = "
     return run_together(spark, *[partial(read_table, spark, data_dir, name, format) for name in names])
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+def read_texts(spark: SparkSession, data_dir: str, name: str, key: str, spread_below_mb: int) -> DataFrame:
     """Read a table whose rows are costly to process from an input folder.
 
-    One small file would keep a single core busy with all that work, so it is spread over the cores by ``key``.
-    Larger inputs split by themselves and are not shuffled.
+    A single file under ``spread_below_mb`` could leave all that work to one core, so it is spread over the cores by
+    ``key``. Other inputs split by themselves and are not shuffled.
     """
     path = table_path(data_dir, name)
     table = load_table(spark, name, path)
-    if files.is_file(spark, path) and files.file_size(spark, path) < SMALL_FILE_BYTES:
+    if files.is_file(spark, path) and files.file_size(spark, path) < spread_below_mb * 2**20:
         return table.repartition(spark.sparkContext.defaultParallelism, key)
     return table
 

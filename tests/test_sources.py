@@ -32,6 +32,20 @@ def test_missing_and_mistyped_columns_fail(spark, tmp_path):
         stream_table(spark, str(tmp_path), "skus")
 
 
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        ("sku_id,category,unit_size,lead_time_days\n1,water,6,2\n", "header"),
+        ("sku_id,category,brand,unit_size,lead_time_days\n1,water,A,six,2\n", "Malformed"),
+    ],
+    ids=["missing column", "mistyped value"],
+)
+def test_faulty_csv_feeds_fail(spark, tmp_path, content, complaint):
+    (tmp_path / "skus.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_table(spark, str(tmp_path), "skus", "csv").collect()
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "skus.parquet").mkdir()
     assert stream_table(spark, str(tmp_path), "skus").isStreaming
