@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 _REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
 HIDDEN_CONTENT = rf"(?is)<!--.*?-->|<(script|style){_REST_OF_TAG}.*?</\1{_REST_OF_TAG}"
 LINE_BREAKING_TAG = rf"(?i)</?(?:p|div|br|li|h[1-6]){_REST_OF_TAG}"
-ANY_TAG = r"<[A-Za-z/!][^>]*+>"
+# A tag that never closes is matched too, and put back, so that the rest of the page is not scanned again for each "<".
+ANY_TAG = r"<[A-Za-z/!][^>]*+>|(<[A-Za-z/!][^>]*+)"
 
 # The character entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
@@ -16,7 +17,7 @@ def html_to_text(html: Column | str) -> Column:
     """The visible text: one line per paragraph, heading or list item, single-spaced and without empty lines."""
     text = F.regexp_replace(html, HIDDEN_CONTENT, "")
     text = F.regexp_replace(text, LINE_BREAKING_TAG, "\n")
-    text = F.regexp_replace(text, ANY_TAG, "")
+    text = F.regexp_replace(text, ANY_TAG, "$1")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     text = F.regexp_replace(text, r"[ \t\r]{2,}|[\t\r]", " ")

@@ -25,6 +25,11 @@ def test_markup_is_stripped_in_order(spark):
     assert dict(pages.select("html", html_to_text("html")).collect()) == cases
 
 
+def test_a_long_page_of_comparisons_stays_whole(spark):
+    prose = " ".join(["x<y"] * 200_000)
+    assert chunking.clean_documents(frame(spark, "faq_pages", [page(1, f"<b>{prose}")])).first().text == prose
+
+
 def test_incomplete_blocks_leave_gaps_in_the_numbering(spark):
     html = "intro\nA: stray\nQ: alone\nq: why\nnot\na: because\nA: so\nQ:\nA: unasked"
     chunks = chunking.chunk_qa_pairs(chunking.clean_documents(frame(spark, "faq_pages", [page(1, html)])))
