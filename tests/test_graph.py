@@ -1,14 +1,16 @@
 import itertools
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from quaymill.operators.knowledge import graph, relationships
-from quaymill.plans.faq import jobs, queries
+from quaymill.plans.faq import jobs, queries, sql
 from quaymill.sources.tables import Table
 from tests.rows import faq_html, glossary, page, question
-from tests.support import tuples, write_inputs
+from tests.support import data_dir, run_sql, tuples, write_inputs
 
 EDGE_COLUMNS = "org_id long, entity_a string, entity_b string, weight long, page_id long"
 NAMES = [f"n{number:02d}" for number in range(24)]
@@ -119,3 +121,38 @@ def test_models_can_extract_and_summarise(spark, handbook, tmp_path):
     extractor, summariser = relationships.model_extractor(reader), relationships.model_summariser(str.upper, "{digest}")
     (summary,) = jobs.extract_graph(spark, handbook, str(tmp_path), extractor, summariser).collect()
     assert "X LIKES Y (PAGE 3)" in summary.summary
+
+
+def test_paths_on_the_generated_tables(spark):
+    folder = data_dir("sf0.1")
+    edges = run_sql(sql.ENTITY_EDGES, folder).to_pandas()
+    pages = {(edge.org_id, edge.entity_a, edge.entity_b): edge.page_id for edge in edges.itertuples()}
+    around = defaultdict(set)
+    for org, a, b in pages:
+        around[org, a].add(b)
+        around[org, b].add(a)
+
+    def distances(org, seed):
+        found, layer = {}, {seed}
+        for hops in itertools.count():
+            if not layer:
+                return found
+            found |= dict.fromkeys(layer, hops)
+            layer = {name for entity in layer for name in around[org, entity]} - found.keys()
+
+    names = run_sql(sql.ENTITIES, folder).to_pandas().query("name != ''").groupby("org_id").name.agg(sorted)
+    named = {}
+    for asked in run_sql(sql.QUESTIONS, folder).to_pylist():
+        said = " ".join(re.findall(r"[^\W_]+", asked["text"] or "")).lower()
+        known = names.get(asked["org_id"], [])
+        named[asked["question_id"]] = asked["org_id"], [name for name in known if f" {name} " in f" {said} "]
+
+    seeds = {(org, name) for org, mentioned in named.values() for name in mentioned}
+    nearby = [(*seed, name, hops) for seed in seeds for name, hops in distances(*seed).items() if 1 <= hops <= 3]
+    assert tuples(queries.entity_multi_hop(spark, folder).drop("path")) == sorted(nearby)
+
+    answers = tuples(queries.entity_connection_answers(spark, folder))
+    pairs = [(key, org, *pair) for key, (org, found) in named.items() for pair in itertools.combinations(found, 2)]
+    assert [row[:4] for row in answers] == [(key, a, b, distances(org, a).get(b)) for key, org, a, b in sorted(pairs)]
+    for key, _, _, hops, path, evidence in answers:
+        assert evidence == (hops and pages_along(pages, named[key][0], path))
