@@ -1,13 +1,12 @@
 """Scratch space and lineage cuts in the cluster's shared folder, so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymill.sources.files import TemporaryFolder
+from quaymill.sources.files import TemporaryFolder, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -15,13 +14,14 @@ _stages: ContextVar[list[TemporaryFolder]] = ContextVar("stages")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, a new one in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        warehouse = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="quaymill-")
+        folder = TemporaryFolder(spark, warehouse, "scratch").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
