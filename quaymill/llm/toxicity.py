@@ -44,7 +44,7 @@ class TrainingSettings:
     max_cues: int = 20_000
     max_occurrences: int = 2_000_000
     min_evidence: float = 7.0
-    penalty: float = 0.3
+    penalty: float = 0.02
     steps: int = 300
     step_size: float = 0.2
 
@@ -181,7 +181,8 @@ def _bags(examples: DataFrame, cues: list[str]) -> DataFrame:
 def fit_noisy_or(bags: pa.Table, n_cues: int, settings: TrainingSettings) -> np.ndarray:
     """The cue weights, the bias and the length weight that fit the labels best, found with Adam.
 
-    Cue weights are penalised by their sum and kept from going negative, so harmless words cannot excuse an insult.
+    Cue weights are penalised by their sum times the root of the sample size, which is how chance evidence grows. They
+    are kept from going negative, so harmless words cannot excuse an insult.
     """
     toxic, sizes = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
     by_document = bags["sentences"].combine_chunks()
@@ -197,7 +198,7 @@ def fit_noisy_or(bags: pa.Table, n_cues: int, settings: TrainingSettings) -> np.
         hazards = np.bincount(owners, repeats * np.logaddexp(0, logits), len(bags))
         by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1.0)
         by_logit = by_hazard[owners] * repeats * _logistic(logits)
-        by_cue = np.bincount(cues, by_logit[sentence_of], n_cues) + settings.penalty
+        by_cue = np.bincount(cues, by_logit[sentence_of], n_cues) + settings.penalty * math.sqrt(len(bags))
         return np.concatenate([by_cue, [by_logit.sum(), by_logit @ log_sizes]])
 
     weights = np.concatenate([np.zeros(n_cues), [-3.0, -1.0]])
