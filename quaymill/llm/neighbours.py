@@ -164,7 +164,7 @@ class VectorIndex:
         return cls(vectors.sparkSession.read.parquet(path))
 
     def search(
-        self, queries: DataFrame, k: int, relaxation: float = 2.0, skip_own: bool = True, block_rows: int = 8192
+        self, queries: DataFrame, k: int, relaxation: float = 1.5, skip_own: bool = True, block_rows: int = 8192
     ) -> DataFrame:
         """For each usable query, the ``k`` largest products found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
