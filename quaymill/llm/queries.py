@@ -1,14 +1,9 @@
 """Each training-data operator applied to the tables of an input folder, with a compact result per document."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.llm import chat, credentials, language, toxicity
-from quaymill.llm.common.batches import flat_lists
 from quaymill.llm.common.frames import row_key
 from quaymill.llm.contamination.benchmarks import measure_contamination
 from quaymill.llm.licenses.scan import scan_licenses
@@ -125,16 +120,10 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document to a token store, and give its place, length and checksum as read back from the files."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(lists)
-        ids = ids.to_numpy()
-        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)], pa.int64())
-
     store = TokenStore(spark, scratch_folder(spark, "tokens"))
     store.write(read(spark, data_dir, "documents"), tokenizer_path(TOKENIZER), END_ID)
-    return store.read().select("doc_id", "start", _size("ids").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+    n_tokens = F.expr("length(ids) DIV 4").alias("n_tokens")
+    return store.read(packed=True).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:

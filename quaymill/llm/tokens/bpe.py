@@ -8,6 +8,7 @@ tokens that are suffixes of each prefix, and the chosen ones lead back from the
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from quaymill.llm.common.batches import flat_lists, per_worker, small_batches
-from quaymill.llm.tokens.pieces import BATCH_BYTES, PieceEncoder, TokenizerFile, has_plain_added_tokens
+from quaymill.llm.tokens.pieces import BATCH_BYTES, PieceEncoder, TokenizerFile, WordSplitter, has_plain_added_tokens
 
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 MAX_REMEMBERED_PAIRS = 500_000
@@ -100,8 +101,8 @@ class PrefixBpe:
 
 def text_encoder(file: TokenizerFile) -> PieceEncoder:
     """An encoder of whole texts. The file's own normaliser and pre-tokenizer find the words for ``PrefixBpe``."""
-    settings, library = file.settings(), file.load()
-    normalizer, pre_tokenizer, model = library.normalizer, library.pre_tokenizer, settings["model"]
+    settings, split_words = file.settings(), WordSplitter(file.load())
+    model = settings["model"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     bpe = PrefixBpe(model["vocab"], merges, model.get("end_of_word_suffix") or "")
     added = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -110,14 +111,10 @@ def text_encoder(file: TokenizerFile) -> PieceEncoder:
     def encode_piece(piece: str) -> list[int]:
         ids = []
         for part in added_pattern.split(piece):
-            if part in added:
-                ids.append(added[part])
-                continue
-            for word, _ in pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part):
-                ids += bpe.encode(word)
+            ids += [added[part]] if part in added else chain.from_iterable(map(bpe.encode, split_words(part)))
         return ids
 
-    return PieceEncoder(file.safe_cuts(), lambda pieces: map(encode_piece, pieces))
+    return PieceEncoder(file, bpe.encode, encode_piece)
 
 
 class TextDecoder:

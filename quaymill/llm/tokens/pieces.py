@@ -2,20 +2,30 @@
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from quaymill.llm.common.batches import flat_bytes
 
 BATCH_BYTES = 2**22
-CACHE_BYTES = 2**27
-CACHE_ENTRY_BYTES = 130
+CACHE_BYTES = 2**26
+CACHE_FIELDS = pa.schema({"piece": pa.string(), "ids": pa.binary()})
+
+# Latin, Greek and Cyrillic end here. Their letters never combine with one another when text is normalised.
+# "İ" is not plain, because its lower case ends in a mark.
+PLAIN_LETTERS_END = 0x530
+IS_PLAIN_LETTER = np.array([point < PLAIN_LETTERS_END and chr(point).lower().isalpha() for point in range(0x800)])
+
+# A byte that UTF-8 never uses. It stands for the second byte of a plain letter, which alone could end any character.
+LETTER_END = 0xFF
 
 # Steps of a tokenizer file that never look across the places at which ``cut_table`` cuts, with the settings they need.
 WORD_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,13 +46,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def seams(utf8: np.ndarray) -> np.ndarray:
+    """Each two neighbouring bytes as one number."""
+    before, leads = utf8[:-1].astype(np.uint16), np.flatnonzero(utf8[:-2] >> 5 == 0b110)
+    before[leads[IS_PLAIN_LETTER[(before[leads] & 0x1F) << 6 | before[leads + 1] & 0x3F]] + 1] = LETTER_END
+    return before << 8 | utf8[1:]
+
+
 def cut_table() -> np.ndarray:
-    """Between which two bytes a word surely ends: where white space begins, and where punctuation follows a letter."""
+    """At which ``seams`` a word surely ends: where white space begins, and where punctuation follows a letter."""
     table = np.zeros((256, 256), dtype=bool)
     table[:, list(b" \n")] = True
     table[[chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]] = False
-    table[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = True
-    return table
+    table[np.ix_([*ascii_letters.encode(), LETTER_END], list(punctuation.encode()))] = True
+    return table.ravel()
 
 
 class TokenizerFile:
@@ -63,14 +80,13 @@ class TokenizerFile:
         return tokenizer
 
     def safe_cuts(self) -> np.ndarray:
-        """Between which two bytes a text can be cut without changing its ids. Nowhere, if any step is unfamiliar."""
+        """At which ``seams`` a text can be cut without changing its ids. Nowhere, if any step is unfamiliar."""
         settings, table = self.settings(), cut_table()
         steps = [*_steps(settings["normalizer"], "normalizers"), *_steps(settings["pre_tokenizer"], "pretokenizers")]
         splits_words = any(_is_one_of(step, WORD_SPLITTERS) for step in steps)
         familiar = all(_is_one_of(step, WORD_SPLITTERS + WORD_LOCAL_STEPS) for step in steps)
         for token in settings["added_tokens"]:
-            spelling = list(token["content"].encode())
-            table[spelling[:-1], spelling[1:]] = False
+            table[seams(np.frombuffer(token["content"].encode(), np.uint8))] = False
         return table & (splits_words and familiar and has_plain_added_tokens(settings))
 
 
@@ -88,34 +104,69 @@ def _is_one_of(step: dict, kinds: Iterable[dict]) -> bool:
     return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
 
 
-class PieceEncoder:
-    """Cuts texts into word-sized pieces, and has ``encode_pieces`` encode those that a bounded cache does not hold."""
+class WordSplitter:
+    """Splits text into the words that a tokenizer's model gets, by the library's own normaliser and pre-tokenizer."""
 
-    def __init__(self, cuts: np.ndarray, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._cuts = cuts.ravel()
-        self._encode_pieces = encode_pieces
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __call__(self, text: str) -> list[str]:
+        text = self._normalizer.normalize_str(text) if self._normalizer else text
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+
+    def spellings(self) -> dict[int, str]:
+        """What each plain letter turns into, and the white space that can stand before it in the same word."""
+        letters = {point: self(chr(point)) for point in np.flatnonzero(IS_PLAIN_LETTER).tolist()}
+        spaces = {ord(space): "".join(self(space)) for space in " \n" if len(self(f"{space}a")) == 1}
+        return {point: own[0] for point, own in letters.items() if len(own) == 1} | spaces
+
+
+class PieceEncoder:
+    """Cuts texts into word-sized pieces, and encodes those that a bounded cache does not hold.
+
+    Most pieces are one run of plain letters. Those are respelt by a table, which is several times faster than splitting
+    them, and go straight to ``encode_word``. All others go to ``encode_piece``. The cache is an Arrow table, which
+    holds a piece in a fifth of the memory that a ``dict`` needs.
+    """
+
+    def __init__(
+        self, file: TokenizerFile, encode_word: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]]
+    ):
+        tokenizer = file.load()
+        self._cuts = file.safe_cuts()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        splits_at_words = self._cuts.any() and not any(re.fullmatch(r" ?\w*", token) for token in added)
+        self._spellings = WordSplitter(tokenizer).spellings() if splits_at_words else {}
+        known = "".join(map(chr, self._spellings))
+        self._plain = re.compile(f"[{known}][{known.strip()}]+" if known else "(?!)")
+        self._encode_word, self._encode_piece = encode_word, encode_piece
+        self._cache = CACHE_FIELDS.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self._cuts[seams(data)]
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        pieces = pieces.dictionary_encode()
-        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, piece_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        ids, piece_offsets = flat_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return pa.ListArray.from_arrays(piece_offsets[np.searchsorted(cuts, text_offsets)] // 4, ids.view(np.int32))
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        packed = list(map(self._cache.get, pieces))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._encode_pieces([pieces[at] for at in missing]), strict=True):
-            packed[at] = self._cache[pieces[at]] = array("i", ids).tobytes()
-            self._cached_bytes += CACHE_ENTRY_BYTES + len(pieces[at]) + 4 * len(ids)
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """For each of some distinct pieces, the bytes of its 32-bit ids."""
+        places = pc.index_in(self._cache["piece"], value_set=pieces)
+        known, places = self._cache.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(places, minlength=len(pieces)) == 0)
+        new = self._entries(pieces.take(missing))
+        self._cache = pa.concat_tables([self._cache if self._cache.nbytes < CACHE_BYTES else known, new])
+        return pa.concat_tables([known, new])["ids"].combine_chunks().take(np.argsort(np.append(places, missing)))
+
+    def _entries(self, pieces: pa.Array) -> pa.Table:
+        ids, offsets = array("i"), array("i", [0])
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            is_plain = self._plain.fullmatch(piece)
+            ids.extend(self._encode_word(piece.translate(self._spellings)) if is_plain else self._encode_piece(piece))
+            offsets.append(4 * len(ids))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.table([pieces, pa.Array.from_buffers(pa.binary(), len(pieces), buffers)], schema=CACHE_FIELDS)

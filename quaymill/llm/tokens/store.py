@@ -33,15 +33,19 @@ from quaymill.sources import files
 from quaymill.sources.workspace import releasing_stages
 
 SHORT_DOCUMENT_BYTES = 8192
-PIECES_PER_CALL = 256
 
 
 class IdSerializer:
     """Encodes texts with the ``tokenizers`` library and packs the ids of each, followed by the end id."""
 
     def __init__(self, file: TokenizerFile, end_id: int, id_type: np.dtype):
-        self._tokenizer = file.load()
-        self._encoder = PieceEncoder(file.safe_cuts(), self._encode_pieces)
+        tokenizer = file.load()
+        model = tokenizer.model
+        self._encoder = PieceEncoder(
+            file,
+            encode_word=lambda word: [token.id for token in model.tokenize(word)],
+            encode_piece=lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids,
+        )
         self._end_id = end_id
         self._id_type = id_type
 
@@ -51,13 +55,6 @@ class IdSerializer:
         ended = np.insert(ids.to_numpy().astype(self._id_type), offsets[1:], self._end_id)
         return [ended[start:end] for start, end in pairwise(offsets + np.arange(len(offsets)))]
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(pieces), PIECES_PER_CALL):
-            some = pieces[first : first + PIECES_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids, bounds = encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
-
 
 class TokenStore:
     """A store on any file system that both Spark and PyArrow reach."""
@@ -120,8 +117,11 @@ class TokenStore:
         """Where each document lies."""
         return self.spark.read.parquet(f"{self.path}/{self.manifest()['index']}")
 
-    def read(self, where: Column | str = "true") -> DataFrame:
-        """The ``doc_id``, ``start`` and ``ids`` of the documents whose index rows pass ``where``. No other is read."""
+    def read(self, where: Column | str = "true", packed: bool = False) -> DataFrame:
+        """The ``doc_id``, ``start`` and ``ids`` of the documents whose index rows pass ``where``. No other is read.
+
+        The ids are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers.
+        """
         manifest, folder = self.manifest(), f"{self.path}/shards"
         id_type = np.dtype(manifest["id_type"])
         with _open(f"{self.path}/dictionary.zdict") as stream:
@@ -133,11 +133,11 @@ class TokenStore:
             decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
             for batch in small_batches(batches, BATCH_BYTES // 4, lambda rows: rows["n_tokens"]):
                 arrays = [np.frombuffer(decompressor.decompress(frame), id_type) for frame in _frames(batch, folder)]
-                offsets = np.cumsum([0, *map(len, arrays)])
-                ids = pa.ListArray.from_arrays(offsets, np.concatenate(arrays).astype(np.int32))
+                ids = pa.array([ids.astype("<u4").tobytes() if packed else ids.astype(np.int32) for ids in arrays])
                 yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"], "ids": ids})
 
-        return self.index().where(where).mapInArrow(read_batches, "doc_id long, start long, ids array<int>")
+        schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+        return self.index().where(where).mapInArrow(read_batches, schema)
 
 
 def _train_dictionary(texts: DataFrame, serializer: Callable[[], IdSerializer], size: int, documents: int) -> bytes:
