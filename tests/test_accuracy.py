@@ -24,7 +24,7 @@ def test_surges_are_predicted_on_held_out_days(spark):
     assert_same_rows(scores.select(test.column_names), test)
     rows = scores.to_pandas()
     roc_auc, average_precision = ranking_quality(rows.probability, rows.surge_flag)
-    assert roc_auc > 0.6 and average_precision > 2 * rows.surge_flag.mean()
+    assert roc_auc > 0.73 and average_precision > 2 * rows.surge_flag.mean()
 
 
 def test_monthly_estimates_are_close_to_the_exact_metrics(spark, tables):
