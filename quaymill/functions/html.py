@@ -1,23 +1,50 @@
 """Plain text from HTML, keeping the line structure."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
-HIDDEN_CONTENT = rf"(?is)<!--.*?-->|<(script|style){_REST_OF_TAG}.*?</\1{_REST_OF_TAG}"
+_NAME_END = r"(?=[\s/>])"
+_REST_OF_TAG = rf"{_NAME_END}[^>]*+>"
+HIDDEN_ELEMENTS = ("script", "style")
+HIDDEN_CONTENT = rf"(?is)<!--.*?-->|<({'|'.join(HIDDEN_ELEMENTS)}){_REST_OF_TAG}.*?</\1{_REST_OF_TAG}"
 LINE_BREAKING_TAG = rf"(?i)</?(?:p|div|br|li|h[1-6]){_REST_OF_TAG}"
-# A tag that never closes is matched too, and put back, so that the rest of the page is not scanned again for each "<".
-ANY_TAG = r"<[A-Za-z/!][^>]*+>|(<[A-Za-z/!][^>]*+)"
+ANY_TAG = r"<[A-Za-z/!][^>]*+>"
+
+# For each kind of markup: what follows its "<", and the longest start of a page in which it still gets closed.
+_ANY_MARKUP = {"": ".*>"}
+_HIDING_MARKUP = {
+    "!--": ".*(?=-->)",
+    **{name + _NAME_END: f".*>(?=[^>]*+>)(?=[^>]*?</{name}{_NAME_END})" for name in HIDDEN_ELEMENTS},
+}
+_ESCAPE, _ESCAPED_ESCAPE, _DISARMED = "\x01", "\x01a", "\x01b"
 
 # The character entities that are decoded. The ampersand comes last, so that nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 
 
+def _disarmed(page: Column | str, markup: Mapping[str, str]) -> Column:
+    """The page with a stand-in for the "<" of all markup that is never closed.
+
+    A pattern would otherwise search the rest of the page from each of them, which takes quadratic time.
+    """
+    page = F.replace(page, F.lit(_ESCAPE), F.lit(_ESCAPED_ESCAPE))
+    for opening, closed_part in markup.items():
+        unclosed = rf"(?is)((?:\A(?:{closed_part})?+|\G(?!\A)).*?)<(?={opening})"
+        page = F.regexp_replace(page, unclosed, f"$1{_DISARMED}")
+    return page
+
+
+def _restored(page: Column) -> Column:
+    return F.replace(F.replace(page, F.lit(_DISARMED), F.lit("<")), F.lit(_ESCAPED_ESCAPE), F.lit(_ESCAPE))
+
+
 def html_to_text(html: Column | str) -> Column:
     """The visible text: one line per paragraph, heading or list item, single-spaced and without empty lines."""
-    text = F.regexp_replace(html, HIDDEN_CONTENT, "")
-    text = F.regexp_replace(text, LINE_BREAKING_TAG, "\n")
-    text = F.regexp_replace(text, ANY_TAG, "$1")
+    text = _restored(F.regexp_replace(_disarmed(html, _HIDING_MARKUP), HIDDEN_CONTENT, ""))
+    text = F.regexp_replace(_disarmed(text, _ANY_MARKUP), LINE_BREAKING_TAG, "\n")
+    text = _restored(F.regexp_replace(text, ANY_TAG, ""))
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     text = F.regexp_replace(text, r"[ \t\r]{2,}|[\t\r]", " ")

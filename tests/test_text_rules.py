@@ -3,8 +3,11 @@
 import hashlib
 import itertools
 import random
+import time
 import unicodedata
 
+import pytest
+
 from quaymill.operators.content import quality
 from quaymill.operators.faq import chunking
 from tests.rows import page, post
@@ -14,6 +17,7 @@ PROSE = [*"aeybK7 .!?\n\r\t#_-'ÉİΟΣ森\u0301\u2028\x85²𐐀🌿", " ab", "
 MARKUP = [
     *["<p>", "</P >", "<br/>", "<li x='1'>", "<h7>", "<pre>", "<b\n>", "<!x>", "</>", "<", ">", "<3"],
     *["<!--", "-->", "<script>", "</SCRIPT>", "<style a>", "</style>", "<scripted>"],
+    *["<script ", "</script ", "\x01", "\x01b"],
     *["&amp;", "&lt;", "lt;", "&nbsp;", "&#39;", "&AMP;", " ", "\t", "\r", "\n", "\xa0", " ", "x", "Été"],
     *["\nQ:", "<p>q: ", "\nA:", "<br>a: ", "Q:", "A:"] * 2,
 ]
@@ -114,3 +118,21 @@ def test_cleaning_chunking_and_embedding(spark):
     chunks = chunking.index_rows(pages).dropna(subset=["pair_no"])
     pairs = [(number, *pair) for number, lines in enumerate(expected) for pair in pairs_of(lines)]
     assert pairs and tuples(chunks, "page_id", "pair_no", "question", "answer", "embedding") == pairs
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<!-- " * 200_000, "<!-- " * 199_999 + "<!--"),
+        ("a" + "<!-- " * 200_000 + ">b<script>hidden</script>c", "abc"),
+        ("<script>x" * 120_000, "x" * 120_000),
+        ("<script " * 60_000 + "</script>" + "x" * 500_000, "x" * 500_000),
+        ("<style>" + "</style " * 130_000, "</style " * 129_999 + "</style"),
+        ("<p>" + "<p " * 350_000, "<p " * 349_999 + "<p"),
+    ],
+    ids=["comments", "comments, then a script", "scripts", "script tags", "closing tags", "paragraph tags"],
+)
+def test_a_megabyte_of_unclosed_markup_is_cleaned_in_seconds(spark, html, text):
+    started = time.monotonic()
+    is_right = chunking.clean_documents(frame(spark, "faq_pages", [page(1, html)])).first().text == text
+    assert is_right and time.monotonic() - started < 20
