@@ -5,16 +5,14 @@ the ``page_id`` that supports it.
 """
 
 import itertools
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymill.operators.common.joins import salted_join
 from quaymill.operators.common.ordered import top_k
-from quaymill.operators.knowledge import small_graphs
-from quaymill.operators.knowledge.small_graphs import SMALL_GRAPH_ROWS
-from quaymill.sources.workspace import checkpointed
+from quaymill.sources.workspace import checkpointed, materialized
 
 PAIR = ("org_id", "entity_a", "entity_b")
 
@@ -28,36 +26,29 @@ def both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     return edges.select("org_id", F.inline(F.array(*ends)), *carried)
 
 
+def _walk(hops: Column, path: Column, evidence: Column) -> Column:
+    return F.struct(hops.alias("hops"), path.alias("path"), evidence.alias("evidence"))
+
+
 def _at_seeds(seeds: DataFrame) -> DataFrame:
-    return seeds.select(
-        "org_id",
-        "seed",
-        F.col("seed").alias("entity"),
-        F.lit(0).alias("hops"),
-        F.array("seed").alias("path"),
-        F.array().cast("array<bigint>").alias("evidence"),
-    )
+    standing = _walk(F.lit(0), F.array("seed"), F.array().cast("array<bigint>"))
+    return seeds.select("org_id", "seed", F.col("seed").alias("entity"), standing.alias("out"), standing.alias("back"))
 
 
 def _one_hop_further(reached: DataFrame, links: DataFrame, hops: int) -> DataFrame:
-    """``reached`` plus the entities first reached in ``hops`` steps, each by its alphabetically first path."""
-    stepped = (
-        reached.where(F.col("hops") == hops - 1)
-        .join(links, ["org_id", "entity"])
-        .select(
-            "org_id",
-            "seed",
-            F.col("neighbour").alias("entity"),
-            F.lit(hops).alias("hops"),
-            F.array_append("path", F.col("neighbour")).alias("path"),
-            F.array_append("evidence", F.col("page_id")).alias("evidence"),
-        )
-    )
+    """Stored ``reached`` rows plus the entities first reached in ``hops`` steps.
+
+    Each has the alphabetically first of its shortest walks ``out`` from the seed, and the first of those ``back``.
+    The seeds that have reached a hub are dealt out over tasks before they meet its links.
+    """
+    entity, page = F.col("neighbour"), F.col("page_id")
+    out = _walk(F.lit(hops), F.array_append("out.path", entity), F.array_append("out.evidence", page))
+    back = _walk(F.lit(hops), F.array_prepend("back.path", entity), F.array_prepend("back.evidence", page))
+    stepped = salted_join(reached.where(F.col("out.hops") == hops - 1), links, ["org_id", "entity"])
     return (
-        reached.unionByName(stepped)
+        reached.unionByName(stepped.withColumns({"entity": entity, "out": out, "back": back}).select(*reached.columns))
         .groupBy("org_id", "seed", "entity")
-        .agg(F.min(F.struct("hops", "path", "evidence")).alias("route"))
-        .select("org_id", "seed", "entity", "route.*")
+        .agg(F.min("out").alias("out"), F.min("back").alias("back"))
     )
 
 
@@ -66,44 +57,24 @@ def multi_hop_retrieve(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) ->
     links = both_ways(edges, "page_id")
     reached = _at_seeds(seeds)
     for hops in range(1, max_hops + 1):
-        reached = _one_hop_further(checkpointed(reached), links, hops)
-    return reached.where(F.col("hops") > 0)
-
+        reached = _one_hop_further(materialized(reached), links, hops)
+    return reached.select("org_id", "seed", "entity", "out.*").where(F.col("hops") > 0)
 
-def shortest_connections(edges: DataFrame, pairs: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
-    """For the connected ones among ``pairs``: ``hops``, a shortest ``path`` and the ``evidence`` page of each edge."""
-    pairs = pairs.select(*PAIR).distinct()
-    return _by_size(small_graphs.shortest_connections, _connections_by_joins, small_graph_rows, edges, pairs)
 
+def shortest_connections(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For the connected ones among ``pairs``: ``hops``, a shortest ``path`` and the ``evidence`` page of each edge.
 
-def connected_groups(edges: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
-    """Each ``entity`` that has an edge, with a ``group`` name shared by exactly the entities connected to it."""
-    return _by_size(small_graphs.connected_groups, _groups_by_joins, small_graph_rows, edges)
-
-
-def _by_size(
-    in_one_pass: Callable[..., DataFrame], by_joins: Callable[..., DataFrame], limit: int, *inputs: DataFrame
-) -> DataFrame:
-    """Solve the organisations with up to ``limit`` input rows in one pass, and the others by joins."""
-    large = small_graphs.large_organisations(reduce(DataFrame.union, [df.select("org_id") for df in inputs]), limit)
-    if large.isEmpty():
-        return in_one_pass(*inputs)
-    small_parts, large_parts = ([df.join(large, "org_id", how) for df in inputs] for how in ("left_anti", "left_semi"))
-    return in_one_pass(*map(checkpointed, small_parts)).unionByName(by_joins(*map(checkpointed, large_parts)))
-
-
-def _connections_by_joins(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Spread from both ends of each pair until they meet, however far apart they are.
-
-    Only the two outermost layers around each end are kept, and a pair is given up when either has nowhere left to go.
+    Of several shortest paths it is the first by its names, read from ``entity_a``, so no unrelated edge can change it.
+    The search spreads from both ends of each pair until they meet, however far apart they are. Only the two outermost
+    layers around each end are kept, and a pair is given up when either has nowhere left to go.
     """
     links = both_ways(edges, "page_id")
-    unsolved = pairs
+    unsolved = materialized(pairs.select(*PAIR).distinct())
     reached = _at_seeds(_ends(unsolved))
     solved = []
     for hops in itertools.count(1):
-        reached = checkpointed(_one_hop_further(reached, links, hops).where(F.col("hops") >= hops - 1))
-        attempts = checkpointed(_meet(unsolved, reached, hops))
+        reached = materialized(_one_hop_further(reached, links, hops).where(F.col("out.hops") >= hops - 1))
+        attempts = materialized(_meet(unsolved, reached, hops))
         solved.append(attempts.where(F.col("route").isNotNull()).select(*PAIR, "route.*"))
         unsolved = attempts.where(F.col("route").isNull() & F.col("spreading")).select(*PAIR)
         if unsolved.isEmpty():
@@ -117,17 +88,18 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 def _meet(pairs: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
     """Per pair, the best ``route`` through an entity reached from both ends, and whether both are ``spreading``."""
-    leg = F.struct("hops", "path", "evidence")
-    route = F.struct(
-        (F.col("a.hops") + F.col("b.hops")).alias("hops"),
-        F.concat("a.path", F.reverse(F.slice("b.path", 1, F.col("b.hops")))).alias("path"),
-        F.concat("a.evidence", F.reverse("b.evidence")).alias("evidence"),
+    route = _walk(
+        F.col("a.hops") + F.col("b.hops"),
+        F.concat("a.path", F.slice("b.path", 2, F.col("b.hops"))),
+        F.concat("a.evidence", "b.evidence"),
     )
     return (
-        pairs.withColumn("seed", F.explode(F.array("entity_a", "entity_b")))
-        .join(reached, ["org_id", "seed"])
+        salted_join(pairs.withColumn("seed", F.explode(F.array("entity_a", "entity_b"))), reached, ["org_id", "seed"])
         .groupBy(*PAIR, "entity")
-        .agg(*[F.min(F.when(F.col("seed") == F.col(f"entity_{end}"), leg)).alias(end) for end in "ab"])
+        .agg(
+            F.min(F.when(F.col("seed") == F.col("entity_a"), F.col("out"))).alias("a"),
+            F.min(F.when(F.col("seed") == F.col("entity_b"), F.col("back"))).alias("b"),
+        )
         .groupBy(*PAIR)
         .agg(
             F.min(F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), route)).alias("route"),
@@ -136,10 +108,11 @@ def _meet(pairs: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
     )
 
 
-def _groups_by_joins(edges: DataFrame) -> DataFrame:
-    """Merge each entity into the one with the lowest random priority among itself and its neighbours, repeatedly.
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Each ``entity`` that has an edge, with a ``group`` name shared by exactly the entities connected to it.
 
-    That shrinks a graph of any shape by a constant factor on average, so even long chains take few steps (randomised
+    Each step merges an entity into the one with the lowest random priority among itself and its neighbours. That
+    shrinks a graph of any shape by a constant factor on average, so even long chains take few steps (randomised
     contraction; Boegeholz et al. 2020).
     """
     links = both_ways(edges)
@@ -147,10 +120,10 @@ def _groups_by_joins(edges: DataFrame) -> DataFrame:
     for step in itertools.count():
         ends = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in ("entity", "neighbour")]
         lowest = F.least(*ends)
-        merges = checkpointed(links.groupBy("org_id", "entity").agg(F.min(lowest)["name"].alias("group")))
+        merges = materialized(links.groupBy("org_id", "entity").agg(F.min(lowest)["name"].alias("group")))
         groups = merges if groups is None else _renamed(groups, "group", merges)
         moved = _renamed(_renamed(links, "entity", merges), "neighbour", merges)
-        links = checkpointed(moved.where(F.col("entity") != F.col("neighbour")).distinct())
+        links = materialized(moved.where(F.col("entity") != F.col("neighbour")).distinct())
         if links.isEmpty():
             return groups
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quaymill.functions import text
 from quaymill.functions.backends import LanguageModel, call_backend
+from quaymill.functions.ratios import share
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.knowledge.graph import PAIR, connected_groups, describe_groups
-from quaymill.sources.workspace import checkpointed
+from quaymill.sources.workspace import checkpointed, materialized
 
 Extractor = Callable[[Column], Column]
 """Turns a page's text into an array of structs of ``subject``, ``relation`` and ``object``."""
@@ -18,33 +19,59 @@ Summariser = Callable[[Column], Column]
 """Turns the digest of a group of entities into its summary."""
 
 FACT = ("subject", "relation", "object")
-
-# A name is several capitalised words, or one word with a capital inside. A statement is a whole sentence that
-# links a name to one or more others by up to four lower-case words; it may follow the marker of an answer.
-_CAPITALISED = r"\p{Lu}[\p{L}\p{N}]*+"
-_NAME = rf"(?:{_CAPITALISED}(?: {_CAPITALISED})++|\p{{Lu}}\p{{Ll}}++{_CAPITALISED})"
-_AND = "(?:,? and |, | & )"
-STATEMENT = rf"^(?:[Aa]:)? *({_NAME}) ((?:\p{{Ll}}++ ){{1,4}})({_NAME}(?:{_AND}{_NAME})*+) *$"
+GROUP_COLUMNS = (
+    *("org_id", "group_name", "entity_count", "relationship_count"),
+    *("top_entities", "relation_counts", "key_facts"),
+)
+FACTS_TYPE = "array<struct<subject: string, relation: string, object: string>>"
+
+# Common English words that are no part of a name, even where they open a sentence.
+FUNCTION_WORDS = (
+    "a an the this that these those some any each every all both no i we you he she it they my our your his her its "
+    "their who what which when where why how and or but nor so if then also as at by for from in on of to with since "
+    "after before during is are was were do does did can will please yes there here today yesterday now last next"
+).split()
+
+# A name is a run of capitalised words. A statement is a list of names, some lower-case words and the next list.
+_NAME_WORD = rf"(?!(?:{'|'.join(map(str.title, FUNCTION_WORDS))})(?![\p{{L}}\p{{N}}]))\p{{Lu}}[\p{{L}}\p{{N}}-]*+"
+_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD})*+"
+_AND = "(?:,? and | & )"
+_NAMES = rf"{_NAME}(?:(?:, {_NAME})*+{_AND}{_NAME})*+"
+STATEMENT = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})({_NAMES})(?: ((?:\p{{Ll}}[\p{{L}}'-]*+ )++)(?=({_NAMES})))?"
+CONJUNCTION = "^(?:and|or|but|nor|while|because) "
+FINAL_ARTICLE = " (?:a|an|the) $"
+ONE_WORD_NAME = r"^\p{Lu}\p{Ll}++$"
 
 EXTRACTION_PROMPT = """\
 List the relationships between named entities that this page states. Reply with only a JSON array of objects with the \
 keys subject, relation and object.
 Page: {page}"""
-DIGEST = "{entities} connected entities, led by {leaders}. The best-attested of their {count} relationships: {facts}."
+DIGEST = (
+    "{entities} connected entities, led by {leaders}. Their {count} relationships by type: {types}. "
+    "The best attested: {facts}."
+)
 SUMMARY_PROMPT = "Summarise this part of a knowledge graph in a few sentences, keeping its page citations.\n{digest}"
 
 
 def pattern_extractor(page: Column) -> Column:
-    """The default extractor, which needs no model: it reads sentences such as "Blue Team reports to Ada King"."""
+    """The default extractor, which needs no model: the words between neighbouring names anywhere in a sentence."""
+    subjects, relations, objects = (F.regexp_extract_all(page, F.lit(STATEMENT), group) for group in (1, 2, 3))
+
+    def names(listed: Column) -> Column:
+        return F.split(listed, f"{_AND}|, ")
+
+    def facts(statement: Column) -> Column:
+        relation = F.regexp_replace(statement["relation"], FINAL_ARTICLE, "")
+
+        def about(subject: Column) -> Column:
+            return F.transform(names(statement["object"]), lambda name: F.struct(subject, relation, name))
 
-    def facts(sentence: Column) -> Column:
-        subject, relation, objects = (F.regexp_extract(sentence, STATEMENT, group) for group in (1, 2, 3))
-        return F.transform(
-            F.split(objects, _AND),
-            lambda name: F.struct(subject.alias("subject"), relation.alias("relation"), name.alias("object")),
-        )
+        return F.flatten(F.transform(names(statement["subject"]), about)).cast(FACTS_TYPE)
 
-    return F.flatten(F.transform(F.filter(text.sentences(page), lambda sentence: sentence.rlike(STATEMENT)), facts))
+    def relates(statement: Column) -> Column:
+        return (statement["relation"] != "") & ~statement["relation"].rlike(CONJUNCTION)
+
+    return F.flatten(F.transform(F.filter(F.arrays_zip(subjects, relations, objects).cast(FACTS_TYPE), relates), facts))
 
 
 def model_extractor(model: LanguageModel, template: str = EXTRACTION_PROMPT) -> Extractor:
@@ -53,7 +80,7 @@ def model_extractor(model: LanguageModel, template: str = EXTRACTION_PROMPT) ->
     def extract(page: Column) -> Column:
         reply = call_backend(model, text.fill_template(template, page=page))["text"]
         listed = F.regexp_extract(reply, r"(?s)\[.*\]", 0)
-        return F.from_json(listed, "array<struct<subject: string, relation: string, object: string>>")
+        return F.from_json(listed, FACTS_TYPE)
 
     return extract
 
@@ -69,19 +96,50 @@ def model_summariser(model: LanguageModel, template: str = SUMMARY_PROMPT) -> Su
 
 
 def extract_relationships(documents: DataFrame, extractor: Extractor = pattern_extractor) -> DataFrame:
-    """Each distinct typed relationship, normalised, with its number of ``mentions`` and the first page to state it."""
+    """Each distinct typed relationship, normalised, with its number of ``mentions`` and the first page to state it.
+
+    A single capitalised word counts as a name only if its organisation's pages mostly capitalise it.
+    """
+    documents = materialized(documents.select("org_id", "page_id", "text"))
+    stated = documents.select("org_id", "page_id", extractor(F.col("text")).alias("facts"))
+    stated = materialized(stated.select("org_id", "page_id", F.inline_outer("facts")).dropna())
+    ordinary = materialized(_ordinary_words(documents, stated))
+    for end in ("subject", "object"):
+        stated = stated.join(ordinary.toDF("org_id", end), ["org_id", end], "left_anti")
     return (
-        documents.select("org_id", "page_id", extractor(F.col("text")).alias("facts"))
-        .select("org_id", "page_id", F.inline_outer("facts"))
-        .withColumns({part: F.nullif(text.normalized(part), F.lit("")) for part in FACT})
+        stated.withColumns({part: F.nullif(text.normalized(part), F.lit("")) for part in FACT})
         .groupBy("org_id", *FACT)
         .agg(F.count("*").alias("mentions"), F.min("page_id").alias("page_id"))
         .where(F.col("relation").isNotNull() & (F.col("subject") != F.col("object")))
     )
 
 
+def _ordinary_words(documents: DataFrame, stated: DataFrame) -> DataFrame:
+    """The one-word names in ``stated`` that their organisation writes in lower case at least half of the time."""
+    names = stated.select("org_id", F.explode(F.array("subject", "object")).alias("name"))
+    names = names.where(F.col("name").rlike(ONE_WORD_NAME)).distinct()
+    spellings = materialized(names.withColumn("word", F.explode(F.array("name", F.lower("name")))))
+    written = documents.select("org_id", F.explode(F.regexp_extract_all("text", F.lit(text.TOKEN), 0)).alias("word"))
+    return (
+        written.join(spellings, ["org_id", "word"])
+        .groupBy("org_id", "name")
+        .agg(share(F.col("word") != F.col("name")).alias("lower_case"))
+        .where(F.col("lower_case") >= 0.5)
+        .select("org_id", "name")
+    )
+
+
+def _first_of_each_group(rows: DataFrame, order: list[Column | str], k: int, entry: Column, name: str) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))["entry"].alias(name)
+    return top_k(rows, ["org_id", "group"], order, k, "place").groupBy("org_id", "group").agg(listed)
+
+
 def summarise_groups(relationships: DataFrame, summariser: Summariser = keep_digest, k: int = 10) -> DataFrame:
-    """A ``summary`` of each connected group of entities, from its leaders and its ``k`` best-attested facts."""
+    """A ``summary`` of each connected group of entities, from a digest that accounts for all of its relationships.
+
+    The digest names the group's leaders and counts its relationships by type: the ``k`` commonest types one by one and
+    the others together. It then cites the ``k`` best-attested facts.
+    """
     edges = checkpointed(
         relationships.withColumn("entity_a", F.least("subject", "object"))
         .withColumn("entity_b", F.greatest("subject", "object"))
@@ -90,23 +148,26 @@ def summarise_groups(relationships: DataFrame, summariser: Summariser = keep_dig
     )
     groups = checkpointed(connected_groups(edges))
     facts = relationships.join(groups.withColumnRenamed("entity", "subject"), ["org_id", "subject"])
-    cited = F.format_string("%s %s %s (page %s)", *FACT, "page_id").alias("fact")
-    key_facts = (
-        top_k(facts, ["org_id", "group"], [F.desc("mentions"), *FACT], k, "place")
-        .groupBy("org_id", "group")
-        .agg(F.sort_array(F.collect_list(F.struct("place", cited)))["fact"].alias("key_facts"))
-    )
+    cited = F.format_string("%s %s %s (page %s)", *FACT, "page_id")
+    key_facts = _first_of_each_group(facts, [F.desc("mentions"), *FACT], k, cited, "key_facts")
+    types, tally = facts.groupBy("org_id", "group", "relation").count(), F.struct("relation", "count")
+    main_types = _first_of_each_group(types, [F.desc("count"), "relation"], k, tally, "main_types")
+    others = F.aggregate("main_types.count", "relationship_count", lambda left, count: left - count)
+    named = F.transform("main_types", lambda own: F.format_string("%s (%d)", own["relation"], own["count"]))
+    counts = F.array_compact(F.array_append(named, F.when(others > 0, F.format_string("other types (%d)", others))))
     digest = text.fill_template(
         DIGEST,
         entities=F.col("entity_count"),
         leaders=F.array_join("top_entities", ", "),
         count=F.col("relationship_count"),
+        types=F.array_join("relation_counts", ", "),
         facts=F.array_join("key_facts", "; "),
     )
     return (
         describe_groups(edges, groups)
         .join(facts.groupBy("org_id", "group").agg(F.count("*").alias("relationship_count")), ["org_id", "group"])
         .join(key_facts, ["org_id", "group"])
-        .select("org_id", "group_name", "entity_count", "relationship_count", "top_entities", "key_facts")
-        .withColumn("summary", summariser(digest))
+        .join(main_types, ["org_id", "group"])
+        .withColumn("relation_counts", counts)
+        .select(*GROUP_COLUMNS, summariser(digest).alias("summary"))
     )

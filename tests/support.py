@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from types import ModuleType
 from unittest import mock
 
 import duckdb
@@ -13,8 +14,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quaymill.operators.common.joins import salted_join
 from quaymill.sources import files
 from quaymill.sources.schemas import COLUMNS, schema_of
 
@@ -97,6 +100,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_salted_joins(module: ModuleType) -> Iterator[list[DataFrame]]:
+    """The results of the salted joins that a module makes meanwhile."""
+    results = []
+
+    def record(*arguments, **options) -> DataFrame:
+        results.append(salted_join(*arguments, **options))
+        return results[-1]
+
+    with mock.patch.object(module, "salted_join", record):
+        yield results
+
+
+def rows_per_task(df: DataFrame) -> list[int]:
+    """How many rows each task of the last stage makes."""
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

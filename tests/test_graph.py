@@ -10,7 +10,7 @@ from quaymill.operators.knowledge import graph, relationships
 from quaymill.plans.faq import jobs, queries, sql
 from quaymill.sources.tables import Table
 from tests.rows import faq_html, glossary, page, question
-from tests.support import data_dir, run_sql, tuples, write_inputs
+from tests.support import data_dir, recording_salted_joins, rows_per_task, run_sql, tuples, write_inputs
 
 EDGE_COLUMNS = "org_id long, entity_a string, entity_b string, weight long, page_id long"
 NAMES = [f"n{number:02d}" for number in range(24)]
@@ -47,23 +47,46 @@ def test_three_hops_from_every_seed(spark, graphs):
         assert (row.path[0], row.path[-1], len(pages_along(pages, row.org_id, row.path))) == row[1:4]
 
 
-@pytest.mark.parametrize("limit", [10_000, 290], ids=["in one pass", "one graph by joins"])
-def test_shortest_connections_of_all_pairs(spark, graphs, limit):
+def first_shortest_path(distances, org, start, goal):
+    path = [start]
+    while (left := distances.get((org, path[-1], goal), 0)) > 1:
+        steps = (name for name in NAMES if distances.get((org, path[-1], name)) == 1)
+        path.append(next(name for name in steps if distances[org, name, goal] == left - 1))
+    return [*path, goal]
+
+
+def test_shortest_connections_of_all_pairs(spark, graphs):
     edges, pages, distances = graphs
     wanted = [(org, *pair) for org in (1, 2, 3) for pair in itertools.combinations(NAMES, 2)]
     pairs = spark.createDataFrame(wanted * 2, "org_id long, entity_a string, entity_b string")
-    rows = graph.shortest_connections(edges, pairs, limit).collect()
+    rows = graph.shortest_connections(edges, pairs).collect()
     connected = [(*key, distances[key]) for key in wanted if key in distances]
     assert sorted((*row[:3], row.hops) for row in rows) == connected
     for row in rows:
-        assert (row.path[0], row.path[-1], len(row.path)) == (row.entity_a, row.entity_b, row.hops + 1)
+        assert row.path == first_shortest_path(distances, *row[:3])
         assert row.evidence == pages_along(pages, row.org_id, row.path)
 
 
-@pytest.mark.parametrize("limit", [10_000, 5], ids=["in one pass", "one graph by joins"])
-def test_long_chains_are_one_group(spark, limit):
+@pytest.mark.parametrize("unrelated", [0, 5000])
+def test_unrelated_edges_change_no_path(spark, unrelated):
+    ring = [(1, *pair, 1, number) for number, pair in enumerate(["ad", "de", "be", "ac", "cf", "bf"])]
+    edges = spark.createDataFrame(ring + [(1, f"x{n}", f"y{n}", 1, 9) for n in range(unrelated)], EDGE_COLUMNS)
+    pair = spark.createDataFrame([(1, "a", "b")], "org_id long, entity_a string, entity_b string")
+    assert tuples(graph.shortest_connections(edges, pair), "path", "evidence") == [(list("acfb"), [3, 4, 5])]
+
+
+def test_the_seeds_that_reach_a_hub_spread_over_tasks(spark):
+    edges = spark.createDataFrame([(1, "hub", f"spoke{number}", 1, 0) for number in range(1500)], EDGE_COLUMNS)
+    spokes = edges.selectExpr("org_id", "entity_b AS seed")
+    with recording_salted_joins(graph) as joins:
+        graph.multi_hop_retrieve(edges, spokes, max_hops=2)
+    sizes = rows_per_task(joins[-1])
+    assert sum(sizes) == 1500 * 1500 and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_long_chains_are_one_group(spark):
     chains = [(1, f"{name}{n:03d}", f"{name}{n + 1:03d}", 1, 0) for name in "ab" for n in range(150)]
-    groups = graph.connected_groups(spark.createDataFrame([*chains, (2, "a000", "b000", 1, 0)], EDGE_COLUMNS), limit)
+    groups = graph.connected_groups(spark.createDataFrame([*chains, (2, "a000", "b000", 1, 0)], EDGE_COLUMNS))
     named = groups.selectExpr("org_id", "group", "if(org_id = 1, left(entity, 1), '') AS chain")
     sizes = named.groupBy("org_id", "chain", "group")
     assert tuples(sizes.count(), "org_id", "chain", "count") == [(1, "a", 151), (1, "b", 151), (2, "", 2)]
@@ -113,6 +136,45 @@ def test_relationships_are_found_and_summarised_without_a_glossary(spark, handbo
     assert "red team reports to green board (page 3)" in second.summary
 
 
+# Made-up sentences, each with the relationships that a reader finds in it.
+LABELLED_SENTENCES = {
+    "Acme acquired Globex.": ["acme|acquired|globex"],
+    "Last year, Ada King founded Blue Team.": ["ada king|founded|blue team"],
+    "Ada King leads Blue Team since 2020.": ["ada king|leads|blue team"],
+    "Our partner Blue Team works with Red Team.": ["blue team|works with|red team"],
+    "The Green Board oversees the Old Mill.": ["green board|oversees|old mill"],
+    "PayDesk has for many years been run by Initech.": ["paydesk|has for many years been run by|initech"],
+    "Ada King and Bo Lee founded Acme.": ["ada king|founded|acme", "bo lee|founded|acme"],
+    "Acme owns PayDesk, Old Mill and Globex.": ["acme|owns|paydesk", "acme|owns|old mill", "acme|owns|globex"],
+    "Yes, Jean-Luc Roux manages HR.": ["jean luc roux|manages|hr"],
+    "Since March, Globex supplies Initech.": ["globex|supplies|initech"],
+    "Acme builds PayDesk, while Globex sells FastShip.": ["acme|builds|paydesk", "globex|sells|fastship"],
+    "Acme bought Globex and sold Initech.": ["acme|bought|globex", "acme|sold|initech"],
+    "Bo Lee, our treasurer, audits Red Team.": ["bo lee|audits|red team"],
+    "Bo Lee joined Acme in March.": ["bo lee|joined|acme"],
+    "Refunds go through PayDesk. We list all refunds.": [],
+    "Can I call Ada King or Bo Lee?": [],
+    "We moved to Old Mill. It suits Red Team.": [],
+}
+
+
+def test_ordinary_prose_is_read_with_high_precision_and_recall(spark):
+    rows = [(number, number, sentence) for number, sentence in enumerate(LABELLED_SENTENCES)]
+    pages = spark.createDataFrame(rows, "org_id long, page_id long, text string")
+    found = {(row.org_id, "|".join(row[1:4])) for row in relationships.extract_relationships(pages).collect()}
+    wanted = {(number, fact) for number, facts in enumerate(LABELLED_SENTENCES.values()) for fact in facts}
+    assert {(number, fact) for number, fact in wanted if number < 11} <= found
+    assert len(found & wanted) >= 0.9 * len(found) and len(found & wanted) >= 0.85 * len(wanted)
+
+
+def test_a_summary_accounts_for_every_relationship_of_its_group(spark):
+    types = ["owns"] * 4 + ["runs"] * 3 + ["sold", "built"]
+    rows = [(1, "acme", relation, f"site {number}", 1, number) for number, relation in enumerate(types)]
+    facts = spark.createDataFrame(rows, ["org_id", *relationships.FACT, "mentions", "page_id"])
+    summary = relationships.summarise_groups(facts, k=2).first().summary
+    assert "Their 9 relationships by type: owns (4), runs (3), other types (2)." in summary
+
+
 def test_models_can_extract_and_summarise(spark, handbook, tmp_path):
     def reader(prompt):
         # Made-up replies of a language model.
