@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
-from quaymill.operators.common.joins import fan_out_join, skew_safe_join
+from quaymill.operators.common.joins import fan_out_join, salted_join, skew_safe_join
 from quaymill.operators.content.set_similarity import minhash_bands, similar_in_tiles
 from quaymill.sources.workspace import checkpointed, materialized
 
@@ -125,7 +125,7 @@ class PostTexts:
         present = filed.select("bucket", "block", "needed").distinct().toDF("bucket", "other", "other_needed")
         tile = [F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
         tiles = (
-            filed.join(present, "bucket")
+            salted_join(filed, present, ["bucket"], self.block_posts)
             .where(F.col("needed") | F.col("other_needed"))
             .select("post_id", "block", "other")
             .distinct()
