@@ -3,6 +3,9 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes to a new folder
 instead, and a small numbered file under ``_versions`` then names the folders that make up the table. A job that
 stops before that file appears has changed nothing. One job writes a table at a time, and nothing is ever deleted.
+
+The folders lie under ``_data``, which Spark does not list. Reading the table's path as plain Parquet therefore fails,
+where it would otherwise mix current rows with replaced ones.
 """
 
 import datetime as dt
@@ -10,7 +13,8 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaymill.sources import files
@@ -22,6 +26,7 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._data = f"{self.path}/_data"
 
     def version(self) -> int:
         """How many writes have completed."""
@@ -35,8 +40,8 @@ class Versions:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or interrupted writes, for a retention policy to remove while no job runs."""
         used = {folder.split("/")[0] for folder in self._record()["folders"]}
-        names = files.list_names(self.spark, self.path)
-        return sorted(f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used)
+        names = files.list_names(self.spark, self._data)
+        return sorted(f"{self._data}/{name}" for name in names if name.startswith("write=") and name not in used)
 
     def _record(self) -> dict:
         version = self.version()
@@ -62,16 +67,16 @@ class Artifact(Versions):
         """Let ``write`` fill a new folder, then make that folder the current one."""
         version = self.version() + 1
         folder = self._new_folder(version)
-        write(f"{self.path}/{folder}")
+        write(f"{self._data}/{folder}")
         self._publish(version, folders=[folder])
 
     def current(self) -> str:
         """Path of the folder saved last."""
-        return f"{self.path}/{self._record()['folders'][0]}"
+        return f"{self._data}/{self._record()['folders'][0]}"
 
 
 class Table(Versions):
-    """A stored table, optionally partitioned by one date column that is never null."""
+    """A stored table, optionally partitioned by one column of dates or plain words that is never null."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         super().__init__(spark, path)
@@ -80,15 +85,18 @@ class Table(Versions):
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the returned frame."""
         record = self._record()
-        schema = StructType.fromJson(record["schema"])
         folders = record["folders"]
         if partitions is not None:
             wanted = self._partition_names(partitions)
-            folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+            folders = [folder for folder in folders if _last_part(folder) in wanted]
+        return self._read_folders(folders, record)
+
+    def _read_folders(self, folders: Sequence[str], record: dict) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*[f"{self._data}/{folder}" for folder in folders]).select(*schema.names)
 
     def read_or_empty(self, like: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """As ``read``, but before the first write an empty frame with the columns of ``like``."""
@@ -96,26 +104,30 @@ class Table(Versions):
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole table."""
-        return self._write(rows, replaces=lambda partition, written: True)
+        return self._write(rows, replaces=lambda folder, written: True)
 
     def append(self, rows: DataFrame) -> "Table":
         """Add ``rows`` to the table."""
-        return self._write(rows, replaces=lambda partition, written: False)
+        return self._write(rows, replaces=lambda folder, written: False)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable = ()) -> "Table":
         """Replace the partitions that ``rows`` fall in, and also ``partitions`` where no row falls in them."""
         named = self._partition_names(partitions)
-        return self._write(rows, replaces=lambda partition, written: partition in written or partition in named)
+        return self._write(rows, replaces=lambda folder, written: _last_part(folder) in written | named)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> "Table":
-        """Insert ``rows``, replacing stored rows with equal ``keys``. Where all keys are new, nothing is rewritten."""
+        """Insert ``rows``, replacing stored rows with equal ``keys``. Only the folders that hold those are rewritten.
+
+        The range of the first key reaches the scan, which lets it skip the files of other ranges.
+        """
         if not self.exists():
             return self.append(rows)
         stored = self.read(distinct_dates(rows, self.partition_by) if self.partition_by else None)
-        if stored.join(rows, list(keys), "left_semi").isEmpty():
-            return self.append(rows)
-        merged = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
-        return self.replace_partitions(merged) if self.partition_by else self.replace(merged)
+        folder = F.regexp_extract(F.input_file_name(), r".*/(write=.*)/", 1)
+        located = stored.where(in_range_of(rows, keys[0])).select(*keys, folder.alias("folder"))
+        touched = [row.folder for row in located.join(rows, list(keys), "semi").select("folder").distinct().collect()]
+        others = self._read_folders(touched, self._record()).join(rows, list(keys), "left_anti")
+        return self._write(rows.unionByName(others), replaces=lambda folder, written: folder in touched)
 
     def _partition_names(self, partitions: Iterable) -> set[str]:
         if not self.partition_by:
@@ -126,7 +138,7 @@ class Table(Versions):
         version = self.version() + 1
         current = self._record()["folders"] if version > 1 else []
         folder = self._new_folder(version)
-        target = f"{self.path}/{folder}"
+        target = f"{self._data}/{folder}"
         if self.partition_by:
             rows.write.partitionBy(self.partition_by).parquet(target)
             written = {name for name in files.list_names(self.spark, target) if "=" in name}
@@ -134,7 +146,7 @@ class Table(Versions):
         else:
             rows.write.parquet(target)
             written, added = set(), [folder]
-        kept = [old for old in current if not replaces(old.rpartition("/")[2], written)]
+        kept = [old for old in current if not replaces(old, written)]
         if any(_partition_column(old) != self.partition_by for old in kept):
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
         self._publish(version, folders=kept + added, schema=rows.schema.toNullable().jsonValue())
@@ -146,10 +158,20 @@ def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between its least and greatest value in ``rows``, as constants that can reach a scan."""
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(lowest), F.lit(highest))
+
+
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:
     """Rows arranged for a write to many partitions: few files for each, and a large one split over many tasks."""
     return rows.hint("rebalance", column)
 
 
+def _last_part(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _partition_column(folder: str) -> str | None:
     return folder.partition("/")[2].partition("=")[0] or None

@@ -10,9 +10,10 @@ from tests.support import data_dir, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "2m",
         "spark.log.level": "ERROR",

@@ -111,6 +111,20 @@ def test_upsert_inserts_and_replaces(spark, tmp_path):
     assert tuples(table.read()) == [(day(0), "A"), (day(1), "b"), (day(2), "c")]
 
 
+def test_an_upsert_rewrites_only_the_writes_that_hold_its_keys(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).append(dated(spark, (0, "a"), (5, "f")))
+    first_files = table.read().inputFiles()
+    table.append(dated(spark, (1, "b"), (2, "c"))).upsert(dated(spark, (1, "B")), ["date"])
+    assert tuples(table.upsert(dated(spark), ["date"]).read(), "name") == [("B",), ("a",), ("c",), ("f",)]
+    assert set(first_files) < set(table.read().inputFiles()) and len(table.unused_folders()) == 1
+
+
+def test_a_plain_read_fails_instead_of_doubling_rows(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(dated(spark, (0, "old"))).replace(dated(spark, (0, "new")))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(dated(spark, (0, "a")))
     with pytest.raises(ValueError, match="not partitioned by date"):
@@ -132,8 +146,15 @@ def test_a_job_frees_its_own_stages_and_no_others(spark):
     assert earlier.exists() and not any(path.exists() for path in own)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_whose_warehouse_is_local_must_name_its_shared_folder(spark, master):
+    cluster = mock.Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.sql.warehouse.dir": "/var/warehouse"})
+    cluster.sparkContext = mock.Mock(master=master, **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_one_machine_falls_back_on_its_warehouse(spark, tmp_path):
+    single = mock.Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.sql.warehouse.dir": str(tmp_path)})
+    single.sparkContext = mock.Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
+    assert workspace.shared_folder(single).startswith(f"file:{tmp_path}/")
