@@ -10,8 +10,8 @@ from quaymill.functions.backends import LanguageModel, call_backend
 from quaymill.functions.dates import SHEET_DATE_FORMAT, parse_sheet_date
 from quaymill.functions.text import fill_template, has_text
 
-Writer = Callable[[str | None, str, str], str]
-"""Writes a post given its category, topic and prompt."""
+Writer = Callable[[Column, Column, Column], Column]
+"""Given a row's category, topic and prompt, a struct with the post as ``text`` or the ``error`` of a failure."""
 
 Host = Callable[[Column, Column, Column], Column]
 """Given a document's id, title and body, a struct with its link as ``text`` or the ``error`` of a refusal."""
@@ -27,16 +27,16 @@ MAX_TITLE_LENGTH = 200
 STATUSES = ("completed", "failed", "skipped")
 
 
-def placeholder_writer(category: str | None, topic: str, prompt: str) -> str:
+def placeholder_writer(category: Column, topic: Column, prompt: Column) -> Column:
     """The default writer, which needs no model. It refuses a missing category and writes nothing on a blank topic."""
-    if category is None:
-        raise ValueError("the topic has no category")
-    return PLACEHOLDER_POST.format(category=category, topic=topic) if topic.strip(" ") else ""
+    post = F.when(F.trim(topic) == "", "").otherwise(fill_template(PLACEHOLDER_POST, category=category, topic=topic))
+    refusal = F.when(category.isNull(), "the topic has no category")
+    return F.struct(F.when(refusal.isNull(), post).alias("text"), refusal.alias("error"))
 
 
 def model_writer(model: LanguageModel) -> Writer:
     """A writer that hands the prompt to a language model."""
-    return lambda category, topic, prompt: model(prompt)
+    return lambda category, topic, prompt: call_backend(model, prompt)
 
 
 def table_host(doc_id: Column, title: Column, body: Column) -> Column:
@@ -81,6 +81,15 @@ def next_batch(pending: DataFrame, budget: int) -> DataFrame:
     return pending.orderBy("row_index").limit(budget).select("row_index", position, "category", "topic")
 
 
+def least_tried(pending: DataFrame, setbacks: DataFrame, budget: int) -> DataFrame:
+    """The ``budget`` pending rows whose ``doc_id`` has the fewest rows in ``setbacks``, and of those the first.
+
+    A row that keeps failing thus waits behind all others, and is still tried again once they are done.
+    """
+    tried = pending.withColumn("doc_id", document_id()).join(setbacks.groupBy("doc_id").count(), "doc_id", "left")
+    return tried.orderBy(F.asc_nulls_first("count"), "row_index").limit(budget).select(*pending.columns)
+
+
 def render_prompts(pending: DataFrame, template: str = WRITING_PROMPT) -> DataFrame:
     """Add each row's writing ``prompt``."""
     return pending.withColumn("prompt", fill_template(template, category=F.col("category"), topic=F.col("topic")))
@@ -88,7 +97,7 @@ def render_prompts(pending: DataFrame, template: str = WRITING_PROMPT) -> DataFr
 
 def generate_drafts(prompts: DataFrame, writer: Writer = placeholder_writer) -> DataFrame:
     """Each row's ``draft``, or the ``error`` with which the writer ``failed`` on it."""
-    return prompts.withColumn("reply", call_backend(writer, "category", "topic", "prompt")).select(
+    return prompts.withColumn("reply", writer(F.col("category"), F.col("topic"), F.col("prompt"))).select(
         "row_index",
         "topic",
         F.col("reply.text").alias("draft"),

@@ -3,7 +3,7 @@
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
@@ -17,7 +17,7 @@ from quaymill.sources.sheet import read_sheet
 from quaymill.sources.tables import Artifact, Table
 from quaymill.sources.workspace import materialized, releasing_stages
 
-OUTCOME = ("row_index", "status", "stage", "error", "link")
+OUTCOME = ("row_index", "doc_id", "status", "stage", "error", "link")
 
 
 class Publisher:
@@ -42,19 +42,25 @@ class Publisher:
         self.documents = Table(spark, f"{output_dir}/documents")
         self.sheet = Table(spark, f"{output_dir}/sheet")
         self.errors = Table(spark, f"{output_dir}/errors")
+        self.setbacks = Table(spark, f"{output_dir}/setbacks")
         self.summary = Table(spark, f"{output_dir}/summary")
 
-    def with_earlier_links(self, sheet: DataFrame) -> DataFrame:
-        """The sheet with the links and dates of earlier runs, in case this copy of it never received them."""
+    def with_earlier_links(self, sheet: DataFrame, stretch: Column | str = "true") -> DataFrame:
+        """The sheet with the links and dates of earlier runs, in case this copy of it never received them.
+
+        ``stretch`` is a condition on ``row_index`` that all its rows meet. Stored rows outside it are not read.
+        """
         if not self.sheet.exists():
             return sheet
-        own_links = self.documents.read().select("row_index", F.col("link").alias("blog_link"))
-        return publishing.carry_over_links(sheet, self.sheet.read().join(own_links, own_links.columns, "left_semi"))
+        own_links = self.documents.read().where(stretch).select("row_index", F.col("link").alias("blog_link"))
+        earlier = self.sheet.read().where(stretch).join(own_links, own_links.columns, "left_semi")
+        return publishing.carry_over_links(sheet, earlier)
 
-    def publish_documents(self, pending: DataFrame) -> DataFrame:
+    def publish_documents(self, pending: DataFrame, stretch: Column | str = "true") -> DataFrame:
         """See that each pending row that can have a document has one, and return the outcome of every row."""
         pending = pending.withColumn("doc_id", publishing.document_id())
-        stored = self.documents.read_or_empty(pending.withColumn("link", F.lit(""))).select("doc_id", "link")
+        stored = self.documents.read_or_empty(pending.withColumn("link", F.lit("")))
+        stored = stored.where(stretch).select("doc_id", "link")
         prompts = publishing.render_prompts(pending.join(stored, "doc_id", "left_anti"))
         if self.writer_tasks:
             prompts = prompts.repartition(self.writer_tasks, "row_index")
@@ -68,17 +74,22 @@ class Publisher:
         return drafted.unionByName(reused, allowMissingColumns=True).select(*OUTCOME)
 
     def run(self, sheet: DataFrame, run_date: dt.date, budget: int | None = None) -> DataFrame:
-        """Publish the pending rows, or the first ``budget`` of them, and return the new sheet with their outcomes."""
+        """Publish the pending rows, or the ``budget`` least tried, and return the new sheet with their outcomes."""
         sheet = self.with_earlier_links(sheet)
         pending = publishing.pending_topics(sheet)
-        outcomes = self.publish_documents(pending if budget is None else publishing.next_batch(pending, budget))
+        if budget is not None:
+            setbacks = self.setbacks.read_or_empty(pending.select(publishing.document_id().alias("doc_id")))
+            pending = publishing.least_tried(pending, setbacks, budget)
+        outcomes = self.publish_documents(pending)
         run_together(
             self.spark,
+            lambda: self.setbacks.append(outcomes.where(F.col("status") != "completed").select("doc_id")),
             lambda: self.sheet.replace(publishing.write_back_links(sheet, outcomes, run_date).drop("changed")),
             lambda: self.errors.replace(publishing.error_ledger(outcomes)),
             lambda: self.summary.replace(publishing.run_summary(outcomes)),
         )
-        return self.sheet.read().join(outcomes.drop("link"), "row_index", "left").fillna({"status": "untouched"})
+        reported = self.sheet.read().join(outcomes.drop("doc_id", "link"), "row_index", "left")
+        return reported.fillna({"status": "untouched"})
 
 
 def publish_posts(

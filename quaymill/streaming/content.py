@@ -11,14 +11,16 @@ from quaymill.operators.content.publishing import Host, Writer, placeholder_writ
 from quaymill.plans.content.jobs import Publisher
 from quaymill.plans.content.queries import RUN_DATE
 from quaymill.sources.readers import stream_table
+from quaymill.sources.tables import in_range_of
 from quaymill.sources.workspace import scratch_folder
 from quaymill.streaming.runner import drain_batches
 
 
 def publish_batch(rows: DataFrame, publisher: Publisher, run_date: dt.date) -> None:
     """Publish the pending rows of a batch, and merge it into the stored sheet and the error ledger."""
-    rows = publisher.with_earlier_links(rows.distinct())
-    outcomes = publisher.publish_documents(publishing.pending_topics(rows))
+    stretch = in_range_of(rows, "row_index")
+    rows = publisher.with_earlier_links(rows.distinct(), stretch)
+    outcomes = publisher.publish_documents(publishing.pending_topics(rows), stretch)
     linked = publishing.write_back_links(rows, outcomes, run_date).drop("changed")
     run_together(
         rows.sparkSession,

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from quaymill.operators.content import publishing
 from quaymill.plans.content.jobs import Publisher
 from tests.rows import topic
-from tests.support import assert_same_rows, frame, stopping_before_commit_of, tuples
+from tests.support import assert_same_rows, frame, physical_plan, stopping_before_commit_of, tuples
 
 TODAY = dt.date(2025, 3, 4)
 SHEET = [
@@ -39,12 +39,13 @@ def test_every_row_gets_its_own_outcome(spark, tmp_path):
 def test_a_stopped_run_resumes_without_writing_anything_twice(spark, tmp_path):
     calls = tmp_path / "calls"
 
-    def counting_writer(category, text, prompt):
+    def counting_model(prompt):
         with calls.open("a") as log:
-            log.write(f"{text}\n")
-        return publishing.placeholder_writer(category, text, prompt)
+            log.write(f"{prompt}\n")
+        return "About tea" if "Topic: Tea" in prompt else None
 
-    sheet, publisher = frame(spark, "topics", SHEET), Publisher(spark, f"{tmp_path}/out", counting_writer)
+    sheet = frame(spark, "topics", SHEET)
+    publisher = Publisher(spark, f"{tmp_path}/out", publishing.model_writer(counting_model))
     with stopping_before_commit_of("sheet"):
         publisher.run(sheet, TODAY, budget=1)
     assert not publisher.sheet.exists()
@@ -52,7 +53,7 @@ def test_a_stopped_run_resumes_without_writing_anything_twice(spark, tmp_path):
     finished = publisher.sheet.read()
     publisher.run(finished, TODAY + dt.timedelta(days=1))
 
-    assert calls.read_text().splitlines().count("Tea") == 2
+    assert calls.read_text().count("Topic: Tea") == 2
     assert tuples(publisher.documents.read(), "row_index", "run") == [(2, 1), (3, 2)]
     assert_same_rows(publisher.sheet.read(), finished)
 
@@ -64,6 +65,21 @@ def test_runs_on_an_unchanged_export_move_on_and_keep_earlier_dates(spark, tmp_p
     assert tuples(publisher.sheet.read(), "row_index", "updated_date") == [(2, "04/03/2025"), (3, "05/03/2025")]
 
 
+def test_rows_that_keep_failing_do_not_use_up_the_budget(spark, tmp_path):
+    publisher, sheet = Publisher(spark, str(tmp_path)), frame(spark, "topics", [*SHEET[2:4], topic(9, "Good")])
+    runs = [[status for _, status in tuples(publisher.run(sheet, TODAY, 2), "row_index", "status")] for _ in range(3)]
+    assert runs == [
+        ["failed", "skipped", "untouched"],
+        ["failed", "untouched", "completed"],
+        ["failed", "skipped", "untouched"],
+    ]
+
+
+def test_the_default_writer_and_host_need_no_python(spark):
+    prompts = publishing.render_prompts(publishing.pending_topics(frame(spark, "topics", SHEET).repartition(2)))
+    assert "Python" not in physical_plan(publishing.host_drafts(publishing.generate_drafts(prompts)))
+
+
 def test_a_misbehaving_model_fails_only_its_own_rows(spark):
     def model(prompt):
         replies = {"good": prompt.upper(), "number": 7, "broken": "\ud800", "nothing": None}
@@ -95,11 +111,11 @@ def test_a_document_service_gives_the_links_and_sees_only_real_drafts(spark, tmp
 
 
 def test_a_task_that_dies_midway_is_retried_without_doubling_a_post(spark, tmp_path):
-    def dying_writer(category, text, prompt):
-        if text == "topic 30" and TaskContext.get().attemptNumber() == 0:
+    def dying_model(prompt):
+        if "topic 30" in prompt and TaskContext.get().attemptNumber() == 0:
             os._exit(1)
-        return text
+        return prompt
 
-    publisher = Publisher(spark, str(tmp_path), dying_writer, writer_tasks=3)
+    publisher = Publisher(spark, str(tmp_path), publishing.model_writer(dying_model), writer_tasks=3)
     publisher.run(frame(spark, "topics", [topic(number, f"topic {number}") for number in range(40)]), TODAY)
     assert tuples(publisher.documents.read(), "row_index") == [(number,) for number in range(40)]
