@@ -126,18 +126,18 @@ def active_severity(date: Column, lookback: int = ALERT_ACTIVE_DAYS) -> Column:
     return F.coalesce(F.array_max(severities).cast("double"), F.lit(0.0))
 
 
+def alert_inputs(date: Column) -> dict[str, Column]:
+    """Both alert features of a store's day, by their names in the feature table."""
+    return {"min_disaster_dist": min_disaster_dist(date), "active_severity": active_severity(date)}
+
+
 def alert_features_by_day(stores: DataFrame, events: DataFrame, sales: DataFrame) -> DataFrame:
     """Both alert features for every store on every day from the first sale to the last."""
     calendar = days_between(F.col("period.first"), F.col("period.last"))
     return (
         with_trading_period(before_fan_out(with_alert_history(stores, events), "store_id"), sales)
         .withColumn("date", F.explode(calendar))
-        .select(
-            "store_id",
-            "date",
-            min_disaster_dist(F.col("date")).alias("min_disaster_dist"),
-            active_severity(F.col("date")).alias("active_severity"),
-        )
+        .select("store_id", "date", *[value.alias(name) for name, value in alert_inputs(F.col("date")).items()])
     )
 
 

@@ -45,14 +45,14 @@ class RetailFeeds:
     """The five raw feeds, with all their repeats and corrections."""
 
     sales: DataFrame
-    inventory: DataFrame
+    inventory: DataFrame | None
     stores: DataFrame
     skus: DataFrame
     events: DataFrame
 
     def without_stock(self) -> "RetailFeeds":
-        """The feeds with no stock counts, which halves the first shuffle for work that reads no stock column."""
-        return replace(self, inventory=self.inventory.limit(0))
+        """The feeds without stock counts. That halves the first shuffle, and the features lack the stock columns."""
+        return replace(self, inventory=None)
 
 
 def with_sales_history(days: DataFrame) -> DataFrame:
@@ -109,13 +109,10 @@ def _series_attributes(feeds: RetailFeeds) -> DataFrame:
 def feature_days(feeds: RetailFeeds, label_mode: LabelMode = "forward") -> DataFrame:
     """All days of all listed series with inputs, label and the values behind them, complete or not."""
     days = with_label(with_sales_history(daily_series(feeds.sales, feeds.inventory)), label_mode)
-    return days.join(_series_attributes(feeds), list(SERIES)).withColumns(
-        {
-            "stock_cover_days": stock_cover_days(F.col("on_hand_units"), F.col("roll7_mean")),
-            "min_disaster_dist": alerts.min_disaster_dist(F.col("date")),
-            "active_severity": alerts.active_severity(F.col("date")),
-        }
-    )
+    days = days.join(_series_attributes(feeds), list(SERIES)).withColumns(alerts.alert_inputs(F.col("date")))
+    if feeds.inventory is None:
+        return days
+    return days.withColumn("stock_cover_days", stock_cover_days(F.col("on_hand_units"), F.col("roll7_mean")))
 
 
 def drop_incomplete(days: DataFrame, need_label: bool = True) -> DataFrame:
@@ -125,7 +122,7 @@ def drop_incomplete(days: DataFrame, need_label: bool = True) -> DataFrame:
 
 def feature_matrix(days: DataFrame) -> DataFrame:
     """Only the key, the model inputs and the label. Same-day sales and demand sums would give the label away."""
-    return days.select(*SERIES_DAY, *MODEL_INPUTS, LABEL)
+    return days.select(*SERIES_DAY, *[name for name in MODEL_INPUTS if name in days.columns], LABEL)
 
 
 def surge_features(feeds: RetailFeeds, label_mode: LabelMode = "forward", need_label: bool = True) -> DataFrame:

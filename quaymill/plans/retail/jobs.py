@@ -1,15 +1,16 @@
 """Jobs that keep the retail tables: clean feeds, current sales and surge features."""
 
 import datetime as dt
+import operator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
-from quaymill.functions.dates import is_one_of, month_start, months_of, utc_literal
+from quaymill.functions.dates import utc_literal
 from quaymill.functions.retail import LabelMode
-from quaymill.operators.retail import validation
+from quaymill.operators.retail import alerts, validation
 from quaymill.operators.retail.features import RetailFeeds, surge_features
 from quaymill.operators.retail.incremental import StaleDays, series_spans, stale_stretches
 from quaymill.operators.retail.sales import current_rows
@@ -25,9 +26,22 @@ def read_feeds(spark: SparkSession, input_dir: str, format: str = "parquet") ->
     return RetailFeeds(*read_tables(spark, input_dir, *FEEDS, format=format))
 
 
-@releasing_stages()
+def _checked_feed(spark: SparkSession, output_dir: str, feed: str) -> Table:
+    return Table(spark, f"{output_dir}/checked/{feed}", partition_by="shelf")
+
+
+def clean_rows(spark: SparkSession, output_dir: str, feed: str) -> DataFrame:
+    """The clean table that ``ingest_feeds`` made of a feed."""
+    return _checked_feed(spark, output_dir, feed).read(["clean"]).drop("deliveries", "reason", "shelf")
+
+
+def quarantined_rows(spark: SparkSession, output_dir: str, feed: str) -> DataFrame:
+    """The rows of a feed that ``ingest_feeds`` rejected, each with its ``reason``."""
+    return _checked_feed(spark, output_dir, feed).read(["quarantine"]).drop("deliveries", "shelf")
+
+
 def ingest_feeds(spark: SparkSession, input_dir: str, output_dir: str, format: str = "parquet") -> DataFrame:
-    """Check the five feeds, write ``clean/<feed>`` and ``quarantine/<feed>``, and report what became of every row."""
+    """Write each feed to ``checked/<feed>``, partitioned into clean and quarantine, and report on every row."""
     feeds = read_feeds(spark, input_dir, format)
     checked = {
         "daily_sales": validation.check_sales(feeds.sales, feeds.stores, feeds.skus),
@@ -38,9 +52,9 @@ def ingest_feeds(spark: SparkSession, input_dir: str, output_dir: str, format: s
     }
 
     def store(feed: str) -> DataFrame:
-        rows, good = materialized(checked[feed]), F.col("reason").isNull()
-        Table(spark, f"{output_dir}/clean/{feed}").replace(rows.where(good).drop("deliveries", "reason"))
-        Table(spark, f"{output_dir}/quarantine/{feed}").replace(rows.where(~good).drop("deliveries"))
+        good = F.col("reason").isNull()
+        shelved = checked[feed].withColumn("shelf", F.when(good, "clean").otherwise("quarantine"))
+        rows = _checked_feed(spark, output_dir, feed).replace(shelved).read()
         rows_read = F.coalesce(F.sum("deliveries"), F.lit(0))
         return rows.agg(
             F.lit(feed).alias("feed"),
@@ -55,16 +69,13 @@ def ingest_feeds(spark: SparkSession, input_dir: str, output_dir: str, format: s
 
 
 def merge_sales(delivery: DataFrame, table_dir: str) -> DataFrame:
-    """Merge a delivery into the stored current sales, rewriting only the months it touches, and return them.
+    """Merge a delivery into the stored current sales, rewriting only the dates it touches, and return them.
 
     The latest load of a store, SKU and day wins, so neither the order of deliveries nor a replay matters.
     """
-    table = Table(delivery.sparkSession, table_dir, partition_by="month_start")
-    rows = delivery.withColumn("month_start", month_start("date"))
-    dates = distinct_dates(delivery, "date")
-    stored, contested = table.read_or_empty(rows, months_of(dates)), is_one_of("date", dates)
-    merged = current_rows(rows.unionByName(stored.where(contested))).unionByName(stored.where(~contested))
-    return table.replace_partitions(merged).read().drop("month_start")
+    table = Table(delivery.sparkSession, table_dir, partition_by="date")
+    stored = table.read_or_empty(delivery, distinct_dates(delivery, "date"))
+    return table.replace_partitions(gathered_by(current_rows(delivery.unionByName(stored)), "date")).read()
 
 
 def upsert_sales(spark: SparkSession, input_dir: str, output_dir: str, format: str = "parquet") -> DataFrame:
@@ -88,7 +99,7 @@ def refresh_features(
     """Bring a refreshable feature table up to date with the sales and stock loaded from ``loaded_since`` on.
 
     ``feeds`` holds old and new rows alike. Only the stretches that new rows can reach are recomputed, and only their
-    dates are rewritten. Changes to stores, SKUs or past alerts call for a full build instead.
+    dates are rewritten. Late alerts need ``merge_alerts``, and changes to stores or SKUs a full build.
     """
     table = Table(feeds.sales.sparkSession, table_dir, partition_by="date")
     is_new = F.col("loaded_at") >= utc_literal(loaded_since)
@@ -103,6 +114,28 @@ def refresh_features(
     return table.read()
 
 
+@releasing_stages()
+def merge_alerts(
+    stores: DataFrame, events: DataFrame, table_dir: str, issued_since: dt.date = dt.date.min
+) -> DataFrame:
+    """Bring the two alert inputs of a refreshable feature table up to date with all ``events``, known and new.
+
+    Neither sales nor stock are read, and only the dates on which a value changes are rewritten. If no new alert was
+    issued before ``issued_since``, earlier dates are not read either.
+    """
+    table = Table(stores.sparkSession, table_dir, partition_by="date")
+    history = materialized(alerts.with_alert_history(stores.select("store_id", "store_lat", "store_lon"), events))
+    inputs = alerts.alert_inputs(F.col("date"))
+    store_days = table.read().where(F.col("date") >= str(issued_since)).select("store_id", "date", *inputs).distinct()
+    is_current = reduce(operator.and_, [F.col(name).eqNullSafe(value) for name, value in inputs.items()])
+    if dates := distinct_dates(store_days.join(history, "store_id").where(~is_current), "date"):
+        stale = table.read(dates)
+        fresh = stale.join(history, "store_id").withColumns(inputs).select(*stale.columns)
+        unlisted = stale.join(history, "store_id", "left_anti")
+        table.replace_partitions(gathered_by(fresh.unionByName(unlisted), "date"))
+    return table.read()
+
+
 def build_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str, label_mode: LabelMode = "forward", refreshable: bool = False
 ) -> DataFrame:
@@ -115,3 +148,10 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Update a refreshable ``features`` table with the rows loaded since it was last built or refreshed."""
     return refresh_features(read_feeds(spark, input_dir), f"{output_dir}/features", loaded_since, label_mode)
+
+
+def refresh_alert_features(
+    spark: SparkSession, input_dir: str, output_dir: str, issued_since: dt.date = dt.date.min
+) -> DataFrame:
+    """Update a refreshable ``features`` table with the alerts that arrived after it was built."""
+    return merge_alerts(*read_tables(spark, input_dir, "stores", "disasters"), f"{output_dir}/features", issued_since)

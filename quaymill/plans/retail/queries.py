@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.retail import severity_factor
-from quaymill.operators.retail import alerts, exposure, features, sales
+from quaymill.operators.retail import alerts, episodes, exposure, features, sales
 from quaymill.operators.retail.timeseries import SERIES_DAY, order_series
 from quaymill.plans.retail import jobs
 from quaymill.sources.readers import read_table, read_tables
@@ -49,6 +49,12 @@ def surge_labels_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.compare_labels(read_table(spark, data_dir, "daily_sales"))
 
 
+def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of consecutive surge days, with the nearest disaster and the days on which stock ran out."""
+    sold, inventory, stores, events = read_tables(spark, data_dir, "daily_sales", "inventory", "stores", "disasters")
+    return episodes.with_nearest_event(episodes.surge_episodes(sold, inventory), stores, events)
+
+
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale of a listed store and SKU with that day's stock and the attributes of both."""
     sold, inventory, stores, skus = read_tables(spark, data_dir, "daily_sales", "inventory", "stores", "skus")

@@ -190,3 +190,23 @@ SELECT coalesce(region, 'unknown') AS region, coalesce(category, 'unknown') AS c
        avg(surge_flag) AS surge_rate
 FROM ({SURGE_FEATURES})
 GROUP BY 1, 2, 3"""
+
+SURGE_EPISODES = f"""
+WITH episodes AS (
+    SELECT store_id, sku_id, min(date) AS first_date, max(date) AS last_date, max(demand_next_7) AS peak_demand
+    FROM (
+        SELECT *, count(*) FILTER (surge_flag IS DISTINCT FROM 1)
+                  OVER (PARTITION BY store_id, sku_id ORDER BY date) AS gaps
+        FROM ({SURGE_LABELS})
+    ) WHERE surge_flag = 1 GROUP BY store_id, sku_id, gaps
+), stocked AS (
+    SELECT e.*, count(on_hand_units) AS counted_days, count(*) FILTER (on_hand_units < 5) AS stockout_days
+    FROM episodes e LEFT JOIN ({CURRENT_STOCK}) s
+      ON (e.store_id, e.sku_id) = (s.store_id, s.sku_id) AND date BETWEEN first_date + 1 AND last_date + 7
+    GROUP BY ALL
+)
+SELECT e.*, event_id, distance_km
+FROM stocked e LEFT JOIN ({STORE_EVENT_DISTANCES}) d
+  ON e.store_id = d.store_id AND distance_km < 400 AND event_start_date <= event_end_date
+ AND event_start_date <= last_date + 7 AND event_end_date >= first_date + 1
+QUALIFY row_number() OVER (PARTITION BY e.store_id, sku_id, first_date ORDER BY distance_km, event_id) = 1"""

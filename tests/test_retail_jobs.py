@@ -22,8 +22,8 @@ def test_ingest_quarantines_with_reasons_and_can_be_rerun(spark, tmp_path):
         jobs.ingest_feeds(spark, folder, str(tmp_path))
     report = jobs.ingest_feeds(spark, folder, str(tmp_path))
     assert tuples(report)[:2] == [("daily_sales", 7, 2, 4, 1), ("disasters", 0, 0, 0, 0)]
-    assert_same_rows(Table(spark, f"{tmp_path}/clean/daily_sales").read(), frame(spark, "daily_sales", [good]))
-    quarantined = Table(spark, f"{tmp_path}/quarantine/daily_sales").read()
+    assert_same_rows(jobs.clean_rows(spark, str(tmp_path), "daily_sales"), frame(spark, "daily_sales", [good]))
+    quarantined = jobs.quarantined_rows(spark, str(tmp_path), "daily_sales")
     reasons = [row.reason for row in quarantined.orderBy("date").collect()]
     assert reasons == ["missing units", "negative price", "unknown store", "unknown SKU"]
 
@@ -38,6 +38,35 @@ def test_merging_keeps_the_latest_load_whatever_the_order(spark, tmp_path):
     assert merge(sale(0, 1), sale(1, 2)) == [(day(0), None), (day(1), 2), (day(40), 4)]
 
 
+def test_a_nightly_load_rewrites_no_other_day_of_its_month(spark, tmp_path):
+    earlier = jobs.merge_sales(frame(spark, "daily_sales", series([1, 2, 3])), str(tmp_path)).inputFiles()
+    later = jobs.merge_sales(frame(spark, "daily_sales", [sale(2, 9, late=1), sale(3, 4)]), str(tmp_path))
+    assert tuples(later, "units_sold") == [(1,), (2,), (4,), (9,)]
+    assert len(set(earlier) & set(later.inputFiles())) == 2
+
+
+def test_late_alerts_are_merged_without_sales_and_leave_earlier_dates_alone(spark, tmp_path):
+    stores, known = [store(1), store(2, None)], [event(1, 0.0, 9.0, alert=16)]
+    sales = series([3] * 60) + series([3] * 60, store_id=2)
+    write_inputs(tmp_path / "in", inventory=[], daily_sales=sales)
+    folder = write_inputs(tmp_path / "in", stores=stores, skus=[sku(1)], disasters=known)
+    jobs.build_feature_table(spark, folder, str(tmp_path), refreshable=True)
+    table, early_dates = Table(spark, f"{tmp_path}/features", "date"), [day(number) for number in range(30)]
+    early_files = table.read(early_dates).inputFiles()
+
+    late = [event(2, 0.0, 1.0, alert=30, severity=5)] * 2 + [event(3, 0.0, 0.0)]
+    only_alerts = write_inputs(tmp_path / "alerts", stores=stores, disasters=known + late)
+    with stopping_before_commit_of("features"):
+        jobs.refresh_alert_features(spark, only_alerts, str(tmp_path))
+    for _ in range(2):
+        merged = jobs.refresh_alert_features(spark, only_alerts, str(tmp_path))
+    assert_same_rows(merged, run_sql(sql.SURGE_FEATURES, write_inputs(tmp_path / "in", disasters=late)))
+    located = merged.where("store_id = 1").collect()
+    inputs = {row.date: (round(row.min_disaster_dist), row.active_severity) for row in located}
+    assert [inputs[day(n)] for n in (15, 29, 30, 37, 38)] == [(9999, 0), (1001, 0), (111, 5), (111, 5), (111, 0)]
+    assert table.version() == 2 and table.read(early_dates).inputFiles() == early_files
+
+
 def test_a_store_listed_twice_fails_the_feature_build(spark, tmp_path):
     stores = [store(1), store(1, region="North")]
     sales = series([1] * 30)
