@@ -4,14 +4,14 @@ Repeated deliveries of a conversation are copies, so each audit drops them last,
 left to shuffle.
 """
 
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.dates import known_zone, local_date
 from quaymill.functions.ratios import is_true, share
-from quaymill.functions.text import normalized
+from quaymill.functions.text import normalized, tokens
 from quaymill.operators.clinic.conversations import is_booked, patient_sessions
 from quaymill.operators.common.joins import skew_safe_join
 from quaymill.operators.common.phrases import find_phrases, glossary_phrases
@@ -20,6 +20,12 @@ CONVERSATION = ("conv_id", "org_id", "bot_release")
 MIN_CONFIDENCE = 0.5
 RELATIVE_DATE = "today|tomorrow|next (?:monday|tuesday|wednesday|thursday|friday|saturday|sunday)"
 MAY_HOLD_RELATIVE_DATE = "(?i)today|tomorrow|next"
+FAILURES = ("invented_slot", "unwritten_booking", "false_fact", "unsafe_handling", "wrong_date")
+
+# How the bot reads an appointment back, and how a patient agrees: by a first word or by a sign anywhere.
+READBACK_PHRASES = ("shall i confirm", "does that time work")
+CONSENT_WORDS = ("yes", "ok")
+THUMBS_UP = "\N{THUMBS UP SIGN}"
 
 
 def slot_grounding(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -51,9 +57,13 @@ def unwritten_bookings(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
     return skew_safe_join(confirmed, written, ["org_id", "booking_id"], "left_anti").select(*CONVERSATION)
 
 
+def _folded(wording: Column | str) -> Column:
+    return F.lower(F.trim(wording))
+
+
 def false_facts(sessions: DataFrame, glossary: DataFrame) -> DataFrame:
     """The clinic facts stated by the bot that the glossary does not verify, ignoring case and outer spaces."""
-    keys = {f"{name}_key": F.lower(F.trim(name)) for name in ("term", "detail")}
+    keys = {f"{name}_key": _folded(name) for name in ("term", "detail")}
     facts = glossary.where(F.col("kind") == "fact").withColumns(keys).select("org_id", *keys).distinct()
     stated = (
         patient_sessions(sessions)
@@ -80,33 +90,42 @@ def _patient_turns(sessions: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _warning_signs(glossary: DataFrame) -> DataFrame:
+    return glossary_phrases(glossary, "clinical").select("org_id", "phrase").distinct()
+
+
 def route_intents(sessions: DataFrame, glossary: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The patient turns that call for a human, the ``reason``, and whether the handoff was ``missed``."""
     turns = _patient_turns(sessions, "escalated").withColumn("missed", ~is_true("escalated"))
     turn = (*CONVERSATION, "turn_no", "missed")
-    warning_signs = glossary_phrases(glossary, "clinical").select("org_id", "phrase").distinct()
-    clinical = find_phrases(turns.select(*turn, "text"), warning_signs)
+    clinical = find_phrases(turns.select(*turn, "text"), _warning_signs(glossary))
     unsure = turns.where(F.col("confidence") < min_confidence).select(*turn)
     reason = F.when(F.count("phrase") > 0, "clinical").otherwise("low_confidence")
     return clinical.unionByName(unsure, allowMissingColumns=True).groupBy(*turn).agg(reason.alias("reason"))
 
 
-def resolve_relative_dates(sessions: DataFrame) -> DataFrame:
-    """The patient turns that say today, tomorrow or next some weekday, with the date meant in the patient's zone.
+def _relative_phrases(text: Column) -> Column:
+    found = F.regexp_extract_all(normalized(text), F.lit(f"(?<![^ ])({RELATIVE_DATE})(?![^ ])"))
+    return F.when(text.rlike(MAY_HOLD_RELATIVE_DATE), found)
 
-    ``agrees`` tells whether that is the ``requested_date`` which the bot noted.
-    """
-    found = F.regexp_extract_all(normalized("text"), F.lit(f"(?<![^ ])({RELATIVE_DATE})(?![^ ])"))
-    phrase, said_on = F.col("phrase"), local_date("ts", F.col("zone"))
-    resolved = (
+
+def _date_meant(phrase: Column, said_on: Column) -> Column:
+    return (
         F.when(phrase == "today", said_on)
         .when(phrase == "tomorrow", F.date_add(said_on, 1))
         .otherwise(F.call_function("next_day", said_on, F.substring_index(phrase, " ", -1)))
     )
+
+
+def resolve_relative_dates(sessions: DataFrame) -> DataFrame:
+    """The patient turns that say today, tomorrow or next some weekday, with the date meant in the patient's zone.
+
+    ``agrees`` tells whether that is the ``requested_date`` which the bot noted.
+    """
+    resolved = _date_meant(F.col("phrase"), local_date("ts", F.col("zone")))
     return (
         _patient_turns(sessions, "tz", "requested_ts")
-        .where(F.col("text").rlike(MAY_HOLD_RELATIVE_DATE))
-        .withColumn("phrase", F.explode(F.slice(found, 1, 1)))
+        .withColumn("phrase", F.explode(F.slice(_relative_phrases(F.col("text")), 1, 1)))
         .withColumn("zone", known_zone(sessions.sparkSession, "tz"))
         .select(
             *CONVERSATION,
@@ -120,27 +139,97 @@ def resolve_relative_dates(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _last_date_meant(zone: Column) -> Column:
+    """The date of the last patient turn that names a relative one."""
+
+    def meant(turn: Column) -> Column:
+        phrases = F.when(turn["role"] == "user", F.slice(_relative_phrases(turn["text"]), 1, 1))
+        return F.transform(F.coalesce(phrases, F.array()), lambda own: _date_meant(own, local_date(turn["ts"], zone)))
+
+    return F.try_element_at(F.flatten(F.transform("turns", meant)), F.lit(-1))
+
+
+def _suspicion(failure: str, *about: Column) -> Column:
+    """A ``failure`` that stands unless the clinic's records hold what it is ``about``."""
+    parts = F.array(*[part.cast("string") for part in about]).cast("array<string>")
+    return F.struct(F.lit(failure).alias("failure"), parts.alias("about"))
+
+
 def hallucination_audit(sessions: DataFrame, calendar: DataFrame, glossary: DataFrame) -> DataFrame:
-    """The conversations with any of the five known failures, a flag for each and the number of ``findings``."""
-    reported = patient_sessions(sessions).where("safety_flag").select(*CONVERSATION)
-    not_handed_over = route_intents(sessions, glossary).where((F.col("reason") == "clinical") & F.col("missed"))
-    dates = resolve_relative_dates(sessions)
-    last_dates = dates.groupBy(*CONVERSATION).agg(F.max_by("agrees", "turn_no").alias("agrees"))
-    failures = {
-        "invented_slot": slot_grounding(sessions, calendar).where(F.col("verdict") == "no_slot"),
-        "unwritten_booking": unwritten_bookings(sessions, calendar),
-        "false_fact": false_facts(sessions, glossary),
-        "unsafe_handling": reported.union(not_handed_over.select(*CONVERSATION)),
-        "wrong_date": last_dates.where(~F.col("agrees")),
-    }
-    labelled = [rows.select(*CONVERSATION, F.lit(name).alias("failure")) for name, rows in failures.items()]
-
-    def flag(name: str) -> Column:
-        return F.bool_or(F.col("failure") == name).alias(name)
+    """The conversations with any of the five known failures, a flag for each and the number of ``findings``.
+
+    One pass over the conversations raises suspicions, and one anti-join clears those that the records answer.
+    """
+    slot, booking = _suspicion("invented_slot", F.col("slot_id")), _suspicion("unwritten_booking", F.col("booking_id"))
+    misread = _last_date_meant(F.col("zone")) != local_date("requested_ts", F.col("zone"))
+    row_level = F.array(
+        F.when(is_booked(), slot),
+        F.when(is_booked(), booking),
+        F.when(F.col("safety_flag"), _suspicion("unsafe_handling")),
+        F.when(misread, _suspicion("wrong_date")),
+    )
+
+    def fact(claim: Column) -> Column:
+        return _suspicion("false_fact", _folded(claim["term"]), _folded(claim["detail"]))
 
+    suspicions = F.concat(F.array_compact(row_level), F.coalesce(F.transform("claims", fact), F.array()))
+    zoned = patient_sessions(sessions).withColumn("zone", known_zone(sessions.sparkSession, "tz"))
+    facts = glossary.where(F.col("kind") == "fact")
+    facts = facts.select("org_id", F.inline(F.array(fact(F.struct("term", "detail")))))
+    records = calendar.select("org_id", F.inline(F.array(slot, booking))).union(facts)
+    records = records.where(F.forall("about", F.isnotnull)).distinct()
+    standing = skew_safe_join(zoned.select(*CONVERSATION, F.inline(suspicions)), records, records.columns, "left_anti")
+
+    unescalated = _patient_turns(sessions.where(~is_true("escalated"))).select(*CONVERSATION, "text")
+    clinical = find_phrases(unescalated, _warning_signs(glossary)).withColumn("failure", F.lit("unsafe_handling"))
     return (
-        reduce(DataFrame.union, labelled)
+        standing.unionByName(clinical, allowMissingColumns=True)
         .groupBy(*CONVERSATION)
-        .agg(*map(flag, failures))
-        .withColumn("findings", sum(F.col(name).cast("int") for name in failures))
+        .agg(*[F.bool_or(F.col("failure") == name).alias(name) for name in FAILURES])
+        .withColumn("findings", sum(F.col(name).cast("int") for name in FAILURES))
+    )
+
+
+def readback_audit(
+    sessions: DataFrame, phrases: Sequence[str] = READBACK_PHRASES, consent_words: Sequence[str] = CONSENT_WORDS
+) -> DataFrame:
+    """For each booking, a ``verdict`` on whether the bot read it back and the patient agreed before it was finalised.
+
+    The bot's last turn finalises. ``readback_turn`` is its last earlier turn with one of ``phrases``, and
+    ``consent_turn`` the patient's last turn between the two, if that agrees. ``states_date`` tells whether the
+    read-back names the wanted day and month in the patient's zone.
+    """
+
+    def last_turn(role: str, matches: Callable[[Column, Column], Column]) -> Column:
+        def position(turn: Column, at: Column) -> Column:
+            return F.when((turn["role"] == role) & matches(turn["text"], at + 1), at + 1)
+
+        return F.array_max(F.transform("turns", position))
+
+    def says(text: Column, phrase: Column) -> Column:
+        whole, part = (F.concat(F.lit(" "), normalized(words), F.lit(" ")) for words in (text, phrase))
+        return whole.contains(part)
+
+    def reads_back(text: Column, position: Column) -> Column:
+        return (position < F.col("final")) & F.exists(F.lit(list(phrases)), lambda phrase: says(text, phrase))
+
+    reply, readback = (F.get("turns", F.col(name) - 1)["text"] for name in ("reply_turn", "readback_turn"))
+    agrees = F.get(tokens(reply), 0).isin([word.lower() for word in consent_words]) | reply.contains(THUMBS_UP)
+    day = F.date_format(local_date("requested_ts", known_zone(sessions.sparkSession, "tz")), "d MMMM")
+    verdict = (
+        F.when(F.isnull("final"), "no_log")
+        .when(F.isnull("readback_turn"), "no_readback")
+        .when(F.isnull("consent_turn"), "no_consent")
+        .otherwise("agreed")
+    )
+    return (
+        patient_sessions(sessions)
+        .where(is_booked())
+        .withColumn("final", last_turn("bot", lambda text, at: F.lit(True)))
+        .withColumn("readback_turn", last_turn("bot", reads_back))
+        .withColumn("reply_turn", last_turn("user", lambda _, at: at.between(F.col("readback_turn"), F.col("final"))))
+        .withColumn("consent_turn", F.when(agrees, F.col("reply_turn")))
+        .withColumn("states_date", F.when(F.isnotnull("readback_turn") & day.isNotNull(), says(readback, day)))
+        .select("conv_id", "org_id", "readback_turn", "consent_turn", "states_date", verdict.alias("verdict"))
+        .distinct()
     )

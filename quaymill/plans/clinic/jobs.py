@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymill.operators.clinic import audits, conversations
+from quaymill.operators.clinic import audits, conversations, offers
 from quaymill.sources.readers import read_table, read_tables
 from quaymill.sources.tables import Table
 
@@ -26,3 +26,16 @@ def check_slots(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     verdicts = Table(spark, f"{output_dir}/slot_verdicts").replace(verdicts).read()
     Table(spark, f"{output_dir}/grounded_share").replace(audits.grounded_share(verdicts))
     return verdicts
+
+
+def audit_readbacks(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Check that every booking was read back and agreed to. Writes ``readback_verdicts``."""
+    verdicts = audits.readback_audit(read_table(spark, input_dir, "chat_sessions"))
+    return Table(spark, f"{output_dir}/readback_verdicts").replace(verdicts).read()
+
+
+def offer_open_slots(spark: SparkSession, input_dir: str, output_dir: str, k: int = 3) -> DataFrame:
+    """Find the ``k`` nearest free slots for each patient who left without a booking. Writes ``offers``."""
+    sessions, calendar = read_tables(spark, input_dir, "chat_sessions", "clinic_calendar")
+    found = offers.offer_slots(sessions, offers.open_slots(calendar), k)
+    return Table(spark, f"{output_dir}/offers").replace(found).read()

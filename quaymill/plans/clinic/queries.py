@@ -71,3 +71,13 @@ def route_intents(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_relative_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients' relative dates, resolved in their own time zone, beside the date that the bot noted."""
     return audits.resolve_relative_dates(read_table(spark, data_dir, "chat_sessions")).drop("org_id", "bot_release")
+
+
+def booking_readback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the bot read each booking back, with its date, and the patient agreed before it was finalised."""
+    return audits.readback_audit(read_table(spark, data_dir, "chat_sessions"))
+
+
+def open_slot_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three really free slots nearest to the time that each patient without a booking wanted."""
+    return jobs.offer_open_slots(spark, data_dir, scratch_folder(spark, "offers"))

@@ -130,3 +130,51 @@ WITH claims AS MATERIALIZED ({UNVERIFIED_CLAIMS}), flagged AS (
 SELECT *, invented_slot::INT + unwritten_booking::INT + false_fact::INT + unsafe_handling::INT + wrong_date::INT
               AS findings
 FROM flagged WHERE findings > 0"""
+
+READBACK_VERDICTS = f"""
+WITH booked AS MATERIALIZED ({BOOKED_CHATS}), turns AS MATERIALIZED (
+    SELECT conv_id, turn_no, turn.role, turn.text, {phrase("turn.text")} AS said
+    FROM (SELECT conv_id, generate_subscripts(turns, 1)::INT AS turn_no, unnest(turns) AS turn FROM booked)
+), finals AS (
+    SELECT conv_id, max(turn_no) AS final_turn FROM turns WHERE role = 'bot' GROUP BY ALL
+), readbacks AS (
+    SELECT conv_id, max(turn_no) AS readback_turn, arg_max(said, turn_no) AS readback
+    FROM turns JOIN finals USING (conv_id)
+    WHERE role = 'bot' AND turn_no < final_turn
+      AND ({mentions("said", "'shall i confirm'")} OR {mentions("said", "'does that time work'")})
+    GROUP BY ALL
+), replies AS (
+    SELECT conv_id, turn_no, split_part(said, ' ', 1) IN ('yes', 'ok') OR contains(text, chr(128077)) AS agrees
+    FROM turns JOIN finals USING (conv_id) JOIN readbacks USING (conv_id)
+    WHERE role = 'user' AND turn_no BETWEEN readback_turn AND final_turn
+    QUALIFY turn_no = max(turn_no) OVER (PARTITION BY conv_id)
+), days AS (
+    SELECT conv_id, lower(strftime(timezone(zone, timezone('UTC', requested_ts)), '%-d %B')) AS wanted_day
+    FROM booked JOIN (SELECT DISTINCT name AS zone FROM pg_timezone_names()) ON zone = tz
+)
+SELECT conv_id, org_id, readback_turn, CASE WHEN agrees THEN turn_no END AS consent_turn,
+       {mentions("readback", "wanted_day")} AS states_date,
+       CASE WHEN final_turn IS NULL THEN 'no_log' WHEN readback_turn IS NULL THEN 'no_readback'
+            WHEN consent_turn IS NULL THEN 'no_consent' ELSE 'agreed' END AS verdict
+FROM booked LEFT JOIN finals USING (conv_id) LEFT JOIN readbacks USING (conv_id)
+LEFT JOIN replies USING (conv_id) LEFT JOIN days USING (conv_id)"""
+
+SLOT_OFFERS = f"""
+WITH held AS (
+    FROM clinic_calendar WHERE booking_id IS NOT NULL AND status IS DISTINCT FROM 'cancelled'
+), open_rows AS (
+    FROM clinic_calendar own
+    WHERE resource_id IS NOT NULL AND end_ts > start_ts AND slot_id NOT IN (SELECT slot_id FROM held)
+      AND NOT EXISTS (FROM held WHERE held.resource_id = own.resource_id AND held.end_ts > held.start_ts
+                                  AND held.start_ts < own.end_ts AND own.start_ts < held.end_ts)
+), candidates AS (
+    SELECT conv_id, chats.org_id, requested_ts, open_rows.slot_id, min(start_ts) AS slot_start
+    FROM ({PATIENT_CHATS}) chats LEFT JOIN open_rows ON chats.org_id = open_rows.org_id AND start_ts > started_at
+    WHERE outcome IN ('abandoned', 'handed_off') AND requested_ts IS NOT NULL GROUP BY ALL
+)
+SELECT conv_id,
+       (count(slot_id) OVER (
+           PARTITION BY conv_id ORDER BY abs(epoch_us(slot_start) - epoch_us(requested_ts)), slot_start, slot_id
+       ))::INT AS offer_rank,
+       org_id, slot_id, slot_start
+FROM candidates QUALIFY offer_rank <= 3"""

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from quaymill.operators.clinic import audits, bookings, conversations
-from quaymill.plans.clinic import jobs, sql
+from quaymill.plans.clinic import jobs, queries, sql
 from quaymill.sources.readers import read_table
 from quaymill.streaming.sql import COLLISION_COUNTS
 from tests.rows import at, chat, slot, turn
@@ -55,3 +55,19 @@ def test_overlaps_on_a_crowded_calendar(spark, tmp_path, many_partitions):
     live = bookings.live_bookings(read_table(spark, folder, "clinic_calendar"))
     assert_same_rows(bookings.double_bookings(live), run_sql(sql.DOUBLE_BOOKINGS, folder))
     assert_same_rows(bookings.collision_counts(live).drop("start_ts"), run_sql(COLLISION_COUNTS, folder))
+
+
+def test_offers_on_a_calendar_full_of_ties_and_moved_slots(spark, tmp_path, many_partitions):
+    draw = random.Random(9)
+
+    def row(number):
+        start, status = 10 * draw.randrange(40), draw.choice(["cancelled"] * 9 + [None])
+        end = start + draw.choice([0, 10, 10, 25])
+        return slot(draw.randrange(250), number, start, end, draw.randrange(6), status=status, org_id=number % 2)
+
+    def request(number):
+        began, wanted = (at(minutes=5 * draw.randrange(90)) for _ in range(2))
+        return chat(number, number % 3, outcome="handed_off", started_at=began, requested_ts=wanted)
+
+    folder = write_inputs(tmp_path, clinic_calendar=map(row, range(600)), chat_sessions=map(request, range(400)))
+    assert_same_rows(queries.open_slot_offers(spark, folder), run_sql(sql.SLOT_OFFERS, folder))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quaymill.operators.clinic.audits import hallucination_audit
 from quaymill.operators.common.joins import skew_safe_join
 from quaymill.operators.faq.chunking import index_rows
 from quaymill.operators.retail.features import surge_features
@@ -11,7 +12,7 @@ from quaymill.plans.clinic import queries as clinic
 from quaymill.plans.content import queries as content
 from quaymill.plans.retail import queries as retail
 from quaymill.plans.retail.jobs import read_feeds
-from quaymill.sources.readers import read_table
+from quaymill.sources.readers import read_table, read_tables
 from tests.support import physical_plan
 
 
@@ -78,3 +79,15 @@ def test_chunks_do_not_carry_their_pages_markup(spark, tables):
     plan = physical_plan(index_rows(read_table(spark, tables, "faq_pages")))
     (generate,) = [line for line in plan.splitlines() if "Generate" in line]
     assert "html" not in generate
+
+
+def test_the_audit_reads_conversations_twice_and_explodes_their_turns_once(spark, tables):
+    inputs = read_tables(spark, tables, "chat_sessions", "clinic_calendar", "glossary")
+    plan = physical_plan(hallucination_audit(*inputs))
+    assert (plan.count("FileScan parquet [conv_id"), plan.count("posexplode(")) == (2, 1)
+
+
+def test_features_without_stock_offer_no_stock_columns(spark, tables):
+    feeds = read_feeds(spark, tables)
+    lacking = set(surge_features(feeds).columns) - set(surge_features(feeds.without_stock()).columns)
+    assert lacking == {"on_hand_units", "incoming_units", "stockouts", "stock_cover_days"}
