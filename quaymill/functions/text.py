@@ -45,6 +45,14 @@ def normalized(text: Column | str) -> Column:
     return F.array_join(tokens(text), " ")
 
 
+def spelt_out(joined_tokens: Column | str) -> Column:
+    """A text whose tokens are exactly the given ones, which are joined by spaces.
+
+    The lower case of "İ" is the only one that ends in a mark, and so would be cut in two if it were read again.
+    """
+    return F.replace(joined_tokens, F.lit("İ".lower()), F.lit("İ"))
+
+
 def sentences(text: Column | str) -> Column:
     """The pieces of a text between full stops, exclamation marks, question marks and line feeds."""
     return F.split(or_empty(text), f"[{SENTENCE_ENDS}]+")

@@ -52,7 +52,7 @@ def similarity_guardrail(hits: DataFrame, threshold: float = MIN_SIMILARITY) ->
 def assemble_context(
     questions: DataFrame, hits: DataFrame, chunks: DataFrame, template: str = ANSWERING_PROMPT
 ) -> DataFrame:
-    """Per question with hits: ``chunk_count``, a ``prompt`` holding the chunks in rank order, and the ``best`` one."""
+    """Per question with hits: ``chunk_count``, a ``prompt``, and the chunks ``found`` for it in rank order."""
 
     def line(hit: Column) -> Column:
         return text.fill_template(CONTEXT_LINE, rank=hit["hit_rank"], question=hit["question"], answer=hit["answer"])
@@ -67,17 +67,18 @@ def assemble_context(
             "question_id",
             F.size("found").alias("chunk_count"),
             text.fill_template(template, context=context, text=F.col("text")).alias("prompt"),
-            F.col("found")[0].alias("best"),
+            "found",
         )
     )
 
 
 def _write_answers(questions: DataFrame, vector_hits: DataFrame, prompts: DataFrame, writer: AnswerWriter) -> DataFrame:
     """Every question with its outcome. Only those with a prompt reach the writer, and a failed reply is no answer."""
-    replies = prompts.withColumn("reply", writer(F.col("prompt"), F.col("best.answer"))).select(
+    best = F.col("found")[0]
+    replies = prompts.withColumn("reply", writer(F.col("prompt"), best["answer"])).select(
         "question_id",
         F.col("reply.text").alias("answer"),
-        *[F.when(F.col("reply.text").isNotNull(), F.col("best")[name]).alias(name) for name in CHUNK],
+        *[F.when(F.col("reply.text").isNotNull(), best[name]).alias(name) for name in CHUNK],
         "reply.error",
     )
     return (
@@ -124,7 +125,7 @@ def answer_with_refinements(
     """``answer_questions`` with synonym expansion, the product filter, hybrid search and reranking."""
     expanded = retrieval.expand_queries(questions.drop("tester_page_id", "tester_reply"), glossary)
     asked = checkpointed(expanded)
-    searched = asked.withColumn("text", F.array_join("terms", " "))
+    searched = asked.withColumn("text", text.spelt_out(F.array_join("terms", " ")))
     vector_hits, keyword_hits = run_together(
         questions.sparkSession,
         lambda: checkpointed(retrieval.filtered_topk(searched, index, embedder=embedder)),

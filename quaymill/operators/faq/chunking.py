@@ -1,14 +1,17 @@
 """From revisions of FAQ pages to clean text, chunks and index rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.html import html_to_text
-from quaymill.functions.text import tokens
+from quaymill.functions.text import spelt_out, tokens
 from quaymill.functions.vectors import Embedder, hashed_token_counts, norm
 from quaymill.operators.common.latest import latest_rows
 
 CHUNK = ("page_id", "pair_no")
+PASSAGE = ("page_id", "passage_no")
 CHUNK_CONTENT = ("org_id", "product", "question", "answer")
 
 
@@ -44,7 +47,7 @@ def chunk_qa_pairs(documents: DataFrame) -> DataFrame:
     return pairs.select(*CHUNK, *CHUNK_CONTENT)
 
 
-def chunk_windows(documents: DataFrame, size: int = 200, overlap: int = 40) -> DataFrame:
+def chunk_windows(documents: DataFrame, size: int = 200, overlap: int = 40, kept: Sequence[str] = ()) -> DataFrame:
     """Overlapping windows of up to ``size`` tokens that cover each text, for pages that are not in pairs."""
     if not 0 <= overlap < size:
         raise ValueError("overlap must be at least 0 and below size")
@@ -52,9 +55,10 @@ def chunk_windows(documents: DataFrame, size: int = 200, overlap: int = 40) -> D
     last = F.ceil(F.greatest(length - size, F.lit(0)) / step).cast("int")
     window = F.slice("tokens", F.col("window_no") * step + 1, size)
     return (
-        documents.select("page_id", tokens("text").alias("tokens"))
+        documents.select("page_id", *kept, tokens("text").alias("tokens"))
         .withColumn("window_no", F.explode(F.when(length > 0, F.sequence(F.lit(0), last))))
-        .select("page_id", "window_no", F.size(window).alias("token_count"), F.array_join(window, " ").alias("text"))
+        .withColumns({"token_count": F.size(window), "text": F.array_join(window, " ")})
+        .drop("tokens")
     )
 
 
@@ -81,11 +85,24 @@ def index_rows(revisions: DataFrame, embedder: Embedder = hashed_token_counts) -
     return embed_text(rows, chunk_text(), embedder)
 
 
+def passage_rows(documents: DataFrame, embedder: Embedder = hashed_token_counts) -> DataFrame:
+    """The embedded passages of clean pages: their question-answer pairs or, where a page has none, its windows.
+
+    ``documents`` is read twice.
+    """
+    page = ("page_id", "org_id", "product")
+    prose = documents.where(F.size(qa_pairs(F.col("text"))) == 0)
+    pairs = chunk_qa_pairs(documents).select(*page, F.lit("pair"), "pair_no", "answer", chunk_text())
+    windows = chunk_windows(prose, kept=page[1:]).select(*page, F.lit("window"), "window_no", "text", spelt_out("text"))
+    passages = pairs.union(windows).toDF(*page, "kind", "passage_no", "passage", "searched")
+    return embed_text(passages, F.col("searched"), embedder).drop("searched")
+
+
 def newer_revisions(pages: DataFrame, index: DataFrame) -> DataFrame:
-    """The current revisions in ``pages`` that are newer than what the ``index`` rows were made from."""
-    indexed = index.groupBy("page_id").agg(F.max("updated_at").alias("indexed_at"))
-    is_newer = F.col("indexed_at").isNull() | (F.col("updated_at") > F.col("indexed_at"))
-    return current_revisions(pages).join(indexed, "page_id", "left").where(is_newer).drop("indexed_at")
+    """The current revisions in ``pages`` that are newer than the ``index``, with the one that each ``replaces``."""
+    indexed = index.groupBy("page_id").agg(F.max("updated_at").alias("replaces"))
+    is_newer = F.col("replaces").isNull() | (F.col("updated_at") > F.col("replaces"))
+    return current_revisions(pages).join(indexed, "page_id", "left").where(is_newer)
 
 
 def index_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import from_matrix, norm, to_matrix
 from quaymill.operators.common.ordered import top_k
-from quaymill.operators.faq.tiles import TopKSearch, cosine_scores
+from quaymill.operators.faq.tiles import TileJoin, best
 from quaymill.sources.workspace import checkpointed, materialized
 
 DIRECTIONS_PER_DIGIT = 64
@@ -41,7 +41,7 @@ def approximate_neighbours(
     tiled = placed.join(materialized(crowds.where(F.col("parts") > 1)), ["layout", "cell"], "left").select(
         "vec_id", "embedding", F.struct("layout", "cell", part.alias("part")).alias("tile")
     )
-    search = TopKSearch("vec_id", ["neighbour_id"], cosine_scores, k + 1, above=-math.inf)
+    search = TileJoin(["vec_id"], ["neighbour_id"], best(k + 1))
     found = checkpointed(_closest(search.within_tiles(tiled, _as_neighbours(tiled)), k))
 
     lonely = vectors.join(found.where(F.col("hit_rank") == k), "vec_id", "left_anti")

@@ -5,7 +5,6 @@
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
-from quaymill.functions.text import distinct_tokens, jaccard, tokens
+from quaymill.functions.text import distinct_tokens, jaccard, let, tokens
 from quaymill.functions.vectors import Embedder, hashed_token_counts
 from quaymill.operators.common.joins import skew_safe_join
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.common.phrases import find_phrases, glossary_phrases
-from quaymill.operators.faq.chunking import CHUNK, chunk_text
-from quaymill.operators.faq.tiles import SCORE_DECIMALS, TILE_SIDE, TileScorer, TopKSearch, cosine_scores
-from quaymill.sources.workspace import checkpointed
+from quaymill.operators.faq.chunking import CHUNK, PASSAGE, chunk_text
+from quaymill.operators.faq.term_search import top_matches
+from quaymill.operators.faq.tiles import SCORE_DECIMALS, TILE_SIDE
+from quaymill.operators.faq.vector_search import VectorSearch
+from quaymill.sources.workspace import materialized
 
 PairScorer = Callable[[Column, Column, Column], Column]
 """Scores how well a chunk fits a question, given the asked text and the chunk's question and answer."""
@@ -38,19 +39,15 @@ def distinct_questions(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["question_id"])
 
 
-def _search(
-    questions: DataFrame, chunks: DataFrame, scorer: TileScorer, k: int, by_product: bool, tile_side: int
-) -> DataFrame:
-    """Search within the organisation and, if ``by_product`` and the question names one, within its product."""
+def _scopes(by_product: bool) -> tuple[Column, Column]:
+    """The ``scope`` of a question and those of a chunk: the organisation or, ``by_product``, one product of it."""
 
     def scope(product: Column) -> Column:
         return F.struct("org_id", product.alias("product"))
 
     whole, own = scope(F.lit(None).cast("string")), scope(F.col("product"))
-    asking = questions.withColumn("scope", own if by_product else whole)
-    offered = chunks.withColumn("scope", F.explode(F.array_distinct(F.array(whole, own))) if by_product else whole)
-    asking, offered = (side.drop("org_id", "product") for side in (asking, offered))
-    return TopKSearch("question_id", CHUNK, scorer, k, tile_side=tile_side).within_scopes(asking, offered)
+    asking, offered = (own, F.explode(F.array_distinct(F.array(whole, own)))) if by_product else (whole, whole)
+    return asking.alias("scope"), offered.alias("scope")
 
 
 def cosine_topk(
@@ -60,11 +57,12 @@ def cosine_topk(
     embedder: Embedder = hashed_token_counts,
     by_product: bool = False,
     tile_side: int = TILE_SIDE,
+    ids: Sequence[str] = CHUNK,
 ) -> DataFrame:
     """The ``k`` chunks of an index, made with the same ``embedder``, with the highest positive cosine."""
-    asked = questions.select("question_id", "org_id", "product", embedder(F.col("text")).alias("embedding"))
-    vectors = index.select(*CHUNK, "org_id", "product", "embedding")
-    return _search(asked, vectors, cosine_scores, k, by_product, tile_side)
+    asking, offered = _scopes(by_product)
+    asked = questions.select("question_id", asking, embedder(F.col("text")).alias("embedding"))
+    return VectorSearch("question_id", ids, k, tile_side).search(asked, index.select(*ids, offered, "embedding"))
 
 
 def filtered_topk(
@@ -74,57 +72,42 @@ def filtered_topk(
     return cosine_topk(questions, index, k, embedder, by_product=True)
 
 
-def keyword_search(
-    questions: DataFrame, chunks: DataFrame, k: int = TOP_K, by_product: bool = False, tile_side: int = TILE_SIDE
+def passage_search(
+    questions: DataFrame, passages: DataFrame, k: int = TOP_K, embedder: Embedder = hashed_token_counts
 ) -> DataFrame:
+    """``cosine_topk`` over embedded passages, with the ``kind`` and the text of each hit."""
+    hits = cosine_topk(questions, passages, k, embedder, ids=PASSAGE)
+    found = hits.join(passages.select(*PASSAGE, "kind", "passage"), list(PASSAGE))
+    return found.select("question_id", "hit_rank", "page_id", "kind", "passage_no", "score", "passage")
+
+
+def keyword_search(questions: DataFrame, chunks: DataFrame, k: int = TOP_K, by_product: bool = False) -> DataFrame:
     """The ``k`` chunks with the highest BM25 score, by the word statistics of the whole organisation."""
-    texts = chunks.select(*CHUNK, "org_id", "product", tokens(chunk_text()).alias("words"))
-    corpora = texts.groupBy("org_id").agg(F.count("*").alias("chunks"), F.avg(F.size("words")).alias("mean_length"))
-    postings = texts.select("org_id", F.explode(F.array_distinct("words")).alias("term"))
-    holders = postings.groupBy("org_id", "term").count()
-    terms = questions.select("question_id", "org_id", "product", F.explode(distinct_tokens("text")).alias("term"))
-    known = (
-        skew_safe_join(terms, holders, ["org_id", "term"])
-        .groupBy("question_id", "org_id", "product")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("known"))
-    )
-    weighted = skew_safe_join(known, corpora, ["org_id"]).select(
-        "question_id",
-        "org_id",
-        "product",
-        "mean_length",
-        F.col("known.term").alias("terms"),
-        F.transform("known.count", lambda n: F.log(1 + (F.col("chunks") - n + 0.5) / (n + 0.5))).alias("rarities"),
-    )
-    return _search(checkpointed(weighted), texts, _bm25_scores, k, by_product, tile_side)
-
-
-def _bm25_scores(chunks: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Scores a tile through its postings: for each word, the chunks that hold it and how often."""
-    texts = chunks["words"].combine_chunks()
-    words, lengths = texts.flatten().dictionary_encode(), texts.value_lengths().to_numpy()
-    numbers = {word: number for number, word in enumerate(words.dictionary.to_pylist())}
-    cells = words.indices.to_numpy().astype(np.int64) * len(texts) + np.repeat(np.arange(len(texts)), lengths)
-    cells, counts = np.unique(cells, return_counts=True)
-    starts = np.searchsorted(cells, np.arange(len(numbers) + 1) * len(texts))
-
-    @cache
-    def postings(term: str, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
-        span = slice(starts[numbers[term]], starts[numbers[term] + 1])
-        holders, count = cells[span] % len(texts), counts[span]
-        damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths[holders] / mean_length)
-        return holders, (BM25_K1 + 1) * count / (count + damping)
-
-    def score(questions: pa.Table) -> np.ndarray:
-        scores = np.zeros((len(questions), len(texts)))
-        for row, question in zip(scores, questions.select(["terms", "rarities", "mean_length"]).to_pylist()):
-            for term, rarity in zip(question["terms"], question["rarities"]):
-                if term in numbers:
-                    holders, weights = postings(term, question["mean_length"])
-                    row[holders] += rarity * weights
-        return scores
-
-    return score
+    texts = chunks.select(*CHUNK, "org_id", "product", F.sort_array(tokens(chunk_text())).alias("words"))
+    texts = materialized(texts.withColumns({"length": F.size("words"), "counts": _counts("words")}).drop("words"))
+    corpora = texts.groupBy("org_id").agg(F.count("*").alias("chunks"), F.avg("length").alias("mean_length"))
+    holders = texts.select("org_id", F.explode(F.map_keys("counts")).alias("term")).groupBy("org_id", "term").count()
+
+    asking, offered = _scopes(by_product)
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.col("mean_length"))
+    weights = F.transform_values("counts", lambda term, count: (BM25_K1 + 1) * count / (count + damping))
+    items = skew_safe_join(texts, corpora, ["org_id"]).select(offered, *CHUNK, weights.alias("weights"))
+    rarity = F.log(1 + (F.col("chunks") - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    rarities = skew_safe_join(holders, corpora, ["org_id"]).select("org_id", "term", rarity.alias("rarity"))
+    terms = questions.select("question_id", "org_id", asking, F.explode(distinct_tokens("text")).alias("term"))
+    return top_matches(terms.join(rarities, ["org_id", "term"]), items, "question_id", CHUNK, k)
+
+
+def _counts(sorted_words: str) -> Column:
+    """A map from each word to how often it occurs, from the places where the sorted words change."""
+    words = F.col(sorted_words)
+    starts = F.array_compact(F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at - 1)), at)))
+
+    def runs(places: Column) -> Column:
+        lengths = F.transform(places, lambda start, at: F.coalesce(F.get(places, at + 1), F.size(words)) - start)
+        return F.map_from_arrays(F.transform(places, lambda start: words[start]), lengths)
+
+    return let(starts, runs)
 
 
 def hybrid_search(keyword_hits: DataFrame, vector_hits: DataFrame, k: int = TOP_K) -> DataFrame:

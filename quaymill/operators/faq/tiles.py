@@ -1,8 +1,7 @@
-"""Exact top-k search of queries against the items of the same scope, without ever making a row per pair.
+"""Cosines between queries and items in tiles of bounded size, without ever making a row per pair.
 
-Common words put nearly every item of a scope in contention for every query, so a join on shared words would shuffle
-about all pairs. Instead Spark cuts each scope into tiles of bounded size: one for a small scope, a grid for a crowded
-one. A task scores its tile with array arithmetic and emits just ``k`` items per query, and a window merges the tiles.
+Spark brings the queries and items of a tile together. A task scores them with array arithmetic and emits only the
+pairs worth keeping. Both sides have an ``embedding``; a vector of zeros scores 0.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,150 +18,100 @@ from quaymill.functions.vectors import to_matrix
 from quaymill.operators.common.ordered import top_k
 from quaymill.sources.workspace import materialized
 
-TileScorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
-"""Given a tile's items, a function from some of its queries to their matrix of scores."""
+Choice = Callable[[np.ndarray, pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
+"""Given the cosines of some queries and items, and those rows themselves, the rows and columns to keep."""
 
 TILE_SIDE = 4096
 SCORES_AT_ONCE = 2**17
-FOLD_COPIES_FROM_TILES = 256
 
 # Scores that agree to this many decimals are tied, so that the order of floating-point additions decides no rank.
 SCORE_DECIMALS = 9
 
 
-def cosine_scores(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Scores rows by the cosine between their ``embedding`` columns. A vector of zeros scores 0."""
+def best(k: int, above: float = -np.inf) -> Choice:
+    """Keeps each query's ``k`` best cosines over ``above``; of items that tie, those with the lowest ids."""
 
-    def vectors_and_norms(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        vectors = to_matrix(rows["embedding"].combine_chunks())
-        norms = np.linalg.norm(vectors, axis=1)
-        return vectors, np.where(norms > 0, norms, 1)
+    def choose(scores: np.ndarray, queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        remaining, rows, picks = np.rint(scores * 10.0**SCORE_DECIMALS), np.arange(len(scores)), []
+        for _ in range(min(k, scores.shape[1])):
+            picks.append(remaining.argmax(axis=1))
+            remaining[rows, picks[-1]] = -np.inf
+        rows, columns = np.tile(rows, len(picks)), np.concatenate(picks)
+        kept = scores[rows, columns] > above
+        return rows[kept], columns[kept]
 
-    item_vectors, item_norms = vectors_and_norms(items)
-    by_dimension = np.ascontiguousarray(item_vectors.T)
+    return choose
 
-    def score(queries: pa.Table) -> np.ndarray:
-        vectors, norms = vectors_and_norms(queries)
-        if np.count_nonzero(vectors) < vectors.size / 10:
-            dots = np.array([vector[used] @ by_dimension[used] for vector, used in zip(vectors, vectors != 0)])
-        else:
-            dots = vectors @ by_dimension
-        return np.divide(dots, np.outer(norms, item_norms), out=dots)
 
-    return score
+def ranked(hits: DataFrame, query_ids: Sequence[str], item_ids: Sequence[str], k: int) -> DataFrame:
+    """Each query's ``k`` hits of highest ``score``, with their ``hit_rank``. Ties go to the lowest item ids."""
+    order = [F.round("score", SCORE_DECIMALS).desc(), *item_ids]
+    return top_k(hits, query_ids, order, k, "hit_rank").select(*query_ids, "hit_rank", *item_ids, "score")
 
 
 @dataclass(frozen=True)
-class TopKSearch:
-    """Finds each query's ``k`` best items that score over ``above``. Ties go to the lowest ``item_ids``.
+class TileJoin:
+    """Pairs queries with items, giving the ids of both and the cosine ``score`` of the pairs that ``choose`` keeps."""
 
-    Besides ids and ``scope`` or ``tile``, queries and items have only the non-null columns that ``scorer`` reads.
-    """
-
-    query_id: str
-    item_ids: Sequence[str]
-    scorer: TileScorer
-    k: int
-    above: float = 0.0
+    query_ids: list[str]
+    item_ids: list[str]
+    choose: Choice
     tile_side: int = TILE_SIDE
 
-    def within_scopes(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """The best items with the query's ``scope``, with their ``hit_rank`` and ``score``."""
-        grids = self._grids(queries, items)
-        if grids.isEmpty():
-            return self._ranked(queries.withColumnRenamed("scope", "tile"), items.withColumnRenamed("scope", "tile"))
-        grids = materialized(grids)
-        vast = grids.where(F.col("rows") * F.col("columns") >= FOLD_COPIES_FROM_TILES)
-        if vast.isEmpty():
-            return self._in_grids(queries, items, grids)
-        others, crowds = ([df.join(vast, "scope", how) for df in (queries, items)] for how in ("anti", "semi"))
-        return self._in_grids(*others, grids).unionByName(self._without_copies(*crowds))
-
     def within_tiles(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """The best items for each query in each ``tile``, with their ``score`` and that score ``rounded``."""
-        fields = [queries.schema[self.query_id], *[items.schema[name] for name in self.item_ids]]
-        schema = StructType(fields).add("score", DoubleType()).add("rounded", DoubleType()).toNullable()
-        task = partial(_search_tile, scorer=self.scorer, columns=schema.names, k=self.k, above=self.above)
-        tiles = queries.groupBy("tile").cogroup(items.groupBy("tile"))
-        return tiles.applyInArrow(lambda tile_queries, tile_items: task(tile_queries, tile_items), schema)
-
-    def _ranked(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        order = [F.desc("rounded"), *self.item_ids]
-        hits = top_k(self.within_tiles(queries, items), [self.query_id], order, self.k, "hit_rank")
-        return hits.select(self.query_id, "hit_rank", *self.item_ids, "score")
-
-    def _in_grids(self, queries: DataFrame, items: DataFrame, grids: DataFrame) -> DataFrame:
-        return self._ranked(
-            _spread(queries, grids, [self.query_id], split="rows", repeat="columns"),
-            _spread(items, grids, self.item_ids, split="columns", repeat="rows"),
-        )
-
-    def _without_copies(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """Search equal queries once, and of equal items only the first ``k``, since no later one can win."""
-        queries = materialized(_with_digest(queries, [self.query_id]))
-        twins = queries.select(self.query_id, "digest")
-        firsts = materialized(top_k(queries, ["digest"], [self.query_id], 1, "copy"))
-        items = materialized(top_k(_with_digest(items, self.item_ids), ["digest"], self.item_ids, self.k, "copy"))
-        sides = [side.drop("digest", "copy") for side in (firsts, items)]
-        hits = self._in_grids(*sides, materialized(self._grids(*sides)))
-        by_digest = hits.join(firsts.select(self.query_id, "digest"), self.query_id).drop(self.query_id)
-        return twins.join(by_digest, "digest").drop("digest")
+        """Compare the rows that have the same ``tile``."""
+        compare = partial(_compare, query_ids=self.query_ids, item_ids=self.item_ids, choose=self.choose)
+        fields = [*queries.select(*self.query_ids).schema, *items.select(*self.item_ids).schema]
+        schema = StructType(fields).add("score", DoubleType()).toNullable()
+        # Naming the columns anew keeps them apart when both sides come from one table.
+        tiles = queries.groupBy("tile").cogroup(items.toDF(*items.columns).groupBy("tile"))
+        return tiles.applyInArrow(lambda own_queries, own_items: compare(own_queries, own_items), schema)
 
-    def _grids(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """The scopes that need more than one tile, with the number of ``rows`` and ``columns`` of their grid."""
+    def within_scopes(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """Compare all rows that have the same ``scope``, in a grid of tiles. One side should be few."""
 
         def tiles(side: str) -> Column:
-            return F.greatest(F.ceil(F.count_if(F.col("side") == side) / self.tile_side), F.lit(1)).alias(side)
+            return F.ceil(F.count_if(F.col("side") == side) / self.tile_side).alias(side)
 
         sides = queries.select("scope", F.lit("rows").alias("side")).union(items.select("scope", F.lit("columns")))
-        return sides.groupBy("scope").agg(tiles("rows"), tiles("columns")).where(F.col("rows") * F.col("columns") > 1)
+        grids = sides.groupBy("scope").agg(tiles("rows"), tiles("columns"))
+        grids = materialized(grids.where(F.col("rows") * F.col("columns") > 0))
+        return self.within_tiles(
+            _spread(queries, grids, self.query_ids, split="rows", repeat="columns"),
+            _spread(items, grids, self.item_ids, split="columns", repeat="rows"),
+        )
 
 
-def _search_tile(
-    queries: pa.Table, items: pa.Table, scorer: TileScorer, columns: Sequence[str], k: int, above: float
-) -> pa.Table:
-    """One task's work. ``columns`` names the query's id, the item's ids, the score and the rounded score."""
+def _compare(queries: pa.Table, items: pa.Table, query_ids: list[str], item_ids: list[str], choose: Choice) -> pa.Table:
+    """One task's work."""
     if not len(queries) or not len(items):
         return pa.table({})
-    query_id, *item_ids = columns[:-2]
-    queries, items = queries.sort_by(query_id), items.sort_by([(name, "ascending") for name in item_ids])
-    score = scorer(items)
-    step = max(SCORES_AT_ONCE // len(items), 1)
-    found = []
+    queries = queries.sort_by([(name, "ascending") for name in query_ids])
+    items = items.sort_by([(name, "ascending") for name in item_ids])
+    item_vectors, item_norms = _vectors_and_norms(items)
+    step, found = max(SCORES_AT_ONCE // len(items), 1), []
     for start in range(0, len(queries), step):
         block = queries.slice(start, step)
-        query, item, scores = _best_scores(score(block), k, above)
-        ids = [block[query_id].take(query), *[items[name].take(item) for name in item_ids]]
-        found.append(pa.table([*ids, scores, scores.round(SCORE_DECIMALS)], names=columns))
+        vectors, norms = _vectors_and_norms(block)
+        scores = vectors @ item_vectors.T / np.outer(norms, item_norms)
+        rows, columns = choose(scores, block, items)
+        ids = [*block.select(query_ids).take(rows).columns, *items.select(item_ids).take(columns).columns]
+        found.append(pa.table([*ids, scores[rows, columns]], names=[*query_ids, *item_ids, "score"]))
     return pa.concat_tables(found).combine_chunks()
 
 
-def _best_scores(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of each row's ``k`` best scores over ``above``; the leftmost where they tie."""
-    remaining, rows = scores * 10.0**SCORE_DECIMALS, np.arange(len(scores))
-    np.rint(remaining, out=remaining)
-    picks = []
-    for _ in range(min(k, scores.shape[1])):
-        picks.append(remaining.argmax(axis=1))
-        remaining[rows, picks[-1]] = -np.inf
-    rows, columns = np.tile(rows, len(picks)), np.concatenate(picks)
-    kept = scores[rows, columns] > above
-    return rows[kept], columns[kept], scores[rows, columns][kept]
-
-
-def _with_digest(df: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Add a 128-bit ``digest`` of everything in a row but its ids."""
-    content = [name for name in df.columns if name not in ids]
-    return df.withColumn("digest", F.struct(*[F.xxhash64(F.lit(half), *content).alias(half) for half in "ab"]))
+def _vectors_and_norms(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    vectors = to_matrix(rows["embedding"].combine_chunks())
+    norms = np.linalg.norm(vectors, axis=1)
+    return vectors, np.where(norms > 0, norms, 1)
 
 
 def _spread(df: DataFrame, grids: DataFrame, ids: Sequence[str], split: str, repeat: str) -> DataFrame:
     """Deal rows out along one axis of their scope's grid and repeat them along the other, giving each a ``tile``."""
     return (
-        df.join(grids, "scope", "left")
-        .fillna(1, ["rows", "columns"])
+        df.join(grids, "scope")
         .withColumn(split, F.pmod(F.xxhash64(*ids), F.col(split)))
         .withColumn(repeat, F.explode(F.sequence(F.lit(0), F.col(repeat) - 1)))
         .withColumn("tile", F.struct("scope", "rows", "columns"))
-        .drop("scope", "rows", "columns")
+        .drop("rows", "columns")
     )

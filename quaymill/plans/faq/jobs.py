@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymill.functions.dates import day_of
+from quaymill.functions.dates import day_of, utc_literal
 from quaymill.functions.vectors import Embedder, hashed_token_counts
 from quaymill.operators.faq import answering, chunking, evaluation, learned_ranking, neighbours, retrieval
 from quaymill.operators.faq.answering import MIN_SIMILARITY, AnswerWriter, quote_best_answer
+from quaymill.operators.faq.champions import ChampionSettings, champion_lists, search_champions
 from quaymill.operators.faq.retrieval import PairScorer, question_overlap
+from quaymill.operators.knowledge import answers as graph_answers
 from quaymill.operators.knowledge import entities, relationships
 from quaymill.operators.knowledge.relationships import Extractor, Summariser, keep_digest, pattern_extractor
 from quaymill.sources.readers import read_table, read_texts
@@ -35,7 +37,11 @@ def read_test_questions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 class FaqIndex:
-    """The stored chunks of the current FAQ pages, with their text, metadata, embeddings and norms."""
+    """The stored chunks of the current FAQ pages, with their text, metadata, embeddings and norms.
+
+    A refresh only appends the rows of changed pages, each naming the revision that it ``replaces``, and readers leave
+    those revisions out. A new build clears them away.
+    """
 
     def __init__(self, spark: SparkSession, index_dir: str, embedder: Embedder = hashed_token_counts):
         self.embedder = embedder
@@ -44,25 +50,40 @@ class FaqIndex:
 
     def chunks(self) -> DataFrame:
         """The chunks as they are stored now."""
-        return self.table.read().dropna(subset=["pair_no"]).drop("removed")
+        rows = self.table.read()
+        outdated = rows.select("page_id", F.col("replaces").alias("updated_at")).dropna()
+        if not outdated.isEmpty():
+            rows = rows.join(materialized(outdated.distinct()), outdated.columns, "left_anti").select(*rows.columns)
+        return _only_chunks(rows)
 
     def build(self, pages: DataFrame) -> DataFrame:
         """Replace the index by the chunks of the latest revisions in ``pages``, and return those."""
-        return self._store(chunking.index_rows(chunking.current_revisions(pages), self.embedder))
+        rows = chunking.index_rows(chunking.current_revisions(pages), self.embedder)
+        rows = self.table.replace(rows.withColumn("replaces", utc_literal(None))).read()
+        self.pages_without_chunks.replace(_barren_pages(rows))
+        return _only_chunks(rows)
 
     def refresh(self, pages: DataFrame) -> DataFrame:
-        """Merge in more revisions and return the chunks. Only pages that have a newer revision are embedded."""
-        stored = self.table.read()
-        revisions = checkpointed(chunking.newer_revisions(pages, stored))
-        untouched = stored.join(revisions.select("page_id"), "page_id", "left_anti")
-        return self._store(untouched.unionByName(chunking.index_rows(revisions, self.embedder)))
-
-    def _store(self, rows: DataFrame) -> DataFrame:
-        barren = self.table.replace(rows).read().where(F.col("pair_no").isNull() & ~F.col("removed"))
-        self.pages_without_chunks.replace(barren.select("page_id", "org_id", "product", "updated_at"))
+        """Merge in more revisions and return the chunks. Only pages with a newer revision are embedded and written."""
+        revisions = materialized(chunking.newer_revisions(pages, self.table.read()))
+        if not revisions.isEmpty():
+            changed = revisions.select("page_id", "replaces")
+            rows = materialized(chunking.index_rows(revisions, self.embedder).join(changed, "page_id"))
+            # The chunks go last: until they are stored, a repeat after a stop still finds these revisions new.
+            others = self.pages_without_chunks.read().join(changed, "page_id", "left_anti")
+            self.pages_without_chunks.replace(others.unionByName(_barren_pages(rows)))
+            self.table.append(rows)
         return self.chunks()
 
 
+def _only_chunks(rows: DataFrame) -> DataFrame:
+    return rows.dropna(subset=["pair_no"]).drop("removed", "replaces")
+
+
+def _barren_pages(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull("pair_no") & ~F.col("removed")).select("page_id", "org_id", "product", "updated_at")
+
+
 def build_index(
     spark: SparkSession, input_dir: str, index_dir: str, embedder: Embedder = hashed_token_counts
 ) -> DataFrame:
@@ -78,6 +99,53 @@ def refresh_index(
     return chunking.index_changes(index.chunks(), index.refresh(read_pages(spark, input_dir)))
 
 
+@releasing_stages()
+def build_passage_index(
+    spark: SparkSession, input_dir: str, index_dir: str, embedder: Embedder = hashed_token_counts
+) -> DataFrame:
+    """Store one index of ``passages``: all question-answer pairs, and windows of the pages that have none."""
+    documents = materialized(chunking.clean_documents(read_pages(spark, input_dir)))
+    return Table(spark, f"{index_dir}/passages").replace(chunking.passage_rows(documents, embedder)).read()
+
+
+@releasing_stages()
+def search_passages(
+    spark: SparkSession, input_dir: str, index_dir: str, output_dir: str, embedder: Embedder = hashed_token_counts
+) -> DataFrame:
+    """Find each question's five most similar passages in a stored passage index. Writes ``passage_hits``."""
+    passages = Table(spark, f"{index_dir}/passages").read()
+    hits = retrieval.passage_search(read_questions(spark, input_dir), passages, embedder=embedder)
+    return Table(spark, f"{output_dir}/passage_hits").replace(hits).read()
+
+
+@releasing_stages()
+def build_approximate_index(
+    spark: SparkSession,
+    input_dir: str,
+    index_dir: str,
+    embedder: Embedder = hashed_token_counts,
+    settings: ChampionSettings = ChampionSettings(),
+) -> DataFrame:
+    """Build an index with the ``champions`` that approximate search needs. A refresh does not update those lists."""
+    chunks = build_index(spark, input_dir, index_dir, embedder)
+    return Table(spark, f"{index_dir}/champions").replace(champion_lists(chunks, settings)).read()
+
+
+@releasing_stages()
+def search_approximately(
+    spark: SparkSession,
+    input_dir: str,
+    index_dir: str,
+    output_dir: str,
+    embedder: Embedder = hashed_token_counts,
+    settings: ChampionSettings = ChampionSettings(),
+) -> DataFrame:
+    """Find five similar chunks for each question through an index's champion lists. Writes ``hits``."""
+    index, champions = FaqIndex(spark, index_dir).chunks(), Table(spark, f"{index_dir}/champions").read()
+    hits = search_champions(read_questions(spark, input_dir), index, champions, embedder=embedder, settings=settings)
+    return Table(spark, f"{output_dir}/hits").replace(hits).read()
+
+
 @releasing_stages()
 def answer_questions(
     spark: SparkSession,
@@ -171,6 +239,23 @@ def build_graph(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     return Table(spark, f"{output_dir}/edges").replace(entities.build_entity_graph(chunks, names)).read()
 
 
+@releasing_stages()
+def answer_from_graph(
+    spark: SparkSession,
+    input_dir: str,
+    graph_dir: str,
+    index_dir: str,
+    output_dir: str,
+    writer: AnswerWriter = quote_best_answer,
+) -> DataFrame:
+    """Answer the questions that name several entities from a stored graph and index. Writes ``graph_answers``."""
+    names, edges = (Table(spark, f"{graph_dir}/{name}").read() for name in ("entities", "edges"))
+    questions, chunks = read_questions(spark, input_dir), FaqIndex(spark, index_dir).chunks()
+    found = graph_answers.answer_from_graph(questions, names, edges, chunks, writer)
+    return Table(spark, f"{output_dir}/graph_answers").replace(found).read()
+
+
+@releasing_stages()
 def extract_graph(
     spark: SparkSession,
     input_dir: str,

@@ -76,6 +76,20 @@ def faq_filtered_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.filtered_topk(read_questions(spark, data_dir), _searchable_chunks(spark, data_dir))
 
 
+def faq_passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five passages most similar to each question, from question-answer pairs and prose pages alike."""
+    folder = scratch_folder(spark, "passages")
+    jobs.build_passage_index(spark, data_dir, folder)
+    return jobs.search_passages(spark, data_dir, folder, folder)
+
+
+def faq_index_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five similar chunks for each question, from a few short lists instead of all of its organisation's chunks."""
+    folder = scratch_folder(spark, "champions")
+    jobs.build_approximate_index(spark, data_dir, folder)
+    return jobs.search_approximately(spark, data_dir, folder, folder)
+
+
 def faq_expand_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's search terms, including the FAQ's own words for its slang."""
     expanded = retrieval.expand_queries(read_questions(spark, data_dir), read_table(spark, data_dir, "glossary"))
@@ -103,7 +117,7 @@ def faq_context_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each answerable question, a prompt that holds its chunks and forbids answering from anything else."""
     questions, chunks = read_questions(spark, data_dir), _searchable_chunks(spark, data_dir)
     hits = answering.similarity_guardrail(retrieval.cosine_topk(questions, chunks))
-    return answering.assemble_context(questions, hits, chunks).drop("best")
+    return answering.assemble_context(questions, hits, chunks).drop("found")
 
 
 def faq_guardrail_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +188,14 @@ def entity_connection_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("question_id", "entity_a", "entity_b", "hops", "path", "evidence")
 
 
+def faq_graph_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cited answer to each question that names several entities, from the chunks along the paths between them."""
+    folder = scratch_folder(spark, "graph")
+    jobs.build_graph(spark, data_dir, folder)
+    jobs.build_index(spark, data_dir, folder)
+    return jobs.answer_from_graph(spark, data_dir, folder, folder, folder).drop("error")
+
+
 def entity_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of entities, with their size and leading members."""
     return graph.graph_summary(entity_graph(spark, data_dir))

@@ -245,3 +245,23 @@ SELECT org_id, group_name, count(*) AS entity_count, (sum(degree) // 2)::BIGINT
 FROM (SELECT org_id, entity, min(origin) AS group_name FROM reach GROUP BY ALL)
 JOIN (SELECT org_id, entity, count(*) AS degree, sum(weight) AS strength FROM links GROUP BY ALL) USING (org_id, entity)
 GROUP BY org_id, group_name"""
+
+PASSAGE_HITS = f"""
+WITH chunks AS MATERIALIZED ({QA_CHUNKS}), passages AS MATERIALIZED (
+    SELECT page_id, pair_no, org_id, 'pair' AS kind, answer AS passage, {CHUNK_TOKENS} AS words FROM chunks
+    UNION ALL
+    SELECT page_id, window_no, org_id, 'window', windows.text, string_split(windows.text, ' ')
+    FROM ({WINDOW_CHUNKS}) windows JOIN ({PAGES_WITHOUT_CHUNKS}) USING (page_id)
+), asked_entries AS (
+    SELECT *, sqrt(sum(amount * amount) OVER (PARTITION BY question_id)) AS norm
+    FROM ({token_counts(f"(SELECT question_id, org_id, text FROM ({QUESTIONS}))", tokens("text"))})
+), passage_entries AS (
+    SELECT *, sqrt(sum(amount * amount) OVER (PARTITION BY page_id, pair_no)) AS norm
+    FROM ({token_counts("(SELECT page_id, pair_no, org_id, words FROM passages)", "words")})
+), scores AS (
+    SELECT question_id, page_id, pair_no, sum(q.amount * p.amount) / (q.norm * p.norm) AS score
+    FROM asked_entries q JOIN passage_entries p USING (org_id, place)
+    GROUP BY question_id, page_id, pair_no, q.norm, p.norm
+)
+SELECT question_id, hit_rank, page_id, kind, pair_no AS passage_no, score, passage
+FROM ({_first_five("FROM scores")}) JOIN passages USING (page_id, pair_no)"""

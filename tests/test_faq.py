@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -41,26 +42,21 @@ def index(spark, tables, tmp_path_factory):
     return jobs.build_index(spark, tables, str(tmp_path_factory.mktemp("index")))
 
 
-@pytest.mark.parametrize(
-    "search, by_product, statement",
-    [
-        (retrieval.cosine_topk, False, sql.COSINE_HITS),
-        (retrieval.cosine_topk, True, sql.PRODUCT_COSINE_HITS),
-        (retrieval.keyword_search, False, sql.KEYWORD_HITS),
-    ],
-    ids=["cosine", "cosine by product", "keyword"],
-)
-def test_cutting_a_crowded_organisation_into_tiles_changes_nothing(spark, tables, index, search, by_product, statement):
-    hits = search(jobs.read_questions(spark, tables), index, by_product=by_product, tile_side=7)
-    assert_same_rows(hits, run_sql(statement, tables))
+@pytest.mark.parametrize("by_product", [False, True])
+def test_cutting_a_crowded_organisation_into_clusters_changes_nothing(spark, tables, index, by_product):
+    hits = retrieval.cosine_topk(jobs.read_questions(spark, tables), index, by_product=by_product, tile_side=7)
+    assert_same_rows(hits, run_sql(sql.PRODUCT_COSINE_HITS if by_product else sql.COSINE_HITS, tables))
 
 
 @pytest.mark.parametrize(
-    "search, by_product, statement",
-    [(retrieval.cosine_topk, True, sql.PRODUCT_COSINE_HITS), (retrieval.keyword_search, False, sql.KEYWORD_HITS)],
+    "search, statement",
+    [
+        (partial(retrieval.cosine_topk, by_product=True, tile_side=7), sql.PRODUCT_COSINE_HITS),
+        (retrieval.keyword_search, sql.KEYWORD_HITS),
+    ],
     ids=["cosine", "keyword"],
 )
-def test_folding_pasted_entries_and_equal_questions_changes_nothing(spark, tmp_path, search, by_product, statement):
+def test_pasted_entries_and_equal_questions_change_nothing(spark, tmp_path, search, statement):
     draw = random.Random(12)
 
     def sentence():
@@ -73,7 +69,7 @@ def test_folding_pasted_entries_and_equal_questions_changes_nothing(spark, tmp_p
     questions = [question(n, sentence(), **tags()) for n in range(200)]
     folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=questions)
     index = jobs.build_index(spark, folder, folder)
-    hits = search(jobs.read_questions(spark, folder), index, by_product=by_product, tile_side=7)
+    hits = search(jobs.read_questions(spark, folder), index)
     assert_same_rows(hits, run_sql(statement, folder))
 
 
@@ -100,6 +96,21 @@ def test_refresh_embeds_only_newer_revisions_and_ignores_late_old_ones(spark, tm
     assert tuples(stored.pages_without_chunks.read(), "page_id") == [(5,)]
 
 
+def test_a_refresh_writes_only_changed_pages_and_an_empty_one_nothing(spark, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
+
+    pages, index = [page(number, faq_html(("a", "b"))) for number in range(50)], jobs.FaqIndex(spark, str(tmp_path))
+    index.build(frame(spark, "faq_pages", pages))
+    built = files()
+    index.refresh(frame(spark, "faq_pages", pages))
+    assert files() == built
+    for revised in (1, 2):
+        chunks = index.refresh(frame(spark, "faq_pages", [*pages, page(7, faq_html(("c", revised)), revised=revised)]))
+    assert built.items() <= files().items() and index.table.read().count() == 52
+    assert chunks.count() == 50 and tuples(chunks.where("page_id = 7"), "answer") == [("2",)]
+
+
 def test_plugged_in_models_answer_and_declined_questions_never_reach_them(spark, tmp_path):
     calls = tmp_path / "calls"
 
