@@ -28,6 +28,7 @@ JOBS = (
     retail.upsert_sales,
     retail.build_feature_table,
     retail.refresh_feature_table,
+    retail.refresh_alert_features,
     surge.prepare_training_tables,
     surge.train_and_evaluate,
     surge.choose_operating_point,
@@ -42,16 +43,23 @@ JOBS = (
     content.predict_verdicts,
     faq.build_index,
     faq.refresh_index,
+    faq.build_passage_index,
+    faq.search_passages,
+    faq.build_champion_lists,
+    faq.search_approximately,
     faq.answer_questions,
     faq.answer_with_refinements,
     faq.evaluate_answers,
     faq.learn_reranker,
     faq.find_neighbours,
     faq.build_graph,
+    faq.answer_from_graph,
     faq.extract_graph,
     clinic.write_scorecard,
     clinic.audit_conversations,
     clinic.check_slots,
+    clinic.audit_readbacks,
+    clinic.offer_open_slots,
     track_surges,
     notify_stores,
     publish_arriving_topics,
@@ -78,13 +86,13 @@ def _option_settings(annotation: Any) -> dict[str, Any]:
     return {"type": annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands. Each leaves its function in ``job``."""
     parser = argparse.ArgumentParser(prog="quaymill", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         summary = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=summary)
         command.set_defaults(job=job)
@@ -98,9 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, master, rows = options.pop("job"), options.pop("master"), options.pop("show")
     result = job(build_session(f"quaymill {job.__name__}", master), **options)
     if rows and isinstance(result, DataFrame):
