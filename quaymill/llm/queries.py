@@ -41,8 +41,7 @@ def _size(values: Column | str) -> Column:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Each document's ids, their number, and digests of them and of the text that they decode to."""
-    tokenizer = tokenizer_path(TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.encode(docs, tokenizer_path(TOKENIZER), decoded=True).select(
         "doc_id",
         _size("ids").alias("n_tokens"),
         _joined_sha256(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),

@@ -7,7 +7,7 @@ tokens that are suffixes of each prefix, and the chosen ones lead back from the
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import ahocorasick
@@ -21,7 +21,8 @@ from quaymill.llm.common.batches import flat_lists, per_worker, small_batches
 from quaymill.llm.tokens.pieces import BATCH_BYTES, PieceEncoder, TokenizerFile, WordSplitter, has_plain_added_tokens
 
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-MAX_REMEMBERED_PAIRS = 500_000
+MAX_REMEMBERED_PAIRS = 300_000
+BATCH_IDS = 2**18
 FIRST_SYMBOL = 0x10000
 
 
@@ -160,20 +161,24 @@ def _checked_file(path: str) -> TokenizerFile:
     return file
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """The ``doc_id`` and ``ids`` of each row, as the BPE file at the path ``tokenizer`` encodes its whole text.
 
     No special token is added, but one spelt out in a text gets its id. Null and empty texts have no ids, and repeated
     rows stay repeated. Time is linear in the length of a text, even if it is one endless word. Nothing is shuffled.
+    With ``decoded``, the same Python worker goes on to add the ``text`` that ``decode`` would give.
     """
     file = _checked_file(tokenizer)
-    encoder = per_worker(docs.sparkSession, lambda: text_encoder(file))
+    coders = per_worker(docs.sparkSession, lambda: (text_encoder(file), TextDecoder(file)))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = coders()
         for batch in small_batches(batches, BATCH_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder().encode(batch["text"])})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
+            yield from _with_text([encoded], decoder) if decoded else [encoded]
 
     schema = StructType([docs.schema["doc_id"]]).add("ids", ArrayType(IntegerType()))
+    schema = schema.add("text", StringType()) if decoded else schema
     return docs.select("doc_id", "text").mapInArrow(encode_batches, schema)
 
 
@@ -184,10 +189,11 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
     file = _checked_file(tokenizer)
     decoder = per_worker(encoded.sparkSession, lambda: TextDecoder(file))
+    rows = encoded.select("doc_id", "ids")
+    schema = StructType(list(rows.schema)).add("text", StringType())
+    return rows.mapInArrow(lambda batches: _with_text(batches, decoder()), schema)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BATCH_BYTES // 8, lambda rows: pc.list_value_length(rows["ids"])):
-            yield batch.append_column("text", decoder().decode(batch["ids"]))
 
-    rows = encoded.select("doc_id", "ids")
-    return rows.mapInArrow(decode_batches, StructType(list(rows.schema)).add("text", StringType()))
+def _with_text(batches: Iterable[pa.RecordBatch], decoder: TextDecoder) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, BATCH_IDS, lambda rows: pc.list_value_length(rows["ids"])):
+        yield batch.append_column("text", decoder.decode(batch["ids"]))
