@@ -45,7 +45,7 @@ JOBS = (
     faq.refresh_index,
     faq.build_passage_index,
     faq.search_passages,
-    faq.build_champion_lists,
+    faq.build_approximate_index,
     faq.search_approximately,
     faq.answer_questions,
     faq.answer_with_refinements,
