@@ -1,4 +1,4 @@
-"""Keys, scratch tables, samples and checked broadcasts."""
+"""Keys, scratch tables, samples and bounded broadcasts."""
 
 from collections.abc import Callable
 from contextvars import copy_context
@@ -13,15 +13,14 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def row_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
+def row_key() -> Column:
     """The ``key`` by which results find their document. It works for null ids and for one id with several texts."""
-    return F.named_struct(F.lit("doc_id"), doc_id, F.lit("text_hash"), F.xxhash64(text)).alias("key")
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def join_by_key(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     """Join documents to ``results`` by their ``key``. The columns are named ``docs.<name>`` and ``found.<name>``."""
-    same_document = row_key(F.col("docs.doc_id"), F.col("docs.text")) == F.col("found.key")
-    return docs.alias("docs").join(results.alias("found"), same_document, how)
+    return docs.alias("docs").join(results.alias("found"), row_key() == F.col("found.key"), how)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -52,6 +51,35 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
+def sift(rows: DataFrame, value: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``value`` may be in the one column of ``wanted``, and those whose value surely is not.
+
+    Only the former need to be shuffled for an exact join. The test is a broadcast bitmap of a fixed size, one bit per
+    hash, which lets more rows through as it fills but never loses one.
+    """
+
+    def word_and_bit(column: Column | str) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(column), F.lit(64 * MAX_BROADCAST_ROWS))
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+    word, bit = word_and_bit(*wanted.columns)
+    bitmap = F.broadcast(stored(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))))
+    word, bit = word_and_bit(value)
+    is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def revise(docs: DataFrame, results: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` after ``decide`` has dropped or changed some of those that have stored ``results`` under their ``key``.
+
+    ``decide`` gets each document as the struct ``row``, beside the columns of ``results``, which may all be null. Most
+    documents without a result pass by it and are not shuffled.
+    """
+    concerned, others = sift(docs, row_key(), results.select("key"))
+    joined = concerned.select(row_key(), F.struct("*").alias("row")).join(results, "key", "left")
+    return others.union(decide(joined).select("row.*"))
+
+
 def bounded_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     """At most ``rows`` rows, drawn by a hash of ``keys`` and so the same however ``df`` is partitioned."""
     draw = F.pmod(F.xxhash64(*keys), F.lit(2**52)) / 2**52

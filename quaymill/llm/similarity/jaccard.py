@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.llm.common.components import connected_components, first_connected
-from quaymill.llm.common.frames import join_by_key, keeps_only_result, row_key, stored
+from quaymill.llm.common.frames import keeps_only_result, revise, row_key, sift, stored
 from quaymill.llm.similarity.chosen_path import ChosenPath
 from quaymill.llm.similarity.sketches import shingle_set, sketch
 from quaymill.operators.common.joins import before_fan_out, skew_safe_join
@@ -72,9 +72,13 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath(), shingle_words: int = 5) -> DataFrame:
     """One row of each class of ``jaccard_join``, that of the smallest ``doc_id``, with all its columns."""
-    leaders = jaccard_join(docs, search, shingle_words).where("leads_class").select("key").distinct()
-    kept = join_by_key(docs, leaders, "inner").select("found.key", F.struct("docs.*").alias("row"))
-    return kept.dropDuplicates(["key"]).select("row.*")
+
+    def keep_leaders(rows: DataFrame) -> DataFrame:
+        # Repeats of a row without text are not linked, so each is a class of its own.
+        return rows.where("leads_class").dropDuplicates(["key"]).union(rows.where(F.isnull("leads_class")))
+
+    linked = jaccard_join(docs, search, shingle_words).where(F.col("n_links") > 0)
+    return revise(docs, stored(linked.select("key", "leads_class").distinct()), keep_leaders)
 
 
 def _check_groups(
@@ -84,8 +88,9 @@ def _check_groups(
     members = stored(groups.join(sets, "node").select("component", "node", "place.key", "copies", "n_shingles"))
     weight = F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1))
     sizes = members.groupBy("component").agg(F.ceil(F.sum(weight) / block_sets).alias("blocks"))
+    candidates, _ = sift(docs, row_key(), members.select("key"))
     tiles = (
-        docs.select(row_key(), F.col("text").cast("binary"))
+        candidates.select(row_key(), F.col("text").cast("binary"))
         .join(skew_safe_join(members, sizes, ["component"]), "key")
         .dropDuplicates(["key"])
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
