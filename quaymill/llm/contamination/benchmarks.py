@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
-from quaymill.llm.common.frames import join_by_key, keeps_only_result, row_key, stored
+from quaymill.llm.common.frames import keeps_only_result, revise, row_key, stored
 from quaymill.llm.common.words import word_count, words
 from quaymill.llm.contamination.phrase_index import PhraseIndex
 
@@ -106,6 +106,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule(), index_path: str | None = None
 ) -> DataFrame:
     """The rows that ``measure_contamination`` finds clean, with all their columns."""
-    overlaps = benchmark_overlaps(docs, benchmark, rule, index_path)
-    contaminated = rule.is_met(F.coalesce("found.n_hit", F.lit(0)), word_count("docs.text"))
-    return join_by_key(docs, overlaps, "left").where(~contaminated).select("docs.*")
+    hits = benchmark_overlaps(docs, benchmark, rule, index_path).select("key", "n_hit")
+    contaminated = rule.is_met(F.coalesce("n_hit", F.lit(0)), word_count("row.text"))
+    return revise(docs, hits, lambda rows: rows.where(~contaminated))

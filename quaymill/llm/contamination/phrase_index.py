@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
-from quaymill.llm.common.frames import broadcast_if_small, row_key, stored
+from quaymill.llm.common.frames import broadcast_if_small, row_key, sift, stored
 from quaymill.llm.common.words import words
 from quaymill.operators.common.ordered import top_k
 
@@ -96,7 +96,8 @@ class PhraseIndex:
 
         spans = candidates.groupBy("document").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
         contexts = let(words("text"), lambda text_words: F.transform("spans", lambda span: cut(text_words, span)))
-        texts = _texts(self.docs).join(stored(spans), "document").dropDuplicates(["document", "key"])
+        texts, _ = sift(_texts(self.docs), F.col("document"), candidates.select("document"))
+        texts = texts.join(stored(spans), "document").dropDuplicates(["document", "key"])
         return texts.select("key", "document", F.inline(contexts))
 
 
