@@ -18,11 +18,6 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def join_by_key(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
-    """Join documents to ``results`` by their ``key``. The columns are named ``docs.<name>`` and ``found.<name>``."""
-    return docs.alias("docs").join(results.alias("found"), row_key() == F.col("found.key"), how)
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared scratch space, and free its shuffle files, which nothing will read again."""
     conf = df.sparkSession.conf

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quaymill.llm.common.batches import small_batches
-from quaymill.llm.common.frames import join_by_key, keeps_only_result, row_key, stored
+from quaymill.llm.common.frames import keeps_only_result, revise, row_key, stored
 from quaymill.operators.common.joins import skew_safe_join
 
 # Candidates that are always reported, by kind: the pattern, whose last group is the value, and its least length.
@@ -140,11 +140,9 @@ def redact_secrets(docs: DataFrame, rule: OwnershipRule = OwnershipRule(), mask:
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and mask_values(text, own, mask) for text, own in rows], pa.string())
+        return pa.array([mask_values(text, own, mask) if own else text for text, own in rows], pa.string())
 
     secrets = find_secrets(docs, rule).where(F.col("verdict") != "example")
     spans = stored(secrets.groupBy("key").agg(F.collect_set(F.array("value_start", "end")).alias("spans")))
-    # Only the texts that have something to mask cross into Python.
-    changed = masked(F.when(F.isnotnull("found.spans"), F.col("docs.text")), "found.spans")
-    row = F.struct("docs.*").withField("text", F.coalesce(changed, "docs.text"))
-    return join_by_key(docs, spans, "left").select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("text", masked("row.text", "spans"))
+    return revise(docs, spans, lambda rows: rows.withColumn("row", row))
