@@ -44,7 +44,7 @@ class TrainingSettings:
     max_cues: int = 20_000
     max_occurrences: int = 2_000_000
     min_evidence: float = 7.0
-    penalty: float = 0.02
+    penalty: float = 0.7
     steps: int = 300
     step_size: float = 0.2
 
@@ -125,15 +125,15 @@ def learn_toxicity(
     cues = _telling_cues(examples, settings)
     if not cues:
         return ToxicityModel({}, bias=-20.0, length_weight=-1.0)
-    bags = stored(_bags(examples, cues))
+    bags, evidence = stored(_bags(examples, list(cues))), np.array(list(cues.values()))
     occurrences = bags.agg(F.sum(F.size(F.flatten("sentences")))).first()[0]
     bags = bags.where(F.pmod("draw", F.lit(2**30)) < 2**30 * settings.max_occurrences / max(occurrences, 1))
-    *weights, bias, length_weight = fit_noisy_or(bags.toArrow().sort_by("draw"), len(cues), settings).tolist()
+    *weights, bias, length_weight = fit_noisy_or(bags.toArrow().sort_by("draw"), evidence, settings).tolist()
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights) if weight}, bias, length_weight)
 
 
-def _telling_cues(examples: DataFrame, settings: TrainingSettings) -> list[str]:
-    """Cues of two or more toxic documents, and with at least twice the share there that they have in clean ones."""
+def _telling_cues(examples: DataFrame, settings: TrainingSettings) -> dict[str, float]:
+    """The evidence for each cue of two or more toxic documents that has twice its share of clean ones there."""
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = lru_cache(REMEMBERED_WORDS // 4)(cues_of)
@@ -158,7 +158,8 @@ def _telling_cues(examples: DataFrame, settings: TrainingSettings) -> list[str]:
     from_clean = F.coalesce(F.col("in_clean") * F.log(clean_share / share), F.lit(0))
     evidence = 2 * (F.col("in_toxic") * F.log(toxic_share / share) + from_clean)
     telling = (F.col("in_toxic") >= 2) & (toxic_share >= 2 * clean_share) & (evidence >= settings.min_evidence)
-    return [row.cue for row in counts.where(telling).orderBy(evidence.desc(), "cue").take(settings.max_cues)]
+    cues = counts.where(telling).select("cue", evidence.alias("evidence"))
+    return dict(cues.orderBy(F.desc("evidence"), "cue").take(settings.max_cues))
 
 
 def _bags(examples: DataFrame, cues: list[str]) -> DataFrame:
@@ -178,12 +179,14 @@ def _bags(examples: DataFrame, cues: list[str]) -> DataFrame:
     return bags.where(F.col("n_sentences") > 0)
 
 
-def fit_noisy_or(bags: pa.Table, n_cues: int, settings: TrainingSettings) -> np.ndarray:
+def fit_noisy_or(bags: pa.Table, evidence: np.ndarray, settings: TrainingSettings) -> np.ndarray:
     """The cue weights, the bias and the length weight that fit the labels best, found with Adam.
 
-    Cue weights are penalised by their sum times the root of the sample size, which is how chance evidence grows. They
-    are kept from going negative, so harmless words cannot excuse an insult.
+    A cue's weight is penalised in proportion to the root of the sample size over its ``evidence``. So chance cues drop
+    out, while a well-attested one stays even if others explain the same documents. No weight may go negative, so
+    harmless words cannot excuse an insult.
     """
+    n_cues, penalties = len(evidence), settings.penalty * math.sqrt(len(bags)) / evidence
     toxic, sizes = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
     by_document = bags["sentences"].combine_chunks()
     by_sentence = by_document.flatten()
@@ -198,7 +201,7 @@ def fit_noisy_or(bags: pa.Table, n_cues: int, settings: TrainingSettings) -> np.
         hazards = np.bincount(owners, repeats * np.logaddexp(0, logits), len(bags))
         by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1.0)
         by_logit = by_hazard[owners] * repeats * _logistic(logits)
-        by_cue = np.bincount(cues, by_logit[sentence_of], n_cues) + settings.penalty * math.sqrt(len(bags))
+        by_cue = np.bincount(cues, by_logit[sentence_of], n_cues) + penalties
         return np.concatenate([by_cue, [by_logit.sum(), by_logit @ log_sizes]])
 
     weights = np.concatenate([np.zeros(n_cues), [-3.0, -1.0]])
