@@ -20,6 +20,7 @@ from quaymill.operators.common.joins import before_fan_out
 from quaymill.operators.common.ordered import top_k
 
 LEAF_ROWS = 128
+RELAXATION = 1.5
 ROUNDING = 1e-7
 SHARD_KEY = ("dimensions", "shard")
 HIT_FIELDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -164,7 +165,7 @@ class VectorIndex:
         return cls(vectors.sparkSession.read.parquet(path))
 
     def search(
-        self, queries: DataFrame, k: int, relaxation: float = 1.5, skip_own: bool = True, block_rows: int = 8192
+        self, queries: DataFrame, k: int, relaxation: float = RELAXATION, skip_own: bool = True, block_rows: int = 8192
     ) -> DataFrame:
         """For each usable query, the ``k`` largest products found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
