@@ -2,13 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns that they were given. Null and empty texts pass every
-stage and end as no ids, repeated rows leave the second stage as one, and an empty table stays empty.
+stage and end as no ids, other repeated rows leave the second stage as one, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymill.llm import queries
+from quaymill.cli import main
+from quaymill.llm import jobs, queries
 from quaymill.llm.common.frames import keeps_only_result
 from quaymill.llm.contamination.benchmarks import drop_contaminated
 from quaymill.llm.credentials import redact_secrets
@@ -58,3 +59,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in earlier:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return last(spark, docs, sf_dir)
+
+
+def prepare_corpus(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Run all stages and write the table ``token_ids``."""
+    return jobs.write(run(spark, input_dir), output_dir, "token_ids")
+
+
+if __name__ == "__main__":
+    main(jobs=[prepare_corpus])
