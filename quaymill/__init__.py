@@ -1,10 +1,10 @@
-"""Spark jobs for demand-surge forecasting, content operations, FAQ retrieval and booking-bot analytics."""
+"""Spark jobs for demand-surge forecasting, content operations, FAQ retrieval, bot analytics and training data."""
 
 import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few Python helpers that run inside tasks travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
