@@ -134,8 +134,13 @@ def mask_values(text: str, spans: Iterable[tuple[int, int]], mask: str) -> str:
     return "".join([*kept, text[done:]])
 
 
-def redact_secrets(docs: DataFrame, rule: OwnershipRule = OwnershipRule(), mask: str = MASK) -> DataFrame:
-    """All rows and columns, with the value of every finding but the examples masked in ``text``. Null stays null."""
+def redact_secrets(
+    docs: DataFrame, rule: OwnershipRule = OwnershipRule(), mask: str = MASK, length_column: str = "n_chars"
+) -> DataFrame:
+    """All rows and columns, with the value of every finding but the examples masked in ``text``.
+
+    A masked row gets its new length in ``length_column``, if there is one. All other rows stay exactly as they are.
+    """
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -144,5 +149,12 @@ def redact_secrets(docs: DataFrame, rule: OwnershipRule = OwnershipRule(), mask:
 
     secrets = find_secrets(docs, rule).where(F.col("verdict") != "example")
     spans = stored(secrets.groupBy("key").agg(F.collect_set(F.array("value_start", "end")).alias("spans")))
-    row = F.col("row").withField("text", masked("row.text", "spans"))
-    return revise(docs, spans, lambda rows: rows.withColumn("row", row))
+
+    def mask_rows(rows: DataFrame) -> DataFrame:
+        text = masked("row.text", "spans")
+        row = F.col("row").withField("text", text)
+        if length_column in docs.columns:
+            row = row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+        return rows.withColumn("row", F.when(F.isnotnull("spans"), row).otherwise(F.col("row")))
+
+    return revise(docs, spans, mask_rows)
