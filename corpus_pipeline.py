@@ -6,7 +6,6 @@ stage and end as no ids, other repeated rows leave the second stage as one, and
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaymill.cli import main
 from quaymill.llm import jobs, queries
@@ -33,8 +32,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret but the widely copied examples, and bring ``n_chars`` up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret but the widely copied examples."""
+    return redact_secrets(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
