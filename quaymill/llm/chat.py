@@ -112,9 +112,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 
     nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
     rendered = F.transform("turns", lambda turn: F.concat(opening(turn), turn["text"], F.lit(template.closing)))
+    # Joining part by part lets the same shuffle serve the grouping and still spreads a runaway conversation.
+    clean = _clean_turns(turns, part_turns)
+    kept = stored(clean.select("conv_id", "part").distinct().join(maximal_conversations(turns, part_turns), "conv_id"))
     return (
-        _clean_turns(turns, part_turns)
-        .join(maximal_conversations(turns, part_turns), "conv_id")
+        clean.join(kept, ["conv_id", "part"])
         .groupBy("conv_id", "part", "n_copies")
         .agg(F.sort_array(F.collect_set(F.struct("order", "role", "text"))).alias("turns"))
         .select(
