@@ -1,6 +1,7 @@
 """Close neighbours of every vector in a store too large to compare all pairs."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import from_matrix, norm, to_matrix
 from quaymill.operators.common.ordered import top_k
-from quaymill.operators.faq.tiles import TileJoin, best
+from quaymill.operators.faq.tiles import TILE_SIDE, TileJoin, best
 from quaymill.sources.workspace import checkpointed, materialized
 
 DIRECTIONS_PER_DIGIT = 64
+RETRY_GROWTH = 16
+CELL = ["layout", "cell"]
 
 
 def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -30,26 +33,39 @@ def approximate_neighbours(
     Each of several random layouts divides the sphere into cells of about ``cell_rows`` vectors, and a vector is
     compared only with its cell mates. By default there is one more layout for each doubling of the store; on up to
     two million random vectors, that kept the scores above 90% of the best possible. A cell that draws a crowd is
-    split at random. The rare vector that is left with under ``k`` mates is searched for exactly.
+    split at random. The rare vector that is left with under ``k`` mates tries again in far larger cells.
     """
-    wanted = math.ceil(vectors.count() / cell_rows)
-    cells = _cells(F.col("embedding"), wanted, layouts or wanted.bit_length() + 2, seed)
-    located = checkpointed(vectors.select("vec_id", "embedding", cells.alias("cells")))
-    placed = located.select("vec_id", "embedding", F.posexplode("cells").alias("layout", "cell"))
-    crowds = placed.groupBy("layout", "cell").agg(F.ceil(F.count("*") / (4 * cell_rows)).alias("parts"))
-    part = F.pmod(F.xxhash64("layout", "vec_id"), F.coalesce("parts", F.lit(1)))
-    tiled = placed.join(materialized(crowds.where(F.col("parts") > 1)), ["layout", "cell"], "left").select(
-        "vec_id", "embedding", F.struct("layout", "cell", part.alias("part")).alias("tile")
+    total, asking, settled = vectors.count(), vectors, []
+    while True:
+        wanted = math.ceil(total / cell_rows)
+        cells = _cells(F.col("embedding"), wanted, layouts or wanted.bit_length() + 2, seed)
+        found = checkpointed(_closest(_search_cells(asking, vectors, cells, k, cell_rows), k))
+        asking = asking.join(found.where(F.col("hit_rank") == k), "vec_id", "left_anti")
+        if wanted <= 1 or asking.isEmpty():
+            return reduce(DataFrame.unionByName, settled, found)
+        settled.append(found.join(asking, "vec_id", "left_anti"))
+        cell_rows, layouts = RETRY_GROWTH * cell_rows, None
+
+
+def _search_cells(asking: DataFrame, vectors: DataFrame, cells: Column, k: int, cell_rows: int) -> DataFrame:
+    """The best mates of each asking vector in each of its cells. Vectors in other cells are not shuffled."""
+
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.select("vec_id", "embedding", cells.alias("cells"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("vec_id", "embedding", F.posexplode("cells").alias(*CELL))
+
+    askers = mates = placed(checkpointed(located(asking)))
+    if asking is not vectors:
+        mates = materialized(placed(located(vectors)).join(materialized(askers.select(*CELL)), CELL, "left_semi"))
+    crowds = mates.groupBy(*CELL).agg(F.ceil(F.count("*") / min(4 * cell_rows, TILE_SIDE)).alias("parts"))
+    crowds = materialized(crowds.where(F.col("parts") > 1))
+    tile = F.struct(*CELL, F.pmod(F.xxhash64("layout", "vec_id"), F.coalesce("parts", F.lit(1))).alias("part"))
+    askers, mates = (
+        side.join(crowds, CELL, "left").select("vec_id", "embedding", tile.alias("tile")) for side in (askers, mates)
     )
-    search = TileJoin(["vec_id"], ["neighbour_id"], best(k + 1))
-    found = checkpointed(_closest(search.within_tiles(tiled, _as_neighbours(tiled)), k))
-
-    lonely = vectors.join(found.where(F.col("hit_rank") == k), "vec_id", "left_anti")
-    if lonely.isEmpty():
-        return found
-    asking, offered = (side.select("vec_id", "embedding", F.lit(0).alias("scope")) for side in (lonely, vectors))
-    exact = _closest(search.within_scopes(asking, _as_neighbours(offered)), k)
-    return found.join(lonely, "vec_id", "left_anti").unionByName(exact)
+    return TileJoin(["vec_id"], ["neighbour_id"], best(k + 1)).within_tiles(askers, _as_neighbours(mates))
 
 
 def _as_neighbours(vectors: DataFrame) -> DataFrame:
