@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         # Test inputs are too small to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn500m",
+        # Without Hadoop's native library every new file starts a process, and checksum files would double them.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # A zone far from UTC shows up any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
