@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from quaymill.sources.workspace import materialized, releasing_stages
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing reads the shuffle files of a stored step again, and executors keep the memory of their largest Arrow batch.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -19,14 +23,16 @@ def row_key() -> Column:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared scratch space, and free its shuffle files, which nothing will read again."""
+    """Compute ``df`` once into shared scratch space, under ``STEP_SETTINGS``."""
     conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    before = {name: conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            conf.set(name, value)
         return materialized(df)
     finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -12,9 +12,9 @@ from quaymill.operators.common.ordered import top_k
 class PhraseIndex:
     """Stored postings, a row of ``term``, ``document`` and ``position`` for every word of ``docs``.
 
-    Each input partition becomes a Parquet segment sorted by term. So building shuffles nothing, and the list of even
-    the commonest word is spread as evenly as the corpus. Terms and documents are 64-bit hashes, which is harmless
-    because every match is confirmed on the words themselves.
+    Each input partition becomes one Parquet segment. So building shuffles nothing, and the list of even the commonest
+    word is spread as evenly as the corpus. Terms and documents are 64-bit hashes, which is harmless because every match
+    is confirmed on the words themselves.
     """
 
     def __init__(self, docs: DataFrame, postings: DataFrame):
@@ -23,16 +23,19 @@ class PhraseIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> "PhraseIndex":
-        """Index ``docs`` in the new folder ``path``, to serve later benchmarks too, or else in scratch space."""
+        """Index ``docs`` in the new folder ``path``, to serve later benchmarks too, or else in scratch space.
+
+        The segments of an index that is kept are sorted by term, which makes them smaller. One search does not repay
+        the memory and time of that sort.
+        """
         postings = (
             _texts(docs)
             .select("document", F.posexplode(words("text")).alias("position", "word"))
             .select(F.xxhash64("word").alias("term"), "document", "position")
-            .sortWithinPartitions("term")
         )
         if path is None:
             return cls(docs, stored(postings))
-        postings.write.parquet(path)
+        postings.sortWithinPartitions("term").write.parquet(path)
         return cls.open(docs, path)
 
     @classmethod

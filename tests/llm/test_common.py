@@ -78,4 +78,4 @@ def test_an_operator_frees_its_scratch_tables_and_restores_the_session(spark):
         return step.selectExpr("id + 1 AS id")
 
     assert tuples(operator()) == [(1,), (2,), (3,)] and not steps[0].exists()
-    assert spark.conf.get(frames.SHUFFLE_CLEANUP_SETTING) == "false"
+    assert all(spark.conf.get(name) != value for name, value in frames.STEP_SETTINGS.items())

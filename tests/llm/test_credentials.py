@@ -71,6 +71,6 @@ def test_files_of_one_repository_count_once(spark):
 def test_values_are_masked_while_examples_and_other_rows_stay(spark):
     untouched = [(100 + n, f"token={COPIED} {OPAQUE}", None, f"owner{n}") for n in range(10)] + ODD_DOCUMENTS
     leaky = (1, f'🌿 token = "{"0a1b2c3d" * 4}" and Secret:{OWN}')
-    masked = (1, '🌿 token = "[SECRET]" and Secret:[SECRET]')
+    masked = (1, '🌿 token = "[SECRET]" and Secret:[SECRET]', None, None, 40)
     redacted = redact_secrets(frame(spark, [leaky, leaky, *untouched]))
     assert tuples(redacted) == tuples(frame(spark, [masked, masked, *untouched]))
