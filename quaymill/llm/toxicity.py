@@ -152,7 +152,7 @@ def _telling_cues(examples: DataFrame, settings: TrainingSettings) -> dict[str,
     counts = stored(counts.groupBy("cue").agg(total(True).alias("in_toxic"), total(False).alias("in_clean")))
     all_toxic, all_clean = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     if not all_toxic or not all_clean:
-        return []
+        return {}
     toxic_share, clean_share = F.col("in_toxic") / all_toxic, F.col("in_clean") / all_clean
     share = (F.col("in_toxic") + F.col("in_clean")) / (all_toxic + all_clean)
     from_clean = F.coalesce(F.col("in_clean") * F.log(clean_share / share), F.lit(0))
