@@ -2,7 +2,7 @@
 
 Copies are folded into one set first. The chosen-path search then groups the sets that may be similar, and only those
 have their texts fetched and compared exactly. Links are counted and reduced to a spanning forest inside the task that
-finds them, so even a crowd of near copies never becomes a row per pair.
+finds them, so even a crowd of near copies never becomes a row per pair. Of the twins in a crowd, one is compared.
 """
 
 import numpy as np
@@ -14,11 +14,14 @@ from quaymill.llm.common.components import connected_components, first_connected
 from quaymill.llm.common.frames import keeps_only_result, revise, row_key, sift, stored
 from quaymill.llm.similarity.chosen_path import ChosenPath
 from quaymill.llm.similarity.sketches import shingle_set, sketch
+from quaymill.llm.similarity.twins import find_twins, fold_twins, unfold_twins
 from quaymill.operators.common.joins import before_fan_out, skew_safe_join
 
 BLOCK_SETS = 1024
 SHINGLES_PER_SET = 512
 COLUMNS_PER_PRODUCT = 2048
+# A text is shuffled once for each block of its group. Beyond this many, looking for twins first costs less.
+CROWD_BLOCKS = 8
 
 
 @keeps_only_result
@@ -84,16 +87,35 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath(), shi
 def _check_groups(
     docs: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float, shingle_words: int, block_sets: int
 ) -> DataFrame:
-    """Compare the sets of each candidate group exactly. A large group is cut into blocks, and a task gets two."""
+    """Compare the sets of each candidate group exactly.
+
+    A row gives a ``node`` some of its ``links`` and an ``other`` that it is connected with.
+    """
     members = stored(groups.join(sets, "node").select("component", "node", "place.key", "copies", "n_shingles"))
-    weight = F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1))
-    sizes = members.groupBy("component").agg(F.ceil(F.sum(weight) / block_sets).alias("blocks"))
     candidates, _ = sift(docs, row_key(), members.select("key"))
+
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        return candidates.select(row_key(), F.col("text").cast("binary")).join(chosen, "key").dropDuplicates(["key"])
+
+    def block_counts(chosen: DataFrame) -> DataFrame:
+        weight = F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1))
+        return chosen.groupBy("component").agg(F.ceil(F.sum(weight) / block_sets).alias("blocks"))
+
+    def compare(chosen: DataFrame) -> DataFrame:
+        texts = with_texts(skew_safe_join(chosen, block_counts(chosen), ["component"]))
+        return _check_tiles(texts, threshold, shingle_words)
+
+    crowds = block_counts(members).where(F.col("blocks") > CROWD_BLOCKS)
+    if not crowds.count():
+        return compare(members)
+    twins = find_twins(with_texts(skew_safe_join(members, crowds, ["component"])), shingle_words)
+    return unfold_twins(stored(compare(stored(fold_twins(members, twins)))), twins, threshold)
+
+
+def _check_tiles(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Cut each group into its number of ``blocks``, and let a task compare two of them."""
     tiles = (
-        candidates.select(row_key(), F.col("text").cast("binary"))
-        .join(skew_safe_join(members, sizes, ["component"]), "key")
-        .dropDuplicates(["key"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        texts.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "against"), "high": F.greatest("block", "against")})
         .select("component", "low", "high", "block", "node", "copies", "text")

@@ -7,6 +7,7 @@ from quaymill.llm.common.frames import stored
 from quaymill.llm.similarity.chosen_path import ChosenPath
 from quaymill.llm.similarity.jaccard import drop_near_duplicates, jaccard_join
 from quaymill.llm.similarity.sketches import sketch
+from quaymill.llm.similarity.twins import find_twins, fold_twins
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose, words_of
 from tests.support import data_dir, tuples
 
@@ -65,6 +66,33 @@ def test_a_crowd_gives_a_few_candidate_links_each_and_not_all_pairs(spark):
     assert 999 <= links.count() < 10 * 1000
 
 
+def stamped(words, stamp, *places):
+    return " ".join(f"stamp{stamp}" if at in places else word for at, word in enumerate(words))
+
+
+def test_crowds_of_stamped_pages_match_brute_force(spark):
+    draw = random.Random(7)
+    template, lost_template, other = (prose(draw, 104) for _ in range(3))
+    # With one stamp, pages resemble each other. With a long footer they resemble only the template, or nothing.
+    pages = [stamped(template, number, draw.choice([0, 30, 32, 70])) for number in range(60)]
+    pages += [f"{stamped(template, number % 4, 50)} page{number}" for number in range(20)]
+    pages += [f"{' '.join(template)} {numbered(f'a{number}', 0, 16)}" for number in range(20)]
+    orphans = [f"{' '.join(lost_template)} {numbered(f'b{number}', 0, 13)}" for number in range(50)]
+    pair = [" ".join(other), stamped(other, 0, 9)]
+    rows = [*enumerate([*pages, " ".join(template), *pages[::7], *orphans, orphans[3], *pair]), (None, pages[1])]
+    found = jaccard_join(frame(spark, rows), ChosenPath(recall=0.999), block_sets=4)
+    assert tuples(found, "doc_id", "class_id", "n_links") == in_order(brute_force(rows))
+
+
+def test_pages_that_differ_only_by_their_stamp_are_compared_as_one(spark):
+    template = numbered("t", 0, 104).split()
+    rows = [(0, number, 2, stamped(template, number, (30, 70)[number % 2]).encode()) for number in range(2000)]
+    sets = spark.createDataFrame(rows, "component long, node long, copies long, text binary")
+    twins = find_twins(sets, shingle_words=5)
+    assert tuples(twins) == [(number, number % 2, 1998, 95 / 105) for number in range(2000)]
+    assert tuples(fold_twins(sets, twins), "node", "copies") == [(0, 2000), (1, 2000)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = numbered("a", 0, 100)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (5, "other"), (8, None), (9, None)]
