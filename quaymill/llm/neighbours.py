@@ -98,18 +98,22 @@ class TreeSearch:
         if high - low <= LEAF_ROWS:
             self._offer(low, high, asking)
             return
-        beyond = self._distances(self._offer(low, low + 1, asking)[:, 0], asking) - self._radii[low]
+        radius = self._radii[low]
+        beyond = self._distances(self._offer(low, low + 1, asking)[:, 0], asking) - radius
         inside, middle = beyond < 0, _middle(low, high)
         # Each query goes to its own side first, and to the other only if that can still hold something better.
         self._visit(low + 1, middle, asking[inside])
-        self._visit(middle, high, asking[~inside | self._reaches(-beyond, asking)])
-        self._visit(low + 1, middle, asking[~inside & self._reaches(beyond, asking)])
+        self._visit(middle, high, asking[~inside | self._reaches(-beyond, radius, asking)])
+        self._visit(low + 1, middle, asking[~inside & self._reaches(beyond, radius, asking)])
 
     def _distances(self, products: np.ndarray, asking: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * products / self._scales[asking], 0))
 
-    def _reaches(self, gaps: np.ndarray, asking: np.ndarray) -> np.ndarray:
-        return gaps * self._relaxation <= self._distances(self.scores[asking, -1], asking) + ROUNDING
+    def _reaches(self, gaps: np.ndarray, radius: float, asking: np.ndarray) -> np.ndarray:
+        # Rows that crowd together, as short ones do beside a long one, are all about equally far from a query.
+        # Relaxing that common distance would skip them all, so no more of the reach than the radius is relaxed.
+        reach = self._distances(self.scores[asking, -1], asking)
+        return gaps <= reach - np.minimum(reach, radius) * (1 - 1 / self._relaxation) + ROUNDING
 
     def _offer(self, low: int, high: int, asking: np.ndarray) -> np.ndarray:
         """Let some rows compete for the queries' best places, and return their products."""
@@ -170,9 +174,10 @@ class VectorIndex:
         """For each usable query, the ``k`` largest products found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A subtree is skipped unless it could hold a vector ``relaxation`` times nearer than the last of the best so far,
-        so 1 is exact search and larger factors trade recall for time. Scores are exact products in double precision,
-        and ties go to the smaller id. A query meets only vectors of its own length and, with ``skip_own``, of another
-        id; if they are fewer than ``k``, it gets them all.
+        so 1 is exact search and larger factors trade recall for time. The factor shortens only as much of that distance
+        as the vantage point's radius. Scores are exact products in double precision, and ties go to the smaller id. A
+        query meets only vectors of its own length and, with ``skip_own``, of another id; if they are fewer than ``k``,
+        it gets them all.
         """
         if k < 1 or relaxation < 1:
             raise ValueError("Both k and the relaxation must be 1 or more")

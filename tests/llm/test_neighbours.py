@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from quaymill.llm import queries
-from quaymill.llm.neighbours import TreeSearch, VectorIndex, Vectors, arrange_tree
+from quaymill.llm.neighbours import RELAXATION, TreeSearch, VectorIndex, Vectors, arrange_tree
 from tests.llm.corpus import frame
 from tests.support import data_dir, tuples
 
@@ -37,6 +37,30 @@ def test_the_tree_prunes_and_relaxing_prunes_more():
     assert np.mean([np.isin(best, found).mean() for best, found in zip(exact.ids, relaxed.ids)]) >= 0.9
 
 
+def unit_rows(matrix):
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def default_recall(matrix, asked, k=20):
+    order, radii = arrange_tree(matrix)
+    tree, asking = Vectors(order, matrix[order]), Vectors(np.arange(len(asked)), asked)
+    found = TreeSearch(tree, radii, asking, k, RELAXATION, skip_own=False)
+    return np.mean([np.isin(best, own).mean() for best, own in zip(np.argsort(-asked @ matrix.T)[:, :k], found.ids)])
+
+
+@pytest.mark.parametrize("length", [4, 100])
+def test_a_few_long_vectors_do_not_hide_the_others(length):
+    matrix = unit_rows(np.random.default_rng(2).standard_normal((8192, 64)))
+    matrix[:3] *= length
+    assert default_recall(matrix, matrix[:100]) >= 0.99
+
+
+def test_a_tight_cluster_is_searched_from_afar():
+    draw = np.random.default_rng(3)
+    matrix = unit_rows(draw.standard_normal(64) + 0.2 * draw.standard_normal((8192, 64)))
+    assert default_recall(matrix, draw.standard_normal((100, 64))) >= 0.99
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 0.0]), (2, [-3.0, 0.0]), (3, [1.0, 1.0, 1.0])]
