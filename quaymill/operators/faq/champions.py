@@ -1,15 +1,18 @@
-"""Approximate search of an index, at a cost per question that does not grow with the index.
+"""Search of an index through short lists, with an exact search for the questions that they cannot settle.
 
 A chunk has a high cosine with a question if it is heavy in several of the question's dimensions at once. So the index
 keeps short *champion lists*: the heaviest chunks for each dimension, and for each pair and triple of dimensions that
 lead in some chunk. A question looks up the lists of its own dimensions, and only the most promising chunks on them get
 their true cosine. It suits sparse embeddings such as hashed token counts.
+
+Each list also records the greatest weight that it left out, which bounds the cosine of every chunk that got none. A
+question whose hits do not beat that bound goes to ``VectorSearch``, so the settings decide the cost but not the hits.
 """
 
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
@@ -17,9 +20,12 @@ from quaymill.functions.vectors import Embedder, hashed_token_counts, norm
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.faq.chunking import CHUNK
 from quaymill.operators.faq.retrieval import TOP_K
-from quaymill.operators.faq.tiles import ranked
+from quaymill.operators.faq.tiles import SCORE_DECIMALS, ranked
+from quaymill.operators.faq.vector_search import VectorSearch
 from quaymill.sources.workspace import materialized
 
+LIST = ["org_id", "list"]
+
 
 @dataclass(frozen=True)
 class ChampionSettings:
@@ -66,12 +72,24 @@ def _list_names(rows: DataFrame, leading: int, *kept: str) -> DataFrame:
     return listed.select(*kept, F.col("members.name").alias("list"), F.col("members.size").alias("sizes"))
 
 
+def _first_copies(index: DataFrame, copies: int) -> DataFrame:
+    """The first few of an organisation's chunks with equal embeddings. Each names the very first as ``original``."""
+    equal = ["org_id", "embedding"]
+    first = top_k(index.select(*equal, *CHUNK, "norm"), equal, CHUNK, copies, "copy").drop("copy")
+    return first.withColumn("original", F.min(F.struct(*CHUNK)).over(Window.partitionBy(*equal)))
+
+
 def champion_lists(index: DataFrame, settings: ChampionSettings = ChampionSettings()) -> DataFrame:
-    """The heaviest chunks of each ``list`` of each organisation. No question has a say in them."""
-    chunks = index.select("org_id", *CHUNK, _entries("embedding").alias("entries"))
+    """The heaviest different chunks of each ``list`` of each organisation. No question has a say in them.
+
+    ``left_out`` is the weight of the heaviest chunk that found no ``place`` on the list, or 0 if all did.
+    """
+    chunks = _first_copies(index, 1).select("org_id", *CHUNK, _entries("embedding").alias("entries"))
     listed = _list_names(chunks, settings.chunk_dimensions, "org_id", *CHUNK)
-    heaviest_first = [_total("sizes").desc(), *CHUNK]
-    return top_k(listed, ["org_id", "list"], heaviest_first, settings.list_length, "place").drop("place")
+    heaviest = top_k(listed, LIST, [_total("sizes").desc(), *CHUNK], settings.list_length + 1, "place")
+    fits = F.col("place") <= settings.list_length
+    left_out = F.max(F.when(fits, 0.0).otherwise(_total("sizes"))).over(Window.partitionBy(*LIST))
+    return heaviest.withColumn("left_out", left_out).where(fits)
 
 
 def search_champions(
@@ -82,22 +100,52 @@ def search_champions(
     embedder: Embedder = hashed_token_counts,
     settings: ChampionSettings = ChampionSettings(),
 ) -> DataFrame:
-    """Up to ``k`` chunks of high positive cosine for each question, ranked by that true ``score``."""
+    """The ``k`` chunks of highest positive cosine for each question. ``champions`` must be of this very ``index``."""
     asked = questions.select("question_id", "org_id", embedder(F.col("text")).alias("embedding"))
-    asked = materialized(asked.select("question_id", "org_id", _entries("embedding").alias("entries")))
-    lookups = _list_names(asked, settings.question_dimensions, "question_id", "org_id")
-    products = F.zip_with("asked_sizes", "sizes", lambda own, theirs: own * theirs)
-    promises = (
-        lookups.withColumnRenamed("sizes", "asked_sizes")
-        .join(champions, ["org_id", "list"])
-        .groupBy("question_id", *CHUNK)
-        .agg(F.max(_total(products)).alias("promise"))
-    )
-    candidates = top_k(promises, ["question_id"], [F.desc("promise"), *CHUNK], settings.rescored, "place")
+    asked = materialized(asked.withColumn("entries", _entries("embedding")))
+    # Ties go to the lowest ids, so a later copy than the k-th is never a hit.
+    chunks = materialized(_first_copies(index, k))
     dot = _total(F.transform("entries", lambda entry: entry["value"] * F.get("embedding", entry["dimension"])))
     scored = (
-        candidates.join(asked, "question_id")
-        .join(index.select(*CHUNK, "embedding", "norm"), list(CHUNK))
+        _candidates(asked, champions, settings)
+        .join(asked.select("question_id", "entries"), "question_id")
+        .join(chunks, "original")
         .withColumn("score", dot / F.col("norm"))
     )
-    return ranked(scored, ["question_id"], CHUNK, k).where(F.col("score") > 0)
+    hits = materialized(ranked(scored, ["question_id", "ceiling"], CHUNK, k).where(F.col("score") > 0))
+
+    unbeaten = (F.col("hit_rank") == k) & (F.col("score") > F.col("ceiling") + 2 * 10.0**-SCORE_DECIMALS)
+    settled = hits.where(unbeaten | (F.col("ceiling") == 0)).select("question_id")
+    scope = F.col("org_id").alias("scope")
+    others = asked.join(settled, "question_id", "left_anti").select("question_id", scope, "embedding")
+    searched = VectorSearch("question_id", CHUNK, k).search(others, chunks.select(*CHUNK, scope, "embedding"))
+    return hits.join(settled, "question_id", "left_semi").drop("ceiling").unionByName(searched)
+
+
+def _candidates(asked: DataFrame, champions: DataFrame, settings: ChampionSettings) -> DataFrame:
+    """Each question's most promising ``original`` chunks, with a ``ceiling`` on the cosines of all others.
+
+    In each dimension, a chunk weighs at most what that dimension's list left out, plus its ``excess`` if it is listed.
+    """
+    product = _total(F.zip_with("asked_sizes", "sizes", lambda own, theirs: own * theirs))
+    single, unlisted = F.size("list") == 1, F.col("asked_sizes")[0] * F.col("left_out")
+    promises = (
+        _list_names(asked, settings.question_dimensions, "question_id", "org_id")
+        .withColumnRenamed("sizes", "asked_sizes")
+        .join(champions, LIST)
+        .groupBy("question_id", *CHUNK)
+        .agg(
+            F.max(product).alias("promise"),
+            F.sum(F.when(single, product - unlisted).otherwise(0.0)).alias("excess"),
+            F.sum(F.when(single & (F.col("place") == 1), unlisted).otherwise(0.0)).alias("unlisted"),
+        )
+    )
+    question = Window.partitionBy("question_id")
+    chosen = F.row_number().over(question.orderBy(F.desc("promise"), *CHUNK)) <= settings.rescored
+    passed_over = F.when(F.col("chosen"), 0.0).otherwise(F.col("excess"))
+    return (
+        promises.withColumn("chosen", chosen)
+        .withColumn("ceiling", F.sum("unlisted").over(question) + F.max(passed_over).over(question))
+        .where("chosen")
+        .select("question_id", "ceiling", F.struct(*CHUNK).alias("original"))
+    )

@@ -128,7 +128,9 @@ def build_approximate_index(
 ) -> DataFrame:
     """Build an index with the ``champions`` that approximate search needs. A refresh does not update those lists."""
     chunks = build_index(spark, input_dir, index_dir, embedder)
-    return Table(spark, f"{index_dir}/champions").replace(champion_lists(chunks, settings)).read()
+    version = FaqIndex(spark, index_dir).table.version()
+    champions = champion_lists(chunks, settings).withColumn("index_version", F.lit(version))
+    return Table(spark, f"{index_dir}/champions").replace(champions).read()
 
 
 @releasing_stages()
@@ -140,8 +142,10 @@ def search_approximately(
     embedder: Embedder = hashed_token_counts,
     settings: ChampionSettings = ChampionSettings(),
 ) -> DataFrame:
-    """Find five similar chunks for each question through an index's champion lists. Writes ``hits``."""
-    index, champions = FaqIndex(spark, index_dir).chunks(), Table(spark, f"{index_dir}/champions").read()
+    """Find each question's five most similar chunks, trying an index's champion lists first. Writes ``hits``."""
+    stored, champions = FaqIndex(spark, index_dir), Table(spark, f"{index_dir}/champions").read()
+    # Lists from before a refresh know nothing of the new chunks, so they may settle no question.
+    index, champions = stored.chunks(), champions.where(F.col("index_version") == stored.table.version())
     hits = search_champions(read_questions(spark, input_dir), index, champions, embedder=embedder, settings=settings)
     return Table(spark, f"{output_dir}/hits").replace(hits).read()
 

@@ -84,7 +84,7 @@ def faq_passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def faq_index_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five similar chunks for each question, from a few short lists instead of all of its organisation's chunks."""
+    """The five chunks most similar to each question, from a few short lists where those provably suffice."""
     folder = scratch_folder(spark, "champions")
     jobs.build_approximate_index(spark, data_dir, folder)
     return jobs.search_approximately(spark, data_dir, folder, folder)

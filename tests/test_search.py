@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -144,3 +145,25 @@ def test_champion_lists_are_exact_for_a_tiny_index(spark, tmp_path):
     asked = [question(1, "TEA, milk"), question(2, "coffee"), question(3, None)]
     folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=asked)
     assert_same_rows(queries.faq_index_search_approx(spark, folder), run_sql(sql.COSINE_HITS, folder))
+
+
+def test_chunks_that_champion_lists_leave_out_are_found_even_after_a_refresh(spark, tmp_path):
+    short = [(f"w{word}", f"w{word} x{other}") for word in range(3) for other in range(12)]
+    heavier = [(words(0, 3), f"{words(0, 3)} y{other}") for other in range(12)]
+    pasted = [("tea", "tea")] * 12 + [("tea", "milk")]
+    pairs = [*short, *heavier, *pasted, *[("w0 w1 w2 " * 3, "z")] * 12, *[("z " * 5, words(0, 3))] * 12]
+    pages = [page(number, faq_html(pair)) for number, pair in enumerate(pairs)]
+    # Every list of the long chunk is filled by chunks that lack one or two of its words.
+    lacking = [[f"w{word}" for word in range(12) if word not in gone] for gone in combinations(range(13), 2)]
+    pages += [page(100 + number, faq_html((own[0], " ".join(own[1:]))), 2) for number, own in enumerate(lacking)]
+    pages.append(page(500, faq_html(("w0", words(1, 12))), 2))
+    asked = [question(1, words(0, 12), 2), question(2, "tea"), question(3, "milk"), question(4, "w0 w1 z")]
+    folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=asked)
+    assert jobs.build_approximate_index(spark, folder, folder).where("page_id = 500").isEmpty()
+    found = jobs.search_approximately(spark, folder, folder, folder)
+    assert tuples(found.where("question_id = 1 AND hit_rank = 1"), "page_id") == [(500,)]
+    assert_same_rows(found, run_sql(sql.COSINE_HITS, folder))
+
+    write_inputs(tmp_path, faq_pages=[page(501, faq_html(("milk", "milk")))])
+    jobs.refresh_index(spark, folder, folder)
+    assert_same_rows(jobs.search_approximately(spark, folder, folder, folder), run_sql(sql.COSINE_HITS, folder))
