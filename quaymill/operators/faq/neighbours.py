@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import from_matrix, norm, to_matrix
 from quaymill.operators.common.ordered import top_k
-from quaymill.operators.faq.tiles import TILE_SIDE, TileJoin, best
+from quaymill.operators.faq.tiles import TileJoin, best
 from quaymill.sources.workspace import checkpointed, materialized
 
 DIRECTIONS_PER_DIGIT = 64
@@ -33,13 +33,13 @@ def approximate_neighbours(
     Each of several random layouts divides the sphere into cells of about ``cell_rows`` vectors, and a vector is
     compared only with its cell mates. By default there is one more layout for each doubling of the store; on up to
     two million random vectors, that kept the scores above 90% of the best possible. A cell that draws a crowd is
-    split at random. The rare vector that is left with under ``k`` mates tries again in far larger cells.
+    compared in full, over several tasks. The rare vector with under ``k`` mates tries again in far larger cells.
     """
     total, asking, settled = vectors.count(), vectors, []
     while True:
         wanted = math.ceil(total / cell_rows)
         cells = _cells(F.col("embedding"), wanted, layouts or wanted.bit_length() + 2, seed)
-        found = checkpointed(_closest(_search_cells(asking, vectors, cells, k, cell_rows), k))
+        found = checkpointed(_closest(_search_cells(asking, vectors, cells, k), k))
         asking = asking.join(found.where(F.col("hit_rank") == k), "vec_id", "left_anti")
         if wanted <= 1 or asking.isEmpty():
             return reduce(DataFrame.unionByName, settled, found)
@@ -47,25 +47,28 @@ def approximate_neighbours(
         cell_rows, layouts = RETRY_GROWTH * cell_rows, None
 
 
-def _search_cells(asking: DataFrame, vectors: DataFrame, cells: Column, k: int, cell_rows: int) -> DataFrame:
+def _search_cells(asking: DataFrame, vectors: DataFrame, cells: Column, k: int) -> DataFrame:
     """The best mates of each asking vector in each of its cells. Vectors in other cells are not shuffled."""
 
     def located(rows: DataFrame) -> DataFrame:
         return rows.select("vec_id", "embedding", cells.alias("cells"))
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.select("vec_id", "embedding", F.posexplode("cells").alias(*CELL))
-
-    askers = mates = placed(checkpointed(located(asking)))
-    if asking is not vectors:
-        mates = materialized(placed(located(vectors)).join(materialized(askers.select(*CELL)), CELL, "left_semi"))
-    crowds = mates.groupBy(*CELL).agg(F.ceil(F.count("*") / min(4 * cell_rows, TILE_SIDE)).alias("parts"))
-    crowds = materialized(crowds.where(F.col("parts") > 1))
-    tile = F.struct(*CELL, F.pmod(F.xxhash64("layout", "vec_id"), F.coalesce("parts", F.lit(1))).alias("part"))
-    askers, mates = (
-        side.join(crowds, CELL, "left").select("vec_id", "embedding", tile.alias("tile")) for side in (askers, mates)
-    )
-    return TileJoin(["vec_id"], ["neighbour_id"], best(k + 1)).within_tiles(askers, _as_neighbours(mates))
+        in_cells = rows.select("vec_id", "embedding", F.posexplode("cells").alias(*CELL))
+        return in_cells.select("vec_id", "embedding", F.struct(*CELL).alias("scope"))
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        # Ties go to the lowest ids, so of equal vectors only the first k besides the asker can be its neighbours.
+        return top_k(rows, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
+
+    own = checkpointed(located(asking))
+    askers = placed(own)
+    if asking is vectors:
+        mates = placed(checkpointed(first_copies(own)))
+    else:
+        mates = placed(located(first_copies(vectors)))
+        mates = materialized(mates.join(materialized(askers.select("scope")), "scope", "left_semi"))
+    return TileJoin(["vec_id"], ["neighbour_id"], best(k + 1)).within_scopes(askers, _as_neighbours(mates))
 
 
 def _as_neighbours(vectors: DataFrame) -> DataFrame:

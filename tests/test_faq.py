@@ -184,6 +184,16 @@ def test_every_vector_gets_five_close_neighbours(spark, options):
     assert found.score.sum() >= 0.85 * np.sort(cosines)[:, -5:].sum()
 
 
+def test_a_crowded_cell_still_gives_the_true_neighbours(spark):
+    draw = np.random.default_rng(2)
+    matrix = (draw.standard_normal(16) + 0.01 * draw.standard_normal((4500, 16))).astype(np.float32)
+    matrix[:20], matrix[20:120] = matrix[0], matrix[120:220]
+    found, cosines = neighbours_of(spark, matrix)
+    assert np.allclose(found.score, -np.sort(-cosines)[:, :5].ravel(), rtol=0, atol=2e-9)
+    assert found[found.hit_rank == 1].neighbour_id.tolist()[20:120] == list(range(120, 220))
+    assert found[found.vec_id.isin([0, 19])].neighbour_id.tolist() == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
 def test_a_tiny_store_is_searched_exactly(spark):
     found, cosines = neighbours_of(spark, np.random.default_rng(1).standard_normal((4, 16)).astype(np.float32))
     assert found.neighbour_id.tolist() == np.argsort(-cosines)[:, :3].ravel().tolist()
