@@ -19,8 +19,10 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], shard_rows: int = 256) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides, and so far more output than input.
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], shard_rows: int = 256, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which a key may have many rows on both sides, and so far more output than input.
 
     A key with over ``shard_rows`` distinct left rows has them dealt out over shards, each of which gets all its right
     rows. The left side is read twice.
@@ -29,7 +31,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], shard_ro
     crowded, shards = materialized(crowded), F.coalesce("_shards", F.lit(1))
     dealt = left.join(crowded, list(keys), "left").withColumn("_shard", F.pmod(F.xxhash64(*left.columns), shards))
     copied = right.join(crowded, list(keys), "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return fan_out_join(dealt.drop("_shards"), copied.drop("_shards"), [*keys, "_shard"]).drop("_shard")
+    return fan_out_join(dealt.drop("_shards"), copied.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
