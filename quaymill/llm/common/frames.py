@@ -1,10 +1,11 @@
 """Keys, scratch tables, samples and bounded broadcasts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.sources.workspace import materialized, releasing_stages
@@ -22,17 +23,24 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared scratch space, under ``STEP_SETTINGS``."""
-    conf = df.sparkSession.conf
-    before = {name: conf.get(name) for name in STEP_SETTINGS}
+@contextmanager
+def step_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Run the actions inside under ``STEP_SETTINGS`` and ``more``."""
+    settings = {**STEP_SETTINGS, **(more or {})}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name, value in STEP_SETTINGS.items():
-            conf.set(name, value)
-        return materialized(df)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            spark.conf.set(name, value)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into shared scratch space, under ``STEP_SETTINGS``."""
+    with step_settings(df.sparkSession):
+        return materialized(df)
 
 
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -29,6 +29,11 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
+def fold_bytes(utf8: bytes) -> bytes:
+    """An encoded text with A-Z lowered and a space for every separator."""
+    return utf8.translate(_FOLDED_BYTES)
+
+
 def split_words(utf8: bytes) -> list[bytes]:
     """The words of one encoded text."""
     return utf8.translate(_FOLDED_BYTES).split()

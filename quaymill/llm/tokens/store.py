@@ -16,18 +16,17 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import accumulate, chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.llm.common.batches import flat_lists, per_worker, runs, small_batches
 from quaymill.llm.common.frames import bounded_sample, stored
+from quaymill.llm.common.streams import create_file, open_file
 from quaymill.llm.tokens.pieces import BATCH_BYTES, PieceEncoder, TokenizerFile
 from quaymill.sources import files
 from quaymill.sources.workspace import releasing_stages
@@ -87,7 +86,7 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
 
         dictionary = _train_dictionary(texts, serializer, dictionary_bytes, sample_documents)
-        with _create(f"{self.path}/dictionary.zdict") as stream:
+        with create_file(f"{self.path}/dictionary.zdict") as stream:
             stream.write(dictionary)
         frames = stored(_write_shards(texts, serializer, dictionary, level, f"{self.path}/shards"))
         shards = sorted(frames.groupBy("number", "shard").agg(F.sum("n_tokens").alias("n_tokens")).collect())
@@ -124,7 +123,7 @@ class TokenStore:
         """
         manifest, folder = self.manifest(), f"{self.path}/shards"
         id_type = np.dtype(manifest["id_type"])
-        with _open(f"{self.path}/dictionary.zdict") as stream:
+        with open_file(f"{self.path}/dictionary.zdict") as stream:
             dictionary = stream.read()
         if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
             raise ValueError(f"The dictionary of {self.path} is not the one that its shards were written with")
@@ -167,7 +166,7 @@ def _write_shards(
         number, start = TaskContext.get().partitionId(), 0
         name = f"{number:06d}-{uuid.uuid4().hex}.zst"
         compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-        with _create(f"{folder}/{name}") as stream:
+        with create_file(f"{folder}/{name}") as stream:
             for batch in chain([first], batches):
                 rows = []
                 for ids in serializer().serialize(batch["text"]):
@@ -187,17 +186,6 @@ def _frames(index: pa.RecordBatch, folder: str) -> Iterator[memoryview]:
     shards, offsets, sizes = (index[name].to_numpy(zero_copy_only=False) for name in ("shard", "offset", "size"))
     ends = offsets + sizes
     for first, stop in runs(np.concatenate([[True], (shards[1:] != shards[:-1]) | (offsets[1:] != ends[:-1])])):
-        with _open(f"{folder}/{shards[first]}") as stream:
+        with open_file(f"{folder}/{shards[first]}") as stream:
             data = memoryview(stream.read_at(ends[stop - 1] - offsets[first], offsets[first]))
         yield from (data[offsets[at] - offsets[first] : ends[at] - offsets[first]] for at in range(first, stop))
-
-
-def _open(path: str) -> pa.NativeFile:
-    system, location = FileSystem.from_uri(quote(path, safe="/:@"))
-    return system.open_input_file(location)
-
-
-def _create(path: str) -> pa.NativeFile:
-    system, location = FileSystem.from_uri(quote(path, safe="/:@"))
-    system.create_dir(location.rpartition("/")[0])
-    return system.open_output_stream(location, compression=None, buffer_size=2**20)
