@@ -4,18 +4,25 @@ A filter writes ``documents.parquet``, so its output folder can be the next job'
 table that exists.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaymill.llm import chat, credentials, language, toxicity
 from quaymill.llm.contamination.benchmarks import ContaminationRule, drop_contaminated
 from quaymill.llm.contamination.phrase_index import PhraseIndex
+from quaymill.llm.lexical import Bm25, rank_documents
 from quaymill.llm.licenses import scan
+from quaymill.llm.manifest.dataset import Layout, Manifest
 from quaymill.llm.neighbours import RELAXATION, VectorIndex
 from quaymill.llm.queries import read
 from quaymill.llm.similarity.chosen_path import ChosenPath
 from quaymill.llm.similarity.jaccard import drop_near_duplicates
 from quaymill.llm.tokens import bpe
 from quaymill.llm.tokens.store import TokenStore
+from quaymill.llm.warc.archive import WebArchive
+from quaymill.llm.warc.files import read_warc_files, write_warc_files
 from quaymill.sources.readers import table_path
 from quaymill.sources.workspace import releasing_stages
 
@@ -114,6 +121,45 @@ def store_tokens(spark: SparkSession, input_dir: str, output_dir: str, tokenizer
     return TokenStore(spark, output_dir).write(read(spark, input_dir, "documents"), tokenizer, end_id).index()
 
 
+@releasing_stages()
+def search_documents(
+    spark: SparkSession, input_dir: str, benchmark_dir: str, output_dir: str, k: int = 10, formula: Bm25 = Bm25()
+) -> DataFrame:
+    """Write the ``k`` documents that match each benchmark item best to ``matches``."""
+    docs, items = read(spark, input_dir, "documents"), read(spark, benchmark_dir, "benchmark")
+    return write(rank_documents(docs, items, k, formula), output_dir, "matches")
+
+
+def archive_pages(spark: SparkSession, input_dir: str, archive_dir: str, captured_at: dt.datetime) -> None:
+    """Add the ``pages`` of one crawl to a web archive, which stores each payload once."""
+    WebArchive(spark, archive_dir).add_pages(read(spark, input_dir, "pages"), captured_at)
+
+
+def import_warc(spark: SparkSession, input_dir: str, archive_dir: str) -> None:
+    """Add the records of all WARC files under the input folder to a web archive."""
+    WebArchive(spark, archive_dir).add_records(read_warc_files(spark, input_dir))
+
+
+@releasing_stages()
+def export_warc(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Rebuild the records of the web archive in the input folder as files under ``warc``, and list their ``offsets``."""
+    return write(write_warc_files(WebArchive(spark, input_dir).records(), f"{output_dir}/warc"), output_dir, "offsets")
+
+
+def write_manifest(spark: SparkSession, input_dir: str, manifest_dir: str, layout: Layout = Layout()) -> None:
+    """Commit to all documents in a Merkle manifest, whose ``manifest.json`` holds the root."""
+    Manifest(spark, manifest_dir).write(read(spark, input_dir, "documents"), layout)
+
+
+@releasing_stages()
+def verify_manifest(spark: SparkSession, input_dir: str, manifest_dir: str, output_dir: str) -> DataFrame:
+    """Write the documents that were changed, added or lost since a manifest was made to ``faults``."""
+    manifest, docs = Manifest(spark, manifest_dir), read(spark, input_dir, "documents")
+    fault = F.when(F.isnull("leaf"), "added").otherwise("changed").alias("fault")
+    failed = manifest.verify(docs).where(~F.col("verified")).select("doc_id", fault)
+    return write(failed.union(manifest.missing(docs).select("doc_id", F.lit("lost"))), output_dir, "faults")
+
+
 JOBS = (
     filter_toxic,
     deduplicate,
@@ -126,4 +172,10 @@ JOBS = (
     search_embeddings,
     encode,
     store_tokens,
+    search_documents,
+    archive_pages,
+    import_warc,
+    export_warc,
+    write_manifest,
+    verify_manifest,
 )

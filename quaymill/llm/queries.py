@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from quaymill.llm import chat, credentials, language, toxicity
 from quaymill.llm.common.frames import row_key
 from quaymill.llm.contamination.benchmarks import measure_contamination
+from quaymill.llm.lexical import rank_documents
 from quaymill.llm.licenses.scan import scan_licenses
+from quaymill.llm.manifest.dataset import Manifest
 from quaymill.llm.neighbours import VectorIndex
 from quaymill.llm.similarity.jaccard import jaccard_join
 from quaymill.llm.tokens import bpe
 from quaymill.llm.tokens.pieces import tokenizer_path
 from quaymill.llm.tokens.store import TokenStore
+from quaymill.llm.warc.archive import WebArchive
+from quaymill.llm.warc.records import list_captures
 from quaymill.operators.common.joins import skew_safe_join
 from quaymill.sources.readers import table_path
 from quaymill.sources.workspace import scratch_folder
@@ -154,3 +158,23 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best by BM25."""
+    return rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, and describe the records as they are rebuilt from the archive."""
+    archive = WebArchive(spark, scratch_folder(spark, "archive")).add_pages(read(spark, data_dir, "pages"))
+    captures = list_captures(archive.records())
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def inclusion_proofs(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Commit to ``docs`` in a manifest, and give for each row of ``copy`` a digest of its proof and the outcome."""
+    spark = docs.sparkSession
+    checked = Manifest(spark, scratch_folder(spark, "manifest")).write(docs).verify(copy)
+    proof = _joined_sha256(F.col("siblings"), "").alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ COLUMNS = {
     "labels": "doc_id long, toxic int",
     "embeddings": "vec_id long, embedding array<float>",
     "conversations": "conv_id long, turn long, role string, text string",
+    "pages": "page_id long, url string, html string",
 }
 
 # Names that the operators use inside or give to their results.
@@ -24,6 +26,7 @@ CLASHING_NAMES = (
     *("key", "row", "found", "docs", "ids", "score", "result", "start", "end", "spans", "count", "position", "tie"),
     *("node", "digest", "document", "term", "phrase", "n_words", "n_hit", "owner", "shard", "rank", "part", "order"),
     *("word", "bits", "leads_class", "n_links", "class_id", "places", "labels", "dimensions", "n_copies", "held_out"),
+    *("terms", "item", "merge", "page", "payload", "address", "header", "group", "id", "block", "slot", "width", "leaf"),
 )
 
 ODD_DOCUMENTS = [
@@ -64,6 +67,15 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def run_sql(statement: str, folder: str) -> pa.Table:
+    """The result of a DuckDB statement over the tables of an input folder."""
+    with duckdb.connect() as connection:
+        for name in COLUMNS:
+            if (path := Path(folder) / f"{name}.parquet").exists():
+                connection.sql(f"CREATE VIEW {name} AS FROM '{path}'")
+        return pa.table(connection.sql(statement))
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first, as ``tests.support.tuples`` returns them."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])

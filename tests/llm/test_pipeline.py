@@ -25,6 +25,8 @@ RESULT_COLUMNS = {
     queries.stored_token_ids: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     queries.license_labels: "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint",
+    queries.ranked_documents: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
+    queries.archived_pages: "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:",
     corpus_pipeline.run: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string,ids:array<int>",
 }
 
