@@ -1,9 +1,9 @@
 """Toxicity by multiple-instance learning: labels say which documents offend, and the model finds the sentences that do.
 
-A sentence gets a logistic score from the *cues* in it, which are words and word beginnings. A document is toxic if any
-sentence is, so its score is the noisy-or ``1 - product(1 - sentence score)``. Training maximises the likelihood of the
-document labels through that formula. The number of sentences is an input too, or else the small scores of a long,
-harmless text would add up to a large one.
+Each *cue* in a sentence, which is a word or a word's beginning, has some chance of making the sentence offend, and a
+document is toxic if any sentence does. So its score is the noisy-or ``1 - product(1 - sentence score)``, and training
+maximises the likelihood of the document labels through that formula. A sentence's score rests on that sentence alone,
+and is 0 without a cue. Harmless text therefore neither adds to a score nor waters an insult down.
 """
 
 import math
@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +28,33 @@ SENTENCE = re.compile(r"\w[^.!?\n]*[.!?]*")
 WORD = re.compile(r"\w+")
 STEM_LENGTHS = (3, 5, 7)
 REJECT_FROM = 0.7
-BATCH_BYTES = 2**23
-REMEMBERED_WORDS = 2**18
+LOCATE_FROM = 0.25
+BATCH_BYTES = 2**21
+REMEMBERED_WORDS = 2**16
+FIRST_WEIGHT = 1e-3
+NEGLIGIBLE_WEIGHT = 1e-9
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How a model is fitted, and the bounds of the labelled sample that it is fitted on.
 
-    The sample has at most ``max_labelled`` documents. Spark picks at most ``max_cues`` cues from them: those markedly
-    more frequent in toxic documents, by a G statistic of ``min_evidence`` or more. The submitting process then fits
-    their weights, on fewer documents if they hold over ``max_occurrences`` occurrences of cues.
+    The sample has at most ``max_labelled`` documents. Spark finds its cues: all that are markedly more frequent in toxic
+    documents, by a G statistic of ``min_evidence`` or more. The submitting process then fits their weights, on fewer
+    documents if they hold over ``max_occurrences`` occurrences of cues.
+
+    A toxic label counts ``toxic_weight`` times, which puts even odds near ``REJECT_FROM``. Labels are taken to be a
+    little unreliable: a document without a cue is called toxic at the rate ``unexplained``, and one that offends is
+    called clean at the rate ``overlooked``.
     """
 
     max_labelled: int = 50_000
-    max_cues: int = 20_000
     max_occurrences: int = 2_000_000
     min_evidence: float = 7.0
-    penalty: float = 0.7
+    toxic_weight: float = 2.5
+    unexplained: float = 0.02
+    overlooked: float = 0.003
+    penalty: float = 0.3
     steps: int = 300
     step_size: float = 0.2
 
@@ -71,17 +81,15 @@ class SentenceReader:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit: ``bias``, ``length_weight`` times the log of the sentence count, and its cues' weights."""
+    """The hazard of each cue. A sentence scores ``1 - exp(-sum of the hazards of its cues)``."""
 
     weights: Mapping[str, float]
-    bias: float
-    length_weight: float
 
-    def assess(self, text: Column | str, locate_from: float = 0.5) -> Column:
+    def assess(self, text: Column | str, locate_from: float = LOCATE_FROM) -> Column:
         """A struct of the text's ``score`` and its offending ``sentences``, each with ``start``, ``end`` and ``score``.
 
-        Places are code points, and the end is exclusive. A sentence is listed with the score that it would get on its
-        own, if that is ``locate_from`` or more.
+        Places are code points, and the end is exclusive. The sentences that score ``locate_from`` or more are listed in
+        their order, with the very scores that the text's combines.
         """
         numbers, weights = {cue: at for at, cue in enumerate(self.weights)}, list(self.weights.values())
         sentence_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
@@ -89,10 +97,10 @@ class ToxicityModel:
 
         def assess_text(reader: SentenceReader, text: str | None) -> tuple[float, list[tuple]]:
             spans, cues = reader.read(text)
-            alone = self.bias + np.array([math.fsum(map(weights.__getitem__, own)) for own in cues])
-            hazard = np.logaddexp(0, alone + self.length_weight * math.log(max(len(spans), 1))).sum()
-            scores = _logistic(alone)
-            return -math.expm1(-hazard), [(*spans[at], scores[at]) for at in np.flatnonzero(scores >= locate_from)]
+            hazards = np.array([math.fsum(map(weights.__getitem__, own)) for own in cues])
+            scores = -np.expm1(-hazards)
+            offending = [(*spans[at], scores[at]) for at in np.flatnonzero(scores >= locate_from)]
+            return -math.expm1(-hazards.sum()), offending
 
         @F.arrow_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
         def assess_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -103,10 +111,6 @@ class ToxicityModel:
         return assess_texts(text)
 
 
-def _logistic(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
-
-
 @releasing_stages()
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()
@@ -114,7 +118,7 @@ def learn_toxicity(
     """Fit a model to the documents for whose ``doc_id`` the ``labels`` have a ``toxic`` of 0 or 1.
 
     Null ids, labels and texts teach nothing. Copies of a text count once, and as toxic if any label says so. Without
-    both toxic and clean examples, the model has no cues and scores every text near 0.
+    both toxic and clean examples, as when ``labels`` is empty, the model has no cues and scores every text 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
@@ -124,19 +128,19 @@ def learn_toxicity(
 
     cues = _telling_cues(examples, settings)
     if not cues:
-        return ToxicityModel({}, bias=-20.0, length_weight=-1.0)
+        return ToxicityModel({})
     bags, evidence = stored(_bags(examples, list(cues))), np.array(list(cues.values()))
     occurrences = bags.agg(F.sum(F.size(F.flatten("sentences")))).first()[0]
     bags = bags.where(F.pmod("draw", F.lit(2**30)) < 2**30 * settings.max_occurrences / max(occurrences, 1))
-    *weights, bias, length_weight = fit_noisy_or(bags.toArrow().sort_by("draw"), evidence, settings).tolist()
-    return ToxicityModel({cue: weight for cue, weight in zip(cues, weights) if weight}, bias, length_weight)
+    weights = fit_noisy_or(Bags.of(bags.toArrow().sort_by("draw")), evidence, settings).tolist()
+    return ToxicityModel({cue: weight for cue, weight in zip(cues, weights) if weight > NEGLIGIBLE_WEIGHT})
 
 
 def _telling_cues(examples: DataFrame, settings: TrainingSettings) -> dict[str, float]:
     """The evidence for each cue of two or more toxic documents that has twice its share of clean ones there."""
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered = lru_cache(REMEMBERED_WORDS // 4)(cues_of)
+        remembered = lru_cache(REMEMBERED_WORDS // 2)(cues_of)
         for batch in small_batches(batches, BATCH_BYTES):
             counts = {True: Counter(), False: Counter()}
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
@@ -158,72 +162,75 @@ def _telling_cues(examples: DataFrame, settings: TrainingSettings) -> dict[str,
     from_clean = F.coalesce(F.col("in_clean") * F.log(clean_share / share), F.lit(0))
     evidence = 2 * (F.col("in_toxic") * F.log(toxic_share / share) + from_clean)
     telling = (F.col("in_toxic") >= 2) & (toxic_share >= 2 * clean_share) & (evidence >= settings.min_evidence)
-    cues = counts.where(telling).select("cue", evidence.alias("evidence"))
-    return dict(cues.orderBy(F.desc("evidence"), "cue").take(settings.max_cues))
+    return dict(sorted(counts.where(telling).select("cue", evidence).collect()))
 
 
 def _bags(examples: DataFrame, cues: list[str]) -> DataFrame:
-    """Each example as its ``n_sentences`` and the cue numbers of those ``sentences`` that have any."""
+    """Each example as the cue numbers of those of its ``sentences`` that have any."""
     numbers = {cue: at for at, cue in enumerate(cues)}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SentenceReader(numbers)
-        for batch in small_batches(batches, BATCH_BYTES // 4):
-            bags = [reader.read(text)[1] for text in batch["text"].to_pylist()]
-            cued = pa.array([[sorted(own) for own in bag if own] for bag in bags], pa.list_(pa.list_(pa.int32())))
-            sizes = pa.array([len(bag) for bag in bags])
-            yield batch.drop_columns("text").append_column("n_sentences", sizes).append_column("sentences", cued)
+        for batch in small_batches(batches, BATCH_BYTES):
+            bags = [[sorted(own) for own in reader.read(text)[1] if own] for text in batch["text"].to_pylist()]
+            yield batch.drop_columns("text").append_column("sentences", pa.array(bags, pa.list_(pa.list_(pa.int32()))))
 
     drawn = examples.select("text", "toxic", F.xxhash64("text").alias("draw"))
-    bags = drawn.mapInArrow(read_batches, "toxic boolean, draw long, n_sentences long, sentences array<array<int>>")
-    return bags.where(F.col("n_sentences") > 0)
+    return drawn.mapInArrow(read_batches, "toxic boolean, draw long, sentences array<array<int>>")
+
+
+class Bags(NamedTuple):
+    """Which labelled documents are ``toxic``, and for each cue of each of their sentences the document and the cue."""
+
+    toxic: np.ndarray
+    documents: np.ndarray
+    cues: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.Table) -> "Bags":
+        """From rows of ``toxic`` and ``sentences``."""
+        by_document = bags["sentences"].combine_chunks()
+        by_sentence = by_document.flatten()
+        documents = by_document.value_parent_indices().take(by_sentence.value_parent_indices())
+        return cls(bags["toxic"].to_numpy(), documents.to_numpy(), by_sentence.flatten().to_numpy())
+
+    def loss(self, weights: np.ndarray, settings: TrainingSettings) -> tuple[float, np.ndarray]:
+        """The weighted negative log-likelihood of the labels, and its gradient."""
+        hazards = np.bincount(self.documents, weights[self.cues], len(self.toxic))
+        harmless = (1 - settings.unexplained) * (1 - settings.overlooked) * np.exp(-hazards)
+        called_clean = settings.overlooked + harmless
+        chances = np.where(self.toxic, 1 - called_clean, called_clean)
+        signed_weights = np.where(self.toxic, -settings.toxic_weight, 1.0)
+        by_hazard = signed_weights * harmless / chances
+        return -np.abs(signed_weights) @ np.log(chances), np.bincount(self.cues, by_hazard[self.documents], len(weights))
 
 
-def fit_noisy_or(bags: pa.Table, evidence: np.ndarray, settings: TrainingSettings) -> np.ndarray:
-    """The cue weights, the bias and the length weight that fit the labels best, found with Adam.
+def fit_noisy_or(bags: Bags, evidence: np.ndarray, settings: TrainingSettings) -> np.ndarray:
+    """The cue hazards that fit the labels best, found by normalised steps on their logarithms.
 
-    A cue's weight is penalised in proportion to the root of the sample size over its ``evidence``. So chance cues drop
-    out, while a well-attested one stays even if others explain the same documents. No weight may go negative, so
-    harmless words cannot excuse an insult.
+    A hazard is penalised in proportion to the root of the sample size over the cue's ``evidence``. So chance cues
+    dwindle to nothing, while a well-attested one stays even if others explain the same documents.
     """
-    n_cues, penalties = len(evidence), settings.penalty * math.sqrt(len(bags)) / evidence
-    toxic, sizes = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
-    by_document = bags["sentences"].combine_chunks()
-    by_sentence = by_document.flatten()
-    sentence_of, cues = by_sentence.value_parent_indices().to_numpy(), by_sentence.flatten().to_numpy()
-    # All sentences of a document that have no cue get one score, so one more instance stands for them.
-    owners = np.concatenate([by_document.value_parent_indices().to_numpy(), np.arange(len(bags))])
-    repeats = np.concatenate([np.ones(len(by_sentence)), sizes - by_document.value_lengths().to_numpy()])
-    log_sizes = np.log(sizes)[owners]
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        logits = np.bincount(sentence_of, weights[cues], len(owners)) + weights[-2] + weights[-1] * log_sizes
-        hazards = np.bincount(owners, repeats * np.logaddexp(0, logits), len(bags))
-        by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1.0)
-        by_logit = by_hazard[owners] * repeats * _logistic(logits)
-        by_cue = np.bincount(cues, by_logit[sentence_of], n_cues) + penalties
-        return np.concatenate([by_cue, [by_logit.sum(), by_logit @ log_sizes]])
-
-    weights = np.concatenate([np.zeros(n_cues), [-3.0, -1.0]])
-    lowest, highest = np.append(np.zeros(n_cues), [-20, -1]), np.append(np.full(n_cues, np.inf), [0, 0])
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    penalties = settings.penalty * math.sqrt(len(bags.toxic)) / evidence
+    weights = np.full(len(evidence), FIRST_WEIGHT)
+    mean, square = np.zeros((2, len(evidence)))
     for step in range(1, settings.steps + 1):
-        slope = gradient(weights)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights = np.clip(weights - settings.step_size * min(1, 2 - 2 * step / settings.steps) * move, lowest, highest)
+        slope = bags.loss(weights, settings)[1] + penalties
+        mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
+        size = settings.step_size * min(1, 2 - 2 * step / settings.steps)
+        weights *= np.exp(-size * mean / (np.sqrt(square) + 1e-8))
     return weights
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, locate_from: float = LOCATE_FROM) -> DataFrame:
     """Each row's ``doc_id``, the ``score`` of its whole text from 0 to 1, and its offending ``sentences``.
 
-    A null or empty text, or one without words, has no sentence and scores 0. Repeated rows stay repeated. Nothing is
-    shuffled.
+    A null or empty text, or one without words, has no sentence and scores 0. Time is linear in a text's length.
+    Sentences that tie are all listed, and repeated rows stay repeated. Nothing is shuffled.
     """
-    return docs.select("doc_id", model.assess("text").alias("result")).select("doc_id", "result.*")
+    return docs.select("doc_id", model.assess("text", locate_from).alias("result")).select("doc_id", "result.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The rows that score below ``reject_from``, with all their columns."""
+    """The rows that score below ``reject_from``, with all their columns. A score equal to it is rejected."""
     return docs.where(model.assess("text")["score"] < reject_from)

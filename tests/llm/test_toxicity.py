@@ -4,10 +4,11 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from quaymill.llm import queries
-from quaymill.llm.toxicity import ToxicityModel, TrainingSettings, drop_toxic, learn_toxicity, score_toxicity
+from quaymill.llm.toxicity import Bags, ToxicityModel, TrainingSettings, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose, write_tables
 from tests.support import data_dir, physical_plan, ranking_quality, tuples
 
@@ -43,10 +44,45 @@ def test_document_labels_are_enough_to_locate_offending_sentences(spark, model):
         assert [text[start:end] for start, end, _ in sentences] == offending
 
 
-def test_the_score_is_the_noisy_or_of_all_sentences(spark):
-    even_odds = ToxicityModel({"blorg": math.log(9)}, bias=-math.log(9), length_weight=0.0)
-    scored = score_toxicity(frame(spark, [(1, "Fine. 🌿 Blorg, blorg!\nfine")]).coalesce(1), even_odds).first()
-    assert scored.score == pytest.approx(1 - 0.9 * 0.5 * 0.9)
+def test_the_score_is_the_noisy_or_of_the_reported_sentence_scores(spark):
+    chances, draw = {"w1": 0.1, "w2": 0.02, "w33": 0.5, "w34-": 0.3}, random.Random(6)
+    bags = [[prose(draw, 6, vocabulary=400) for _ in range(draw.randrange(40))] for _ in range(50)]
+    docs = frame(spark, enumerate("! 🌿 ".join(" ".join(words).upper() for words in bag) for bag in bags))
+    model = ToxicityModel({cue: -math.log(1 - chance) for cue, chance in chances.items()})
+    for doc_id, score, sentences in tuples(score_toxicity(docs, model, locate_from=0)):
+        cues = [{*words, *[f"{word[:3]}-" for word in words]} for words in bags[doc_id]]
+        expected = [1 - math.prod(1 - chances.get(cue, 0) for cue in own) for own in cues]
+        assert [sentence.score for sentence in sentences] == pytest.approx(expected)
+        assert score == pytest.approx(1 - math.prod(1 - own for own in expected))
+
+
+def test_harmless_text_never_lowers_a_score(spark, model):
+    filler = " ".join(document(random.Random(number), False)[0] for number in range(100))
+    texts = ["You blorg.", f"You blorg. {filler}", f"{filler} You blorg."]
+    (_, alone, [sentence]), *padded = tuples(score_toxicity(frame(spark, enumerate(texts)), model))
+    assert all(score >= alone >= 0.7 and [own.score for own in found] == [sentence.score] for _, score, found in padded)
+
+
+def test_the_gradient_matches_finite_differences():
+    draw, settings = np.random.default_rng(1), TrainingSettings()
+    bags, weights = Bags(draw.random(40) < 0.4, draw.integers(38, size=90), draw.integers(6, size=90)), draw.random(6)
+    losses = [[bags.loss(weights + sign * step, settings)[0] for step in 1e-6 * np.eye(6)] for sign in (1, -1)]
+    assert bags.loss(weights, settings)[1] == pytest.approx(np.subtract(*losses) / 2e-6, rel=1e-5)
+
+
+def test_no_cue_is_dropped_for_its_rank(spark):
+    def text(first):
+        return " ".join(f"{chr(0x4E00 + number // 200)}{chr(0x5E00 + number % 200)}" for number in range(first, 25_000))
+
+    clean = [(number, " ".join(f"c{number}x{at}" for at in range(9000))) for number in range(10, 16)]
+    docs = frame(spark, [*[(number, text(number)) for number in range(10)], *clean])
+    labels = frame(spark, [(number, int(number < 10)) for number in range(16)], "labels")
+    assert len(learn_toxicity(docs, labels, TrainingSettings(min_evidence=1)).weights) > 24_900
+
+
+def test_without_labels_every_document_stays(spark, examples):
+    docs = frame(spark, examples)
+    assert drop_toxic(docs, learn_toxicity(docs, frame(spark, [], "labels"))).count() == len(examples)
 
 
 def test_odd_rows_and_long_harmless_texts_stay(spark, model):
@@ -55,7 +91,7 @@ def test_odd_rows_and_long_harmless_texts_stay(spark, model):
     assert tuples(drop_toxic(frame(spark, [*harmless, (2, "You blorg.")]), model)) == tuples(frame(spark, harmless))
     scores = tuples(score_toxicity(frame(spark, ODD_DOCUMENTS), model), "doc_id", "score")
     assert [row[0] for row in scores] == [row[0] for row in in_order(ODD_DOCUMENTS)]
-    assert [doc_id for doc_id, score in scores if score == 0] == [None, 9000, 9001, 9002, 9003]
+    assert {score for _, score in scores} == {0}
 
 
 def test_held_out_labels_are_not_learned_and_one_class_teaches_nothing(spark, examples, tmp_path):
