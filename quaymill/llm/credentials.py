@@ -29,12 +29,15 @@ BASE_PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
-# Any other long run of key characters. It is reported only if it looks random and is no example.
+# Any other long run of key characters. It is reported only if it looks random, is no example and is no URL's path.
 OPAQUE_PATTERN = (r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}={0,2})", 20)
 PATTERNS = {**BASE_PATTERNS, "opaque": OPAQUE_PATTERN}
+URL_PATH = r"(?:://|www\.)[^\s?#]*"
+# The kinds that show by their form that they hold a credential. Any number could be hexadecimal.
+CREDENTIAL_KINDS = ("assign", "access")
 
 CANDIDATE_COLUMNS = "kind string, start int, end int, value_start int, value_hash binary, looks_random boolean"
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 MASK = "[SECRET]"
 
 
@@ -79,8 +82,9 @@ def looks_random(value: str) -> bool:
 def find_candidates(text: str) -> Iterator[Candidate]:
     """The leftmost non-overlapping matches of each kind whose value is long enough. Opaque ones must be new values."""
     seen = set()
+    without_urls = re.sub(URL_PATH, lambda url: " " * len(url[0]), text) if "://" in text or "www." in text else text
     for kind, (pattern, least_length) in PATTERNS.items():
-        for match in re.finditer(pattern, text):
+        for match in re.finditer(pattern, text if kind in BASE_PATTERNS else without_urls):
             value, span = match[match.lastindex], match.span(match.lastindex)
             if len(value) < least_length:
                 continue
@@ -137,9 +141,10 @@ def mask_values(text: str, spans: Iterable[tuple[int, int]], mask: str) -> str:
 def redact_secrets(
     docs: DataFrame, rule: OwnershipRule = OwnershipRule(), mask: str = MASK, length_column: str = "n_chars"
 ) -> DataFrame:
-    """All rows and columns, with the value of every finding but the examples masked in ``text``.
+    """All rows and columns, with live values masked in ``text``, and ``CREDENTIAL_KINDS`` unless they are examples.
 
-    A masked row gets its new length in ``length_column``, if there is one. All other rows stay exactly as they are.
+    Texts of any length are searched whole. A masked row gets its new length in ``length_column``, if there is one. All
+    other rows stay exactly as they are.
     """
 
     @F.arrow_udf("string")
@@ -147,7 +152,8 @@ def redact_secrets(
         rows = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([mask_values(text, own, mask) if own else text for text, own in rows], pa.string())
 
-    secrets = find_secrets(docs, rule).where(F.col("verdict") != "example")
+    is_credential = F.col("kind").isin(*CREDENTIAL_KINDS) & (F.col("verdict") != "example")
+    secrets = find_secrets(docs, rule).where(is_credential | (F.col("verdict") == "live"))
     spans = stored(secrets.groupBy("key").agg(F.collect_set(F.array("value_start", "end")).alias("spans")))
 
     def mask_rows(rows: DataFrame) -> DataFrame:

@@ -74,3 +74,26 @@ def test_values_are_masked_while_examples_and_other_rows_stay(spark):
     masked = (1, '🌿 token = "[SECRET]" and Secret:[SECRET]', None, None, 40)
     redacted = redact_secrets(frame(spark, [leaky, leaky, *untouched]))
     assert tuples(redacted) == tuples(frame(spark, [masked, masked, *untouched]))
+
+
+def test_numbers_and_links_are_not_masked(spark):
+    texts = ["pi is 3.14159265358979323846", "order 2025010112345678 shipped", f"https://example.org/a1/{OPAQUE}#top"]
+    ordinary, leaky = list(enumerate(texts)), [(7, f"https://example.org/?k={OPAQUE}"), (8, "passwd=ilikegreentea")]
+    redacted = redact_secrets(frame(spark, ordinary + leaky))
+    masked = [(7, "https://example.org/?k=[SECRET]"), (8, "passwd=[SECRET]")]
+    assert tuples(redacted, "doc_id", "text") == ordinary + masked
+
+
+def test_ownership_counts_equal_those_of_plain_sets(spark):
+    draw, values = random.Random(2), [f"{OPAQUE}{number}" for number in range(30)]
+    held = [(draw.sample(values[: 2 + number // 4], 2), f"owner{draw.randrange(7)}") for number in range(112)]
+    expected = []
+    for doc_id, (own, _) in enumerate(held):
+        for start, value in zip([0, len(own[0]) + 1], own):
+            owners = [owner for others, owner in held if value in others]
+            if len(set(owners)) < 5 or len(owners) < 10:
+                verdict = "live" if len(set(owners)) <= 2 else "unclear"
+                expected.append((doc_id, start, start + len(value), len(owners), len(set(owners)), verdict))
+    found = find_secrets(frame(spark, [(at, " ".join(own), None, owner) for at, (own, owner) in enumerate(held)]))
+    assert tuples(found, "key.doc_id", "start", "end", "n_repositories", "n_owners", "verdict") == expected
+    assert 0 < len(expected) < 2 * len(held)
