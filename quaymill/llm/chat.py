@@ -5,6 +5,7 @@ those would repeat the first turns many times. A rolling hash names every prefix
 keeps the conversations that are no prefix of another. Built-in functions only.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from quaymill.llm.common.frames import keeps_only_result, stored
 
 UNKNOWN_ROLE = "unknown"
 PART_TURNS = 4096
+LAST_PART = 2**63 - 1
 HALVES = ("high", "low")
 
 
@@ -26,6 +28,16 @@ class ChatTemplate:
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
 
+    def escape(self, text: Column, is_role: bool = False) -> Column:
+        """The text with the first character of each of the template's markers spelt as ``&#code;``.
+
+        So nothing that was said can close its turn or open another. In a role, that goes for white space markers too.
+        """
+        pieces = [*self.opening.split("{role}"), self.closing]
+        for marker in filter(None, dict.fromkeys(piece.strip() or (piece if is_role else "") for piece in pieces)):
+            text = F.regexp_replace(text, f"{re.escape(marker[0])}(?={re.escape(marker[1:])})", f"&#{ord(marker[0])};")
+        return text
+
 
 def _clean_turns(turns: DataFrame, part_turns: int) -> DataFrame:
     """Turns with their ``part``, and an ``order`` that ends in a 128-bit hash of what was said."""
@@ -33,8 +45,8 @@ def _clean_turns(turns: DataFrame, part_turns: int) -> DataFrame:
     said = [F.xxhash64(F.lit(half), role, text).alias(half) for half in HALVES]
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part"),
-        F.struct(F.isnull("turn").alias("unnumbered"), "turn", *said).alias("order"),
+        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(LAST_PART)).alias("part"),
+        F.struct("turn", *said).alias("order"),
         role.alias("role"),
         text.alias("text"),
     )
@@ -83,7 +95,7 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are compared by their roles and texts in
     order, not by turn numbers, and of equal ones the smallest id stays. Rows without a ``conv_id`` belong to none.
     A repeated row counts once, a null role is ``unknown`` and a null text empty. Different turns with one number are
-    ordered by a hash of what they say, and turns without a number follow those numbered below ``part_turns``.
+    ordered by a hash of what they say, and turns without a number come last. ``part_turns`` changes no result.
     """
     prefixes, content = stored(_prefix_hashes(_clean_turns(turns, part_turns))), ["length", *HALVES]
     continued = prefixes.where(~F.col("is_whole")).select(*content).distinct()
@@ -92,39 +104,54 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     return wholes.join(continued, content, "left_anti").select("conv_id", "n_copies")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
-    """The ``maximal_conversations`` as text: ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``spans``.
+def _join_pieces(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Per key, the distinct pieces' ``text`` in ``order``, their ``spans`` moved along with it, and all ``n_turns``."""
 
-    ``spans`` is the loss mask: where each turn of the trained role lies with its closing, in code points from ``start``
-    to an exclusive ``end``. A conversation is one row with ``part`` 0 unless its turn numbers reach ``part_turns``; a
-    runaway one continues in a row for each such range of numbers. An empty table gives no rows.
-    """
+    def add_length(starts: Column, piece: Column) -> Column:
+        return F.array_append(starts, F.element_at(starts, -1) + F.length(piece["text"]))
 
-    def opening(turn: Column) -> Column:
-        return fill_template(template.opening, role=turn["role"])
+    def moved(piece: Column, at: Column) -> Column:
+        def move(span: Column) -> Column:
+            return F.struct(*[(span[edge] + F.col("starts")[at]).alias(edge) for edge in ("start", "end")])
 
-    def mark(done: Column, turn: Column) -> Column:
-        start = done["end"] + F.length(opening(turn))
-        end = start + F.length(turn["text"]) + len(template.closing)
-        marked = F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["role"] == template.trained_role, marked).otherwise(done["spans"])
-        return F.struct(end.alias("end"), spans.alias("spans"))
+        return F.transform(piece["spans"], move)
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
-    rendered = F.transform("turns", lambda turn: F.concat(opening(turn), turn["text"], F.lit(template.closing)))
-    # Joining part by part lets the same shuffle serve the grouping and still spreads a runaway conversation.
-    clean = _clean_turns(turns, part_turns)
-    kept = stored(clean.select("conv_id", "part").distinct().join(maximal_conversations(turns, part_turns), "conv_id"))
+    # Exploding one element makes Spark work the starts out once, rather than for every span that reads them.
     return (
-        clean.join(kept, ["conv_id", "part"])
-        .groupBy("conv_id", "part", "n_copies")
-        .agg(F.sort_array(F.collect_set(F.struct("order", "role", "text"))).alias("turns"))
+        pieces.groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(F.struct(order, "text", "spans", "n_turns"))).alias("pieces"))
+        .withColumn("starts", F.explode(F.array(F.aggregate("pieces", F.array(F.lit(0)), add_length))))
         .select(
-            "conv_id",
-            "part",
-            F.size("turns").cast("long").alias("n_turns"),
-            "n_copies",
-            F.array_join(rendered, "").alias("text"),
-            F.aggregate("turns", nothing, mark)["spans"].alias("spans"),
+            *keys,
+            F.aggregate("pieces.n_turns", F.lit(0).cast("long"), lambda total, own: total + own).alias("n_turns"),
+            F.array_join("pieces.text", "").alias("text"),
+            F.flatten(F.transform("pieces", moved)).alias("spans"),
         )
     )
+
+
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
+    """A row for each of the ``maximal_conversations``: ``conv_id``, ``n_turns``, ``n_copies``, ``text``, ``spans``.
+
+    ``spans`` is the loss mask: where each turn of the trained role lies with its closing, in code points from ``start``
+    to an exclusive ``end``. Markers of the template inside a role or a text are escaped. Texts of any length are kept
+    whole. Each range of ``part_turns`` turn numbers is rendered by itself, so that a runaway conversation spreads over
+    tasks and only its finished parts meet in one. An empty table gives no rows.
+    """
+    clean = _clean_turns(turns, part_turns)
+    kept = clean.select("conv_id", "part").distinct().join(maximal_conversations(turns, part_turns), "conv_id")
+    kept = stored(kept.withColumn("is_split", F.count("*").over(Window.partitionBy("conv_id")) > 1))
+
+    opening = fill_template(template.opening, role=template.escape(F.col("role"), is_role=True))
+    span = F.struct(F.length("opening").alias("start"), F.length("text").alias("end"))
+    spans = F.when(F.col("role") == template.trained_role, F.array(span)).otherwise(F.array())
+    rendered = (
+        clean.join(kept, ["conv_id", "part"])
+        .withColumn("opening", opening)
+        .withColumn("text", F.concat("opening", template.escape(F.col("text")), F.lit(template.closing)))
+        .withColumns({"spans": spans, "n_turns": F.lit(1)})
+    )
+    parts = _join_pieces(rendered, ["conv_id", "part", "n_copies", "is_split"], "order")
+    columns = ("conv_id", "n_turns", "n_copies", "text", "spans")
+    rejoined = _join_pieces(parts.where("is_split"), ["conv_id", "n_copies"], "part")
+    return parts.where(~F.col("is_split")).select(*columns).union(rejoined.select(*columns))

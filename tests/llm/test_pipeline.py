@@ -21,7 +21,7 @@ RESULT_COLUMNS = {
     queries.benchmark_contamination: "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string",
     queries.secret_spans: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
     queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:double",
-    queries.formatted_chats: "conv_id:bigint,part:bigint,n_turns:bigint,n_copies:bigint,text:string",
+    queries.formatted_chats: "conv_id:bigint,n_turns:bigint,n_copies:bigint,text:string",
     queries.stored_token_ids: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     queries.license_labels: "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint",
