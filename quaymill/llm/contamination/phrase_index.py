@@ -1,6 +1,6 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it. Built-in functions only."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
@@ -46,16 +46,17 @@ class PhraseIndex:
     def search(self, phrases: DataFrame, slop: int = 0, anchors: int = 2) -> DataFrame:
         """Where each ``phrase``, an array of words, occurs: the document's ``key``, ``start`` and exclusive ``end``.
 
-        The postings of a phrase's ``anchors`` rarest words are moved back by their offsets in it and intersected, so
-        the lists of common words are never shuffled. With a ``slop``, the rarest word fixes the start, and every other
+        The postings of a phrase's ``anchors`` rarest words are moved by their offsets in it and intersected, rarest
+        first. No other word's list is shuffled. With a ``slop``, the rarest word fixes the start, and every other
         word may lie that many places from where it belongs. Of equally rare words the earlier counts as rarer.
-        Null and empty phrases match nothing; repeated phrases and documents give each occurrence once.
+        Null and empty phrases match nothing; repeated phrases and documents give each occurrence once. Texts of any
+        length are indexed and searched whole.
         """
         if slop < 0 or not 1 <= anchors <= 62:
             raise ValueError("Need a slop of 0 or more and from 1 to 62 anchors")
         phrases = phrases.select("phrase").where(F.size("phrase") > 0).distinct()
         phrases = stored(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
-        candidates = stored(self._intersect(stored(self._rarest_terms(phrases, anchors)), slop))
+        candidates = stored(self._intersect(stored(self._rarest_terms(phrases, anchors)), anchors, slop))
         end = F.least(F.col("start") + F.col("length"), F.col("first") + F.size("context"))
         return (
             self._contexts(candidates, slop)
@@ -72,23 +73,50 @@ class PhraseIndex:
         wanted = broadcast_if_small(stored(terms.select("term").distinct()))
         frequencies = self.postings.join(wanted, "term", "left_semi").groupBy("term").count()
         rarest_first = [F.col("count").asc_nulls_first(), "offset"]
-        return top_k(terms.join(frequencies, "term", "left"), ["phrase_id"], rarest_first, anchors, "rank").select(
-            "term", "phrase_id", "length", "offset", "rank", F.least("length", F.lit(anchors)).alias("lists")
-        )
-
-    def _intersect(self, anchors: DataFrame, slop: int) -> DataFrame:
-        """The starts on which the lists of all of a phrase's anchors agree."""
-        reach = F.when(F.col("rank") > 1, slop).otherwise(0)
+        rarest = top_k(terms.join(frequencies, "term", "left"), ["phrase_id"], rarest_first, anchors, "rank")
+        so_far = Window.partitionBy("phrase_id").orderBy("rank")
         return (
-            self.postings.join(broadcast_if_small(anchors), "term")
-            .withColumn("shift", F.explode(F.sequence(-reach, reach)))
-            .withColumn("start", F.col("position") - F.col("offset") + F.col("shift"))
-            .groupBy("document", "start", "length", "phrase_id", "lists")
-            .agg(F.bit_or(F.expr("shiftleft(1L, rank)")).alias("seen"))
-            .where(F.bit_count("seen") == F.col("lists"))
-            .drop("seen", "lists")
+            rarest.withColumn("lead", F.first("offset").over(so_far))
+            .withColumn("distance", F.col("offset") - F.col("lead"))
+            .withColumn("path", F.xxhash64(F.collect_list(F.struct("term", "distance")).over(so_far)))
+            .withColumn("parent", F.lag("path").over(so_far))
         )
 
+    def _intersect(self, terms: DataFrame, anchors: int, slop: int) -> DataFrame:
+        """The starts on which the lists of all of a phrase's anchors agree.
+
+        A ``path`` names the first few anchors of a phrase with their distances from the rarest, and is followed once
+        for all phrases that share it. A posting thus leads to one look-up per distance, however many phrases there are.
+        """
+        wanted = broadcast_if_small(stored(terms.groupBy("term").agg(F.collect_set("rank").alias("ranks"))))
+        lists = stored(self.postings.join(wanted, "term"))
+
+        def of_rank(rank: int, *columns: str) -> DataFrame:
+            return broadcast_if_small(stored(terms.where(F.col("rank") == rank).select(*columns).distinct()))
+
+        def postings(rank: int) -> DataFrame:
+            return lists.where(F.array_contains("ranks", rank)).drop("ranks")
+
+        place = ["document", "position"]
+        reached = postings(1).join(of_rank(1, "term", "path"), "term").withColumnRenamed("position", "origin")
+        found = reached = reached.select("document", "origin", "path")
+        for rank in range(2, anchors + 1):
+            expected = F.col("origin") + F.col("distance")
+            reached = (
+                reached.withColumnRenamed("path", "parent")
+                .join(of_rank(rank, "parent", "distance"), "parent")
+                .withColumn("position", F.explode(F.sequence(expected - slop, expected + slop)))
+                .join(postings(rank).dropDuplicates(place), place)
+                .join(of_rank(rank, "parent", "distance", "term", "path"), ["parent", "distance", "term"])
+                .select(*found.columns)
+            )
+            reached = stored(reached.distinct())
+            found = found.union(reached)
+        whole = terms.where(F.col("rank") == F.least("length", F.lit(anchors)))
+        ends = found.join(broadcast_if_small(whole.select("path", "lead", "length", "phrase_id")), "path")
+        start = (F.col("origin") - F.col("lead")).alias("start")
+        return ends.select("document", start, "length", "phrase_id").distinct()
+
     def _contexts(self, candidates: DataFrame, slop: int) -> DataFrame:
         """The words around each candidate. A text is split once, however many candidates it has."""
 

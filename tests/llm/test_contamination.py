@@ -88,3 +88,8 @@ def test_the_generated_documents_match_brute_force(spark):
     docs = tuples(queries.read(spark, folder, "documents"), "doc_id", "text")
     expected = in_order(brute_force(docs, tuples(queries.read(spark, folder, "benchmark"))))
     assert any(row[-1] for row in expected) and tuples(queries.benchmark_contamination(spark, folder)) == expected
+
+
+def test_an_empty_benchmark_contaminates_nothing(spark):
+    docs = frame(spark, [(1, ITEM), (2, None)])
+    assert tuples(drop_contaminated(docs, frame(spark, [], "benchmark"))) == tuples(docs)
