@@ -6,12 +6,15 @@ tokens. With all sets in one order, rarest token in the corpus first, three filt
 - Length: a block needs at least as many template tokens as the template requires.
 - Prefix: the two must share a token among their rarest few, so common word pairs are never joined on.
 - Position: enough tokens must be left on both sides from the first one that they share.
+
+Licenses differ in single words, and a few word pairs can meet by chance. So a match counts only if the template's
+deciding words also stand in the block in their order.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
@@ -30,26 +33,27 @@ def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
 
     Blocks overlap by half and are twice as long as the longest template, so a notice lies whole in one of them however
     its lines are broken. A row has the document's ``key``, the word ``block_start``, the ``template`` by its number,
-    ``label`` and ``family``, and the ``containment``. A template of under two words matches nothing.
+    its ``label`` and the ``containment``. A template of under two words matches nothing.
     """
     lengths = [len(split_words(template.text.encode())) for template in templates]
     if not 0 < threshold <= 1 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Need a threshold above 0 and up to 1, and at most {MAX_TEMPLATE_WORDS} template words")
     stride = max([1, *lengths])
 
-    template_pairs = _word_pairs(_template_table(docs.sparkSession, templates), "template", "label", "family")
+    template_pairs = _word_pairs(_template_table(docs.sparkSession, templates), "template", "label", "opens", "closes")
     first_place = F.min(F.col("template") * stride + F.col("position"))
     vocabulary = stored(template_pairs.groupBy("first", "second").agg(first_place.alias("token")))
     pairs = _word_pairs(docs.select(row_key(), "text"), "key")
     found = stored(pairs.join(F.broadcast(vocabulary), ["first", "second"]).select("key", "position", "token"))
     frequencies = F.broadcast(stored(found.groupBy("token").count()))
     rarest_first = F.sort_array(F.collect_set(F.struct("count", "token")))["token"]
+    place, is_deciding = F.struct("position", "token"), F.col("position").between(F.col("opens"), F.col("closes") - 2)
 
     wanted = stored(
         template_pairs.join(vocabulary, ["first", "second"])
         .join(frequencies, "token", "left")
-        .groupBy("template", "label", "family")
-        .agg(rarest_first.alias("template_tokens"))
+        .groupBy("template", "label")
+        .agg(rarest_first.alias("template_tokens"), F.collect_list(F.when(is_deciding, place)).alias("deciding"))
         .withColumn("needed", F.greatest(F.ceil(F.size("template_tokens") * threshold - 1e-9), F.lit(1)))
     )
     own_start = F.col("position") - F.col("position") % stride
@@ -58,14 +62,16 @@ def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
         .withColumn("block_start", F.explode(F.array(own_start - stride, own_start)))
         .where(F.col("block_start") >= 0)
         .groupBy("key", "block_start")
-        .agg(rarest_first.alias("tokens"))
+        .agg(rarest_first.alias("tokens"), F.collect_set(place).alias("places"))
     )
     return _containment_join(blocks, wanted)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    rows = json.dumps([{"template": number, **template._asdict()} for number, template in enumerate(templates)])
-    fields = "template: long, label: string, family: string, text: string"
+    names = ("template", "label", "text", "opens", "closes")
+    values = [(number, own.label, own.text, *own.deciding_span()) for number, own in enumerate(templates)]
+    rows = json.dumps([dict(zip(names, row)) for row in values])
+    fields = "template: long, label: string, text: string, opens: int, closes: int"
     return spark.range(1).select(F.inline(F.from_json(F.lit(rows), f"array<struct<{fields}>>")))
 
 
@@ -88,11 +94,25 @@ def _containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
         .where(F.least(F.size("tokens") - F.col("at"), size - F.col("skipped")) >= needed)
         .withColumn("shared", F.array_intersect("tokens", "template_tokens"))
         # A pair that shares several prefix tokens is reported for the first of them only.
-        .where((F.get("shared", 0) == F.col("token")) & (F.size("shared") >= needed))
-        .select("key", "block_start", "template", "label", "family", (F.size("shared") / size).alias("containment"))
+        .where((F.get("shared", 0) == F.col("token")) & (F.size("shared") >= needed) & _has_deciding_words())
+        .select("key", "block_start", "template", "label", (F.size("shared") / size).alias("containment"))
     )
 
 
+def _has_deciding_words() -> Column:
+    """Whether the template's ``deciding`` tokens, all moved by one distance, are among the block's ``places``."""
+    first = F.get("deciding", 0)
+
+    def begins_at(place: Column) -> Column:
+        def is_there(wanted: Column) -> Column:
+            position = wanted["position"] - first["position"] + place["position"]
+            return F.array_contains("places", wanted.withField("position", position))
+
+        return (place["token"] == first["token"]) & F.forall("deciding", is_there)
+
+    return first.isNull() | F.exists("places", begins_at)
+
+
 def phrase_places(text: Column, phrases: Mapping[str, str]) -> Column:
     """The ``start``, in words from 0, and ``label`` of every place where the words of a phrase stand in a row."""
     spelt = [([word.decode() for word in split_words(phrase.encode())], label) for phrase, label in phrases.items()]
@@ -120,16 +140,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, the ``places`` of the phrases, its sorted ``labels`` and a ``score``.
 
-    The labels are those of the phrases and, from each family, of the best contained templates, all of them in a tie.
-    The score is the best containment that reaches the threshold, or else 0. A null or empty text has no words and no
-    labels, and repeated rows get equal results.
+    The labels are those of the phrases and of all templates that match, so no tie has to be broken. The score is the
+    best containment of a match, or else 0. A null or empty text has no words and no labels, a very long one is only
+    more blocks, and repeated rows get equal results.
     """
     matched = (
         matching_blocks(docs, templates, threshold)
-        .groupBy("key", "family", "label")
-        .agg(F.max("containment").alias("containment"))
-        .withColumn("best", F.max("containment").over(Window.partitionBy("key", "family")))
-        .where(F.col("containment") == F.col("best"))
         .groupBy("key")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("score"))
     )

@@ -2,13 +2,28 @@
 
 from typing import NamedTuple
 
+from quaymill.llm.common.words import split_words
+
 
 class Template(NamedTuple):
-    """One wording of the license ``label``. Wordings of one ``family`` differ in a few words only, and so compete."""
+    """One wording of the license ``label``. A match may depart from the ``text`` but not from its ``deciding`` part."""
 
     label: str
-    family: str
     text: str
+    deciding: str = ""
+
+    def deciding_span(self) -> tuple[int, int]:
+        """Where the deciding words start and end among those of the text."""
+        whole, part = split_words(self.text.encode()), split_words(self.deciding.encode())
+        for start in range(len(whole) + 1):
+            if whole[start : start + len(part)] == part:
+                return start, start + len(part)
+        raise ValueError(f"The template of {self.label} does not hold {self.deciding!r}")
+
+
+def verbatim(label: str, text: str) -> Template:
+    """A notice so short that every word decides."""
+    return Template(label, text, text)
 
 
 # Short phrases that name a license wherever their words stand in a row, with its label.
@@ -18,51 +33,88 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# The GNU licenses by label: the words before "Public License", and the version.
+GNU_LICENSES = {
+    "gpl-1": ("General", "1"),
+    "gpl-2": ("General", "2"),
+    "gpl-3": ("General", "3"),
+    "lgpl-2": ("Library General", "2"),
+    "lgpl-2.1": ("Lesser General", "2.1"),
+    "lgpl-3": ("Lesser General", "3"),
+    "agpl-3": ("Affero General", "3"),
+}
+GNU_LINE = "GNU {name} Public License, version {version}"
+GNU_CLAUSE = "GNU {name} Public License as published by the Free Software Foundation, either version {version} of"
+GNU_HEADER = f"you can redistribute it and/or modify it under the terms of the {GNU_CLAUSE} the License"
+
+# The Creative Commons licenses by label, with their conditions spelt out.
+COMMONS_LICENSES = {
+    "cc-by-sa": "ShareAlike",
+    "cc-by-nd": "NoDerivatives",
+    "cc-by-nc": "NonCommercial",
+    "cc-by-nc-sa": "NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "NonCommercial-NoDerivatives",
+}
+
+# Identifiers of the SPDX license list with their labels. An ending such as "-only" may follow.
+SPDX_IDS = {
+    "AGPL-3.0": "agpl-3",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "BSL-1.0": "boost-1",
+    "CC0-1.0": "cc0",
+    "GPL-1.0": "gpl-1",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.0": "lgpl-2",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+}
+
 # The standard headers and grant clauses of public licenses, and the one-line notices that people write instead.
-GNU_HEADER = (
-    "you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the "
-    "Free Software Foundation, either version {version} of the License"
-)
 TEMPLATES = (
-    Template("mit", "mit", "under the MIT License"),
+    verbatim("mit", "under the MIT License"),
     Template(
-        "mit",
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    Template("apache-2", "apache", "Apache License, Version 2"),
-    Template("apache-2", "apache", "You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0"),
-    Template("gpl-2", "gnu", "under the GNU General Public License, version 2"),
-    Template("gpl-3", "gnu", "under the GNU General Public License, version 3"),
-    Template("gpl-2", "gnu", GNU_HEADER.format(name="General", version="2")),
-    Template("gpl-3", "gnu", GNU_HEADER.format(name="General", version="3")),
-    Template("lgpl-2.1", "gnu", GNU_HEADER.format(name="Lesser General", version="2.1")),
-    Template("lgpl-3", "gnu", GNU_HEADER.format(name="Lesser General", version="3")),
-    Template("agpl-3", "gnu", GNU_HEADER.format(name="Affero General", version="3")),
+    verbatim("apache-2", "Apache License, Version 2"),
+    Template("apache-2", "You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0", "LICENSE-2.0"),
     Template(
-        "bsd",
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "are permitted",
     ),
     Template(
-        "isc",
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
+        "any purpose",
+    ),
+    Template(
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License, v. 2",
     ),
-    Template("mpl-2", "mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("boost-1", "boost", "Distributed under the Boost Software License, Version 1.0"),
-    Template("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("cc0", "cc", "CC0 1.0 Universal"),
-    Template("cc-by", "cc", "CC BY 4.0"),
-    Template("cc-by-sa", "cc", "CC BY-SA"),
-    Template("cc-by-nc", "cc", "CC BY-NC"),
-    Template("cc-by-nd", "cc", "CC BY-ND"),
-    Template("cc-by", "cc", "Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-sa", "cc", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    Template("cc-by-nc", "cc", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    Template("cc-by-nd", "cc", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    Template("all-rights-reserved", "reserved", "All rights reserved"),
+    Template("boost-1", "Distributed under the Boost Software License, Version 1.0", "Boost Software License"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain", "public domain"),
+    verbatim("cc0", "CC0 1.0 Universal"),
+    verbatim("cc-by", "CC BY 4.0"),
+    verbatim("cc-by", "Creative Commons Attribution 4.0"),
+    verbatim("all-rights-reserved", "All rights reserved"),
+    *[verbatim(label, label.upper()) for label in COMMONS_LICENSES],
+    *[verbatim(label, f"Creative Commons Attribution-{terms} 4.0") for label, terms in COMMONS_LICENSES.items()],
+    *[verbatim(label, f"SPDX-License-Identifier: {name}") for name, label in SPDX_IDS.items()],
+    *[
+        Template(label, text.format(name=name, version=version), deciding.format(name=name, version=version))
+        for label, (name, version) in GNU_LICENSES.items()
+        for text, deciding in ((GNU_LINE, GNU_LINE), (GNU_HEADER, GNU_CLAUSE))
+    ],
 )

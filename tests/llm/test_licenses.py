@@ -22,19 +22,29 @@ def test_the_filters_lose_no_block_and_report_none_twice(spark, threshold):
             for number, wanted in enumerate(set(pairwise(wording)) for wording in wordings):
                 if wanted and (share := len(wanted & set(pairs[start : start + 24])) / len(wanted)) >= threshold:
                     expected.append((doc_id, start, number, share))
-    templates = [Template("label", "family", " ".join(wording)) for wording in wordings]
+    templates = [Template("label", " ".join(wording)) for wording in wordings]
     found = matching_blocks(frame(spark, docs + docs[:9]), templates, threshold)
     assert expected and tuples(found, "key.doc_id", "block_start", "template", "containment") == expected
 
 
 def test_every_notice_gets_its_own_label_wherever_it_stands_and_however_it_is_wrapped(spark):
     draw = random.Random(8)
-    notices = [(template.text.replace(" ", "\n * ", 3).upper(), [template.label], 1.0) for template in TEMPLATES]
+    implied = {"CC-BY-NC-SA": ["cc-by-nc"], "CC-BY-NC-ND": ["cc-by-nc"]}
+    notices = [
+        (text.replace(" ", "\n * ", 3).upper(), [*implied.get(text, []), label], 1.0) for label, text, _ in TEMPLATES
+    ]
     notices += [
         (GNU_HEADER.format(name="General", version="3").replace("modify", "change"), ["gpl-3"], pytest.approx(26 / 28)),
         ("Under the MIT license or the Apache License, Version 2.0", ["apache-2", "mit"], 1.0),
         ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"], 1.0),
         ("Under the old license, all MIT students reserved their rights.", [], 0.0),
+        ("under the GNU Affero General Public License, version 3", ["agpl-3"], 1.0),
+        ("under the GNU Lesser General Public License, version 3", ["lgpl-3"], 1.0),
+        ("under the GNU General Public License, version 1", ["gpl-1"], 1.0),
+        (GNU_HEADER.format(name="General", version="7"), [], 0.0),
+        ("CC BY-NC-ND 4.0", ["cc-by-nc", "cc-by-nc-nd"], 1.0),
+        ("// SPDX-License-Identifier: GPL-3.0-only", ["gpl-3"], 1.0),
+        ("We met under the bridge near the MIT campus to renew an MIT license plate", [], 0.0),
     ]
     docs = [(n, " ".join([*prose(draw, 7 * n), notice[0], *prose(draw, 50)])) for n, notice in enumerate(notices)]
     found = tuples(scan_licenses(frame(spark, docs)), "doc_id", "labels", "score")
