@@ -79,7 +79,7 @@ class Manifest:
 
         subroots = Sweep(tiers[-1].select("group", F.col("top").alias("node")), "group")
         subroots.add_running_totals(position=F.lit(1))
-        subroots = subroots.rows.withColumn("position", F.col("position") - 1)
+        subroots = stored(subroots.rows.withColumn("position", F.col("position") - 1))
         in_one_tree = subroots.withColumns({"group": _group(F.lit(None)), "width": F.lit(n_groups).cast("long")})
         crown = _reduce(arrays, in_one_tree, n_groups)
         root = crown[-1].select("top").first()

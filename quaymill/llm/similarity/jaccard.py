@@ -39,6 +39,7 @@ def jaccard_join(
     - ``leads_class``: whether it is the document that names the class. Of texts that share that id, one does.
 
     A text of fewer words is one shingle, and one without words matches only itself. Null and empty texts have no links.
+    A very long text is compared by all its shingles, and takes the room of several in a tile.
     """
     rows = stored(sketch(docs, shingle_words, search.seed))
     # Null ids sort last, so that a class is named by a real id if it has one.
