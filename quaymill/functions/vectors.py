@@ -47,6 +47,12 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry.cast("double") * entry))
 
 
+def dot(first: Column | str, second: Column | str) -> Column:
+    """The inner product of two vectors of one length, in double precision."""
+    products = F.zip_with(first, second, lambda left, right: left.cast("double") * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A non-empty Arrow array of equally long vectors as one row of doubles each."""
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

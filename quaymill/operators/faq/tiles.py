@@ -21,6 +21,9 @@ from quaymill.sources.workspace import materialized
 Choice = Callable[[np.ndarray, pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
 """Given the cosines of some queries and items, and those rows themselves, the rows and columns to keep."""
 
+Restorer = Callable[[pa.Table], np.ndarray]
+"""Given some rows, their vectors."""
+
 TILE_SIDE = 4096
 SCORES_AT_ONCE = 2**17
 
@@ -49,18 +52,28 @@ def ranked(hits: DataFrame, query_ids: Sequence[str], item_ids: Sequence[str], k
     return top_k(hits, query_ids, order, k, "hit_rank").select(*query_ids, "hit_rank", *item_ids, "score")
 
 
+def embeddings_of(rows: pa.Table) -> np.ndarray:
+    """The ``embedding`` of each row."""
+    return to_matrix(rows["embedding"].combine_chunks())
+
+
 @dataclass(frozen=True)
 class TileJoin:
-    """Pairs queries with items, giving the ids of both and the cosine ``score`` of the pairs that ``choose`` keeps."""
+    """Pairs queries with items, giving the ids of both and the cosine ``score`` of the pairs that ``choose`` keeps.
+
+    Items may travel compressed, if ``item_vectors`` restores them in the task.
+    """
 
     query_ids: list[str]
     item_ids: list[str]
     choose: Choice
     tile_side: int = TILE_SIDE
+    item_vectors: Restorer = embeddings_of
 
     def within_tiles(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Compare the rows that have the same ``tile``."""
-        compare = partial(_compare, query_ids=self.query_ids, item_ids=self.item_ids, choose=self.choose)
+        ids = {"query_ids": self.query_ids, "item_ids": self.item_ids}
+        compare = partial(_compare, **ids, choose=self.choose, vectors_of=self.item_vectors)
         fields = [*queries.select(*self.query_ids).schema, *items.select(*self.item_ids).schema]
         schema = StructType(fields).add("score", DoubleType()).toNullable()
         # Naming the columns anew keeps them apart when both sides come from one table.
@@ -68,10 +81,12 @@ class TileJoin:
         return tiles.applyInArrow(lambda own_queries, own_items: compare(own_queries, own_items), schema)
 
     def within_scopes(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """Compare all rows that have the same ``scope``, in a grid of tiles. One side should be few."""
+        """Compare all rows that have the same ``scope``, in a grid of tiles that splits both sides."""
 
         def tiles(side: str) -> Column:
-            return F.ceil(F.count_if(F.col("side") == side) / self.tile_side).alias(side)
+            # Rows are dealt out by a hash, so a side that must be split leaves room for the fuller tiles.
+            needed = F.count_if(F.col("side") == side) / self.tile_side
+            return F.ceil(F.when(needed > 1, needed * (1 + 6 / self.tile_side**0.5)).otherwise(needed)).alias(side)
 
         sides = queries.select("scope", F.lit("rows").alias("side")).union(items.select("scope", F.lit("columns")))
         grids = sides.groupBy("scope").agg(tiles("rows"), tiles("columns"))
@@ -82,17 +97,19 @@ class TileJoin:
         )
 
 
-def _compare(queries: pa.Table, items: pa.Table, query_ids: list[str], item_ids: list[str], choose: Choice) -> pa.Table:
+def _compare(
+    queries: pa.Table, items: pa.Table, query_ids: list[str], item_ids: list[str], choose: Choice, vectors_of: Restorer
+) -> pa.Table:
     """One task's work."""
     if not len(queries) or not len(items):
         return pa.table({})
     queries = queries.sort_by([(name, "ascending") for name in query_ids])
     items = items.sort_by([(name, "ascending") for name in item_ids])
-    item_vectors, item_norms = _vectors_and_norms(items)
+    item_vectors, item_norms = _with_norms(vectors_of(items))
     step, found = max(SCORES_AT_ONCE // len(items), 1), []
     for start in range(0, len(queries), step):
         block = queries.slice(start, step)
-        vectors, norms = _vectors_and_norms(block)
+        vectors, norms = _with_norms(embeddings_of(block))
         scores = vectors @ item_vectors.T / np.outer(norms, item_norms)
         rows, columns = choose(scores, block, items)
         ids = [*block.select(query_ids).take(rows).columns, *items.select(item_ids).take(columns).columns]
@@ -100,8 +117,7 @@ def _compare(queries: pa.Table, items: pa.Table, query_ids: list[str], item_ids:
     return pa.concat_tables(found).combine_chunks()
 
 
-def _vectors_and_norms(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = to_matrix(rows["embedding"].combine_chunks())
+def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     norms = np.linalg.norm(vectors, axis=1)
     return vectors, np.where(norms > 0, norms, 1)
 

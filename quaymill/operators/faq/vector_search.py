@@ -3,6 +3,7 @@
 One item per tile's worth is drawn as a *pivot*, and every item joins the cluster of its nearest pivot. A query first
 searches the cluster of its own nearest pivot. The k-th best score there is a floor, and of the other clusters it visits
 only those that reach within the floor's angle. A scope that fits one tile has no pivots and is its own only cluster.
+However many queries visit a cluster, they do so a tile's worth at a time.
 """
 
 from collections.abc import Sequence
@@ -36,7 +37,7 @@ class VectorSearch:
             pivots = materialized(pivots)
             hits = self._in_clusters(*[side.join(pivots, "scope", "left_semi") for side in (queries, items)], pivots)
             queries, items = (side.join(pivots, "scope", "left_anti") for side in (queries, items))
-        whole = self._hits(*[side.withColumnRenamed("scope", "tile") for side in (queries, items)])
+        whole = self._hits(queries, items)
         return ranked(whole if hits is None else whole.unionByName(hits), [self.query_id], self.item_ids, self.k)
 
     def _pivots(self, items: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ class VectorSearch:
         at_home = materialized(ranked(at_home, [self.query_id], self.item_ids, self.k))
         floors = at_home.where(F.col("hit_rank") == self.k).select(self.query_id, F.col("score").alias("floor"))
         floored = queries.join(floors, self.query_id, "left").fillna({"floor": 0.0})
+        in_reach = self._join([self.query_id], ["pivot", "parts"], _within_reach).within_scopes(floored, clusters)
         visits = (
-            self._join([self.query_id], ["pivot", "parts"], _within_reach)
-            .within_scopes(floored, clusters)
+            materialized(in_reach)
             .join(homes.select(self.query_id, "scope", "embedding", F.col("pivot").alias("home")), self.query_id)
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .where((F.col("pivot") != F.col("home")) | (F.col("part") > 0))
@@ -86,14 +87,14 @@ class VectorSearch:
         return ranked(found, ids, ["pivot"], 1).drop("hit_rank")
 
     def _hits(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        return self._join([self.query_id], self.item_ids, best(self.k, above=0)).within_tiles(queries, items)
+        return self._join([self.query_id], self.item_ids, best(self.k, above=0)).within_scopes(queries, items)
 
     def _join(self, query_ids: Sequence[str], item_ids: Sequence[str], choose: Choice) -> TileJoin:
         return TileJoin(list(query_ids), list(item_ids), choose, self.tile_side)
 
 
 def _in_tile(rows: DataFrame, part: Column) -> DataFrame:
-    return rows.withColumn("tile", F.struct("scope", "pivot", part.cast("long").alias("part"))).drop("scope", "pivot")
+    return rows.withColumn("scope", F.struct("scope", "pivot", part.cast("long").alias("part"))).drop("pivot")
 
 
 def _within_reach(cosines: np.ndarray, queries: pa.Table, clusters: pa.Table) -> tuple[np.ndarray, np.ndarray]:
