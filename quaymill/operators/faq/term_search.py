@@ -1,10 +1,11 @@
 """Exact top-k by a sum of term weights, joining only what can reach the top (after Turtle and Flood 1995).
 
 A query's terms are ordered from common to rare. An item is looked for under the rarest term that it shares, where it
-can gain only from that term and the commoner ones: the query's *prefix*. This gives three savings, and loses nothing:
+can gain only from that term and the commoner ones: the query's *prefix*. This gives four savings, and loses nothing:
 
 - The k-th best weight of any one term is a floor for the k-th best score. Prefixes and postings whose upper bounds
-  stay below the floor are never joined, which usually rules out all common words.
+  stay below the floor are never joined: postings lie in bands of weight, and a prefix asks only for the upper ones.
+- Each posting carries a Bloom filter of its item's terms, and is scored only if those could lift it to the floor.
 - A prefix is searched once for all queries that have it, be they equal or merely share the words "how do I".
 - Of equal items, only the first k are candidates.
 """
@@ -14,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymill.functions.text import let
 from quaymill.operators.common.joins import salted_join, skew_safe_join
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.faq.tiles import ranked
@@ -21,6 +23,9 @@ from quaymill.sources.workspace import materialized
 
 # Covers the rounding of tied scores.
 SCORE_SLACK = 1e-8
+BANDS_PER_DOUBLING = 4
+LOWEST_BAND_BELOW = 0.5
+FILTER_WORDS = 4
 
 
 def top_matches(query_terms: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str], k: int) -> DataFrame:
@@ -30,20 +35,16 @@ def top_matches(query_terms: DataFrame, items: DataFrame, query_id: str, item_id
     terms in sorted order to positive numbers. The score sums rarity times weight over the shared terms.
     """
     items = items.withColumn("content", F.map_entries("weights"))
-    items = materialized(top_k(items, ["scope", "content"], item_ids, k, "copy").select("scope", *item_ids, "weights"))
-    postings = items.select("scope", *item_ids, F.explode("weights").alias("term", "weight"))
+    items = top_k(items, ["scope", "content"], item_ids, k, "copy")
+    items = materialized(items.select("scope", *item_ids, "weights", _bloom(F.map_keys("weights")).alias("bloom")))
+    postings = items.select("scope", *item_ids, "bloom", F.explode("weights").alias("term", "weight"))
     prefixes = materialized(_promising_prefixes(query_terms, postings, query_id, k))
 
     def add_term(total: Column, term: Column) -> Column:
         return total + term["rarity"] * F.coalesce(F.col("weights")[term["term"]], F.lit(0.0))
 
-    distinct = prefixes.groupBy("scope", "term", "prefix").agg(F.min("least_weight").alias("least_weight"))
-    scored = (
-        salted_join(distinct, postings, ["scope", "term"])
-        .where(F.col("weight") >= F.col("least_weight"))
-        .join(items, ["scope", *item_ids])
-        .withColumn("score", F.aggregate("prefix", F.lit(0.0), add_term))
-    )
+    scored = _candidates(prefixes, postings).join(items.drop("bloom"), ["scope", *item_ids])
+    scored = scored.withColumn("score", F.aggregate("prefix", F.lit(0.0), add_term))
     # An item may also place under a shorter prefix, with only a part of its score. The largest is the whole.
     found = (
         prefixes.join(ranked(scored, ["scope", "prefix"], item_ids, k), ["scope", "prefix"])
@@ -54,6 +55,37 @@ def top_matches(query_terms: DataFrame, items: DataFrame, query_id: str, item_id
     return ranked(found, [query_id], item_ids, k)
 
 
+def _band(weight: Column | str) -> Column:
+    return F.floor(BANDS_PER_DOUBLING * F.log2(F.greatest(weight, F.lit(LOWEST_BAND_BELOW))))
+
+
+def _bloom_bit(term: Column | str) -> Column:
+    return F.pmod(F.hash(term), F.lit(64 * FILTER_WORDS))
+
+
+def _bloom(terms: Column) -> Column:
+    def word(bits: Column, number: int) -> Column:
+        own, one = F.filter(bits, lambda bit: F.shiftright(bit, 6) == number), F.lit(1).cast("long")
+        return F.aggregate(own, one - 1, lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit % 64)))
+
+    return let(F.transform(terms, _bloom_bit), lambda bits: F.array(*[word(bits, at) for at in range(FILTER_WORDS)]))
+
+
+def _candidates(prefixes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each distinct prefix with the postings of its last term that could reach the lowest floor among its queries."""
+
+    def add_bound(total: Column, term: Column) -> Column:
+        may_occur = F.bit_get(F.col("bloom")[F.shiftright(term["bit"], 6)], term["bit"] % 64)
+        weight = F.when(term["term"] == F.col("term"), F.col("weight")).otherwise(may_occur * term["best"])
+        return total + term["rarity"] * weight
+
+    lowest = [F.min(name).alias(name) for name in ("least_weight", "floor")]
+    distinct = prefixes.groupBy("scope", "term", "prefix", "best").agg(*lowest)
+    asking = distinct.withColumn("band", F.explode(F.sequence(_band("least_weight"), _band("best"))))
+    met = salted_join(asking, postings.withColumn("band", _band("weight")), ["scope", "term", "band"])
+    return met.where(F.aggregate("prefix", F.lit(0.0), add_bound) >= F.col("floor") - SCORE_SLACK)
+
+
 def _promising_prefixes(query_terms: DataFrame, postings: DataFrame, query_id: str, k: int) -> DataFrame:
     """The prefixes that can reach their query's floor, each with the ``least_weight`` that its last ``term`` needs."""
     bounds = (
@@ -67,10 +99,11 @@ def _promising_prefixes(query_terms: DataFrame, postings: DataFrame, query_id: s
     )
     floor = F.coalesce(F.max(F.col("rarity") * F.col("kth")).over(whole), F.lit(0.0))
     from_commoner = F.coalesce(F.sum(F.col("rarity") * F.col("best")).over(commoner), F.lit(0.0))
+    described = F.struct("term", "rarity", "best", _bloom_bit("term").alias("bit"))
     return (
         skew_safe_join(query_terms, bounds, ["scope", "term"])
         .withColumn("least_weight", (floor - from_commoner - SCORE_SLACK) / F.col("rarity"))
-        .withColumn("prefix", F.collect_list(F.struct("term", "rarity")).over(so_far))
+        .withColumns({"prefix": F.collect_list(described).over(so_far), "floor": floor})
         .where(F.col("best") >= F.col("least_weight"))
-        .select(query_id, "scope", "term", "prefix", "least_weight")
+        .select(query_id, "scope", "term", "prefix", "best", "least_weight", "floor")
     )

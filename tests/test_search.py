@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymill.operators.faq import retrieval, term_search
+from quaymill.operators.faq.tiles import TileJoin
 from quaymill.operators.faq.vector_search import VectorSearch
 from quaymill.plans.faq import jobs, queries, sql
 from quaymill.sources.workspace import materialized
@@ -82,6 +83,22 @@ def test_keyword_search_joins_a_few_rows_per_question_and_needs_no_python(spark)
     assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 
+def test_keyword_search_scores_a_shrinking_share_of_the_pairs_in_natural_text(spark):
+    def scored_rows(size):
+        def texts(length):
+            ranks = np.exp(np.random.default_rng(length).uniform(0, np.log(20_000), (size, length))).astype(int)
+            rows = [(at, " ".join(f"w{rank}" for rank in own)) for at, own in enumerate(ranks)]
+            return spark.createDataFrame(rows, "id long, text string").selectExpr("*", "1L AS org_id", "'' AS product")
+
+        chunks = texts(30).selectExpr("*", "id AS page_id", "0 AS pair_no", "text AS question", "'' AS answer")
+        with mock.patch.object(term_search, "_candidates", wraps=term_search._candidates) as finding:
+            retrieval.keyword_search(texts(6).withColumn("question_id", F.col("id")), chunks)
+        return term_search._candidates(*finding.call_args.args).count()
+
+    fewer, more = scored_rows(2000), scored_rows(4000)
+    assert more < 3.5 * fewer and more < 0.03 * 4000**2, (fewer, more)
+
+
 def test_vector_search_skips_the_clusters_that_are_out_of_reach(spark):
     draw = np.random.default_rng(0)
     matrix = (draw.standard_normal((12, 32))[np.arange(3300) % 12] + 0.05 * draw.standard_normal((3300, 32))).tolist()
@@ -95,6 +112,20 @@ def test_vector_search_skips_the_clusters_that_are_out_of_reach(spark):
     assert [row[2] for row in tuples(hits)] == nearest.ravel().tolist()
 
 
+@pytest.mark.parametrize("n_items", [10, 250], ids=["one tile", "clusters"])
+def test_many_questions_on_few_chunks_never_meet_in_one_group(spark, n_items):
+    matrix = np.abs(np.random.default_rng(1).standard_normal((n_items + 1500, 8)))
+    rows = spark.createDataFrame(enumerate(matrix.tolist()), "id long, embedding array<double>").coalesce(2)
+    asked, items = rows.where(f"id >= {n_items}").withColumnRenamed("id", "asker"), rows.where(f"id < {n_items}")
+    with mock.patch.object(TileJoin, "within_tiles", autospec=True, side_effect=TileJoin.within_tiles) as tiling:
+        search = VectorSearch("asker", ["id"], 2, tile_side=100)
+        hits = search.search(*[side.withColumn("scope", F.lit(1)) for side in (asked, items)])
+    for call in tiling.call_args_list:
+        assert call.args[1].groupBy("tile").count().where("count > 100").isEmpty()
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert [row[2] for row in tuples(hits)] == np.argsort(-unit[n_items:] @ unit[:n_items].T)[:, :2].ravel().tolist()
+
+
 def test_a_dotted_capital_i_is_answered_with_refinements_too(spark, tmp_path):
     pages, asked = [page(1, faq_html(("İstanbul İade", "evet")))], [question(1, "İstanbul İade")]
     folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=asked, glossary=[])
