@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 TOKEN_CHARACTERS = r"a-z\p{L}\p{N}"
 TOKEN = f"[{TOKEN_CHARACTERS}]+"
 SENTENCE_ENDS = r".!?\n"
+DELETION_SPAN = 14
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,12 +28,17 @@ def has_text(text: Column | str) -> Column:
     return or_empty(text) != ""
 
 
+def written_tokens(text: Column | str) -> Column:
+    """The tokens of a text in order and in their own letter case; none for null."""
+    return F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0)
+
+
 def tokens(text: Column | str) -> Column:
     """The tokens of a text in order; none for null.
 
     They are cut out before they are lower-cased, because lower-casing can turn one letter into a letter and a mark.
     """
-    return F.transform(F.regexp_extract_all(or_empty(text), F.lit(TOKEN), 0), lambda token: F.lower(token))
+    return F.transform(written_tokens(text), lambda token: F.lower(token))
 
 
 def distinct_tokens(text: Column | str) -> Column:
@@ -68,6 +74,25 @@ def shingles(words: Column, size: int) -> Column:
     return F.array_distinct(let(words, runs))
 
 
+def deletions(word: Column, depth: Column) -> Column:
+    """Hashes of the word and of all that is left by deleting up to ``depth`` of its code points, which is 2 at most.
+
+    Words within that many edits of each other share a hash. Only their first ``DELETION_SPAN`` code points are used,
+    which keeps the list short for an endless word, and can add shared hashes but not lose one.
+    """
+
+    def shorter(variants: Column) -> Column:
+        def without_each(own: Column) -> Column:
+            places = F.sequence(F.lit(1), F.length(own) + 1)
+            return F.transform(places, lambda place: F.overlay(own, F.lit(""), place, F.lit(1)))
+
+        return F.array_distinct(F.flatten(F.transform(variants, without_each)))
+
+    whole = F.array(F.left(word, F.lit(DELETION_SPAN)))
+    variants = F.when(depth >= 2, shorter(shorter(whole))).when(depth == 1, shorter(whole)).otherwise(whole)
+    return F.transform(variants, lambda variant: F.xxhash64(variant))
+
+
 def overlap(first: Column | str, second: Column | str) -> Column:
     """How many distinct elements two arrays share."""
     return F.size(F.array_intersect(first, second))
