@@ -9,7 +9,10 @@ from quaymill.functions import text
 from quaymill.functions.backends import LanguageModel, call_backend
 from quaymill.functions.ratios import share
 from quaymill.operators.common.ordered import top_k
+from quaymill.operators.knowledge.aliases import find_aliases
 from quaymill.operators.knowledge.graph import PAIR, connected_groups, describe_groups
+from quaymill.operators.knowledge.statements import FACTS_TYPE, stated_facts
+from quaymill.operators.knowledge.tagging import EntityTagger
 from quaymill.sources.workspace import checkpointed, materialized
 
 Extractor = Callable[[Column], Column]
@@ -23,7 +26,6 @@ GROUP_COLUMNS = (
     *("org_id", "group_name", "entity_count", "relationship_count"),
     *("top_entities", "relation_counts", "key_facts"),
 )
-FACTS_TYPE = "array<struct<subject: string, relation: string, object: string>>"
 
 # Common English words that are no part of a name, even where they open a sentence.
 FUNCTION_WORDS = (
@@ -106,9 +108,33 @@ def extract_relationships(documents: DataFrame, extractor: Extractor = pattern_e
     ordinary = materialized(_ordinary_words(documents, stated))
     for end in ("subject", "object"):
         stated = stated.join(ordinary.toDF("org_id", end), ["org_id", end], "left_anti")
+    return _count_facts(_normalised(stated))
+
+
+def tagged_relationships(lines: DataFrame, tagger: EntityTagger) -> DataFrame:
+    """As ``extract_relationships``, between the names that a tagger finds in ``lines``, with aliases resolved.
+
+    A tagger that had nothing to learn from leaves the names to ``pattern_extractor``.
+    """
+    if tagger.tags is None:
+        return extract_relationships(lines)
+    tagged = materialized(tagger.with_spans(lines))
+    main_names = materialized(find_aliases(tagger.typed(tagged)).dropna().select("org_id", "entity", "main_name"))
+    facts = F.inline(stated_facts("text", F.col("spans")))
+    stated = _normalised(tagged.where(F.size("spans") > 1).select("org_id", "page_id", facts))
+    for end in ("subject", "object"):
+        stated = stated.join(main_names.toDF("org_id", end, "main_name"), ["org_id", end], "left")
+        stated = stated.withColumn(end, F.coalesce("main_name", end)).drop("main_name")
+    return _count_facts(stated)
+
+
+def _normalised(stated: DataFrame) -> DataFrame:
+    return stated.withColumns({part: F.nullif(text.normalized(part), F.lit("")) for part in FACT})
+
+
+def _count_facts(stated: DataFrame) -> DataFrame:
     return (
-        stated.withColumns({part: F.nullif(text.normalized(part), F.lit("")) for part in FACT})
-        .groupBy("org_id", *FACT)
+        stated.groupBy("org_id", *FACT)
         .agg(F.count("*").alias("mentions"), F.min("page_id").alias("page_id"))
         .where(F.col("relation").isNotNull() & (F.col("subject") != F.col("object")))
     )

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.dates import day_of, utc_literal
+from quaymill.functions.text import spelt_out
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators.faq import answering, chunking, evaluation, learned_ranking, neighbours, retrieval
+from quaymill.operators.faq import answering, chunking, evaluation, learned_ranking, neighbours, retrieval, spelling
 from quaymill.operators.faq.answering import MIN_SIMILARITY, AnswerWriter, quote_best_answer
 from quaymill.operators.faq.champions import ChampionSettings, champion_lists, search_champions
 from quaymill.operators.faq.retrieval import PairScorer, question_overlap
 from quaymill.operators.knowledge import answers as graph_answers
 from quaymill.operators.knowledge import entities, relationships
 from quaymill.operators.knowledge.relationships import Extractor, Summariser, keep_digest, pattern_extractor
+from quaymill.operators.knowledge.tagging import EntityTagger, page_lines
 from quaymill.sources.readers import read_table, read_texts
 from quaymill.sources.tables import Artifact, Table
 from quaymill.sources.workspace import checkpointed, materialized, releasing_stages
@@ -204,6 +206,27 @@ def evaluate_answers(
     return Table(spark, f"{output_dir}/evaluation").replace(evaluation.evaluate_rag(measures)).read()
 
 
+@releasing_stages()
+def repair_spelling(
+    spark: SparkSession, input_dir: str, index_dir: str, output_dir: str, embedder: Embedder = hashed_token_counts
+) -> DataFrame:
+    """Mend typos and search again. Writes ``repaired_questions`` with their first hit, and the ``repair_gain``."""
+    index, glossary = FaqIndex(spark, index_dir).chunks(), read_table(spark, input_dir, "glossary")
+    vocabulary = materialized(spelling.faq_vocabulary(index))
+    questions = materialized(spelling.repair_questions(read_questions(spark, input_dir), vocabulary, glossary))
+    rewritten = questions.withColumn("text", spelt_out("repaired"))
+    hits = materialized(retrieval.cosine_topk(rewritten, index, embedder=embedder))
+
+    tests = questions.dropna(subset=["tester_page_id"])
+    changed = tests.where(F.col("repairs") > 0)
+    before = retrieval.cosine_topk(changed, index, embedder=embedder).union(hits.join(changed, "question_id", "anti"))
+    gain = evaluation.compare_rankings(tests, {"as asked": before, "repaired": hits})
+    Table(spark, f"{output_dir}/repair_gain").replace(gain)
+    firsts = questions.join(hits.where(F.col("hit_rank") == 1), "question_id", "left")
+    repaired = firsts.select("question_id", "repaired", "repairs", *chunking.CHUNK)
+    return Table(spark, f"{output_dir}/repaired_questions").replace(repaired).read()
+
+
 @releasing_stages()
 def learn_reranker(
     spark: SparkSession,
@@ -266,8 +289,14 @@ def extract_graph(
     output_dir: str,
     extractor: Extractor = pattern_extractor,
     summariser: Summariser = keep_digest,
+    tagger_dir: str | None = None,
 ) -> DataFrame:
-    """Read typed ``relationships`` from the pages without a glossary, and write ``summaries`` of their groups."""
-    found = relationships.extract_relationships(chunking.clean_documents(read_pages(spark, input_dir)), extractor)
+    """Read typed ``relationships`` with a saved tagger or the extractor, and write ``summaries`` of their groups."""
+    documents = chunking.clean_documents(read_pages(spark, input_dir))
+    if tagger_dir:
+        tagger = EntityTagger.load(spark, Artifact(spark, tagger_dir).current())
+        found = relationships.tagged_relationships(page_lines(documents), tagger)
+    else:
+        found = relationships.extract_relationships(documents, extractor)
     found = Table(spark, f"{output_dir}/relationships").replace(found).read()
     return Table(spark, f"{output_dir}/summaries").replace(relationships.summarise_groups(found, summariser)).read()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quaymill.functions.vectors import hashed_token_counts
 from quaymill.operators.faq import answering, chunking, evaluation, retrieval
 from quaymill.operators.faq.chunking import CHUNK
-from quaymill.operators.knowledge import entities, graph, relationships
+from quaymill.operators.faq.topic_chunks import chunk_topics
+from quaymill.operators.knowledge import entities, graph
 from quaymill.plans.faq import jobs
 from quaymill.plans.faq.jobs import read_pages, read_questions
 from quaymill.sources.readers import read_table
@@ -54,6 +55,11 @@ def faq_window_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.chunk_windows(faq_clean_pages(spark, data_dir))
 
 
+def faq_topic_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current page in pieces, cut at the sentence ends where its vocabulary changes most."""
+    return chunk_topics(faq_clean_pages(spark, data_dir))
+
+
 def faq_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of a newly stored index."""
     index = jobs.build_index(spark, data_dir, scratch_folder(spark, "index"))
@@ -96,6 +102,19 @@ def faq_expand_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return expanded.select("question_id", "terms", "added")
 
 
+def faq_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question with its typos replaced by the FAQ's nearest words, and the chunk that it then finds first."""
+    return _run_on_new_index(jobs.repair_spelling, spark, data_dir)
+
+
+def faq_spelling_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit rates of the test questions as they were asked, and after their typos are repaired."""
+    folder = scratch_folder(spark, "spelling")
+    jobs.build_index(spark, data_dir, folder)
+    jobs.repair_spelling(spark, data_dir, folder, folder)
+    return Table(spark, f"{folder}/repair_gain").read()
+
+
 def faq_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best chunks for each question by BM25."""
     return retrieval.keyword_search(read_questions(spark, data_dir), _searchable_chunks(spark, data_dir))
@@ -199,13 +218,3 @@ def faq_graph_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of entities, with their size and leading members."""
     return graph.graph_summary(entity_graph(spark, data_dir))
-
-
-def entity_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed relationships that the pages state between names, found without a glossary."""
-    return relationships.extract_relationships(faq_clean_pages(spark, data_dir))
-
-
-def model_built_knowledge_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cited summary of each group of related entities, by the default extractor and summariser."""
-    return jobs.extract_graph(spark, data_dir, scratch_folder(spark, "graph"))

@@ -265,3 +265,80 @@ WITH chunks AS MATERIALIZED ({QA_CHUNKS}), passages AS MATERIALIZED (
 )
 SELECT question_id, hit_rank, page_id, kind, pair_no AS passage_no, score, passage
 FROM ({_first_five("FROM scores")}) JOIN passages USING (page_id, pair_no)"""
+
+TOPIC_CHUNKS = f"""
+WITH pages AS MATERIALIZED (
+    SELECT page_id, {tokens("text")} AS words, regexp_split_to_array(text, '[.!?\\n]') AS parts FROM ({CLEAN_PAGES})
+), ends AS (
+    SELECT DISTINCT page_id, (sum(len({tokens("part")})) OVER (PARTITION BY page_id ORDER BY part_no))::INT AS place
+    FROM (SELECT page_id, generate_subscripts(parts, 1) AS part_no, unnest(parts) AS part FROM pages)
+), sides AS (
+    SELECT page_id, place, word, count(*) FILTER (step < 20) AS earlier, count(*) FILTER (step >= 20) AS later
+    FROM (SELECT page_id, place, unnest(words[place - 19:place + 20]) AS word, unnest(range(40)) AS step
+          FROM ends JOIN pages USING (page_id) WHERE place BETWEEN 20 AND len(words) - 20)
+    GROUP BY ALL
+), gaps AS MATERIALIZED (
+    SELECT *, median(cohesion) OVER (PARTITION BY page_id) AS middle
+    FROM (SELECT page_id, place,
+                 round(sum(earlier * later) / sqrt(sum(earlier * earlier) * sum(later * later)), 9) AS cohesion
+          FROM sides GROUP BY ALL)
+), starts AS (
+    SELECT page_id, place FROM gaps own WHERE cohesion < middle AND NOT EXISTS (
+        FROM gaps other WHERE other.page_id = own.page_id AND abs(other.place - own.place) < 20
+                          AND (other.cohesion, other.place) < (own.cohesion, own.place))
+    UNION ALL SELECT page_id, 0 FROM pages WHERE len(words) > 0
+), pieces AS (
+    SELECT page_id, (row_number() OVER page - 1)::INT AS chunk_no,
+           words[place + 1:coalesce(lead(place) OVER page, len(words))] AS piece
+    FROM starts JOIN pages USING (page_id) WINDOW page AS (PARTITION BY page_id ORDER BY place)
+)
+SELECT page_id, chunk_no, len(piece)::INT AS token_count, array_to_string(piece, ' ') AS text FROM pieces"""
+
+# DuckDB counts edits in bytes, so each pair is first respelt with one byte for each of its different letters.
+_EDITS = """levenshtein(
+    array_to_string(list_transform(string_split(token, ''), lambda sign: chr(list_position(signs, sign))), ''),
+    array_to_string(list_transform(string_split(word, ''), lambda sign: chr(list_position(signs, sign))), ''))"""
+
+REPAIRED_TEXTS = rf"""
+WITH vocabulary AS MATERIALIZED (
+    SELECT org_id, word, count(*) AS frequency
+    FROM (SELECT org_id, unnest({CHUNK_TOKENS}) AS word FROM ({QA_CHUNKS})) GROUP BY ALL
+), said AS MATERIALIZED (
+    SELECT question_id, org_id, generate_subscripts(words, 1) AS place, unnest(words) AS token
+    FROM (SELECT *, {tokens("text")} AS words FROM ({QUESTIONS}))
+), typos AS (
+    SELECT org_id, token FROM said WHERE length(token) >= 4 AND NOT regexp_matches(token, '\pN')
+    EXCEPT SELECT org_id, word FROM vocabulary
+    EXCEPT SELECT org_id, unnest({tokens("term")}) FROM glossary WHERE kind = 'synonym'
+), compared AS MATERIALIZED (
+    SELECT *, list_sort(list_distinct(string_split(token || word, ''))) AS signs
+    FROM typos JOIN vocabulary USING (org_id) WHERE abs(length(token) - length(word)) <= 2
+), nearest AS (
+    SELECT org_id, token, first(word ORDER BY edits, frequency DESC, word) AS word
+    FROM (SELECT *, {_EDITS} AS edits FROM compared) WHERE edits <= if(length(token) >= 8, 2, 1) GROUP BY ALL
+)
+SELECT question_id, coalesce(string_agg(coalesce(word, token), ' ' ORDER BY place), '') AS repaired,
+       count(word)::INT AS repairs
+FROM ({QUESTIONS}) LEFT JOIN said USING (question_id, org_id) LEFT JOIN nearest USING (org_id, token)
+GROUP BY question_id"""
+
+_REWRITTEN = f"SELECT question_id, org_id, product, repaired AS text FROM ({QUESTIONS}) JOIN mended USING (question_id)"
+
+REPAIRED_QUESTIONS = f"""
+WITH mended AS MATERIALIZED ({REPAIRED_TEXTS})
+SELECT question_id, repaired, repairs, page_id, pair_no
+FROM mended LEFT JOIN ({_searches(_REWRITTEN)} FROM cosine WHERE hit_rank = 1) USING (question_id)"""
+
+REPAIR_GAIN = f"""
+WITH mended AS MATERIALIZED ({REPAIRED_TEXTS}), hits AS (
+    SELECT 'as asked' AS method, * FROM ({_searches()} FROM cosine)
+    UNION ALL SELECT 'repaired', * FROM ({_searches(_REWRITTEN)} FROM cosine)
+), found AS (
+    SELECT method, question_id, min(hit_rank) AS found_at
+    FROM (SELECT question_id, tester_page_id AS page_id, unnest(['as asked', 'repaired']) AS method
+          FROM ({QUESTIONS}) WHERE tester_page_id IS NOT NULL)
+    LEFT JOIN hits USING (method, question_id, page_id) GROUP BY ALL
+)
+SELECT method, count(*) AS questions, count(*) FILTER (found_at = 1) / count(*) AS first_hit_rate,
+       count(found_at) / count(*) AS hit_rate, avg(coalesce(1 / found_at, 0)) AS mean_reciprocal_rank
+FROM found GROUP BY method"""
