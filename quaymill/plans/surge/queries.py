@@ -62,6 +62,11 @@ def surge_operating_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.choose_operating_point(spark, data_dir, scratch_folder(spark, "threshold"))
 
 
+def surge_calibrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's inflated probabilities beside the chances that they become once corrected on later weeks."""
+    return jobs.train_and_calibrate(spark, data_dir, scratch_folder(spark, "calibration"))
+
+
 def surge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model would have done in each of the last three 28-day periods."""
     return jobs.backtest(spark, data_dir, scratch_folder(spark, "backtest"))
