@@ -81,7 +81,8 @@ def unverified_claims(sessions: DataFrame, calendar: DataFrame, glossary: DataFr
     return bookings.unionByName(facts, allowMissingColumns=True)
 
 
-def _patient_turns(sessions: DataFrame, *carried: str) -> DataFrame:
+def patient_turns(sessions: DataFrame, *carried: str) -> DataFrame:
+    """Each delivery of each turn that a patient spoke, with its ``turn_no`` in the conversation from 1."""
     return (
         patient_sessions(sessions)
         .select(*CONVERSATION, *carried, F.posexplode("turns").alias("position", "turn"))
@@ -90,15 +91,16 @@ def _patient_turns(sessions: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _warning_signs(glossary: DataFrame) -> DataFrame:
+def warning_signs(glossary: DataFrame) -> DataFrame:
+    """Each ``phrase`` that a clinic wants its staff to handle."""
     return glossary_phrases(glossary, "clinical").select("org_id", "phrase").distinct()
 
 
 def route_intents(sessions: DataFrame, glossary: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The patient turns that call for a human, the ``reason``, and whether the handoff was ``missed``."""
-    turns = _patient_turns(sessions, "escalated").withColumn("missed", ~is_true("escalated"))
+    turns = patient_turns(sessions, "escalated").withColumn("missed", ~is_true("escalated"))
     turn = (*CONVERSATION, "turn_no", "missed")
-    clinical = find_phrases(turns.select(*turn, "text"), _warning_signs(glossary))
+    clinical = find_phrases(turns.select(*turn, "text"), warning_signs(glossary))
     unsure = turns.where(F.col("confidence") < min_confidence).select(*turn)
     reason = F.when(F.count("phrase") > 0, "clinical").otherwise("low_confidence")
     return clinical.unionByName(unsure, allowMissingColumns=True).groupBy(*turn).agg(reason.alias("reason"))
@@ -124,7 +126,7 @@ def resolve_relative_dates(sessions: DataFrame) -> DataFrame:
     """
     resolved = _date_meant(F.col("phrase"), local_date("ts", F.col("zone")))
     return (
-        _patient_turns(sessions, "tz", "requested_ts")
+        patient_turns(sessions, "tz", "requested_ts")
         .withColumn("phrase", F.explode(F.slice(_relative_phrases(F.col("text")), 1, 1)))
         .withColumn("zone", known_zone(sessions.sparkSession, "tz"))
         .select(
@@ -180,8 +182,8 @@ def hallucination_audit(sessions: DataFrame, calendar: DataFrame, glossary: Data
     records = records.where(F.forall("about", F.isnotnull)).distinct()
     standing = skew_safe_join(zoned.select(*CONVERSATION, F.inline(suspicions)), records, records.columns, "left_anti")
 
-    unescalated = _patient_turns(sessions.where(~is_true("escalated"))).select(*CONVERSATION, "text")
-    clinical = find_phrases(unescalated, _warning_signs(glossary)).withColumn("failure", F.lit("unsafe_handling"))
+    unescalated = patient_turns(sessions.where(~is_true("escalated"))).select(*CONVERSATION, "text")
+    clinical = find_phrases(unescalated, warning_signs(glossary)).withColumn("failure", F.lit("unsafe_handling"))
     return (
         standing.unionByName(clinical, allowMissingColumns=True)
         .groupBy(*CONVERSATION)

@@ -1,10 +1,18 @@
 """Jobs that report on the booking bot and audit its conversations."""
 
+import datetime as dt
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quaymill.functions.dates import day_of
 from quaymill.operators.clinic import audits, conversations, offers
+from quaymill.operators.clinic.effects import Bootstrap, follow_through_effect
+from quaymill.operators.clinic.intent_guard import TURN, GuardSettings, IntentGuard, guard_report, label_turns
 from quaymill.sources.readers import read_table, read_tables
-from quaymill.sources.tables import Table
+from quaymill.sources.tables import Artifact, Table
+from quaymill.sources.workspace import releasing_stages
 
 
 def write_scorecard(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -39,3 +47,39 @@ def offer_open_slots(spark: SparkSession, input_dir: str, output_dir: str, k: in
     sessions, calendar = read_tables(spark, input_dir, "chat_sessions", "clinic_calendar")
     found = offers.offer_slots(sessions, offers.open_slots(calendar), k)
     return Table(spark, f"{output_dir}/offers").replace(found).read()
+
+
+@releasing_stages()
+def train_intent_guard(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    hold_out_from: dt.date,
+    settings: GuardSettings = GuardSettings(),
+) -> DataFrame:
+    """Save a ``guard`` learned before a date. Writes ``turn_scores``, ``flagged_turns`` and a held-out ``report``."""
+    sessions, glossary = read_tables(spark, input_dir, "chat_sessions", "glossary")
+    turns = label_turns(sessions, glossary).withColumn("held_out", day_of("started_at") >= hold_out_from)
+    saved = Artifact(spark, f"{output_dir}/guard")
+    saved.save(partial(IntentGuard.learn(turns.where(~F.col("held_out")), glossary, settings).save, spark))
+    scored = IntentGuard.load(spark, saved.current()).score(turns.select(*TURN, "org_id", "text", "listed", "held_out"))
+    scored = Table(spark, f"{output_dir}/turn_scores").replace(scored).read()
+    Table(spark, f"{output_dir}/flagged_turns").replace(scored.where("flagged").drop("listed", "held_out", "flagged"))
+    Table(spark, f"{output_dir}/report").replace(guard_report(scored.where("held_out"), glossary))
+    return scored
+
+
+def guard_turns(spark: SparkSession, input_dir: str, guard_dir: str, output_dir: str) -> DataFrame:
+    """Write the patient turns that a saved guard takes for clinical to ``flagged_turns``. It needs no glossary."""
+    turns = audits.patient_turns(read_table(spark, input_dir, "chat_sessions")).select(*TURN, "org_id", "text")
+    flagged = IntentGuard.load(spark, Artifact(spark, guard_dir).current()).score(turns).where("flagged")
+    return Table(spark, f"{output_dir}/flagged_turns").replace(flagged.drop("flagged").distinct()).read()
+
+
+@releasing_stages()
+def estimate_bot_effect(
+    spark: SparkSession, input_dir: str, output_dir: str, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """Estimate how the bot changes no-shows and cancellations within a clinic and month. Writes ``bot_effect``."""
+    effect = follow_through_effect(read_table(spark, input_dir, "clinic_calendar"), bootstrap)
+    return Table(spark, f"{output_dir}/bot_effect").replace(effect).read()

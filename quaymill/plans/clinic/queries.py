@@ -1,12 +1,17 @@
 """Queries on the booking bot's logs and the clinics' calendars. Scripted tests count only in ``regression_diff``."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymill.operators.clinic import audits, bookings, conversations
 from quaymill.plans.clinic import jobs
 from quaymill.sources.readers import read_table, read_tables
+from quaymill.sources.tables import Table
 from quaymill.sources.workspace import scratch_folder
 
+GUARD_TESTED_FROM = dt.date(2025, 6, 1)
+
 
 def chatbot_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task success, containment, handoff quality, safety and satisfaction per clinic and month."""
@@ -46,6 +51,11 @@ def follow_through_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.follow_through_rates(read_table(spark, data_dir, "clinic_calendar"))
 
 
+def bot_follow_through_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the bot changes those rates within the same clinic and month, with a 95% interval."""
+    return jobs.estimate_bot_effect(spark, data_dir, scratch_folder(spark, "effect"))
+
+
 def regression_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scripted test conversations of each bot release against those of the release before."""
     return conversations.regression_diff(read_table(spark, data_dir, "chat_sessions"))
@@ -68,6 +78,18 @@ def route_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     return turns.select("conv_id", "turn_no", "org_id", "reason", "missed")
 
 
+def clinical_intent_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient turn's score by a guard learned before June 2025, and whether it is flagged for staff."""
+    return jobs.train_intent_guard(spark, data_dir, scratch_folder(spark, "guard"), GUARD_TESTED_FROM).drop("text")
+
+
+def clinical_guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What that guard flags since: listed turns, those that only another clinic's list knows, and all others."""
+    folder = scratch_folder(spark, "guard")
+    jobs.train_intent_guard(spark, data_dir, folder, GUARD_TESTED_FROM)
+    return Table(spark, f"{folder}/report").read()
+
+
 def resolve_relative_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients' relative dates, resolved in their own time zone, beside the date that the bot noted."""
     return audits.resolve_relative_dates(read_table(spark, data_dir, "chat_sessions")).drop("org_id", "bot_release")

@@ -178,3 +178,19 @@ SELECT conv_id,
        ))::INT AS offer_rank,
        org_id, slot_id, slot_start
 FROM candidates QUALIFY offer_rank <= 3"""
+
+# The estimate alone; its interval comes from random draws.
+FOLLOW_THROUGH_EFFECT = """
+WITH settled AS (
+    SELECT org_id, date_trunc('month', start_ts) AS month_start, coalesce(channel = 'bot', false) AS via_bot,
+           status AS outcome, unnest(['no_show', 'cancelled']) AS lapse
+    FROM (SELECT DISTINCT * FROM clinic_calendar)
+    WHERE booking_id IS NOT NULL AND status IN ('attended', 'no_show', 'cancelled')
+), strata AS (
+    SELECT lapse, count(*) FILTER (via_bot) AS bot, count(*) FILTER (NOT via_bot) AS other,
+           avg((outcome = lapse)::INT) FILTER (via_bot) - avg((outcome = lapse)::INT) FILTER (NOT via_bot) AS difference
+    FROM settled GROUP BY lapse, org_id, month_start
+)
+SELECT lapse AS status, count(*) AS strata, sum(bot)::BIGINT AS bot_bookings, sum(other)::BIGINT AS other_bookings,
+       sum(difference * bot * other / (bot + other)) / sum(bot * other / (bot + other)) AS effect
+FROM strata WHERE bot > 0 AND other > 0 GROUP BY lapse"""
