@@ -31,14 +31,14 @@ def approximate_neighbours(
     """For each vector, ``k`` others with a high cosine, which is their exact ``score``.
 
     Each of several random layouts divides the sphere into cells of about ``cell_rows`` vectors, and a vector is
-    compared only with its cell mates. By default there is one more layout for each doubling of the store; on up to
-    two million random vectors, that kept the scores above 90% of the best possible. A cell that draws a crowd is
-    compared in full, over several tasks. The rare vector with under ``k`` mates tries again in far larger cells.
+    compared only with its cell mates. By default there are two more layouts for each doubling of the store. A cell
+    that draws a crowd is compared in full, over several tasks. The rare vector with under ``k`` mates tries again in
+    far larger cells.
     """
     total, asking, settled = vectors.count(), vectors, []
     while True:
         wanted = math.ceil(total / cell_rows)
-        cells = _cells(F.col("embedding"), wanted, layouts or wanted.bit_length() + 2, seed)
+        cells = _cells(F.col("embedding"), wanted, layouts or 2 * wanted.bit_length() + 2, seed)
         found = checkpointed(_closest(_search_cells(asking, vectors, cells, k), k))
         asking = asking.join(found.where(F.col("hit_rank") == k), "vec_id", "left_anti")
         if wanted <= 1 or asking.isEmpty():

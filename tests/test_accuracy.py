@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from quaymill.plans.clinic import queries as clinic
 from quaymill.plans.content import queries as content
 from quaymill.plans.content.sql import NEAR_DUPLICATES
 from quaymill.plans.faq import queries as faq
 from quaymill.plans.faq.sql import ENTITIES, HYBRID_HITS, QUESTIONS
+from quaymill.plans.knowledge import queries as knowledge
 from quaymill.plans.surge import queries as surge
 from quaymill.plans.surge.sql import RULE_OF_THUMB_SCORES, SPLIT_FEATURES
 from tests.support import assert_same_rows, data_dir, ranking_quality, run_sql
@@ -59,15 +61,22 @@ def test_the_learned_reranker_beats_the_order_it_is_given(spark, large):
 
 
 def test_neighbours_are_nearly_the_nearest_and_repeatable(spark, large):
-    vectors = np.stack(run_sql("SELECT embedding FROM embeddings", large)["embedding"].to_numpy())
+    vectors = np.stack(run_sql("FROM embeddings ORDER BY vec_id", large)["embedding"].to_numpy())
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     found = faq.dense_vector_search_approx(spark, large).toArrow()
     assert found["score"].to_numpy().sum() > 0.9 * np.sort(vectors @ vectors.T)[:, -6:-1].sum()
+    nearest = np.argsort(vectors @ vectors.T)[found["vec_id"].to_numpy(), -6:-1]
+    assert (nearest == found["neighbour_id"].to_numpy()[:, None]).sum() > 0.9 * 5 * len(vectors)
     assert_same_rows(faq.dense_vector_search_approx(spark, large), found)
 
 
-def test_extraction_finds_the_glossarys_entities_without_reading_it(spark, large):
+def test_extraction_finds_an_organisations_entities_without_reading_its_glossary(spark, large):
     known = set(run_sql(ENTITIES, large).to_pandas().itertuples(index=False, name=None))
-    rows = faq.entity_relationships(spark, large).collect()
+    rows = knowledge.entity_relationships(spark, large).collect()
     found = {(row.org_id, name) for row in rows for name in (row.subject, row.object)}
     assert len(found & known) > 0.9 * max(len(found), len(known))
+
+
+def test_the_guard_flags_what_only_other_clinics_list_and_little_else(spark, large):
+    flagged = dict(clinic.clinical_guard_report(spark, large).select("wording", "flagged_share").collect())
+    assert flagged["own list"] > 0.95 and flagged["another list"] > 0.9 and flagged["no list"] < 0.01
