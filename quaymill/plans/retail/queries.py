@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.functions.retail import severity_factor
-from quaymill.operators.retail import alerts, episodes, exposure, features, sales
+from quaymill.operators.retail import alerts, episodes, exposure, features, leakage, sales
 from quaymill.operators.retail.timeseries import SERIES_DAY, order_series
 from quaymill.plans.retail import jobs
 from quaymill.sources.readers import read_table, read_tables
@@ -39,6 +39,11 @@ def sales_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*SERIES_DAY, *columns)
 
 
+def surge_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose sales inputs rest on rows that were loaded only later, with the values really known then."""
+    return leakage.leakage_audit(read_table(spark, data_dir, "daily_sales"))
+
+
 def surge_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the seven days after each day sell over 50% more than normal."""
     return features.surge_labels(read_table(spark, data_dir, "daily_sales"))

@@ -210,3 +210,23 @@ FROM stocked e LEFT JOIN ({STORE_EVENT_DISTANCES}) d
   ON e.store_id = d.store_id AND distance_km < 400 AND event_start_date <= event_end_date
  AND event_start_date <= last_date + 7 AND event_end_date >= first_date + 1
 QUALIFY row_number() OVER (PARTITION BY e.store_id, sku_id, first_date ORDER BY distance_km, event_id) = 1"""
+
+LEAKED_INPUTS = f"""
+WITH days AS MATERIALIZED ({SALES_HISTORY}), pairs AS (
+    SELECT today.store_id, today.sku_id, today.date, today.trend, today.date - earlier.date AS back,
+           earlier.units_sold AS final_units,
+           if(count(loaded_at) = 0, 0, first(loads.units_sold ORDER BY loaded_at DESC)) AS known
+    FROM days today
+    JOIN days earlier ON today.store_id = earlier.store_id AND today.sku_id = earlier.sku_id
+                     AND today.date - earlier.date BETWEEN 1 AND 28
+    LEFT JOIN daily_sales loads ON loads.store_id = earlier.store_id AND loads.sku_id = earlier.sku_id
+                               AND loads.date = earlier.date AND loaded_at::DATE <= today.date
+    GROUP BY ALL
+), inputs AS (
+    SELECT store_id, sku_id, date, (count(*) FILTER (known IS DISTINCT FROM final_units))::INT AS revised_days,
+           CASE WHEN count(known) >= 14 THEN median(known::DOUBLE) END AS known_baseline,
+           CASE WHEN count(known) FILTER (back <= 7) = 7 THEN avg(known) FILTER (back <= 7) END AS known_mean, trend
+    FROM pairs GROUP BY ALL
+)
+SELECT * EXCLUDE (trend), known_mean / (known_baseline + 1e-6) AS known_trend, trend AS final_trend
+FROM inputs WHERE revised_days > 0"""
