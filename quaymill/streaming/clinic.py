@@ -11,7 +11,7 @@ from quaymill.operators.clinic.conversations import conversation_outcomes, daily
 from quaymill.sources.readers import stream_table
 from quaymill.sources.tables import Table
 from quaymill.sources.workspace import checkpointed, scratch_folder
-from quaymill.streaming.runner import DailyLedger, drain_batches
+from quaymill.streaming.runner import DailyLedger, drain_batches, merge_rows
 
 
 def update_metrics(sessions: DataFrame, output_dir: str) -> None:
@@ -33,7 +33,7 @@ def update_collisions(calendar: DataFrame, output_dir: str) -> None:
     else:
         counts = collision_counts(bookings.append(arrived).read())
     collisions = Table(spark, f"{output_dir}/collisions", partition_by="month_start")
-    collisions.upsert(checkpointed(counts.withColumn("month_start", month_start("start_ts"))), BOOKING)
+    merge_rows(collisions, checkpointed(counts.withColumn("month_start", month_start("start_ts"))), BOOKING)
 
 
 def _during(bookings: DataFrame, others: DataFrame) -> DataFrame:

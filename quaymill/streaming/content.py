@@ -4,6 +4,7 @@ import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
 from quaymill.operators.content import publishing
@@ -11,9 +12,17 @@ from quaymill.operators.content.publishing import Host, Writer, placeholder_writ
 from quaymill.plans.content.jobs import Publisher
 from quaymill.plans.content.queries import RUN_DATE
 from quaymill.sources.readers import stream_table
-from quaymill.sources.tables import in_range_of
+from quaymill.sources.tables import Table, in_range_of
 from quaymill.sources.workspace import scratch_folder
-from quaymill.streaming.runner import drain_batches
+from quaymill.streaming.runner import drain_batches, merge_rows
+
+SECTION_ROWS = 2**20
+
+
+def _merge_by_section(table: Table, rows: DataFrame) -> None:
+    """Merge sheet rows into a table that is partitioned into sections of consecutive rows."""
+    sectioned = rows.withColumn("section", F.expr(f"row_index DIV {SECTION_ROWS}"))
+    merge_rows(Table(table.spark, table.path, partition_by="section"), sectioned, ["row_index"])
 
 
 def publish_batch(rows: DataFrame, publisher: Publisher, run_date: dt.date) -> None:
@@ -24,8 +33,8 @@ def publish_batch(rows: DataFrame, publisher: Publisher, run_date: dt.date) -> N
     linked = publishing.write_back_links(rows, outcomes, run_date).drop("changed")
     run_together(
         rows.sparkSession,
-        lambda: publisher.sheet.upsert(linked, ["row_index"]),
-        lambda: publisher.errors.upsert(publishing.error_ledger(outcomes), ["row_index"]),
+        lambda: _merge_by_section(publisher.sheet, linked),
+        lambda: _merge_by_section(publisher.errors, publishing.error_ledger(outcomes)),
     )
 
 

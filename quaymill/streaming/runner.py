@@ -1,23 +1,45 @@
 """Running a file stream until no input remains.
 
-No row is ever too late, so a state store could never forget anything. These jobs keep what they remember in stored
+Where no row may be too late, a state store could never forget anything. Such jobs keep what they remember in stored
 tables instead, and a batch reads only the part that it touches. Every batch handler gives the same tables when it is
 repeated, also after stopping halfway, which together with Spark's saved progress makes the results exactly-once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quaymill.functions.dates import is_one_of, month_start, months_of
 from quaymill.sources.tables import Table, distinct_dates
 from quaymill.sources.workspace import releasing_stages
 
 
+def _start(writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start()
+
+
 def drain(writer: DataStreamWriter, output_dir: str) -> None:
     """Process all files that arrived since the last run with this output folder, then stop."""
-    writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start().awaitTermination()
+    _start(writer, output_dir).awaitTermination()
+
+
+def drain_counting_late_rows(writer: DataStreamWriter, output_dir: str) -> dict[int, int]:
+    """``drain`` a stream that has a watermark, and return by batch how many rows arrived behind it."""
+    query, late, has_ended = _start(writer, output_dir), {}, False
+    while not has_ended:
+        # Spark remembers only the latest batches, so a long run is asked as it goes.
+        has_ended = query.awaitTermination(timeout=5)
+        for batch in query.recentProgress:
+            late[batch.batchId] = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+    return late
+
+
+def merge_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Put ``rows`` in the place of stored ones with equal ``keys``, rewriting only the partitions that they fall in."""
+    touched = [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+    others = table.read_or_empty(rows, touched).join(rows, list(keys), "left_anti")
+    table.replace_partitions(rows.unionByName(others))
 
 
 def drain_batches(stream: DataFrame, handle: Callable[[DataFrame], None], output_dir: str) -> None:

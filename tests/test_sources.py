@@ -11,6 +11,7 @@ from quaymill.sources.readers import load_table, read_table, stream_table
 from quaymill.sources.schemas import SchemaError
 from quaymill.sources.sheet import read_sheet_csv, write_sheet_csv
 from quaymill.sources.tables import Table
+from quaymill.streaming.runner import merge_rows
 from tests.awkward_rows import TOPICS
 from tests.rows import day, sale, sku, topic
 from tests.support import assert_same_rows, frame, stopping_before_commit_of, tuples
@@ -104,19 +105,23 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert table.read([day(2)]).count() == 0
 
 
-def test_upsert_inserts_and_replaces(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+def test_merged_rows_are_inserted_or_replace_those_with_their_key(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="date")
     for rows in ([(0, "a")], [(1, "b")], [(0, "A"), (2, "c")]):
-        table.upsert(dated(spark, *rows), ["date"])
+        merge_rows(table, dated(spark, *rows), ["date"])
     assert tuples(table.read()) == [(day(0), "A"), (day(1), "b"), (day(2), "c")]
 
 
-def test_an_upsert_rewrites_only_the_writes_that_hold_its_keys(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).append(dated(spark, (0, "a"), (5, "f")))
-    first_files = table.read().inputFiles()
-    table.append(dated(spark, (1, "b"), (2, "c"))).upsert(dated(spark, (1, "B")), ["date"])
-    assert tuples(table.upsert(dated(spark), ["date"]).read(), "name") == [("B",), ("a",), ("c",), ("f",)]
-    assert set(first_files) < set(table.read().inputFiles()) and len(table.unused_folders()) == 1
+def test_a_merge_rewrites_only_the_partitions_of_its_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="month")
+
+    def merge(*rows):
+        merge_rows(table, dated(spark, *rows).withColumn("month", F.month("date")), ["date"])
+        return set(table.read().inputFiles())
+
+    january = merge((0, "a"), (5, "f"))
+    merge((40, "b"), (41, "c"))
+    assert january < merge((40, "B")) == merge() and tuples(table.read(), "name") == [("B",), ("a",), ("c",), ("f",)]
 
 
 def test_a_plain_read_fails_instead_of_doubling_rows(spark, tmp_path):
