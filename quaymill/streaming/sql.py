@@ -32,3 +32,15 @@ SELECT slot_id, booking_id, resource_id, count(*) AS collisions, min(overlap_sta
 FROM (SELECT *, unnest([slot_a, slot_b]) AS slot_id, unnest([booking_a, booking_b]) AS booking_id
       FROM ({DOUBLE_BOOKINGS}))
 GROUP BY ALL"""
+
+ACTIVE_SESSIONS = f"""
+WITH said AS (
+    SELECT conv_id, org_id, turn.role, turn.ts,
+           coalesce(turn.ts - lag(turn.ts) OVER (PARTITION BY conv_id ORDER BY turn.ts) > INTERVAL 300 SECONDS, true)
+               AS after_silence
+    FROM (SELECT conv_id, org_id, unnest(turns) AS turn FROM ({PATIENT_CHATS})) WHERE turn.ts IS NOT NULL
+)
+SELECT conv_id, min(ts) AS session_start, max(ts) AS session_end, org_id, count(*) AS turn_count,
+       count(*) FILTER (role = 'user') AS user_turns, count(*) FILTER (role = 'staff') > 0 AS staff_joined
+FROM (SELECT *, sum(after_silence::INT) OVER (PARTITION BY conv_id ORDER BY ts) AS session_no FROM said)
+GROUP BY conv_id, org_id, session_no"""

@@ -11,8 +11,8 @@ from quaymill.plans.content.sql import ERROR_LEDGER, PUBLISHED_SHEET
 from quaymill.plans.faq.jobs import build_index
 from quaymill.plans.faq.sql import ANSWERS
 from quaymill.sources.tables import Table
-from quaymill.streaming import clinic, content, faq, retail, sql
-from tests.rows import day, sale, series
+from quaymill.streaming import activity, clinic, content, faq, retail, sql
+from tests.rows import at, chat, day, sale, series, turn
 from tests.support import assert_same_rows, run_sql, stopping_before_commit_of, tuples, write_inputs
 
 
@@ -88,3 +88,39 @@ def test_chat_metrics(spark, replay, assert_stored):
 def test_collisions(spark, replay, assert_stored):
     replay(partial(clinic.watch_calendar, spark), "clinic_calendar", stop_before="collisions")
     assert_stored("collisions", sql.COLLISION_COUNTS)
+
+
+def test_sessions(spark, replay, assert_stored):
+    replay(partial(activity.track_activity, spark), "chat_sessions", stop_before="sessions")
+    assert_stored("sessions", sql.ACTIVE_SESSIONS)
+
+
+def delivery(conv_id, seconds_by_position):
+    """Some turns of a made-up conversation, in which the patient has the even positions and staff the odd ones."""
+    turns = [None] * (max(seconds_by_position) + 1)
+    for position, seconds in seconds_by_position.items():
+        turns[position] = turn("made up", at(seconds=seconds), ("user", "staff")[position % 2])
+    return chat(conv_id, turns=turns)
+
+
+def test_a_late_turn_joins_two_sessions_and_only_over_five_minutes_part_them(spark, tmp_path):
+    def sessions_after(*rows):
+        activity.track_activity(spark, write_inputs(tmp_path / "in", chat_sessions=rows), str(tmp_path))
+        return tuples(Table(spark, f"{tmp_path}/sessions").read(), "session_start", "turn_count", "staff_joined")
+
+    apart = [(at(seconds=0), 2, True), (at(seconds=600.000001), 1, False)]
+    assert sessions_after(delivery(1, {0: 0, 1: 300}), delivery(1, {1: 300, 4: 600.000001})) == apart
+    assert sessions_after(delivery(1, {0: 0, 2: 400})) == [(at(seconds=0), 4, True)]
+
+
+def test_sessions_are_announced_once_across_restarts_and_late_turns_are_counted(spark, tmp_path):
+    def run(*rows):
+        folder = write_inputs(tmp_path / "in", chat_sessions=rows)
+        late = activity.announce_sessions(spark, folder, str(tmp_path), lateness="10 minutes")
+        closed = tuples(spark.read.parquet(f"{tmp_path}/closed_sessions"), "conv_id", "session_end", "turn_count")
+        return closed, sum(row.late_turns for row in late.collect())
+
+    assert run(delivery(1, {0: 0, 2: 500})) == ([], 0)
+    whole = (1, at(seconds=500), 3)
+    assert run(delivery(1, {0: 0, 1: 250}), delivery(2, {0: 5000})) == ([whole], 0)
+    assert run(delivery(1, {3: 510, 4: 520}), delivery(3, {0: 9000})) == ([whole, (2, at(seconds=5000), 1)], 2)
