@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 from quaymill.plans.clinic import jobs as clinic
 from quaymill.plans.content import jobs as content
 from quaymill.plans.faq import jobs as faq
+from quaymill.plans.knowledge import jobs as knowledge
 from quaymill.plans.retail import jobs as retail
 from quaymill.plans.surge import jobs as surge
+from quaymill.plans.vectors import jobs as vectors
 from quaymill.session import build_session
+from quaymill.streaming.activity import announce_sessions, track_activity
 from quaymill.streaming.clinic import monitor_chatbot, watch_calendar
 from quaymill.streaming.content import publish_arriving_topics
 from quaymill.streaming.faq import answer_arriving_questions
@@ -32,6 +35,7 @@ JOBS = (
     surge.prepare_training_tables,
     surge.train_and_evaluate,
     surge.choose_operating_point,
+    surge.train_and_calibrate,
     surge.backtest,
     surge.train_for_forecasting,
     surge.forecast,
@@ -50,22 +54,36 @@ JOBS = (
     faq.answer_questions,
     faq.answer_with_refinements,
     faq.evaluate_answers,
+    faq.repair_spelling,
     faq.learn_reranker,
     faq.find_neighbours,
     faq.build_graph,
     faq.answer_from_graph,
     faq.extract_graph,
+    knowledge.train_entity_tagger,
+    knowledge.validate_entity_tagger,
+    knowledge.tag_entities,
+    knowledge.divide_graph,
+    knowledge.search_graph,
+    vectors.train_vector_index,
+    vectors.measure_vector_index,
+    vectors.search_vector_index,
     clinic.write_scorecard,
     clinic.audit_conversations,
     clinic.check_slots,
     clinic.audit_readbacks,
     clinic.offer_open_slots,
+    clinic.train_intent_guard,
+    clinic.guard_turns,
+    clinic.estimate_bot_effect,
     track_surges,
     notify_stores,
     publish_arriving_topics,
     answer_arriving_questions,
     monitor_chatbot,
     watch_calendar,
+    track_activity,
+    announce_sessions,
 )
 
 
