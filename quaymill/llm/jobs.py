@@ -142,7 +142,7 @@ def import_warc(spark: SparkSession, input_dir: str, archive_dir: str) -> None:
 
 @releasing_stages()
 def export_warc(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Rebuild the records of the web archive in the input folder as files under ``warc``, and list their ``offsets``."""
+    """Rebuild the records of the archive in the input folder as files under ``warc``, and list their ``offsets``."""
     return write(write_warc_files(WebArchive(spark, input_dir).records(), f"{output_dir}/warc"), output_dir, "offsets")
 
 

@@ -76,7 +76,7 @@ class SlotArrays:
         return nodes.withColumns(places).drop("position")
 
     def pack(self, nodes: DataFrame) -> DataFrame:
-        """A row per block with its ``slots`` and ``top``, from rows of ``group``, ``width``, ``position`` and ``node``."""
+        """Each block's ``slots`` and ``top``, from rows of ``group``, ``width``, ``position`` and ``node``."""
 
         def fill(block: pa.Table) -> pa.Table:
             slots = np.empty((len(block), NODE_BYTES), np.uint8)

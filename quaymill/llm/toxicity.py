@@ -39,9 +39,9 @@ NEGLIGIBLE_WEIGHT = 1e-9
 class TrainingSettings:
     """How a model is fitted, and the bounds of the labelled sample that it is fitted on.
 
-    The sample has at most ``max_labelled`` documents. Spark finds its cues: all that are markedly more frequent in toxic
-    documents, by a G statistic of ``min_evidence`` or more. The submitting process then fits their weights, on fewer
-    documents if they hold over ``max_occurrences`` occurrences of cues.
+    The sample has at most ``max_labelled`` documents. Spark finds its cues: all that are markedly more frequent in
+    toxic documents, by a G statistic of ``min_evidence`` or more. The submitting process then fits their weights, on
+    fewer documents if they hold over ``max_occurrences`` occurrences of cues.
 
     A toxic label counts ``toxic_weight`` times, which puts even odds near ``REJECT_FROM``. Labels are taken to be a
     little unreliable: a document without a cue is called toxic at the rate ``unexplained``, and one that offends is
@@ -202,7 +202,8 @@ class Bags(NamedTuple):
         chances = np.where(self.toxic, 1 - called_clean, called_clean)
         signed_weights = np.where(self.toxic, -settings.toxic_weight, 1.0)
         by_hazard = signed_weights * harmless / chances
-        return -np.abs(signed_weights) @ np.log(chances), np.bincount(self.cues, by_hazard[self.documents], len(weights))
+        by_cue = np.bincount(self.cues, by_hazard[self.documents], len(weights))
+        return -np.abs(signed_weights) @ np.log(chances), by_cue
 
 
 def fit_noisy_or(bags: Bags, evidence: np.ndarray, settings: TrainingSettings) -> np.ndarray:

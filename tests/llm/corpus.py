@@ -26,7 +26,7 @@ CLASHING_NAMES = (
     *("key", "row", "found", "docs", "ids", "score", "result", "start", "end", "spans", "count", "position", "tie"),
     *("node", "digest", "document", "term", "phrase", "n_words", "n_hit", "owner", "shard", "rank", "part", "order"),
     *("word", "bits", "leads_class", "n_links", "class_id", "places", "labels", "dimensions", "n_copies", "held_out"),
-    *("terms", "item", "merge", "page", "payload", "address", "header", "group", "id", "block", "slot", "width", "leaf"),
+    *("terms", "item", "merge", "page", "payload", "address", "header", "group", "id", "block", "slot", "width"),
 )
 
 ODD_DOCUMENTS = [

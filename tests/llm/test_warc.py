@@ -56,7 +56,7 @@ def record_bytes(archive):
 
 def test_records_read_back_as_by_comparing_all_pages(spark, tmp_path):
     draw = random.Random(2)
-    pages = [(number, "http://example.org/", draw.choice("abcdef") * draw.choice([5, 2000])) for number in range(30, 90)]
+    pages = [(number, "http://a.example/", draw.choice("abcdef") * draw.choice([5, 2000])) for number in range(30, 90)]
     pages += PAGES + PAGES[:4]
     assert tuples(queries.archived_pages(spark, write_tables(tmp_path, pages=pages))) == in_order(brute_force(pages))
 
