@@ -137,11 +137,15 @@ def _token_examples(labelled: DataFrame) -> DataFrame:
     def example(features: Column, at: Column) -> Column:
         return F.struct(F.array_append(features, _after(tag_at(at - 1))).alias("features"), tag_at(at).alias("label"))
 
-    def with_stray_capitals(word: Column, at: Column) -> Column:
-        is_drawn = F.pmod(F.hash("page_id", "line_no", at), F.lit(STRAY_CAPITAL_ONE_IN)) == 0
-        return F.when(is_drawn & (tag_at(at) == OUTSIDE), F.initcap(word)).otherwise(word)
+    def with_stray_capitals(words: Column) -> Column:
+        def respelt(word: Column, at: Column) -> Column:
+            is_drawn = F.pmod(F.hash("page_id", "line_no").cast("long") + at, F.lit(STRAY_CAPITAL_ONE_IN)) == 0
+            is_alone = ~F.concat_ws(" ", F.get(words, at - 1), F.get(words, at + 1)).rlike(r"\p{Lu}")
+            return F.when(is_drawn & is_alone & (tag_at(at) == OUTSIDE), F.initcap(word)).otherwise(word)
 
-    features = _features(F.transform(written_tokens("text"), with_stray_capitals))
+        return F.transform(words, respelt)
+
+    features = _features(let(written_tokens("text"), with_stray_capitals))
     return labelled.select(F.inline(F.transform(features, example)), F.lit(1.0).alias("weight"))
 
 
@@ -182,11 +186,21 @@ def _named_spans(lines: DataFrame) -> DataFrame:
 
 
 def _type_rules(labelled: DataFrame) -> DataFrame:
-    """For each ``pattern``, the commonest type of the distinct names that fit it, and that type's smoothed share."""
-    names = _named_spans(labelled).select("entity", "entity_type", F.explode("patterns").alias("pattern")).distinct()
-    commonest = F.max(F.struct("count", "entity_type"))["entity_type"].alias("entity_type")
-    reliability = (F.max("count") / (F.sum("count") + 2)).alias("reliability")
-    return names.groupBy("pattern", "entity_type").count().groupBy("pattern").agg(commonest, reliability)
+    """A decision list of each ``pattern`` with its ``reliability`` and ``entity_type``.
+
+    Reliability is a cautious share of the commonest type among the distinct names that fit the pattern. A rule is used
+    only where no surer one fits, so its type is the commonest among the names that it is left with.
+    """
+    names = _named_spans(labelled).select("entity", "entity_type", F.explode("patterns").alias("pattern"))
+    names = materialized(names.distinct())
+    commonest = F.max(F.struct("count", "entity_type"))["entity_type"]
+    reliability = ((F.max("count") - 1) / (F.sum("count") + 10)).alias("reliability")
+    rules = names.groupBy("pattern", "entity_type").count().groupBy("pattern").agg(commonest.alias("any"), reliability)
+    surest = F.max(F.struct("reliability", "pattern"))["pattern"].alias("pattern")
+    decided = names.join(rules, "pattern").groupBy("entity", "entity_type").agg(surest)
+    own = decided.groupBy("pattern", "entity_type").count().groupBy("pattern").agg(commonest.alias("own"))
+    entity_type = F.coalesce("own", "any").alias("entity_type")
+    return rules.join(own, "pattern", "left").select("pattern", "reliability", entity_type)
 
 
 @dataclass(frozen=True)
@@ -235,7 +249,7 @@ class EntityTagger:
     def typed(self, tagged: DataFrame) -> DataFrame:
         """The ``mentions`` of lines that already have their ``spans``."""
         fitting = _named_spans(tagged).withColumn("pattern", F.explode("patterns"))
-        surest = F.max(F.struct("reliability", "entity_type"))["entity_type"].alias("entity_type")
+        surest = F.max(F.struct("reliability", "pattern", "entity_type"))["entity_type"].alias("entity_type")
         return fitting.join(self.type_rules, "pattern").groupBy(*LINE, *SPAN, "entity").agg(surest)
 
     def save(self, path: str) -> None:
