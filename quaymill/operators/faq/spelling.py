@@ -45,13 +45,17 @@ def nearest_words(typos: DataFrame, vocabulary: DataFrame) -> DataFrame:
     lengths = typos.select("org_id", F.explode(F.sequence(length - reach, length + reach)).alias("length")).distinct()
     in_reach = skew_safe_join(vocabulary.withColumn("length", length), lengths, ["org_id", "length"], "left_semi")
     index = _under_deletions(in_reach).withColumnRenamed("word", "repair")
+    merit = F.struct("edits", -F.col("frequency"), "repair")
     return (
         _under_deletions(typos)
         .join(index, ["org_id", "variant"])
+        .where(F.abs(length - F.col("length")) <= reach)
+        .select(*WORD, "repair", "frequency")
+        .distinct()
         .withColumn("edits", F.levenshtein("word", "repair", 2))
-        .where(F.col("edits").between(0, reach))
         .groupBy(*WORD)
-        .agg(F.min(F.struct("edits", -F.col("frequency"), "repair"))["repair"].alias("repair"))
+        .agg(F.min(F.when(F.col("edits").between(0, reach), merit))["repair"].alias("repair"))
+        .dropna()
     )
 
 

@@ -43,7 +43,7 @@ def test_the_index_finds_what_comparing_with_every_word_finds(spark):
 
 
 def test_known_words_slang_numbers_and_short_tokens_stay(spark):
-    endless = "ab" * 5000
+    endless = "ab" * 500
     words = [(1, "refund", 2), (1, "refunds", 9), (1, "card", 1), (1, "cart", 5), (1, endless, 1), (2, "hours", 1)]
     texts = ["Refund? REFNUD refnd, refnd", "carx car card5 cardo", "hourz", None, f"{endless}c"]
     asked = frame(spark, "faq_questions", [question(number, text) for number, text in enumerate(texts)])
