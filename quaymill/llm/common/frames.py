@@ -4,10 +4,14 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaymill.operators.common.ordered import Sweep
+from quaymill.sources.files import file_size
 from quaymill.sources.workspace import materialized, releasing_stages
 
 # Nothing reads the shuffle files of a stored step again, and executors keep the memory of their largest Arrow batch.
@@ -16,6 +20,7 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 MAX_BROADCAST_ROWS = 1_000_000
+ONE_TASK_BYTES = 2**21
 
 
 def row_key() -> Column:
@@ -60,6 +65,26 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
+def _fits_one_task(df: DataFrame) -> bool:
+    sizes = (file_size(df.sparkSession, unquote(path)) for path in df.inputFiles())
+    return all(total <= ONE_TASK_BYTES for total in accumulate(sizes))
+
+
+def stored_summary(df: DataFrame) -> DataFrame:
+    """As ``stored``, but in one partition if its files turn out to be tiny, so that grouping it needs no shuffle."""
+    df = stored(df)
+    return df.coalesce(1) if _fits_one_task(df) else df
+
+
+def with_total_before(df: DataFrame, order: str, count: Column, name: str) -> DataFrame:
+    """Stored rows with the sum of ``count`` over those before them in an ``order`` without ties."""
+    if _fits_one_task(df):
+        return df.coalesce(1).withColumn(name, F.sum(count).over(Window.orderBy(order)) - count)
+    sweep = Sweep(df, order)
+    sweep.add_running_totals(**{name: count})
+    return sweep.rows.withColumn(name, F.col(name) - count)
+
+
 def sift(rows: DataFrame, value: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``value`` may be in the one column of ``wanted``, and those whose value surely is not.
 

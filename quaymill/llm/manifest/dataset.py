@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymill.llm.common.frames import step_settings, stored
+from quaymill.llm.common.frames import step_settings, stored, stored_summary, with_total_before
 from quaymill.llm.manifest.ranks import RankIndex
 from quaymill.llm.manifest.trees import BLOCK, PROOF_COLUMNS, PROOF_FIELDS, SlotArrays
 from quaymill.operators.common.joins import before_fan_out
-from quaymill.operators.common.ordered import Sweep
 from quaymill.sources import files
 from quaymill.sources.workspace import releasing_stages
 
@@ -73,13 +72,12 @@ class Manifest:
         arrays, attempt = SlotArrays(layout.block_levels), uuid.uuid4().hex
         leaves = stored(layout.leaves(docs).groupBy("group", "id").agg(F.min("node").alias("node")))
         index = RankIndex.build(leaves)
-        sizes = stored(index.group_sizes().withColumnRenamed("size", "width"))
+        sizes = stored_summary(index.group_sizes().withColumnRenamed("size", "width"))
         n_leaves, widest, n_groups = sizes.agg(F.sum("width"), F.max("width"), F.count("*")).first()
         tiers = _reduce(arrays, index.rank(leaves).join(sizes, "group"), widest or 0)
 
-        subroots = Sweep(tiers[-1].select("group", F.col("top").alias("node")), "group")
-        subroots.add_running_totals(position=F.lit(1))
-        subroots = stored(subroots.rows.withColumn("position", F.col("position") - 1))
+        subroots = tiers[-1].select("group", F.col("top").alias("node"))
+        subroots = stored_summary(with_total_before(subroots, "group", F.lit(1), "position"))
         in_one_tree = subroots.withColumns({"group": _group(F.lit(None)), "width": F.lit(n_groups).cast("long")})
         crown = _reduce(arrays, in_one_tree, n_groups)
         root = crown[-1].select("top").first()
@@ -134,9 +132,9 @@ class Manifest:
 
 def _reduce(arrays: SlotArrays, nodes: DataFrame, widest: int) -> list[DataFrame]:
     """The stored blocks of each tier, up to the one in which every group has a single block."""
-    tiers = [stored(arrays.pack(nodes))]
+    tiers = [stored_summary(arrays.pack(nodes))]
     while widest > 2 ** (arrays.levels * len(tiers)):
-        tiers.append(stored(arrays.pack(arrays.next_tier(tiers[-1]))))
+        tiers.append(stored_summary(arrays.pack(arrays.next_tier(tiers[-1]))))
     return tiers
 
 

@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymill.llm.common.frames import keeps_only_result, stored
+from quaymill.llm.common.frames import keeps_only_result, stored, with_total_before
 from quaymill.operators.common.joins import skew_safe_join
-from quaymill.operators.common.ordered import Sweep
 
 WORD_SHIFT = 6
 WORD_BITS = 2**WORD_SHIFT
@@ -64,7 +63,8 @@ class RankIndex:
         word = F.get("words", word_no)
         is_present = (F.bit_get("mask", word_place) == 1) & (F.bit_get(word, bit_place) == 1)
         position = F.col("before") + F.get("counts", word_no) + _count_below(word, bit_place)
-        found = rows.withColumn("container", _container(F.col("group"), value)).join(self.containers, "container", "left")
+        keyed = rows.withColumn("container", _container(F.col("group"), value))
+        found = keyed.join(self.containers, "container", "left")
         return found.select(*rows.columns, F.when(is_present, position).alias("position"))
 
     def ids(self) -> DataFrame:
@@ -96,9 +96,8 @@ def _merged_bitmaps(rows: DataFrame) -> DataFrame:
 @keeps_only_result
 def _with_directory(containers: DataFrame) -> DataFrame:
     """The containers with the number of ids ``before`` each in its group. No group has to fit one task."""
-    sweep = Sweep(stored(containers), "container")
-    sweep.add_running_totals(end=F.col("size"))
-    counted = sweep.rows.withColumns({"group": F.col("container.group"), "start": F.col("end") - F.col("size")})
+    counted = with_total_before(stored(containers), "container", F.col("size"), "start")
+    counted = counted.withColumn("group", F.col("container.group"))
     firsts = counted.groupBy("group").agg(F.min("start").alias("first"))
     before = (F.col("start") - F.col("first")).alias("before")
     return skew_safe_join(counted, firsts, ["group"]).select(*containers.columns, before)

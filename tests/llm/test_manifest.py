@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymill.llm import jobs, queries
+from quaymill.llm.common import frames
 from quaymill.llm.manifest import dataset
 from quaymill.llm.manifest.dataset import Layout, Manifest
 from quaymill.llm.manifest.ranks import RankIndex
@@ -74,8 +75,9 @@ def test_proofs_equal_brute_force_and_expose_every_change(spark, docs):
     assert sum(not row[-1] for row in proofs) == sum(row != now for row, now in zip(docs, copy)) > 0
 
 
-def test_many_tiers_give_the_same_tree(spark, docs, tmp_path):
-    manifest = Manifest(spark, str(tmp_path)).write(frame(spark, docs), Layout(block_levels=2))
+def test_many_tiers_and_no_table_in_one_task_give_the_same_tree(spark, docs, tmp_path):
+    with mock.patch.object(frames, "ONE_TASK_BYTES", 0):
+        manifest = Manifest(spark, str(tmp_path)).write(frame(spark, docs), Layout(block_levels=2))
     checked = manifest.verify(frame(spark, docs)).collect()
     found = [(*row[:4], digest(*row.siblings), row.folded_root, row.verified) for row in checked]
     assert in_order(found) == in_order(brute_force(docs, docs))
