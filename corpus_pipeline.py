@@ -2,40 +2,63 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns that they were given. Null and empty texts pass every
-stage and end as no ids, other repeated rows leave the second stage as one, and an empty table stays empty.
+stage and end as no ids, other repeated rows leave the second stage as one, and an empty table stays empty. Very
+long texts are read whole. With empty ``labels`` or an empty ``benchmark``, the stage that needs them drops nothing.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymill.cli import main
 from quaymill.llm import jobs, queries
-from quaymill.llm.common.frames import keeps_only_result
+from quaymill.llm.common.frames import SMALL_BATCHES, keeps_only_result, step_settings
 from quaymill.llm.contamination.benchmarks import drop_contaminated
 from quaymill.llm.credentials import redact_secrets
 from quaymill.llm.similarity.jaccard import drop_near_duplicates
 from quaymill.llm.toxicity import drop_toxic
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Set the session to ``SMALL_BATCHES`` for a stage, and leave it so: its plan runs only when it is written."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for name, value in SMALL_BATCHES.items():
+            spark.conf.set(name, value)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents rejects."""
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each group of copies and near copies."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which 5% or more is quoted from the benchmark."""
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret but the widely copied examples."""
     return redact_secrets(docs)
 
 
+@in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, with digests of them and of the text that they decode to."""
     return queries.round_trip(docs)
@@ -55,9 +78,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages. Each one's output is written as Parquet and read by the next."""
     docs = queries.read(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
-    for stage in earlier:
-        docs = keeps_only_result(stage)(spark, docs, sf_dir)
-    return last(spark, docs, sf_dir)
+    with step_settings(spark):
+        for stage in earlier:
+            docs = keeps_only_result(stage)(spark, docs, sf_dir)
+        return last(spark, docs, sf_dir)
 
 
 def prepare_corpus(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

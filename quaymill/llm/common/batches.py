@@ -24,12 +24,16 @@ def small_batches(
     sizes_of: Callable[[pa.RecordBatch], pa.Array] = text_sizes,
     max_rows: int = 4096,
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``max_rows`` at most, whose sizes add up to ``budget`` plus one row at most."""
+    """The same rows in slices of about ``max_rows`` at most, whose sizes add up to ``budget`` plus one row at most.
+
+    Workers are reused, so at the end the memory that Arrow no longer needs is given back rather than kept for good.
+    """
     for batch in batches:
         sizes = np.maximum(sizes_of(batch).fill_null(0).to_numpy(), budget // max_rows)
         slices = (np.cumsum(sizes, dtype=np.int64) - sizes) // budget
         for start, end in runs(np.diff(slices, prepend=-1) > 0):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def runs(begins: np.ndarray) -> Iterator[tuple[int, int]]:

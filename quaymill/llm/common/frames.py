@@ -14,11 +14,13 @@ from quaymill.operators.common.ordered import Sweep
 from quaymill.sources.files import file_size
 from quaymill.sources.workspace import materialized, releasing_stages
 
-# Nothing reads the shuffle files of a stored step again, and executors keep the memory of their largest Arrow batch.
-STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+# Executors keep the memory of their largest batch, and Spark's default sizes suit rows far shorter than documents.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
+# Nothing reads the shuffle files of a stored step again.
+STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 MAX_BROADCAST_ROWS = 1_000_000
 ONE_TASK_BYTES = 2**21
 

@@ -7,6 +7,7 @@ tokens that are suffixes of each prefix, and the chosen ones lead back from the
 """
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -21,7 +22,7 @@ from quaymill.llm.common.batches import flat_lists, per_worker, small_batches
 from quaymill.llm.tokens.pieces import BATCH_BYTES, PieceEncoder, TokenizerFile, WordSplitter, has_plain_added_tokens
 
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-MAX_REMEMBERED_PAIRS = 300_000
+MAX_REMEMBERED_PAIRS = 170_000
 BATCH_IDS = 2**18
 FIRST_SYMBOL = 0x10000
 
@@ -36,23 +37,24 @@ class PrefixBpe:
         if len(number) < len(tokens):
             raise ValueError("Each token must come from one merge only")
         self._word_end = word_end
-        self._ids = [vocabulary[token] for token in tokens]
+        self._ids = array("i", map(vocabulary.__getitem__, tokens))
         self._letters = {symbol: chr(FIRST_SYMBOL + at) for at, symbol in enumerate(symbols)}
-        self._halves = {number[left + right]: (number[left], number[right]) for left, right in merges}
-        self._merged = {halves: token for token, halves in self._halves.items()}
+        halves = [(-1, -1)] * len(symbols) + [(number[left], number[right]) for left, right in merges]
+        self._lefts, self._rights = (array("i", side) for side in zip(*halves))
+        self._merged = {left * len(tokens) + right: token for token, (left, right) in enumerate(halves) if left >= 0}
         self._compatible: dict[int, bool] = {}
 
         spellings = dict(enumerate(self._letters.values()))
-        for token, (left, right) in self._halves.items():
+        for token, (left, right) in enumerate(halves):
             if max(left, right) > token:
                 raise ValueError("Each merge must come after the merges that make its halves")
             # A token can never appear in an encoding if an older merge takes a part of each of its halves.
             if left in spellings and right in spellings and self._stay_apart(left, right, until=token):
                 spellings[token] = spellings[left] + spellings[right]
-        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self._automaton = ahocorasick.Automaton()
+        self._lengths = array("i", (len(spellings.get(token, "")) for token in range(len(tokens))))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, spelling in spellings.items():
-            self._automaton.add_word(spelling, (token, len(spelling)))
+            self._automaton.add_word(spelling, token)
         self._automaton.make_automaton()
 
     def encode(self, word: str) -> list[int]:
@@ -68,10 +70,10 @@ class PrefixBpe:
     def _last_tokens(self, spelling: str) -> list[int]:
         """The last token in the encoding of each non-empty prefix."""
         last_tokens, known, n_tokens, settled = [], self._compatible, len(self._ids), -1
-        for end, (token, length) in self._automaton.iter(spelling):
+        for end, token in self._automaton.iter(spelling):
             if end == settled:
                 continue
-            if length <= end:
+            if (length := self._lengths[token]) <= end:
                 before = last_tokens[end - length]
                 compatible = known.get(pair := before * n_tokens + token)
                 if compatible is None:
@@ -90,19 +92,19 @@ class PrefixBpe:
         Undoing the younger token, again and again, visits every pair that ever met at the seam. Of two equal merges the
         left one happens first, so a merge across the seam wins a tie against the right side only.
         """
-        while self._merged.get((left, right), until) >= until:
-            if max(left, right) not in self._halves:
+        while self._merged.get(left * len(self._ids) + right, until) >= until:
+            if max(left, right) < len(self._letters):
                 return True
             if left > right:
-                until, left = left, self._halves[left][1]
+                until, left = left, self._rights[left]
             else:
-                until, right = right + 1, self._halves[right][0]
+                until, right = right + 1, self._lefts[right]
         return False
 
 
 def text_encoder(file: TokenizerFile) -> PieceEncoder:
     """An encoder of whole texts. The file's own normaliser and pre-tokenizer find the words for ``PrefixBpe``."""
-    settings, split_words = file.settings(), WordSplitter(file.load())
+    settings, split_words = file.settings(), WordSplitter(file)
     model = settings["model"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     bpe = PrefixBpe(model["vocab"], merges, model.get("end_of_word_suffix") or "")
@@ -122,8 +124,10 @@ class TextDecoder:
     """Turns ids into text: bytes joined for a byte-level decoder, and tokens joined by spaces where there is none."""
 
     def __init__(self, file: TokenizerFile):
-        self._byte_level = file.settings()["decoder"] is not None
-        tokens = {number: token for token, number in file.load().get_vocab().items()}
+        settings = file.settings()
+        self._byte_level = settings["decoder"] is not None
+        tokens = {number: token for token, number in settings["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
         byte_of = _byte_alphabet() if self._byte_level else {}
         spellings = [None] * (max(tokens) + 1)
         for number, token in tokens.items():
@@ -169,7 +173,9 @@ def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     With ``decoded``, the same Python worker goes on to add the ``text`` that ``decode`` would give.
     """
     file = _checked_file(tokenizer)
-    coders = per_worker(docs.sparkSession, lambda: (text_encoder(file), TextDecoder(file)))
+    # Parsing the file takes several times the memory of the finished tables, so the workers get only those.
+    tables = text_encoder(file), TextDecoder(file)
+    coders = per_worker(docs.sparkSession, lambda: tables)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = coders()

@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from quaymill.llm.common.batches import flat_bytes
 
-BATCH_BYTES = 2**22
-CACHE_BYTES = 2**26
+BATCH_BYTES = 2**21
+CACHE_BYTES = 2**25
 CACHE_FIELDS = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 # Latin, Greek and Cyrillic end here. Their letters never combine with one another when text is normalised.
@@ -107,12 +107,14 @@ def _is_one_of(step: dict, kinds: Iterable[dict]) -> bool:
 class WordSplitter:
     """Splits text into the words that a tokenizer's model gets, by the library's own normaliser and pre-tokenizer."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+    def __init__(self, file: TokenizerFile):
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self._steps = Tokenizer.from_str(json.dumps(file.settings() | no_model))
 
     def __call__(self, text: str) -> list[str]:
-        text = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+        if normalizer := self._steps.normalizer:
+            text = normalizer.normalize_str(text)
+        return [word for word, _ in self._steps.pre_tokenizer.pre_tokenize_str(text)]
 
     def spellings(self) -> dict[int, str]:
         """What each plain letter turns into, and the white space that can stand before it in the same word."""
@@ -132,11 +134,10 @@ class PieceEncoder:
     def __init__(
         self, file: TokenizerFile, encode_word: Callable[[str], list[int]], encode_piece: Callable[[str], list[int]]
     ):
-        tokenizer = file.load()
         self._cuts = file.safe_cuts()
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        added = [token["content"] for token in file.settings()["added_tokens"]]
         splits_at_words = self._cuts.any() and not any(re.fullmatch(r" ?\w*", token) for token in added)
-        self._spellings = WordSplitter(tokenizer).spellings() if splits_at_words else {}
+        self._spellings = WordSplitter(file).spellings() if splits_at_words else {}
         known = "".join(map(chr, self._spellings))
         self._plain = re.compile(f"[{known}][{known.strip()}]+" if known else "(?!)")
         self._encode_word, self._encode_piece = encode_word, encode_piece

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -23,7 +24,7 @@ AWKWARD = [*" \n\t\r\xa0　\x85\x1c.,'!sSİΣß́<|>7", "'ll", "  ", "</w>", "<|
 @pytest.fixture(scope="module", params=[WORD_BPE, BYTE_BPE])
 def coders(request):
     file = TokenizerFile(tokenizer_path(request.param))
-    return file.load(), bpe.text_encoder(file), bpe.TextDecoder(file)
+    return file.load(), *cloudpickle.loads(cloudpickle.dumps((bpe.text_encoder(file), bpe.TextDecoder(file))))
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)

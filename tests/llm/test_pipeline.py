@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     rows, dropped = queries.read(spark, folder, "documents"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, rows, folder).write.parquet(f"{folder}/{name}")
+        with frames.step_settings(spark):
+            stage(spark, rows, folder).write.parquet(f"{folder}/{name}")
         before, rows = rows, spark.read.parquet(f"{folder}/{name}")
         assert rows.dtypes == before.dtypes
         dropped.append([doc_id for (doc_id,) in tuples(before.select("doc_id").exceptAll(rows.select("doc_id")))])
