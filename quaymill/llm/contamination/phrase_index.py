@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
-from quaymill.llm.common.frames import broadcast_if_small, row_key, sift, stored
+from quaymill.llm.common.frames import broadcast_if_small, row_key, sift, stored, stored_summary
 from quaymill.llm.common.words import words
 from quaymill.operators.common.ordered import top_k
 
@@ -56,7 +56,7 @@ class PhraseIndex:
             raise ValueError("Need a slop of 0 or more and from 1 to 62 anchors")
         phrases = phrases.select("phrase").where(F.size("phrase") > 0).distinct()
         phrases = stored(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
-        candidates = stored(self._intersect(stored(self._rarest_terms(phrases, anchors)), anchors, slop))
+        candidates = stored(self._intersect(stored_summary(self._rarest_terms(phrases, anchors)), anchors, slop))
         end = F.least(F.col("start") + F.col("length"), F.col("first") + F.size("context"))
         return (
             self._contexts(candidates, slop)

@@ -1,10 +1,12 @@
 import hashlib
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 from quaymill.llm import queries
+from quaymill.llm.contamination import phrase_index
 from quaymill.llm.contamination.benchmarks import drop_contaminated, measure_contamination
 from quaymill.llm.contamination.phrase_index import PhraseIndex
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose, words_of, write_tables
@@ -93,3 +95,15 @@ def test_the_generated_documents_match_brute_force(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs = frame(spark, [(1, ITEM), (2, None)])
     assert tuples(drop_contaminated(docs, frame(spark, [], "benchmark"))) == tuples(docs)
+
+
+def test_phrases_of_common_words_share_their_look_ups(spark):
+    draw = random.Random(5)
+    texts = [" ".join(prose(draw, 200, vocabulary=10)) for _ in range(20)]
+    wanted = [(prose(draw, 13, vocabulary=10),) for _ in range(2000)] + [(texts[3].split()[7:20],)]
+    index = PhraseIndex.build(frame(spark, enumerate(texts)))
+    with mock.patch.object(phrase_index, "broadcast_if_small", wraps=phrase_index.broadcast_if_small) as joining:
+        found = index.search(spark.createDataFrame(wanted, "phrase array<string>"))
+    assert tuples(found, "key.doc_id", "start") == [(3, 7)]
+    (look_ups,) = [call.args[0] for call in joining.call_args_list if call.args[0].columns == ["parent", "distance"]]
+    assert max(Counter(parent for parent, _ in tuples(look_ups)).values()) <= 2 * 12
