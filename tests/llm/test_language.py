@@ -35,6 +35,19 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors(order, monke
     assert not Profiler(order, 64).bundle([None], np.arange(1)).any()
 
 
+def test_predictions_are_the_nearest_sums_of_the_training_profiles(spark, tmp_path):
+    def unit_profile(texts):
+        total = sum(Profiler().bundle([text], np.arange(1))[0] for text in texts)
+        return total / np.linalg.norm(total)
+
+    docs = [(at, " ".join(text.split()[at % 5 :]), lang) for at, (_, text, lang) in enumerate(SAMPLES * 8)]
+    training = [doc for doc in docs if zlib.crc32(str(doc[0]).encode()) % 4 != 2]
+    prototypes = {lang: unit_profile(text for _, text, own in training if own == lang) for *_, lang in SAMPLES}
+    nearest = [max((unit_profile([text]) @ own, lang) for lang, own in prototypes.items()) for _, text, _ in docs]
+    found = queries.language_predictions(spark, write_tables(tmp_path, documents=docs)).drop("held_out")
+    assert tuples(found) == [(at, lang, pytest.approx(score)) for at, (score, lang) in enumerate(nearest)]
+
+
 def test_unseen_sentences_and_odd_rows(spark):
     model = learn_languages(frame(spark, [*SAMPLES, (4, "no label", None), (5, None, "fr"), (6, "123", "xx")]))
     assert model.languages == ("de", "en", "ru")
