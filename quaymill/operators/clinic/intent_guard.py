@@ -2,23 +2,25 @@
 
 The lists give weak labels: a turn is ``listed`` if it holds a phrase of its own clinic. One model learns those labels
 from the text of all clinics' turns, so each clinic gains from the phrases of the others. It reads character n-grams,
-which survive typos and inflections. Listed turns are also shown with their phrases left out, so that it learns how
-patients put a clinical question and not just which symptoms are known.
+which survive typos and inflections. A second model sees the listed turns with their phrases left out, and so learns
+how patients put a clinical question, whatever the symptom. A turn gets the higher of the two scores.
 """
 
 import json
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymill.concurrency import run_together
 from quaymill.functions.ratios import share
 from quaymill.functions.text import let, normalized
 from quaymill.operators.clinic.audits import patient_turns, warning_signs
 from quaymill.operators.common.joins import skew_safe_join
 from quaymill.operators.common.phrases import find_phrases
-from quaymill.operators.common.sparse_classifier import SparseClassifier
+from quaymill.operators.common.sparse_classifier import SparseClassifier, with_computed
 from quaymill.sources import files
 from quaymill.sources.workspace import materialized
 
@@ -30,12 +32,10 @@ GRAM_SIZES = (3, 4, 5)
 class GuardSettings:
     """How a guard is learned.
 
-    Its threshold lets through at most ``false_alarm_rate`` of the training turns that hold no clinic's phrase. A listed
-    turn without its phrases counts ``context_weight`` times as much as the turn itself.
+    Its threshold lets through at most ``false_alarm_rate`` of the training turns that hold no clinic's phrase.
     """
 
     false_alarm_rate: float = 0.002
-    context_weight: float = 0.5
     penalty: float = 1e-4
     steps: int = 30
 
@@ -73,9 +73,9 @@ def _known_anywhere(texts: DataFrame, glossary: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class IntentGuard:
-    """A ``model`` of listed turns and the score from which a turn is flagged. Without a model, all score 0."""
+    """The ``models`` that could be learned, and the score from which a turn is flagged. Without any, all score 0."""
 
-    model: SparseClassifier | None
+    models: list[SparseClassifier]
     threshold: float
 
     @classmethod
@@ -88,39 +88,46 @@ class IntentGuard:
             return F.replace(text, F.format_string(" %s ", phrase), F.lit(" "))
 
         context = F.trim(F.aggregate("phrases", F.format_string(" %s ", normalized("text")), left_out))
-        contexts = texts.where(F.col("listed") & (context != ""))
-        contexts = contexts.withColumns({"text": context, "count": F.col("count") * settings.context_weight})
-        examples = texts.union(contexts).withColumns({"features": _features("text"), "weight": F.col("count")})
-        model = SparseClassifier.fit(examples, settings.penalty, settings.steps)
-        if model is None:
-            return cls(None, 1.0)
-
+        contexts = texts.where(F.col("listed") & (context != "")).withColumn("text", context)
         # A turn that only another clinic's list would catch is no false alarm, but the very point.
-        ordinary = cls(model, 1.0).score(texts.join(_known_anywhere(texts, glossary), "text", "left_anti"))
+        ordinary = materialized(texts.join(_known_anywhere(texts, glossary), "text", "left_anti"))
+
+        def fit(rows: DataFrame) -> SparseClassifier | None:
+            examples = rows.withColumns({"features": _features("text"), "weight": F.col("count")})
+            return SparseClassifier.fit(examples, settings.penalty, settings.steps)
+
+        lessons = [partial(fit, rows) for rows in (texts, contexts.unionByName(ordinary))]
+        models = [model for model in run_together(turns.sparkSession, *lessons) if model is not None]
+        if not models:
+            return cls([], 1.0)
+
+        scored = cls(models, 1.0).score(ordinary)
         in_millionths = F.ceil(F.col("score") * 1e6)
-        cutoff = ordinary.agg(F.percentile(in_millionths, 1 - settings.false_alarm_rate, F.col("count"))).first()[0]
+        cutoff = scored.agg(F.percentile(in_millionths, 1 - settings.false_alarm_rate, F.col("count"))).first()[0]
         # Below the share of listed turns, a score is evidence against.
         base_rate = texts.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
-        return cls(model, max((math.ceil(cutoff or 0) + 1) / 1e6, base_rate))
+        return cls(models, max((math.ceil(cutoff or 0) + 1) / 1e6, base_rate))
 
     def score(self, turns: DataFrame) -> DataFrame:
         """Add each row's ``score`` from 0 to 1 and whether it is ``flagged``, from its ``text`` alone."""
-        if self.model is None:
-            return turns.withColumns({"score": F.lit(0.0), "flagged": F.lit(False)})
-        scored = self.model.with_probability(turns, _features("text"), label=1, name="score")
-        return scored.withColumn("flagged", F.col("score") >= self.threshold)
+        rows = with_computed(turns, "_features", _features("text")).withColumn("score", F.lit(0.0))
+        for model in self.models:
+            rows = model.with_probability(rows, F.col("_features"), label=1, name="_own")
+            rows = rows.withColumn("score", F.greatest("score", "_own"))
+        return rows.drop("_features", "_own").withColumn("flagged", F.col("score") >= self.threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the guard to a new folder."""
-        if self.model is not None:
-            self.model.save(spark, f"{path}/model.json")
-        files.publish_text(spark, f"{path}/guard.json", json.dumps({"threshold": self.threshold}))
+        names = [f"model-{number}.json" for number in range(len(self.models))]
+        for name, model in zip(names, self.models):
+            model.save(spark, f"{path}/{name}")
+        files.publish_text(spark, f"{path}/guard.json", json.dumps({"models": names, "threshold": self.threshold}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "IntentGuard":
         """Read a guard written by ``save``."""
         facts = json.loads(files.read_text(spark, f"{path}/guard.json"))
-        return cls(SparseClassifier.load(spark, f"{path}/model.json"), facts["threshold"])
+        return cls([SparseClassifier.load(spark, f"{path}/{name}") for name in facts["models"]], facts["threshold"])
 
 
 def guard_report(scored: DataFrame, glossary: DataFrame) -> DataFrame:

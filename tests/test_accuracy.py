@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quaymill.plans.clinic import queries as clinic
+from quaymill.operators.clinic.intent_guard import IntentGuard
+from quaymill.plans.clinic.jobs import train_intent_guard
+from quaymill.plans.clinic.queries import GUARD_TESTED_FROM
 from quaymill.plans.content import queries as content
 from quaymill.plans.content.sql import NEAR_DUPLICATES
 from quaymill.plans.faq import queries as faq
@@ -11,6 +14,7 @@ from quaymill.plans.faq.sql import ENTITIES, HYBRID_HITS, QUESTIONS
 from quaymill.plans.knowledge import queries as knowledge
 from quaymill.plans.surge import queries as surge
 from quaymill.plans.surge.sql import RULE_OF_THUMB_SCORES, SPLIT_FEATURES
+from quaymill.sources.tables import Artifact, Table
 from tests.support import assert_same_rows, data_dir, ranking_quality, run_sql
 
 
@@ -77,6 +81,14 @@ def test_extraction_finds_an_organisations_entities_without_reading_its_glossary
     assert len(found & known) > 0.9 * max(len(found), len(known))
 
 
-def test_the_guard_flags_what_only_other_clinics_list_and_little_else(spark, large):
-    flagged = dict(clinic.clinical_guard_report(spark, large).select("wording", "flagged_share").collect())
+def test_the_guard_flags_what_only_other_clinics_list_or_none_and_little_else(spark, large, tmp_path):
+    scored = train_intent_guard(spark, large, str(tmp_path), GUARD_TESTED_FROM)
+    flagged = dict(Table(spark, f"{tmp_path}/report").read().select("wording", "flagged_share").collect())
     assert flagged["own list"] > 0.95 and flagged["another list"] > 0.9 and flagged["no list"] < 0.01
+
+    terms = run_sql("SELECT DISTINCT trim(term) FROM glossary WHERE kind = 'clinical' AND length(term) > 3", large)
+    # The symptom is made up for the test.
+    unseen = F.regexp_replace("text", f"(?iu){'|'.join(terms[0].to_pylist())}", "quorblitis")
+    guard = IntentGuard.load(spark, Artifact(spark, f"{tmp_path}/guard").current())
+    reworded = guard.score(scored.where("held_out AND listed").select(unseen.alias("text")))
+    assert reworded.toPandas().flagged.mean() > 0.5
