@@ -65,10 +65,10 @@ def tag_entities(spark: SparkSession, input_dir: str, tagger_dir: str, output_di
 
 @releasing_stages()
 def divide_graph(
-    spark: SparkSession, graph_dir: str, output_dir: str, settings: LouvainSettings = LouvainSettings()
+    spark: SparkSession, input_dir: str, output_dir: str, settings: LouvainSettings = LouvainSettings()
 ) -> DataFrame:
-    """Split a stored graph into closely knit ``communities``, and write ``community_reports`` on them."""
-    edges = Table(spark, f"{graph_dir}/edges").read()
+    """Split the graph stored in the input folder into closely knit ``communities``, with ``community_reports``."""
+    edges = Table(spark, f"{input_dir}/edges").read()
     members = Table(spark, f"{output_dir}/communities").replace(find_communities(edges, settings)).read()
     Table(spark, f"{output_dir}/community_reports").replace(community_reports(edges, members))
     return members

@@ -26,10 +26,10 @@ def train_vector_index(
 
 
 @releasing_stages()
-def measure_vector_index(spark: SparkSession, index_dir: str, k: int = 5, sample_rows: int = 500) -> DataFrame:
-    """Write the ``recall_curve`` of a stored index: how many true neighbours each number of probes reaches."""
-    curve = open_vector_index(spark, index_dir).recall_curve(k, sample_rows)
-    return Table(spark, f"{index_dir}/recall_curve").replace(curve).read()
+def measure_vector_index(spark: SparkSession, input_dir: str, k: int = 5, sample_rows: int = 500) -> DataFrame:
+    """Write beside the index in the input folder its ``recall_curve``: the true neighbours in reach, by probes."""
+    curve = open_vector_index(spark, input_dir).recall_curve(k, sample_rows)
+    return Table(spark, f"{input_dir}/recall_curve").replace(curve).read()
 
 
 @releasing_stages()
