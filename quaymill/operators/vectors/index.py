@@ -5,6 +5,8 @@ taking that centre away is compressed to a *code* of a few bytes. A search *prob
 makes a shortlist from their codes alone, and scores only the shortlist on the original vectors.
 
 An index is a folder with ``centres``, the ``codebook`` that decodes the codes, and under ``cells`` a folder per cell.
+Updates rewrite none of these. Each appends a numbered *revision* to ``changes``, whose rows name the revision and the
+cell of the row that they replace, and readers leave those rows out.
 """
 
 import math
@@ -17,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import dot, from_matrix, to_matrix
+from quaymill.operators.faq.neighbours import usable_vectors
 from quaymill.operators.faq.tiles import TILE_SIDE, TileJoin, best, ranked
 from quaymill.operators.vectors.quantiser import Quantiser, learn_quantiser, on_grid
-from quaymill.sources.tables import gathered_by
+from quaymill.sources.tables import Table, gathered_by
 from quaymill.sources.workspace import materialized, releasing_stages
 
 CODEWORDS = 256
@@ -45,6 +48,12 @@ class IndexSettings:
             raise ValueError("code_bytes must divide dimensions")
 
 
+def delivered_vectors(delivery: DataFrame, dimensions: int) -> DataFrame:
+    """The ``usable_vectors`` of a delivery. Of several under one id, the greatest counts."""
+    greatest = F.max(F.struct("embedding", "norm")).alias("greatest")
+    return usable_vectors(delivery, dimensions).groupBy("vec_id").agg(greatest).select("vec_id", "greatest.*")
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     matrix = to_matrix(vectors)
     return on_grid(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
@@ -54,6 +63,10 @@ def _as_floats(matrix: np.ndarray) -> pa.Array:
     return from_matrix(matrix.astype(np.float32))
 
 
+def _in_cells(rows: DataFrame, column: str, cell_ids: list[int] | None) -> DataFrame:
+    return rows if cell_ids is None else rows.where(f"{column} IN ({', '.join(map(str, cell_ids)) or 'NULL'})")
+
+
 class CellIndex:
     """A stored index. All ``vectors`` and ``queries`` are rows of ``usable_vectors``."""
 
@@ -63,6 +76,7 @@ class CellIndex:
         _, self.n_cells, self.dimensions = centres.shape
         shared = spark.sparkContext.broadcast((centres, codebook))
         self._quantisers: Callable[[], Iterator[Quantiser]] = lambda: map(Quantiser, shared.value)
+        self._changes = Table(spark, f"{path}/changes")
 
     @classmethod
     @releasing_stages()
@@ -78,10 +92,61 @@ class CellIndex:
         gathered_by(placed, "cell_id").write.partitionBy("cell_id").parquet(f"{path}/cells")
         return index
 
+    @releasing_stages()
+    def update(self, delivery: DataFrame) -> DataFrame:
+        """Merge in rows of ``vec_id`` and ``embedding`` without training again; an unusable embedding removes its id.
+
+        Returns each id that was added, replaced or removed, as ``change``, with its ``old_cell_id`` and ``cell_id``.
+        Only those are written, all or none, so a stopped or repeated update does no harm.
+        """
+        if not self.n_cells:
+            raise ValueError(f"{self.path} was trained on no vectors, and has no cell to put any in")
+        ids, revision = materialized(delivery.select("vec_id").distinct()), self._changes.version() + 1
+        new = delivered_vectors(delivery, self.dimensions)
+        old = self._current().join(ids, "vec_id", "left_semi").select("vec_id", "embedding", "cell_id", "revision")
+        changed = materialized(
+            new.join(old.toDF("vec_id", "old", "old_cell_id", "replaces"), "vec_id", "full")
+            .where(~F.col("embedding").eqNullSafe(F.col("old")))
+            .drop("old")
+        )
+        placed = changed.where(F.isnotnull("norm")).withColumn("place", self._place("embedding"))
+        removed = changed.where(F.isnull("norm"))
+        rows = placed.select(*changed.columns, "place.*").unionByName(removed, allowMissingColumns=True)
+        rows = gathered_by(rows.withColumn("revision", F.lit(revision)), "cell_id").sortWithinPartitions("cell_id")
+        written = self._changes.append(rows).read().where(F.col("revision") == revision)
+        change = F.when(F.isnull("replaces"), "added").when(F.isnull("cell_id"), "removed").otherwise("replaced")
+        return written.select("vec_id", change.alias("change"), "old_cell_id", "cell_id")
+
     def cells(self, cell_ids: list[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some cells. The files of other cells are not opened."""
-        rows = self.spark.read.schema(CELL_COLUMNS).parquet(f"{self.path}/cells")
-        return rows if cell_ids is None else rows.where(f"cell_id IN ({', '.join(map(str, cell_ids)) or 'NULL'})")
+        """The current rows, or those of some cells. The folders of other cells are not read."""
+        return self._current(cell_ids).drop("revision")
+
+    def drift(self) -> DataFrame:
+        """How well the index fits the current ``vectors`` of each ``revision``; those it was trained on have number 0.
+
+        ``cell_error`` and ``code_error`` are their mean squared distances from their centres and from what their codes
+        restore, and ``crowding`` is the share in their fullest cell. Where these rise, it is time to train again.
+        """
+        quantisers, names = self._quantisers, ["cell_error", "code_error"]
+
+        @F.arrow_udf("cell_error double, code_error double")
+        def errors(vectors: pa.Array, cell_ids: pa.Array, packed: pa.Array) -> pa.Array:
+            centres, _, residuals = _unpack(*quantisers(), cell_ids, packed)
+            offsets = _unit_rows(vectors) - centres
+            return pa.StructArray.from_arrays([(gaps**2).sum(axis=1) for gaps in (offsets, offsets - residuals)], names)
+
+        return (
+            self._current()
+            .withColumn("errors", errors("embedding", "cell_id", "code"))
+            .groupBy("revision", "cell_id")
+            .agg(F.count("*").alias("size"), *[F.sum(f"errors.{name}").alias(name) for name in names])
+            .groupBy("revision")
+            .agg(
+                F.sum("size").alias("vectors"),
+                *[(F.sum(name) / F.sum("size")).alias(name) for name in names],
+                (F.max("size") / F.sum("size")).alias("crowding"),
+            )
+        )
 
     def describe(self) -> DataFrame:
         """Each vector's ``cell_id``, that cell's ``centre``, its ``code`` as numbers, and the ``decoded`` vector."""
@@ -148,6 +213,15 @@ class CellIndex:
         recall = F.cume_dist().over(Window.orderBy("probes")).alias("recall")
         return needed.select("probes", (F.col("probes") / self.n_cells).alias("cell_share"), recall).distinct()
 
+    def _current(self, cell_ids: list[int] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(CELL_COLUMNS).parquet(f"{self.path}/cells").withColumn("revision", F.lit(0))
+        if self._changes.exists():
+            changes, version = self._changes.read(), ["vec_id", "revision"]
+            outdated = _in_cells(changes, "old_cell_id", cell_ids).select("vec_id", "replaces").toDF(*version)
+            added = changes.where(F.isnotnull("cell_id")).select(*rows.columns)
+            rows = rows.union(added).join(outdated, version, "left_anti").select(*rows.columns)
+        return _in_cells(rows, "cell_id", cell_ids)
+
     def _read_codebook(self, name: str) -> np.ndarray:
         rows = self.spark.read.schema(CODEBOOK_COLUMNS).parquet(f"{self.path}/{name}").toArrow()
         if not len(rows):

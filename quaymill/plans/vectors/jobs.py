@@ -1,11 +1,11 @@
-"""Jobs that train a compressed vector index, measure how much of it a search must read, and search it."""
+"""Jobs that train a compressed vector index, keep it current, measure it and search it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.operators.faq.neighbours import usable_vectors
 from quaymill.operators.faq.tiles import ranked
-from quaymill.operators.vectors.index import CellIndex, IndexSettings
+from quaymill.operators.vectors.index import CellIndex, IndexSettings, delivered_vectors
 from quaymill.sources.readers import read_table
 from quaymill.sources.tables import Artifact, Table
 from quaymill.sources.workspace import releasing_stages
@@ -16,13 +16,48 @@ def open_vector_index(spark: SparkSession, index_dir: str) -> CellIndex:
     return CellIndex(spark, Artifact(spark, f"{index_dir}/index").current())
 
 
+def train_on(rows: DataFrame, index_dir: str, settings: IndexSettings = IndexSettings()) -> CellIndex:
+    """Train on the usable embeddings of ``rows``. An earlier index of the folder serves until the new one is whole."""
+    spark, vectors = rows.sparkSession, usable_vectors(rows, settings.dimensions)
+    Artifact(spark, f"{index_dir}/index").save(lambda path: CellIndex.train(vectors, path, settings))
+    return open_vector_index(spark, index_dir)
+
+
+def merge_vectors(delivery: DataFrame, index_dir: str, settings: IndexSettings = IndexSettings()) -> DataFrame:
+    """``CellIndex.update`` for a folder's index. One that has no cells yet is trained on the delivery instead."""
+    index = open_vector_index(delivery.sparkSession, index_dir)
+    if index.n_cells:
+        return index.update(delivery)
+    index = train_on(delivered_vectors(delivery, settings.dimensions), index_dir, settings)
+    change, old_cell_id = F.lit("added").alias("change"), F.lit(None).cast("int").alias("old_cell_id")
+    return index.cells().select("vec_id", change, old_cell_id, "cell_id")
+
+
 def train_vector_index(
     spark: SparkSession, input_dir: str, index_dir: str, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
     """Learn cells and codes from the usable embeddings and store them as ``index``, a folder for each cell."""
-    vectors = usable_vectors(read_table(spark, input_dir, "embeddings"), settings.dimensions)
-    Artifact(spark, f"{index_dir}/index").save(lambda path: CellIndex.train(vectors, path, settings))
-    return open_vector_index(spark, index_dir).describe()
+    return train_on(read_table(spark, input_dir, "embeddings"), index_dir, settings).describe()
+
+
+def update_vector_index(
+    spark: SparkSession, input_dir: str, index_dir: str, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """Merge new and changed embeddings into a stored index, remove the ids that have none, and report the changes."""
+    return merge_vectors(read_table(spark, input_dir, "embeddings"), index_dir, settings)
+
+
+def measure_index_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write beside the index in the input folder its ``drift``: how well it fits the vectors of each update."""
+    return Table(spark, f"{input_dir}/drift").replace(open_vector_index(spark, input_dir).drift()).read()
+
+
+def retrain_vector_index(spark: SparkSession, input_dir: str, settings: IndexSettings = IndexSettings()) -> DataFrame:
+    """Train the index in the input folder anew on its own current vectors, which folds its updates into the cells."""
+    index = open_vector_index(spark, input_dir)
+    if index.n_cells and index.dimensions != settings.dimensions:
+        raise ValueError(f"The index holds vectors of {index.dimensions} dimensions, not {settings.dimensions}")
+    return train_on(index.cells(), input_dir, settings).describe()
 
 
 @releasing_stages()
