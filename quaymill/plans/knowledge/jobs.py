@@ -1,4 +1,4 @@
-"""Jobs that learn to find entity names, and that divide and search a stored knowledge graph."""
+"""Jobs that learn to find entity names, and that divide, summarise and search a stored knowledge graph."""
 
 from functools import reduce
 
@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.concurrency import run_together
+from quaymill.operators.faq.answering import AnswerWriter, quote_best_answer
 from quaymill.operators.faq.chunking import CHUNK, clean_documents
-from quaymill.operators.knowledge import entities, tagging
+from quaymill.operators.knowledge import entities, overviews, tagging
 from quaymill.operators.knowledge.aliases import find_aliases
 from quaymill.operators.knowledge.communities import LouvainSettings, community_reports, find_communities
+from quaymill.operators.knowledge.relationships import Summariser, keep_digest
 from quaymill.operators.knowledge.tagging import EntityTagger, TaggerSettings
 from quaymill.operators.knowledge.walks import WalkSettings, graph_ranked_search
-from quaymill.plans.faq.jobs import FaqIndex, read_pages
+from quaymill.plans.faq.jobs import FaqIndex, read_pages, read_questions
 from quaymill.sources.readers import read_table
 from quaymill.sources.tables import Artifact, Table
 from quaymill.sources.workspace import materialized, releasing_stages
@@ -74,6 +76,37 @@ def divide_graph(
     return members
 
 
+@releasing_stages()
+def summarise_communities(
+    spark: SparkSession, input_dir: str, index_dir: str, summariser: Summariser = keep_digest
+) -> DataFrame:
+    """Write beside the communities in the input folder their ``community_themes`` and ``community_summaries``."""
+    members, reports = (Table(spark, f"{input_dir}/{name}").read() for name in ("communities", "community_reports"))
+    chunks = FaqIndex(spark, index_dir).chunks()
+    homes = materialized(overviews.community_chunks(chunks, members))
+    themes = Table(spark, f"{input_dir}/community_themes").replace(overviews.community_themes(chunks, homes, members))
+    summaries = overviews.community_summaries(reports, chunks, homes, themes.read(), summariser)
+    return Table(spark, f"{input_dir}/community_summaries").replace(summaries).read()
+
+
+@releasing_stages()
+def answer_from_communities(
+    spark: SparkSession,
+    input_dir: str,
+    communities_dir: str,
+    output_dir: str,
+    writer: AnswerWriter = quote_best_answer,
+    k: int = 3,
+) -> DataFrame:
+    """Answer each question from the summaries of up to ``k`` stored communities. Writes ``community_answers``."""
+    names = ("communities", "community_themes", "community_summaries")
+    members, themes, summaries = (Table(spark, f"{communities_dir}/{name}").read() for name in names)
+    questions = read_questions(spark, input_dir)
+    hits = overviews.relevant_communities(questions, members, themes, summaries, k)
+    answers = overviews.answer_from_summaries(questions, hits, summaries, writer)
+    return Table(spark, f"{output_dir}/community_answers").replace(answers).read()
+
+
 @releasing_stages()
 def search_graph(
     spark: SparkSession,

@@ -11,11 +11,18 @@ from quaymill.sources.tables import Table
 from quaymill.sources.workspace import scratch_folder
 
 
-def _divide_new_graph(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _divide_new_graph(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "communities")
     build_graph(spark, data_dir, folder)
     jobs.divide_graph(spark, folder, folder)
-    return Table(spark, f"{folder}/{table}").read()
+    return folder
+
+
+def _summarise_new_graph(spark: SparkSession, data_dir: str) -> str:
+    folder = _divide_new_graph(spark, data_dir)
+    build_index(spark, data_dir, folder)
+    jobs.summarise_communities(spark, folder, folder)
+    return folder
 
 
 def _new_tagger(spark: SparkSession, data_dir: str) -> str:
@@ -26,12 +33,23 @@ def _new_tagger(spark: SparkSession, data_dir: str) -> str:
 
 def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's closely knit community, and the modularity that its organisation's graph thereby reaches."""
-    return _divide_new_graph(spark, data_dir, "communities")
+    return Table(spark, f"{_divide_new_graph(spark, data_dir)}/communities").read()
 
 
 def entity_community_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's size, leading entities, citing pages and closest other communities."""
-    return _divide_new_graph(spark, data_dir, "community_reports")
+    return Table(spark, f"{_divide_new_graph(spark, data_dir)}/community_reports").read()
+
+
+def entity_community_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each community's themes, key chunk and summary."""
+    return Table(spark, f"{_summarise_new_graph(spark, data_dir)}/community_summaries").read()
+
+
+def faq_community_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An overview for every question, from the summaries of the communities that it points to or else the largest."""
+    folder = _summarise_new_graph(spark, data_dir)
+    return jobs.answer_from_communities(spark, data_dir, folder, folder).drop("error")
 
 
 def faq_graph_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
