@@ -35,17 +35,21 @@ def _under_deletions(words: DataFrame) -> DataFrame:
     return words.withColumn("variant", F.explode(deletions(F.col("word"), allowed_edits("word"))))
 
 
-def nearest_words(typos: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """For each distinct ``word`` of ``typos`` that has one within its ``allowed_edits``, the nearest as ``repair``.
+def unknown_words(said: DataFrame, vocabulary: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The rows whose ``word`` holds no number, and is neither in the FAQ nor slang that the glossary explains."""
+    slang = glossary.where(F.col("kind") == "synonym").select("org_id", F.explode(tokens("term")).alias("word"))
+    return said.where(~F.col("word").rlike(r"\p{N}")).join(vocabulary.select(*WORD).union(slang), WORD, "left_anti")
+
+
+def candidate_words(typos: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of ``typos`` with every ``repair`` that shares a deletion, and their ``edits``; -1 past 2.
 
-    Ties go to the more frequent word, and then to the alphabetically first. Only the words of a length that some typo
-    of their organisation can reach are indexed.
+    Only the words of a length that some typo of their organisation can reach are indexed.
     """
     length, reach = F.length("word"), allowed_edits("word")
     lengths = typos.select("org_id", F.explode(F.sequence(length - reach, length + reach)).alias("length")).distinct()
     in_reach = skew_safe_join(vocabulary.withColumn("length", length), lengths, ["org_id", "length"], "left_semi")
     index = _under_deletions(in_reach).withColumnRenamed("word", "repair")
-    merit = F.struct("edits", -F.col("frequency"), "repair")
     return (
         _under_deletions(typos)
         .join(index, ["org_id", "variant"])
@@ -53,8 +57,19 @@ def nearest_words(typos: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select(*WORD, "repair", "frequency")
         .distinct()
         .withColumn("edits", F.levenshtein("word", "repair", 2))
+    )
+
+
+def nearest_words(typos: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each distinct ``word`` of ``typos`` that has one within its ``allowed_edits``, the nearest as ``repair``.
+
+    Ties go to the more frequent word, and then to the alphabetically first.
+    """
+    merit = F.struct("edits", -F.col("frequency"), "repair")
+    return (
+        candidate_words(typos, vocabulary)
         .groupBy(*WORD)
-        .agg(F.min(F.when(F.col("edits").between(0, reach), merit))["repair"].alias("repair"))
+        .agg(F.min(F.when(F.col("edits").between(0, allowed_edits("word")), merit))["repair"].alias("repair"))
         .dropna()
     )
 
@@ -65,12 +80,8 @@ def repair_questions(questions: DataFrame, vocabulary: DataFrame, glossary: Data
     A token stays if the FAQ has it, if it is slang that the glossary explains, if it holds a number, or if no word is
     near enough. Each distinct typo of an organisation is looked up once. ``questions`` is read twice.
     """
-    slang = glossary.where(F.col("kind") == "synonym").select("org_id", F.explode(tokens("term")).alias("word"))
-    unknown = materialized(
-        questions.select("question_id", "org_id", F.explode(distinct_tokens("text")).alias("word"))
-        .where((allowed_edits("word") > 0) & ~F.col("word").rlike(r"\p{N}"))
-        .join(vocabulary.select(*WORD).union(slang), WORD, "left_anti")
-    )
+    said = questions.select("question_id", "org_id", F.explode(distinct_tokens("text")).alias("word"))
+    unknown = materialized(unknown_words(said.where(allowed_edits("word") > 0), vocabulary, glossary))
     repairs = skew_safe_join(unknown, nearest_words(unknown.select(*WORD).distinct(), vocabulary), WORD)
     by_word = F.map_from_entries(F.collect_list(F.struct("word", "repair"))).alias("by_word")
     own, repair_of = tokens("text"), F.col("by_word")

@@ -13,6 +13,7 @@ from quaymill.operators.faq import answering, chunking, evaluation, learned_rank
 from quaymill.operators.faq.answering import MIN_SIMILARITY, AnswerWriter, quote_best_answer
 from quaymill.operators.faq.champions import ChampionSettings, champion_lists, search_champions
 from quaymill.operators.faq.retrieval import PairScorer, question_overlap
+from quaymill.operators.faq.rewriting import WordModel, rewrite_questions
 from quaymill.operators.knowledge import answers as graph_answers
 from quaymill.operators.knowledge import entities, relationships
 from quaymill.operators.knowledge.relationships import Extractor, Summariser, keep_digest, pattern_extractor
@@ -227,6 +228,43 @@ def repair_spelling(
     return Table(spark, f"{output_dir}/repaired_questions").replace(repaired).read()
 
 
+@releasing_stages()
+def answer_after_rewriting(
+    spark: SparkSession,
+    input_dir: str,
+    index_dir: str,
+    output_dir: str,
+    writer: AnswerWriter = quote_best_answer,
+    embedder: Embedder = hashed_token_counts,
+    threshold: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """Search for what each question most likely meant, but prompt with the asker's own words. Writes ``answers``."""
+    index, glossary = FaqIndex(spark, index_dir).chunks(), read_table(spark, input_dir, "glossary")
+    questions = materialized(rewrite_questions(read_questions(spark, input_dir), WordModel(index), glossary))
+    searched = questions.withColumn("text", spelt_out("rewritten"))
+    hits = materialized(retrieval.cosine_topk(searched, index, embedder=embedder))
+    answers = answering.answer_from_hits(questions, hits, index, writer, threshold)
+    answers = answers.join(questions.select("question_id", "rewritten", "repairs"), "question_id")
+    return Table(spark, f"{output_dir}/answers").replace(answers).read()
+
+
+@releasing_stages()
+def measure_rewriting(
+    spark: SparkSession, input_dir: str, index_dir: str, output_dir: str, embedder: Embedder = hashed_token_counts
+) -> DataFrame:
+    """Write the ``rewrite_gain``: hit rates of the test questions as asked, with the nearest words, and rewritten."""
+    index, glossary = FaqIndex(spark, index_dir).chunks(), read_table(spark, input_dir, "glossary")
+    tests, model = materialized(read_test_questions(spark, input_dir)), WordModel(index)
+    repaired = spelling.repair_questions(tests, model.vocabulary, glossary)
+    versions = {
+        "as asked": tests,
+        "repaired": materialized(repaired.withColumn("text", spelt_out("repaired"))),
+        "rewritten": materialized(rewrite_questions(tests, model, glossary).withColumn("text", spelt_out("rewritten"))),
+    }
+    rankings = {name: retrieval.cosine_topk(asked, index, embedder=embedder) for name, asked in versions.items()}
+    return Table(spark, f"{output_dir}/rewrite_gain").replace(evaluation.compare_rankings(tests, rankings)).read()
+
+
 @releasing_stages()
 def learn_reranker(
     spark: SparkSession,

@@ -115,6 +115,17 @@ def faq_spelling_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, f"{folder}/repair_gain").read()
 
 
+def faq_rewritten_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question as it was most likely meant, judging by its typos' neighbours, and the answer that this finds."""
+    answers = _run_on_new_index(jobs.answer_after_rewriting, spark, data_dir)
+    return answers.select(*ANSWER_COLUMNS, "rewritten", "repairs")
+
+
+def faq_rewrite_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit rates of the test questions as asked, with each typo's nearest word, and rewritten in context."""
+    return _run_on_new_index(jobs.measure_rewriting, spark, data_dir)
+
+
 def faq_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best chunks for each question by BM25."""
     return retrieval.keyword_search(read_questions(spark, data_dir), _searchable_chunks(spark, data_dir))

@@ -329,16 +329,84 @@ WITH mended AS MATERIALIZED ({REPAIRED_TEXTS})
 SELECT question_id, repaired, repairs, page_id, pair_no
 FROM mended LEFT JOIN ({_searches(_REWRITTEN)} FROM cosine WHERE hit_rank = 1) USING (question_id)"""
 
-REPAIR_GAIN = f"""
-WITH mended AS MATERIALIZED ({REPAIRED_TEXTS}), hits AS (
+
+def _gain(mended: str, method: str) -> str:
+    """The hit rates of the test questions as asked and, under the name ``method``, with the ``mended`` texts."""
+    return f"""
+WITH mended AS MATERIALIZED ({mended}), hits AS (
     SELECT 'as asked' AS method, * FROM ({_searches()} FROM cosine)
-    UNION ALL SELECT 'repaired', * FROM ({_searches(_REWRITTEN)} FROM cosine)
+    UNION ALL SELECT '{method}', * FROM ({_searches(_REWRITTEN)} FROM cosine)
 ), found AS (
     SELECT method, question_id, min(hit_rank) AS found_at
-    FROM (SELECT question_id, tester_page_id AS page_id, unnest(['as asked', 'repaired']) AS method
+    FROM (SELECT question_id, tester_page_id AS page_id, unnest(['as asked', '{method}']) AS method
           FROM ({QUESTIONS}) WHERE tester_page_id IS NOT NULL)
     LEFT JOIN hits USING (method, question_id, page_id) GROUP BY ALL
 )
 SELECT method, count(*) AS questions, count(*) FILTER (found_at = 1) / count(*) AS first_hit_rate,
        count(found_at) / count(*) AS hit_rate, avg(coalesce(1 / found_at, 0)) AS mean_reciprocal_rank
 FROM found GROUP BY method"""
+
+
+REPAIR_GAIN = _gain(REPAIRED_TEXTS, "repaired")
+
+TEXTS_AS_MEANT = rf"""
+WITH pairs AS MATERIALIZED (
+    SELECT org_id, words[place] AS word, words[place + 1] AS successor, count(*) AS together
+    FROM (SELECT *, generate_subscripts(words, 1) AS place
+          FROM (SELECT org_id, {CHUNK_TOKENS} AS words FROM ({QA_CHUNKS})))
+    GROUP BY ALL
+), vocabulary AS MATERIALIZED (SELECT org_id, word, sum(together) AS frequency FROM pairs GROUP BY ALL),
+said AS MATERIALIZED (
+    SELECT question_id, org_id, place, words[place - 1] AS earlier, words[place] AS token, words[place + 1] AS later
+    FROM (SELECT *, generate_subscripts(words, 1) AS place
+          FROM (SELECT question_id, org_id, {tokens("text")} AS words FROM ({QUESTIONS})))
+), strangers AS MATERIALIZED (
+    SELECT org_id, token FROM said WHERE NOT regexp_matches(token, '\pN')
+    EXCEPT SELECT org_id, word FROM vocabulary
+    EXCEPT SELECT org_id, unnest({tokens("term")}) FROM glossary WHERE kind = 'synonym'
+), typos AS (FROM strangers WHERE length(token) >= 4), compared AS MATERIALIZED (
+    SELECT *, list_sort(list_distinct(string_split(token || word, ''))) AS signs
+    FROM typos JOIN vocabulary USING (org_id) WHERE abs(length(token) - length(word)) <= 2
+), swaps AS (
+    SELECT org_id, token, left(token, cut - 1) || token[cut + 1] || token[cut] || substr(token, cut + 2) AS word
+    FROM (SELECT *, unnest(range(1, length(token))) AS cut FROM typos)
+), readings AS (
+    SELECT org_id, token, reading, min(edits) AS edits
+    FROM (SELECT org_id, token, word AS reading, {_EDITS} AS edits FROM compared
+          UNION ALL SELECT org_id, token, word, 1 FROM swaps JOIN vocabulary USING (org_id, word)
+          UNION ALL SELECT org_id, token, word || ' ' || successor, 1
+                    FROM (SELECT *, word || successor AS token FROM pairs) JOIN typos USING (org_id, token))
+    WHERE edits <= if(length(token) >= 8, 2, 1) GROUP BY ALL
+), steps AS (
+    SELECT question_id, org_id, place, reading, edits, unnest(run) AS word, unnest(run[2:]) AS successor
+    FROM (SELECT *, [earlier] || string_split(reading, ' ') || [later] AS run
+          FROM said JOIN readings USING (org_id, token))
+), scored AS (
+    SELECT question_id, place, reading,
+           round(edits * ln(0.01e0) + sum(ln((coalesce(together, 0) + 5 * ((coalesce(alone, 0) + 1) / (total + 1)))
+                                             / (coalesce(frequency, 0) + 5))), 9) AS score
+    FROM steps JOIN (SELECT org_id, sum(frequency) AS total FROM vocabulary GROUP BY ALL) USING (org_id)
+    LEFT JOIN vocabulary USING (org_id, word) LEFT JOIN pairs USING (org_id, word, successor)
+    LEFT JOIN (SELECT org_id, word AS successor, frequency AS alone FROM vocabulary) USING (org_id, successor)
+    WHERE successor IS NOT NULL GROUP BY question_id, place, reading, edits
+), chosen AS (
+    SELECT question_id, place, first(reading ORDER BY score DESC, reading) AS reading FROM scored GROUP BY ALL
+), spaces AS MATERIALIZED (
+    SELECT DISTINCT question_id, place, word
+    FROM (SELECT question_id, org_id, place, token || later AS word, unnest([token, later]) AS half FROM said)
+    JOIN vocabulary USING (org_id, word) JOIN (SELECT org_id, token AS half FROM strangers) USING (org_id, half)
+), wholes AS MATERIALIZED (
+    FROM spaces ANTI JOIN (SELECT question_id, place + 1 AS place FROM spaces) USING (question_id, place)
+), kept AS (FROM said ANTI JOIN (SELECT question_id, place + 1 AS place FROM wholes) USING (question_id, place))
+SELECT question_id, coalesce(string_agg(coalesce(word, reading, token), ' ' ORDER BY place), '') AS repaired,
+       count(coalesce(word, reading))::INT AS repairs
+FROM ({QUESTIONS}) LEFT JOIN kept USING (question_id, org_id)
+LEFT JOIN wholes USING (question_id, place) LEFT JOIN chosen USING (question_id, place)
+GROUP BY question_id"""
+
+REWRITTEN_ANSWERS = f"""
+WITH mended AS MATERIALIZED ({TEXTS_AS_MEANT})
+SELECT answers.*, repaired AS rewritten, repairs
+FROM ({_searches(_REWRITTEN)} {_answers("cosine")}) answers JOIN mended USING (question_id)"""
+
+REWRITE_GAIN = f"FROM ({REPAIR_GAIN}) UNION ALL FROM ({_gain(TEXTS_AS_MEANT, 'rewritten')}) WHERE method = 'rewritten'"

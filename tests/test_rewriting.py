@@ -1,10 +1,12 @@
-"""Spelling repair and topic chunks against plain Python. The garbled words are made up for the test."""
+"""Spelling repair, rewriting and topic chunks against plain Python. The garbled words are made up for the test."""
 
+import math
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from quaymill.operators.faq import spelling
+from quaymill.operators.faq.rewriting import WordModel, rewrite_questions
 from quaymill.operators.faq.topic_chunks import chunk_topics
 from tests.rows import glossary, question
 from tests.support import frame, physical_plan, tuples
@@ -58,6 +60,77 @@ def test_known_words_slang_numbers_and_short_tokens_stay(spark):
     ]
 
 
+def rewritten(spark, entries, texts, slang=()):
+    rows = [(1, entry, "") for entry in entries] + [(2, "opening hours", "")]
+    model = WordModel(spark.createDataFrame(rows, "org_id long, question string, answer string").coalesce(1))
+    asked = frame(spark, "faq_questions", [question(number, text) for number, text in enumerate(texts)])
+    found = rewrite_questions(asked, model, frame(spark, "glossary", glossary(1, *slang)))
+    return [row[1:] for row in tuples(found, "question_id", "rewritten", "repairs")]
+
+
+def test_neighbours_decide_between_readings_and_swaps_and_spaces_are_mended(spark):
+    entries = ["pay by credit card", *["empty the shopping cart"] * 5, "reset my password", "wordless refund"]
+    expected = {
+        "Credit carx? Shopping carx!": ("credit card shopping cart", 2),
+        "carx": ("cart", 1),
+        "refnud": ("refund", 1),
+        "reset mypassword": ("reset my password", 1),
+        "reset my pass word": ("reset my password", 1),
+        "pass word less": ("password less", 1),
+        "passwor d": ("password", 1),
+        "cardo card5 crd hourz": ("cardo card5 crd hourz", 0),
+        None: ("", 0),
+    }
+    assert rewritten(spark, entries, expected, [("synonym", "Cardo", "card")]) == list(expected.values())
+
+
+def test_rewriting_equals_scoring_every_word_and_pair_of_the_faq(spark):
+    draw, letters = random.Random(3), "aé語𐐨"
+    words = ["".join(draw.choices(letters, k=draw.choice([2, 4, 4, 4, 5, 9, 16]))) for _ in range(70)]
+    entries = [draw.choices(words, k=6) for _ in range(90)]
+    counts, pairs = Counter(sum(entries, [])), Counter(pair for entry in entries for pair in pairwise(entry))
+
+    def garbled(text):
+        for _ in range(2):
+            at = draw.randrange(len(text) - 1)
+            first, second = text[at : at + 2]
+            slips = [second, second + first, f"{first} {second}", draw.choice(letters) + second]
+            text = text[:at] + draw.choice(slips) + text[at + 2 :]
+        return text
+
+    def log_chance(first, second):
+        return math.log((pairs[first, second] + 5 * (counts[second] + 1) / (counts.total() + 1)) / (counts[first] + 5))
+
+    def likeliest(before, token, after):
+        swaps = {token[:at] + token[at : at + 2][::-1] + token[at + 2 :] for at in range(len(token))}
+        readings = {(word,): 1 if word in swaps else edit_distance(token, word) for word in counts}
+        readings |= {pair: 1 for pair in pairs if "".join(pair) == token}
+        costs = []
+        for reading, edits in readings.items():
+            if edits <= (len(token) >= 4) + (len(token) >= 8):
+                fit = sum(log_chance(*pair) for pair in pairwise([before, *reading, after]) if pair[1])
+                costs.append((-round(fit + edits * math.log(0.01), 9), " ".join(reading)))
+        return min(costs, default=(0, token))[1]
+
+    def as_meant(text):
+        said = [None, *text.split(), None]
+        spaces = {at for at, pair in enumerate(pairwise(said[1:-1]), 1) if "".join(pair) in counts}
+        spaces = {at for at in spaces if not (said[at] in counts and said[at + 1] in counts)}
+        halves, meant = {at for at in spaces if at - 1 not in spaces}, {}
+        for at, token in enumerate(said[1:-1], 1):
+            if at in halves:
+                meant[at] = token + said[at + 1]
+            elif at - 1 not in halves:
+                meant[at] = token if token in counts else likeliest(*said[at - 1 : at + 2])
+        return " ".join(meant.values()), sum(word != said[at] for at, word in meant.items())
+
+    originals = [" ".join(entry) for entry in entries]
+    texts = [garbled(text) for text in originals * 2]
+    found = rewritten(spark, originals, texts)
+    assert found == [as_meant(text) for text in texts]
+    assert sum(text == original for (text, _), original in zip(found, originals * 2)) > len(texts) / 2
+
+
 def test_planted_changes_of_topic_are_cut_and_every_token_is_kept(spark):
     draw = random.Random(2)
     sentences = [[f"t{topic}w{draw.randrange(6)}" for _ in range(8)] for topic in range(400) for _ in range(4)]
