@@ -55,6 +55,8 @@ JOBS = (
     faq.answer_with_refinements,
     faq.evaluate_answers,
     faq.repair_spelling,
+    faq.answer_after_rewriting,
+    faq.measure_rewriting,
     faq.learn_reranker,
     faq.find_neighbours,
     faq.build_graph,
@@ -64,8 +66,13 @@ JOBS = (
     knowledge.validate_entity_tagger,
     knowledge.tag_entities,
     knowledge.divide_graph,
+    knowledge.summarise_communities,
+    knowledge.answer_from_communities,
     knowledge.search_graph,
     vectors.train_vector_index,
+    vectors.update_vector_index,
+    vectors.measure_index_drift,
+    vectors.retrain_vector_index,
     vectors.measure_vector_index,
     vectors.search_vector_index,
     clinic.write_scorecard,
