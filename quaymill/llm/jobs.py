@@ -23,6 +23,7 @@ from quaymill.llm.tokens import bpe
 from quaymill.llm.tokens.store import TokenStore
 from quaymill.llm.warc.archive import WebArchive
 from quaymill.llm.warc.files import read_warc_files, write_warc_files
+from quaymill.llm.warc.snapshots import pages_as_of
 from quaymill.sources.readers import table_path
 from quaymill.sources.workspace import releasing_stages
 
@@ -146,6 +147,14 @@ def export_warc(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     return write(write_warc_files(WebArchive(spark, input_dir).records(), f"{output_dir}/warc"), output_dir, "offsets")
 
 
+@releasing_stages()
+def restore_pages(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Write the ``pages`` of the archive in the input folder as they stood at a time, reading payloads as UTF-8."""
+    pages = pages_as_of(WebArchive(spark, input_dir), as_of)
+    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    return write(pages.select("page_id", "url", html, "captured_at"), output_dir, "pages")
+
+
 def write_manifest(spark: SparkSession, input_dir: str, manifest_dir: str, layout: Layout = Layout()) -> None:
     """Commit to all documents in a Merkle manifest, whose ``manifest.json`` holds the root."""
     Manifest(spark, manifest_dir).write(read(spark, input_dir, "documents"), layout)
@@ -160,6 +169,12 @@ def verify_manifest(spark: SparkSession, input_dir: str, manifest_dir: str, outp
     return write(failed.union(manifest.missing(docs).select("doc_id", F.lit("lost"))), output_dir, "faults")
 
 
+@releasing_stages()
+def compare_manifests(spark: SparkSession, input_dir: str, earlier_dir: str, output_dir: str) -> DataFrame:
+    """Write the ``changes`` from an earlier manifest to the one in the input folder, without reading a document."""
+    return write(Manifest(spark, input_dir).changes_since(Manifest(spark, earlier_dir)), output_dir, "changes")
+
+
 JOBS = (
     filter_toxic,
     deduplicate,
@@ -176,6 +191,8 @@ JOBS = (
     archive_pages,
     import_warc,
     export_warc,
+    restore_pages,
     write_manifest,
     verify_manifest,
+    compare_manifests,
 )

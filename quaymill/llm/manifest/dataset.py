@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymill.llm.common.frames import step_settings, stored, stored_summary, with_total_before
+from quaymill.llm.manifest.changes import Version, changed_rows
 from quaymill.llm.manifest.ranks import RankIndex
 from quaymill.llm.manifest.trees import BLOCK, PROOF_COLUMNS, PROOF_FIELDS, SlotArrays
 from quaymill.operators.common.joins import before_fan_out
@@ -125,6 +126,18 @@ class Manifest:
         lacking = self._tables(summary)[0].ids().subtract(Layout(**summary["layout"]).leaves(docs).drop("node"))
         return lacking.select(F.col("id").alias("doc_id"), F.col("group.name").alias("group"))
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """The ``doc_id``, ``group`` and ``change`` of each row added, changed or removed. No document is read.
+
+        A row that moved to another group is removed from the one and added to the other. Either dataset may be empty.
+        """
+        summaries = [earlier.summary(), self.summary()]
+        old, new = (Layout(**summary["layout"]) for summary in summaries)
+        if (old.fields, old.group_by) != (new.fields, new.group_by) or "doc_id" not in new.fields:
+            raise ValueError("Both manifests must group alike and hash the same fields, doc_id among them")
+        before = Version(*earlier._tables(summaries[0]), old.block_levels)
+        return changed_rows(before, Version(*self._tables(summaries[1]), new.block_levels))
+
     def _tables(self, summary: dict) -> tuple[RankIndex, DataFrame]:
         folder = f"{self.path}/{summary['folder']}"
         return RankIndex(self.spark.read.parquet(f"{folder}/ranks")), self.spark.read.parquet(f"{folder}/blocks")

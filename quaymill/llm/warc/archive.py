@@ -75,32 +75,40 @@ class WebArchive:
         return self._add(rows.drop("payload"), rows.select("address", "payload"))
 
     def _add(self, headers: DataFrame, payloads: DataFrame) -> "WebArchive":
+        clash = ValueError(f"Different payloads share an address in {self.payloads.path}; one of them is damaged")
         # The payloads go first: until the headers are stored, nothing refers to them.
         with step_settings(self.spark, COMPRESSION):
             new = payloads.where(F.length("payload") > 0).distinct()
             if self.payloads.exists():
                 met = self.payloads.read().join(stored(payloads.select("address").distinct()), "address", "left_semi")
+                # A sound copy stored beside a damaged one would make every later crawl fail too.
+                if not met.where(~address_of("payload").eqNullSafe(F.col("address"))).isEmpty():
+                    raise clash
                 new = new.join(met, ["address", "payload"], "left_anti")
             if not self.payloads.append(new).read().groupBy("address").count().where(F.col("count") > 1).isEmpty():
-                raise ValueError(f"Different payloads share an address in {self.payloads.path}; one of them is damaged")
+                raise clash
             new = headers.distinct()
             self.headers.append(new.subtract(self.headers.read()) if self.headers.exists() else new)
         return self
 
     def records(self, where: Column | str = "true") -> DataFrame:
-        """The exact bytes of each ``record`` whose row in ``headers`` passes ``where``, beside its ``header``.
+        """The exact bytes of each ``record`` whose row in ``headers`` passes ``where``, beside its ``header``."""
+        parts = self.with_payloads(self.headers.read().where(where))
+        return parts.select("header", F.concat("header", "payload", F.lit(RECORD_END)).alias("record"))
+
+    def with_payloads(self, rows: DataFrame) -> DataFrame:
+        """Stored ``rows`` with the ``payload`` at their ``address``, which is empty where that is null.
 
-        A payload that many records share is copied to several tasks. A missing or damaged one fails the read.
+        A payload that many rows share is copied to several tasks. A missing or damaged one fails the read.
         """
-        headers, address = self.headers.read().where(where), F.col("address")
+        address = F.col("address")
         filled = salted_join(
-            headers.where(address.isNotNull()), self.payloads.read(), ["address"], RECORDS_PER_SHARD, "left"
+            rows.where(address.isNotNull()), self.payloads.read(), ["address"], RECORDS_PER_SHARD, "left"
         )
         failure = F.raise_error(F.format_string("The payload %s is missing or damaged", F.hex(address)))
         verified = F.when(address_of("payload") == address, F.col("payload")).otherwise(failure)
-        parts = filled.select("header", verified.alias("payload"))
-        parts = parts.union(headers.where(address.isNull()).select("header", F.lit(b"")))
-        return parts.select("header", F.concat("header", "payload", F.lit(RECORD_END)).alias("record"))
+        empty = rows.where(address.isNull()).withColumn("payload", F.lit(b""))
+        return filled.withColumn("payload", verified).unionByName(empty)
 
     def faults(self) -> DataFrame:
         """The ``address`` of each payload that a header needs but that is missing or damaged."""

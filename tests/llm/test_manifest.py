@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaymill.llm import jobs, queries
 from quaymill.llm.common import frames
-from quaymill.llm.manifest import dataset
+from quaymill.llm.manifest import changes, dataset
 from quaymill.llm.manifest.dataset import Layout, Manifest
 from quaymill.llm.manifest.ranks import RankIndex
 from quaymill.llm.manifest.trees import Proof
@@ -112,3 +112,26 @@ def test_an_empty_table_has_no_root(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path)).write(frame(spark, []))
     assert manifest.summary()["root"] is None and not manifest.verify(frame(spark, [])).collect()
     assert tuples(manifest.verify(frame(spark, [(1, "a")])), "doc_id", "leaf", "verified") == [(1, None, False)]
+
+
+def test_two_manifests_give_the_changes_of_their_rows_and_equal_blocks_stay_shut(spark, docs, tmp_path):
+    steady = [(number, "as ever", "la") for number in range(10_000, 15_000)]
+    before = [row[:3] for row in docs] + steady
+    after = [(doc_id, "new" if at % 9 == 0 else text, lang) for at, (doc_id, text, lang) in enumerate(before[:200])]
+    after = [*after[:50], (*after[50][:2], "moved"), *after[60:], (71, "more", "en"), (72, None, None)]
+    after += [*steady[:4500], (14_500, "edited", "la"), *steady[4501:]]
+    for name, rows in {"before": before, "after": after, "empty": []}.items():
+        Manifest(spark, f"{tmp_path}/{name}").write(frame(spark, rows), Layout(block_levels=7))
+
+    old, new = ({(doc_id, lang): text for doc_id, text, lang in rows} for rows in (before, after))
+    expected = [(*key, "added") for key in new.keys() - old] + [(*key, "removed") for key in old.keys() - new]
+    expected += [(*key, "changed") for key in old.keys() & new if old[key] != new[key]]
+    manifest, earlier, empty = (Manifest(spark, f"{tmp_path}/{name}") for name in ("after", "before", "empty"))
+    with mock.patch.object(changes, "stored", wraps=changes.stored) as storing:
+        assert tuples(jobs.compare_manifests(spark, manifest.path, earlier.path, str(tmp_path))) == in_order(expected)
+    assert storing.call_args_list[0].args[0].where("group.name = 'la'").count() == 2**7
+    assert tuples(manifest.changes_since(empty)) == in_order((*key, "added") for key in new)
+
+    regrouped = earlier.summary() | {"layout": {"fields": list(Layout.fields), "group_by": "source"}}
+    with mock.patch.object(earlier, "summary", return_value=regrouped), pytest.raises(ValueError, match="group alike"):
+        manifest.changes_since(earlier)

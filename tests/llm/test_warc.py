@@ -15,6 +15,7 @@ from quaymill.llm.warc import archive as archive_module
 from quaymill.llm.warc.archive import WebArchive
 from quaymill.llm.warc.files import write_warc_files
 from quaymill.llm.warc.records import list_captures, read_records
+from quaymill.llm.warc.snapshots import pages_as_of
 from tests.llm.corpus import frame, in_order, run_sql, write_tables
 from tests.support import (
     assert_same_rows,
@@ -137,6 +138,8 @@ def test_damaged_and_missing_payloads_are_noticed(spark, tmp_path):
         archive.records().collect()
     with pytest.raises(ValueError, match="share an address"):
         archive.add_pages(pages)
+    archive.add_pages(frame(spark, [(4, None, "sound"), (5, None, "fresh")], "pages"))
+    assert tuples(archive.payloads.read(), "payload") == [(b"fresh",), (b"rotteN",), (b"sound",)]
 
 
 def test_a_payload_that_most_records_share_spreads_over_tasks(spark, tmp_path):
@@ -150,3 +153,40 @@ def test_a_payload_that_most_records_share_spreads_over_tasks(spark, tmp_path):
 def test_the_generated_pages_match_sql(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(queries.archived_pages(spark, folder), run_sql(sql.ARCHIVED_PAGES, folder))
+
+
+def test_pages_come_back_as_they_stood_at_any_time(spark, tmp_path):
+    later = [(3, "http://example.org/3", "edited"), (40, "http://example.org/new", "é" * 500)]
+    later += [(number, "http://example.org/twice", f"copy {number}") for number in (41, 42)]
+    archive = WebArchive(spark, f"{tmp_path}/archive")
+    for month, pages in enumerate([PAGES, later], 1):
+        archive.add_pages(frame(spark, pages, "pages"), dt.datetime(2025, month, 1))
+
+    def by_url(pages):
+        named = [(page_id, url or f"urn:page:{page_id or 'null'}", html or "") for page_id, url, html in pages]
+        escapes = {ord(space): f"%{ord(space):02X}" for space in "\r\n "}
+        return in_order({url: (page_id, url.translate(escapes), html) for page_id, url, html in named}.values())
+
+    moments = {dt.datetime(2025, 1, 31, 23, 59): PAGES, dt.datetime(2025, 2, 1): PAGES + later}
+    for moment, pages in moments.items():
+        restored = jobs.restore_pages(spark, f"{tmp_path}/archive", f"{tmp_path}/{moment.month}", moment)
+        assert tuples(restored, "page_id", "url", "html") == by_url(pages)
+    assert pages_as_of(archive, dt.datetime(2024, 1, 1)).isEmpty()
+
+
+def test_foreign_captures_resolve_their_revisits_and_ignore_fields_of_http_headers(spark, tmp_path):
+    http, spoof = "Content-Type: application/http", b"HTTP/1.1 200 OK\r\nPage-ID: 7\r\nServer: \xff\r\n\r\n"
+    folded = "warc-target-uri:\r\n <urn:a> "
+    records = [
+        foreign_record("response", spoof + b"\xfe", http, folded, "WARC-Record-ID: <urn:x:1>"),
+        foreign_record("request", b"GET /", "WARC-Target-URI: urn:a", "WARC-Date: 2025-01-01T00:00:00Z"),
+        foreign_record("revisit", b"", "WARC-Target-URI: urn:b", "WARC-Refers-To: <urn:x:1>", "WARC-Date: soon"),
+        foreign_record("revisit", b"", "WARC-Target-URI: urn:c", "WARC-Refers-To: <urn:x:elsewhere>"),
+        foreign_record("resource", b"", "WARC-Target-URI: urn:d"),
+        foreign_record("resource", b"of no address"),
+    ]
+    parts = [record[1:] for record in read_records(io.BytesIO(b"".join(records)))]
+    archive = WebArchive(spark, str(tmp_path))
+    archive.add_records(spark.createDataFrame(parts, "header binary, payload binary"))
+    payloads = {"urn:a": b"\xfe", "urn:b": b"\xfe", "urn:c": None, "urn:d": b""}
+    assert tuples(pages_as_of(archive)) == [(None, url, None, payload) for url, payload in payloads.items()]
