@@ -22,7 +22,7 @@ from quaymill.llm.common.batches import flat_bytes, flat_lists
 from quaymill.llm.common.components import first_connected
 from quaymill.llm.common.frames import keeps_only_result, stored
 from quaymill.llm.similarity.sketches import SIGNATURE_TOKENS, TOKEN_TYPE
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import shuffled, skew_safe_join
 
 # A set's paths depend on its own tokens alone, so it can take several splits between two shuffles.
 SPLITS_PER_SHUFFLE = 4
@@ -102,7 +102,7 @@ class ChosenPath:
         sampled = F.pmod(F.xxhash64("path", "node"), parts) == 0
         return (
             members.where(sampled | (F.col("node") == F.col("first")) | (F.col("node") == F.col("last")))
-            .join(sets, "node")
+            .join(shuffled(sets), "node")
             .groupBy("path", "size")
             .agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("sets"))
             .mapInArrow(compare_buckets, COMPARED_SCHEMA)
@@ -134,7 +134,7 @@ class ChosenPath:
 def _shared_buckets(paths: DataFrame) -> DataFrame:
     """The rows whose path has several sets, with the ``size`` and the ``first`` and ``last`` node of that bucket."""
     summary = [F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last")]
-    return skew_safe_join(paths, paths.groupBy("path").agg(*summary).where(F.col("size") > 1), ["path"])
+    return skew_safe_join(shuffled(paths), paths.groupBy("path").agg(*summary).where(F.col("size") > 1), ["path"])
 
 
 def _brute_force(buckets: pa.Array, least_agreement: int) -> tuple[pa.Array, pa.Array]:

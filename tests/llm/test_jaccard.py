@@ -4,12 +4,13 @@ import pytest
 
 from quaymill.llm import queries
 from quaymill.llm.common.frames import stored
+from quaymill.llm.similarity import chosen_path
 from quaymill.llm.similarity.chosen_path import ChosenPath
 from quaymill.llm.similarity.jaccard import drop_near_duplicates, jaccard_join
 from quaymill.llm.similarity.sketches import sketch
 from quaymill.llm.similarity.twins import find_twins, fold_twins
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose, words_of
-from tests.support import data_dir, tuples
+from tests.support import data_dir, recording_broadcasts, tuples
 
 
 def brute_force(rows):
@@ -110,3 +111,10 @@ def test_the_generated_documents_match_brute_force(spark):
 def test_settings_that_could_not_finish_are_refused(settings):
     with pytest.raises(ValueError):
         ChosenPath(**settings)
+
+
+def test_dropping_near_copies_broadcasts_neither_paths_nor_signatures(spark):
+    rows = [(1, numbered("a", 0, 100)), (2, numbered("a", 1, 101)), (3, numbered("b", 0, 100))]
+    with recording_broadcasts(chosen_path, "stored") as plans:
+        assert tuples(drop_near_duplicates(frame(spark, rows)), "doc_id") == [(1,), (3,)]
+    assert not [plan for plan in plans if "signature" in plan]

@@ -100,6 +100,33 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_plans(df: DataFrame) -> list[str]:
+    """The plan of each side that Spark means to broadcast before it has measured anything."""
+    found, depth = [], None
+    for line in physical_plan(df).splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and indent > depth:
+            found[-1] += line
+        elif line[indent:].startswith("BroadcastExchange"):
+            found, depth = [*found, ""], indent
+        else:
+            depth = None
+    return found
+
+
+@contextmanager
+def recording_broadcasts(module: ModuleType, storing: str = "materialized") -> Iterator[list[str]]:
+    """The ``broadcast_plans`` of all that a module stores meanwhile."""
+    plans, store = [], getattr(module, storing)
+
+    def record(df: DataFrame) -> DataFrame:
+        plans.extend(broadcast_plans(df))
+        return store(df)
+
+    with mock.patch.object(module, storing, record):
+        yield plans
+
+
 @contextmanager
 def recording_salted_joins(module: ModuleType) -> Iterator[list[DataFrame]]:
     """The results of the salted joins that a module makes meanwhile."""
