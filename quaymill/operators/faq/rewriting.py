@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let, tokens
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import shuffled, skew_safe_join
 from quaymill.operators.faq.chunking import chunk_text
 from quaymill.operators.faq.spelling import WORD, allowed_edits, candidate_words, unknown_words
 from quaymill.operators.faq.tiles import SCORE_DECIMALS
@@ -64,13 +64,14 @@ class WordModel:
         readings = materialized(self.readings(contexts.select(*WORD).distinct()))
         chain = F.concat(F.array("before"), F.split("reading", " "), F.array("after"))
         links = F.arrays_zip(chain.alias("first"), F.slice(chain, 2, 3).alias("second"))
-        steps = contexts.join(readings, WORD).select("*", F.inline(links)).dropna(subset=["second"])
+        steps = contexts.join(shuffled(readings), WORD).select("*", F.inline(links)).dropna(subset=["second"])
         totals = self.vocabulary.groupBy("org_id").agg(F.sum("frequency").alias("total"))
         steps = skew_safe_join(steps, totals, ["org_id"])
         for side in ("first", "second"):
-            steps = steps.join(self.vocabulary.toDF("org_id", side, f"{side}_count"), ["org_id", side], "left")
+            counts = self.vocabulary.toDF("org_id", side, f"{side}_count")
+            steps = steps.join(shuffled(counts), ["org_id", side], "left")
         link = ["org_id", "first", "second"]
-        steps = steps.join(self.pairs.toDF(*link, "together"), link, "left")
+        steps = steps.join(shuffled(self.pairs.toDF(*link, "together")), link, "left")
 
         alone = (F.col("second_count") + 1) / (F.col("total") + 1)
         chance = (F.col("together") + PRIOR_WEIGHT * alone) / (F.col("first_count") + PRIOR_WEIGHT)
@@ -91,7 +92,7 @@ class WordModel:
         place = F.col("place")
         wholes = F.create_map(place - 1, F.concat("before", "word"), place, F.concat("word", "after"))
         offered = unknown.select("question_id", "org_id", F.explode(wholes).alias("place", "word")).dropna()
-        found = offered.join(self.vocabulary, WORD, "left_semi").groupBy("question_id")
+        found = offered.join(shuffled(self.vocabulary), WORD, "left_semi").groupBy("question_id")
         halves = F.filter("places", lambda at: ~F.array_contains("places", at - 1)).alias("halves")
         return found.agg(F.collect_set("place").alias("places")).select("question_id", halves)
 
@@ -110,7 +111,7 @@ def rewrite_questions(questions: DataFrame, model: WordModel, glossary: DataFram
     context = F.struct(*CONTEXT).alias("context")
     chosen = model.likeliest(typos.select(*CONTEXT).distinct()).select(context, "reading")
     by_place = F.map_from_entries(F.collect_list(F.struct("place", "reading"))).alias("by_place")
-    read = skew_safe_join(typos.select("question_id", "place", context), chosen, ["context"])
+    read = skew_safe_join(typos.select("question_id", "place", context), shuffled(chosen), ["context"])
 
     def is_half(at: Column) -> Column:
         return F.coalesce(F.array_contains("halves", at), F.lit(False))

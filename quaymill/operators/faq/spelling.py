@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import deletions, distinct_tokens, tokens
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import before_fan_out, shuffled, skew_safe_join
 from quaymill.operators.faq.chunking import chunk_text
 from quaymill.sources.workspace import materialized
 
@@ -32,13 +32,15 @@ def faq_vocabulary(chunks: DataFrame) -> DataFrame:
 
 def _under_deletions(words: DataFrame) -> DataFrame:
     """A word that is shorter than a token needs that many fewer deletions, so one rule serves both sides."""
-    return words.withColumn("variant", F.explode(deletions(F.col("word"), allowed_edits("word"))))
+    variants = deletions(F.col("word"), allowed_edits("word"))
+    return before_fan_out(words, *WORD).withColumn("variant", F.explode(variants))
 
 
 def unknown_words(said: DataFrame, vocabulary: DataFrame, glossary: DataFrame) -> DataFrame:
     """The rows whose ``word`` holds no number, and is neither in the FAQ nor slang that the glossary explains."""
     slang = glossary.where(F.col("kind") == "synonym").select("org_id", F.explode(tokens("term")).alias("word"))
-    return said.where(~F.col("word").rlike(r"\p{N}")).join(vocabulary.select(*WORD).union(slang), WORD, "left_anti")
+    known = shuffled(vocabulary.select(*WORD).union(slang))
+    return said.where(~F.col("word").rlike(r"\p{N}")).join(known, WORD, "left_anti")
 
 
 def candidate_words(typos: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def candidate_words(typos: DataFrame, vocabulary: DataFrame) -> DataFrame:
     index = _under_deletions(in_reach).withColumnRenamed("word", "repair")
     return (
         _under_deletions(typos)
-        .join(index, ["org_id", "variant"])
+        .join(shuffled(index), ["org_id", "variant"])
         .where(F.abs(length - F.col("length")) <= reach)
         .select(*WORD, "repair", "frequency")
         .distinct()

@@ -5,11 +5,12 @@ import random
 from collections import Counter
 from itertools import accumulate, pairwise
 
-from quaymill.operators.faq import spelling
+from quaymill.operators.faq import rewriting, spelling
 from quaymill.operators.faq.rewriting import WordModel, rewrite_questions
 from quaymill.operators.faq.topic_chunks import chunk_topics
+from quaymill.sources.workspace import materialized
 from tests.rows import glossary, question
-from tests.support import frame, physical_plan, tuples
+from tests.support import broadcast_plans, frame, physical_plan, recording_broadcasts, tuples
 
 VOCABULARY_COLUMNS = "org_id long, word string, frequency long"
 
@@ -140,3 +141,21 @@ def test_planted_changes_of_topic_are_cut_and_every_token_is_kept(spark):
     assert short == (2, 0, 4, "too short to cut") and "Exchange" not in physical_plan(chunks)
     assert list(accumulate(count for _, _, count, _ in long)) == list(range(32, 12_801, 32))
     assert " ".join(text for *_, text in long).split() == [word for sentence in sentences for word in sentence]
+
+
+def test_deletions_are_not_broadcast_however_small_the_files_of_their_words(spark):
+    vocabulary = materialized(spark.createDataFrame([(1, "refund", 2)], VOCABULARY_COLUMNS))
+    typos = materialized(spark.createDataFrame([(1, "refnd")], "org_id long, word string"))
+    nearest = spelling.nearest_words(typos, vocabulary)
+    assert not [plan for plan in broadcast_plans(nearest) if "variant" in plan]
+    assert tuples(nearest) == [(1, "refnd", "refund")]
+
+
+def test_rewriting_broadcasts_neither_deletions_nor_word_counts(spark):
+    model = WordModel(spark.createDataFrame([(1, "a refund", "yes")], "org_id long, question string, answer string"))
+    contexts = materialized(spark.createDataFrame([(1, "a", "refnd", "yes")], rewriting.CONTEXT))
+    with recording_broadcasts(rewriting) as plans:
+        chosen = model.likeliest(contexts)
+    plans += broadcast_plans(chosen)
+    assert not [plan for plan in plans if any(name in plan for name in ("variant", "_count#", "together"))]
+    assert tuples(chosen, "reading") == [("refund",)]
