@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymill.operators.common.joins import shuffled
 from quaymill.operators.faq.tiles import TILE_SIDE, Choice, TileJoin, best, ranked
 from quaymill.sources.workspace import materialized
 
@@ -54,14 +55,14 @@ class VectorSearch:
         queries = materialized(queries).where(F.exists("embedding", lambda entry: entry != 0))
         clusters, members = self._cluster(materialized(items), pivots)
 
-        homes = materialized(self._nearest(queries, [self.query_id], clusters).join(queries, self.query_id))
+        homes = materialized(self._nearest(queries, [self.query_id], clusters).join(shuffled(queries), self.query_id))
         at_home = self._hits(_in_tile(homes.drop("score"), F.lit(0)), members)
         at_home = materialized(ranked(at_home, [self.query_id], self.item_ids, self.k))
         floors = at_home.where(F.col("hit_rank") == self.k).select(self.query_id, F.col("score").alias("floor"))
         floored = queries.join(floors, self.query_id, "left").fillna({"floor": 0.0})
         in_reach = self._join([self.query_id], ["pivot", "parts"], _within_reach).within_scopes(floored, clusters)
         visits = (
-            materialized(in_reach)
+            shuffled(materialized(in_reach))
             .join(homes.select(self.query_id, "scope", "embedding", F.col("pivot").alias("home")), self.query_id)
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .where((F.col("pivot") != F.col("home")) | (F.col("part") > 0))
@@ -77,7 +78,7 @@ class VectorSearch:
             F.min("score").alias("spread"), F.ceil(F.count("*") / self.tile_side).alias("parts")
         )
         clusters = materialized(shapes.join(pivots, ["scope", "pivot"]))
-        members = items.join(placed.drop("score"), ["scope", *self.item_ids])
+        members = items.join(shuffled(placed.drop("score")), ["scope", *self.item_ids])
         members = members.join(clusters.select("scope", "pivot", "parts"), ["scope", "pivot"])
         part = F.pmod(F.xxhash64("pivot", *self.item_ids), F.col("parts"))
         return clusters, materialized(_in_tile(members, part).drop("parts"))

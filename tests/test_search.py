@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quaymill.operators.faq import retrieval, term_search
+from quaymill.operators.faq import retrieval, term_search, vector_search
 from quaymill.operators.faq.tiles import TileJoin
 from quaymill.operators.faq.vector_search import VectorSearch
 from quaymill.plans.faq import jobs, queries, sql
@@ -19,8 +19,10 @@ from quaymill.sources.workspace import materialized
 from tests.rows import faq_html, page, question, words
 from tests.support import (
     assert_same_rows,
+    broadcast_plans,
     data_dir,
     physical_plan,
+    recording_broadcasts,
     recording_salted_joins,
     run_sql,
     tuples,
@@ -198,3 +200,11 @@ def test_chunks_that_champion_lists_leave_out_are_found_even_after_a_refresh(spa
     write_inputs(tmp_path, faq_pages=[page(501, faq_html(("milk", "milk")))])
     jobs.refresh_index(spark, folder, folder)
     assert_same_rows(jobs.search_approximately(spark, folder, folder, folder), run_sql(sql.COSINE_HITS, folder))
+
+
+def test_the_vectors_of_a_large_scopes_queries_are_not_broadcast(spark):
+    rows = materialized(spark.range(12).selectExpr("id", "1 AS scope", "array(1d, double(id)) AS embedding"))
+    with recording_broadcasts(vector_search) as plans:
+        hits = VectorSearch("asker", ["id"], 1, tile_side=8).search(rows.withColumnRenamed("id", "asker"), rows)
+    assert not [plan for plan in plans + broadcast_plans(hits) if "asker#" in plan and "embedding#" in plan]
+    assert tuples(hits, "asker", "id") == [(number, number) for number in range(12)]
