@@ -9,8 +9,18 @@ import pytest
 from quaymill.operators.knowledge import graph, relationships
 from quaymill.plans.faq import jobs, queries, sql
 from quaymill.sources.tables import Table
+from quaymill.sources.workspace import materialized
 from tests.rows import faq_html, glossary, page, question
-from tests.support import data_dir, recording_salted_joins, rows_per_task, run_sql, tuples, write_inputs
+from tests.support import (
+    broadcast_plans,
+    data_dir,
+    recording_broadcasts,
+    recording_salted_joins,
+    rows_per_task,
+    run_sql,
+    tuples,
+    write_inputs,
+)
 
 EDGE_COLUMNS = "org_id long, entity_a string, entity_b string, weight long, page_id long"
 NAMES = [f"n{number:02d}" for number in range(24)]
@@ -218,3 +228,11 @@ def test_paths_on_the_generated_tables(spark):
     assert [row[:4] for row in answers] == [(key, a, b, distances(org, a).get(b)) for key, org, a, b in sorted(pairs)]
     for key, _, _, hops, path, evidence in answers:
         assert evidence == (hops and pages_along(pages, named[key][0], path))
+
+
+def test_a_long_chain_is_grouped_without_broadcasting_its_entities(spark):
+    chain = spark.range(40).selectExpr("1L AS org_id", "'e' || id AS entity_a", "'e' || (id + 1) AS entity_b")
+    with recording_broadcasts(graph) as plans:
+        groups = graph.connected_groups(materialized(chain))
+    assert not plans + broadcast_plans(groups)
+    assert tuples(groups.groupBy("group").count(), "count") == [(41,)]
