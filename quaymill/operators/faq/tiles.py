@@ -82,19 +82,27 @@ class TileJoin:
 
     def within_scopes(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Compare all rows that have the same ``scope``, in a grid of tiles that splits both sides."""
+        side = self.tile_side
+        return self.within_tiles(*in_tiles(queries, items, self.query_ids, self.item_ids, side, side))
 
-        def tiles(side: str) -> Column:
-            # Rows are dealt out by a hash, so a side that must be split leaves room for the fuller tiles.
-            needed = F.count_if(F.col("side") == side) / self.tile_side
-            return F.ceil(F.when(needed > 1, needed * (1 + 6 / self.tile_side**0.5)).otherwise(needed)).alias(side)
 
-        sides = queries.select("scope", F.lit("rows").alias("side")).union(items.select("scope", F.lit("columns")))
-        grids = sides.groupBy("scope").agg(tiles("rows"), tiles("columns"))
-        grids = materialized(grids.where(F.col("rows") * F.col("columns") > 0))
-        return self.within_tiles(
-            _spread(queries, grids, self.query_ids, split="rows", repeat="columns"),
-            _spread(items, grids, self.item_ids, split="columns", repeat="rows"),
-        )
+def in_tiles(
+    queries: DataFrame, items: DataFrame, query_ids: Sequence[str], item_ids: Sequence[str], height: int, width: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``tile`` of about ``height`` queries and ``width`` items at most. Rows of a scope meet once."""
+
+    def tiles(side: str, size: int) -> Column:
+        # Rows are dealt out by a hash, so a side that must be split leaves room for the fuller tiles.
+        needed = F.count_if(F.col("side") == side) / size
+        return F.ceil(F.when(needed > 1, needed * (1 + 6 / size**0.5)).otherwise(needed)).alias(side)
+
+    sides = queries.select("scope", F.lit("rows").alias("side")).union(items.select("scope", F.lit("columns")))
+    grids = sides.groupBy("scope").agg(tiles("rows", height), tiles("columns", width))
+    grids = materialized(grids.where(F.col("rows") * F.col("columns") > 0))
+    return (
+        _spread(queries, grids, query_ids, split="rows", repeat="columns"),
+        _spread(items, grids, item_ids, split="columns", repeat="rows"),
+    )
 
 
 def _compare(
@@ -105,11 +113,11 @@ def _compare(
         return pa.table({})
     queries = queries.sort_by([(name, "ascending") for name in query_ids])
     items = items.sort_by([(name, "ascending") for name in item_ids])
-    item_vectors, item_norms = _with_norms(vectors_of(items))
+    item_vectors, item_norms = with_norms(vectors_of(items))
     step, found = max(SCORES_AT_ONCE // len(items), 1), []
     for start in range(0, len(queries), step):
         block = queries.slice(start, step)
-        vectors, norms = _with_norms(embeddings_of(block))
+        vectors, norms = with_norms(embeddings_of(block))
         scores = vectors @ item_vectors.T / np.outer(norms, item_norms)
         rows, columns = choose(scores, block, items)
         ids = [*block.select(query_ids).take(rows).columns, *items.select(item_ids).take(columns).columns]
@@ -117,7 +125,8 @@ def _compare(
     return pa.concat_tables(found).combine_chunks()
 
 
-def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and the lengths to divide their products by, which for a vector of zeros is 1."""
     norms = np.linalg.norm(vectors, axis=1)
     return vectors, np.where(norms > 0, norms, 1)
 

@@ -22,6 +22,7 @@ from quaymill.functions.vectors import dot, from_matrix, to_matrix
 from quaymill.operators.faq.neighbours import usable_vectors
 from quaymill.operators.faq.tiles import TILE_SIDE, TileJoin, best, ranked
 from quaymill.operators.vectors.quantiser import Quantiser, learn_quantiser, on_grid
+from quaymill.operators.vectors.shortlists import shortlists
 from quaymill.sources.tables import Table, gathered_by
 from quaymill.sources.workspace import materialized, releasing_stages
 
@@ -169,8 +170,9 @@ class CellIndex:
         pick a ``shortlist`` for each query, by default of ten times ``k``. Probing all cells skips the codes, and so
         is exact. A crowded cell, or one that many queries probe, is compared in several tiles.
         """
-        probing = queries.withColumn("scope", F.explode(self._nearest_cells("embedding", probes)))
-        probing = probing.select("vec_id", "embedding", "scope")
+        probed = self._nearest_cells("embedding", probes).alias("probed")
+        asking = materialized(queries.select("vec_id", "embedding", probed))
+        probing = asking.select("vec_id", "embedding", F.explode("probed").alias("scope"))
         rows = self.cells([row.scope for row in probing.select("scope").distinct().collect()])
         rows = rows.toDF("neighbour_id", "embedding", "norm", "code", "scope")
         if probes >= self.n_cells:
@@ -180,14 +182,13 @@ class CellIndex:
         quantisers, shortlist = self._quantisers, shortlist or 10 * k
 
         def decode(items: pa.Table) -> np.ndarray:
-            centres, _, residuals = _unpack(*quantisers(), items["scope"], items["code"])
+            centres, _, residuals = _unpack(*quantisers(), items["cell_id"], items["code"])
             return centres + residuals
 
-        join = TileJoin(["vec_id"], ["neighbour_id"], best(shortlist), tile_side, decode)
-        estimates = join.within_scopes(probing, rows.select("neighbour_id", "code", "scope"))
+        codes = rows.select("neighbour_id", "code", F.col("scope").alias("cell_id"))
         originals = rows.select("neighbour_id", F.struct("embedding", "norm").alias("found"))
         rescored = (
-            ranked(estimates, ["vec_id"], ["neighbour_id"], shortlist)
+            shortlists(asking, codes, decode, shortlist, tile_side)
             .join(originals, "neighbour_id")
             .join(queries.select("vec_id", "embedding", "norm"), "vec_id")
             .withColumn("score", dot("embedding", "found.embedding") / (F.col("norm") * F.col("found.norm")))

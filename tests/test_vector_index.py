@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaymill.functions.vectors import from_matrix
+from quaymill.operators.faq import tiles
 from quaymill.plans.vectors import jobs
 from tests.support import physical_plan, tuples, write_inputs
 
@@ -86,3 +88,17 @@ def test_a_few_cells_of_a_large_clustered_store_hold_nearly_all_neighbours(spark
     assert sum(found in nearest[at] for at, found in tuples(hits, "vec_id", "neighbour_id")) > 0.95 * 5 * 200
     curve = tuples(jobs.measure_vector_index(spark, folder, sample_rows=100))
     assert next(share for _, share, recall in curve if recall >= 0.95) < 0.02 and curve[-1][2] == 1
+
+
+@pytest.mark.parametrize("tile_side, bundles", [(100, 1), (10, 4)])
+def test_many_probed_cells_share_a_shortlist_of_their_best_codes(spark, small, tile_side, bundles):
+    vectors, folder, stored = small
+    index, centres = jobs.open_vector_index(spark, folder), stored.groupby("cell_id").centre.first()
+    nearest = np.linalg.norm(vectors[:30, None] - np.stack(centres), axis=2).argsort()[:, :20]
+    probed = np.array([stored.cell_id.isin(centres.index[own]) for own in nearest])
+    estimates = np.where(probed, vectors[:30] @ unit(np.stack(stored.decoded)).T, -9)
+    best = np.argsort(-estimates.round(9), kind="stable")[:, :5]
+    with mock.patch.object(tiles, "top_k", wraps=tiles.top_k) as ranking:
+        hits = index.search(index.cells().where("vec_id < 30"), 5, 20, shortlist=5, tile_side=tile_side)
+    assert tuples(hits, "vec_id", "neighbour_id") == [(at, own) for at in range(30) for own in sorted(best[at])]
+    assert ranking.call_args_list[0].args[0].count() <= 30 * 5 * bundles
