@@ -93,7 +93,8 @@ def keyword_search(questions: DataFrame, chunks: DataFrame, k: int = TOP_K, by_p
     weights = F.transform_values("counts", lambda term, count: (BM25_K1 + 1) * count / (count + damping))
     items = skew_safe_join(texts, corpora, ["org_id"]).select(offered, *CHUNK, weights.alias("weights"))
     rarity = F.log(1 + (F.col("chunks") - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    rarities = skew_safe_join(holders, corpora, ["org_id"]).select("org_id", "term", rarity.alias("rarity"))
+    rarities = skew_safe_join(holders, corpora, ["org_id"])
+    rarities = rarities.select("org_id", "term", rarity.alias("rarity"), F.col("count").alias("postings"))
     terms = questions.select("question_id", "org_id", asking, F.explode(distinct_tokens("text")).alias("term"))
     return top_matches(terms.join(rarities, ["org_id", "term"]), items, "question_id", CHUNK, k)
 

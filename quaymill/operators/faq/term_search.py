@@ -1,13 +1,16 @@
 """Exact top-k by a sum of term weights, joining only what can reach the top (after Turtle and Flood 1995).
 
 A query's terms are ordered from common to rare. An item is looked for under the rarest term that it shares, where it
-can gain only from that term and the commoner ones: the query's *prefix*. This gives four savings, and loses nothing:
+can gain only from that term and the commoner ones: the query's *prefix*. This gives five savings, and loses nothing:
 
 - The k-th best weight of any one term is a floor for the k-th best score. Prefixes and postings whose upper bounds
   stay below the floor are never joined: postings lie in bands of weight, and a prefix asks only for the upper ones.
+- A query that would still read many postings first scores its terms' heaviest items, which proves a higher floor.
 - Each posting carries a Bloom filter of its item's terms, and is scored only if those could lift it to the floor.
 - A prefix is searched once for all queries that have it, be they equal or merely share the words "how do I".
 - Of equal items, only the first k are candidates.
+
+All that costs more than it saves in a scope of few items, whose postings are simply joined and summed.
 """
 
 from collections.abc import Sequence
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
-from quaymill.operators.common.joins import salted_join, skew_safe_join
+from quaymill.operators.common.joins import fan_out_join, salted_join, shuffled, skew_safe_join
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.faq.tiles import ranked
 from quaymill.sources.workspace import materialized
@@ -26,33 +29,109 @@ SCORE_SLACK = 1e-8
 BANDS_PER_DOUBLING = 4
 LOWEST_BAND_BELOW = 0.5
 FILTER_WORDS = 4
+FEW_ITEMS = 1024
+# A prefix is costly if its term has more postings than this for each query that shares it.
+COSTLY_POSTINGS = 64
 
 
 def top_matches(query_terms: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str], k: int) -> DataFrame:
     """Each query's ``k`` best items within its ``scope``, with ``hit_rank`` and ``score``. Ties go to the lowest ids.
 
-    ``query_terms`` has a row per query and ``term``, with a positive ``rarity``. ``items`` has ``weights``, a map from
-    terms in sorted order to positive numbers. The score sums rarity times weight over the shared terms.
+    ``query_terms`` has a row per query and ``term``, with a positive ``rarity`` and about how many ``postings`` the
+    term has, which steers only the cost. ``items`` has ``weights``, a map from terms in sorted order to positive
+    numbers. The score sums rarity times weight over the shared terms.
     """
-    items = items.withColumn("content", F.map_entries("weights"))
-    items = top_k(items, ["scope", "content"], item_ids, k, "copy")
+    sides = materialized(query_terms), items
+    large = materialized(items.groupBy("scope").count().where(F.col("count") > FEW_ITEMS).select("scope"))
+    found = _all_scores(*[side.join(large, "scope", "left_anti") for side in sides], query_id, item_ids)
+    hits = ranked(found, [query_id], item_ids, k)
+    if not large.isEmpty():
+        found = _promising_scores(*[side.join(large, "scope", "left_semi") for side in sides], query_id, item_ids, k)
+        hits = hits.unionByName(materialized(ranked(found, [query_id], item_ids, k)))
+    return hits
+
+
+def _all_scores(query_terms: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str]) -> DataFrame:
+    """The ``score`` of every query and item that share a term. Terms are added in one order, so equal items tie."""
+    postings = items.select("scope", *item_ids, F.explode("weights").alias("term", "weight"))
+    return (
+        fan_out_join(query_terms, postings, ["scope", "term"])
+        .repartition(query_id)
+        .sortWithinPartitions(query_id, "rarity", "term")
+        .groupBy(query_id, *item_ids)
+        .agg(F.sum(F.col("rarity") * F.col("weight")).alias("score"))
+    )
+
+
+def _promising_scores(
+    query_terms: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str], k: int
+) -> DataFrame:
+    """A few items for each query with their ``score``, among which are its ``k`` best."""
+    items = items.withColumn("content", _digest("scope", "weights"))
+    items = top_k(items, ["content"], item_ids, k, "copy")
     items = materialized(items.select("scope", *item_ids, "weights", _bloom(F.map_keys("weights")).alias("bloom")))
     postings = items.select("scope", *item_ids, "bloom", F.explode("weights").alias("term", "weight"))
     prefixes = materialized(_promising_prefixes(query_terms, postings, query_id, k))
+    costly = materialized(_costly_queries(prefixes, query_id))
+    if not costly.isEmpty():
+        trials = _scored(_trials(costly, prefixes, postings, query_id, item_ids, k), items, item_ids)
+        proven = ranked(trials, [query_id], item_ids, k).where(F.col("hit_rank") == k).select(query_id, "score")
+        prefixes = materialized(_with_raised_floors(prefixes.join(proven, query_id, "left")))
 
-    def add_term(total: Column, term: Column) -> Column:
-        return total + term["rarity"] * F.coalesce(F.col("weights")[term["term"]], F.lit(0.0))
-
-    scored = _candidates(prefixes, postings).join(items.drop("bloom"), ["scope", *item_ids])
-    scored = scored.withColumn("score", F.aggregate("prefix", F.lit(0.0), add_term))
+    scored = _scored(_candidates(prefixes, postings), items, item_ids)
     # An item may also place under a shorter prefix, with only a part of its score. The largest is the whole.
-    found = (
-        prefixes.join(ranked(scored, ["scope", "prefix"], item_ids, k), ["scope", "prefix"])
+    return (
+        shuffled(prefixes)
+        .join(ranked(scored, ["prefix_id"], item_ids, k), "prefix_id")
         .repartition(query_id)
         .groupBy(query_id, *item_ids)
         .agg(F.max("score").alias("score"))
     )
-    return ranked(found, [query_id], item_ids, k)
+
+
+def _scored(pairs: DataFrame, items: DataFrame, item_ids: Sequence[str]) -> DataFrame:
+    """Pairs of a prefix and an item, with their ``score``."""
+
+    def add_term(total: Column, term: Column) -> Column:
+        return total + term["rarity"] * F.coalesce(F.col("weights")[term["term"]], F.lit(0.0))
+
+    weighted = pairs.join(shuffled(items.drop("bloom")), ["scope", *item_ids])
+    return weighted.withColumn("score", F.aggregate("prefix", F.lit(0.0), add_term))
+
+
+def _costly_queries(prefixes: DataFrame, query_id: str) -> DataFrame:
+    common = prefixes.where(F.col("postings") > COSTLY_POSTINGS)
+    shared = skew_safe_join(common, shuffled(common.groupBy("prefix_id").count()), ["prefix_id"])
+    return shared.where(F.col("postings") > COSTLY_POSTINGS * F.col("count")).select("scope", query_id).distinct()
+
+
+def _trials(
+    costly: DataFrame, prefixes: DataFrame, postings: DataFrame, query_id: str, item_ids: Sequence[str], k: int
+) -> DataFrame:
+    """The longest prefix of each costly query, with the ``k`` heaviest items of each of its terms."""
+    in_scope = postings.join(costly.select("scope").distinct(), "scope", "left_semi")
+    leaders = top_k(in_scope, ["scope", "term"], [F.desc("weight"), *item_ids], k, "place")
+    return (
+        prefixes.join(costly, query_id, "left_semi")
+        .groupBy("scope", query_id)
+        .agg(F.max_by("prefix", F.size("prefix")).alias("prefix"))
+        .withColumn("term", F.explode("prefix.term"))
+        .join(shuffled(leaders.select("scope", "term", *item_ids)), ["scope", "term"])
+        .drop("term")
+        .distinct()
+    )
+
+
+def _with_raised_floors(prefixes: DataFrame) -> DataFrame:
+    """The prefixes that stay promising once their floor rises to the ``score`` that k items are known to reach."""
+    floor, rarity = F.greatest("floor", "score"), F.element_at("prefix", -1)["rarity"]
+    raised = {"least_weight": F.col("least_weight") + (floor - F.col("floor")) / rarity, "floor": floor}
+    return prefixes.withColumns(raised).where(F.col("best") >= F.col("least_weight")).drop("score")
+
+
+def _digest(*columns: str) -> Column:
+    """A key that stands for nested columns, which are slow to sort and to join on."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
 def _band(weight: Column | str) -> Column:
@@ -80,7 +159,7 @@ def _candidates(prefixes: DataFrame, postings: DataFrame) -> DataFrame:
         return total + term["rarity"] * weight
 
     lowest = [F.min(name).alias(name) for name in ("least_weight", "floor")]
-    distinct = prefixes.groupBy("scope", "term", "prefix", "best").agg(*lowest)
+    distinct = prefixes.groupBy("scope", "term", "prefix_id", "prefix", "best").agg(*lowest)
     asking = distinct.withColumn("band", F.explode(F.sequence(_band("least_weight"), _band("best"))))
     met = salted_join(asking, postings.withColumn("band", _band("weight")), ["scope", "term", "band"])
     return met.where(F.aggregate("prefix", F.lit(0.0), add_bound) >= F.col("floor") - SCORE_SLACK)
@@ -105,5 +184,6 @@ def _promising_prefixes(query_terms: DataFrame, postings: DataFrame, query_id: s
         .withColumn("least_weight", (floor - from_commoner - SCORE_SLACK) / F.col("rarity"))
         .withColumns({"prefix": F.collect_list(described).over(so_far), "floor": floor})
         .where(F.col("best") >= F.col("least_weight"))
-        .select(query_id, "scope", "term", "prefix", "best", "least_weight", "floor")
+        .select(query_id, "scope", "term", "prefix", "best", "least_weight", "floor", "postings")
+        .withColumn("prefix_id", _digest("scope", "prefix"))
     )

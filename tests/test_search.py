@@ -202,9 +202,36 @@ def test_chunks_that_champion_lists_leave_out_are_found_even_after_a_refresh(spa
     assert_same_rows(jobs.search_approximately(spark, folder, folder, folder), run_sql(sql.COSINE_HITS, folder))
 
 
+def test_keyword_search_skips_long_lists_once_a_few_chunks_prove_them_hopeless(spark):
+    def texts(rows):
+        rows = spark.createDataFrame(enumerate(rows), "id long, text string")
+        return rows.selectExpr("*", "1L AS org_id", "'' AS product")
+
+    halves = [f"{word} w{number}" for word in ("tea", "milk") for number in range(600)]
+    chunks = texts([*[f"tea milk x{number}" for number in range(5)], *[f"{half} a b" for half in halves]])
+    chunks = chunks.selectExpr("*", "id AS page_id", "0 AS pair_no", "text AS question", "'' AS answer")
+    with mock.patch.object(term_search, "_candidates", wraps=term_search._candidates) as finding:
+        hits = retrieval.keyword_search(texts(["tea milk"]).withColumn("question_id", F.col("id")), chunks)
+    assert tuples(hits, "hit_rank", "page_id") == [(number + 1, number) for number in range(5)]
+    assert term_search._candidates(*finding.call_args.args).count() < 20
+
+
 def test_the_vectors_of_a_large_scopes_queries_are_not_broadcast(spark):
     rows = materialized(spark.range(12).selectExpr("id", "1 AS scope", "array(1d, double(id)) AS embedding"))
     with recording_broadcasts(vector_search) as plans:
         hits = VectorSearch("asker", ["id"], 1, tile_side=8).search(rows.withColumnRenamed("id", "asker"), rows)
     assert not [plan for plan in plans + broadcast_plans(hits) if "asker#" in plan and "embedding#" in plan]
     assert tuples(hits, "asker", "id") == [(number, number) for number in range(12)]
+
+
+def test_small_scopes_are_summed_plainly_with_the_hits_that_pruning_gives(spark, tables):
+    with mock.patch.object(term_search, "_candidates") as pruning:
+        plain = queries.faq_keyword_search(spark, tables)
+    assert not pruning.called
+    with mock.patch.multiple(term_search, FEW_ITEMS=10, COSTLY_POSTINGS=2):
+        assert_same_rows(queries.faq_keyword_search(spark, tables), plain)
+
+
+def test_pruned_keyword_hits_equal_brute_force_ties_included(spark, tmp_path):
+    with mock.patch.multiple(term_search, FEW_ITEMS=0, COSTLY_POSTINGS=20):
+        test_hits_equal_brute_force_ties_included(spark, tmp_path, retrieval.keyword_search, {}, bm25)
