@@ -8,6 +8,7 @@ from quaymill.operators.clinic.audits import hallucination_audit
 from quaymill.operators.common.joins import skew_safe_join
 from quaymill.operators.faq.chunking import index_rows
 from quaymill.operators.retail.features import surge_features
+from quaymill.operators.retail.sales import join_inventory
 from quaymill.plans.clinic import queries as clinic
 from quaymill.plans.content import queries as content
 from quaymill.plans.retail import queries as retail
@@ -91,3 +92,8 @@ def test_features_without_stock_offer_no_stock_columns(spark, tables):
     feeds = read_feeds(spark, tables)
     lacking = set(surge_features(feeds).columns) - set(surge_features(feeds.without_stock()).columns)
     assert lacking == {"on_hand_units", "incoming_units", "stockouts", "stock_cover_days"}
+
+
+def test_sales_and_stock_are_shuffled_once_and_before_they_are_aggregated(spark, tables):
+    plan = physical_plan(join_inventory(*read_tables(spark, tables, "daily_sales", "inventory")))
+    assert shuffles(plan) == 1 and "Aggregate" not in plan.partition("Exchange ")[2]
