@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import shuffled, skew_safe_join
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.knowledge.graph import both_ways, connected_groups
 from quaymill.sources.workspace import materialized
@@ -67,30 +67,31 @@ def _nodes_of(links: DataFrame, settings: LouvainSettings) -> DataFrame:
     nodes = links.groupBy(*NODE).agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
     blocks = F.ceil(F.sum("degree") / settings.block_links).alias("blocks")
     graphs = nodes.groupBy("org_id").agg(F.sum("strength").alias("total"), blocks)
-    return materialized(skew_safe_join(nodes.drop("degree"), graphs, ["org_id"]))
+    return materialized(skew_safe_join(nodes.drop("degree"), shuffled(graphs), ["org_id"]))
 
 
 def _move_nodes(
     links: DataFrame, nodes: DataFrame, settings: LouvainSettings, labels: DataFrame | None = None
 ) -> DataFrame:
     """The labels after local moves, starting from ``labels`` or else with every node alone."""
-    state = nodes.withColumn("community", F.col("node")) if labels is None else materialized(nodes.join(labels, NODE))
+    alone = nodes.withColumn("community", F.col("node"))
+    state = alone if labels is None else materialized(nodes.join(shuffled(labels), NODE))
     moved = first = materialized(_sweep(links, state, 0))
     divided = nodes.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return first
     for sweep in range(1, settings.exchanges):
-        moved = materialized(_sweep(links, materialized(divided.join(moved, NODE)), sweep))
-    return materialized(first.join(moved, NODE, "left_anti").unionByName(moved))
+        moved = materialized(_sweep(links, materialized(divided.join(shuffled(moved), NODE)), sweep))
+    return materialized(first.join(shuffled(moved), NODE, "left_anti").unionByName(moved))
 
 
 def _sweep(links: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
     """Give each block its nodes, the links among them and their best ties to the outside, and let it move them."""
     volumes = state.groupBy(*COMMUNITY).agg(F.sum("strength").alias("volume"))
     block = F.pmod(F.xxhash64(F.lit(sweep), "node"), "blocks")
-    state = skew_safe_join(state, volumes, COMMUNITY).withColumn("block", block)
+    state = skew_safe_join(state, shuffled(volumes), COMMUNITY).withColumn("block", block)
     ends = state.select("org_id", F.col("node").alias("neighbour"), "community", "volume", "block", "blocks")
-    reaching = links.where(F.col("node") != F.col("neighbour")).join(ends, ["org_id", "neighbour"])
+    reaching = links.where(F.col("node") != F.col("neighbour")).join(shuffled(ends), ["org_id", "neighbour"])
     is_inside = block == F.col("block")
     inside = reaching.where(is_inside).select(*NODE, "block", "neighbour", "weight")
 
@@ -98,11 +99,12 @@ def _sweep(links: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
     has_company = (F.col("volume") > F.col("strength")).alias("has_company")
     # Two lone nodes would swap places for ever if both could move, so for those each sweep allows one direction.
     turns = [F.xxhash64(F.lit(sweep // 2), side) for side in ("community", "home")]
+    movers = state.select(*NODE, "block", "strength", "total", F.col("community").alias("home"), has_company)
     outside = (
         reaching.where(~is_inside)
         .groupBy(*NODE, "community", "volume")
         .agg(F.sum("weight").alias("weight"))
-        .join(state.select(*NODE, "block", "strength", "total", F.col("community").alias("home"), has_company), NODE)
+        .join(shuffled(movers), NODE)
         .where(is_home | F.col("has_company") | ((turns[0] < turns[1]) == bool(sweep % 2)))
     )
     best_first = [is_home.desc(), _gain(F.col("weight"), F.col("strength"), F.col("volume")).desc(), "community"]
@@ -150,7 +152,7 @@ def _shrunk_graphs(labels: DataFrame) -> DataFrame:
 def _between(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links with the ``community`` of their node and the ``other`` one of their neighbour."""
     others = labels.select(*NODE, "community").toDF("org_id", "neighbour", "other")
-    return links.join(labels, NODE).join(others, ["org_id", "neighbour"])
+    return links.join(shuffled(labels), NODE).join(shuffled(others), ["org_id", "neighbour"])
 
 
 def _coarsen(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def _coarsen(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     """The labels with each community replaced by its label in ``coarser``, if it has one."""
-    merged = labels.join(coarser.select(*NODE, "community").toDF(*COMMUNITY, "merged"), COMMUNITY, "left")
+    merged = labels.join(shuffled(coarser.select(*NODE, "community").toDF(*COMMUNITY, "merged")), COMMUNITY, "left")
     return merged.select(*NODE, F.coalesce("merged", "community").alias("community"))
 
 
@@ -183,8 +185,8 @@ def _merge_while_gaining(links: DataFrame, labels: DataFrame, settings: LouvainS
         pair = F.sort_array(F.array("node", "neighbour")).alias("pair")
         mergers = materialized(
             graph.where(F.col("node") != F.col("neighbour"))
-            .join(nodes, NODE)
-            .join(others, ["org_id", "neighbour"])
+            .join(shuffled(nodes), NODE)
+            .join(shuffled(others), ["org_id", "neighbour"])
             .withColumn("gain", _gain(F.col("weight"), *strengths))
             .where(F.col("gain") > MIN_GAIN)
             .groupBy(*NODE)
@@ -213,7 +215,8 @@ def _describe(links: DataFrame, labels: DataFrame) -> DataFrame:
     # The sums are of whole numbers, so the order of their additions cannot change a digit.
     total, squares = F.sum("volume").cast("double"), F.sum(F.col("volume") * F.col("volume")).cast("double")
     graphs = communities.groupBy("org_id").agg((F.sum("inner") / total - squares / total / total).alias("modularity"))
-    return skew_safe_join(skew_safe_join(members, communities.drop("inner"), COMMUNITY), graphs, ["org_id"]).select(
+    named = skew_safe_join(members, shuffled(communities.drop("inner")), COMMUNITY)
+    return skew_safe_join(named, graphs, ["org_id"]).select(
         "org_id",
         F.col("node").alias("entity"),
         "strength",

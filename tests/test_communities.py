@@ -10,7 +10,8 @@ from quaymill.operators.knowledge import communities
 from quaymill.operators.knowledge.communities import LouvainSettings, community_reports, find_communities
 from quaymill.operators.knowledge.graph import both_ways
 from quaymill.operators.knowledge.walks import Walks, WalkSettings, graph_ranked_search
-from tests.support import tuples
+from quaymill.sources.workspace import materialized
+from tests.support import broadcast_plans, recording_broadcasts, tuples
 
 BRIDGED_CLIQUES = [
     *[(0, *pair, 2, 10) for pair in combinations("abcd", 2)],
@@ -141,3 +142,12 @@ def test_a_rough_walk_stays_local_and_within_its_proven_error(spark):
     found = dict(tuples(walks.relevance(), "entity", "relevance"))
     assert set(found) == {"a", "b", "hub"} and walks.error_per_strength <= 0.01
     assert (abs(truth - [found.get(name, 0) for name in names]) <= walks.error_per_strength * weights.sum(axis=0)).all()
+
+
+def test_communities_are_found_without_broadcasting_nodes_or_links(spark):
+    columns = "org_id long, entity_a string, entity_b string, weight long"
+    edges = materialized(spark.createDataFrame([(1, "a", "b", 1), (1, "c", "d", 1)], columns))
+    with recording_broadcasts(communities) as plans:
+        members = communities.find_communities(edges)
+    assert not [plan for plan in plans + broadcast_plans(members) if "node#" in plan]
+    assert tuples(members, "entity", "community") == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")]
