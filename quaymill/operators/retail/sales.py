@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quaymill.functions.dates import month_start
 from quaymill.functions.ratios import is_true
 from quaymill.functions.retail import revenue, scale_units, stockout_flag
+from quaymill.operators.common.joins import shuffle_partitions
 from quaymill.operators.common.latest import latest_rows, latest_values
 from quaymill.operators.retail.timeseries import SERIES, SERIES_DAY, calendar_spine, trim_series
 
@@ -30,7 +31,9 @@ def sales_and_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     loads = sales.withColumnRenamed("loaded_at", "sale_loaded_at").unionByName(
         inventory.withColumnRenamed("loaded_at", "stock_loaded_at"), allowMissingColumns=True
     )
-    return loads.repartition(*SERIES_DAY).groupBy(*SERIES_DAY).agg(
+    # The rows compress so well that Spark would otherwise merge their partitions until the aggregation spills.
+    loads = loads.repartition(shuffle_partitions(sales.sparkSession), *SERIES_DAY)
+    return loads.groupBy(*SERIES_DAY).agg(
         F.max("sale_loaded_at").isNotNull().alias("has_sale"),
         *latest_values(SALE_VALUES, "sale_loaded_at"),
         F.max("stock_loaded_at").isNotNull().alias("has_inventory"),
