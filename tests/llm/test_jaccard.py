@@ -118,3 +118,11 @@ def test_dropping_near_copies_broadcasts_neither_paths_nor_signatures(spark):
     with recording_broadcasts(chosen_path, "stored") as plans:
         assert tuples(drop_near_duplicates(frame(spark, rows)), "doc_id") == [(1,), (3,)]
     assert not [plan for plan in plans if "signature" in plan]
+
+
+def test_counting_links_broadcasts_neither_paths_nor_signatures(spark):
+    rows = [(1, numbered("a", 0, 100)), (2, numbered("a", 1, 101)), (3, numbered("b", 0, 100))]
+    with recording_broadcasts(chosen_path, "stored") as plans:
+        classes = jaccard_join(frame(spark, rows))
+        assert tuples(classes, "doc_id", "class_id", "n_links") == [(1, 1, 1), (2, 1, 1), (3, 3, 0)]
+    assert not [plan for plan in plans if "signature" in plan]
