@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions import text
 from quaymill.functions.ratios import is_true, ratio_or_zero, share
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import shuffled, skew_safe_join
 from quaymill.operators.faq.answering import similar_enough
 
 
@@ -95,7 +95,7 @@ def compare_rankings(tests: DataFrame, rankings: Mapping[str, DataFrame]) -> Dat
     hits = reduce(DataFrame.union, named).toDF("question_id", "tester_page_id", "hit_rank", "method")
     return (
         tests.select("question_id", "tester_page_id", F.explode(F.lit(list(rankings))).alias("method"))
-        .join(hits, ["question_id", "tester_page_id", "method"], "left")
+        .join(shuffled(hits), ["question_id", "tester_page_id", "method"], "left")
         .groupBy("question_id", "tester_page_id", "method")
         .agg(F.min("hit_rank").alias("found_at"))
         .groupBy("method")

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import accumulate, pairwise
 
 from quaymill.operators.faq import rewriting, spelling
+from quaymill.operators.faq.evaluation import compare_rankings
 from quaymill.operators.faq.rewriting import WordModel, rewrite_questions
 from quaymill.operators.faq.topic_chunks import chunk_topics
 from quaymill.sources.workspace import materialized
@@ -159,3 +160,10 @@ def test_rewriting_broadcasts_neither_deletions_nor_word_counts(spark):
     plans += broadcast_plans(chosen)
     assert not [plan for plan in plans if any(name in plan for name in ("variant", "_count#", "together"))]
     assert tuples(chosen, "reading") == [("refund",)]
+
+
+def test_the_gain_of_a_repair_is_measured_without_broadcasting_the_hits(spark):
+    rows = materialized(spark.range(4).selectExpr("id AS question_id", "id % 2 AS page_id", "1 AS hit_rank"))
+    gain = compare_rankings(rows.selectExpr("question_id", "0L AS tester_page_id"), {"repaired": rows})
+    assert not broadcast_plans(gain)
+    assert tuples(gain, "questions", "first_hit_rate") == [(4, 0.5)]
