@@ -7,6 +7,9 @@ unspent visits, and an entity that spends some passes most of that on to its nei
 Whatever is spent, the residuals that remain bound the error of every estimate. Two things rest on that. Amounts too
 small to matter are not pushed, so a walk touches only the part of a large graph that it needs. And pushes carry
 momentum (Frankel 1950), which takes under a third of the steps of plain iteration.
+
+As rows, the walks take one per seed and reached entity at every step. So they are kept as rows only where a graph is too
+large for a task, and otherwise run in ``walk_blocks``.
 """
 
 import math
@@ -15,15 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymill.operators.common.joins import salted_join, skew_safe_join
+from quaymill.operators.common.joins import salted_join, shuffled, skew_safe_join
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.faq.chunking import CHUNK
 from quaymill.operators.faq.tiles import ranked
 from quaymill.operators.knowledge.graph import both_ways
+from quaymill.operators.knowledge.walk_blocks import TOPIC, best_chunks_in_blocks
 from quaymill.sources.workspace import materialized
 
 ENTITY = ["org_id", "entity"]
-TOPIC = ["org_id", "seeds"]
 STAY = -1
 STEPS_PER_TABLE = 6
 # An amount is pushed from this share of the tolerance on.
@@ -36,11 +39,15 @@ SCORE_SLACK = 1e-8
 
 @dataclass(frozen=True)
 class WalkSettings:
-    """The chance of a ``jump`` to a seed, the relative ``error`` of a score, and a task's share of a hub's links."""
+    """The chance of a ``jump`` to a seed, the relative ``error`` of a score, and a task's share of a hub's links.
+
+    No task is given a graph whose links and mentions in chunks number more than ``task_rows``.
+    """
 
     jump: float = 0.15
     error: float = 5e-5
     shard_links: int = 1024
+    task_rows: int = 2_000_000
 
 
 class Walks:
@@ -109,25 +116,42 @@ def graph_ranked_search(
     """Each question's ``k`` chunks whose entities have the highest summed relevance, with ``hit_rank`` and ``score``.
 
     ``asked`` and ``cited`` are the entities that questions and chunks mention. A question's walk jumps evenly to those
-    of its entities that have an edge; without any it gets no hits. Walks are run once per entity and chunks ranked once
-    per set of seeds. The walks go on until every returned score is proven to be within the settings' error.
+    of its entities that have an edge; without any it gets no hits. Chunks are ranked once per set of seeds.
+    The walks go on until every returned score is proven to be within the settings' error.
     """
     asked = materialized(asked.select("question_id", *ENTITY).distinct())
-    walks = Walks(edges, asked.withColumnRenamed("entity", "seed"), settings)
+    links = both_ways(edges, "weight")
+    linked = materialized(links.groupBy(*ENTITY).agg(F.sum("weight").alias("strength"), F.count("*").alias("rows")))
     names = F.sort_array(F.collect_set("entity"))
-    questions = asked.join(walks.entities, ENTITY).groupBy("question_id", "org_id")
+    questions = asked.join(shuffled(linked), ENTITY).groupBy("question_id", "org_id")
     questions = materialized(questions.agg(names.alias("seeds")))
-    chunks = cited.select(*CHUNK, *ENTITY).distinct().join(walks.entities, ENTITY).groupBy("org_id", *CHUNK)
+    chunks = cited.select(*CHUNK, *ENTITY).distinct().join(shuffled(linked), ENTITY).groupBy("org_id", *CHUNK)
     chunks = chunks.agg(names.alias("entities"), F.sum("strength").alias("strength"))
     # Chunks with the same entities tie, so only the first k of them can be hits.
     chunks = materialized(top_k(chunks, ["org_id", "entities"], CHUNK, k, "copy").drop("copy"))
 
+    sizes = linked.select("org_id", "rows").union(chunks.select("org_id", F.size("entities")))
+    large = sizes.groupBy("org_id").agg(F.sum("rows").alias("rows")).where(F.col("rows") > settings.task_rows)
+    large, topics = materialized(large.select("org_id")), questions.select(*TOPIC).distinct()
+    in_blocks = topics.join(large, "org_id", "left_anti")
+    hits = best_chunks_in_blocks(in_blocks, links, chunks, k, settings.jump, settings.error)
+    if not large.isEmpty():
+        sides = [side.join(large, "org_id", "left_semi") for side in (topics, edges, chunks)]
+        hits = hits.unionByName(_best_chunks_by_joins(*sides, k, settings))
+    return questions.join(shuffled(hits), TOPIC).select("question_id", "hit_rank", *CHUNK, "score")
+
+
+def _best_chunks_by_joins(
+    topics: DataFrame, edges: DataFrame, chunks: DataFrame, k: int, settings: WalkSettings
+) -> DataFrame:
+    """The best chunks for each set of seeds in graphs of any size, from one walk per seed."""
+    walks = Walks(edges, topics.withColumn("seed", F.explode("seeds")), settings)
     needed = settings.error * 1e-4
     while True:
-        hits = materialized(_best_chunks(questions.select(*TOPIC).distinct(), walks.refine(needed), chunks, k))
+        hits = materialized(_best_chunks(topics, walks.refine(needed), chunks, k))
         weakest = hits.agg(F.min(F.abs("score") / F.col("strength"))).first()[0]
         if weakest is None or walks.error_per_strength <= settings.error * weakest:
-            return questions.join(hits, TOPIC).select("question_id", "hit_rank", *CHUNK, "score")
+            return hits.drop("strength")
         needed = (settings.error * weakest or needed) / 2
 
 

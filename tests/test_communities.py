@@ -129,6 +129,7 @@ def test_ranked_chunks_equal_those_of_a_dense_solve(spark):
 
     inputs = mentions(asked, "question_id"), mentions(chunks, "page_id"), edge_frame(spark, edges).coalesce(1)
     assert tuples(graph_ranked_search(*inputs, settings=WalkSettings(shard_links=4))) == expected
+    assert tuples(graph_ranked_search(*inputs, settings=WalkSettings(shard_links=4, task_rows=0))) == expected
 
 
 def test_a_rough_walk_stays_local_and_within_its_proven_error(spark):
