@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quaymill.concurrency import run_together
 from quaymill.functions.text import distinct_tokens, jaccard, let, tokens
 from quaymill.functions.vectors import Embedder, hashed_token_counts
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import shuffled, skew_safe_join
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.common.phrases import find_phrases, glossary_phrases
 from quaymill.operators.faq.chunking import CHUNK, PASSAGE, chunk_text
@@ -96,7 +96,7 @@ def keyword_search(questions: DataFrame, chunks: DataFrame, k: int = TOP_K, by_p
     rarities = skew_safe_join(holders, corpora, ["org_id"])
     rarities = rarities.select("org_id", "term", rarity.alias("rarity"), F.col("count").alias("postings"))
     terms = questions.select("question_id", "org_id", asking, F.explode(distinct_tokens("text")).alias("term"))
-    return top_matches(terms.join(rarities, ["org_id", "term"]), items, "question_id", CHUNK, k)
+    return top_matches(terms.join(shuffled(rarities), ["org_id", "term"]), items, "question_id", CHUNK, k)
 
 
 def _counts(sorted_words: str) -> Column:

@@ -10,7 +10,8 @@ can gain only from that term and the commoner ones: the query's *prefix*. This g
 - A prefix is searched once for all queries that have it, be they equal or merely share the words "how do I".
 - Of equal items, only the first k are candidates.
 
-All that costs more than it saves in a scope of few items, whose postings are simply joined and summed.
+All that costs more than it saves in a scope of few items, whose postings are simply joined and summed. It does
+so too for a long query, whose bounds are loose and whose many prefixes are long, so that is scored in tiles.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from quaymill.functions.text import let
 from quaymill.operators.common.joins import fan_out_join, salted_join, shuffled, skew_safe_join
 from quaymill.operators.common.ordered import top_k
+from quaymill.operators.faq.term_tiles import best_in_tiles
 from quaymill.operators.faq.tiles import ranked
 from quaymill.sources.workspace import materialized
 
@@ -30,6 +32,7 @@ BANDS_PER_DOUBLING = 4
 LOWEST_BAND_BELOW = 0.5
 FILTER_WORDS = 4
 FEW_ITEMS = 1024
+FEW_TERMS = 10
 # A prefix is costly if its term has more postings than this for each query that shares it.
 COSTLY_POSTINGS = 64
 
@@ -46,7 +49,13 @@ def top_matches(query_terms: DataFrame, items: DataFrame, query_id: str, item_id
     found = _all_scores(*[side.join(large, "scope", "left_anti") for side in sides], query_id, item_ids)
     hits = ranked(found, [query_id], item_ids, k)
     if not large.isEmpty():
-        found = _promising_scores(*[side.join(large, "scope", "left_semi") for side in sides], query_id, item_ids, k)
+        terms, items = (side.join(large, "scope", "left_semi") for side in sides)
+        items = materialized(items)
+        long = materialized(terms.groupBy(query_id).count().where(F.col("count") > FEW_TERMS).select(query_id))
+        found = _promising_scores(terms.join(long, query_id, "left_anti"), items, query_id, item_ids, k)
+        if not long.isEmpty():
+            long_terms = terms.join(long, query_id, "left_semi")
+            found = found.unionByName(best_in_tiles(long_terms, items, query_id, item_ids, k))
         hits = hits.unionByName(materialized(ranked(found, [query_id], item_ids, k)))
     return hits
 
@@ -180,7 +189,7 @@ def _promising_prefixes(query_terms: DataFrame, postings: DataFrame, query_id: s
     from_commoner = F.coalesce(F.sum(F.col("rarity") * F.col("best")).over(commoner), F.lit(0.0))
     described = F.struct("term", "rarity", "best", _bloom_bit("term").alias("bit"))
     return (
-        skew_safe_join(query_terms, bounds, ["scope", "term"])
+        skew_safe_join(query_terms, shuffled(bounds), ["scope", "term"])
         .withColumn("least_weight", (floor - from_commoner - SCORE_SLACK) / F.col("rarity"))
         .withColumns({"prefix": F.collect_list(described).over(so_far), "floor": floor})
         .where(F.col("best") >= F.col("least_weight"))
