@@ -7,6 +7,7 @@ their true cosine. It suits sparse embeddings such as hashed token counts.
 
 Each list also records the greatest weight that it left out, which bounds the cosine of every chunk that got none. A
 question whose hits do not beat that bound goes to ``VectorSearch``, so the settings decide the cost but not the hits.
+So do all questions of an organisation with few chunks, whose lists would hold each chunk dozens of times over.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.text import let
 from quaymill.functions.vectors import Embedder, hashed_token_counts, norm
+from quaymill.operators.common.joins import before_fan_out, shuffled
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.faq.chunking import CHUNK
 from quaymill.operators.faq.retrieval import TOP_K
@@ -25,6 +27,7 @@ from quaymill.operators.faq.vector_search import VectorSearch
 from quaymill.sources.workspace import materialized
 
 LIST = ["org_id", "list"]
+FEW_CHUNKS = 256
 
 
 @dataclass(frozen=True)
@@ -79,12 +82,17 @@ def _first_copies(index: DataFrame, copies: int) -> DataFrame:
     return first.withColumn("original", F.min(F.struct(*CHUNK)).over(Window.partitionBy(*equal)))
 
 
+def _listed_organisations(index: DataFrame) -> DataFrame:
+    return materialized(index.groupBy("org_id").count().where(F.col("count") > FEW_CHUNKS).select("org_id"))
+
+
 def champion_lists(index: DataFrame, settings: ChampionSettings = ChampionSettings()) -> DataFrame:
     """The heaviest different chunks of each ``list`` of each organisation. No question has a say in them.
 
     ``left_out`` is the weight of the heaviest chunk that found no ``place`` on the list, or 0 if all did.
     """
-    chunks = _first_copies(index, 1).select("org_id", *CHUNK, _entries("embedding").alias("entries"))
+    chunks = _first_copies(index.join(_listed_organisations(index), "org_id", "left_semi"), 1)
+    chunks = before_fan_out(chunks, *CHUNK).select("org_id", *CHUNK, _entries("embedding").alias("entries"))
     listed = _list_names(chunks, settings.chunk_dimensions, "org_id", *CHUNK)
     heaviest = top_k(listed, LIST, [_total("sizes").desc(), *CHUNK], settings.list_length + 1, "place")
     fits = F.col("place") <= settings.list_length
@@ -101,15 +109,17 @@ def search_champions(
     settings: ChampionSettings = ChampionSettings(),
 ) -> DataFrame:
     """The ``k`` chunks of highest positive cosine for each question. ``champions`` must be of this very ``index``."""
-    asked = questions.select("question_id", "org_id", embedder(F.col("text")).alias("embedding"))
-    asked = materialized(asked.withColumn("entries", _entries("embedding")))
+    asked = materialized(questions.select("question_id", "org_id", embedder(F.col("text")).alias("embedding")))
+    listed = _listed_organisations(index)
+    looking = before_fan_out(asked.join(listed, "org_id", "left_semi"), "question_id")
+    looking = materialized(looking.select("question_id", "org_id", _entries("embedding").alias("entries")))
     # Ties go to the lowest ids, so a later copy than the k-th is never a hit.
-    chunks = materialized(_first_copies(index, k))
+    chunks = materialized(_first_copies(index.join(listed, "org_id", "left_semi"), k))
     dot = _total(F.transform("entries", lambda entry: entry["value"] * F.get("embedding", entry["dimension"])))
     scored = (
-        _candidates(asked, champions, settings)
-        .join(asked.select("question_id", "entries"), "question_id")
-        .join(chunks, "original")
+        _candidates(looking, champions, settings)
+        .join(shuffled(looking.select("question_id", "entries")), "question_id")
+        .join(shuffled(chunks), "original")
         .withColumn("score", dot / F.col("norm"))
     )
     hits = materialized(ranked(scored, ["question_id", "ceiling"], CHUNK, k).where(F.col("score") > 0))
@@ -118,7 +128,8 @@ def search_champions(
     settled = hits.where(unbeaten | (F.col("ceiling") == 0)).select("question_id")
     scope = F.col("org_id").alias("scope")
     others = asked.join(settled, "question_id", "left_anti").select("question_id", scope, "embedding")
-    searched = VectorSearch("question_id", CHUNK, k).search(others, chunks.select(*CHUNK, scope, "embedding"))
+    offered = [side.select(*CHUNK, scope, "embedding") for side in (chunks, index.join(listed, "org_id", "left_anti"))]
+    searched = VectorSearch("question_id", CHUNK, k).search(others, offered[0].union(offered[1]))
     return hits.join(settled, "question_id", "left_semi").drop("ceiling").unionByName(searched)
 
 
@@ -132,7 +143,7 @@ def _candidates(asked: DataFrame, champions: DataFrame, settings: ChampionSettin
     promises = (
         _list_names(asked, settings.question_dimensions, "question_id", "org_id")
         .withColumnRenamed("sizes", "asked_sizes")
-        .join(champions, LIST)
+        .join(shuffled(champions), LIST)
         .groupBy("question_id", *CHUNK)
         .agg(
             F.max(product).alias("promise"),

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quaymill.operators.faq import retrieval, term_search, vector_search
+from quaymill.operators.faq import champions, retrieval, term_search, vector_search
 from quaymill.operators.faq.tiles import TileJoin
 from quaymill.operators.faq.vector_search import VectorSearch
 from quaymill.plans.faq import jobs, queries, sql
@@ -235,3 +235,18 @@ def test_small_scopes_are_summed_plainly_with_the_hits_that_pruning_gives(spark,
 def test_pruned_keyword_hits_equal_brute_force_ties_included(spark, tmp_path):
     with mock.patch.multiple(term_search, FEW_ITEMS=0, COSTLY_POSTINGS=20):
         test_hits_equal_brute_force_ties_included(spark, tmp_path, retrieval.keyword_search, {}, bm25)
+
+
+def test_only_organisations_with_many_chunks_keep_champion_lists(spark, tmp_path):
+    sizes = {1: 300, 2: 20}
+    pairs = {org: [(f"w{at % 17}", f"w{at % 5} x{at}") for at in range(size)] for org, size in sizes.items()}
+    asked = [question(10 * org + at, text, org) for org in sizes for at, text in enumerate(["w1 w3", "x7", "w2 x19"])]
+    pages = [page(org, faq_html(*own), org) for org, own in pairs.items()]
+    folder = write_inputs(tmp_path, faq_pages=pages, faq_questions=asked)
+    assert tuples(jobs.build_approximate_index(spark, folder, folder).select("org_id").distinct()) == [(1,)]
+    assert_same_rows(jobs.search_approximately(spark, folder, folder, folder), run_sql(sql.COSINE_HITS, folder))
+
+
+def test_chunks_that_are_left_out_are_found_when_every_organisation_has_lists(spark, tmp_path):
+    with mock.patch.object(champions, "FEW_CHUNKS", 0):
+        test_chunks_that_champion_lists_leave_out_are_found_even_after_a_refresh(spark, tmp_path)
