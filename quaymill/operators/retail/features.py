@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quaymill.functions.dates import day_of_week
 from quaymill.functions.retail import LabelMode, sales_trend, stock_cover_days, surge_flag
+from quaymill.operators.common.joins import before_fan_out
 from quaymill.operators.retail import alerts, timeseries
 from quaymill.operators.retail.exposure import relief_skus
 from quaymill.operators.retail.sales import daily_series, join_metadata
@@ -108,7 +109,9 @@ def _series_attributes(feeds: RetailFeeds) -> DataFrame:
 
 def feature_days(feeds: RetailFeeds, label_mode: LabelMode = "forward") -> DataFrame:
     """All days of all listed series with inputs, label and the values behind them, complete or not."""
-    days = with_label(with_sales_history(daily_series(feeds.sales, feeds.inventory)), label_mode)
+    # With or without stock, one shuffle by series serves the choice of the latest load, the windows and the join.
+    sales = before_fan_out(feeds.sales, *SERIES) if feeds.inventory is None else feeds.sales
+    days = with_label(with_sales_history(daily_series(sales, feeds.inventory)), label_mode)
     days = days.join(_series_attributes(feeds), list(SERIES)).withColumns(alerts.alert_inputs(F.col("date")))
     if feeds.inventory is None:
         return days

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +23,18 @@ def current_rows(feed: DataFrame) -> DataFrame:
     return latest_rows(feed, SERIES_DAY, "loaded_at")
 
 
-def sales_and_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+def sales_and_stock(sales: DataFrame, inventory: DataFrame, together: Sequence[str] = SERIES_DAY) -> DataFrame:
     """The latest sale and the latest stock count side by side, for each store, SKU and day that has either.
 
     One aggregation over both feeds picks the latest loads and joins them, in a single shuffle. It runs only after that
     shuffle: a file holds nearly every key just once, so aggregating before it would spill all rows and save none.
+    The result is partitioned by the key columns named in ``together``.
     """
     loads = sales.withColumnRenamed("loaded_at", "sale_loaded_at").unionByName(
         inventory.withColumnRenamed("loaded_at", "stock_loaded_at"), allowMissingColumns=True
     )
     # The rows compress so well that Spark would otherwise merge their partitions until the aggregation spills.
-    loads = loads.repartition(shuffle_partitions(sales.sparkSession), *SERIES_DAY)
+    loads = loads.repartition(shuffle_partitions(sales.sparkSession), *together)
     return loads.groupBy(*SERIES_DAY).agg(
         F.max("sale_loaded_at").isNotNull().alias("has_sale"),
         *latest_values(SALE_VALUES, "sale_loaded_at"),
@@ -65,7 +67,7 @@ def daily_series(sales: DataFrame, inventory: DataFrame | None = None) -> DataFr
     if inventory is None:
         days = current_rows(sales).drop("loaded_at").withColumn("has_sale", F.lit(True))
     else:
-        days = trim_series(sales_and_stock(sales, inventory), F.col("has_sale"))
+        days = trim_series(sales_and_stock(sales, inventory, SERIES), F.col("has_sale"))
     filled = ~is_true("has_sale")
     nothing_sold = {name: F.when(filled, 0).otherwise(F.col(name)) for name in ("units_sold", "revenue")}
     return calendar_spine(days).withColumns({**nothing_sold, "filled": filled}).drop("has_sale")

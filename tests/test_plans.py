@@ -35,7 +35,7 @@ def test_all_windows_share_one_shuffle_after_the_one_that_picks_the_latest_load(
 
 def test_features_are_not_shuffled_again_however_many_stores_there_are(spark, tables, no_broadcasts):
     plan = physical_plan(surge_features(read_feeds(spark, tables)))
-    assert shuffles(plan[: plan.index("FileScan")]) == 2
+    assert shuffles(plan[: plan.index("FileScan")]) == 1
     assert not re.search("Python|Cartesian|Broadcast", plan)
 
 
