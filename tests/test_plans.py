@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quaymill.operators.clinic.audits import hallucination_audit
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import join_unsorted, skew_safe_join
 from quaymill.operators.faq.chunking import index_rows
 from quaymill.operators.retail.features import surge_features
 from quaymill.operators.retail.sales import join_inventory
@@ -97,3 +97,9 @@ def test_features_without_stock_offer_no_stock_columns(spark, tables):
 def test_sales_and_stock_are_shuffled_once_and_before_they_are_aggregated(spark, tables):
     plan = physical_plan(join_inventory(*read_tables(spark, tables, "daily_sales", "inventory")))
     assert shuffles(plan) == 1 and "Aggregate" not in plan.partition("Exchange ")[2]
+
+
+def test_a_few_columns_are_joined_to_wide_rows_without_a_sort(spark, no_broadcasts):
+    joined = join_unsorted(spark.range(3), spark.range(2).selectExpr("id", "id + 5 AS flag"), ["id"], "left")
+    assert "Sort" not in physical_plan(joined) and shuffles(physical_plan(joined)) == 2
+    assert sorted(map(tuple, joined.collect())) == [(0, 5), (1, 6), (2, None)]
