@@ -5,17 +5,20 @@ remaining *originals* are put in buckets that similar ones are sure, or likely,
 a bucket are compared. Word runs are compared as 64-bit hashes.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions import text
-from quaymill.operators.common.joins import fan_out_join, salted_join, skew_safe_join
+from quaymill.operators.common.joins import fan_out_join, salted_join, shuffle_partitions, shuffled, skew_safe_join
 from quaymill.operators.content.set_similarity import minhash_bands, similar_in_tiles
 from quaymill.sources.workspace import checkpointed, materialized
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BLOCK_POSTS = 512
+RUNS_PER_TASK = 1_000_000
 
 
 class PostTexts:
@@ -78,12 +81,19 @@ class PostTexts:
         them to reach the threshold, even against the smallest post that holds it. Boilerplate is common, comes last
         and so makes no bucket.
         """
+        # A post makes hundreds of runs, nearly all different, so their number and not the input's size sets the tasks.
+        n_runs = self._texts.agg(F.sum("size")).first()[0] or 0
+        tasks = max(math.ceil(n_runs / RUNS_PER_TASK), shuffle_partitions(self._texts.sparkSession))
         runs = self._originals.select("post_id", "size", F.explode("shingles").alias("bucket"))
-        holders = runs.groupBy("bucket").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+        holders = runs.repartition(tasks, "bucket").groupBy("bucket")
+        holders = holders.agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+        shared = materialized(holders.where(F.col("holders") > 1))
         size, left = F.col("size"), F.col("total") - F.col("position")
         needed = self.threshold * F.greatest(size, (size + F.col("run.smallest")) / (1 + self.threshold))
         return _shared_buckets(
-            runs.join(materialized(holders.where(F.col("holders") > 1)), "bucket")
+            runs.repartition(tasks, "bucket")
+            .join(shared.repartition(tasks, "bucket").hint("shuffle_hash"), "bucket")
+            .repartition(tasks, "post_id")
             .groupBy("post_id", "size")
             .agg(
                 F.count("*").alias("total"),
@@ -100,8 +110,8 @@ class PostTexts:
         return (
             followers.select("post_id", "leader")
             .distinct()
-            .join(runs.toDF("leader", "leader_shingles"), "leader")
-            .join(runs, "post_id")
+            .join(shuffled(runs.toDF("leader", "leader_shingles")), "leader")
+            .join(shuffled(runs), "post_id")
             .groupBy("post_id")
             .agg(F.min(matches).alias("duplicate_of"))
         )
