@@ -1,11 +1,13 @@
 """The entity tagger, aliases and statements. All people and companies in the sentences are made up for the test."""
 
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from quaymill.operators.knowledge import tagging
+from quaymill.operators.common import sparse_classifier
+from quaymill.operators.knowledge import aliases, tagging
 from quaymill.operators.knowledge.aliases import find_aliases
 from quaymill.operators.knowledge.relationships import FACT, tagged_relationships
 from quaymill.operators.knowledge.statements import read_statements
@@ -13,7 +15,7 @@ from quaymill.operators.knowledge.tagging import EntityTagger, viterbi
 from quaymill.plans.knowledge import jobs
 from quaymill.sources.tables import Artifact, Table
 from tests.rows import glossary, page
-from tests.support import data_dir, frame, tuples, write_inputs
+from tests.support import data_dir, frame, physical_plan, recording_broadcasts, tuples, write_inputs
 
 
 def line_frame(spark, *texts):
@@ -120,3 +122,20 @@ def test_aliases_lead_to_the_best_attested_name(spark):
         (1, "ak", "ada king", "abbreviation"),
         (1, "king ada", "ada king", "respelling"),
     ]
+
+
+def test_the_blocking_keys_of_names_are_never_broadcast(spark):
+    said = [(1, "harbour master", "team")] * 4 + [(1, "harbor master", "team")]
+    with recording_broadcasts(aliases) as plans:
+        names = find_aliases(spark.createDataFrame(said, "org_id long, entity string, entity_type string"))
+    assert not [plan for plan in plans if "explode" in plan]
+    assert tuples(names.select("main_name").distinct()) == [("harbour master",)]
+
+
+def test_examples_are_merged_only_after_they_are_spread_over_tasks(spark):
+    examples = spark.range(9).selectExpr("array(int(id % 3)) AS features", "0 AS label", "1d AS weight")
+    with mock.patch.object(sparse_classifier, "materialized", wraps=sparse_classifier.materialized) as storing:
+        sparse_classifier.SparseClassifier.fit(examples, penalty=0.1, steps=1)
+    merged = storing.call_args.args[0]
+    assert "Aggregate" not in physical_plan(merged).rpartition("Exchange ")[2]
+    assert tuples(merged, "weight") == [(3,)] * 3
