@@ -216,7 +216,7 @@ def _describe(links: DataFrame, labels: DataFrame) -> DataFrame:
     total, squares = F.sum("volume").cast("double"), F.sum(F.col("volume") * F.col("volume")).cast("double")
     graphs = communities.groupBy("org_id").agg((F.sum("inner") / total - squares / total / total).alias("modularity"))
     named = skew_safe_join(members, shuffled(communities.drop("inner")), COMMUNITY)
-    return skew_safe_join(named, graphs, ["org_id"]).select(
+    return skew_safe_join(named, shuffled(graphs), ["org_id"]).select(
         "org_id",
         F.col("node").alias("entity"),
         "strength",
@@ -236,7 +236,8 @@ def community_reports(edges: DataFrame, members: DataFrame, k: int = 5) -> DataF
     def leading(rows: DataFrame, entry: str, name: str) -> DataFrame:
         weights = rows.groupBy(*COMMUNITY, entry).agg(F.sum("weight").alias("weight"))
         listed = F.sort_array(F.collect_list(F.struct("place", entry)))[entry].alias(name)
-        return top_k(weights, COMMUNITY, [F.desc("weight"), entry], k, "place").groupBy(*COMMUNITY).agg(listed)
+        leaders = top_k(weights, COMMUNITY, [F.desc("weight"), entry], k, "place")
+        return shuffled(leaders.groupBy(*COMMUNITY).agg(listed))
 
     labels = members.select("org_id", F.col("entity").alias("node"), "community")
     links = materialized(_between(both_ways(edges, "weight", "page_id").withColumnRenamed("entity", "node"), labels))

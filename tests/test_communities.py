@@ -152,3 +152,11 @@ def test_communities_are_found_without_broadcasting_nodes_or_links(spark):
         members = communities.find_communities(edges)
     assert not [plan for plan in plans + broadcast_plans(members) if "node#" in plan]
     assert tuples(members, "entity", "community") == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")]
+
+
+def test_reports_are_put_together_without_a_broadcast(spark):
+    edges = materialized(edge_frame(spark, [(1, "a", "b", 1, 7)]).coalesce(1))
+    members = spark.createDataFrame([(1, "a", "a"), (1, "b", "a")], "org_id long, entity string, community string")
+    reports = community_reports(edges, materialized(members.coalesce(1)))
+    assert not broadcast_plans(reports)
+    assert tuples(reports, "community_size", "inner_share") == [(2, 1)]
