@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.functions.text import distinct_tokens, fill_template
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import shuffled, skew_safe_join
 from quaymill.operators.common.ordered import top_k
 from quaymill.operators.faq.answering import ANSWERING_PROMPT, AnswerWriter, quote_best_answer
 from quaymill.operators.faq.chunking import CHUNK, chunk_text
@@ -32,7 +32,7 @@ CONTEXT_LINE = "[{rank}] {summary} (page {page})"
 def _named_members(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Each distinct row of ``texts``, less its text, once per member that it names, with that one's community."""
     found = mentions(texts, members.select("org_id", F.col("entity").alias("name"))).distinct()
-    return skew_safe_join(found, members.select(*COMMUNITY, "entity", "strength"), ["org_id", "entity"])
+    return skew_safe_join(found, shuffled(members.select(*COMMUNITY, "entity", "strength")), ["org_id", "entity"])
 
 
 def community_chunks(chunks: DataFrame, members: DataFrame) -> DataFrame:
@@ -55,15 +55,15 @@ def community_themes(chunks: DataFrame, homes: DataFrame, members: DataFrame, k:
     sizes = skew_safe_join(homes.groupBy(*COMMUNITY).agg(F.count("*").alias("size")), corpora, ["org_id"])
     names = members.select(*COMMUNITY, F.explode(F.split("entity", " ")).alias("word"))
     own = (
-        homes.join(texts.drop("org_id"), list(CHUNK))
+        homes.join(shuffled(texts.drop("org_id")), list(CHUNK))
         .select(*COMMUNITY, word)
         .groupBy(*COMMUNITY, "word")
         .agg(F.count("*").alias("inside"))
-        .join(names, [*COMMUNITY, "word"], "left_anti")
+        .join(shuffled(names), [*COMMUNITY, "word"], "left_anti")
     )
     share = F.col("inside") / F.col("size")
     lift = share / ((F.col("holders") - F.col("inside") + 0.5) / (F.col("total") - F.col("size") + 1))
-    counted = skew_safe_join(skew_safe_join(own, everywhere, ["org_id", "word"]), sizes, COMMUNITY)
+    counted = skew_safe_join(skew_safe_join(own, shuffled(everywhere), ["org_id", "word"]), shuffled(sizes), COMMUNITY)
     most_telling = [F.round(share * F.log(lift), SCORE_DECIMALS).desc(), "word"]
     rarity = F.log1p(F.col("total") / F.col("holders"))
     themes = top_k(counted.where(lift > MIN_LIFT), COMMUNITY, most_telling, k, "place")
@@ -92,9 +92,9 @@ def community_summaries(
     )
     return (
         skew_safe_join(reports, graphs, ["org_id"])
-        .join(keys, COMMUNITY)
-        .join(listed, COMMUNITY, "left")
-        .join(chunks.select(*CHUNK, "answer"), list(CHUNK))
+        .join(shuffled(keys), COMMUNITY)
+        .join(shuffled(listed), COMMUNITY, "left")
+        .join(shuffled(chunks.select(*CHUNK, "answer")), list(CHUNK))
         .select(
             *COMMUNITY,
             "community_size",

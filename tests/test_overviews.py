@@ -9,7 +9,7 @@ from quaymill.operators.faq.answering import model_answer_writer
 from quaymill.operators.knowledge import overviews
 from quaymill.sources.workspace import materialized
 from tests.rows import question
-from tests.support import frame, tuples
+from tests.support import broadcast_plans, frame, tuples
 
 MEMBER_COLUMNS = "org_id long, entity string, strength long, community string"
 CHUNK_COLUMNS = "org_id long, page_id long, pair_no int, question string, answer string"
@@ -103,3 +103,12 @@ def test_questions_get_cited_overviews_and_a_failed_reply_stays_in_its_row(spark
     _, parcels, broad, *unasked = tuples(written, "question_id", "answer", "error")
     assert parcels[1].endswith(f"\n[1] {post} (page 3)\nQuestion: Parcels?")
     assert broad[1] is None and "too slow" in broad[2] and unasked == [(at, None, None) for at in (3, 4, 5)]
+
+
+def test_themes_are_found_without_broadcasting_words(spark):
+    members = materialized(spark.createDataFrame([(1, "ada", 1, "ada")], MEMBER_COLUMNS).coalesce(1))
+    rows = [(1, page_id, 0, "What now?", answer) for page_id, answer in enumerate(["ada tea", "milk", "milk"])]
+    chunks = materialized(spark.createDataFrame(rows, CHUNK_COLUMNS).coalesce(1))
+    themes = overviews.community_themes(chunks, materialized(overviews.community_chunks(chunks, members)), members)
+    assert not [plan for plan in broadcast_plans(themes) if "word" in plan]
+    assert tuples(themes, "word") == [("tea",)]
