@@ -38,3 +38,9 @@ def pruned_questions(pruning) -> list[tuple]:
 def test_long_questions_get_exact_hits_without_a_row_per_prefix(spark, folder, pruning):
     assert_same_rows(queries.faq_keyword_search(spark, folder), run_sql(sql.KEYWORD_HITS, folder))
     assert pruned_questions(pruning) == [(1,)]
+
+
+def test_long_questions_are_answered_with_all_refinements(spark, folder, pruning):
+    with mock.patch.object(term_search, "best_in_tiles", wraps=term_tiles.best_in_tiles) as tiling:
+        assert_same_rows(queries.faq_advanced_answers(spark, folder), run_sql(sql.REFINED_ANSWERS, folder))
+    assert tiling.call_count == 1
