@@ -11,7 +11,7 @@ from quaymill.operators.surge import metrics, training_data
 from quaymill.operators.surge.model import feature_importances
 from quaymill.plans.retail.jobs import read_feeds
 from quaymill.plans.surge import jobs
-from quaymill.sources.workspace import checkpointed, scratch_folder
+from quaymill.sources.workspace import checkpointed, materialized, scratch_folder
 
 MISS_COSTS = (2, 5, 10, 20, 50)
 
@@ -102,4 +102,5 @@ def score_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_monitoring_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking quality of the rule of thumb month by month, from binned scores."""
     scored = _rule_of_thumb_scores(spark, data_dir).withColumn("month_start", month_start("date"))
-    return metrics.binned_ranking_metrics(scored, ["month_start"])
+    # A month that needs finer bins reads the scores again, and they are far cheaper to store than to build.
+    return metrics.binned_ranking_metrics(materialized(scored.drop("date")), ["month_start"])

@@ -1,6 +1,7 @@
 """The shape of the plans that matter at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -13,6 +14,7 @@ from quaymill.plans.clinic import queries as clinic
 from quaymill.plans.content import queries as content
 from quaymill.plans.retail import queries as retail
 from quaymill.plans.retail.jobs import read_feeds
+from quaymill.plans.surge import queries as surge
 from quaymill.sources.readers import read_table, read_tables
 from tests.support import physical_plan
 
@@ -103,3 +105,9 @@ def test_a_few_columns_are_joined_to_wide_rows_without_a_sort(spark, no_broadcas
     joined = join_unsorted(spark.range(3), spark.range(2).selectExpr("id", "id + 5 AS flag"), ["id"], "left")
     assert "Sort" not in physical_plan(joined) and shuffles(physical_plan(joined)) == 2
     assert sorted(map(tuple, joined.collect())) == [(0, 5), (1, 6), (2, None)]
+
+
+def test_finer_bins_do_not_build_the_features_again(spark, tables):
+    with mock.patch.object(surge.metrics, "binned_ranking_metrics") as binning:
+        surge.score_monitoring_approx(spark, tables)
+    assert "Window" not in physical_plan(binning.call_args.args[0])
