@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.llm.common.frames import stored
+from quaymill.operators.common.joins import shuffled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(_contracted(links, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
-        renamed = earlier.join(labels.toDF("component", "final"), "component", "left")
+        renamed = earlier.join(shuffled(labels.toDF("component", "final")), "component", "left")
         labels = renamed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -34,8 +35,8 @@ def _chosen_neighbours(links: DataFrame, priority: Column) -> DataFrame:
 
 def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
     return (
-        links.join(merged.toDF("node", "first"), "node")
-        .join(merged.toDF("other", "second"), "other")
+        links.join(shuffled(merged.toDF("node", "first")), "node")
+        .join(shuffled(merged.toDF("other", "second")), "other")
         .where(F.col("first") != F.col("second"))
         .select(F.greatest("first", "second").alias("node"), F.least("first", "second").alias("other"))
         .distinct()

@@ -71,11 +71,11 @@ class ChosenPath:
             compared = stored(self._compare(members, sets))
             links.append(compared.select(F.inline("links")))
             large = compared.where(is_large).select("path", "agreement")
-            in_large = members.where(is_large).join(large, "path")
+            in_large = members.where(is_large).join(shuffled(large), "path")
             links.append(in_large.where(is_crowd).select("node", F.col("first").alias("other")))
             if large.where(~is_crowd).isEmpty():
                 return links, depth
-            frontier = stored(in_large.where(~is_crowd).select("path", "node").join(sets, "node"))
+            frontier = stored(in_large.where(~is_crowd).select("path", "node").join(shuffled(sets), "node"))
 
     def _split(self, frontier: DataFrame) -> DataFrame:
         width = TOKEN_TYPE.itemsize

@@ -15,7 +15,7 @@ from quaymill.llm.common.frames import keeps_only_result, revise, row_key, sift,
 from quaymill.llm.similarity.chosen_path import ChosenPath
 from quaymill.llm.similarity.sketches import shingle_set, sketch
 from quaymill.llm.similarity.twins import find_twins, fold_twins, unfold_twins
-from quaymill.operators.common.joins import before_fan_out, skew_safe_join
+from quaymill.operators.common.joins import before_fan_out, shuffled, skew_safe_join
 
 BLOCK_SETS = 1024
 SHINGLES_PER_SET = 512
@@ -56,7 +56,7 @@ def jaccard_join(
     classes = connected_components(checked.select("node", "other"))
     link_counts = checked.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = stored(
-        sets.join(classes.join(link_counts, "node"), "node", "left").select(
+        sets.join(shuffled(classes.join(shuffled(link_counts), "node")), "node", "left").select(
             "digest",
             "place",
             F.coalesce("component", "node").alias("component"),
@@ -65,7 +65,8 @@ def jaccard_join(
     )
     leaders = labelled.groupBy("component").agg(F.min("place")["key"].alias("leader"))
     leader = F.coalesce("leader", "key")
-    return rows.join(skew_safe_join(labelled, leaders, ["component"]), "digest", "left").select(
+    led = skew_safe_join(labelled, shuffled(leaders), ["component"])
+    return rows.join(shuffled(led), "digest", "left").select(
         "key",
         "key.doc_id",
         leader["doc_id"].alias("class_id"),
@@ -92,24 +93,26 @@ def _check_groups(
 
     A row gives a ``node`` some of its ``links`` and an ``other`` that it is connected with.
     """
-    members = stored(groups.join(sets, "node").select("component", "node", "place.key", "copies", "n_shingles"))
+    members = groups.join(shuffled(sets), "node")
+    members = stored(members.select("component", "node", "place.key", "copies", "n_shingles"))
     candidates, _ = sift(docs, row_key(), members.select("key"))
 
     def with_texts(chosen: DataFrame) -> DataFrame:
-        return candidates.select(row_key(), F.col("text").cast("binary")).join(chosen, "key").dropDuplicates(["key"])
+        texts = candidates.select(row_key(), F.col("text").cast("binary"))
+        return texts.join(shuffled(chosen), "key").dropDuplicates(["key"])
 
     def block_counts(chosen: DataFrame) -> DataFrame:
         weight = F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1))
         return chosen.groupBy("component").agg(F.ceil(F.sum(weight) / block_sets).alias("blocks"))
 
     def compare(chosen: DataFrame) -> DataFrame:
-        texts = with_texts(skew_safe_join(chosen, block_counts(chosen), ["component"]))
+        texts = with_texts(skew_safe_join(chosen, shuffled(block_counts(chosen)), ["component"]))
         return _check_tiles(texts, threshold, shingle_words)
 
     crowds = block_counts(members).where(F.col("blocks") > CROWD_BLOCKS)
     if not crowds.count():
         return compare(members)
-    twins = find_twins(with_texts(skew_safe_join(members, crowds, ["component"])), shingle_words)
+    twins = find_twins(with_texts(skew_safe_join(members, shuffled(crowds), ["component"])), shingle_words)
     return unfold_twins(stored(compare(stored(fold_twins(members, twins)))), twins, threshold)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quaymill.llm.common.frames import keeps_only_result, stored
 from quaymill.llm.similarity.sketches import shingle_set
-from quaymill.operators.common.joins import skew_safe_join
+from quaymill.operators.common.joins import shuffled, skew_safe_join
 
 HALVES = ("high", "low")
 
@@ -32,10 +32,10 @@ def find_twins(sets: DataFrame, shingle_words: int) -> DataFrame:
 
     sets = stored(sets.select("component", "node", "copies", shingles("text").alias("shingles")))
     shared = _shared_parts(sets.select("component", "node", F.explode("shingles").alias("shingle")))
-    described = stored(sets.withColumn("size", F.size("shingles")).drop("shingles").join(shared, "node"))
+    described = stored(sets.withColumn("size", F.size("shingles")).drop("shingles").join(shuffled(shared), "node"))
     kind = ["component", "size", "n_shared", *HALVES]
     kinds = described.groupBy(*kind).agg(F.min("node").alias("twin"), F.sum("copies").alias("all_copies"))
-    return skew_safe_join(described, kinds, kind).select(
+    return skew_safe_join(described, shuffled(kinds), kind).select(
         "node",
         "twin",
         (F.col("all_copies") - F.col("copies")).alias("twin_copies"),
@@ -58,7 +58,7 @@ def _shared_parts(held: DataFrame) -> DataFrame:
 def fold_twins(sets: DataFrame, twins: DataFrame) -> DataFrame:
     """The sets with only the first of any twins, which stands for the ``copies`` of them all."""
     return (
-        sets.join(twins, "node", "left")
+        sets.join(shuffled(twins), "node", "left")
         .where(F.coalesce("twin", "node") == F.col("node"))
         .withColumn("copies", F.col("copies") + F.coalesce("twin_copies", F.lit(0)))
         .select(*sets.columns)
@@ -70,6 +70,6 @@ def unfold_twins(checked: DataFrame, twins: DataFrame, threshold: float) -> Data
     compared = checked.groupBy(F.col("node").alias("twin")).agg(F.sum("links").alias("links"))
     inherited = F.coalesce(F.when(F.col("node") != F.col("twin"), F.col("links")), F.lit(0))
     mutual = F.when(F.col("similarity") >= threshold, F.col("twin_copies")).otherwise(0)
-    added = skew_safe_join(twins, compared, ["twin"], "left")
+    added = skew_safe_join(twins, shuffled(compared), ["twin"], "left")
     added = added.select("node", F.col("twin").alias("other"), (inherited + mutual).alias("links"))
     return checked.unionByName(added.where(F.col("links") > 0))

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from quaymill.llm import queries
+from quaymill.llm.common import frames
 from quaymill.llm.common.frames import stored
 from quaymill.llm.similarity import chosen_path
 from quaymill.llm.similarity.chosen_path import ChosenPath
@@ -126,3 +127,11 @@ def test_counting_links_broadcasts_neither_paths_nor_signatures(spark):
         classes = jaccard_join(frame(spark, rows))
         assert tuples(classes, "doc_id", "class_id", "n_links") == [(1, 1, 1), (2, 1, 1), (3, 3, 0)]
     assert not [plan for plan in plans if "signature" in plan]
+
+
+def test_nothing_but_the_bounded_bitmap_is_broadcast(spark):
+    rows = [(1, numbered("a", 0, 100)), (2, numbered("a", 1, 101)), (3, numbered("b", 0, 100))]
+    with recording_broadcasts(frames) as plans:
+        classes = jaccard_join(frame(spark, rows))
+    assert tuples(classes, "doc_id", "class_id", "n_links") == [(1, 1, 1), (2, 1, 1), (3, 3, 0)]
+    assert plans and all("bits#" in plan and "text#" not in plan for plan in plans)
