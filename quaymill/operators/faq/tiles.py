@@ -26,6 +26,10 @@ Restorer = Callable[[pa.Table], np.ndarray]
 
 TILE_SIDE = 4096
 SCORES_AT_ONCE = 2**17
+# Screening pays in tiles of more items than this, and reading only a query's own dimensions if it uses this share.
+SCREEN_ABOVE_ITEMS = 512
+SPARSE_SHARE = 1 / 12
+RUNS_PER_HIT = 4
 
 # Scores that agree to this many decimals are tied, so that the order of floating-point additions decides no rank.
 SCORE_DECIMALS = 9
@@ -46,6 +50,16 @@ def best(k: int, above: float = -np.inf) -> Choice:
     return choose
 
 
+def contenders(scores: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """A few columns, in order, among which are all that come within ``slack`` of the ``k``-th best of any row.
+
+    The ``k``-th largest of the maxima of some runs of columns is a floor for that score.
+    """
+    starts = np.arange(0, scores.shape[1], max(scores.shape[1] // (RUNS_PER_HIT * k), 1))
+    floors = np.sort(np.maximum.reduceat(scores, starts, axis=1))[:, -min(k, len(starts)), None]
+    return np.flatnonzero(~(scores < floors - slack).all(axis=0))
+
+
 def ranked(hits: DataFrame, query_ids: Sequence[str], item_ids: Sequence[str], k: int) -> DataFrame:
     """Each query's ``k`` hits of highest ``score``, with their ``hit_rank``. Ties go to the lowest item ids."""
     order = [F.round("score", SCORE_DECIMALS).desc(), *item_ids]
@@ -61,7 +75,8 @@ def embeddings_of(rows: pa.Table) -> np.ndarray:
 class TileJoin:
     """Pairs queries with items, giving the ids of both and the cosine ``score`` of the pairs that ``choose`` keeps.
 
-    Items may travel compressed, if ``item_vectors`` restores them in the task.
+    Items may travel compressed, if ``item_vectors`` restores them in the task. If ``choose`` keeps only a query's
+    ``top`` best, the items are screened in single precision, and only those that could be among them are scored.
     """
 
     query_ids: list[str]
@@ -69,11 +84,12 @@ class TileJoin:
     choose: Choice
     tile_side: int = TILE_SIDE
     item_vectors: Restorer = embeddings_of
+    top: int | None = None
 
     def within_tiles(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Compare the rows that have the same ``tile``."""
         ids = {"query_ids": self.query_ids, "item_ids": self.item_ids}
-        compare = partial(_compare, **ids, choose=self.choose, vectors_of=self.item_vectors)
+        compare = partial(_compare, **ids, choose=self.choose, vectors_of=self.item_vectors, top=self.top)
         fields = [*queries.select(*self.query_ids).schema, *items.select(*self.item_ids).schema]
         schema = StructType(fields).add("score", DoubleType()).toNullable()
         # Naming the columns anew keeps them apart when both sides come from one table.
@@ -106,7 +122,13 @@ def in_tiles(
 
 
 def _compare(
-    queries: pa.Table, items: pa.Table, query_ids: list[str], item_ids: list[str], choose: Choice, vectors_of: Restorer
+    queries: pa.Table,
+    items: pa.Table,
+    query_ids: list[str],
+    item_ids: list[str],
+    choose: Choice,
+    vectors_of: Restorer,
+    top: int | None,
 ) -> pa.Table:
     """One task's work."""
     if not len(queries) or not len(items):
@@ -114,17 +136,38 @@ def _compare(
     queries = queries.sort_by([(name, "ascending") for name in query_ids])
     items = items.sort_by([(name, "ascending") for name in item_ids])
     item_vectors, item_norms = with_norms(vectors_of(items))
+    screen = _screen(item_vectors / item_norms[:, None], top) if top and len(items) > SCREEN_ABOVE_ITEMS else None
     step, found = max(SCORES_AT_ONCE // len(items), 1), []
     for start in range(0, len(queries), step):
         block = queries.slice(start, step)
         vectors, norms = with_norms(embeddings_of(block))
-        scores = vectors @ item_vectors.T / np.outer(norms, item_norms)
-        rows, columns = choose(scores, block, items)
-        ids = [*block.select(query_ids).take(rows).columns, *items.select(item_ids).take(columns).columns]
+        kept = screen(vectors / norms[:, None]) if screen else slice(None)
+        offered = items.select(item_ids).take(kept) if screen else items
+        scores = vectors @ item_vectors[kept].T / np.outer(norms, item_norms[kept])
+        rows, columns = choose(scores, block, offered)
+        ids = [*block.select(query_ids).take(rows).columns, *offered.select(item_ids).take(columns).columns]
         found.append(pa.table([*ids, scores[rows, columns]], names=[*query_ids, *item_ids, "score"]))
     return pa.concat_tables(found).combine_chunks()
 
 
+def _screen(items: np.ndarray, k: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Given queries, the items that could be among the ``k`` best of any. All vectors have a length of 1 or 0."""
+    by_dimension = np.ascontiguousarray(items.T, np.float32)
+    # Twice the most by which rounding to single precision can move two cosines against each other.
+    slack = 2 * (len(by_dimension) + 2) * np.finfo(np.float32).eps
+
+    def screen(queries: np.ndarray) -> np.ndarray:
+        queries = queries.astype(np.float32)
+        if np.count_nonzero(queries) > SPARSE_SHARE * queries.size:
+            return contenders(queries @ by_dimension, k, slack)
+        rough = np.empty((len(queries), by_dimension.shape[1]), np.float32)
+        for own, query, used in zip(rough, queries, queries != 0):
+            np.matmul(query[used], by_dimension[used], out=own)
+        return contenders(rough, k, slack)
+
+    return screen
+
+
 def with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and the lengths to divide their products by, which for a vector of zeros is 1."""
     norms = np.linalg.norm(vectors, axis=1)

@@ -7,7 +7,7 @@ However many queries visit a cluster, they do so a tile's worth at a time.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +88,8 @@ class VectorSearch:
         return ranked(found, ids, ["pivot"], 1).drop("hit_rank")
 
     def _hits(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        return self._join([self.query_id], self.item_ids, best(self.k, above=0)).within_scopes(queries, items)
+        join = self._join([self.query_id], self.item_ids, best(self.k, above=0))
+        return replace(join, top=self.k).within_scopes(queries, items)
 
     def _join(self, query_ids: Sequence[str], item_ids: Sequence[str], choose: Choice) -> TileJoin:
         return TileJoin(list(query_ids), list(item_ids), choose, self.tile_side)
