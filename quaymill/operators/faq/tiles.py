@@ -67,8 +67,32 @@ def ranked(hits: DataFrame, query_ids: Sequence[str], item_ids: Sequence[str], k
 
 
 def embeddings_of(rows: pa.Table) -> np.ndarray:
-    """The ``embedding`` of each row."""
-    return to_matrix(rows["embedding"].combine_chunks())
+    """The ``embedding`` of each row. One that comes ``without_zeros`` is filled up to a multiple of eight entries."""
+    vectors = rows["embedding"].combine_chunks()
+    if not pa.types.is_struct(vectors.type):
+        return to_matrix(vectors)
+    places, entries = vectors.flatten()
+    is_used = np.unpackbits(np.frombuffer(b"".join(places.to_pylist()), np.uint8)).view(bool)
+    restored = np.zeros(len(is_used))
+    restored[is_used] = entries.flatten().to_numpy()
+    return restored.reshape(len(vectors), -1)
+
+
+def without_zeros(rows: DataFrame) -> DataFrame:
+    """The rows with each ``embedding`` as its non-zero ``entries`` and a bitmap of their ``places``.
+
+    A row is shuffled once for each tile that it takes part in, and token counts are nearly all zero.
+    """
+
+    @F.arrow_udf(StructType().add("places", "binary").add("entries", rows.schema["embedding"].dataType).toNullable())
+    def pack(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        is_used = matrix != 0
+        places = pa.array([bits.tobytes() for bits in np.packbits(is_used, axis=1)], pa.binary())
+        entries = pa.ListArray.from_arrays(np.append(0, is_used.sum(axis=1).cumsum()), matrix[is_used])
+        return pa.StructArray.from_arrays([places, entries], ["places", "entries"])
+
+    return rows.withColumn("embedding", pack("embedding"))
 
 
 @dataclass(frozen=True)

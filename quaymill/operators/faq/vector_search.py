@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymill.operators.common.joins import shuffled
-from quaymill.operators.faq.tiles import TILE_SIDE, Choice, TileJoin, best, ranked
+from quaymill.operators.faq.tiles import TILE_SIDE, Choice, TileJoin, best, ranked, without_zeros
 from quaymill.sources.workspace import materialized
 
 # Covers the rounding of tied scores, which near a cosine of 1 is a far larger angle than it is a score.
@@ -34,6 +34,7 @@ class VectorSearch:
     def search(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """The hits with their ``hit_rank`` and ``score``. Both sides have ids, a ``scope`` and an ``embedding``."""
         hits, pivots = None, self._pivots(items)
+        queries, items = without_zeros(queries), without_zeros(items)
         if not pivots.isEmpty():
             pivots = materialized(pivots)
             hits = self._in_clusters(*[side.join(pivots, "scope", "left_semi") for side in (queries, items)], pivots)
@@ -52,7 +53,7 @@ class VectorSearch:
         return chosen.select("scope", "pivot", "item.*")
 
     def _in_clusters(self, queries: DataFrame, items: DataFrame, pivots: DataFrame) -> DataFrame:
-        queries = materialized(queries).where(F.exists("embedding", lambda entry: entry != 0))
+        queries = materialized(queries).where(F.size("embedding.entries") > 0)
         clusters, members = self._cluster(materialized(items), pivots)
 
         homes = materialized(self._nearest(queries, [self.query_id], clusters).join(shuffled(queries), self.query_id))

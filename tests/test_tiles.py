@@ -8,7 +8,8 @@ import pytest
 
 from quaymill.functions.vectors import from_matrix
 from quaymill.operators.faq import tiles
-from tests.support import assert_same_rows
+from quaymill.operators.faq.vector_search import VectorSearch
+from tests.support import assert_same_rows, tuples
 
 
 def table(name, matrix):
@@ -30,3 +31,13 @@ def test_screening_scores_few_items_and_keeps_ties_and_near_ties(share):
 def test_a_query_of_zeros_ties_with_every_item():
     sides = table("asker", np.zeros((1, 16))), table("id", np.ones((600, 16))), ["asker"], ["id"]
     assert tiles._compare(*sides, tiles.best(2), tiles.embeddings_of, 2)["id"].to_pylist() == [0, 1]
+
+
+def test_vectors_travel_to_their_tiles_without_their_zeros(spark):
+    matrix = np.vstack([np.eye(3, 20), np.zeros(20)])
+    rows = spark.createDataFrame(table("id", matrix)).selectExpr("*", "1 AS scope").coalesce(1)
+    with mock.patch.object(tiles, "in_tiles", wraps=tiles.in_tiles) as tiling:
+        hits = VectorSearch("asker", ["id"], 2).search(rows.withColumnRenamed("id", "asker"), rows)
+    assert tuples(hits, "asker", "id", "score") == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+    for side in tiling.call_args.args[:2]:
+        assert tuples(side, "embedding.entries") == [([],), *[([1],)] * 3]
