@@ -12,6 +12,7 @@ can gain only from that term and the commoner ones: the query's *prefix*. This g
 
 All that costs more than it saves in a scope of few items, whose postings are simply joined and summed. It does
 so too for a long query, whose bounds are loose and whose many prefixes are long, so that is scored in tiles.
+In a scope of many items, so is a query that would still have to read more than a small share of them.
 """
 
 from collections.abc import Sequence
@@ -35,6 +36,9 @@ FEW_ITEMS = 1024
 FEW_TERMS = 10
 # A prefix is costly if its term has more postings than this for each query that shares it.
 COSTLY_POSTINGS = 64
+MANY_ITEMS = 4096
+# A tile scores about this many items in the time that it takes to join and score one posting.
+ITEMS_PER_POSTING = 4096
 
 
 def top_matches(query_terms: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str], k: int) -> DataFrame:
@@ -45,14 +49,14 @@ def top_matches(query_terms: DataFrame, items: DataFrame, query_id: str, item_id
     numbers. The score sums rarity times weight over the shared terms.
     """
     sides = materialized(query_terms), items
-    large = materialized(items.groupBy("scope").count().where(F.col("count") > FEW_ITEMS).select("scope"))
+    large = materialized(items.groupBy("scope").count().where(F.col("count") > FEW_ITEMS))
     found = _all_scores(*[side.join(large, "scope", "left_anti") for side in sides], query_id, item_ids)
     hits = ranked(found, [query_id], item_ids, k)
     if not large.isEmpty():
         terms, items = (side.join(large, "scope", "left_semi") for side in sides)
         items = materialized(items)
         long = materialized(terms.groupBy(query_id).count().where(F.col("count") > FEW_TERMS).select(query_id))
-        found = _promising_scores(terms.join(long, query_id, "left_anti"), items, query_id, item_ids, k)
+        found = _promising_scores(terms.join(long, query_id, "left_anti"), items, large, query_id, item_ids, k)
         if not long.isEmpty():
             long_terms = terms.join(long, query_id, "left_semi")
             found = found.unionByName(best_in_tiles(long_terms, items, query_id, item_ids, k))
@@ -73,7 +77,7 @@ def _all_scores(query_terms: DataFrame, items: DataFrame, query_id: str, item_id
 
 
 def _promising_scores(
-    query_terms: DataFrame, items: DataFrame, query_id: str, item_ids: Sequence[str], k: int
+    query_terms: DataFrame, items: DataFrame, sizes: DataFrame, query_id: str, item_ids: Sequence[str], k: int
 ) -> DataFrame:
     """A few items for each query with their ``score``, among which are its ``k`` best."""
     items = items.withColumn("content", _digest("scope", "weights"))
@@ -82,6 +86,11 @@ def _promising_scores(
     postings = items.select("scope", *item_ids, "bloom", F.explode("weights").alias("term", "weight"))
     prefixes = materialized(_promising_prefixes(query_terms, postings, query_id, k))
     costly = materialized(_costly_queries(prefixes, query_id))
+    is_broad = (F.col("count") > MANY_ITEMS) & (F.col("count") < ITEMS_PER_POSTING * F.col("load"))
+    broad, tiled = materialized(costly.join(sizes, "scope").where(is_broad).select(query_id)), None
+    if not broad.isEmpty():
+        tiled = best_in_tiles(query_terms.join(shuffled(broad), query_id, "left_semi"), items, query_id, item_ids, k)
+        prefixes, costly = (materialized(own.join(shuffled(broad), query_id, "anti")) for own in (prefixes, costly))
     if not costly.isEmpty():
         trials = _scored(_trials(costly, prefixes, postings, query_id, item_ids, k), items, item_ids)
         proven = ranked(trials, [query_id], item_ids, k).where(F.col("hit_rank") == k).select(query_id, "score")
@@ -89,13 +98,14 @@ def _promising_scores(
 
     scored = _scored(_candidates(prefixes, postings), items, item_ids)
     # An item may also place under a shorter prefix, with only a part of its score. The largest is the whole.
-    return (
+    found = (
         shuffled(prefixes)
         .join(ranked(scored, ["prefix_id"], item_ids, k), "prefix_id")
         .repartition(query_id)
         .groupBy(query_id, *item_ids)
         .agg(F.max("score").alias("score"))
     )
+    return found if tiled is None else found.unionByName(tiled)
 
 
 def _scored(pairs: DataFrame, items: DataFrame, item_ids: Sequence[str]) -> DataFrame:
@@ -111,7 +121,8 @@ def _scored(pairs: DataFrame, items: DataFrame, item_ids: Sequence[str]) -> Data
 def _costly_queries(prefixes: DataFrame, query_id: str) -> DataFrame:
     common = prefixes.where(F.col("postings") > COSTLY_POSTINGS)
     shared = skew_safe_join(common, shuffled(common.groupBy("prefix_id").count()), ["prefix_id"])
-    return shared.where(F.col("postings") > COSTLY_POSTINGS * F.col("count")).select("scope", query_id).distinct()
+    loads = shared.groupBy("scope", query_id).agg(F.max(F.col("postings") / F.col("count")).alias("load"))
+    return loads.where(F.col("load") > COSTLY_POSTINGS)
 
 
 def _trials(

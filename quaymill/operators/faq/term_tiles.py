@@ -1,6 +1,6 @@
-"""Sums of term weights between long queries and items, in tiles of bounded size and without a row per pair."""
+"""Sums of term weights between queries and items, in tiles of bounded size and without a row per pair."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from quaymill.operators.common.joins import before_fan_out
-from quaymill.operators.faq.tiles import best, in_tiles
+from quaymill.operators.faq.tiles import SCORE_DECIMALS, contenders, in_tiles
 from quaymill.sources.workspace import materialized
 
 TILE_QUERIES = 4096
 TILE_ITEMS = 16_384
+# A term that over this share of a tile's items hold is faster added to all scores than looked up for each holder.
+COMMON_SHARE = 1 / 12
 
 
 def best_in_tiles(
@@ -42,16 +44,31 @@ def _search_tile(queries: pa.Table, items: pa.Table, query_id: str, item_ids: li
     held = held.dictionary_encode()
     order = np.argsort(held.indices.to_numpy(), kind="stable")
     holders, weights = np.repeat(np.arange(len(items)), offered.value_lengths())[order], weights.to_numpy()[order]
-    wanted = pc.index_in(wanted, held.dictionary).fill_null(-1).to_numpy()
-    starts, stops = (np.searchsorted(held.indices.to_numpy()[order], wanted, side) for side in ("left", "right"))
-
-    found, fences, rarities = [], np.append(0, np.cumsum(asked.value_lengths())), rarities.to_numpy()
-    for row, own in enumerate(map(slice, fences, fences[1:])):
-        sizes = stops[own] - starts[own]
-        postings = np.repeat(stops[own] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
-        scores = np.bincount(holders[postings], np.repeat(rarities[own], sizes) * weights[postings], len(items))
-        _, hits = best(k, above=0)(np.where(scores > 0, scores, -1)[None], queries, items)
-        found.append((np.full(len(hits), row), hits, scores[hits].astype(float)))
+    wanted, rarities = pc.index_in(wanted, held.dictionary).to_pylist(), rarities.to_pylist()
+    postings = [_posting_list(holders[own], weights[own], len(items)) for own in _runs(np.bincount(held.indices))]
+
+    found = []
+    for row, own in enumerate(_runs(asked.value_lengths())):
+        scores = np.zeros(len(items))
+        for term, rarity in zip(wanted[own], rarities[own]):
+            if term is not None:
+                places, values = postings[term]
+                scores[places] += rarity * values
+        hits = contenders(scores[None], k, 2 / 10**SCORE_DECIMALS)
+        hits = hits[scores[hits] > 0]
+        hits = hits[np.argsort(-np.rint(scores[hits] * 10.0**SCORE_DECIMALS), kind="stable")[:k]]
+        found.append((np.full(len(hits), row), hits, scores[hits]))
     rows, hits, scores = map(np.concatenate, zip(*found))
     ids = [queries[query_id].take(rows), *items.select(item_ids).take(hits).columns]
     return pa.table([*ids, scores], names=[query_id, *item_ids, "score"])
+
+
+def _runs(lengths: Sequence[int]) -> Iterator[slice]:
+    fences = [0, *np.cumsum(lengths).tolist()]
+    return map(slice, fences, fences[1:])
+
+
+def _posting_list(holders: np.ndarray, weights: np.ndarray, n_items: int) -> tuple[np.ndarray | slice, np.ndarray]:
+    if len(holders) > COMMON_SHARE * n_items:
+        return slice(None), np.bincount(holders, weights, n_items)
+    return holders, weights

@@ -44,3 +44,9 @@ def test_long_questions_are_answered_with_all_refinements(spark, folder, pruning
     with mock.patch.object(term_search, "best_in_tiles", wraps=term_tiles.best_in_tiles) as tiling:
         assert_same_rows(queries.faq_advanced_answers(spark, folder), run_sql(sql.REFINED_ANSWERS, folder))
     assert tiling.call_count == 1
+
+
+def test_short_questions_of_common_words_join_no_postings_in_a_very_large_organisation(spark, folder, pruning):
+    with mock.patch.multiple(term_search, MANY_ITEMS=10, COSTLY_POSTINGS=1):
+        assert_same_rows(queries.faq_keyword_search(spark, folder), run_sql(sql.KEYWORD_HITS, folder))
+    assert pruned_questions(pruning) == []
