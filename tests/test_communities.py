@@ -8,6 +8,7 @@ import pytest
 
 from quaymill.operators.knowledge import communities
 from quaymill.operators.knowledge.communities import LouvainSettings, community_reports, find_communities
+from quaymill.operators.knowledge.entities import build_entity_graph
 from quaymill.operators.knowledge.graph import both_ways
 from quaymill.operators.knowledge.walks import Walks, WalkSettings, graph_ranked_search
 from quaymill.sources.workspace import materialized
@@ -160,3 +161,12 @@ def test_reports_are_put_together_without_a_broadcast(spark):
     reports = community_reports(edges, materialized(members.coalesce(1)))
     assert not broadcast_plans(reports)
     assert tuples(reports, "community_size", "inner_share") == [(2, 1)]
+
+
+def test_the_graph_is_built_with_a_broadcast_of_one_row_per_organisation_at_most(spark):
+    one = spark.range(1, numPartitions=1).selectExpr("id AS org_id")
+    names = materialized(one.selectExpr("org_id", "explode(array('a', 'b c')) AS name"))
+    chunks = materialized(one.selectExpr("org_id", "7L AS page_id", "0 AS pair_no", "'A' question", "'b c' answer"))
+    edges = build_entity_graph(chunks, names)
+    assert not [plan for plan in broadcast_plans(edges) if "name#" in plan and "bit_or" not in plan]
+    assert tuples(edges, "entity_a", "entity_b", "weight") == [("a", "b c", 1)]
