@@ -100,29 +100,37 @@ def with_alert_history(stores: DataFrame, events: DataFrame, radius_km: float =
         .withColumn("is_closer", is_closer)
         .groupBy("store_id")
         .agg(
-            F.collect_list(F.when(F.col("is_closer"), F.struct("alert_time", "distance_km"))).alias("closer_alerts"),
-            F.collect_list(F.when(is_nearby, F.struct("alert_time", "severity"))).alias("nearby_alerts"),
+            _timeline(F.col("is_closer"), "distance_km").alias("closer_alerts"),
+            _timeline(is_nearby, "severity").alias("nearby_alerts"),
         )
     )
     return stores.withColumn("first_alert", events.agg(F.min("alert_time")).scalar()).join(history, "store_id", "left")
 
 
+def _timeline(is_listed: Column, value: str) -> Column:
+    """Aggregate: the listed ``values`` in the order of their alerts, whose ``times`` count half days."""
+    listed = F.sort_array(F.collect_list(F.when(is_listed, F.struct("alert_time", value))))
+    times = F.transform(listed, lambda alert: F.coalesce(2 * F.unix_date(alert["alert_time"]), F.lit(0)))
+    return F.struct(times.alias("times"), listed[value].alias("values"))
+
+
+def _issued_by(timeline: str, date: Column) -> Column:
+    """How many alerts of a timeline come before noon of ``date``. A lambda here would be interpreted for every day."""
+    noon = 2 * F.unix_date(date) + 1
+    merged = F.sort_array(F.concat(F.col(timeline)["times"], F.array(F.coalesce(noon, F.lit(0)))))
+    return F.array_position(merged, noon).cast("int") - 1
+
+
 def min_disaster_dist(date: Column, default: float = NO_ALERT_KM) -> Column:
     """Distance to the nearest alert issued by ``date``: ``default`` if none is, null if no distance is known."""
-    nearest = F.aggregate(
-        "closer_alerts",
-        F.lit(None).cast("double"),
-        lambda best, alert: F.least(best, F.when(alert["alert_time"] <= date, alert["distance_km"])),
-    )
+    nearest = F.array_min(F.slice("closer_alerts.values", 1, _issued_by("closer_alerts", date)))
     return F.when(date >= F.col("first_alert"), nearest).otherwise(default)
 
 
 def active_severity(date: Column, lookback: int = ALERT_ACTIVE_DAYS) -> Column:
     """The worst severity among nearby alerts issued 0 to ``lookback`` days before ``date``; 0 if there is none."""
-    severities = F.transform(
-        "nearby_alerts",
-        lambda alert: F.when(F.datediff(date, alert["alert_time"]).between(0, lookback), alert["severity"]),
-    )
+    expired, issued = (_issued_by("nearby_alerts", day) for day in (F.date_sub(date, lookback + 1), date))
+    severities = F.slice("nearby_alerts.values", expired + 1, issued - expired)
     return F.coalesce(F.array_max(severities).cast("double"), F.lit(0.0))
 
 

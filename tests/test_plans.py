@@ -111,3 +111,8 @@ def test_finer_bins_do_not_build_the_features_again(spark, tables):
     with mock.patch.object(surge.metrics, "binned_ranking_metrics") as binning:
         surge.score_monitoring_approx(spark, tables)
     assert "Window" not in physical_plan(binning.call_args.args[0])
+
+
+def test_a_days_alerts_are_looked_up_without_an_interpreted_loop(spark, tables, no_broadcasts):
+    plan = physical_plan(surge_features(read_feeds(spark, tables)))
+    assert "lambdafunction" not in plan[: plan.index("FileScan")]
